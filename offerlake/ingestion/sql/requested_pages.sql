@@ -1,0 +1,4 @@
+-- The planned pages that a scan requests. Its waves start at pages 1, 64, 4096 and so on, and leave out failed searches.
+-- uses: planned_pages
+FROM planned_pages
+QUALIFY page_no = 0 OR count(*) FILTER (kept) OVER (PARTITION BY search_id) >= 64 ** floor(log2(greatest(page_no, 1)) / 6)
