@@ -2,11 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.operators.pages import EMPTY, MALFORMED, OK
-from offerlake.plans.paging import PAGE_BLOCK, SEARCH_COLUMNS, plan_pages, recorded_answers, with_answers
+from offerlake.plans.paging import (
+    ALL_PAGES,
+    PAGE_BLOCK,
+    PAGE_KEY,
+    SEARCH_COLUMNS,
+    classify_calls,
+    first_pages,
+    number_pages,
+    plan_searches,
+    with_answers,
+)
 from offerlake.workspace import materialize
 
 # The ending of a search whose planned pages were all good.
@@ -32,13 +42,14 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     parts = pages.selectExpr(
         *SEARCH_COLUMNS,
         "page_no",
+        f"page_no DIV {PAGE_BLOCK} AS block",
         "last_page",
         f"if(outcome = '{OK}', '{DONE}', outcome) AS ending",
         f"if(outcome = '{OK}', 1, 0) AS pages_kept",
         "n_offers AS n_fetched",
         "if(page_no = 0, total, NULL) AS advertised",
     )
-    blocks = _sum_up_to_first_bad(parts.withColumn("block", _block()), [*SEARCH_COLUMNS, "block"])
+    blocks = _sum_up_to_first_bad(parts, [*SEARCH_COLUMNS, "block"])
     searches = _sum_up_to_first_bad(blocks, SEARCH_COLUMNS)
     verdict = f"""CASE
         WHEN ending = '{MALFORMED}' THEN '{VOIDED}'
@@ -56,28 +67,27 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def recorded_pages(searches: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every planned page with the outcome of its last recorded call. No offer is extracted or shuffled."""
-    answers = materialize(recorded_answers(responses))
-    return with_answers(plan_pages(searches, answers), answers)
+def audit_searches(searches: DataFrame, calls: DataFrame) -> DataFrame:
+    """`audit_pages` for searches and their classified `calls`, which should be a stored table."""
+    plans = (
+        plan_searches(calls)
+        .groupBy("search_id")
+        .agg(F.expr("max_by(last_page, if(page_no = 0, response_id, NULL)) AS last_page"), F.count("*").alias("n_calls"))
+    )
+    plans = first_pages(searches).join(plans, "search_id", "left").fillna(0, ["last_page", "n_calls"])
+    # A search with n calls has lacked a page by page n, however many more a garbled count may call for.
+    return audit_pages(with_answers(number_pages(plans, ALL_PAGES, "least(last_page, n_calls)"), calls))
 
 
 def audit_fetch(searches: DataFrame, responses: DataFrame) -> DataFrame:
-    """Audit searches from their recorded calls."""
-    return audit_pages(recorded_pages(searches, responses))
-
-
-def keep_page_prefix(pages: DataFrame, audit: DataFrame) -> DataFrame:
-    """Keep, of the searches in `audit`, the pages before the first bad one: those a page-by-page reader would get."""
-    blocks = audit.where("pages_kept > 0").selectExpr(
-        "search_id", "pages_kept", f"explode(sequence(0, (pages_kept - 1) DIV {PAGE_BLOCK})) AS block"
-    )
-    joined = pages.withColumn("block", _block()).join(blocks, ["search_id", "block"])
-    return joined.where("page_no < pages_kept").select(pages.columns)
+    """Audit searches from their recorded calls, without extracting a single offer."""
+    return audit_searches(searches, materialize(classify_calls(responses)))
 
 
-def _block() -> Column:
-    return F.expr(f"page_no DIV {PAGE_BLOCK}")
+def keep_page_prefix(answers: DataFrame, audit: DataFrame) -> DataFrame:
+    """Keep the answers that a page-by-page reader of the searches in `audit` would use, and add their day `dt`."""
+    kept = number_pages(audit.selectExpr("search_id", "dt", "pages_kept - 1 AS last_kept"), ALL_PAGES, "last_kept")
+    return answers.join(kept.drop("last_kept"), PAGE_KEY)
 
 
 def _sum_up_to_first_bad(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

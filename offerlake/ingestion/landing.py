@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.json_values import empty_objects_as_null
-from offerlake.ingestion.audit import AUDIT_SCHEMA, COMPLETE, VOIDED, audit_pages, keep_page_prefix
-from offerlake.ingestion.scan import scan_feed
+from offerlake.ingestion.audit import AUDIT_SCHEMA, COMPLETE, VOIDED, audit_searches, keep_page_prefix
+from offerlake.ingestion.scan import read_calls
+from offerlake.operators.pages import final_answers
 from offerlake.operators.versions import latest_per_key
+from offerlake.plans.paging import PAGE_KEY
 from offerlake.protocol import RANGE
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
@@ -43,7 +45,7 @@ class IncompleteSearches(RuntimeError):
 class Fetched:
     """Searches that have been read and audited, of which readers of the raw zone see nothing yet."""
 
-    pages: DataFrame
+    calls: DataFrame
     audit: DataFrame
 
 
@@ -54,8 +56,8 @@ def audit_table(lake: Lake) -> KeyedTable:
 
 def fetch(searches: DataFrame, feed: Feed, lake: Lake) -> Fetched:
     """Read and validate every page of the searches, and record how each search went."""
-    pages = scan_feed(searches, feed)
-    return Fetched(pages, audit_table(lake).append(audit_pages(pages)))
+    calls = read_calls(searches, feed)
+    return Fetched(calls, audit_table(lake).append(audit_searches(searches, calls)))
 
 
 def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
@@ -65,12 +67,10 @@ def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) ->
     stays as it is. Lines are in the order of search, page and position, and repeated offers are kept.
     """
     chosen = latest_per_key(_usable(fetched.audit, on_error), RERUN_KEY, ["run_at", "search_id"])
+    pages = keep_page_prefix(final_answers(fetched.calls), chosen).select(*DAY, *PAGE_KEY, "payloads")
     # Pages are put in order before they are unnested and cleaned, so that work is not repeated for range sampling.
-    pages = keep_page_prefix(fetched.pages.select(*DAY, "search_id", "page_no", "payloads"), chosen)
-    lines = order_by_arrival(pages, ["search_id", "page_no"]).select(
-        *DAY, "search_id", "page_no", F.posexplode("payloads").alias("pos", "payload")
-    )
-    lines = lines.sortWithinPartitions(*DAY, "search_id", "page_no", "pos")
+    lines = order_by_arrival(pages, PAGE_KEY).select(*DAY, *PAGE_KEY, F.posexplode("payloads").alias("pos", "payload"))
+    lines = lines.sortWithinPartitions(*DAY, *PAGE_KEY, "pos")
     lake.raw.replace_partitions(lines.withColumn("payload", landed_payload()))
     return chosen
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.json_values import string_at
 from offerlake.ingestion import audit, backfill, daily, exports, landing, scan
 from offerlake.operators.documents import null_empty_objects, with_document
-from offerlake.operators.pages import OK
+from offerlake.operators.pages import OK, final_answers
 from offerlake.plans import paging
 from offerlake.protocol import PAGED, RANGE
 from offerlake.sources import raw_zone
@@ -94,16 +94,17 @@ def scan_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good first pages of all searches, followed by the good pages that they call for."""
     searches, responses = load_tables(spark, data_dir, "searches", "responses")
-    answers = materialize(paging.recorded_answers(responses))
-    first = paging.answered_first_pages(searches, answers)
-    later = paging.with_answers(paging.expand_pages(paging.plan_searches(first)), answers)
+    calls = materialize(paging.classify_calls(responses))
+    first = paging.answered_first_pages(searches, calls)
+    later = paging.with_answers(paging.expand_pages(paging.plan_searches(first)), calls)
     return paging.union_pages(first.select(*_PAGE_COLUMNS), later.select(*_PAGE_COLUMNS)).where(F.col("outcome") == OK)
 
 
 def keep_page_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of each search that come before its first empty or failed one."""
-    pages = materialize(audit.recorded_pages(*load_tables(spark, data_dir, "searches", "responses")))
-    return audit.keep_page_prefix(pages, audit.audit_pages(pages)).select(*_PAGE_COLUMNS)
+    searches, responses = load_tables(spark, data_dir, "searches", "responses")
+    calls = materialize(paging.classify_calls(responses))
+    return audit.keep_page_prefix(final_answers(calls), audit.audit_searches(searches, calls)).select(*_PAGE_COLUMNS)
 
 
 def extract_yesterdays_offers(

@@ -3,39 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.pages import OK, UNRECORDED, classify_pages, offer_list, offer_payloads
-from offerlake.plans.paging import FIRST_PAGE, SEARCH_COLUMNS, expand_pages, first_pages, plan_searches, union_pages
+from offerlake.operators.pages import OK, classify_pages, offer_payloads
+from offerlake.plans.paging import plan_pages, with_answers
 from offerlake.sources.feeds import Feed
+from offerlake.sources.tables import spread
 from offerlake.workspace import materialize
 
-PAGE_COLUMNS = (*SEARCH_COLUMNS, "page_no", "last_page", "response_id", "outcome", "n_offers", "total", "payloads")
 
-# Each wave of requests reaches this many times as deep as the one before.
-WAVE_GROWTH = 64
+def read_calls(searches: DataFrame, feed: Feed) -> DataFrame:
+    """Fetch the searches, and store each call classified, with its offers as the JSON texts `payloads`.
 
-
-def scan_feed(searches: DataFrame, feed: Feed) -> DataFrame:
-    """Request the searches' pages and return them classified, each with its offers as the JSON texts `payloads`.
-
-    All first pages are fetched at once, then all the pages that they call for. Unusually deep searches go on in
-    further waves while all their pages are good, so a garbled page count cannot set off millions of requests.
-    Every wave is stored before it is used: no page is fetched or parsed twice.
+    This is the only pass over the bodies, and it needs no shuffle. The audit then reads the narrow columns alone.
     """
-    plans = plan_searches(_fetch(first_pages(searches), FIRST_PAGE, feed))
-    plans = materialize(plans.select(*PAGE_COLUMNS, "first_row", "last_row"))
-    deepest = plans.agg(F.max("last_page")).first()[0] or 0
-    waves = [plans.select(*PAGE_COLUMNS)]
-    page_numbers = FIRST_PAGE
-    while page_numbers.stop <= deepest:
-        page_numbers = range(page_numbers.stop, min(page_numbers.stop * WAVE_GROWTH, deepest + 1))
-        wave = materialize(_fetch(expand_pages(plans, page_numbers), page_numbers, feed).select(*PAGE_COLUMNS))
-        waves.append(wave)
-        plans = plans.join(wave.where(F.col("outcome") != OK).select("search_id").distinct(), "search_id", "left_anti")
-    return union_pages(*waves)
+    calls = classify_pages(spread(feed.fetch(searches)))
+    calls = calls.withColumn("payloads", F.when(F.col("outcome") == OK, offer_payloads()))
+    return materialize(calls.drop("body", "document", "content_range"))
 
 
-def _fetch(pages: DataFrame, page_numbers: range, feed: Feed) -> DataFrame:
-    answers = classify_pages(feed.fetch(pages, page_numbers))
-    outcome = F.when(F.col("response_id").isNull(), UNRECORDED).otherwise(F.col("outcome"))
-    payloads = F.when(F.col("outcome") == OK, offer_payloads(offer_list()))
-    return answers.withColumns({"outcome": outcome, "payloads": payloads})
+def scan_feed(searches: DataFrame, feed: Feed) -> DataFrame:
+    """Every page that the searches call for, with the outcome and the `payloads` of its last call."""
+    calls = read_calls(searches, feed)
+    return with_answers(plan_pages(searches, calls), calls)

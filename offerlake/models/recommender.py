@@ -48,7 +48,7 @@ def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake,
         offers.select(
             "offer_id",
             "created_at",
-            F.array_append(office_towns(), _ANYWHERE).alias("towns"),
+            office_towns().alias("towns"),
             skill_tokens().alias("skills"),
             word_tokens("word", "title").alias("words"),
         )
@@ -77,7 +77,8 @@ def train_associations(posts: DataFrame) -> DataFrame:
 
     gram = np.diag([row["count"] + RIDGE for row in frequent])
     gram[first, second] = gram[second, first] = together
-    precision = np.linalg.inv(gram)
+    # Not `inv`: the threaded LU factorisation of OpenBLAS can hang in a process that has forked, as PySpark's has.
+    precision = np.linalg.pinv(gram, hermitian=True)
     weights = np.eye(len(tokens)) - precision / precision.diagonal()
     weights *= [token.startswith(f"{SKILL_TAG}:") for token in tokens]
     strongest = [
@@ -102,6 +103,7 @@ def infer_tastes(profiles: DataFrame, model: DataFrame) -> DataFrame:
 
 def rank_offers(tastes: DataFrame, posts: DataFrame, top: int) -> DataFrame:
     """Each seeker's exact `top` offers by the weights of their skills, over the root of how many they ask for."""
+    posts = posts.withColumn("towns", F.array_append("towns", _ANYWHERE))
     places = f"stack(2, town_code, {HOME_BOOST}D, '{_ANYWHERE}', 1D) AS (town, boost)"
     weight = " + ".join(f"if(mask & {1 << at} = 0, 0, get(weights, {at}))" for at in range(TASTE_SKILLS))
     wanted = with_subsets(tastes, "skills", TASTE_SKILLS).selectExpr("seeker_id", "subset", f"{weight} AS weight", places)

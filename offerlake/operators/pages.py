@@ -1,9 +1,12 @@
 """Reading the answers of the two feeds: is a page usable, what does it advertise, and which offers does it hold?
 
 The input has the columns `source`, `page_no`, `status`, `content_range` and `body`. Every step works row by row,
-so bodies are reduced to what a job needs before anything is shuffled.
+so bodies are reduced to what a job needs before anything is shuffled. The larger expressions are built once, since
+each of their nodes costs several calls into the JVM.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,40 +66,41 @@ def classify_pages(responses: DataFrame) -> DataFrame:
     - `n_offers`: the offers on an `ok` page, else 0.
     - `total` and `n_pages`: the offers and (paged feed only) the pages that an `ok` page advertises.
     """
-    parsed = with_content_range(with_document(responses, "body")).withColumns(
-        {
-            "_listed": F.coalesce(F.array_size(offer_list("struct<>")), F.lit(0)),
-            "n_pages": F.when(~_is_range(), integer_at(F.col("document"), f"{PAGED_RESULT}.nbPages")),
-        }
+    listed, n_pages, total = _counts()
+    parsed = with_content_range(with_document(responses, "body")).select("*", listed, n_pages, total)
+    return parsed.withColumn("outcome", _outcome()).selectExpr(
+        "* EXCEPT (n_listed, total, n_pages)",
+        f"if(outcome = '{OK}', n_listed, 0) AS n_offers",
+        f"if(outcome = '{OK}', total, NULL) AS total",
+        f"if(outcome = '{OK}', n_pages, NULL) AS n_pages",
     )
-    usable = F.col("outcome") == OK
-    total = _by_feed(F.col("total_rows"), integer_at(F.col("document"), f"{PAGED_RESULT}.nbHits"))
-    counts = {
-        "n_offers": F.when(usable, F.col("_listed")).otherwise(0),
-        "total": F.when(usable, total),
-        "n_pages": F.when(usable, F.col("n_pages")),
-    }
-    return parsed.withColumn("outcome", _outcome()).withColumns(counts).drop("_listed")
 
 
+def with_content(responses: DataFrame) -> DataFrame:
+    """Add the parsed `document` of the calls whose status promises content; null for the others."""
+    has_content = ~call_failed() & (F.col("status") != NO_CONTENT)
+    return with_document(responses.withColumn("body", F.when(has_content, F.col("body"))), "body")
+
+
+@cache
 def offer_list(element_type: str = "variant") -> Column:
-    """The offers in the `document` of a successful call, or null if there is no such list.
+    """The offers in a call's `document`, or null if there is no such list.
 
     With a struct as `element_type` only its fields are read, and elements that are no objects become null.
     """
-    offers = _by_feed(
-        *(F.try_variant_get("document", path, f"array<{element_type}>") for path in (RANGE_OFFERS, PAGED_OFFERS))
-    )
-    return F.when(~call_failed() & (F.col("status") != NO_CONTENT), offers)
+    paths = (RANGE_OFFERS, PAGED_OFFERS)
+    return _by_feed(*(F.try_variant_get("document", path, f"array<{element_type}>") for path in paths))
 
 
+@cache
 def offer_refs() -> Column:
     """The distinct string ids in `offer_list`."""
     ids = F.transform(offer_list("struct<id: variant>").getField("id"), as_string)
     return F.array_except(ids, F.expr("array(null)"))
 
 
-def offer_payloads(offers: Column) -> Column:
+@cache
+def offer_payloads() -> Column:
     """The elements of `offer_list` as single lines of JSON, with keys in their original order.
 
     VARIANT sorts keys, so the text comes from the body itself.
@@ -107,13 +111,12 @@ def offer_payloads(offers: Column) -> Column:
     paged_texts = F.coalesce(
         F.get(results, 0).getField("hits"), F.from_json(F.get_json_object("body", PAGED_OFFERS), "array<string>")
     )
-    return F.zip_with(offers, _by_feed(range_texts, paged_texts), _as_json_text)
+    return F.zip_with(offer_list(), _by_feed(range_texts, paged_texts), _as_json_text)
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
     """One row per offer of each successful call: its `pos` from 0, `offer_ref`, `n_fields` and `payload`."""
-    pages = with_document(responses, "body").withColumn("offer", offer_list())
-    pages = pages.withColumn("payload", offer_payloads(F.col("offer")))
+    pages = with_content(responses).withColumns({"offer": offer_list(), "payload": offer_payloads()})
     kept = [name for name in responses.columns if name != "body"]
     offers = pages.select(*kept, F.posexplode(F.arrays_zip("offer", "payload")).alias("pos", "element"))
     offer = F.col("element.offer")
@@ -126,6 +129,17 @@ def unnest_pages(responses: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _counts() -> tuple[Column, Column, Column]:
+    n_pages, n_hits = (integer_at(F.col("document"), f"{PAGED_RESULT}.{name}") for name in ("nbPages", "nbHits"))
+    return (
+        F.coalesce(F.array_size(offer_list("struct<>")), F.lit(0)).alias("n_listed"),
+        F.when(~_is_range(), n_pages).alias("n_pages"),
+        _by_feed(F.col("total_rows"), n_hits).alias("total"),
+    )
+
+
+@cache
 def _outcome() -> Column:
     result = _by_feed(*(F.try_variant_get("document", path, "struct<>") for path in ("$", PAGED_RESULT)))
     header = F.coalesce("content_range", F.lit(""))
@@ -134,7 +148,7 @@ def _outcome() -> Column:
         F.when(call_failed(), HTTP_ERROR)
         .when(_is_range() & (F.col("status") == NO_CONTENT), EMPTY)
         .when(result.isNull(), MALFORMED)
-        .when(F.col("_listed") == 0, EMPTY)
+        .when(F.col("n_listed") == 0, EMPTY)
         .when((F.col("page_no") == 0) & ~has_counts, MALFORMED)
         .when(_is_range() & (header == ""), HEADERLESS)
         .otherwise(OK)

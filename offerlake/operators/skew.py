@@ -77,9 +77,9 @@ def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     If the wanted keys are too many to broadcast, only rows outside their range are dropped.
     """
-    wanted = wanted.select(key).distinct()
+    wanted = wanted.select(key)
     if not fits_broadcast(wanted):
-        wanted = materialize(wanted)
+        wanted = materialize(wanted.distinct())
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), key, "left_semi")
     low, high = wanted.agg(F.min(key), F.max(key)).first()

@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from offerlake.operators.documents import with_document
-from offerlake.operators.pages import offer_refs
+from offerlake.operators.pages import offer_refs, with_content
 from offerlake.operators.pairs import count_pairs
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.tables import small_table, spread
@@ -25,7 +24,7 @@ _SAFE_CANDIDATES = 16
 
 def keyword_finds(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """Pairs of a `keyword` and an offer (`source`, `offer_ref`) that one of its calls returned, with repeats."""
-    pages = with_document(spread(responses), "body").select("search_id", "source", offer_refs().alias("refs"))
+    pages = with_content(spread(responses)).select("search_id", "source", offer_refs().alias("refs"))
     known = lookup_join(pages, searches.select("search_id", "keyword"), ["search_id"])
     return known.select("keyword", "source", F.explode_outer("refs").alias("offer_ref")).dropna()
 

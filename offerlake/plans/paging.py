@@ -5,7 +5,7 @@ A search's first page is always requested, and its answer alone decides which pa
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.days import with_day_bounds, with_search_day
@@ -67,13 +67,13 @@ def with_last_page(first_answers: DataFrame) -> DataFrame:
         WHEN source != '{RANGE}' THEN greatest(n_pages, 1) - 1
         WHEN {rows_left} > 0 THEN ({rows_left} - 1) DIV {RANGE_PAGE_SIZE} + 1
         ELSE 0 END"""
-    return first_answers.withColumn("last_page", F.least(F.expr(last_page), F.lit(ALL_PAGES[-1])).cast("int"))
+    return first_answers.withColumn("last_page", F.expr(f"int(least({last_page}, {ALL_PAGES[-1]}))"))
 
 
 def cap_offsets(plans: DataFrame, max_offset: int = RANGE_MAX_OFFSET) -> DataFrame:
     """Lower `last_page` to the range feed's depth limit: no page follows one that starts beyond `max_offset`."""
-    deepest = F.greatest(F.floor((max_offset - F.col("first_row")) / RANGE_PAGE_SIZE) + 1, F.lit(0))
-    return plans.withColumn("last_page", F.least("last_page", F.when(F.col("source") == RANGE, deepest)).cast("int"))
+    deepest = f"greatest(floor(({max_offset} - first_row) / {RANGE_PAGE_SIZE}) + 1, 0)"
+    return plans.withColumn("last_page", F.expr(f"if(source = '{RANGE}', int(least(last_page, {deepest})), last_page)"))
 
 
 def plan_searches(first_answers: DataFrame) -> DataFrame:
@@ -81,17 +81,27 @@ def plan_searches(first_answers: DataFrame) -> DataFrame:
     return cap_offsets(with_last_page(first_answers))
 
 
+def number_pages(rows: DataFrame, page_numbers: range, until: str, partitions: int | None = None) -> DataFrame:
+    """Repeat each row for every `page_no` in `page_numbers` up to the SQL expression `until`.
+
+    Pages are numbered block by block, so no list of them grows long. With `partitions`, blocks are dealt out first.
+    """
+    start = page_numbers[0]
+    end = f"bigint(least({until}, {page_numbers[-1]}))"
+    blocks = rows.where(f"{until} >= {start}").selectExpr("*", f"explode(sequence({start}L, {end}, {PAGE_BLOCK})) AS at")
+    if partitions:
+        blocks = blocks.repartition(partitions, "search_id", "at")
+    page_no = F.expr(f"explode(sequence(int(at), int(least(at + {PAGE_BLOCK - 1}, {end}))))")
+    return blocks.withColumn("page_no", page_no).drop("at")
+
+
 def expand_pages(plans: DataFrame, page_numbers: range = LATER_PAGES) -> DataFrame:
     """One row for each page up to `last_page` that lies in `page_numbers`, with its `row_range`."""
-    start = page_numbers[0]
-    end = f"CAST(least(last_page, {page_numbers[-1]}) AS BIGINT)"
-    blocks = plans.where(F.col("last_page") >= start).selectExpr(
-        *SEARCH_COLUMNS, "first_row", "last_row", "last_page", f"explode(sequence({start}L, {end}, {PAGE_BLOCK})) AS at"
-    )
-    pages = blocks.repartition(fan_out_partitions(plans.sparkSession), "search_id", "at").selectExpr(
-        "*", f"explode(sequence(at, least(at + {PAGE_BLOCK - 1}, {end}))) AS page_no"
-    )
-    return pages.select(*SEARCH_COLUMNS, F.col("page_no").cast("int"), _row_range().alias("row_range"), "last_page")
+    pages = number_pages(plans, page_numbers, "last_page", fan_out_partitions(plans.sparkSession))
+    # Later pages shift the bounds that the server gave for the first one, even if that page was short.
+    bounds = ", ".join(f"try_add({bound}, page_no * {RANGE_PAGE_SIZE}L)" for bound in ("first_row", "last_row"))
+    row_range = f"if(page_no = 0, '{FIRST_ROW_RANGE}', concat_ws('-', {bounds}))"
+    return pages.selectExpr(*SEARCH_COLUMNS, "page_no", f"if(source = '{RANGE}', {row_range}, NULL) AS row_range", "last_page")
 
 
 def union_pages(*waves: DataFrame) -> DataFrame:
@@ -99,24 +109,25 @@ def union_pages(*waves: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, waves)
 
 
-def recorded_answers(responses: DataFrame) -> DataFrame:
-    """Classify recorded calls and keep each page's last. Bodies are dropped before the shuffle."""
-    return final_answers(classify_pages(spread(responses)).drop("body", "document", "content_range"))
+def classify_calls(responses: DataFrame) -> DataFrame:
+    """Classify recorded calls and drop their bodies, which leaves all that planning needs."""
+    return classify_pages(spread(responses)).drop("body", "document", "content_range")
 
 
-def answered_first_pages(searches: DataFrame, answers: DataFrame) -> DataFrame:
-    """The first page of every search, with its row of `recorded_answers`."""
-    return with_answers(first_pages(searches), answers.where(F.col("page_no") == 0))
+def with_answers(pages: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add to each page the last of its classified `calls`. Without one, its outcome is `unrecorded`."""
+    answers = final_answers(calls).drop("source")
+    return pages.join(answers, PAGE_KEY, "left").fillna({"outcome": UNRECORDED, "n_offers": 0})
 
 
-def plan_pages(searches: DataFrame, answers: DataFrame) -> DataFrame:
-    """Every page that the searches call for, given `recorded_answers` to their first pages."""
-    return expand_pages(plan_searches(answered_first_pages(searches, answers)), ALL_PAGES)
+def answered_first_pages(searches: DataFrame, calls: DataFrame) -> DataFrame:
+    """The first page of every search, with its answer among the classified `calls`."""
+    return with_answers(first_pages(searches), calls.where("page_no = 0"))
 
 
-def with_answers(pages: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add to each page its row of `recorded_answers`. Without one, its outcome is `unrecorded`."""
-    return pages.join(answers.drop("source"), PAGE_KEY, "left").fillna({"outcome": UNRECORDED, "n_offers": 0})
+def plan_pages(searches: DataFrame, calls: DataFrame) -> DataFrame:
+    """Every page that the searches call for, given the classified `calls` for their first pages."""
+    return expand_pages(plan_searches(answered_first_pages(searches, calls)), ALL_PAGES)
 
 
 def build_requests(pages: DataFrame, country: str = DEFAULT_COUNTRY, index: str = DEFAULT_INDEX) -> DataFrame:
@@ -137,11 +148,3 @@ def build_requests(pages: DataFrame, country: str = DEFAULT_COUNTRY, index: str
         }
     )
     return requests.withColumn("request_body", F.when(~is_range, F.to_json(body)))
-
-
-def _row_range() -> Column:
-    # Later pages shift the bounds that the server gave for the first one, even if that page was short.
-    shift = F.col("page_no") * RANGE_PAGE_SIZE
-    bounds = (F.try_add(name, shift).cast("string") for name in ("first_row", "last_row"))
-    row_range = F.when(F.col("page_no") == 0, FIRST_ROW_RANGE).otherwise(F.concat_ws("-", *bounds))
-    return F.when(F.col("source") == RANGE, row_range)

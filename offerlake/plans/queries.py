@@ -10,37 +10,37 @@ from offerlake.sources.tables import load_current_offers, load_tables
 
 def build_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request to the range feed: keyword, day bounds and row range, down to the depth limit."""
-    requests = paging.build_requests(paging.plan_pages(*_first_answers(spark, data_dir, RANGE)))
+    requests = paging.build_requests(paging.plan_pages(*_first_calls(spark, data_dir, RANGE)))
     return requests.select("search_id", "page_no", "keyword", "min_creation_date", "max_creation_date", "row_range")
 
 
 def build_paged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request to the paged feed, with its parameter string and JSON body."""
-    requests = paging.build_requests(paging.plan_pages(*_first_answers(spark, data_dir, PAGED)))
+    requests = paging.build_requests(paging.plan_pages(*_first_calls(spark, data_dir, PAGED)))
     return requests.select("search_id", "page_no", "params", "request_body")
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request to either feed as it is sent: HTTP method, query parameters as JSON, and body."""
-    requests = paging.build_requests(paging.plan_pages(*_first_answers(spark, data_dir, RANGE, PAGED)))
+    requests = paging.build_requests(paging.plan_pages(*_first_calls(spark, data_dir, RANGE, PAGED)))
     return requests.select("search_id", "page_no", "method", F.to_json("query").alias("query"), "request_body")
 
 
 def expand_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row ranges that follow the first page of each range search."""
-    plans = paging.plan_searches(paging.answered_first_pages(*_first_answers(spark, data_dir, RANGE)))
+    plans = paging.plan_searches(paging.answered_first_pages(*_first_calls(spark, data_dir, RANGE)))
     return paging.expand_pages(plans).select("search_id", "page_no", "row_range")
 
 
 def expand_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page numbers that follow the first page of each paged search."""
-    plans = paging.plan_searches(paging.answered_first_pages(*_first_answers(spark, data_dir, PAGED)))
+    plans = paging.plan_searches(paging.answered_first_pages(*_first_calls(spark, data_dir, PAGED)))
     return paging.expand_pages(plans).select("search_id", "page_no")
 
 
 def cap_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each range search, the last page that its total calls for and the last that the depth limit allows."""
-    plans = paging.with_last_page(paging.answered_first_pages(*_first_answers(spark, data_dir, RANGE)))
+    plans = paging.with_last_page(paging.answered_first_pages(*_first_calls(spark, data_dir, RANGE)))
     capped = paging.cap_offsets(plans.withColumn("uncapped_last_page", F.col("last_page")))
     return capped.select("search_id", "uncapped_last_page", "last_page")
 
@@ -70,7 +70,7 @@ def keyword_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_cover(keywords.keyword_finds(*load_tables(spark, data_dir, "searches", "responses")))
 
 
-def _first_answers(spark: SparkSession, data_dir: str, *sources: str) -> tuple[DataFrame, DataFrame]:
+def _first_calls(spark: SparkSession, data_dir: str, *sources: str) -> tuple[DataFrame, DataFrame]:
     wanted = F.col("source").isin(*sources)
     searches, responses = load_tables(spark, data_dir, "searches", "responses")
-    return searches.where(wanted), paging.recorded_answers(responses.where(wanted & (F.col("page_no") == 0)))
+    return searches.where(wanted), paging.classify_calls(responses.where(wanted & (F.col("page_no") == 0)))

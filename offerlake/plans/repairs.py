@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from offerlake.operators.days import with_search_day
 from offerlake.operators.pages import EMPTY, OK, call_failed
-from offerlake.plans.paging import PAGE_KEY, plan_pages, recorded_answers, with_answers
+from offerlake.plans.paging import PAGE_KEY, classify_calls, plan_pages, with_answers
 from offerlake.workspace import materialize
 
 
 def plan_page_retries(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """List the planned pages whose last call is missing or unusable, so a search can be repaired page by page."""
-    answers = materialize(recorded_answers(responses))
-    broken = with_answers(plan_pages(searches, answers), answers).where(~F.col("outcome").isin(OK, EMPTY))
-    calls = responses.groupBy(PAGE_KEY).agg(F.count_distinct("response_id").alias("n_calls"))
-    return broken.join(calls, PAGE_KEY, "left").selectExpr(
+    calls = materialize(classify_calls(responses))
+    broken = with_answers(plan_pages(searches, calls), calls).where(~F.col("outcome").isin(OK, EMPTY))
+    attempts = calls.groupBy(PAGE_KEY).agg(F.count_distinct("response_id").alias("n_calls"))
+    return broken.join(attempts, PAGE_KEY, "left").selectExpr(
         *PAGE_KEY, "source", "outcome AS reason", "coalesce(n_calls, 0) AS n_calls", "status AS last_status"
     )
 

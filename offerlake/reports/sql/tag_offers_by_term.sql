@@ -1,12 +1,17 @@
+-- Both ends of a text, and both sides of each character that is no letter or digit, are marked with a control
+-- character. A term that is marked in the same way then occurs only where nothing touches it.
 -- uses: current_offers
 WITH texts AS MATERIALIZED (
-    SELECT offer_id, skill_set, lower(coalesce(title, '')) AS title, lower(coalesce(description, '')) AS description
+    SELECT offer_id, skill_set, unnest([true, false]) AS is_title,
+           chr(1) || regexp_replace(lower(unnest([title, description])), '[^\p{L}\p{N}]', chr(1) || '\0' || chr(1), 'g')
+               || chr(1) AS marked
     FROM current_offers
-), candidates AS MATERIALIZED (
-    SELECT *, '(^|[^\pL\pN])' || regexp_escape(lower(term)) || '([^\pL\pN]|$)' AS pattern
-    FROM texts JOIN watch_terms ON term <> '' AND (contains(title, lower(term)) OR contains(description, lower(term)))
+), terms AS MATERIALIZED (
+    SELECT term, chr(1) || regexp_replace(lower(term), '[^\p{L}\p{N}]', chr(1) || '\0' || chr(1), 'g') || chr(1) AS marked
+    FROM watch_terms
+    WHERE term <> ''
 )
-SELECT offer_id, term, regexp_matches(title, pattern) AS in_title, regexp_matches(description, pattern) AS in_description,
+SELECT offer_id, term, bool_or(is_title) AS in_title, bool_or(NOT is_title) AS in_description,
        list_contains(skill_set, lower(term)) AS in_skills
-FROM candidates
-WHERE in_title OR in_description
+FROM texts JOIN terms ON contains(texts.marked, terms.marked)
+GROUP BY ALL

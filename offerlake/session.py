@@ -11,6 +11,8 @@ JOB_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Offers compress tenfold and are costly to parse, so even a small shuffle is worth sharing among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # The streams drop no row for being late, so their state must live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

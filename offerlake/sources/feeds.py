@@ -3,33 +3,23 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerlake.operators.pages import final_answers
 from offerlake.operators.skew import skip_unwanted
 
-ANSWER_COLUMNS = ("response_id", "status", "content_range", "body")
-
 
 class Feed(Protocol):
-    """Answers requests for pages, a whole table of them at a time."""
-
-    def fetch(self, pages: DataFrame, page_numbers: range) -> DataFrame:
-        """Return `pages` with `ANSWER_COLUMNS` added, which are null for a page that has no answer.
+    """Answers a whole table of searches at a time."""
 
-        `pages` comes from `offerlake.plans.paging`, and all its page numbers lie in `page_numbers`.
-        """
+    def fetch(self, searches: DataFrame) -> DataFrame:
+        """The calls for the searches' pages, as rows of `responses`. Calls that no search asks for are ignored."""
 
 
 class RecordedFeed:
-    """Replays a table of recorded calls. A page is answered by its last call."""
+    """Answers from a table of recorded calls, so that history can be ingested again without the live feeds."""
 
     def __init__(self, responses: DataFrame):
         self.responses = responses
 
-    def fetch(self, pages: DataFrame, page_numbers: range) -> DataFrame:
-        """Join the pages to their answers. Bodies of other pages and searches are dropped before the shuffle."""
-        recorded = self.responses.where(F.col("page_no").between(page_numbers[0], page_numbers[-1]))
-        answers = final_answers(skip_unwanted(recorded, pages, "search_id"))
-        key = ["search_id", "page_no"]
-        return pages.join(answers.select(*key, *ANSWER_COLUMNS).hint("merge"), key, "left")
+    def fetch(self, searches: DataFrame) -> DataFrame:
+        """The recorded calls of the searches. Those of other searches are dropped before their bodies are parsed."""
+        return skip_unwanted(self.responses, searches, "search_id")

@@ -11,20 +11,33 @@ from typing import Any
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from offerlake.operators.pages import TOO_MANY_REQUESTS, UNAUTHORIZED
-from offerlake.plans.paging import build_requests
+from offerlake.operators.pages import OK, TOO_MANY_REQUESTS, UNAUTHORIZED, final_answers
+from offerlake.plans.paging import (
+    FIRST_PAGE,
+    answered_first_pages,
+    build_requests,
+    classify_calls,
+    expand_pages,
+    first_pages,
+    plan_searches,
+    union_pages,
+)
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_INDEX
 from offerlake.session import ship_package
-from offerlake.sources.feeds import RecordedFeed
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import SCHEMAS
+from offerlake.workspace import materialize
 
 # A call's id is its time in microseconds followed by the number of its connection, so later calls have higher ids.
 _CONNECTION_BITS = 10
 MAX_CONNECTIONS = 1 << _CONNECTION_BITS
 
+# Each wave of requests reaches this many times as deep as the one before.
+WAVE_GROWTH = 64
+
 _CALLS_PER_BATCH = 64
 
 
@@ -92,11 +105,27 @@ class HttpFeed:
         self._send = partial(_send_all, dict(endpoints), policy, open_session, to_arrow_schema(self.calls.schema))
         ship_package()
 
-    def fetch(self, pages: DataFrame, page_numbers: range) -> DataFrame:
-        """Request the pages over a bounded number of connections, and answer each with its last call."""
+    def fetch(self, searches: DataFrame) -> DataFrame:
+        """Request all first pages at once, then all the pages that they call for, and return the calls made.
+
+        Unusually deep searches go on in further waves while all their pages are good, so a garbled page count cannot
+        set off millions of requests.
+        """
+        waves = [self._request(first_pages(searches))]
+        plans = materialize(plan_searches(answered_first_pages(searches, classify_calls(waves[0]))))
+        page_numbers = FIRST_PAGE
+        while deepest := plans.where(F.col("last_page") >= page_numbers.stop).agg(F.max("last_page")).first()[0]:
+            page_numbers = range(page_numbers.stop, min(page_numbers.stop * WAVE_GROWTH, deepest + 1))
+            waves.append(self._request(expand_pages(plans, page_numbers)))
+            if page_numbers.stop > deepest:
+                break
+            ended = final_answers(classify_calls(waves[-1])).where(F.col("outcome") != OK)
+            plans = plans.join(ended.select("search_id").distinct(), "search_id", "left_anti")
+        return union_pages(*waves)
+
+    def _request(self, pages: DataFrame) -> DataFrame:
         requests = self._build_requests(pages).repartition(self._connections, "search_id", "page_no")
-        calls = self.calls.append(requests.mapInArrow(self._send, self.calls.schema))
-        return RecordedFeed(calls).fetch(pages, page_numbers)
+        return self.calls.append(requests.mapInArrow(self._send, self.calls.schema))
 
 
 def _send_all(

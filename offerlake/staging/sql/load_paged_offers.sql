@@ -9,7 +9,7 @@ SELECT dt, offer_ref,
           try_cast(doc ->> '$.salary.min' AS DOUBLE), NULL) AS salary_min,
        if(json_type(doc, '$.offices') = 'ARRAY', json_array_length(doc, '$.offices'), NULL)::INT AS n_offices,
        coalesce(array_to_string(list_sort(list_distinct(list_transform(
-           list_filter(doc -> '$.offices[*].country_code', lambda code: json_type(code) = 'VARCHAR'),
+           list_filter(json_extract(doc, '$.offices[*].country_code'), lambda code: json_type(code) = 'VARCHAR'),
            lambda code: code ->> '$'))), '|'), '') AS countries
 FROM parsed_lines
 WHERE source = 'paged' AND offer_ref IS NOT NULL

@@ -7,7 +7,7 @@ SELECT dt, offer_ref,
        created_at,
        try_cast(regexp_extract(doc ->> '$.postes', '^\d{1,9}$') AS INT) AS n_posts,
        coalesce(array_to_string(list_transform(
-           list_filter(doc -> '$.competences[*].libelle', lambda label: json_type(label) = 'VARCHAR'),
+           list_filter(json_extract(doc, '$.competences[*].libelle'), lambda label: json_type(label) = 'VARCHAR'),
            lambda label: label ->> '$'), '|'), '') AS skills
 FROM parsed_lines
 WHERE source = 'range' AND offer_ref IS NOT NULL

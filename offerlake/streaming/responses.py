@@ -7,7 +7,7 @@ from offerlake.functions.json_values import string_at
 from offerlake.ingestion.landing import landed_payload
 from offerlake.operators.days import with_search_day
 from offerlake.operators.documents import with_document
-from offerlake.operators.pages import EMPTY, OK, call_failed, classify_pages, offer_list, offer_payloads
+from offerlake.operators.pages import EMPTY, OK, call_failed, classify_pages, offer_payloads, with_content
 from offerlake.operators.skew import lookup_join
 from offerlake.plans.paging import PAGE_KEY, plan_searches
 from offerlake.sources.lake import Lake
@@ -38,8 +38,8 @@ class LandResponses(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         calls = materialize(lookup_join(batch, self.search_days, ["search_id"], "left"))
         known = F.col("dt").isNotNull()
-        pages = with_document(order_by_arrival(calls.where(known), ["response_id"]), "body")
-        lines = pages.select(*DAY, F.explode(offer_payloads(offer_list())).alias("payload"))
+        pages = with_content(order_by_arrival(calls.where(known), ["response_id"]))
+        lines = pages.select(*DAY, F.explode(offer_payloads()).alias("payload"))
         landed = lines.withColumns({"payload": landed_payload(), "batch": F.lit(batch_id)})
         concurrently(
             self.lake.spark,
