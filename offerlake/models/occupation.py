@@ -4,27 +4,29 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.models.training import created_before, report_scores, save_model, text_tokens
+from offerlake.models.training import created_before, frequent_tokens, report_scores, save_model, text_tokens, vectorizer
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
 
 NAME = "occupation"
 
-# Tokens are hashed into this many features, so the model's size does not grow with the vocabulary.
-FEATURES = 2**15
+VOCABULARY = 2048
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes from `tokens` to `occupation_code`. It needs one pass, and wrong labels only blur it."""
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
+    """Fit complement naive Bayes from `tokens` to `occupation_code`.
+
+    It needs no iterations, does not favour the common codes, and is only blurred by wrong labels.
+    """
+    counting = vectorizer(frequent_tokens(examples, VOCABULARY))
     codes = StringIndexer(inputCol="occupation_code", outputCol="label").fit(examples)
-    bayes = NaiveBayes(smoothing=0.3).fit(hashing.transform(codes.transform(examples)))
+    bayes = NaiveBayes(modelType="complement").fit(counting.transform(codes.transform(examples)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
-    return PipelineModel([hashing, bayes, naming])
+    return PipelineModel([counting, bayes, naming])
 
 
 def classify_occupation(offers: DataFrame, lake: Lake, train_before: date) -> DataFrame:

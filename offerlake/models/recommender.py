@@ -8,12 +8,12 @@ The model is the linear autoencoder of Steck, "Embarrassingly Shallow Autoencode
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import office_towns
 from offerlake.matching.recommend import MAX_SUBSET_SKILLS, newest_first, subset_leaders
-from offerlake.models.training import SKILL_TAG, report_scores, skill_tokens, word_tokens
+from offerlake.models.training import ALWAYS, SKILL_TAG, frequent_tokens, report_scores, skill_tokens, word_tokens
 from offerlake.operators.pairs import count_pairs
 from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.subsets import with_subsets
@@ -37,8 +37,7 @@ TASTE_SKILLS = 6
 # An offer in the seeker's own town scores this many times as high as the same offer elsewhere.
 HOME_BOOST = 1.5
 
-# Every offer and seeker has this clue, through which the model learns what is asked for in general.
-_ANYONE = "*"
+# Every offer is also filed under this town, which every seeker looks in.
 _ANYWHERE = "*"
 
 
@@ -68,14 +67,14 @@ def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake,
 def train_associations(posts: DataFrame) -> DataFrame:
     """Learn the `weight` with which each `clue` speaks for a `skill`. Spark counts; only the bounded solve is local."""
     uses = _clues(posts, "offer_id")
-    frequent = uses.groupBy("clue").count().orderBy(F.desc("count"), "clue").take(VOCABULARY)
-    tokens = [row.clue for row in frequent]
+    counts = frequent_tokens(posts.select(_all_clues().alias("tokens")), VOCABULARY)
+    tokens = list(counts)
     numbers = small_table(posts.sparkSession, list(enumerate(tokens)), "number int, clue string")
     baskets = uses.join(F.broadcast(numbers), "clue").groupBy("offer_id")
     baskets = materialize(baskets.agg(F.sort_array(F.collect_list("number")).alias("items"), F.lit(1).alias("weight")))
     first, second, together = (column.to_numpy() for column in count_pairs(baskets).toArrow().columns[:3])
 
-    gram = np.diag([row["count"] + RIDGE for row in frequent])
+    gram = np.diag([count + RIDGE for count in counts.values()])
     gram[first, second] = gram[second, first] = together
     # Not `inv`: the threaded LU factorisation of OpenBLAS can hang in a process that has forked, as PySpark's has.
     precision = np.linalg.pinv(gram, hermitian=True)
@@ -139,13 +138,18 @@ def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, gue
         guessed = top_per_key(unlisted, ["seeker_id"], [F.desc("weight"), "skill"], guesses)
         return guessed.where("skill = hidden").select("seeker_id", F.lit(1).alias(name))
 
-    general = model.where(F.col("clue") == _ANYONE)
+    general = model.where(F.col("clue") == ALWAYS)
     outcomes = tested.join(hits(model, "hit"), "seeker_id", "left").join(hits(general, "baseline"), "seeker_id", "left")
     report_scores(lake, NAME, outcomes.fillna(0), hit_rate=F.avg("hit"), baseline_hit_rate=F.avg("baseline"))
 
 
+def _all_clues() -> Column:
+    # Through the clue that every row has, the model learns what is asked for in general.
+    return F.concat("skills", "words", F.array(F.lit(ALWAYS)))
+
+
 def _clues(rows: DataFrame, *kept: str) -> DataFrame:
-    return rows.select(*kept, F.explode(F.concat("skills", "words", F.array(F.lit(_ANYONE)))).alias("clue"))
+    return rows.select(*kept, F.explode(_all_clues()).alias("clue"))
 
 
 def _inferred_skills(profiles: DataFrame, model: DataFrame) -> DataFrame:

@@ -3,13 +3,20 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import yearly_pay
-from offerlake.models.training import created_before, report_scores, save_model, skill_tokens, word_tokens
+from offerlake.models.training import (
+    created_before,
+    frequent_tokens,
+    report_scores,
+    save_model,
+    skill_tokens,
+    vectorizer,
+    word_tokens,
+)
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
@@ -17,7 +24,7 @@ from offerlake.workspace import concurrently, materialize
 NAME = "salary"
 
 # The most frequent tokens become features. So few allow the regression to be solved exactly from one pass.
-FEATURES = 600
+VOCABULARY = 600
 
 # Pay stated for the wrong period is off by orders of magnitude, so this share at either end is pulled in.
 OUTLIER_SHARE = 0.005
@@ -43,7 +50,7 @@ def with_pay_tokens(offers: DataFrame, employers: DataFrame, towns: DataFrame) -
 
 def train_regression(examples: DataFrame) -> PipelineModel:
     """Fit a ridge regression from `tokens` to `label`."""
-    counting = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=FEATURES, binary=True)
+    counting = vectorizer(frequent_tokens(examples, VOCABULARY))
     regression = LinearRegression(solver="normal", regParam=0.001, standardization=False)
     return Pipeline(stages=[counting, regression]).fit(examples)
 

@@ -1,12 +1,15 @@
 """Grouping offers into themes for browsing, from their texts alone."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.models.training import save_model, text_tokens
+from offerlake.models.training import ALWAYS, frequent_tokens, save_model, text_tokens, vectorizer
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
@@ -17,19 +20,15 @@ VOCABULARY = 1024
 ITERATIONS = 10
 TYPICAL_WORDS = 10
 
-# Every offer has this token. It weighs nothing, keeps the vocabulary from being empty, and counts the offers.
-_ANY_OFFER = "*"
-
 
-def train_themes(offers: DataFrame, themes: int) -> PipelineModel:
-    """Fit k-means to the normalised TF-IDF vectors of `tokens`, giving `theme_no`."""
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="present", vocabSize=VOCABULARY, binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, maxIter=ITERATIONS, seed=1, predictionCol="theme_no"),
-    ]
-    return Pipeline(stages=stages).fit(offers)
+def train_themes(offers: DataFrame, counts: dict[str, int], themes: int) -> PipelineModel:
+    """Fit spherical k-means to the TF-IDF vectors of `tokens`, given the `counts` of the tokens to use."""
+    rarity = Vectors.dense([math.log((counts[ALWAYS] + 1) / count) for count in counts.values()])
+    clustering = KMeans(
+        k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=1, predictionCol="theme_no"
+    )
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
+    return Pipeline(stages=[vectorizer(counts, "present"), weighting, clustering]).fit(offers)
 
 
 def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> DataFrame:
@@ -37,11 +36,11 @@ def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> Dat
 
     `occupation_code` is only passed through, so that the themes can be compared with it.
     """
-    tokens = F.array_append(text_tokens(), _ANY_OFFER).alias("tokens")
-    rows = materialize(offers.select("offer_id", "occupation_code", tokens))
-    if rows.isEmpty():
+    rows = materialize(offers.select("offer_id", "occupation_code", text_tokens().alias("tokens")))
+    counts = frequent_tokens(rows, VOCABULARY)
+    if not counts:
         return rows.selectExpr("offer_id", "occupation_code", "0 AS theme_no")
-    model = train_themes(rows.select("tokens"), themes)
+    model = train_themes(rows.select("tokens"), counts, themes)
 
     def assign() -> DataFrame:
         themed = materialize(model.transform(rows).select(*rows.columns, "theme_no"))
@@ -56,8 +55,8 @@ def describe_themes(themed: DataFrame) -> DataFrame:
     uses = materialize(themed.select("theme_no", F.explode("tokens").alias("token")).groupBy("theme_no", "token").count())
     words = uses.groupBy("theme_no", F.regexp_replace("token", "^[a-z]+:", "").alias("word")).agg(F.max("count").alias("n"))
     spread_of_word = words.groupBy("word").agg(F.sum("n").alias("n_anywhere"))
-    scored = words.where(F.col("word") != _ANY_OFFER).join(spread_of_word, "word")
+    scored = words.where(F.col("word") != ALWAYS).join(spread_of_word, "word")
     typical = top_per_key(scored, ["theme_no"], [F.expr("n / n_anywhere * n").desc(), "word"], TYPICAL_WORDS)
     listed = typical.groupBy("theme_no").agg(F.expr("sort_array(collect_list(struct(rank_no, word))).word AS typical_words"))
-    sizes = uses.where(F.col("token") == _ANY_OFFER).selectExpr("theme_no", "count AS n_offers")
+    sizes = uses.where(F.col("token") == ALWAYS).selectExpr("theme_no", "count AS n_offers")
     return sizes.join(listed, "theme_no", "left")

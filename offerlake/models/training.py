@@ -1,9 +1,11 @@
 """What the models share: their tokens, the split in time, and their places in the lake."""
 
 import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from offerlake.sources.tables import small_table
 
 SKILL_TAG = "skill"
 
+# A token that every row has, so that no vocabulary and no vector is ever empty.
+ALWAYS = "*"
+
 
 def tagged(tag: str, values: Column) -> Column:
     """Turn values into tokens `<tag>:<value>`, so that a word counts differently in a title and in a description."""
@@ -31,8 +36,20 @@ def skill_tokens() -> Column:
 
 
 def text_tokens() -> Column:
-    """The tokens of an offer's title, skills and description. Null inputs give none."""
-    return F.concat(word_tokens("title", "title"), skill_tokens(), F.array_distinct(words(F.col("description"), 2)))
+    """The distinct tokens of an offer's title, skills and description. Null inputs count as empty."""
+    description = F.array_distinct(words(F.col("description"), min_length=2))
+    return F.concat(word_tokens("title", "title"), skill_tokens(), description, F.array(F.lit(ALWAYS)))
+
+
+def frequent_tokens(rows: DataFrame, limit: int) -> dict[str, int]:
+    """The `limit` most frequent of the rows' `tokens`, with their counts, in an order that does not vary."""
+    counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    return dict(counts.orderBy(F.desc("count"), "token").take(limit))
+
+
+def vectorizer(vocabulary: Iterable[str], output: str = "features") -> CountVectorizerModel:
+    """The first stage of a model: from `tokens` to a vector of ones for those in the vocabulary."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="tokens", outputCol=output, binary=True)
 
 
 def created_before(day: date) -> Column:
