@@ -7,13 +7,31 @@ give null for a value of another JSON type, so that a feed's change of type neve
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Types that only a JSON object fits: one reads nothing of it, the other all its members.
+ANY_OBJECT = "struct<>"
+MEMBERS = "map<string, variant>"
+
 # Everything from the previous match up to the next empty object, stepping over string literals whole.
 _UP_TO_EMPTY_OBJECT = r'\G((?:[^"{]+|"[^"\\]*(?:\\.[^"\\]*)*+"|\{(?!\s*\}))*+)\{\s*\}'
 
 
-def value_at(document: Column, path: str | Column) -> Column:
-    """The JSON value at a path, or null if there is none."""
-    return F.try_variant_get(document, path, "variant")
+def sealed_document(text: Column) -> Column:
+    """Parse JSON text into a document, which `is_intact` has yet to confirm and `value_at` reads.
+
+    Spark's parser ignores whatever follows the first value. So a document is an array of the text's value and then
+    the text's hash: only if the text was exactly one value does the hash come second.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_intact(document: Column, text: Column) -> Column:
+    """Whether the text that a document was parsed from is exactly one valid JSON value."""
+    return F.try_variant_get(document, "$[1]", "bigint") == F.xxhash64(text)
+
+
+def value_at(document: Column, path: str, as_type: str = "variant") -> Column:
+    """The value at a path such as `$.offices[0]`, or null if there is none or it does not fit `as_type`."""
+    return F.try_variant_get(document, f"$[0]{path.removeprefix('$')}", as_type)
 
 
 def as_string(value: Column) -> Column:
@@ -36,7 +54,7 @@ def as_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def string_at(document: Column, path: str | Column) -> Column:
+def string_at(document: Column, path: str) -> Column:
     """The JSON string at a path."""
     return as_string(value_at(document, path))
 
@@ -48,20 +66,10 @@ def integer_at(document: Column, path: str) -> Column:
 
 def strings_at(document: Column, path: str, field: str) -> Column:
     """For the array at a path, each element's string `field`, null where it has none. Null without an array."""
-    elements = F.try_variant_get(document, path, f"array<struct<{field}: variant>>")
+    elements = value_at(document, path, f"array<struct<{field}: variant>>")
     return F.transform(elements.getField(field), as_string)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a value is a JSON object, without walking its content. Never null."""
-    return value.try_cast("struct<>").isNotNull()
-
-
-def members(value: Column) -> Column:
-    """A JSON object as a map from key to value; null for any other value."""
-    return value.try_cast("map<string, variant>")
-
-
 def json_type(value: Column) -> Column:
     """One of `object`, `array`, `string`, `number`, `boolean` and `null`; SQL null for an absent value."""
     names = F.expr(

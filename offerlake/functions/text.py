@@ -27,15 +27,19 @@ def title_words(title: Column) -> Column:
     return F.sort_array(F.array_distinct(words(title, min_length=2)))
 
 
-def mentions(text: Column, keyword: Column) -> Column:
-    """Whether the text holds the keyword literally, in any case, with no letter or digit right next to it.
+def keyword_pattern(keyword: Column) -> Column:
+    """The regular expression for a keyword taken literally, in any case, with no letter or digit right next to it.
 
-    Never null. The pattern starts with the keyword and looks back afterwards, which is about twice as fast as
-    testing for a word boundary at every position.
+    It starts with the keyword and looks back afterwards, which is about twice as fast as testing for a word boundary
+    at every position.
     """
     literal = F.regexp_replace(keyword, f"[^{_WORD_CHARACTERS}]", r"\\$0")
-    template = f"(?iu)%1$s(?<![{_WORD_CHARACTERS}{_WIDE_LETTER}]%1$s)(?![{_WORD_CHARACTERS}])"
-    return F.coalesce((keyword != "") & F.rlike(text, F.format_string(template, literal)), F.lit(False))
+    return F.format_string(f"(?iu)%1$s(?<![{_WORD_CHARACTERS}{_WIDE_LETTER}]%1$s)(?![{_WORD_CHARACTERS}])", literal)
+
+
+def mentions(text: Column, keyword: Column) -> Column:
+    """Whether the text holds a non-empty keyword as a whole word. Never null."""
+    return F.coalesce((keyword != "") & F.rlike(text, keyword_pattern(keyword)), F.lit(False))
 
 
 def skill_set(skills: Column) -> Column:

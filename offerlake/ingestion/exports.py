@@ -10,19 +10,15 @@ from offerlake.operators.documents import to_json_lines
 from offerlake.operators.filters import filter_keyword, filter_office_country, filter_published_epoch
 from offerlake.operators.versions import current_offers
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_KEYWORD
-from offerlake.sources.raw_zone import DAY, RawZone, count_landed
+from offerlake.sources.raw_zone import DAY, RawZone, count_landed, order_by_arrival
 
 EXPORTED_COLUMNS = ["record_id", "offer_id", "title", "description", "published_at_timestamp", "offices", "skills"]
 
 
-def export_lines(versions: DataFrame) -> DataFrame:
-    """Encode every row as a JSON line, to be filed under its source and the day it was received."""
-    return to_json_lines(versions, EXPORTED_COLUMNS).withColumn("dt", F.col("received_at").cast("date"))
-
-
 def export_offers(versions: DataFrame, zone: RawZone) -> DataFrame:
-    """Land every row as a JSON line, in the order of `record_id`, and return the numbered lines decoded again."""
-    zone.land_ndjson(export_lines(versions), ["record_id"])
+    """Land every row as a JSON line under the day it was received, and return the numbered lines decoded again."""
+    rows = versions.select("source", F.col("received_at").cast("date").alias("dt"), *EXPORTED_COLUMNS)
+    zone.replace_partitions(to_json_lines(order_by_arrival(rows, ["record_id"]), EXPORTED_COLUMNS))
     decoded = F.from_json("payload", versions.select(EXPORTED_COLUMNS).schema)
     return zone.read_numbered().withColumn("offer", decoded).select(*DAY, "line_no", "offer.*", "payload")
 

@@ -1,5 +1,6 @@
 """Ingestion from end to end: fetch, audit, choose among reruns, and land."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -67,11 +68,7 @@ def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) ->
     stays as it is. Lines are in the order of search, page and position, and repeated offers are kept.
     """
     chosen = latest_per_key(_usable(fetched.audit, on_error), RERUN_KEY, ["run_at", "search_id"])
-    pages = keep_page_prefix(final_answers(fetched.calls), chosen).select(*DAY, *PAGE_KEY, "payloads")
-    # Pages are put in order before they are unnested and cleaned, so that work is not repeated for range sampling.
-    lines = order_by_arrival(pages, PAGE_KEY).select(*DAY, *PAGE_KEY, F.posexplode("payloads").alias("pos", "payload"))
-    lines = lines.sortWithinPartitions(*DAY, *PAGE_KEY, "pos")
-    lake.raw.replace_partitions(lines.withColumn("payload", landed_payload()))
+    lake.raw.replace_partitions(lines_to_land(keep_page_prefix(final_answers(fetched.calls), chosen), PAGE_KEY))
     return chosen
 
 
@@ -97,10 +94,13 @@ def ingest_complete_searches(searches: DataFrame, feed: Feed, lake: Lake) -> Dat
     )
 
 
-def landed_payload() -> Column:
-    """An offer's `payload` as it is landed: the range feed's empty objects become null, the paged feed's stay."""
+def lines_to_land(pages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Unnest the `payloads` of pages into ordered lines. The range feed's empty objects become null; others stay."""
+    lines = order_by_arrival(pages.select(*DAY, *order, F.posexplode("payloads").alias("pos", "payload")), [*order, "pos"])
+    # Cleaning comes after the ordering, whose sampling pass would repeat it. Payloads hold no spaces between tokens.
     payload = F.col("payload")
-    return F.when((F.col("source") == RANGE) & payload.contains("{}"), empty_objects_as_null(payload)).otherwise(payload)
+    needs_cleaning = (F.col("source") == RANGE) & payload.contains("{}")
+    return lines.withColumn("payload", F.when(needs_cleaning, empty_objects_as_null(payload)).otherwise(payload))
 
 
 def _usable(audit: DataFrame, on_error: OnError) -> DataFrame:

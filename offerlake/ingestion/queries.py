@@ -68,9 +68,8 @@ def resume_ingest(
 
 
 def fetch_live_feeds(spark: SparkSession, data_dir: str, feed: HttpFeed) -> DataFrame:
-    """Fetch all searches over HTTP, and return every call that the feed's lake has recorded."""
-    scan.scan_feed(load_table(spark, data_dir, "searches"), feed)
-    return feed.calls.read()
+    """Fetch all searches over HTTP, and return every call made, as recorded in the feed's lake."""
+    return feed.fetch(load_table(spark, data_dir, "searches"))
 
 
 def audit_fetch(spark: SparkSession, data_dir: str) -> DataFrame:

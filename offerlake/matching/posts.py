@@ -104,11 +104,11 @@ def _timeline_events(posts: DataFrame) -> DataFrame:
         F.size("towns") > MAX_SUBSET_TOWNS,
         F.size("range_towns") > MAX_SUBSET_TOWNS,
     ).where("town = array_min(array_intersect(towns, range_towns))")
-    # A subset's key is text or texts joined by the byte FF, so it never starts with FE.
+    # A subset's key starts with a number, and so never equals the JSON array that stands for a whole set.
     by_whole_set = (
         visitors.select(*columns, "range_towns")
         .union(ranged.select(*columns, "towns"))
-        .selectExpr(*columns, "concat(X'FE', binary(to_json(range_towns))) AS subset", "1 AS sign")
+        .selectExpr(*columns, "binary(to_json(range_towns)) AS subset", "1 AS sign")
     )
     events = (
         f"explode(if(source = '{RANGE}', array({_RANGE_OFFER}), array({_WEEK_BEFORE}, {_PAGED_OFFER}, {_WEEK_AFTER})))"

@@ -10,7 +10,7 @@ from offerlake.operators.skew import fits_broadcast, lookup_join, salted_join
 from offerlake.operators.subsets import join_wide, with_subsets
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.tables import spread
-from offerlake.workspace import concurrently, materialize
+from offerlake.workspace import materialize, materialize_all
 
 DEFAULT_RADIUS_KM = 30
 
@@ -20,7 +20,8 @@ MAX_SUBSET_SKILLS = 8
 # Towns are compared only with those in nearby bands of latitude, each this many degrees high.
 _BAND_DEGREES = 0.25
 
-_CANDIDATE = ("seeker_id", "offer_id", "created_at", "distance_km", "n_shared / (n_own + n_skills - n_shared) AS score")
+_AREA = ["town_code", "radius_km"]
+_CANDIDATE = ("seeker_id", "offer_id", "created_at", "distance_km", "shared / (size(own) + n_skills - shared) AS score")
 
 
 def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, top: int = 10) -> DataFrame:
@@ -32,19 +33,12 @@ def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, to
     radius = F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)).alias("radius_km")
     profiles = seekers.select("seeker_id", "town_code", radius, skill_set(F.col("skills")).alias("own"))
     posts = offers.select("offer_id", "created_at", office_towns().alias("towns"), skill_set(F.col("skills")).alias("skills"))
-    reach = towns_in_reach(profiles.select("town_code", "radius_km").distinct(), towns)
-    profiles, posts, reach = concurrently(
-        offers.sparkSession, *(lambda rows=rows: materialize(rows) for rows in (profiles, posts, reach))
-    )
-    visits = salted_join(spread(profiles), reach, ["town_code", "radius_km"], ["seeker_id"]).selectExpr(
-        "seeker_id", "own", "size(own) AS n_own", "town", "distance_km"
-    )
-    wanted = with_subsets(profiles, "own", MAX_SUBSET_SKILLS)
-    met = lookup_join(with_subsets(visits, "own", MAX_SUBSET_SKILLS).drop("own"), subset_leaders(posts, wanted, top), ["town", "subset"])
-    candidates = met.select("*", F.inline("leaders")).withColumnRenamed("subset_size", "n_shared").selectExpr(*_CANDIDATE)
+    reach = towns_in_reach(profiles.select(_AREA).distinct(), towns)
+    profiles, posts, reach = materialize_all(profiles, posts, reach)
+    candidates = _by_subset(profiles, posts, reach, top)
     widths = profiles.select(F.size("own").alias("width")).union(posts.select(F.size("skills")))
     if not widths.where(F.col("width") > MAX_SUBSET_SKILLS).isEmpty():
-        candidates = candidates.union(_by_single_skill(visits, posts, top))
+        candidates = candidates.union(_by_single_skill(profiles, posts, reach, top))
     # A pair also meets under smaller subsets than its whole overlap, and once in each town within reach.
     pairs = (
         candidates.repartition("seeker_id")
@@ -61,18 +55,16 @@ def newest_first() -> list[Column]:
 
 
 def subset_leaders(posts: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
-    """Per `town` and `subset` of skills, the `leaders`: the `top` offers that ask for it and the fewest other skills.
+    """Per `subset` of skills and `town`, the `top` offers that ask for it and for the fewest other skills.
 
-    `posts` has `offer_id`, `created_at` and the sets `towns` and `skills`. If the subsets in `wanted` are few enough
-    to broadcast, all others are dropped before the shuffle.
+    `posts` has `offer_id`, `created_at` and the sets `towns` and `skills`. If the subsets in the stored table
+    `wanted` are few enough to broadcast, all others are dropped before the shuffle.
     """
     filed = with_subsets(spread(posts), "skills", MAX_SUBSET_SKILLS)
-    wanted = materialize(wanted.select("subset").distinct())
     if fits_broadcast(wanted):
-        filed = filed.join(F.broadcast(wanted), "subset", "left_semi")
+        filed = filed.join(F.broadcast(wanted.select("subset").distinct()), "subset", "left_semi")
     placed = filed.selectExpr("subset", "offer_id", "created_at", "size(skills) AS n_skills", "explode(towns) AS town")
-    leaders = top_per_key(placed, ["town", "subset"], ["n_skills", *newest_first()], top).groupBy("town", "subset")
-    return materialize(leaders.agg(F.collect_list(F.struct("offer_id", "created_at", "n_skills")).alias("leaders")))
+    return top_per_key(placed, ["subset", "town"], ["n_skills", *newest_first()], top).drop("rank_no")
 
 
 def towns_in_reach(areas: DataFrame, towns: DataFrame) -> DataFrame:
@@ -89,8 +81,20 @@ def towns_in_reach(areas: DataFrame, towns: DataFrame) -> DataFrame:
     return near.where("distance_km <= radius_km")
 
 
-def _by_single_skill(visits: DataFrame, posts: DataFrame, top: int) -> DataFrame:
+def _by_subset(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:
+    """The leaders of each town are merged once per area and subset, however many seekers share those."""
+    filed = with_subsets(spread(profiles), "own", MAX_SUBSET_SKILLS)
+    asked = [*_AREA, "subset"]
+    wanted = materialize(filed.select(asked).distinct())
+    nearby = salted_join(wanted, reach, _AREA, ["subset"]).join(subset_leaders(posts, wanted, top).hint("merge"), ["subset", "town"])
+    nearest = nearby.groupBy(*asked, "offer_id", "created_at", "n_skills").agg(F.min("distance_km").alias("distance_km"))
+    leaders = materialize(top_per_key(nearest, ["subset", *_AREA], ["n_skills", *newest_first()], top))
+    return lookup_join(filed, leaders, asked).withColumnRenamed("subset_size", "shared").selectExpr(*_CANDIDATE)
+
+
+def _by_single_skill(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:
     """The pairs in which one side has too many skills for subsets. Of equal offers in a town, `top` are enough."""
+    visits = salted_join(profiles, reach, _AREA, ["seeker_id"])
     placed = posts.withColumn("town", F.explode("towns"))
     distinct = top_per_key(placed, ["town", "skills"], newest_first(), top).drop("towns", "rank_no")
     pairs = join_wide(
@@ -100,5 +104,5 @@ def _by_single_skill(visits: DataFrame, posts: DataFrame, top: int) -> DataFrame
         F.size("own") > MAX_SUBSET_SKILLS,
         F.size("skills") > MAX_SUBSET_SKILLS,
     )
-    counted = pairs.withColumns({"n_shared": F.size(F.array_intersect("own", "skills")), "n_skills": F.size("skills")})
+    counted = pairs.withColumns({"shared": F.size(F.array_intersect("own", "skills")), "n_skills": F.size("skills")})
     return counted.selectExpr(*_CANDIDATE)

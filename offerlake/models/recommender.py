@@ -19,8 +19,8 @@ from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.subsets import with_subsets
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.lake import Lake
-from offerlake.sources.tables import small_table
-from offerlake.workspace import concurrently, materialize
+from offerlake.sources.tables import small_table, spread
+from offerlake.workspace import concurrently, materialize, materialize_all
 
 NAME = "recommender"
 
@@ -43,17 +43,11 @@ _ANYWHERE = "*"
 
 def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake, top: int = 10) -> DataFrame:
     """Train and save the model, report how well it recovers hidden skills, and return every seeker's `top` offers."""
-    posts = materialize(
-        offers.select(
-            "offer_id",
-            "created_at",
-            office_towns().alias("towns"),
-            skill_tokens().alias("skills"),
-            word_tokens("word", "title").alias("words"),
-        )
-    )
-    profiles = seekers.select(
-        "seeker_id", "town_code", skill_tokens().alias("skills"), word_tokens("word", "wish").alias("words")
+    skills = skill_tokens().alias("skills")
+    title, wish = (word_tokens("word", text).alias("words") for text in ("title", "wish"))
+    posts, profiles = materialize_all(
+        offers.select("offer_id", "created_at", office_towns().alias("towns"), skills, title),
+        spread(seekers).select("seeker_id", "town_code", skills, wish),
     )
     model = lake.table(f"models/{NAME}/weights").publish(train_associations(posts))
     ranked, _ = concurrently(
@@ -105,8 +99,11 @@ def rank_offers(tastes: DataFrame, posts: DataFrame, top: int) -> DataFrame:
     posts = posts.withColumn("towns", F.array_append("towns", _ANYWHERE))
     places = f"stack(2, town_code, {HOME_BOOST}D, '{_ANYWHERE}', 1D) AS (town, boost)"
     weight = " + ".join(f"if(mask & {1 << at} = 0, 0, get(weights, {at}))" for at in range(TASTE_SKILLS))
-    wanted = with_subsets(tastes, "skills", TASTE_SKILLS).selectExpr("seeker_id", "subset", f"{weight} AS weight", places)
-    met = lookup_join(wanted, subset_leaders(posts, wanted, top), ["town", "subset"]).select("*", F.inline("leaders"))
+    filed = with_subsets(spread(tastes), "skills", TASTE_SKILLS)
+    wanted = materialize(filed.selectExpr("seeker_id", "subset", f"{weight} AS weight", places))
+    keys = materialize(wanted.select("subset", "town").distinct())
+    leaders = subset_leaders(posts, keys, top).join(keys, ["subset", "town"], "left_semi")
+    met = lookup_join(wanted, materialize(leaders), ["subset", "town"])
     columns = ("seeker_id", "offer_id", "created_at", "round(boost * weight / sqrt(n_skills), 9) AS score")
     candidates = met.selectExpr(*columns)
     wide = posts.where(F.size("skills") > MAX_SUBSET_SKILLS)

@@ -2,16 +2,16 @@
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerlake.models.training import ALWAYS, frequent_tokens, save_model, text_tokens, vectorizer
-from offerlake.operators.versions import top_per_key
 from offerlake.sources.lake import Lake
+from offerlake.sources.tables import small_table
 from offerlake.workspace import concurrently, materialize
 
 NAME = "themes"
@@ -20,43 +20,41 @@ VOCABULARY = 1024
 ITERATIONS = 10
 TYPICAL_WORDS = 10
 
+# Even a token of every offer keeps a slight weight, since a vector of zeros has no direction.
+MIN_RARITY = 1.01
 
-def train_themes(offers: DataFrame, counts: dict[str, int], themes: int) -> PipelineModel:
-    """Fit spherical k-means to the TF-IDF vectors of `tokens`, given the `counts` of the tokens to use."""
-    rarity = Vectors.dense([math.log((counts[ALWAYS] + 1) / count) for count in counts.values()])
-    clustering = KMeans(
-        k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=1, predictionCol="theme_no"
-    )
-    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-    return Pipeline(stages=[vectorizer(counts, "present"), weighting, clustering]).fit(offers)
+THEME_SCHEMA = "theme_no int, n_offers bigint, typical_words array<string>"
 
 
 def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> DataFrame:
     """Give every offer a `theme_no`, save the model, and publish each theme's size and typical words as `themes`.
 
-    `occupation_code` is only passed through, so that the themes can be compared with it.
+    The model is spherical k-means on TF-IDF vectors. `occupation_code` is only passed through, for comparison.
     """
     rows = materialize(offers.select("offer_id", "occupation_code", text_tokens().alias("tokens")))
     counts = frequent_tokens(rows, VOCABULARY)
     if not counts:
         return rows.selectExpr("offer_id", "occupation_code", "0 AS theme_no")
-    model = train_themes(rows.select("tokens"), counts, themes)
-
-    def assign() -> DataFrame:
-        themed = materialize(model.transform(rows).select(*rows.columns, "theme_no"))
-        lake.table("themes").publish(describe_themes(themed))
-        return themed.drop("tokens")
-
-    return concurrently(lake.spark, assign, lambda: save_model(lake, NAME, model))[0]
-
-
-def describe_themes(themed: DataFrame) -> DataFrame:
-    """Each theme's `n_offers` and `typical_words`: those both frequent in it and concentrated in it, best first."""
-    uses = materialize(themed.select("theme_no", F.explode("tokens").alias("token")).groupBy("theme_no", "token").count())
-    words = uses.groupBy("theme_no", F.regexp_replace("token", "^[a-z]+:", "").alias("word")).agg(F.max("count").alias("n"))
-    spread_of_word = words.groupBy("word").agg(F.sum("n").alias("n_anywhere"))
-    scored = words.where(F.col("word") != ALWAYS).join(spread_of_word, "word")
-    typical = top_per_key(scored, ["theme_no"], [F.expr("n / n_anywhere * n").desc(), "word"], TYPICAL_WORDS)
-    listed = typical.groupBy("theme_no").agg(F.expr("sort_array(collect_list(struct(rank_no, word))).word AS typical_words"))
-    sizes = uses.where(F.col("token") == ALWAYS).selectExpr("theme_no", "count AS n_offers")
-    return sizes.join(listed, "theme_no", "left")
+    n_offers = counts.setdefault(ALWAYS, rows.count())
+    rarity = Vectors.dense([math.log(max(n_offers / count, MIN_RARITY)) for count in counts.values()])
+    encoding = [vectorizer(counts, "present"), ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")]
+    vectors = materialize(PipelineModel(encoding).transform(rows).drop("tokens", "present"))
+    clusters = KMeans(
+        k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=1, predictionCol="theme_no"
+    ).fit(vectors)
+    concurrently(
+        lake.spark,
+        lambda: save_model(lake, NAME, PipelineModel([*encoding, clusters])),
+        lambda: lake.table("themes").publish(small_table(lake.spark, _describe(clusters, list(counts)), THEME_SCHEMA)),
+    )
+    return clusters.transform(vectors).drop("features")
+
+
+def _describe(clusters: KMeansModel, vocabulary: list[str]) -> list[tuple]:
+    """Each theme's number, size, and the words that weigh most in its centre."""
+    described = []
+    for theme_no, (size, centre) in enumerate(zip(clusters.summary.clusterSizes, clusters.clusterCenters())):
+        tokens = (vocabulary[at] for at in np.argsort(-centre) if centre[at] > 0 and vocabulary[at] != ALWAYS)
+        words = dict.fromkeys(token.split(":", 1)[-1] for token in tokens)
+        described.append((theme_no, size, list(words)[:TYPICAL_WORDS]))
+    return [theme for theme in described if theme[1]]

@@ -36,8 +36,8 @@ def skill_tokens() -> Column:
 
 
 def text_tokens() -> Column:
-    """The distinct tokens of an offer's title, skills and description. Null inputs count as empty."""
-    description = F.array_distinct(words(F.col("description"), min_length=2))
+    """The tokens of an offer's title, skills and description. Null inputs count as empty."""
+    description = words(F.col("description"), min_length=2)
     return F.concat(word_tokens("title", "title"), skill_tokens(), description, F.array(F.lit(ALWAYS)))
 
 

@@ -1,9 +1,11 @@
 """Parsing JSON text once per row, strictly and without a schema."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import empty_objects_as_null, json_line, value_at
+from offerlake.functions.json_values import empty_objects_as_null, is_intact, json_line, sealed_document
 from offerlake.session import apply_defaults
 
 
@@ -17,17 +19,10 @@ def with_computed(rows: DataFrame, name: str, expression: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add the column `text` parsed as VARIANT, or null unless it is exactly one valid JSON value.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of an array
-    whose second element is the text's hash, and is valid only if the hash does come second.
-    """
+    """Add the column `text` parsed for `value_at` and its kin, or null unless it is exactly one valid JSON value."""
     apply_defaults(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    document = F.when(intact, value_at(F.col("_sealed"), "$[0]"))
-    return with_computed(rows.withColumn("_sealed", sealed), name, document).drop("_sealed")
+    sealed, document = _parsing(text)
+    return with_computed(rows.select("*", sealed), name, document).drop("_sealed")
 
 
 def null_empty_objects(lines: DataFrame) -> DataFrame:
@@ -50,5 +45,11 @@ def to_json_lines(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumn("payload", json_line(*columns))
 
 
+@cache
+def _parsing(text: str) -> tuple[Column, Column]:
+    sealed = F.col("_sealed")
+    return sealed_document(F.col(text)).alias("_sealed"), F.when(is_intact(sealed, F.col(text)), sealed)
+
+
 def _opening_braces(text: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("{")))

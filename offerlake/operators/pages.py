@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import as_string, integer_at, is_object, members, string_at
+from offerlake.functions.json_values import ANY_OBJECT, MEMBERS, as_string, integer_at, value_at
 from offerlake.operators.documents import with_document
 from offerlake.operators.versions import latest_per_key
 from offerlake.protocol import RANGE
@@ -52,10 +52,11 @@ def final_answers(responses: DataFrame) -> DataFrame:
 
 def with_content_range(responses: DataFrame) -> DataFrame:
     """Add `first_row`, `last_row` and `total_rows` from the header; null if it is missing or garbled."""
-    groups = enumerate(("first_row", "last_row", "total_rows"), start=1)
-    return responses.withColumns(
-        {name: F.regexp_extract("content_range", CONTENT_RANGE, group).try_cast("bigint") for group, name in groups}
+    numbers = (
+        f"try_cast(nullif(regexp_extract(content_range, r'{CONTENT_RANGE}', {group}), '') AS BIGINT) AS {name}"
+        for group, name in enumerate(("first_row", "last_row", "total_rows"), start=1)
     )
+    return responses.selectExpr("*", *numbers)
 
 
 def classify_pages(responses: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def classify_pages(responses: DataFrame) -> DataFrame:
 def with_content(responses: DataFrame) -> DataFrame:
     """Add the parsed `document` of the calls whose status promises content; null for the others."""
     has_content = ~call_failed() & (F.col("status") != NO_CONTENT)
-    return with_document(responses.withColumn("body", F.when(has_content, F.col("body"))), "body")
+    return with_document(responses.withColumn("_content", F.when(has_content, F.col("body"))), "_content").drop("_content")
 
 
 @cache
@@ -89,7 +90,7 @@ def offer_list(element_type: str = "variant") -> Column:
     With a struct as `element_type` only its fields are read, and elements that are no objects become null.
     """
     paths = (RANGE_OFFERS, PAGED_OFFERS)
-    return _by_feed(*(F.try_variant_get("document", path, f"array<{element_type}>") for path in paths))
+    return _by_feed(*(value_at(F.col("document"), path, f"array<{element_type}>") for path in paths))
 
 
 @cache
@@ -111,29 +112,26 @@ def offer_payloads() -> Column:
     paged_texts = F.coalesce(
         F.get(results, 0).getField("hits"), F.from_json(F.get_json_object("body", PAGED_OFFERS), "array<string>")
     )
-    return F.zip_with(offer_list(), _by_feed(range_texts, paged_texts), _as_json_text)
+    texts = _by_feed(range_texts, paged_texts)
+    all_objects = F.forall(offer_list(ANY_OBJECT), F.isnotnull)
+    return F.when(all_objects, texts).otherwise(F.zip_with(offer_list(), texts, _as_json_text))
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
     """One row per offer of each successful call: its `pos` from 0, `offer_ref`, `n_fields` and `payload`."""
-    pages = with_content(responses).withColumns({"offer": offer_list(), "payload": offer_payloads()})
+    pages = with_content(responses).withColumns({"fields": offer_list(MEMBERS), "payload": offer_payloads()})
     kept = [name for name in responses.columns if name != "body"]
-    offers = pages.select(*kept, F.posexplode(F.arrays_zip("offer", "payload")).alias("pos", "element"))
-    offer = F.col("element.offer")
-    return offers.select(
-        *kept,
-        "pos",
-        string_at(offer, "$.id").alias("offer_ref"),
-        F.array_size(F.map_keys(members(offer))).alias("n_fields"),
-        "element.payload",
-    )
+    offers = pages.select(*kept, F.posexplode(F.arrays_zip("fields", "payload")).alias("pos", "offer"))
+    fields = F.col("offer.fields")
+    n_fields = F.array_size(F.map_keys(fields))
+    return offers.select(*kept, "pos", as_string(fields["id"]).alias("offer_ref"), n_fields.alias("n_fields"), "offer.payload")
 
 
 @cache
 def _counts() -> tuple[Column, Column, Column]:
     n_pages, n_hits = (integer_at(F.col("document"), f"{PAGED_RESULT}.{name}") for name in ("nbPages", "nbHits"))
     return (
-        F.coalesce(F.array_size(offer_list("struct<>")), F.lit(0)).alias("n_listed"),
+        F.coalesce(F.array_size(offer_list(ANY_OBJECT)), F.lit(0)).alias("n_listed"),
         F.when(~_is_range(), n_pages).alias("n_pages"),
         _by_feed(F.col("total_rows"), n_hits).alias("total"),
     )
@@ -141,7 +139,7 @@ def _counts() -> tuple[Column, Column, Column]:
 
 @cache
 def _outcome() -> Column:
-    result = _by_feed(*(F.try_variant_get("document", path, "struct<>") for path in ("$", PAGED_RESULT)))
+    result = _by_feed(*(value_at(F.col("document"), path, ANY_OBJECT) for path in ("$", PAGED_RESULT)))
     header = F.coalesce("content_range", F.lit(""))
     has_counts = _by_feed(header.rlike(CONTENT_RANGE), F.col("n_pages").isNotNull())
     return (
@@ -157,7 +155,7 @@ def _outcome() -> Column:
 
 def _as_json_text(offer: Column, text: Column) -> Column:
     # Read as a string, a JSON string has lost its quotes and a JSON null is a SQL null.
-    return F.when(is_object(offer) | (text.isNotNull() & as_string(offer).isNull()), text).otherwise(F.to_json(offer))
+    return F.when(text.isNotNull() & as_string(offer).isNull(), text).otherwise(F.to_json(offer))
 
 
 def _is_range() -> Column:

@@ -81,7 +81,7 @@ def null_empty_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer version, with all its columns, as one line of JSON."""
     versions = load_table(spark, data_dir, "offers")
-    return documents.to_json_lines(spread(versions), versions.columns).select("record_id", "payload")
+    return documents.to_json_lines(versions, versions.columns).select("record_id", "payload")
 
 
 def with_day_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.skew import salted_join
-from offerlake.workspace import concurrently, materialize
+from offerlake.workspace import materialize_all
 
 
 def with_subsets(rows: DataFrame, items: str, max_items: int, min_share: float = 0.0) -> DataFrame:
@@ -25,16 +25,16 @@ def with_subsets(rows: DataFrame, items: str, max_items: int, min_share: float =
     masks = rows.where(F.size(items).between(1, max_items)).selectExpr(
         "*", f"explode(sequence(1, shiftleft(1, size({items})) - 1)) AS mask"
     )
-    # The byte FF occurs in no UTF-8 text, so different subsets have different keys.
+    # The byte FF occurs in no UTF-8 text, so different subsets have different keys. The hash in front lets sorts,
+    # which compare the first eight bytes cheaply, tell apart the many subsets that start with the same item.
+    joined = f"concat_ws(string(X'FF'), {chosen})"
     return masks.where(f"bit_count(mask) / size({items}) >= {min_share}D").selectExpr(
-        "*", f"binary(concat_ws(string(X'FF'), {chosen})) AS subset", "bit_count(mask) AS subset_size"
+        "*", f"binary(concat(hash({joined}), ':', {joined})) AS subset", "bit_count(mask) AS subset_size"
     )
 
 
 def join_wide(left: DataFrame, right: DataFrame, keys: Sequence[str], left_wide: Column, right_wide: Column) -> DataFrame:
     """Join on `keys`, making only the pairs in which at least one row is wide."""
-    wide_left, wide_right = concurrently(
-        left.sparkSession, lambda: materialize(left.where(left_wide)), lambda: materialize(right.where(right_wide))
-    )
+    wide_left, wide_right = materialize_all(left.where(left_wide), right.where(right_wide))
     with_wide_right = salted_join(left, wide_right, keys, left.columns)
     return with_wide_right.unionByName(salted_join(right.where(~right_wide), wide_left, keys, right.columns))

@@ -10,22 +10,6 @@ from offerlake.session import fan_out_partitions
 # A month has fewer than 2**22 seconds, so this many halvings leave windows of one second.
 _HALVINGS = 22
 
-# The windows that hold `second`, from its month down to the second itself, each with the window it was cut from.
-# Rounding down is a shift, since DIV would round towards zero before 1970.
-_WINDOWS_HOLDING_SECOND = f"""
-    inline(aggregate(
-        sequence(1, {_HALVINGS}),
-        array(named_struct('outer_lo', lo, 'outer_hi', CAST(NULL AS BIGINT), 'lo', lo, 'hi', hi)),
-        (path, _) -> CASE
-            WHEN path[0].lo = path[0].hi THEN path
-            WHEN second <= shiftright(path[0].lo + path[0].hi, 1) THEN array_prepend(path, named_struct(
-                'outer_lo', path[0].lo, 'outer_hi', path[0].hi,
-                'lo', path[0].lo, 'hi', shiftright(path[0].lo + path[0].hi, 1)))
-            ELSE array_prepend(path, named_struct(
-                'outer_lo', path[0].lo, 'outer_hi', path[0].hi,
-                'lo', shiftright(path[0].lo + path[0].hi, 1) + 1, 'hi', path[0].hi))
-        END))"""
-
 
 def plan_backfill_windows(offers: DataFrame, limit: int = RANGE_PAGE_SIZE) -> DataFrame:
     """Halve each month of the range feed's current offers until every window holds at most `limit` of them.
@@ -40,11 +24,11 @@ def plan_backfill_windows(offers: DataFrame, limit: int = RANGE_PAGE_SIZE) -> Da
     month = month_start(created)
     seconds = (
         offers.where((F.col("source") == RANGE) & created.isNotNull())
-        .groupBy(
-            first_epoch(month).alias("lo"), last_epoch(F.last_day(month)).alias("hi"), epoch_second(created).alias("second")
-        )
+        .groupBy(first_epoch(month), last_epoch(F.last_day(month)), epoch_second(created))
         .count()
-        .repartition(fan_out_partitions(offers.sparkSession), F.expr("second DIV 4096"))
+        .toDF("lo0", "hi0", "at", "count")
+        # Seconds that are near each other share most of their windows, which are then summed before the shuffle.
+        .repartition(fan_out_partitions(offers.sparkSession), F.expr("at DIV 4096"))
     )
     lower = F.col("lo") == F.col("outer_lo")
     halves = [
@@ -56,10 +40,23 @@ def plan_backfill_windows(offers: DataFrame, limit: int = RANGE_PAGE_SIZE) -> Da
         for side in (lower, ~lower)
     ]
     cuts = (
-        seconds.selectExpr("count", _WINDOWS_HOLDING_SECOND)
+        _windows_holding(seconds)
         .groupBy("outer_lo", "outer_hi")
         .agg(F.sum("count").alias("n_outer"), F.array(*halves).alias("halves"))
         .where(F.col("outer_hi").isNull() | (F.col("n_outer") > limit))
     )
     windows = cuts.select(F.inline("halves")).withColumn("over_limit", F.col("n_offers") > limit)
     return windows.where("NOT over_limit OR lo_epoch = hi_epoch")
+
+
+def _windows_holding(seconds: DataFrame) -> DataFrame:
+    """The windows that hold each second, from its month down to the second itself, each with the one it was cut from."""
+    bounds, windows = [], ["lo0, bigint(NULL), lo0, hi0"]
+    for level in range(_HALVINGS):
+        # A shift rounds down, whereas DIV would round towards zero before 1970.
+        middle = f"shiftright(lo{level} + hi{level}, 1)"
+        bounds.append(f"CASE WHEN at <= {middle} THEN lo{level} ELSE {middle} + 1 END AS lo{level + 1}")
+        bounds.append(f"CASE WHEN at <= {middle} THEN {middle} ELSE hi{level} END AS hi{level + 1}")
+        windows.append(f"lo{level}, hi{level}, lo{level + 1}, hi{level + 1}")
+    stacked = f"stack({len(windows)}, {', '.join(windows)}) AS (outer_lo, outer_hi, lo, hi)"
+    return seconds.selectExpr("*", *bounds).selectExpr("count", stacked).where("outer_lo IS DISTINCT FROM outer_hi")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.dates import epoch_day
 from offerlake.functions.offers import has_office_in
-from offerlake.functions.text import fold_case, mentions, skill_set, words
-from offerlake.operators.documents import with_computed
+from offerlake.functions.text import fold_case, keyword_pattern, skill_set, words
 from offerlake.operators.filters import SEARCHED_TEXTS
 from offerlake.operators.skew import fits_broadcast, salted_join
 from offerlake.protocol import DEFAULT_COUNTRY, PAGED, PAGED_PAGE_SIZE, RANGE, RANGE_PAGE_SIZE
@@ -18,28 +17,21 @@ def find_terms(offers: DataFrame, terms: DataFrame) -> DataFrame:
     Texts are split into words once, and joined to each term on its longest word, so the cost does not grow with
     the number of terms. Only terms that are more than that word, such as `big data` or `c++`, are then searched for.
     """
-    term = F.col("term")
-    # A term without letters or digits gets the empty word, which every offer is given too.
-    longest = F.array_max(F.transform(words(term), lambda word: F.struct(F.length(word), word.alias("word"))))
-    anchored = terms.where(term != "").select("term", F.coalesce(longest["word"], F.lit("")).alias("word"))
-    anchored = anchored.withColumn("is_word", F.col("word") == fold_case(term))
-
-    split = with_computed(offers, "words", F.struct(*(words(F.col(text)).alias(text) for text in SEARCHED_TEXTS)))
-    vocabulary = F.array_distinct(F.concat(*(f"words.{text}" for text in SEARCHED_TEXTS), F.array(F.lit(""))))
-    postings = split.withColumn("word", F.explode(vocabulary))
-    if fits_broadcast(anchored):
-        candidates = postings.join(F.broadcast(anchored), "word")
+    anchors = _anchors(terms)
+    others = [name for name in offers.columns if name not in SEARCHED_TEXTS]
+    texts = offers.selectExpr(*others, "stack(2, true, title, false, description) AS (is_title, text)")
+    postings = texts.withColumn("word", F.explode(F.array_append(words(F.col("text")), "")))
+    if fits_broadcast(anchors):
+        hits = postings.join(F.broadcast(anchors), "word")
     else:
-        hits = salted_join(postings.select("offer_id", "word"), anchored, ["word"], ["offer_id"])
-        candidates = hits.join(split, "offer_id")
-
-    places = (
-        (F.array_contains(F.col(f"words.{text}"), F.col("word")) | (F.col("word") == ""))
-        & (F.col("is_word") | mentions(F.col(text), term))
-        for text in SEARCHED_TEXTS
+        place = ["offer_id", "is_title"]
+        hits = salted_join(postings.select(*place, "word"), anchors, ["word"], place).distinct().join(texts, place)
+    # A word that a long text repeats must not have that text searched again each time.
+    candidates = hits.selectExpr(*others, "term", "pattern", "is_title", "if(pattern IS NULL, NULL, text) AS text").distinct()
+    found = candidates.groupBy(*others, "term").agg(
+        F.expr("bool_or(is_title AND (pattern IS NULL OR text RLIKE pattern)) AS in_title"),
+        F.expr("bool_or(NOT is_title AND (pattern IS NULL OR text RLIKE pattern)) AS in_description"),
     )
-    flags = F.struct(*(place.alias(f"in_{text}") for text, place in zip(SEARCHED_TEXTS, places)))
-    found = with_computed(candidates, "found", flags).select(*offers.columns, "term", "found.*")
     return found.where("in_title OR in_description")
 
 
@@ -60,3 +52,12 @@ def run_stored_searches(offers: DataFrame, terms: DataFrame, country: str = DEFA
     found = find_terms(searchable, terms).groupBy("term", "source", "dt").agg(F.count("*").alias("n_offers"))
     page_size = F.when(source == RANGE, RANGE_PAGE_SIZE).otherwise(PAGED_PAGE_SIZE)
     return found.withColumn("n_pages", F.ceil(F.col("n_offers") / page_size))
+
+
+def _anchors(terms: DataFrame) -> DataFrame:
+    """Each term with its longest `word`, and with the `pattern` to search for if it is more than that word."""
+    term = F.col("term")
+    longest = F.array_max(F.transform(words(term), lambda word: F.struct(F.length(word), word.alias("word"))))
+    # A term without letters or digits gets the empty word, which every text is given too.
+    anchors = terms.where(term != "").select("term", F.coalesce(longest["word"], F.lit("")).alias("word"))
+    return anchors.withColumn("pattern", F.when(F.col("word") != fold_case(term), keyword_pattern(term)))

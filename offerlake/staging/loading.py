@@ -47,7 +47,7 @@ def _range_fields(offer: Column) -> dict[str, Column]:
         "employer_name": string_at(offer, "$.entreprise.nom"),
         "contract_type": string_at(offer, "$.contrat"),
         "created_at": parse_utc(string_at(offer, "$.dateCreation")),
-        "n_posts": F.regexp_extract(posts, r"\A\d{1,9}\z", 0).try_cast("int"),
+        "n_posts": F.when(posts.rlike(r"\A\d{1,9}\z"), posts.try_cast("int")),
         "skills": F.concat_ws(LIST_SEPARATOR, strings_at(offer, "$.competences", "libelle")),
     }
 
@@ -105,7 +105,7 @@ def centralise_offers(lines: DataFrame) -> DataFrame:
     offer = F.col("document")
     is_range = F.col("source") == RANGE
     fields = {
-        name: trimmed(string_at(offer, F.when(is_range, range_path).otherwise(paged_path)))
+        name: trimmed(F.when(is_range, string_at(offer, range_path)).otherwise(string_at(offer, paged_path)))
         for name, (range_path, paged_path) in CATALOGUE_PATHS.items()
     }
     fields["contract_type"] = F.upper(fields["contract_type"])

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import json_type, members
-from offerlake.operators.documents import with_computed, with_document
+from offerlake.functions.json_values import MEMBERS, json_type, value_at
+from offerlake.operators.documents import with_document
 from offerlake.operators.skew import lookup_join
 from offerlake.session import ship_package
 from offerlake.sources.raw_zone import DAY
@@ -51,7 +51,7 @@ def schema_drift(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
 
     A field and its type are common on a day if at least `min_share` of its objects have them. Nulls count as absent.
     """
-    objects = with_computed(with_document(lines, "payload"), "fields", members(F.col("document"))).dropna(subset="fields")
+    objects = with_document(lines, "payload").withColumn("fields", value_at(F.col("document"), "$", MEMBERS))
     # The extra null entry of every object makes the same pass count the day's objects.
     fields = objects.select(*DAY, F.inline(F.expr("array_append(map_entries(fields), null)")))
     counts = materialize(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.json_values import string_at
 from offerlake.functions.offers import periods_per_year
+from offerlake.functions.text import trimmed
 from offerlake.operators.documents import with_computed, with_document
 from offerlake.protocol import RANGE
 
@@ -21,7 +22,7 @@ def parse_salary_labels(lines: DataFrame) -> DataFrame:
     offers = with_document(lines.where(F.col("source") == RANGE), "payload")
     labels = with_computed(offers, "label", string_at(F.col("document"), "$.salaire.libelle")).dropna(subset="label")
     unit, *numbers = (F.regexp_extract(F.lower(F.trim("label")), _LABEL, group) for group in (1, 2, 3, 4))
-    first, second, months = (F.translate(number, ",", ".").try_cast("double") for number in numbers)
+    first, second, months = (F.translate(trimmed(number), ",", ".").cast("double") for number in numbers)
     period = F.create_map(*(F.lit(word) for entry in PERIOD_OF_UNIT.items() for word in entry))[unit]
     parts = labels.withColumns({"pay_period": period, "first": first, "second": second, "months": months})
     factor = F.coalesce(F.when(F.col("pay_period") == "month", F.col("months")), periods_per_year(F.col("pay_period")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import as_string, is_object, value_at
+from offerlake.functions.json_values import ANY_OBJECT, as_string, value_at
 from offerlake.functions.text import is_blank
 from offerlake.operators.documents import with_document
 from offerlake.sources.lake import Lake
@@ -23,7 +23,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("offer_ref") != "", F.lit(None))
         .when(is_blank(F.col("payload")), "blank")
         .when(F.col("document").isNull(), "invalid_json")
-        .when(~is_object(F.col("document")), "not_object")
+        .when(value_at(F.col("document"), "$", ANY_OBJECT).isNull(), "not_object")
         .when(offer_id.isNull() | F.is_variant_null(offer_id), "no_id")
         .otherwise("bad_id")
     )

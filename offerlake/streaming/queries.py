@@ -34,20 +34,20 @@ def stream_new_offers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_upsert_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the serving table of current offers up to date."""
-    offers = replay_rows(UpsertOffers(Lake(spark, output_dir)), _versions(spark, data_dir), "received_at")
+    offers = replay_rows(UpsertOffers(Lake(spark, output_dir)), load_table(spark, data_dir, "offers"), "received_at")
     return offers.select("offer_id", "record_id", "source", "updated_at", "title", "contract_type")
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily counts of the offers that match the daily search."""
-    return replay_rows(DailyCounts(Lake(spark, output_dir)), _versions(spark, data_dir), "received_at")
+    versions = load_table(spark, data_dir, "offers").select(
+        "offer_id", "source", "received_at", "published_at_timestamp", "title", "description", "offices"
+    )
+    return replay_rows(DailyCounts(Lake(spark, output_dir)), versions, "received_at")
 
 
 def stream_seeker_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each seeker's daily digests of suitable new offers."""
     job = SeekerDigests(Lake(spark, output_dir), load_table(spark, data_dir, "seekers"))
-    return replay_rows(job, _versions(spark, data_dir), "received_at")
-
-
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "offers"))
+    versions = load_table(spark, data_dir, "offers").select("offer_id", "received_at", "offices", "skills")
+    return replay_rows(job, spread(versions), "received_at")

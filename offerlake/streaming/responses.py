@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.json_values import string_at
-from offerlake.ingestion.landing import landed_payload
+from offerlake.ingestion.landing import lines_to_land
 from offerlake.operators.days import with_search_day
 from offerlake.operators.documents import with_document
 from offerlake.operators.pages import EMPTY, OK, call_failed, classify_pages, offer_payloads, with_content
 from offerlake.operators.skew import lookup_join
 from offerlake.plans.paging import PAGE_KEY, plan_searches
 from offerlake.sources.lake import Lake
-from offerlake.sources.raw_zone import DAY, LINE_SCHEMA, JsonLines, order_by_arrival
+from offerlake.sources.raw_zone import DAY, LINE_SCHEMA, JsonLines
 from offerlake.sources.tables import SCHEMAS
 from offerlake.streaming.job import StreamJob
 from offerlake.workspace import concurrently, materialize
@@ -36,11 +36,11 @@ class LandResponses(StreamJob):
         return stream.dropDuplicates(["response_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        calls = materialize(lookup_join(batch, self.search_days, ["search_id"], "left"))
         known = F.col("dt").isNotNull()
-        pages = with_content(order_by_arrival(calls.where(known), ["response_id"]))
-        lines = pages.select(*DAY, F.explode(offer_payloads()).alias("payload"))
-        landed = lines.withColumns({"payload": landed_payload(), "batch": F.lit(batch_id)})
+        calls = with_content(lookup_join(batch, self.search_days, ["search_id"], "left"))
+        contents = {"payloads": F.when(known, offer_payloads()), "body": F.when(~known, F.col("body"))}
+        calls = materialize(calls.withColumns(contents).drop("document"))
+        landed = lines_to_land(calls, ["response_id"]).withColumn("batch", F.lit(batch_id))
         concurrently(
             self.lake.spark,
             lambda: self.lines.replace_partitions(landed),

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
