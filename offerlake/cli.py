@@ -39,7 +39,8 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if function.__module__ == module.__name__ and not name.startswith("_") and required == ["spark", "data_dir"]:
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and required == ["spark", "data_dir"]:
                 found[name] = function
     return found
 
@@ -64,7 +65,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return query(spark, options.data, **({"output_dir": options.lake} if writes else {}))
 
 
-def _searches_and_feed(lake: Lake, options: argparse.Namespace, first_day: date, last_day: date) -> tuple[DataFrame, Feed]:
+def _searches_and_feed(
+    lake: Lake, options: argparse.Namespace, first_day: date, last_day: date
+) -> tuple[DataFrame, Feed]:
     if options.replay:
         searches, responses = load_tables(lake.spark, options.replay, "searches", "responses")
         return searches.where(previous_day(F.col("run_at")).between(first_day, last_day)), RecordedFeed(responses)

@@ -72,7 +72,10 @@ def audit_searches(searches: DataFrame, calls: DataFrame) -> DataFrame:
     plans = (
         plan_searches(calls)
         .groupBy("search_id")
-        .agg(F.expr("max_by(last_page, if(page_no = 0, response_id, NULL)) AS last_page"), F.count("*").alias("n_calls"))
+        .agg(
+            F.max_by("last_page", F.when(F.col("page_no") == 0, F.col("response_id"))).alias("last_page"),
+            F.count("*").alias("n_calls"),
+        )
     )
     plans = first_pages(searches).join(plans, "search_id", "left").fillna(0, ["last_page", "n_calls"])
     # A search with n calls has lacked a page by page n, however many more a garbled count may call for.

@@ -6,10 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import string_at
 from offerlake.ingestion.landing import Fetched, OnError, fetch, ingest, land
 from offerlake.operators.days import with_search_day
-from offerlake.operators.documents import with_document
+from offerlake.operators.documents import with_offer_ref
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
@@ -81,7 +80,7 @@ class BackfillAttempt:
 
 def backfill_progress(lake: Lake) -> DataFrame:
     """Every finished day with its attempt, and with the lines and distinct offer ids that its files hold."""
-    refs = with_document(lake.raw.read(), "payload").withColumn("offer_ref", string_at(F.col("document"), "$.id"))
+    refs = with_offer_ref(lake.raw.read())
     counts = refs.groupBy(*DAY).agg(F.count("*").alias("n_lines"), F.count_distinct("offer_ref").alias("n_refs"))
     return finished_days(lake).read().join(counts, list(DAY), "left").fillna(0, ["n_lines", "n_refs"])
 

@@ -24,7 +24,11 @@ def export_offers(versions: DataFrame, zone: RawZone) -> DataFrame:
 
 
 def extract_yesterdays_offers(
-    versions: DataFrame, zone: RawZone, run_time: datetime, keyword: str = DEFAULT_KEYWORD, country: str = DEFAULT_COUNTRY
+    versions: DataFrame,
+    zone: RawZone,
+    run_time: datetime,
+    keyword: str = DEFAULT_KEYWORD,
+    country: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
     """Run the daily search on stored offers instead of a feed, land what it finds, and return that as read back.
 

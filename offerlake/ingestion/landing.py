@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.json_values import empty_objects_as_null
@@ -96,7 +96,8 @@ def ingest_complete_searches(searches: DataFrame, feed: Feed, lake: Lake) -> Dat
 
 def lines_to_land(pages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Unnest the `payloads` of pages into ordered lines. The range feed's empty objects become null; others stay."""
-    lines = order_by_arrival(pages.select(*DAY, *order, F.posexplode("payloads").alias("pos", "payload")), [*order, "pos"])
+    offers = pages.select(*DAY, *order, F.posexplode("payloads").alias("pos", "payload"))
+    lines = order_by_arrival(offers, [*order, "pos"])
     # Cleaning comes after the ordering, whose sampling pass would repeat it. Payloads hold no spaces between tokens.
     payload = F.col("payload")
     needs_cleaning = (F.col("source") == RANGE) & payload.contains("{}")

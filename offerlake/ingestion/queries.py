@@ -8,9 +8,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import string_at
 from offerlake.ingestion import audit, backfill, daily, exports, landing, scan
-from offerlake.operators.documents import null_empty_objects, with_document
+from offerlake.operators.documents import null_empty_objects, with_offer_ref
 from offerlake.operators.pages import OK, final_answers
 from offerlake.plans import paging
 from offerlake.protocol import PAGED, RANGE
@@ -133,7 +132,8 @@ def land_ndjson(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def order_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of raw lines as daily files, and return each line with its place in its day."""
-    return restore_raw_zone(spark, data_dir, output_dir).raw.read_numbered().select("source", "dt", "line_no", "payload")
+    zone = restore_raw_zone(spark, data_dir, output_dir).raw
+    return zone.read_numbered().select("source", "dt", "line_no", "payload")
 
 
 def replace_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,8 +157,8 @@ def restore_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 def _ingest_source(spark: SparkSession, data_dir: str, lake: Lake, source: str) -> DataFrame:
     landing.ingest(*_replay(spark, data_dir, source), lake)
-    lines = with_document(lake.raw.read_numbered(F.col("source") == source), "payload")
-    return lines.select("dt", "line_no", string_at(F.col("document"), "$.id").alias("offer_ref"), "payload")
+    lines = with_offer_ref(lake.raw.read_numbered(F.col("source") == source))
+    return lines.select("dt", "line_no", "offer_ref", "payload")
 
 
 def _replay(spark: SparkSession, data_dir: str, source: str | None = None) -> tuple[DataFrame, Feed]:

@@ -1,5 +1,5 @@
 -- The lines that ingestion lands, without their text.
--- uses: audited_searches, returned_offers
+-- uses: audited_searches, page_elements
 WITH chosen AS (
     FROM audited_searches
     WHERE ending <> 'malformed' AND n_fetched > 0
@@ -7,5 +7,5 @@ WITH chosen AS (
 )
 SELECT s.source, s.dt, s.keyword, o.offer_ref,
        row_number() OVER (PARTITION BY s.source, s.dt ORDER BY search_id, o.page_no, o.pos) AS line_no
-FROM chosen s JOIN returned_offers o USING (search_id)
+FROM chosen s JOIN page_elements o USING (search_id)
 WHERE o.is_answer AND o.page_no BETWEEN 0 AND s.pages_kept - 1

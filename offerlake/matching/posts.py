@@ -82,7 +82,8 @@ def cluster_duplicate_offers(offers: DataFrame) -> DataFrame:
 def _posts(offers: DataFrame) -> DataFrame:
     title = F.array_join(title_words(F.col("title")), " ").alias("title")
     created = epoch_micros(F.col("created_at")).alias("created")
-    return materialize(offers.select("offer_id", "source", "employer_id", title, office_towns().alias("towns"), created))
+    towns = office_towns().alias("towns")
+    return materialize(offers.select("offer_id", "source", "employer_id", title, towns, created))
 
 
 def _timeline_events(posts: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, to
     """
     radius = F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)).alias("radius_km")
     profiles = seekers.select("seeker_id", "town_code", radius, skill_set(F.col("skills")).alias("own"))
-    posts = offers.select("offer_id", "created_at", office_towns().alias("towns"), skill_set(F.col("skills")).alias("skills"))
+    skills = skill_set(F.col("skills")).alias("skills")
+    posts = offers.select("offer_id", "created_at", office_towns().alias("towns"), skills)
     reach = towns_in_reach(profiles.select(_AREA).distinct(), towns)
     profiles, posts, reach = materialize_all(profiles, posts, reach)
     candidates = _by_subset(profiles, posts, reach, top)
@@ -86,8 +87,11 @@ def _by_subset(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int
     filed = with_subsets(spread(profiles), "own", MAX_SUBSET_SKILLS)
     asked = [*_AREA, "subset"]
     wanted = materialize(filed.select(asked).distinct())
-    nearby = salted_join(wanted, reach, _AREA, ["subset"]).join(subset_leaders(posts, wanted, top).hint("merge"), ["subset", "town"])
-    nearest = nearby.groupBy(*asked, "offer_id", "created_at", "n_skills").agg(F.min("distance_km").alias("distance_km"))
+    # The optimizer takes the leaders to be as small as the offers that they come from, and might broadcast them.
+    in_towns = subset_leaders(posts, wanted, top).hint("merge")
+    nearby = salted_join(wanted, reach, _AREA, ["subset"]).join(in_towns, ["subset", "town"])
+    offer = ["offer_id", "created_at", "n_skills"]
+    nearest = nearby.groupBy(*asked, *offer).agg(F.min("distance_km").alias("distance_km"))
     leaders = materialize(top_per_key(nearest, ["subset", *_AREA], ["n_skills", *newest_first()], top))
     return lookup_join(filed, leaders, asked).withColumnRenamed("subset_size", "shared").selectExpr(*_CANDIDATE)
 

@@ -16,6 +16,7 @@ from offerlake.workspace import materialize
 MAX_SUBSET_SKILLS = 10
 
 _CANDIDATE = ("offer_id", "employer_id", "other_id", "other_employer_id", "jaccard")
+_AS_OTHER = ("offer_id AS other_id", "employer_id AS other_employer_id")
 
 
 def similar_offers(offers: DataFrame, top: int = 5, min_jaccard: float = 0.6) -> DataFrame:
@@ -30,7 +31,7 @@ def similar_offers(offers: DataFrame, top: int = 5, min_jaccard: float = 0.6) ->
     if not skilled.where(F.col("n_skills") > MAX_SUBSET_SKILLS).isEmpty():
         candidates = candidates.union(_by_rare_skill(skilled, top, min_jaccard))
     eligible = candidates.where(
-        (F.col("jaccard") >= min_jaccard) & F.expr("offer_id != other_id AND (employer_id = other_employer_id) IS NOT TRUE")
+        f"jaccard >= {min_jaccard}D AND offer_id != other_id AND (employer_id = other_employer_id) IS NOT TRUE"
     )
     # A pair also meets under smaller subsets than its whole overlap, which understate its index.
     pairs = eligible.repartition("offer_id").groupBy("offer_id", "other_id").agg(F.max("jaccard").alias("jaccard"))
@@ -40,7 +41,7 @@ def similar_offers(offers: DataFrame, top: int = 5, min_jaccard: float = 0.6) ->
 
 def _by_subset(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
     filed = with_subsets(skilled, "skills", MAX_SUBSET_SKILLS, min_jaccard).drop("skills")
-    others = filed.selectExpr("subset", "offer_id AS other_id", "employer_id AS other_employer_id", "n_skills AS n_other")
+    others = filed.selectExpr("subset", *_AS_OTHER, "n_skills AS n_other")
     leaders = materialize(_leaders(others, "subset", ["n_other", "other_id"], top).where("size(leaders) > 1"))
     met = lookup_join(filed, leaders, ["subset"]).select("*", F.inline("leaders"))
     return met.withColumn("jaccard", F.expr("subset_size / (n_skills + n_other - subset_size)")).select(*_CANDIDATE)
@@ -53,12 +54,14 @@ def _by_rare_skill(skilled: DataFrame, top: int, min_jaccard: float) -> DataFram
     few skills, so only those are joined on (prefix filtering; Bayardo et al., 2007).
     """
     large = skilled.where(F.col("n_skills") >= min_jaccard * MAX_SUBSET_SKILLS)
-    others = large.selectExpr("skills", "offer_id AS other_id", "employer_id AS other_employer_id")
+    others = large.selectExpr("skills", *_AS_OTHER)
     sets = materialize(_leaders(others, "skills", ["other_id"], top))
     uses = sets.select("skills", F.explode("skills").alias("skill"))
     rarity = F.row_number().over(Window.partitionBy("skills").orderBy("count", "skill"))
     ranked = lookup_join(uses, uses.groupBy("skill").count(), ["skill"]).withColumn("rarity", rarity)
-    rarest = materialize(ranked.where(f"(size(skills) - rarity + 1) / size(skills) >= {min_jaccard}D").select(uses.columns))
+    # An offer whose first shared skill comes after these cannot share enough.
+    still_possible = (F.size("skills") - F.col("rarity") + 1) / F.size("skills") >= min_jaccard
+    rarest = materialize(ranked.where(still_possible).select("skills", "skill"))
     wide = [F.size(side) > MAX_SUBSET_SKILLS for side in ("skills", "other_skills")]
     pairs = join_wide(rarest, rarest.toDF("other_skills", "skill"), ["skill"], *wide).selectExpr(
         "skills",
@@ -67,7 +70,8 @@ def _by_rare_skill(skilled: DataFrame, top: int, min_jaccard: float) -> DataFram
     )
     alike = pairs.where(F.col("jaccard") >= min_jaccard).distinct()
     met = lookup_join(alike, sets.toDF("other_skills", "leaders"), ["other_skills"])
-    leaders = _leaders(met.select("skills", "jaccard", F.inline("leaders")), "skills", [F.desc("jaccard"), "other_id"], top)
+    suggestions = met.select("skills", "jaccard", F.inline("leaders"))
+    leaders = _leaders(suggestions, "skills", [F.desc("jaccard"), "other_id"], top)
     return lookup_join(large, materialize(leaders), ["skills"]).select("*", F.inline("leaders")).select(*_CANDIDATE)
 
 

@@ -33,9 +33,9 @@ def forecast_offer_volume(
     end = F.lit(history_until)
     history = counts.where(F.col("dt") <= end).withColumn("age", F.datediff(end, "dt"))
 
-    weight = F.pow(F.lit(0.5), F.col("age") / SHARE_HALF_LIFE_DAYS)
+    weighted = F.sum(F.col("n_offers") * F.pow(F.lit(0.5), F.col("age") / SHARE_HALF_LIFE_DAYS))
     sectors = history.groupBy("sector").agg(
-        F.try_divide(F.sum(F.col("n_offers") * weight), history.agg(F.sum(F.col("n_offers") * weight)).scalar()).alias("share"),
+        F.try_divide(weighted, history.agg(weighted).scalar()).alias("share"),
         (F.sum("n_offers") / history.agg(F.max("age") + 1).scalar()).alias("n_baseline"),
     )
     horizon = sectors.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
@@ -59,7 +59,8 @@ def forecast_offer_volume(
 
 def _daily_counts(offers: DataFrame, employers: DataFrame) -> DataFrame:
     # Counting first leaves one row per employer and day, so the largest agency is no hot key in the join.
-    posted = offers.dropna(subset="created_at").groupBy("employer_id", F.col("created_at").cast("date").alias("dt")).count()
+    dated = offers.withColumn("dt", F.col("created_at").cast("date")).dropna(subset="dt")
+    posted = dated.groupBy("employer_id", "dt").count()
     sectors = posted.join(employers, "employer_id", "left").groupBy(or_unknown(F.col("sector")).alias("sector"), "dt")
     return sectors.agg(F.sum("count").alias("n_offers"))
 

@@ -8,7 +8,14 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.models.training import created_before, frequent_tokens, report_scores, save_model, text_tokens, vectorizer
+from offerlake.models.training import (
+    created_before,
+    frequent_tokens,
+    report_scores,
+    save_model,
+    text_tokens,
+    vectorizer,
+)
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
 

@@ -1,4 +1,7 @@
-"""The models, trained and applied on the tables in a folder. They write to the lake at `output_dir`, or to a new one."""
+"""The models, trained and applied on the tables in a folder.
+
+They write to the lake at `output_dir`, or to a new one in the shared workspace.
+"""
 
 from datetime import date
 

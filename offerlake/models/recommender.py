@@ -120,14 +120,17 @@ def _by_single_skill(tastes: DataFrame, wide: DataFrame, top: int) -> DataFrame:
     asked = placed.selectExpr("offer_id", "created_at", "town", "size(skills) AS n_skills", "explode(skills) AS skill")
     liked = tastes.selectExpr("seeker_id", "town", "boost", "inline(arrays_zip(skills, weights)) AS (skill, weight)")
     shared = salted_join(liked, materialize(asked), ["town", "skill"], ["seeker_id"])
-    return shared.groupBy("seeker_id", "offer_id", "created_at", "boost", "n_skills").agg(F.sum("weight").alias("weight"))
+    pairs = shared.groupBy("seeker_id", "offer_id", "created_at", "boost", "n_skills")
+    return pairs.agg(F.sum("weight").alias("weight"))
 
 
 def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, guesses: int = 5) -> None:
     """Hide one skill of each seeker, and score how often it is among the first skills inferred from the rest."""
     hidden = F.expr("array_min(transform(skills, skill -> struct(hash(seeker_id, skill), skill))).skill")
     tested = profiles.withColumn("hidden", hidden).dropna(subset="hidden")
-    tested = materialize(tested.withColumns({"skills": F.array_remove("skills", F.col("hidden")), "words": F.array().cast("array<string>")}))
+    # A wish often names the hidden skill, so it is withheld too.
+    withheld = {"skills": F.array_remove("skills", F.col("hidden")), "words": F.array().cast("array<string>")}
+    tested = materialize(tested.withColumns(withheld))
 
     def hits(weights: DataFrame, name: str) -> DataFrame:
         unlisted = _sum_weights(_inferred_skills(tested, weights)).join(tested, "seeker_id")

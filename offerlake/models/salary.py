@@ -83,7 +83,8 @@ def predict_salary(
     def predict() -> DataFrame:
         pay = plausible(F.exp("prediction")).alias("predicted_pay")
         predictions = materialize(model.transform(others).select("offer_id", "stated_pay", pay))
-        error, baseline_error = (F.avg(F.abs(F.col("stated_pay") - guess)) for guess in (F.col("predicted_pay"), median))
+        guesses = (F.col("predicted_pay"), median)
+        error, baseline_error = (F.avg(F.abs(F.col("stated_pay") - guess)) for guess in guesses)
         report_scores(lake, NAME, predictions.dropna(), error=error, baseline_error=baseline_error)
         return predictions
 

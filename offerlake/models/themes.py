@@ -37,7 +37,8 @@ def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> Dat
         return rows.selectExpr("offer_id", "occupation_code", "0 AS theme_no")
     n_offers = counts.setdefault(ALWAYS, rows.count())
     rarity = Vectors.dense([math.log(max(n_offers / count, MIN_RARITY)) for count in counts.values()])
-    encoding = [vectorizer(counts, "present"), ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")]
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
+    encoding = [vectorizer(counts, "present"), weighting]
     vectors = materialize(PipelineModel(encoding).transform(rows).drop("tokens", "present"))
     clusters = KMeans(
         k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=1, predictionCol="theme_no"

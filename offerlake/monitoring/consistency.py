@@ -97,4 +97,5 @@ def _offer_facts(country: str) -> Column:
 
     paged_fields = "struct<published_at_timestamp: variant, offices: array<struct<country_code: variant>>>"
     range_facts = F.transform(offer_list("struct<dateCreation: variant>"), of_range_offer)
-    return F.when(F.col("source") == RANGE, range_facts).otherwise(F.transform(offer_list(paged_fields), of_paged_offer))
+    paged_facts = F.transform(offer_list(paged_fields), of_paged_offer)
+    return F.when(F.col("source") == RANGE, range_facts).otherwise(paged_facts)

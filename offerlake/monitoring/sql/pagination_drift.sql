@@ -1,4 +1,4 @@
--- uses: judged_calls, returned_offers
+-- uses: judged_calls, page_elements
 WITH pages AS (
     SELECT search_id, count(*)::INT AS n_pages, sum(n_offers)::BIGINT AS n_offers, min(total) AS min_total,
            max(total) AS max_total
@@ -8,7 +8,7 @@ WITH pages AS (
     HAVING count(*) >= 2
 ), refs AS (
     SELECT search_id, offer_ref, count(DISTINCT page_no) AS on_pages
-    FROM returned_offers
+    FROM page_elements
     WHERE is_answer AND outcome = 'ok' AND offer_ref IS NOT NULL
     GROUP BY ALL
 )

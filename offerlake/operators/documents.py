@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import empty_objects_as_null, is_intact, json_line, sealed_document
+from offerlake.functions.json_values import empty_objects_as_null, is_intact, json_line, sealed_document, string_at
 from offerlake.session import apply_defaults
 
 
@@ -25,6 +25,12 @@ def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFra
     return with_computed(rows.select("*", sealed), name, document).drop("_sealed")
 
 
+def with_offer_ref(lines: DataFrame) -> DataFrame:
+    """Add `offer_ref`: the top-level id in the line's `payload` if that is a string, else null."""
+    offer_ref = string_at(F.col("_document"), "$.id")
+    return with_document(lines, "payload", "_document").withColumn("offer_ref", offer_ref).drop("_document")
+
+
 def null_empty_objects(lines: DataFrame) -> DataFrame:
     """Add `cleaned`, the payload with every empty object made null, and `n_replaced`.
 

@@ -106,7 +106,11 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     count = total(F.col("count"))
     ranked = OrderedGroups.of(histogram, keys, [value]).fold(earlier={"below": count}, later={"above": count})
     return ranked.rows.selectExpr(
-        *keys, value, "below AS first_position", "below + count - 1 AS last_position", "below + count + above AS n_values"
+        *keys,
+        value,
+        "below AS first_position",
+        "below + count - 1 AS last_position",
+        "below + count + above AS n_values",
     )
 
 

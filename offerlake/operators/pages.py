@@ -80,7 +80,8 @@ def classify_pages(responses: DataFrame) -> DataFrame:
 def with_content(responses: DataFrame) -> DataFrame:
     """Add the parsed `document` of the calls whose status promises content; null for the others."""
     has_content = ~call_failed() & (F.col("status") != NO_CONTENT)
-    return with_document(responses.withColumn("_content", F.when(has_content, F.col("body"))), "_content").drop("_content")
+    calls = responses.withColumn("_content", F.when(has_content, F.col("body")))
+    return with_document(calls, "_content").drop("_content")
 
 
 @cache
@@ -124,7 +125,8 @@ def unnest_pages(responses: DataFrame) -> DataFrame:
     offers = pages.select(*kept, F.posexplode(F.arrays_zip("fields", "payload")).alias("pos", "offer"))
     fields = F.col("offer.fields")
     n_fields = F.array_size(F.map_keys(fields))
-    return offers.select(*kept, "pos", as_string(fields["id"]).alias("offer_ref"), n_fields.alias("n_fields"), "offer.payload")
+    offer_ref = as_string(fields["id"])
+    return offers.select(*kept, "pos", offer_ref.alias("offer_ref"), n_fields.alias("n_fields"), "offer.payload")
 
 
 @cache

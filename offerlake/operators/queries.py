@@ -41,7 +41,10 @@ def filter_office_country(spark: SparkSession, data_dir: str, country: str = DEF
     kept = filters.filter_office_country(load_table(spark, data_dir, "offers"), country)
     elsewhere = F.size(F.array_remove("offices.country_code", country))
     return kept.select(
-        "record_id", "offer_id", F.size("offices").alias("n_offices"), (F.size("offices") - elsewhere).alias("n_matching")
+        "record_id",
+        "offer_id",
+        F.size("offices").alias("n_offices"),
+        (F.size("offices") - elsewhere).alias("n_matching"),
     )
 
 

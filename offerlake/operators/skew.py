@@ -69,18 +69,19 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by:
     salted_keys = [*keys, "_salt"]
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.repartition(fan_out_partitions(rows.sparkSession), *salted_keys).join(copies, salted_keys).drop("_salt")
+    partitions = fan_out_partitions(rows.sparkSession)
+    return dealt.repartition(partitions, *salted_keys).join(copies, salted_keys).drop("_salt")
 
 
 def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, rows whose key is not in `wanted`, ahead of costly work and an exact join.
 
-    If the wanted keys are too many to broadcast, only rows outside their range are dropped.
+    The range of the wanted keys lets the scan skip whole files. The keys themselves apply only if they fit a broadcast.
     """
     wanted = wanted.select(key)
     if not fits_broadcast(wanted):
+        # The estimate takes no account of filters, whereas a stored table has its true size.
         wanted = materialize(wanted.distinct())
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), key, "left_semi")
     low, high = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return rows.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else rows

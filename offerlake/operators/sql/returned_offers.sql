@@ -1,11 +1,3 @@
--- Every element that a successful call returned.
--- uses: judged_calls
-SELECT *,
-       if(json_type(offer, '$.id') = 'VARCHAR', offer ->> '$.id', NULL) AS offer_ref,
-       if(json_type(offer) = 'OBJECT', len(json_keys(offer)), NULL)::INT AS n_fields
-FROM (
-    SELECT response_id, source, search_id, page_no, is_answer, outcome,
-           (generate_subscripts(elements, 1) - 1)::INT AS pos, unnest(elements) AS offer
-    FROM judged_calls
-    WHERE status < 400 AND status <> 204
-)
+-- The elements of the calls whose status promises content.
+-- uses: page_elements
+SELECT * FROM page_elements WHERE status < 400 AND status <> 204

@@ -33,7 +33,9 @@ def with_subsets(rows: DataFrame, items: str, max_items: int, min_share: float =
     )
 
 
-def join_wide(left: DataFrame, right: DataFrame, keys: Sequence[str], left_wide: Column, right_wide: Column) -> DataFrame:
+def join_wide(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_wide: Column, right_wide: Column
+) -> DataFrame:
     """Join on `keys`, making only the pairs in which at least one row is wide."""
     wide_left, wide_right = materialize_all(left.where(left_wide), right.where(right_wide))
     with_wide_right = salted_join(left, wide_right, keys, left.columns)

@@ -88,7 +88,8 @@ def number_pages(rows: DataFrame, page_numbers: range, until: str, partitions: i
     """
     start = page_numbers[0]
     end = f"bigint(least({until}, {page_numbers[-1]}))"
-    blocks = rows.where(f"{until} >= {start}").selectExpr("*", f"explode(sequence({start}L, {end}, {PAGE_BLOCK})) AS at")
+    block_start = F.expr(f"explode(sequence({start}L, {end}, {PAGE_BLOCK}))")
+    blocks = rows.where(f"{until} >= {start}").withColumn("at", block_start)
     if partitions:
         blocks = blocks.repartition(partitions, "search_id", "at")
     page_no = F.expr(f"explode(sequence(int(at), int(least(at + {PAGE_BLOCK - 1}, {end}))))")
@@ -101,7 +102,8 @@ def expand_pages(plans: DataFrame, page_numbers: range = LATER_PAGES) -> DataFra
     # Later pages shift the bounds that the server gave for the first one, even if that page was short.
     bounds = ", ".join(f"try_add({bound}, page_no * {RANGE_PAGE_SIZE}L)" for bound in ("first_row", "last_row"))
     row_range = f"if(page_no = 0, '{FIRST_ROW_RANGE}', concat_ws('-', {bounds}))"
-    return pages.selectExpr(*SEARCH_COLUMNS, "page_no", f"if(source = '{RANGE}', {row_range}, NULL) AS row_range", "last_page")
+    row_range = f"if(source = '{RANGE}', {row_range}, NULL) AS row_range"
+    return pages.selectExpr(*SEARCH_COLUMNS, "page_no", row_range, "last_page")
 
 
 def union_pages(*waves: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def find_missed_days(searches: DataFrame, responses: DataFrame) -> DataFrame:
     A day is covered once the first page of one of its searches was answered without error, even with no offers.
     """
     answers = (
-        responses.where(F.col("page_no") == 0).groupBy("search_id").agg(F.max_by("status", "response_id").alias("status"))
+        responses.where(F.col("page_no") == 0)
+        .groupBy("search_id")
+        .agg(F.max_by("status", "response_id").alias("status"))
     )
     days = (
         with_search_day(searches)

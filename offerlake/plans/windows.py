@@ -50,7 +50,7 @@ def plan_backfill_windows(offers: DataFrame, limit: int = RANGE_PAGE_SIZE) -> Da
 
 
 def _windows_holding(seconds: DataFrame) -> DataFrame:
-    """The windows that hold each second, from its month down to the second itself, each with the one it was cut from."""
+    """The windows that hold each second, from its month down to itself, each with the one that it was cut from."""
     bounds, windows = [], ["lo0, bigint(NULL), lo0, hi0"]
     for level in range(_HALVINGS):
         # A shift rounds down, whereas DIV would round towards zero before 1970.

@@ -11,7 +11,7 @@ from offerlake.workspace import materialize
 
 
 def skill_demand_weekly(offers: DataFrame) -> DataFrame:
-    """Per week and skill: the offers asking for it, their share, the skill's rank, and the change on the week before."""
+    """Per week and skill: the offers that ask for it, their share, its rank, and the change on the week before."""
     # The extra null skill of every offer makes the same pass count the week's offers.
     asked = offers.dropna(subset="created_at").select(
         week_start(F.col("created_at")).alias("week_start"),
@@ -24,7 +24,8 @@ def skill_demand_weekly(offers: DataFrame) -> DataFrame:
     standings = (
         counts.groupBy("week_start", "n_offers")
         .agg(F.count("skill").alias("n_skills"))
-        .withColumns({"n_ahead": F.sum("n_skills").over(week) - F.col("n_skills"), "n_week": F.max("n_offers").over(week)})
+        .withColumn("n_ahead", F.sum("n_skills").over(week) - F.col("n_skills"))
+        .withColumn("n_week", F.max("n_offers").over(week))
     )
     weeks_of_skill = Window.partitionBy("skill").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     trend = counts.dropna().withColumn("n_before", F.coalesce(F.sum("n_offers").over(weeks_of_skill), F.lit(0)))

@@ -27,7 +27,8 @@ def find_terms(offers: DataFrame, terms: DataFrame) -> DataFrame:
         place = ["offer_id", "is_title"]
         hits = salted_join(postings.select(*place, "word"), anchors, ["word"], place).distinct().join(texts, place)
     # A word that a long text repeats must not have that text searched again each time.
-    candidates = hits.selectExpr(*others, "term", "pattern", "is_title", "if(pattern IS NULL, NULL, text) AS text").distinct()
+    to_search = "if(pattern IS NULL, NULL, text) AS text"
+    candidates = hits.selectExpr(*others, "term", "pattern", "is_title", to_search).distinct()
     found = candidates.groupBy(*others, "term").agg(
         F.expr("bool_or(is_title AND (pattern IS NULL OR text RLIKE pattern)) AS in_title"),
         F.expr("bool_or(NOT is_title AND (pattern IS NULL OR text RLIKE pattern)) AS in_description"),

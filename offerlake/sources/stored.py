@@ -63,7 +63,7 @@ class StoredTable:
         return self._append(rows, self._next_number(commits), commits)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Like `append`, but exactly once for a stream's batch: one that is replayed after a restart changes nothing."""
+        """Like `append`, but exactly once per batch of a stream: a replayed batch changes nothing."""
         commits = self._live_commits()
         if batch_id >= self._next_number(commits):
             return self._append(rows, batch_id, commits)

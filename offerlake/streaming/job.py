@@ -9,21 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.session import apply_defaults
 from offerlake.sources.lake import Lake
+from offerlake.sources.stored import KeyedTable
 
 
 class StreamJob(ABC):
     """A stream that keeps tables of a lake up to date. Its progress and state are saved in the lake too."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, lake: Lake):
         apply_defaults(lake.spark)
         self.lake = lake
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The part of the job that runs on the stream itself, and may keep state."""
+        return stream
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -36,17 +36,27 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Carry on from the saved state: a batch every `interval`, or without one, until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
         return writer.option("checkpointLocation", self.lake.path(f"_streams/{self.name}")).trigger(**trigger).start()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], day: str, revise: bool) -> DataFrame:
-    """In update mode, emit each key when it is new, with its earliest `day` in that batch.
+def first_sightings(stream: DataFrame, keys: Sequence[str], *values: str, revise: bool = False) -> DataFrame:
+    """In update mode, emit each key when it is new, with the lowest `values` that it has in that batch.
 
-    With `revise`, a key is emitted again if a late row moves its day back. The state remembers which batch brought
-    the day by that batch's time, which a replay keeps, and other batches stay silent about the key.
+    With `revise`, a key is emitted again whenever a late row has lower values. The state remembers which batch
+    brought the values by that batch's time, which a replay keeps, and other batches stay silent about the key.
+    Unlike `dropDuplicates`, this aggregates before the shuffle, so a flood of copies does not land on one task.
     """
-    precedence = (day, "batch_time") if revise else ("batch_time", day)
+    precedence = (*values, "batch_time") if revise else ("batch_time", *values)
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     first = stamped.groupBy(*keys).agg(F.min(F.struct(*precedence)).alias("first"))
-    return first.where(F.col("first.batch_time") == F.current_timestamp()).select(*keys, f"first.{day}")
+    return first.select(*keys, "first.*").where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
+
+
+def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
+    """The counts in `increments` plus those that a table already holds for the same keys."""
+    counts = [name for name in increments.columns if name not in table.keys]
+    stored = table.read().select(*increments.columns, F.lit(False).alias("changed"))
+    totals = stored.union(increments.withColumn("changed", F.lit(True))).groupBy(*table.keys)
+    sums = (F.sum(name).alias(name) for name in counts)
+    return totals.agg(*sums, F.bool_or("changed").alias("changed")).where("changed").drop("changed")

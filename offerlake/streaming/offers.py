@@ -15,15 +15,14 @@ from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY
 from offerlake.sources.tables import SCHEMAS
 from offerlake.staging.validation import loadable_lines
-from offerlake.streaming.job import StreamJob, first_sightings
+from offerlake.streaming.job import StreamJob, added_to, first_sightings
 from offerlake.workspace import materialize
 
 
 class NewOffers(StreamJob):
-    """Watches the raw zone, whose days arrive in order, and appends each offer to `new_offers` when it is first seen."""
+    """Watches the raw zone, whose days arrive in order, and appends each offer to `new_offers` on first sight."""
 
     name = "new_offers"
-    output_mode = "update"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -31,7 +30,7 @@ class NewOffers(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sightings = loadable_lines(stream).selectExpr("source", "offer_ref", "dt AS first_dt")
-        return first_sightings(sightings, ["source", "offer_ref"], "first_dt", revise=False)
+        return first_sightings(sightings, ["source", "offer_ref"], "first_dt")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.offers.append_batch(batch, batch_id)
@@ -53,9 +52,6 @@ class UpsertOffers(StreamJob):
         super().__init__(lake)
         self.offers = lake.keyed_table("serving_offers", SCHEMAS["offers"], ["offer_id"], VERSION_ORDER)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.offers.append_batch(current_offers(batch), batch_id)
 
@@ -68,7 +64,6 @@ class DailyCounts(StreamJob):
     """Counts the offers that the daily search would find per source and day, including those that arrive late."""
 
     name = "daily_counts"
-    output_mode = "update"
 
     def __init__(self, lake: Lake, keyword: str = DEFAULT_KEYWORD, country: str = DEFAULT_COUNTRY):
         super().__init__(lake)
@@ -79,10 +74,11 @@ class DailyCounts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("dt", epoch_day(F.col("published_at_timestamp"))).dropna(subset="dt")
         matching = filter_keyword(filter_office_country(dated, self.country), self.keyword)
-        return matching.select(*DAY, "offer_id").dropDuplicates().groupBy(*DAY).agg(F.count("*").alias("n_offers"))
+        return first_sightings(matching, [*DAY, "offer_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append_batch(batch, batch_id)
+        new_offers = batch.groupBy(*DAY).agg(F.count("*").alias("n_offers"))
+        self.counts.append_batch(added_to(self.counts, new_offers), batch_id)
 
     def result(self) -> DataFrame:
         """The latest count of every source and day."""
@@ -93,7 +89,6 @@ class SeekerDigests(StreamJob):
     """Announces to each seeker, once, the offers in their town that ask for at least two of their skills."""
 
     name = "seeker_digests"
-    output_mode = "update"
 
     def __init__(self, lake: Lake, seekers: DataFrame):
         super().__init__(lake)
@@ -122,5 +117,6 @@ class SeekerDigests(StreamJob):
 def _by_skill_pair(rows: DataFrame) -> DataFrame:
     """Replace each row's `skills` by one row for every two of them."""
     others = [name for name in rows.columns if name != "skills"]
-    firsts = with_computed(rows, "tidy", skill_set(F.col("skills"))).selectExpr("*", "posexplode(tidy) AS (at, skill_a)")
+    tidy = with_computed(rows, "tidy", skill_set(F.col("skills")))
+    firsts = tidy.selectExpr("*", "posexplode(tidy) AS (at, skill_a)")
     return firsts.selectExpr(*others, "skill_a", "explode(slice(tidy, at + 2, size(tidy))) AS skill_b")

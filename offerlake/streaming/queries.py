@@ -1,4 +1,7 @@
-"""The continuous jobs, replayed over the tables in a folder. They write to the lake at `output_dir`, or to a new one."""
+"""The continuous jobs, replayed over the tables in a folder.
+
+They write to the lake at `output_dir`, or to a new one in the shared workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

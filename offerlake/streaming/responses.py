@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import string_at
 from offerlake.ingestion.landing import lines_to_land
 from offerlake.operators.days import with_search_day
-from offerlake.operators.documents import with_document
-from offerlake.operators.pages import EMPTY, OK, call_failed, classify_pages, offer_payloads, with_content
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.documents import with_offer_ref
+from offerlake.operators.pages import (
+    EMPTY,
+    OK,
+    call_failed,
+    classify_pages,
+    distinct_calls,
+    offer_payloads,
+    with_content,
+)
+from offerlake.operators.skew import lookup_join, skip_unwanted
 from offerlake.plans.paging import PAGE_KEY, plan_searches
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, LINE_SCHEMA, JsonLines
 from offerlake.sources.tables import SCHEMAS
-from offerlake.streaming.job import StreamJob
+from offerlake.streaming.job import StreamJob, added_to, first_sightings
 from offerlake.workspace import concurrently, materialize
 
 
@@ -31,25 +38,29 @@ class LandResponses(StreamJob):
         # Each batch has a folder of its own within a day, which a replay replaces rather than adds to.
         self.lines = JsonLines(lake.spark, lake.path("live"), f"{LINE_SCHEMA}, batch bigint", [*DAY, "batch"])
         self.orphans = lake.table("orphan_responses", SCHEMAS["responses"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["response_id"])
+        self.seen = lake.table("seen_responses", "response_id bigint, batch bigint")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = skip_unwanted(self.seen.read().where(F.col("batch") < batch_id), batch, "response_id")
+        new = distinct_calls(batch).join(earlier, "response_id", "left_anti")
         known = F.col("dt").isNotNull()
-        calls = with_content(lookup_join(batch, self.search_days, ["search_id"], "left"))
-        contents = {"payloads": F.when(known, offer_payloads()), "body": F.when(~known, F.col("body"))}
-        calls = materialize(calls.withColumns(contents).drop("document"))
-        landed = lines_to_land(calls, ["response_id"]).withColumn("batch", F.lit(batch_id))
+        columns = {
+            "payloads": F.when(known, offer_payloads()),
+            "body": F.when(~known, F.col("body")),
+            "batch": F.lit(batch_id).cast("bigint"),
+        }
+        calls = with_content(lookup_join(new, self.search_days, ["search_id"], "left"))
+        calls = materialize(calls.withColumns(columns).drop("document"))
         concurrently(
             self.lake.spark,
-            lambda: self.lines.replace_partitions(landed),
+            lambda: self.lines.replace_partitions(lines_to_land(calls, ["batch", "response_id"])),
             lambda: self.orphans.append_batch(calls.where(~known), batch_id),
+            lambda: self.seen.append_batch(calls, batch_id),
         )
 
     def result(self) -> DataFrame:
         """Per source and day, the lines in the files, their distinct offer ids, and the lines that are just null."""
-        lines = with_document(self.lines.read(), "payload").withColumn("offer_ref", string_at(F.col("document"), "$.id"))
+        lines = with_offer_ref(self.lines.read())
         return lines.groupBy(*DAY).agg(
             F.count("*").alias("n_lines"),
             F.count_distinct("offer_ref").alias("n_refs"),
@@ -104,42 +115,38 @@ def search_progress(pages: DataFrame) -> DataFrame:
         F.sum(F.when(expected, F.col("n_offers")).otherwise(0)).alias("n_offers"),
         F.bool_or(expected & ~good).alias("failed"),
     )
-    progress = "CASE WHEN pages_good > last_page THEN 'complete' WHEN failed THEN 'failed' ELSE 'waiting' END AS progress"
+    progress = "if(pages_good > last_page, 'complete', if(failed, 'failed', 'waiting')) AS progress"
     return searches.selectExpr("search_id", "last_page + 1 AS pages_expected", "pages_good", "n_offers", progress)
 
 
 class ErrorAlerts(StreamJob):
-    """Keeps a table of the sliding windows in which a feed failed `min_failed` calls or more, and half of all or more.
+    """Keeps a table of sliding windows, with an `alert` where at least `min_failed` calls failed and half of all.
 
     Late calls still count, and may raise an alert or withdraw one.
     """
 
     name = "error_alerts"
-    output_mode = "update"
 
     def __init__(self, lake: Lake, length: str = "15 minutes", slide: str = "5 minutes", min_failed: int = 4):
         super().__init__(lake)
         self.window = F.window("fetched_at", length, slide)
         self.min_failed = min_failed
-        self.alerts = lake.keyed_table(
+        self.windows = lake.keyed_table(
             "error_alerts",
-            "source string, window_start timestamp_ntz, n_calls bigint, n_failed bigint, active boolean",
+            "source string, window_start timestamp_ntz, n_calls bigint, n_failed bigint, alert boolean",
             ["source", "window_start"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        calls = stream.select("response_id", "source", "fetched_at", "status").dropDuplicates(["response_id"])
-        windows = calls.groupBy("source", self.window).agg(
-            F.count("*").alias("n_calls"), F.count_if(call_failed()).alias("n_failed")
-        )
-        # Failures only grow, so a window that has raised an alert passes this filter when it withdraws it.
-        return windows.where(F.col("n_failed") >= self.min_failed).selectExpr(
-            "source", "window.start AS window_start", "n_calls", "n_failed", "2 * n_failed >= n_calls AS active"
-        )
+        return first_sightings(stream, ["response_id"], "source", "fetched_at", "status")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append_batch(batch, batch_id)
+        windows = batch.groupBy("source", self.window["start"].alias("window_start")).agg(
+            F.count("*").alias("n_calls"), F.count_if(call_failed()).alias("n_failed")
+        )
+        alert = (F.col("n_failed") >= self.min_failed) & F.expr("2 * n_failed >= n_calls")
+        self.windows.append_batch(added_to(self.windows, windows).withColumn("alert", alert), batch_id)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
-        return self.alerts.read().where("active").drop("active")
+        return self.windows.read().where("alert").drop("alert")

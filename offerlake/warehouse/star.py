@@ -70,7 +70,8 @@ def build_offer_star(offers: DataFrame, employers: DataFrame, towns: DataFrame,
     Raises `DanglingKeys` if the stored tables do not fit together.
     """
     day = F.col("created_at").cast("date").alias("dt")
-    offers = materialize(offers.select("offer_id", "source", "employer_id", "offices", day, yearly_pay().alias("yearly_pay")))
+    pay = yearly_pay().alias("yearly_pay")
+    offers = materialize(offers.select("offer_id", "source", "employer_id", "offices", day, pay))
     members = {EMPLOYER: employers, TOWN: towns, DATE: _days(offers)}
     facts = with_main_town(offers, towns).drop("offices")
     for dimension, rows in members.items():

@@ -9,12 +9,15 @@ from datetime import date, datetime, timedelta
 
 SKILLS = [f"s{number}" for number in range(14)]
 TOWNS = [f"0{number}" for number in range(9)]
-TITLES = ["Data Engineer (H/F)", "engineer, DATA", "Chef de projet data", "C++ / .NET", "big_data R&D", "dataé", "", None]
-PHRASES = ["big data", "Big  Data", "database", "c++17", "c++", "asp.net", "(.net)", "r", "ÉTÉ", "𝒳data", "🚀data", "a ++ b"]
+TITLES = ["Data Engineer (H/F)", "engineer, DATA", "Chef de projet data"]
+TITLES += ["C++ / .NET", "big_data R&D", "dataé", "", None]
+PHRASES = ["big data", "Big  Data", "database", "c++17", "c++", "asp.net", "(.net)", "r"]
+PHRASES += ["ÉTÉ", "𝒳data", "🚀data", "a ++ b"]
 TERMS = ["data", "Data", "big data", "c++", ".net", "r&d", "R", "été", "++", "", "s1", "chef de projet", "never"]
 
 ODD_VALUES = [None, {}, [], "", "{}", ' é "{}" \\   🚀\n', 0, -3, 7, "7", 2.0, True, 2**53 + 1, {"a": [{}, {"b": {}}]}]
-BROKEN_TEXTS = ["", " \t", "<html>", '{"id": "cut', '{"id":"a"} x', '{"id":"a"}{"id":"b"}', "{'id':'a'}", '{"id":"a"},1']
+BROKEN_TEXTS = ["", " \t", "<html>", '{"id": "cut']
+BROKEN_TEXTS += ['{"id":"a"} x', '{"id":"a"}{"id":"b"}', "{'id':'a'}", '{"id":"a"},1']
 
 # One search has more pages than fit one block, and a gap in its second block.
 DEEP_SEARCH_PAGES = 1100
@@ -58,7 +61,8 @@ def _json_offer(dice: random.Random):
     def field(value):
         return _mostly(dice, value, *ODD_VALUES)
 
-    times = ["2024-01-15T23:59:59Z", "2024-03-10T02:30:00Z", "2024-02-30T00:00:00Z", "2024-01-15 08:00:00", "2024-1-15T8:0:0Z"]
+    times = ["2024-01-15T23:59:59Z", "2024-03-10T02:30:00Z"]
+    times += ["2024-02-30T00:00:00Z", "2024-01-15 08:00:00", "2024-1-15T8:0:0Z"]
     offer = {
         "id": field(dice.choice(["hot", f"o{dice.randrange(60)}", f"O{dice.randrange(5)}"])),
         "intitule": field(" Titre "),
@@ -71,7 +75,9 @@ def _json_offer(dice: random.Random):
         "contrat": field(" cdi"),
         "postes": field(dice.choice([1, "02", "1234567890", "3\n", "٣"])),
         "competences": field([field({"libelle": field("sql")}) for _ in range(dice.randrange(4))]),
-        "offices": field([field({"country_code": field(dice.choice(["FR", "fr", "DE"])), "city": "C"}) for _ in range(2)]),
+        "offices": field(
+            [field({"country_code": field(dice.choice(["FR", "fr", "DE"])), "city": "C"}) for _ in range(2)]
+        ),
         "salaire": field({"libelle": field(_salary_label(dice))}),
         "salary": field({"min": field(dice.choice([1, 2.5, 1e30]))}),
         "workplace": field({"remote": field("full")}),
@@ -105,8 +111,12 @@ def _responses(dice: random.Random, searches: list[dict], deep: dict) -> list[di
 
 
 def _call(dice: random.Random, search: dict, page_no: int) -> dict:
-    offers = _mostly(dice, [_json_offer(dice) for _ in range(dice.randint(1, 4))], [], None, {"id": "x"}, '[{"id":"x"}]')
-    counts = {"nbHits": _mostly(dice, dice.randrange(8), None, "4"), "nbPages": _mostly(dice, dice.randint(-1, 4), None, "2", 2.0)}
+    offers = [_json_offer(dice) for _ in range(dice.randint(1, 4))]
+    offers = _mostly(dice, offers, [], None, {"id": "x"}, '[{"id":"x"}]')
+    counts = {
+        "nbHits": _mostly(dice, dice.randrange(8), None, "4"),
+        "nbPages": _mostly(dice, dice.randint(-1, 4), None, "2", 2.0),
+    }
     further = _mostly(dice, [], [5], [{"hits": [{"id": "ignored"}]}], [{"hits": "x"}])
     paged = {"results": _mostly(dice, [{"hits": offers} | counts, *further], [], [None], [[]], {"hits": offers})}
     body = json.dumps(paged if search["source"] == "paged" else {"resultats": offers}, indent=dice.choice([None, 1]))
@@ -136,7 +146,8 @@ def _raw_line(dice: random.Random, line_id: int) -> dict:
 
 
 def _skills(dice: random.Random) -> list | None:
-    skills = dice.sample(SKILLS[:6], dice.randint(1, 5)) if dice.random() < 0.7 else dice.sample(SKILLS, dice.randint(6, 14))
+    pool, size = (SKILLS[:6], dice.randint(1, 5)) if dice.random() < 0.7 else (SKILLS, dice.randint(6, 14))
+    skills = dice.sample(pool, size)
     return _mostly(dice, skills, None, [], [None, ""], [" S1", "s1", None, *skills])
 
 
@@ -149,7 +160,9 @@ def _version(dice: random.Random, record_id: int) -> dict:
     step = dice.choice([timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(days=3)])
     updated_at = datetime(2024, 3, 10, 2) - timedelta(hours=dice.randrange(12) * 100)
     towns = dice.choices([*TOWNS, None], k=dice.choice([1, 1, 1, 2, 3, 14]))
-    offices = [_mostly(dice, {"country_code": _mostly(dice, "FR", "fr", None), "town_code": town}, None) for town in towns]
+    offices = [
+        _mostly(dice, {"country_code": _mostly(dice, "FR", "fr", None), "town_code": town}, None) for town in towns
+    ]
     return {
         "record_id": record_id,
         "offer_id": dice.choice([7, dice.randrange(-20, 700), dice.randrange(-20, 700)]),

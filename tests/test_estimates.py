@@ -20,7 +20,9 @@ def test_distinct_offers_are_exact_while_they_fit_the_sketch(spark, awkward_dir)
 
 def test_large_days_are_estimated_closely_and_repeats_do_not_move_them(spark):
     versions = spark.range(600_000).selectExpr(
-        "'range' AS source", "id AS offer_id", "timestampadd(DAY, int(id % 3), TIMESTAMP_NTZ '2024-01-01') AS received_at"
+        "'range' AS source",
+        "id AS offer_id",
+        "timestampadd(DAY, int(id % 3), TIMESTAMP_NTZ '2024-01-01') AS received_at",
     )
     once, repeated = (
         sorted(estimates.approx_distinct_offers(estimates.daily_offer_sketches(rows)).collect())

@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DAY = date(2024, 1, 15)
 KEYWORD = "r&d 100% é"
 ENDPOINTS = {
-    "range": Endpoint("https://range.test/search", credentials=ClientCredentials("https://range.test/token", "me", "s3")),
+    "range": Endpoint("https://range.test/find", credentials=ClientCredentials("https://range.test/token", "me", "s3")),
     "paged": Endpoint("https://paged.test/queries", headers={"X-Api-Key": "k3y"}),
 }
 
@@ -46,7 +46,8 @@ class Feeds(requests.adapters.BaseAdapter):
 
     def send(self, request, **_):
         if request.url.endswith("/token"):
-            assert dict(parse_qsl(request.body)) == {"grant_type": "client_credentials", "client_id": "me", "client_secret": "s3"}
+            form = dict(parse_qsl(request.body))
+            assert form == {"grant_type": "client_credentials", "client_id": "me", "client_secret": "s3"}
             self.tokens += 1
             return self.answer(200, {"access_token": f"t{self.tokens}"})
         self.seen.append((request.url, request.body))
@@ -61,9 +62,11 @@ class Feeds(requests.adapters.BaseAdapter):
         query = dict(parse_qsl(urlsplit(request.url).query))
         first, last = map(int, query.pop("range").split("-"))
         assert request.headers["Authorization"] == f"Bearer t{self.tokens}"
-        assert query == {"motsCles": KEYWORD, "minCreationDate": f"{DAY}T00:00:00Z", "maxCreationDate": f"{DAY}T23:59:59Z"}
+        bounds = {"minCreationDate": f"{DAY}T00:00:00Z", "maxCreationDate": f"{DAY}T23:59:59Z"}
+        assert query == {"motsCles": KEYWORD} | bounds
         offers = [{"id": f"é{row}", "contact": {}} for row in range(320)[first : last + 1]]
-        return self.answer(206 if offers else 204, {"resultats": offers}, {"Content-Range": f"offres {first}-{last}/320"})
+        header = {"Content-Range": f"offres {first}-{last}/320"}
+        return self.answer(206 if offers else 204, {"resultats": offers}, header)
 
     def numbered_page(self, request):
         [query] = json.loads(request.body)["requests"]

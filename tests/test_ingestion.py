@@ -85,12 +85,14 @@ def ref_of(offer) -> str | None:
 
 
 def replay(spark, folder, searches, responses):
-    searches, responses = load_tables(spark, write_tables(folder, searches=searches, responses=responses), "searches", "responses")
+    data_dir = write_tables(folder, searches=searches, responses=responses)
+    searches, responses = load_tables(spark, data_dir, "searches", "responses")
     return searches, RecordedFeed(responses)
 
 
 def landed_ids(lake) -> dict[str, str]:
-    return {day: "".join(json.loads(line)["id"] for line in lines) for (_, day), lines in files_of(lake.raw.root).items()}
+    days = files_of(lake.raw.root)
+    return {day: "".join(json.loads(line)["id"] for line in lines) for (_, day), lines in days.items()}
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import as_integer, as_number, as_string, json_type
+from offerlake.functions.json_values import as_integer, as_number, as_string, json_type, value_at
 from offerlake.operators.documents import null_empty_objects, with_document
 from offerlake.operators.queries import to_json_lines
 from offerlake.sources.tables import small_table
@@ -20,7 +20,8 @@ VALUES = st.recursive(
     max_leaves=8,
 )
 
-INVALID = ["", " ", "{", '{"a":1} x', '{"a":1}{}', "1,2", "1]", "[1,]", "{'a':1}", "NaN", "01", '"a\tb"', '"\\x"', "{}//"]
+INVALID = ["", " ", "{", '{"a":1} x', '{"a":1}{}', "1,2", "1]"]
+INVALID += ["[1,]", "{'a':1}", "NaN", "01", '"a\tb"', '"\\x"', "{}//"]
 VALID = ["null", " {} ", "-0", '""', '{"a":1,"a":2}', "1e400", '"\\ud83d"', "[" * 200 + "]" * 200]
 
 
@@ -49,7 +50,7 @@ def test_getters_do_not_convert_between_types(spark):
         "[7]": ("array", None, None, None),
         "{}": ("object", None, None, None),
     }
-    getters = (getter(F.col("document")) for getter in (json_type, as_string, as_integer, as_number))
+    getters = (getter(value_at(F.col("document"), "$")) for getter in (json_type, as_string, as_integer, as_number))
     rows = with_document(lines(spark, expected), "payload").select("payload", *getters).collect()
     assert {row[0]: row[1:] for row in rows} == expected
 
@@ -79,7 +80,8 @@ def test_cleaning_handles_lines_of_megabytes(spark):
 def test_cleaning_agrees_with_a_real_parser_and_is_idempotent(spark, values, escape):
     payloads = [json.dumps(value, ensure_ascii=escape) for value in values]
     once = [text for text, _ in cleaned(spark, payloads)]
-    assert list(map(json.loads, once)) == [json.loads(text, object_hook=lambda found: found or None) for text in payloads]
+    expected = [json.loads(text, object_hook=lambda found: found or None) for text in payloads]
+    assert list(map(json.loads, once)) == expected
     assert cleaned(spark, once) == [(text, 0) for text in once]
 
 
@@ -95,7 +97,8 @@ def test_encoded_offers_decode_to_the_same_values(spark, awkward_dir):
 
 def test_profile_reaches_any_depth_and_skips_what_is_not_an_object(spark):
     deep = '{"a":' * 300 + "[1,1]" + "}" * 300
-    table = lines(spark, [deep, '{"a":NaN}', "[{}]"]).selectExpr("'range' AS source", "DATE '2024-01-01' AS dt", "payload")
+    day = ("'range' AS source", "DATE '2024-01-01' AS dt")
+    table = lines(spark, [deep, '{"a":NaN}', "[{}]"]).selectExpr(*day, "payload")
     profile = {row.path: (row.json_type, row.n_values, row.n_lines) for row in profile_json_paths(table).collect()}
     assert len(profile) == 301
     assert profile["$" + ".a" * 300 + "[]"] == ("number", 2, 1)

@@ -6,7 +6,6 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from offerlake.functions.offers import office_towns
 from offerlake.models import queries, recommender
@@ -32,7 +31,8 @@ def test_occupations_are_mostly_right_and_the_saved_model_repeats_them(spark, me
 def test_pay_estimates_halve_the_error_of_the_median(spark, medium_dir, lake):
     rows = queries.predict_salary(spark, medium_dir, lake.root).collect()
     returned = {row.offer_id for row in rows}
-    examples = [offer for offer in run_sql(medium_dir, statement("current_offers")) if offer["offer_id"] not in returned]
+    offers = run_sql(medium_dir, statement("current_offers"))
+    examples = [offer for offer in offers if offer["offer_id"] not in returned]
     assert all(offer["created_at"] < TRAIN_BEFORE for offer in examples)
     median = statistics.median(offer["yearly_pay"] for offer in examples)
     error = statistics.mean(abs(row.stated_pay - row.predicted_pay) for row in rows if row.stated_pay)
@@ -43,7 +43,8 @@ def test_pay_estimates_halve_the_error_of_the_median(spark, medium_dir, lake):
 def test_themes_resemble_occupations_and_are_described(spark, medium_dir, lake):
     rows = queries.cluster_offer_themes(spark, medium_dir, lake.root).collect()
     sizes = Counter(row.theme_no for row in rows)
-    codes = [Counter(row.occupation_code for row in rows if row.theme_no == theme and row.occupation_code) for theme in sizes]
+    labelled = [row for row in rows if row.occupation_code]
+    codes = [Counter(row.occupation_code for row in labelled if row.theme_no == theme) for theme in sizes]
     assert set(sizes) <= set(range(20)) and max(sizes.values()) <= len(rows) / 3
     assert sum(max(counts.values(), default=0) for counts in codes) >= 0.5 * sum(counts.total() for counts in codes)
     themes = lake.table("themes").read().collect()
@@ -54,9 +55,9 @@ def test_themes_resemble_occupations_and_are_described(spark, medium_dir, lake):
 def test_a_weekly_pattern_is_forecast_despite_a_peak_day(spark, tmp_path, lake):
     days = [datetime(2024, 1, 1) + timedelta(days=number) for number in range(63)]
     times = [day for day in days for _ in range(20 if day.weekday() < 5 else 0)] + [datetime(2024, 2, 12)] * 500
-    offers = [{"record_id": at, "offer_id": at, "updated_at": time, "created_at": time} for at, time in enumerate(times)]
+    offers = [{"record_id": at, "offer_id": at, "created_at": time} for at, time in enumerate(times)]
     forecast = sorted(queries.forecast_offer_volume(spark, write_tables(tmp_path, offers=offers), lake.root).collect())
-    assert [row[:2] for row in forecast] == [("unknown", date(2024, 2, 19) + timedelta(days=ahead)) for ahead in range(14)]
+    assert [row[:2] for row in forecast] == [("unknown", date(2024, 2, 19) + timedelta(ahead)) for ahead in range(14)]
     assert [row.n_forecast for row in forecast] == pytest.approx([row.n_actual for row in forecast])
     assert scores_table(lake, "volume").read().first().baseline_error > 100
 
@@ -94,7 +95,8 @@ def test_one_bare_example_is_enough_to_predict(spark, tmp_path, query):
 
 def test_the_recommender_serves_every_seeker_and_beats_popular_skills(spark, medium_dir, lake):
     ranked = queries.learn_seeker_recommender(spark, medium_dir, lake.root).collect()
-    assert Counter(row.seeker_id for row in ranked) == {seeker["seeker_id"]: 10 for seeker in read_rows(medium_dir, "seekers")}
+    seekers = read_rows(medium_dir, "seekers")
+    assert Counter(row.seeker_id for row in ranked) == {seeker["seeker_id"]: 10 for seeker in seekers}
     scores = scores_table(lake, "recommender").read().first()
     assert scores.hit_rate > 1.5 * scores.baseline_hit_rate
 
@@ -112,5 +114,6 @@ def test_the_ranking_by_taste_equals_scoring_every_offer(spark, awkward_dir):
                 score = (recommender.HOME_BOOST if town in post.towns else 1) * weight / math.sqrt(len(post.skills))
                 scored.append((round(score, 9), post.created_at or datetime.min, -post.offer_id))
         expected += [(seeker_id, -entry[2]) for entry in sorted(scored, reverse=True)[:10]]
-    table = small_table(spark, tastes, "seeker_id bigint, town_code string, skills array<string>, weights array<double>")
-    assert [(row.seeker_id, row.offer_id) for row in sorted(recommender.rank_offers(table, posts, 10).collect())] == expected
+    schema = "seeker_id bigint, town_code string, skills array<string>, weights array<double>"
+    ranked = recommender.rank_offers(small_table(spark, tastes, schema), posts, 10)
+    assert [(row.seeker_id, row.offer_id) for row in sorted(ranked.collect())] == expected

@@ -26,8 +26,10 @@ def largest_share(table) -> float:
 
 
 def test_a_keyword_is_a_literal_whole_word_in_any_case(spark):
-    found = [("DATA/IA", "data"), ("big_data", "data"), ("été", "ÉTÉ"), ("(C++)", "c++"), ("a\\E.b", "a\\E.b"), ("🚀x", "x")]
-    missed = [("database", "data"), ("data2", "data"), ("édata", "data"), ("𝒳data", "data"), ("ete", "été"), ("axb", "a.b")]
+    found = [("DATA/IA", "data"), ("big_data", "data"), ("été", "ÉTÉ")]
+    found += [("(C++)", "c++"), ("a\\E.b", "a\\E.b"), ("🚀x", "x")]
+    missed = [("database", "data"), ("data2", "data"), ("édata", "data"), ("𝒳data", "data")]
+    missed += [("ete", "été"), ("axb", "a.b")]
     missed += [(None, "data"), (" ", ""), ("data²", "data")]
     cases = small_table(spark, found + missed, "text string, keyword string")
     assert [row[0] for row in cases.select(mentions(F.col("text"), F.col("keyword"))).collect()] == (
@@ -42,7 +44,8 @@ def test_words_are_runs_of_letters_and_digits(spark):
 
 def test_running_aggregates_are_exact_and_no_task_gets_the_hot_group(spark, as_if_large):
     dice = random.Random(1)
-    rows = [(dice.choice([0, 0, 0, dice.randrange(500)]), at, dice.choice([None, dice.randrange(99)])) for at in range(800)]
+    keys = [dice.choice([0, 0, 0, dice.randrange(500)]) for _ in range(800)]
+    rows = [(key, at, dice.choice([None, dice.randrange(99)])) for at, key in enumerate(keys)]
     value = F.col("value")
     groups = OrderedGroups.of(small_table(spark, rows, "key int, at int, value int"), ["key"], ["at"])
     folded = groups.fold(earlier={"sum": total(value), "max": highest(value)}, later={"min": lowest(value)}).rows
@@ -58,9 +61,11 @@ def test_running_aggregates_are_exact_and_no_task_gets_the_hot_group(spark, as_i
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, as_if_large, how):
-    rows = spark.range(300).selectExpr("id", "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN 3 ELSE id DIV 4 END AS key")
+    key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL WHEN 2 THEN 3 ELSE id DIV 4 END AS key"
+    rows = spark.range(300).selectExpr("id", key)
     lookup = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS value")
-    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == Counter(rows.join(lookup, "key", how).collect())
+    expected = rows.join(lookup, "key", how).collect()
+    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == Counter(expected)
 
 
 def test_a_lookup_join_leaves_a_hot_key_spread_out(spark, as_if_large):

@@ -17,7 +17,8 @@ def test_row_ranges_follow_the_first_header_down_to_the_depth_limit(spark, tmp_p
         call(number, number, 0, "range", '{"resultats":[1]}', content_range=header)
         for number, header in enumerate(last_ranges)
     ]
-    data_dir = write_tables(tmp_path, searches=[search(call["search_id"], "range") for call in responses], responses=responses)
+    searches = [search(number, "range") for number in range(len(responses))]
+    data_dir = write_tables(tmp_path, searches=searches, responses=responses)
     requests = sorted(queries.build_range_requests(spark, data_dir).collect())
     assert list({row.search_id: row.row_range for row in requests}.values()) == list(last_ranges.values())
 

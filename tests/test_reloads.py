@@ -66,6 +66,6 @@ def test_quality_checks_name_the_failing_offers(spark, awkward_dir, lake):
 
 def test_the_star_is_refused_if_a_dimension_lacks_members(spark, awkward_dir, monkeypatch):
     publish = Dimension.publish
-    monkeypatch.setattr(Dimension, "publish", lambda dimension, members, lake: publish(dimension, members.limit(1), lake))
+    monkeypatch.setattr(Dimension, "publish", lambda self, members, lake: publish(self, members.limit(1), lake))
     with pytest.raises(DanglingKeys):
         warehouse.build_offer_star(spark, awkward_dir)
