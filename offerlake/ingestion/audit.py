@@ -1,11 +1,9 @@
 """How far each search was read, and how that compares with what the feed advertised."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.pages import EMPTY, MALFORMED, OK
+from offerlake.operators.pages import EMPTY, MALFORMED, OK, UNRECORDED, final_answers
 from offerlake.plans.paging import (
     ALL_PAGES,
     PAGE_BLOCK,
@@ -15,9 +13,7 @@ from offerlake.plans.paging import (
     first_pages,
     number_pages,
     plan_searches,
-    with_answers,
 )
-from offerlake.workspace import materialize
 
 # The ending of a search whose planned pages were all good.
 DONE = "done"
@@ -32,30 +28,25 @@ AUDIT_SCHEMA = (
     " pages_kept int, ending string, n_fetched bigint, advertised bigint, missing bigint, verdict string"
 )
 
+_VERDICT = f"""CASE
+    WHEN ending = '{MALFORMED}' THEN '{VOIDED}'
+    WHEN ending NOT IN ('{DONE}', '{EMPTY}') OR advertised > n_fetched THEN '{CUT_SHORT}'
+    ELSE '{COMPLETE}' END"""
+
 
-def audit_pages(pages: DataFrame) -> DataFrame:
-    """Sum up each search's planned pages as far as its first bad one, in the columns of `AUDIT_SCHEMA`.
+def audit_searches(searches: DataFrame, calls: DataFrame) -> DataFrame:
+    """Sum up each search's classified `calls` as far as its first bad page, in the columns of `AUDIT_SCHEMA`.
 
     `ending` is the outcome of that page, or `done`. The `verdict` is `voided` if the page was malformed, `complete`
     if the search came to its natural end with nothing `missing`, and otherwise `cut_short`.
+
+    Pages are summed block by block, and then blocks search by search, so no task holds all pages of a deep search.
     """
-    parts = pages.selectExpr(
-        *SEARCH_COLUMNS,
-        "page_no",
-        f"page_no DIV {PAGE_BLOCK} AS block",
-        "last_page",
-        f"if(outcome = '{OK}', '{DONE}', outcome) AS ending",
-        f"if(outcome = '{OK}', 1, 0) AS pages_kept",
-        "n_offers AS n_fetched",
-        "if(page_no = 0, total, NULL) AS advertised",
-    )
-    blocks = _sum_up_to_first_bad(parts, [*SEARCH_COLUMNS, "block"])
-    searches = _sum_up_to_first_bad(blocks, SEARCH_COLUMNS)
-    verdict = f"""CASE
-        WHEN ending = '{MALFORMED}' THEN '{VOIDED}'
-        WHEN ending NOT IN ('{DONE}', '{EMPTY}') OR advertised > n_fetched THEN '{CUT_SHORT}'
-        ELSE '{COMPLETE}' END"""
-    return searches.selectExpr(
+    stretches = _page_stretches(plan_searches(final_answers(calls.where("page_no >= 0"))))
+    blocks = _read_on(stretches.withColumn("origin", F.expr(f"page_no DIV {PAGE_BLOCK} * {PAGE_BLOCK}")))
+    read = _read_on(blocks.withColumn("origin", F.lit(0)))
+    audited = first_pages(searches).join(read.drop("page_no"), "search_id", "left")
+    return audited.fillna({"last_page": 0, "pages_kept": 0, "n_fetched": 0, "ending": UNRECORDED}).selectExpr(
         *SEARCH_COLUMNS,
         "last_page + 1 AS pages_planned",
         "int(pages_kept) AS pages_kept",
@@ -63,28 +54,13 @@ def audit_pages(pages: DataFrame) -> DataFrame:
         "n_fetched",
         "advertised",
         "try_subtract(advertised, n_fetched) AS missing",
-        f"{verdict} AS verdict",
+        f"{_VERDICT} AS verdict",
     )
 
 
-def audit_searches(searches: DataFrame, calls: DataFrame) -> DataFrame:
-    """`audit_pages` for searches and their classified `calls`, which should be a stored table."""
-    plans = (
-        plan_searches(calls)
-        .groupBy("search_id")
-        .agg(
-            F.max_by("last_page", F.when(F.col("page_no") == 0, F.col("response_id"))).alias("last_page"),
-            F.count("*").alias("n_calls"),
-        )
-    )
-    plans = first_pages(searches).join(plans, "search_id", "left").fillna(0, ["last_page", "n_calls"])
-    # A search with n calls has lacked a page by page n, however many more a garbled count may call for.
-    return audit_pages(with_answers(number_pages(plans, ALL_PAGES, "least(last_page, n_calls)"), calls))
-
-
 def audit_fetch(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """Audit searches from their recorded calls, without extracting a single offer."""
-    return audit_searches(searches, materialize(classify_calls(responses)))
+    return audit_searches(searches, classify_calls(responses))
 
 
 def keep_page_prefix(answers: DataFrame, audit: DataFrame) -> DataFrame:
@@ -93,15 +69,31 @@ def keep_page_prefix(answers: DataFrame, audit: DataFrame) -> DataFrame:
     return answers.join(kept.drop("last_kept"), PAGE_KEY)
 
 
-def _sum_up_to_first_bad(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge consecutive pages, or blocks of pages, into one part with the same columns."""
-    stop = F.min(F.when(F.col("ending") != DONE, F.col("page_no"))).over(Window.partitionBy(*keys))
-    reached = parts.withColumn("stop", stop).where("stop IS NULL OR page_no <= stop")
-    return reached.groupBy(*keys).agg(
-        F.min("page_no").alias("page_no"),
-        F.max("last_page").alias("last_page"),
-        F.max_by("ending", "page_no").alias("ending"),
-        F.sum("pages_kept").alias("pages_kept"),
-        F.sum("n_fetched").alias("n_fetched"),
-        F.max("advertised").alias("advertised"),
+def _page_stretches(answers: DataFrame) -> DataFrame:
+    """Each page as a stretch for `_read_on`. A first page also puts the ending `done` after its search's last page."""
+    page = f"page_no, int(outcome = '{OK}'), n_offers, nullif(outcome, '{OK}')"
+    end = f"if(page_no = 0, last_page + 1, NULL), 0, 0, '{DONE}'"
+    stretches = answers.selectExpr(
+        "search_id",
+        "if(page_no = 0, last_page, NULL) AS last_page",
+        "if(page_no = 0, total, NULL) AS advertised",
+        f"stack(2, {page}, {end}) AS (page_no, pages_kept, n_fetched, ending)",
+    )
+    return stretches.dropna(subset="page_no")
+
+
+def _read_on(stretches: DataFrame) -> DataFrame:
+    """Merge into one stretch those that a reader gets to from the page `origin`.
+
+    A stretch starts at `page_no` with `pages_kept` good pages, and has an `ending` if reading stops there. It is
+    reached if the stretches before it leave no gap and have no ending.
+    """
+    order = Window.partitionBy("search_id", "origin").orderBy("page_no", F.expr(f"ending <=> '{DONE}'").desc())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = {"n_before": F.sum("pages_kept").over(before), "stops": F.count("ending").over(before)}
+    reached = stretches.withColumns(so_far).where("origin + coalesce(n_before, 0) = page_no AND stops = 0")
+    merged = reached.groupBy("search_id", "origin").agg(
+        *(F.sum(name).alias(name) for name in ("pages_kept", "n_fetched")),
+        *(F.max(name).alias(name) for name in ("ending", "last_page", "advertised")),
     )
+    return merged.withColumnRenamed("origin", "page_no")

@@ -67,8 +67,9 @@ def cluster_duplicate_offers(offers: DataFrame) -> DataFrame:
     """Group offers into vacancies: sets that are connected by chains of alike offers, named by their lowest id."""
     posts = _posts(offers)
     members = materialize(_run_members(posts.where(_COMPARABLE)))
-    # An offer in several towns ties its runs together.
-    merged = connected_components(members.selectExpr("array_min(runs)", "explode(runs)"))
+    # An offer in several towns ties its runs together. Rebalancing gathers a job's ties but splits a hot job's.
+    ties = members.where("size(runs) > 1").hint("rebalance", *_JOB).sortWithinPartitions(_JOB)
+    merged = connected_components(ties.selectExpr("array_min(runs) AS lowest", "explode(runs) AS run"))
     labels = lookup_join(members.selectExpr("offer_id", "array_min(runs) AS node"), merged, ["node"], "left")
     vacancy = F.coalesce("component", "node", "offer_id").alias("vacancy_id")
     assigned = materialize(posts.join(labels, "offer_id", "left").select("offer_id", "source", vacancy))
@@ -141,4 +142,5 @@ def _run_members(posts: DataFrame) -> DataFrame:
     run = Window.partitionBy(*place, "run_no")
     runs = numbered.withColumns({"run": F.min("lowest_id").over(run), "n_offers": F.sum("n_offers").over(run)})
     shared = materialize(runs.where("n_offers > 1").select(*place, "week", "run"))
-    return lookup_join(visits, shared, [*place, "week"]).groupBy("offer_id").agg(F.collect_set("run").alias("runs"))
+    in_runs = lookup_join(visits, shared, [*place, "week"])
+    return in_runs.groupBy("offer_id", *_JOB).agg(F.collect_set("run").alias("runs"))

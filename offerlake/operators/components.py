@@ -1,27 +1,48 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps is logarithmic in
-practice, however long the chains are, and the edges never multiply.
+Each task first merges the links that it holds. What then still spans tasks is joined by alternating large-star and
+small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number is logarithmic
+in practice however long the chains are, and in which the edges never multiply.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.skew import lookup_join
+from offerlake.session import ship_package
 from offerlake.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` of the two-column table `links` to its `component`, which is named by its lowest node.
 
-    That lowest node has no row of its own.
+    That lowest node has no row of its own. The fewest steps are needed if a component's links lie next to each other.
     """
-    edges = _stored_edges(links)
+    ship_package()
+    edges = _stored_edges(links.mapInArrow(_merge_locally, "node bigint, root bigint"))
     while not _only_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.toDF("node", "component")
 
 
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of each Arrow batch by one from every node to the lowest that it reaches in the batch."""
+    for batch in batches:
+        nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
+        roots = np.arange(len(nodes))
+        ends = ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the higher neighbours of each node to the lowest node around it."""
     joined = lookup_join(edges, _lowest_neighbours(edges).toDF("low", "lowest"), ["low"], "left")

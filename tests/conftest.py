@@ -5,17 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from offerlake.operators.skew import HOT_KEY_ROWS_OPTION
 from offerlake.session import build_session
 from offerlake.sources.lake import Lake
 from tests.awkward import awkward_tables
-from tests.support import options, write_tables
+from tests.support import AS_IF_LARGE, options, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -32,13 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the ways meant for large ones: no broadcasts, many partitions, and hot keys."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS_OPTION: "4",
-    }
-    with options(spark, settings):
+    with options(spark, AS_IF_LARGE):
         yield
 
 

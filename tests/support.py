@@ -10,11 +10,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from offerlake.operators.skew import HOT_KEY_ROWS_OPTION
 from offerlake.sources.tables import SCHEMAS
 from offerlake.sql import statement
 
 RUN_AT = datetime(2024, 1, 16, 6)
 
+# Makes small tables take the ways meant for large ones: no broadcasts, many partitions, and hot keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS_OPTION: "4",
+}
+
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables to a folder. Tables that are not given are empty, and missing columns are null."""

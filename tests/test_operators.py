@@ -73,11 +73,12 @@ def test_a_lookup_join_leaves_a_hot_key_spread_out(spark, as_if_large):
     assert largest_share(lookup_join(rows, spark.range(4000).toDF("key"), ["key"])) < 0.4
 
 
-def test_components_follow_long_chains_in_any_order_of_ids(spark):
+@pytest.mark.parametrize("tasks", [1, 9])
+def test_components_follow_long_chains_in_any_order_of_ids(spark, tasks):
     nodes = random.Random(2).sample(range(-100, 400), 150)
     chains = [nodes[:100], nodes[100:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(900, 900)]
-    found = connected_components(small_table(spark, links, "a bigint, b bigint")).collect()
+    found = connected_components(small_table(spark, links, "a bigint, b bigint").repartition(tasks)).collect()
     assert sorted(found) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 

@@ -1,12 +1,13 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import offerlake
 from offerlake.cli import available_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 QUERIES = available_queries()
 STATEMENTS = {path.stem: path.stem for path in Path(offerlake.__file__).parent.glob("*/sql/*.sql")}
@@ -14,11 +15,25 @@ STATEMENTS |= {"land_ndjson": "count_landed", "approx_frequent_title_words": "fr
 STATED = sorted(QUERIES.keys() & STATEMENTS.keys())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """Starts the selected comparisons side by side, since on small tables each one mostly waits for the scheduler."""
+    as_if_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(key, value)
+    setups = {"sample": (spark.newSession(), small_dir), "awkward_as_if_large": (as_if_large, awkward_dir)}
+
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = setups[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, STATEMENTS[name])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_as_if_large(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_large"])
+def test_query_matches_its_statement(request, comparisons, name, tables):
+    comparisons[request.node].result()
