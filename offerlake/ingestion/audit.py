@@ -66,7 +66,8 @@ def audit_fetch(searches: DataFrame, responses: DataFrame) -> DataFrame:
 def keep_page_prefix(answers: DataFrame, audit: DataFrame) -> DataFrame:
     """Keep the answers that a page-by-page reader of the searches in `audit` would use, and add their day `dt`."""
     kept = number_pages(audit.selectExpr("search_id", "dt", "pages_kept - 1 AS last_kept"), ALL_PAGES, "last_kept")
-    return answers.join(kept.drop("last_kept"), PAGE_KEY)
+    # The optimizer takes the pages to be as few as the searches, and might broadcast them.
+    return answers.join(kept.drop("last_kept").hint("merge"), PAGE_KEY)
 
 
 def _page_stretches(answers: DataFrame) -> DataFrame:

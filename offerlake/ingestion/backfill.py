@@ -1,18 +1,19 @@
 """Landing many days at once, and carrying on after an interruption."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.ingestion.landing import Fetched, OnError, fetch, ingest, land
 from offerlake.operators.days import with_search_day
-from offerlake.operators.documents import with_offer_ref
+from offerlake.operators.documents import null_empty_objects, with_offer_ref
 from offerlake.operators.skew import lookup_join
+from offerlake.protocol import RANGE
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
-from offerlake.sources.raw_zone import DAY
+from offerlake.sources.raw_zone import DAY, RawZone
 from offerlake.sources.stored import StoredTable
 from offerlake.workspace import materialize
 
@@ -29,6 +30,14 @@ def backfill(searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = On
     return days.selectExpr(*DAY, outcome, "coalesce(lines_before, 0) AS lines_before", "lines_after")
 
 
+def clean_landed_days(zone: RawZone) -> None:
+    """Replace the range feed's days that were landed with empty objects, keeping every line and its place."""
+    lines = null_empty_objects(zone.read_numbered(F.col("source") == RANGE))
+    lines = materialize(lines.selectExpr(*DAY, "line_no", "cleaned AS payload", "n_replaced"))
+    unclean = materialize(lines.where("n_replaced > 0").select(*DAY).distinct())
+    zone.land_ndjson(lookup_join(lines, unclean, DAY), ["line_no"])
+
+
 def finished_days(lake: Lake) -> StoredTable:
     """The durable record of which attempt finished which source and day."""
     return lake.table("finished_days", "source string, dt date, finished_in int")
@@ -73,7 +82,7 @@ class BackfillAttempt:
         """Finish all pending days, oldest first. An interruption loses the work of one step at most."""
         days = sorted(row.dt for row in self.pending().select("dt").distinct().collect())
         while days:
-            through = days[0] + timedelta(days=days_per_step - 1)
+            through = max(day for day in days if (day - days[0]).days < days_per_step)
             self.finish(self.fetch(through))
             days = [day for day in days if day > through]
 

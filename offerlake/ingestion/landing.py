@@ -1,5 +1,6 @@
 """Ingestion from end to end: fetch, audit, choose among reruns, and land."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.json_values import empty_objects_as_null
-from offerlake.ingestion.audit import AUDIT_SCHEMA, COMPLETE, VOIDED, audit_searches, keep_page_prefix
+from offerlake.ingestion.audit import AUDIT_SCHEMA, COMPLETE, CUT_SHORT, VOIDED, audit_searches, keep_page_prefix
 from offerlake.ingestion.scan import read_calls
 from offerlake.operators.pages import final_answers
 from offerlake.operators.versions import latest_per_key
@@ -19,6 +20,8 @@ from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, order_by_arrival
 from offerlake.sources.stored import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 # Searches that agree in these columns are reruns of one another.
 RERUN_KEY = (*DAY, "keyword")
 
@@ -48,6 +51,7 @@ class Fetched:
 
     calls: DataFrame
     audit: DataFrame
+    n_incomplete: int
 
 
 def audit_table(lake: Lake) -> KeyedTable:
@@ -58,7 +62,11 @@ def audit_table(lake: Lake) -> KeyedTable:
 def fetch(searches: DataFrame, feed: Feed, lake: Lake) -> Fetched:
     """Read and validate every page of the searches, and record how each search went."""
     calls = read_calls(searches, feed)
-    return Fetched(calls, audit_table(lake).append(audit_searches(searches, calls)))
+    audit = audit_table(lake).append(audit_searches(searches, calls))
+    voided, cut_short = audit.agg(*(F.count_if(F.col("verdict") == bad) for bad in (VOIDED, CUT_SHORT))).first()
+    if voided or cut_short:
+        logger.warning("%d searches were voided and %d cut short; see the table search_audit.", voided, cut_short)
+    return Fetched(calls, audit, voided + cut_short)
 
 
 def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
@@ -67,7 +75,7 @@ def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) ->
     A day that gets offers is replaced whole, so `fetched` must hold all keywords of its days. A day that gets none
     stays as it is. Lines are in the order of search, page and position, and repeated offers are kept.
     """
-    chosen = latest_per_key(_usable(fetched.audit, on_error), RERUN_KEY, ["run_at", "search_id"])
+    chosen = latest_per_key(_usable(fetched, on_error), RERUN_KEY, ["run_at", "search_id"])
     lake.raw.replace_partitions(lines_to_land(keep_page_prefix(final_answers(fetched.calls), chosen), PAGE_KEY))
     return chosen
 
@@ -104,9 +112,9 @@ def lines_to_land(pages: DataFrame, order: Sequence[str]) -> DataFrame:
     return lines.withColumn("payload", F.when(needs_cleaning, empty_objects_as_null(payload)).otherwise(payload))
 
 
-def _usable(audit: DataFrame, on_error: OnError) -> DataFrame:
+def _usable(fetched: Fetched, on_error: OnError) -> DataFrame:
     verdict = F.col("verdict")
-    if on_error is OnError.FAIL and (broken := audit.where(verdict != COMPLETE).count()):
-        raise IncompleteSearches(f"{broken} searches were not read in full; see the table search_audit.")
+    if on_error is OnError.FAIL and fetched.n_incomplete:
+        raise IncompleteSearches(f"{fetched.n_incomplete} searches were not read in full; see the table search_audit.")
     acceptable = verdict != VOIDED if on_error is OnError.TRUNCATE else verdict == COMPLETE
-    return audit.where(acceptable & (F.col("n_fetched") > 0))
+    return fetched.audit.where(acceptable & (F.col("n_fetched") > 0))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.ingestion import audit, backfill, daily, exports, landing, scan
-from offerlake.operators.documents import null_empty_objects, with_offer_ref
+from offerlake.operators.documents import with_offer_ref
 from offerlake.operators.pages import OK, final_answers
 from offerlake.plans import paging
 from offerlake.protocol import PAGED, RANGE
@@ -17,7 +17,7 @@ from offerlake.sources import raw_zone
 from offerlake.sources.feeds import Feed, RecordedFeed
 from offerlake.sources.http import HttpFeed
 from offerlake.sources.lake import Lake
-from offerlake.sources.tables import load_table, load_tables, spread
+from offerlake.sources.tables import load_table, load_tables
 from offerlake.workspace import materialize
 
 EXAMPLE_RUN_TIME = datetime(2024, 1, 16, 6)
@@ -137,14 +137,9 @@ def order_by_arrival(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def replace_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the range feed's valid lines again with empty objects made null, over the restored zone, and list it.
-
-    Days without such lines, and all days of the paged feed, stay as they were.
-    """
+    """Restore the raw zone, replace the range feed's days that still hold empty objects, and list the zone."""
     zone = restore_raw_zone(spark, data_dir, output_dir).raw
-    lines = spread(load_table(spark, data_dir, "raw_lines").where(F.col("source") == RANGE))
-    cleaned = null_empty_objects(lines).where(F.col("n_replaced").isNotNull())
-    zone.land_ndjson(materialize(cleaned.selectExpr("source", "dt", "line_id", "cleaned AS payload")), ["line_id"])
+    backfill.clean_landed_days(zone)
     return raw_zone.count_landed(zone.read())
 
 

@@ -1,10 +1,5 @@
 -- uses: null_empty_objects
-WITH relanded AS (
-    SELECT source, dt, cleaned AS payload
-    FROM raw_lines JOIN null_empty_objects USING (line_id)
-    WHERE source = 'range' AND n_replaced IS NOT NULL
-)
 SELECT source, dt, source || '/offres_' || dt || '.json' AS object_name, count(*) AS n_lines,
-       strlen(string_agg(payload, chr(10))) AS n_bytes
-FROM (FROM relanded UNION ALL SELECT source, dt, payload FROM raw_lines ANTI JOIN relanded USING (source, dt))
+       strlen(string_agg(if(source = 'range', cleaned, payload), chr(10))) AS n_bytes
+FROM raw_lines JOIN null_empty_objects USING (line_id)
 GROUP BY source, dt

@@ -26,8 +26,8 @@ NAME = "salary"
 # The most frequent tokens become features. So few allow the regression to be solved exactly from one pass.
 VOCABULARY = 600
 
-# Pay stated for the wrong period is off by orders of magnitude, so this share at either end is pulled in.
-OUTLIER_SHARE = 0.005
+# Pay stated for the wrong period is off by orders of magnitude, and is pulled in to this many standard deviations.
+OUTLIER_DEVIATIONS = 3
 
 
 def with_pay_tokens(offers: DataFrame, employers: DataFrame, towns: DataFrame) -> DataFrame:
@@ -70,18 +70,21 @@ def predict_salary(
         )
     )
     examples, others = rows.where("is_example"), rows.where("NOT is_example")
-    quantiles = examples.agg(F.percentile_approx("stated_pay", [OUTLIER_SHARE, 0.5, 1 - OUTLIER_SHARE])).first()[0]
-    if not quantiles:
+    log_pay = F.log("stated_pay")
+    mean, deviation, median = examples.agg(
+        F.avg(log_pay), F.stddev_pop(log_pay), F.percentile_approx("stated_pay", 0.5)
+    ).first()
+    if mean is None:
         return others.selectExpr("offer_id", "stated_pay", "double(NULL) AS predicted_pay")
-    low, median, high = quantiles
 
-    def plausible(pay: Column) -> Column:
-        return F.least(F.greatest(pay, F.lit(low)), F.lit(high))
+    def plausible(value: Column) -> Column:
+        reach = OUTLIER_DEVIATIONS * deviation
+        return F.least(F.greatest(value, F.lit(mean - reach)), F.lit(mean + reach))
 
-    model = train_regression(examples.withColumn("label", F.log(plausible(F.col("stated_pay")))))
+    model = train_regression(examples.withColumn("label", plausible(log_pay)))
 
     def predict() -> DataFrame:
-        pay = plausible(F.exp("prediction")).alias("predicted_pay")
+        pay = F.exp(plausible(F.col("prediction"))).alias("predicted_pay")
         predictions = materialize(model.transform(others).select("offer_id", "stated_pay", pay))
         guesses = (F.col("predicted_pay"), median)
         error, baseline_error = (F.avg(F.abs(F.col("stated_pay") - guess)) for guess in guesses)

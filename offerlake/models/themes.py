@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from offerlake.models.training import ALWAYS, frequent_tokens, save_model, text_tokens, vectorizer
+from offerlake.session import fan_out_partitions
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import small_table
 from offerlake.workspace import concurrently, materialize
@@ -40,9 +41,11 @@ def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> Dat
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
     encoding = [vectorizer(counts, "present"), weighting]
     vectors = materialize(PipelineModel(encoding).transform(rows).drop("tokens", "present"))
+    # The first centres are drawn by position, so a fixed order makes the themes independent of file sizes.
+    in_order = vectors.repartition(fan_out_partitions(lake.spark), "offer_id").sortWithinPartitions("offer_id")
     clusters = KMeans(
         k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=1, predictionCol="theme_no"
-    ).fit(vectors)
+    ).fit(in_order.select("features"))
     concurrently(
         lake.spark,
         lambda: save_model(lake, NAME, PipelineModel([*encoding, clusters])),

@@ -54,6 +54,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)
+    # Hot keys are told by their hashes, which agree only for equal types.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
@@ -70,18 +72,23 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by:
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     partitions = fan_out_partitions(rows.sparkSession)
-    return dealt.repartition(partitions, *salted_keys).join(copies, salted_keys).drop("_salt")
+    return dealt.repartition(partitions, *salted_keys).join(copies.hint("merge"), salted_keys).drop("_salt")
+
+
+def within_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key lies between the lowest and the highest in `wanted`, which lets a scan skip files."""
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
 
 
 def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, rows whose key is not in `wanted`, ahead of costly work and an exact join.
 
-    The range of the wanted keys lets the scan skip whole files. The keys themselves apply only if they fit a broadcast.
+    If the wanted keys are too many to broadcast, only rows outside their range are dropped.
     """
     wanted = wanted.select(key)
     if not fits_broadcast(wanted):
         # The estimate takes no account of filters, whereas a stored table has its true size.
         wanted = materialize(wanted.distinct())
-    low, high = wanted.agg(F.min(key), F.max(key)).first()
-    rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    rows = within_range(rows, wanted, key)
     return rows.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else rows

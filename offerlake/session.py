@@ -13,6 +13,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Offers compress tenfold and are costly to parse, so even a small shuffle is worth sharing among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    # A full page has over 100 KB, so the default batch of 4,096 rows could take half a gigabyte per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The streams drop no row for being late, so their state must live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -15,7 +15,7 @@ from offerlake.operators.pages import (
     offer_payloads,
     with_content,
 )
-from offerlake.operators.skew import lookup_join, skip_unwanted
+from offerlake.operators.skew import lookup_join, within_range
 from offerlake.plans.paging import PAGE_KEY, plan_searches
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, LINE_SCHEMA, JsonLines
@@ -41,16 +41,14 @@ class LandResponses(StreamJob):
         self.seen = lake.table("seen_responses", "response_id bigint, batch bigint")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = skip_unwanted(self.seen.read().where(F.col("batch") < batch_id), batch, "response_id")
-        new = distinct_calls(batch).join(earlier, "response_id", "left_anti")
         known = F.col("dt").isNotNull()
         columns = {
             "payloads": F.when(known, offer_payloads()),
             "body": F.when(~known, F.col("body")),
             "batch": F.lit(batch_id).cast("bigint"),
         }
-        calls = with_content(lookup_join(new, self.search_days, ["search_id"], "left"))
-        calls = materialize(calls.withColumns(columns).drop("document"))
+        calls = with_content(lookup_join(distinct_calls(batch), self.search_days, ["search_id"], "left"))
+        calls = self._not_seen_before(materialize(calls.withColumns(columns).drop("document")), batch_id)
         concurrently(
             self.lake.spark,
             lambda: self.lines.replace_partitions(lines_to_land(calls, ["batch", "response_id"])),
@@ -67,6 +65,11 @@ class LandResponses(StreamJob):
             F.count_if(F.col("payload") == "null").alias("n_null_lines"),
         )
 
+    def _not_seen_before(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        earlier = within_range(self.seen.read().where(F.col("batch") < batch_id), calls, "response_id")
+        repeats = materialize(earlier.join(calls, "response_id", "left_semi"))
+        return calls.join(repeats, "response_id", "left_anti")
+
 
 class SearchCompletion(StreamJob):
     """Tracks each search while its pages arrive in any order, as `complete`, `failed` or `waiting`.
@@ -96,7 +99,8 @@ class SearchCompletion(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.pages.append_batch(batch, batch_id)
-        touched = self.pages.read().join(arrived.select("search_id").distinct(), "search_id", "left_semi")
+        nearby = within_range(self.pages.read(), arrived, "search_id")
+        touched = nearby.join(arrived.select("search_id").distinct(), "search_id", "left_semi")
         self.progress.append_batch(search_progress(materialize(touched)), batch_id)
 
     def result(self) -> DataFrame:

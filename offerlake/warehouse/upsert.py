@@ -37,9 +37,8 @@ def merge_delivery(table: KeyedTable, versions: DataFrame, delivery: date) -> No
 def merge_monthly_deliveries(table: KeyedTable, versions: DataFrame) -> DataFrame:
     """Merge the versions received in each calendar month as one delivery, oldest first, and return the table."""
     received = F.col("received_at")
-    months = versions.select(month_start(received).alias("start")).distinct()
-    for month in sorted(months.withColumn("end", F.add_months("start", 1)).collect()):
+    for (month,) in sorted(versions.select(month_start(received)).distinct().collect()):
         # Plain bounds reach the scan, which then skips the files and row groups of other months.
-        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in month)
-        merge_delivery(table, versions.where((received >= start) & (received < end)), month.start)
+        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+        merge_delivery(table, versions.where((received >= start) & (received < end)), month)
     return table.read()
