@@ -1,8 +1,8 @@
--- uses: judged_calls, page_elements
+-- uses: classified_calls, page_elements
 WITH pages AS (
     SELECT search_id, count(*)::INT AS n_pages, sum(n_offers)::BIGINT AS n_offers, min(total) AS min_total,
            max(total) AS max_total
-    FROM judged_calls
+    FROM classified_calls
     WHERE is_answer AND outcome = 'ok'
     GROUP BY search_id
     HAVING count(*) >= 2

@@ -60,7 +60,7 @@ def with_content_range(responses: DataFrame) -> DataFrame:
 
 
 def classify_pages(responses: DataFrame) -> DataFrame:
-    """Judge every answer. Adds the parsed `document`, the columns of `with_content_range`, and:
+    """Classify every answer. Adds the parsed `document`, the columns of `with_content_range`, and:
 
     - `outcome`: `ok`; `http_error`; `empty` for a sound page without offers; `malformed` for a body that cannot be
       read or a first page without its counts; `headerless` for a later range page without a header.

@@ -7,7 +7,8 @@ class Folder:
     """A folder on HDFS, in an object store or on a mounted disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -18,8 +19,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._system.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # All paths cross from the JVM in one string, rather than in two calls each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def create(self) -> None:
         """Create the folder if it is missing."""

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from offerlake.session import apply_defaults
 from offerlake.sources.files import Folder
-from offerlake.sources.stored import no_rows
+from offerlake.sources.tables import small_table
 
 
 class PartitionedTable:
@@ -34,7 +34,7 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         """All rows as of now. A table that was never written is empty."""
         if not self.exists():
-            return no_rows(self.spark, self.schema)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.format(self.file_format).options(**self.options).schema(self.schema).load(self.root)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -55,10 +55,10 @@ class PartitionedTable:
         if reloaded:
             written = rows.select(*self.partition_by).distinct().collect()
             kept = {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in written}
-            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
             for partition in reloaded - kept:
                 self._writer(nothing).save(f"{self.root}/{partition}")
         return self.read()
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode("overwrite")

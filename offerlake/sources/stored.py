@@ -14,24 +14,25 @@ from pyspark.sql.types import StructType
 
 from offerlake.operators.versions import latest_per_key
 from offerlake.sources.files import Folder
+from offerlake.sources.tables import small_table
 from offerlake.workspace import materialize
 
-_WHOLE = "whole"
-_ADDED = "added"
-
-# After this many folders the next change rewrites the table, which bounds the cost of reading it.
-MAX_LIVE_FOLDERS = 32
+# This many folders of one generation are merged into one of the next. However long a stream runs, a table thus
+# has few folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 16
 
 
 class _Commit(NamedTuple):
-    number: int
-    kind: str
-    folder: str
+    """A folder that stands for the changes numbered `first` to `last`, and supersedes earlier folders for them."""
 
+    last: int
+    generation: int
+    first: int
+    tag: str
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table with the given schema."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    @property
+    def folder(self) -> str:
+        return f"{self.last:010d}-{self.generation}-{self.first}-{self.tag}"
 
 
 class StoredTable:
@@ -45,68 +46,70 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later changes do not affect the returned rows."""
-        commits = self._live_commits()
-        if commits:
-            return self._combine(self._scan(commits, self._file_schema()))
+        if commits := self._live_commits():
+            return self._combine(commits)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.root}")
-        return no_rows(self.spark, self.schema)
+        return small_table(self.spark, [], self.schema)
+
+    def live_folders(self) -> list[str]:
+        """The folders that make up the table. Its other folders can be expired once no job is using them."""
+        return self._paths(self._live_commits())
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        number = self._next_number(self._live_commits())
-        return self._commit(rows, number, _WHOLE)
+        return self._commit(rows, first=0, last=self._next_number())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        commits = self._live_commits()
-        return self._append(rows, self._next_number(commits), commits)
+        return self._append(rows, self._next_number())
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Like `append`, but exactly once per batch of a stream: a replayed batch changes nothing."""
-        commits = self._live_commits()
-        if batch_id >= self._next_number(commits):
-            return self._append(rows, batch_id, commits)
+        if batch_id >= self._next_number():
+            return self._append(rows, batch_id)
         # A stateful stream saves its state only when its batch is computed.
         return materialize(rows)
 
-    def _append(self, rows: DataFrame, number: int, commits: list[_Commit]) -> DataFrame:
-        added = self._commit(rows, number, _ADDED)
-        if len(commits) >= MAX_LIVE_FOLDERS:
-            self._commit(self.read(), number, _WHOLE)
+    def _append(self, rows: DataFrame, number: int) -> DataFrame:
+        added = self._commit(rows, first=number, last=number)
+        while due := self._due_for_merging():
+            self._commit(self._combine(due), due[0].first, number, due[0].generation + 1)
         return added
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
+    def _due_for_merging(self) -> list[_Commit]:
+        newest = self._live_commits()[-FOLDERS_PER_MERGE:]
+        return newest if len(newest) == FOLDERS_PER_MERGE and newest[0].generation == newest[-1].generation else []
+
+    def _commit(self, rows: DataFrame, first: int, last: int, generation: int = 0) -> DataFrame:
         if self.schema is not None:
             rows = rows.select(self.schema.fieldNames())
-        commit = _Commit(number, kind, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
-        self._prepare(rows, number).write.parquet(f"{self.root}/{commit.folder}")
+        commit = _Commit(last, generation, first, uuid.uuid4().hex)
+        [path] = self._paths([commit])
+        self._as_written(rows, commit).write.parquet(path)
         self._markers.touch(commit.folder)
-        return self._scan([commit], rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _live_commits(self) -> list[_Commit]:
         live: list[_Commit] = []
         for folder in self._markers.find("[0-9]*"):
-            number, kind, _ = folder.split("-")
-            live = [*([] if kind == _WHOLE else live), _Commit(int(number), kind, folder)]
+            *numbers, tag = folder.split("-")
+            commit = _Commit(*map(int, numbers), tag)
+            live = [*(earlier for earlier in live if earlier.last < commit.first), commit]
         return live
 
-    @staticmethod
-    def _next_number(commits: list[_Commit]) -> int:
-        return commits[-1].number + 1 if commits else 0
-
-    def _scan(self, commits: list[_Commit], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(f"{self.root}/{commit.folder}" for commit in commits))
+    def _next_number(self) -> int:
+        commits = self._live_commits()
+        return commits[-1].last + 1 if commits else 0
 
-    def _file_schema(self) -> StructType | None:
-        return self.schema
+    def _paths(self, commits: list[_Commit]) -> list[str]:
+        return [f"{self.root}/{commit.folder}" for commit in commits]
 
-    def _prepare(self, rows: DataFrame, number: int) -> DataFrame:
+    def _as_written(self, rows: DataFrame, commit: _Commit) -> DataFrame:
         return rows
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        return self.spark.read.load(self._paths(commits), format="parquet", schema=self.schema)
 
 
 class KeyedTable(StoredTable):
@@ -122,11 +125,10 @@ class KeyedTable(StoredTable):
         self.keys = keys
         self.order = order
 
-    def _file_schema(self) -> StructType:
-        return StructType([*self.schema]).add("_commit", "long")
-
-    def _prepare(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("_commit", F.lit(number).cast("bigint"))
+    def _as_written(self, rows: DataFrame, commit: _Commit) -> DataFrame:
+        return rows.withColumn("_commit", F.lit(commit.last).cast("bigint"))
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.order, "_commit"]).drop("_commit")
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        schema = StructType([*self.schema]).add("_commit", "long")
+        written = self.spark.read.schema(schema).parquet(*self._paths(commits))
+        return latest_per_key(written, self.keys, [*self.order, "_commit"]).drop("_commit")

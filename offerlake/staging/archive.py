@@ -18,8 +18,9 @@ def compact_raw_zone(lake: Lake) -> DataFrame:
     """
     lines = lake.raw.read().withColumn("month_start", month_start(F.col("dt")))
     archive = lake.partitioned_table("archive", "dt date, payload string, source string, month_start date", MONTH)
-    # Removing repeats shuffles by payload, so even the largest month is written by all tasks.
-    archive.replace_partitions(lines.where(~is_blank(F.col("payload"))).distinct().sortWithinPartitions(*MONTH, "dt"))
+    kept = lines.where(~is_blank(F.col("payload"))).distinct()
+    # Rebalancing gives a small month one file, and splits a large one among tasks.
+    archive.replace_partitions(kept.hint("rebalance", *MONTH).sortWithinPartitions(*MONTH, "dt"))
     read = lines.groupBy(*MONTH).agg(F.count_distinct("dt").cast("int").alias("n_days"), F.count("*").alias("lines_in"))
     written = (
         archive.read()

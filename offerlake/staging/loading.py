@@ -15,7 +15,7 @@ from offerlake.functions.json_values import as_number, integer_at, string_at, st
 from offerlake.functions.text import trimmed
 from offerlake.protocol import PAGED, RANGE
 from offerlake.sources.lake import Lake
-from offerlake.staging.validation import judge_lines, loadable_lines, quarantine_table
+from offerlake.staging.validation import validate_lines, loadable_lines, quarantine_table
 from offerlake.workspace import concurrently, materialize
 
 LIST_SEPARATOR = "|"
@@ -88,14 +88,14 @@ def load_offers(lake: Lake, staging: StagingTable) -> DataFrame:
     days = [day for day in lake.raw.partitions() if day.startswith(f"source={staging.source}/")]
     fields = staging.fields(F.col("document"))
     accepted = F.col("reason").isNull()
-    lines = judge_lines(lake.raw.read().where(F.col("source") == staging.source))
+    lines = validate_lines(lake.raw.read().where(F.col("source") == staging.source))
     typed = lines.withColumns({**fields, "payload": F.when(~accepted, F.col("payload"))})
-    judged = materialize(typed.drop("document"))
+    checked = materialize(typed.drop("document"))
     table = lake.partitioned_table(f"{staging.source}_offers", staging.schema, ["dt"])
     offers, _ = concurrently(
         lake.spark,
-        lambda: table.reload_partitions(judged.where(accepted), [day.partition("/")[2] for day in days]),
-        lambda: quarantine_table(lake).reload_partitions(judged.where(~accepted), days),
+        lambda: table.reload_partitions(checked.where(accepted), [day.partition("/")[2] for day in days]),
+        lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), days),
     )
     return offers.select("dt", "offer_ref", *fields)
 

@@ -16,7 +16,7 @@ class UnreconciledLines(RuntimeError):
     """The accepted and the rejected lines of some day do not add up to its input."""
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed `document`, its id `offer_ref`, and the `reason` why the line cannot be loaded, if any."""
     offer_id = value_at(F.col("document"), "$.id")
     reason = (
@@ -32,7 +32,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def loadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects with a non-empty string id, with their `document` and `offer_ref`."""
-    return judge_lines(lines).where(F.col("offer_ref") != "").drop("reason")
+    return validate_lines(lines).where(F.col("offer_ref") != "").drop("reason")
 
 
 def quarantine_table(lake: Lake) -> PartitionedTable:
@@ -47,12 +47,12 @@ def quarantine_raw_lines(lake: Lake) -> DataFrame:
     """
     days = lake.raw.partitions()
     lines = lake.raw.read()
-    judged = materialize(judge_lines(lines).select(*DAY, "reason", "payload"))
+    checked = materialize(validate_lines(lines).select(*DAY, "reason", "payload"))
     accepted = F.col("reason").isNull()
     clean, quarantine = concurrently(
         lake.spark,
-        lambda: lake.zone("clean").reload_partitions(judged.where(accepted), days),
-        lambda: quarantine_table(lake).reload_partitions(judged.where(~accepted), days),
+        lambda: lake.zone("clean").reload_partitions(checked.where(accepted), days),
+        lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), days),
     )
     written = clean.select(*DAY).union(quarantine.select(*DAY))
     balance = lines.select(*DAY, F.lit(1).alias("lines")).union(written.withColumn("lines", F.lit(-1)))

@@ -74,7 +74,7 @@ class LandResponses(StreamJob):
 class SearchCompletion(StreamJob):
     """Tracks each search while its pages arrive in any order, as `complete`, `failed` or `waiting`.
 
-    A small table holds the outcome of every page. After each batch, the searches that it touched are judged again
+    A small table holds the outcome of every page. After each batch, the searches that it touched are assessed again
     from that table, so no search has to fit into one entry of the stream's state.
     """
 
@@ -109,7 +109,7 @@ class SearchCompletion(StreamJob):
 
 
 def search_progress(pages: DataFrame) -> DataFrame:
-    """Judge searches from the last answers to their pages. Pages that the first one does not call for are ignored."""
+    """Assess searches from the last answers to their pages. Pages that the first one does not call for are ignored."""
     plans = pages.where("page_no = 0").select("search_id", "last_page")
     planned = lookup_join(pages.drop("last_page"), plans, ["search_id"], "left").fillna(0, ["last_page"])
     expected = F.col("page_no").between(0, F.col("last_page"))

@@ -31,17 +31,17 @@ def offer_quality_checks(offers: DataFrame, employers: DataFrame, towns: DataFra
     """Publish the failing offers of each test as `quality_failures`, and count them per source and test."""
     checks = row_checks()
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    judged = materialize(
+    checked = materialize(
         offers.select("source", "offer_id", "employer_id", office_towns().alias("towns"), failed.alias("failed"))
     )
-    offices = judged.select("source", "offer_id", F.explode("towns").alias("town_code"))
+    offices = checked.select("source", "offer_id", F.explode("towns").alias("town_code"))
     failures = lake.table("quality_failures").publish(
-        judged.select("source", "offer_id", F.explode("failed").alias("check_name"))
-        .union(_dangling(judged, employers, "employer_id", EMPLOYER_UNKNOWN))
+        checked.select("source", "offer_id", F.explode("failed").alias("check_name"))
+        .union(_dangling(checked, employers, "employer_id", EMPLOYER_UNKNOWN))
         .union(_dangling(offices, towns, "town_code", TOWN_UNKNOWN).distinct())
     )
     names = F.lit([*checks, EMPLOYER_UNKNOWN, TOWN_UNKNOWN])
-    tested = judged.groupBy("source").agg(F.count("*").alias("n_offers")).withColumn("check_name", F.explode(names))
+    tested = checked.groupBy("source").agg(F.count("*").alias("n_offers")).withColumn("check_name", F.explode(names))
     counts = failures.groupBy("source", "check_name").agg(F.count("*").alias("n_failed"))
     return tested.join(counts, ["source", "check_name"], "left").fillna(0, ["n_failed"])
 

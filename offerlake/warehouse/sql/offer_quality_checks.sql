@@ -1,5 +1,5 @@
 -- uses: current_offers
-WITH judged AS (
+WITH checked AS (
     SELECT source,
            coalesce(trim(title, ' '), '') = '' AS title_missing,
            created_at IS NULL AS created_missing,
@@ -15,5 +15,5 @@ WITH judged AS (
     FROM current_offers
 )
 SELECT source, check_name, count(*) AS n_offers, count(*) FILTER (failed) AS n_failed
-FROM judged UNPIVOT INCLUDE NULLS (failed FOR check_name IN (COLUMNS(* EXCLUDE source)))
+FROM checked UNPIVOT INCLUDE NULLS (failed FOR check_name IN (COLUMNS(* EXCLUDE source)))
 GROUP BY ALL

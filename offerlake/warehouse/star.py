@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.dates import month_start, week_start
@@ -45,7 +45,7 @@ class Dimension:
         keys = members.select(self.natural_key, self._member_key().alias(self.key))
         return lookup_join(facts, keys, [self.natural_key], "left").fillna(UNKNOWN, self.key).drop(self.natural_key)
 
-    def _member_key(self):
+    def _member_key(self) -> Column:
         return F.concat(F.lit(f"{self.name}:"), F.col(self.natural_key).cast("string"))
 
 

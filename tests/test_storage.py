@@ -55,15 +55,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     assert (before.count(), table.read().count()) == (3, 5)
 
 
-def test_upserts_survive_replays_and_rewrites(spark, lake, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LIVE_FOLDERS", 2)
+def test_upserts_survive_replays_and_merges(spark, lake, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
     table = lake.keyed_table("values", "key int, version int, value string", ["key"], order=["version"])
-    batches = [[(1, 5, "kept"), (2, 1, "old")], [(1, 4, "late")], [(2, 2, None)], [(3, 1, "new")]]
+    batches = [[(1, 5, "kept"), (2, 1, "old")], [(1, 4, "late")], [(2, 2, None)], [(3, 1, "tie")], [(3, 1, "new")]]
     for batch_id, rows in enumerate(batches):
         table.append_batch(small_table(spark, rows, table.schema), batch_id)
         table.append_batch(small_table(spark, [(9, 9, "replayed")], table.schema), batch_id)
     assert sorted(table.read().collect()) == [(1, 5, "kept"), (2, 2, None), (3, 1, "new")]
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert len(table.live_folders()) == 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
