@@ -23,10 +23,13 @@ MAX_GAP_MICROS = 7 * SECONDS_PER_DAY * MICROS_PER_SECOND
 MAX_SUBSET_TOWNS = 5
 
 _JOB = ["employer_id", "title"]
+_POST = [*_JOB, "offer_id", "source", "created"]
+_WEEK = f"(created - pmod(created, {MAX_GAP_MICROS})) DIV {MAX_GAP_MICROS}"
 _COMPARABLE = "employer_id IS NOT NULL AND created IS NOT NULL AND title != ''"
 
 # The events of a timeline, in their order at equal times: a week around a paged offer includes both its ends.
 _WEEK_BEFORE, _PAGED_OFFER, _RANGE_OFFER, _WEEK_AFTER = range(4)
+_DIRECTION = f"CASE event WHEN {_WEEK_BEFORE} THEN -1 WHEN {_WEEK_AFTER} THEN 1 ELSE 0 END"
 
 
 def match_cross_source_offers(offers: DataFrame) -> DataFrame:
@@ -51,13 +54,12 @@ def match_cross_source_offers(offers: DataFrame) -> DataFrame:
         f"if({side} IS NULL, NULL, named_struct('gap', abs({side}.at - at), 'offer_id', {side}.offer_id))"
         for side in ("before", "after")
     )
-    direction = f"CASE event WHEN {_WEEK_AFTER} THEN 1 WHEN {_WEEK_BEFORE} THEN -1 END"
     matches = (
         timelines.rows.where(~is_range)
         .groupBy(F.col("offer_id").alias("paged_offer_id"))
         .agg(
             F.expr(f"min(if(event = {_PAGED_OFFER}, least({', '.join(neighbours)}), NULL)).offer_id AS range_offer_id"),
-            F.expr(f"sum(sign * {direction} * n_before) AS n_candidates"),
+            F.expr(f"sum(sign * {_DIRECTION} * n_before) AS n_candidates"),
         )
     )
     return matches.where("n_candidates > 0")
@@ -90,34 +92,33 @@ def _posts(offers: DataFrame) -> DataFrame:
 def _timeline_events(posts: DataFrame) -> DataFrame:
     """Put the offers on timelines, such that each alike pair meets on timelines whose `sign` adds up to one.
 
-    There is a timeline for each subset of towns, with the sign that inclusion and exclusion give it. Where either
-    offer has too many towns for that, the paged one joins the timeline of the range offer's whole set of towns.
+    There is a timeline for each subset of towns, with the sign that inclusion and exclusion give it. A range offer is
+    one event on it, and a paged offer three: itself and both ends of the fortnight around it.
     """
-    columns = [*_JOB, "offer_id", "source", "created"]
-    by_subset = with_subsets(posts, "towns", MAX_SUBSET_TOWNS).selectExpr(
-        *columns, "subset", "if(subset_size & 1 = 1, 1, -1) AS sign"
+    sign = "if(subset_size & 1 = 1, 1, -1) AS sign"
+    by_subset = with_subsets(posts, "towns", MAX_SUBSET_TOWNS).selectExpr(*_POST, "subset", sign)
+    events = F.when(F.col("source") == RANGE, F.lit([_RANGE_OFFER])).otherwise(
+        F.lit([_WEEK_BEFORE, _PAGED_OFFER, _WEEK_AFTER])
     )
+    placed = by_subset.union(_by_whole_set(posts)).withColumn("event", F.explode(events))
+    return placed.withColumn("at", F.expr(f"created + {_DIRECTION} * {MAX_GAP_MICROS}")).drop("source", "created")
+
+
+def _by_whole_set(posts: DataFrame) -> DataFrame:
+    """Where either offer has too many towns for subsets, they meet on the timeline of the range offer's whole set."""
     paged, ranged = (posts.where(F.col("source") == source) for source in (PAGED, RANGE))
-    town_sets = ranged.selectExpr(*_JOB, "towns AS range_towns").distinct()
+    weeks_around = f"explode(array({_WEEK} - 1, {_WEEK}, {_WEEK} + 1)) AS week"
+    town_sets = ranged.selectExpr(*_JOB, "towns AS range_towns", weeks_around).distinct()
     visitors = join_wide(
-        paged.withColumn("town", F.explode("towns")),
+        paged.selectExpr("*", f"{_WEEK} AS week", "explode(towns) AS town"),
         town_sets.withColumn("town", F.explode("range_towns")),
-        [*_JOB, "town"],
+        [*_JOB, "town", "week"],
         F.size("towns") > MAX_SUBSET_TOWNS,
         F.size("range_towns") > MAX_SUBSET_TOWNS,
     ).where("town = array_min(array_intersect(towns, range_towns))")
+    placed = visitors.select(*_POST, "range_towns").union(ranged.select(*_POST, "towns"))
     # A subset's key starts with a number, and so never equals the JSON array that stands for a whole set.
-    by_whole_set = (
-        visitors.select(*columns, "range_towns")
-        .union(ranged.select(*columns, "towns"))
-        .selectExpr(*columns, "binary(to_json(range_towns)) AS subset", "1 AS sign")
-    )
-    events = (
-        f"explode(if(source = '{RANGE}', array({_RANGE_OFFER}), array({_WEEK_BEFORE}, {_PAGED_OFFER}, {_WEEK_AFTER})))"
-    )
-    shift = f"CASE event WHEN {_WEEK_BEFORE} THEN -{MAX_GAP_MICROS} WHEN {_WEEK_AFTER} THEN {MAX_GAP_MICROS} ELSE 0 END"
-    placed = by_subset.union(by_whole_set).withColumn("event", F.expr(events))
-    return placed.selectExpr(*_JOB, "subset", f"created + {shift} AS at", "event", "offer_id", "sign")
+    return placed.selectExpr(*_POST, "binary(to_json(range_towns)) AS subset", "1 AS sign")
 
 
 def _run_members(posts: DataFrame) -> DataFrame:
@@ -127,9 +128,7 @@ def _run_members(posts: DataFrame) -> DataFrame:
     last offer of one and the first of the next do. So only weeks are put in order, never offers.
     """
     place = [*_JOB, "town"]
-    visits = posts.selectExpr(
-        *_JOB, "offer_id", "created", f"created - pmod(created, {MAX_GAP_MICROS}) AS week", "explode(towns) AS town"
-    )
+    visits = posts.selectExpr(*_POST, f"{_WEEK} AS week", "explode(towns) AS town")
     weeks = visits.groupBy(*place, "week").agg(
         F.min("created").alias("first"),
         F.max("created").alias("last"),

@@ -21,7 +21,7 @@ MAX_SUBSET_SKILLS = 8
 _BAND_DEGREES = 0.25
 
 _AREA = ["town_code", "radius_km"]
-_CANDIDATE = ("seeker_id", "offer_id", "created_at", "distance_km", "shared / (size(own) + n_skills - shared) AS score")
+_CANDIDATE = ("seeker_id", "offer_id", "created_at", "distance_km", "shared / (n_own + n_skills - shared) AS score")
 
 
 def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, top: int = 10) -> DataFrame:
@@ -36,6 +36,7 @@ def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, to
     posts = offers.select("offer_id", "created_at", office_towns().alias("towns"), skills)
     reach = towns_in_reach(profiles.select(_AREA).distinct(), towns)
     profiles, posts, reach = materialize_all(profiles, posts, reach)
+    profiles = profiles.withColumn("n_own", F.size("own"))
     candidates = _by_subset(profiles, posts, reach, top)
     widths = profiles.select(F.size("own").alias("width")).union(posts.select(F.size("skills")))
     if not widths.where(F.col("width") > MAX_SUBSET_SKILLS).isEmpty():
@@ -98,15 +99,13 @@ def _by_subset(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int
 
 def _by_single_skill(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:
     """The pairs in which one side has too many skills for subsets. Of equal offers in a town, `top` are enough."""
-    visits = salted_join(profiles, reach, _AREA, ["seeker_id"])
+    owned = salted_join(profiles, reach, _AREA, ["seeker_id"]).selectExpr(
+        "seeker_id", "n_own", "town", "distance_km", "explode(own) AS skill"
+    )
     placed = posts.withColumn("town", F.explode("towns"))
-    distinct = top_per_key(placed, ["town", "skills"], newest_first(), top).drop("towns", "rank_no")
-    pairs = join_wide(
-        visits.withColumn("skill", F.explode("own")),
-        distinct.withColumn("skill", F.explode("skills")),
-        ["town", "skill"],
-        F.size("own") > MAX_SUBSET_SKILLS,
-        F.size("skills") > MAX_SUBSET_SKILLS,
+    asked = top_per_key(placed, ["town", "skills"], newest_first(), top).selectExpr(
+        "offer_id", "created_at", "size(skills) AS n_skills", "town", "explode(skills) AS skill"
     )
-    counted = pairs.withColumns({"shared": F.size(F.array_intersect("own", "skills")), "n_skills": F.size("skills")})
-    return counted.selectExpr(*_CANDIDATE)
+    wide = (F.col(size) > MAX_SUBSET_SKILLS for size in ("n_own", "n_skills"))
+    shared = join_wide(owned, asked, ["town", "skill"], *wide).drop("skill")
+    return shared.groupBy(shared.columns).agg(F.count("*").alias("shared")).selectExpr(*_CANDIDATE)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import skill_set
+from offerlake.operators.documents import with_computed
 from offerlake.operators.skew import lookup_join
 from offerlake.operators.subsets import join_wide, with_subsets
 from offerlake.operators.versions import top_per_key
@@ -29,7 +30,7 @@ def similar_offers(offers: DataFrame, top: int = 5, min_jaccard: float = 0.6) ->
     skilled = materialize(offers.select("offer_id", "employer_id", skills)).withColumn("n_skills", F.size("skills"))
     candidates = _by_subset(spread(skilled), top, min_jaccard)
     if not skilled.where(F.col("n_skills") > MAX_SUBSET_SKILLS).isEmpty():
-        candidates = candidates.union(_by_rare_skill(skilled, top, min_jaccard))
+        candidates = candidates.union(_by_whole_set(skilled, top, min_jaccard))
     eligible = candidates.where(
         f"jaccard >= {min_jaccard}D AND offer_id != other_id AND (employer_id = other_employer_id) IS NOT TRUE"
     )
@@ -47,32 +48,38 @@ def _by_subset(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
     return met.withColumn("jaccard", F.expr("subset_size / (n_skills + n_other - subset_size)")).select(*_CANDIDATE)
 
 
-def _by_rare_skill(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
-    """The pairs in which an offer has too many skills for subsets.
+def _by_whole_set(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
+    """The pairs in which an offer has too many skills for subsets. Offers with equal skills are taken as one."""
+    large = skilled.where(F.col("n_skills") >= min_jaccard * MAX_SUBSET_SKILLS)
+    sets = _leaders(large.selectExpr("skills", *_AS_OTHER), "skills", ["other_id"], top)
+    sets = materialize(sets.withColumn("set_id", F.array_min("leaders.other_id")))
+    members = sets.selectExpr("set_id AS other_set_id", "leaders")
+    suggestions = lookup_join(_alike_sets(sets, min_jaccard), members, ["other_set_id"])
+    suggestions = suggestions.select("set_id", "jaccard", F.inline("leaders"))
+    leaders = _leaders(suggestions, "set_id", [F.desc("jaccard"), "other_id"], top)
+    leaders = materialize(leaders.join(sets.drop("leaders"), "set_id"))
+    return lookup_join(large, leaders, ["skills"]).select("*", F.inline("leaders")).select(*_CANDIDATE)
+
+
+def _alike_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs of skill sets, one of them wide, that are alike enough, with their `jaccard`.
 
-    Offers with equal skills are taken as one. Two sets can only be alike enough if they share one of their rarest
-    few skills, so only those are joined on (prefix filtering; Bayardo et al., 2007).
+    Such sets share one of their rarest few skills, so only those are joined on (prefix filtering; Bayardo et al.,
+    "Scaling Up All Pairs Similarity Search", 2007).
     """
-    large = skilled.where(F.col("n_skills") >= min_jaccard * MAX_SUBSET_SKILLS)
-    others = large.selectExpr("skills", *_AS_OTHER)
-    sets = materialize(_leaders(others, "skills", ["other_id"], top))
-    uses = sets.select("skills", F.explode("skills").alias("skill"))
-    rarity = F.row_number().over(Window.partitionBy("skills").orderBy("count", "skill"))
+    uses = sets.selectExpr("set_id", "size(skills) AS n", "explode(skills) AS skill")
+    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "skill"))
     ranked = lookup_join(uses, uses.groupBy("skill").count(), ["skill"]).withColumn("rarity", rarity)
-    # An offer whose first shared skill comes after these cannot share enough.
-    still_possible = (F.size("skills") - F.col("rarity") + 1) / F.size("skills") >= min_jaccard
-    rarest = materialize(ranked.where(still_possible).select("skills", "skill"))
-    wide = [F.size(side) > MAX_SUBSET_SKILLS for side in ("skills", "other_skills")]
-    pairs = join_wide(rarest, rarest.toDF("other_skills", "skill"), ["skill"], *wide).selectExpr(
-        "skills",
-        "other_skills",
-        "size(array_intersect(skills, other_skills)) / size(array_union(skills, other_skills)) AS jaccard",
-    )
-    alike = pairs.where(F.col("jaccard") >= min_jaccard).distinct()
-    met = lookup_join(alike, sets.toDF("other_skills", "leaders"), ["other_skills"])
-    suggestions = met.select("skills", "jaccard", F.inline("leaders"))
-    leaders = _leaders(suggestions, "skills", [F.desc("jaccard"), "other_id"], top)
-    return lookup_join(large, materialize(leaders), ["skills"]).select("*", F.inline("leaders")).select(*_CANDIDATE)
+    rarest = materialize(ranked.where(f"(n - rarity + 1) / n >= {min_jaccard}D").select(uses.columns))
+    wide = (F.col(size) > MAX_SUBSET_SKILLS for size in ("n", "other_n"))
+    pairs = join_wide(spread(rarest), rarest.toDF("other_set_id", "other_n", "skill"), ["skill"], *wide)
+    pairs = pairs.where(f"least(n, other_n) / greatest(n, other_n) >= {min_jaccard}D").drop("skill").distinct()
+    for side in ("", "other_"):
+        skills = sets.select("set_id", "skills").toDF(f"{side}set_id", f"{side}skills")
+        pairs = lookup_join(pairs, skills, [f"{side}set_id"])
+    compared = with_computed(pairs, "shared", F.size(F.array_intersect("skills", "other_skills")))
+    scored = compared.selectExpr("set_id", "other_set_id", "shared / (n + other_n - shared) AS jaccard")
+    return scored.where(F.col("jaccard") >= min_jaccard)
 
 
 def _leaders(others: DataFrame, key: str, order: Sequence[str | Column], top: int) -> DataFrame:

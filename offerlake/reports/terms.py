@@ -10,6 +10,9 @@ from offerlake.operators.filters import SEARCHED_TEXTS
 from offerlake.operators.skew import fits_broadcast, salted_join
 from offerlake.protocol import DEFAULT_COUNTRY, PAGED, PAGED_PAGE_SIZE, RANGE, RANGE_PAGE_SIZE
 
+# Beyond this many words, dropping a text's repeated words costs less than following up each of them.
+_LONG_TEXT = 200
+
 
 def find_terms(offers: DataFrame, terms: DataFrame) -> DataFrame:
     """One row for each offer and `term` that it mentions as a whole word, with `in_title` and `in_description`.
@@ -20,16 +23,14 @@ def find_terms(offers: DataFrame, terms: DataFrame) -> DataFrame:
     anchors = _anchors(terms)
     others = [name for name in offers.columns if name not in SEARCHED_TEXTS]
     texts = offers.selectExpr(*others, "stack(2, true, title, false, description) AS (is_title, text)")
-    postings = texts.withColumn("word", F.explode(F.array_append(words(F.col("text")), "")))
+    split = texts.withColumn("words", F.array_append(words(F.col("text")), ""))
+    postings = split.selectExpr("*", f"explode(if(size(words) > {_LONG_TEXT}, array_distinct(words), words)) AS word")
     if fits_broadcast(anchors):
         hits = postings.join(F.broadcast(anchors), "word")
     else:
         place = ["offer_id", "is_title"]
-        hits = salted_join(postings.select(*place, "word"), anchors, ["word"], place).distinct().join(texts, place)
-    # A word that a long text repeats must not have that text searched again each time.
-    to_search = "if(pattern IS NULL, NULL, text) AS text"
-    candidates = hits.selectExpr(*others, "term", "pattern", "is_title", to_search).distinct()
-    found = candidates.groupBy(*others, "term").agg(
+        hits = salted_join(postings.select(*place, "word"), anchors, ["word"], place).join(texts, place)
+    found = hits.groupBy(*others, "term").agg(
         F.expr("bool_or(is_title AND (pattern IS NULL OR text RLIKE pattern)) AS in_title"),
         F.expr("bool_or(NOT is_title AND (pattern IS NULL OR text RLIKE pattern)) AS in_description"),
     )

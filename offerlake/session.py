@@ -22,12 +22,14 @@ JOB_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's defaults for these suit a cluster. On a single machine, one task per core is much faster.
+TASK_COUNT_OPTIONS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the options that the jobs rely on, leaving alone any that the cluster or the user has set."""
-    # The default is one listing task per folder, and the zone has a folder for every source and day.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
-    for key, value in (JOB_DEFAULTS | listing).items():
+    local = dict.fromkeys(TASK_COUNT_OPTIONS, str(cores(spark))) if is_single_machine(spark) else {}
+    for key, value in (JOB_DEFAULTS | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -50,6 +52,11 @@ def ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

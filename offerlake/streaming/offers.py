@@ -1,12 +1,11 @@
 """Continuous jobs on the streams of raw lines and of offer versions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.dates import epoch_day
 from offerlake.functions.offers import office_towns
 from offerlake.functions.text import skill_set
-from offerlake.operators.documents import with_computed
 from offerlake.operators.filters import filter_keyword, filter_office_country
 from offerlake.operators.skew import salted_join
 from offerlake.operators.versions import VERSION_ORDER, current_offers
@@ -18,6 +17,11 @@ from offerlake.staging.validation import loadable_lines
 from offerlake.streaming.job import StreamJob, added_to, first_sightings
 from offerlake.workspace import materialize
 
+# Rows with more skills than this have too many pairs of them. They meet everyone in their towns under these keys.
+MAX_PAIRED_SKILLS = 12
+_WIDE_OFFER = "wide offer"
+_WIDE_SEEKER = "wide seeker"
+
 
 class NewOffers(StreamJob):
     """Watches the raw zone, whose days arrive in order, and appends each offer to `new_offers` on first sight."""
@@ -92,17 +96,22 @@ class SeekerDigests(StreamJob):
 
     def __init__(self, lake: Lake, seekers: DataFrame):
         super().__init__(lake)
-        self.interests = materialize(_by_skill_pair(seekers.select("seeker_id", "town_code", "skills").dropna()))
+        profiles = seekers.select("seeker_id", "town_code", skill_set(F.col("skills")).alias("own")).dropna()
+        keys = _match_keys("own", narrow=[_WIDE_OFFER], wide=[_WIDE_OFFER, _WIDE_SEEKER])
+        self.interests = materialize(profiles.withColumn("key", F.explode(keys)))
         self.announcements = lake.keyed_table(
             "announcements", "seeker_id bigint, offer_id bigint, dt date", ["seeker_id", "offer_id"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day = F.col("received_at").cast("date").alias("dt")
-        versions = _by_skill_pair(stream.select("offer_id", day, office_towns().alias("towns"), "skills"))
-        placed = versions.withColumn("town_code", F.explode("towns")).drop("towns")
-        # With the town and two skills as the key, every joined row is a match.
-        suiting = salted_join(placed, self.interests, ["town_code", "skill_a", "skill_b"], ["offer_id"])
+        asked = skill_set(F.col("skills")).alias("asked")
+        versions = stream.select("offer_id", day, asked, office_towns().alias("towns"))
+        keyed = versions.withColumn("key", F.explode(_match_keys("asked", narrow=[_WIDE_SEEKER], wide=[_WIDE_OFFER])))
+        placed = keyed.withColumn("town_code", F.explode("towns")).drop("towns")
+        # Under a town and two skills every joined row is a match, however common one of the skills is.
+        met = salted_join(placed, self.interests, ["town_code", "key"], ["offer_id"])
+        suiting = met.where("size(key) = 2 OR size(array_intersect(own, asked)) >= 2")
         return first_sightings(suiting, ["seeker_id", "offer_id"], "dt", revise=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -114,9 +123,8 @@ class SeekerDigests(StreamJob):
         return digests.agg(F.count("*").alias("n_offers"), F.min("offer_id").alias("first_offer_id"))
 
 
-def _by_skill_pair(rows: DataFrame) -> DataFrame:
-    """Replace each row's `skills` by one row for every two of them."""
-    others = [name for name in rows.columns if name != "skills"]
-    tidy = with_computed(rows, "tidy", skill_set(F.col("skills")))
-    firsts = tidy.selectExpr("*", "posexplode(tidy) AS (at, skill_a)")
-    return firsts.selectExpr(*others, "skill_a", "explode(slice(tidy, at + 2, size(tidy))) AS skill_b")
+def _match_keys(skills: str, narrow: list[str], wide: list[str]) -> Column:
+    """Every two of a row's sorted skills and the keys `narrow`; or, if it has too many skills, the keys `wide`."""
+    pairs = f"flatten(transform({skills}, (a, at) -> transform(slice({skills}, 1, at), b -> array(b, a))))"
+    for_narrow, for_wide = (F.lit([[key] for key in keys]) for keys in (narrow, wide))
+    return F.when(F.size(skills) > MAX_PAIRED_SKILLS, for_wide).otherwise(F.concat(F.expr(pairs), for_narrow))
