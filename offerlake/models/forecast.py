@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import or_unknown
 from offerlake.models.training import report_scores
-from offerlake.operators.days import fill_calendar
 from offerlake.sources.lake import Lake
 from offerlake.workspace import materialize
 
@@ -66,9 +65,10 @@ def _daily_counts(offers: DataFrame, employers: DataFrame) -> DataFrame:
 
 
 def _market_by_weekday(history: DataFrame, history_until: date) -> DataFrame:
-    end = F.lit(history_until)
-    # Rows of zero on the last day make the calendar run up to it.
-    closed = history.select("dt", "n_offers").union(history.select(end, F.lit(0)))
-    market = closed.groupBy(F.lit("all").alias("market"), "dt").agg(F.sum("n_offers").alias("n_offers"))
-    recent = fill_calendar(market, ["market"], ["n_offers"]).where(F.datediff(end, "dt") < 7 * RECENT_WEEKS)
-    return recent.groupBy(F.weekday("dt").alias("weekday")).agg(F.median("n_offers").alias("n_market"))
+    """The median count of all sectors together on each weekday of the recent weeks, days without offers included."""
+    oldest = 7 * RECENT_WEEKS - 1
+    zeros = history.agg(F.max("age").alias("age")).selectExpr(f"explode(sequence(0, least(age, {oldest})))", "0")
+    recent = history.where(F.col("age") <= oldest).select("age", "n_offers").union(zeros)
+    days = recent.groupBy("age").agg(F.sum("n_offers").alias("n_offers"))
+    weekday = F.weekday(F.date_sub(F.lit(history_until), "age")).alias("weekday")
+    return days.groupBy(weekday).agg(F.median("n_offers").alias("n_market"))

@@ -26,6 +26,9 @@ NAME = "salary"
 # The most frequent tokens become features. So few allow the regression to be solved exactly from one pass.
 VOCABULARY = 600
 
+# A token's effect is shrunk as if this many more offers had shown it to have none.
+RIDGE = 5.0
+
 # Pay stated for the wrong period is off by orders of magnitude, and is pulled in to this many standard deviations.
 OUTLIER_DEVIATIONS = 3
 
@@ -51,7 +54,7 @@ def with_pay_tokens(offers: DataFrame, employers: DataFrame, towns: DataFrame) -
 def train_regression(examples: DataFrame) -> PipelineModel:
     """Fit a ridge regression from `tokens` to `label`."""
     counting = vectorizer(frequent_tokens(examples, VOCABULARY))
-    regression = LinearRegression(solver="normal", regParam=0.001, standardization=False)
+    regression = LinearRegression(solver="normal", regParam=RIDGE / examples.count(), standardization=False)
     return Pipeline(stages=[counting, regression]).fit(examples)
 
 

@@ -53,7 +53,8 @@ def feed_outages(responses: DataFrame, min_calls: int = 4) -> DataFrame:
     failed = F.col("failed")
     calls = responses.select("source", *order, "search_id", call_failed().alias("failed")).distinct()
     # A run and the success that ends it have the same number of successes before them.
-    runs = OrderedGroups.of(calls, ["source"], order).fold(earlier={"run": total((~failed).cast("int"))}).rows
+    history = {"run": total((~failed).cast("int")), "previous": highest(F.struct(*order, "failed"))}
+    runs = OrderedGroups.of(calls, ["source"], order).fold(earlier=history).rows.where("failed OR previous.failed")
     failed_at = F.when(failed, F.col("fetched_at"))
     outages = runs.groupBy("source", "run").agg(
         F.min(F.when(failed, F.struct(*order))).alias("first"),

@@ -10,6 +10,7 @@ from offerlake.operators.versions import VERSION_ORDER, current_offers
 from offerlake.sources.lake import Lake
 from offerlake.sources.stored import KeyedTable
 from offerlake.sources.tables import SCHEMAS
+from offerlake.workspace import materialize
 
 
 def current_offers_table(lake: Lake) -> KeyedTable:
@@ -36,9 +37,7 @@ def merge_delivery(table: KeyedTable, versions: DataFrame, delivery: date) -> No
 
 def merge_monthly_deliveries(table: KeyedTable, versions: DataFrame) -> DataFrame:
     """Merge the versions received in each calendar month as one delivery, oldest first, and return the table."""
-    received = F.col("received_at")
-    for (month,) in sorted(versions.select(month_start(received)).distinct().collect()):
-        # Plain bounds reach the scan, which then skips the files and row groups of other months.
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-        merge_delivery(table, versions.where((received >= start) & (received < end)), month)
+    deliveries = materialize(versions.withColumn("month", month_start(F.col("received_at"))), partition_by="month")
+    for (month,) in sorted(deliveries.select("month").distinct().collect()):
+        merge_delivery(table, deliveries.where(F.col("month") == month), month)
     return table.read()

@@ -32,15 +32,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/offerlake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table and return that table.
 
-    This cuts the lineage, and unlike a checkpoint it lets later steps read single columns and gives the
-    optimizer the true size.
+    This cuts the lineage, and unlike a checkpoint it lets later steps read single columns or partitions, and gives
+    the optimizer the true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

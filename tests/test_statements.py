@@ -16,12 +16,16 @@ STATED = sorted(QUERIES.keys() & STATEMENTS.keys())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_dir, awkward_dir):
+def comparisons(request, spark, small_dir, empty_dir, awkward_dir):
     """Starts the selected comparisons side by side, since on small tables each one mostly waits for the scheduler."""
     as_if_large = spark.newSession()
     for key, value in AS_IF_LARGE.items():
         as_if_large.conf.set(key, value)
-    setups = {"sample": (spark.newSession(), small_dir), "awkward_as_if_large": (as_if_large, awkward_dir)}
+    setups = {
+        "sample": (spark.newSession(), small_dir),
+        "empty": (spark.newSession(), empty_dir),
+        "awkward_as_if_large": (as_if_large, awkward_dir),
+    }
 
     def compare(name: str, tables: str) -> None:
         session, data_dir = setups[tables]
@@ -34,6 +38,6 @@ def comparisons(request, spark, small_dir, awkward_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_large"])
+@pytest.mark.parametrize("tables", ["sample", "empty", "awkward_as_if_large"])
 def test_query_matches_its_statement(request, comparisons, name, tables):
     comparisons[request.node].result()
