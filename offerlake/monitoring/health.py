@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.ordered import OrderedGroups, rank_values, total, value_at_position
+from offerlake.operators.ordered import OrderedGroups, highest, rank_values, total, value_at_position
 from offerlake.operators.pages import TOO_MANY_REQUESTS, call_failed
 from offerlake.sources.raw_zone import DAY
 from offerlake.workspace import materialize
