@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlake.config import FeedConfig
 from offerlake.functions.dates import previous_day, utc_day
-from offerlake.ingestion.backfill import BackfillAttempt, finished_days
+from offerlake.ingestion.backfill import DEFAULT_NAME, BackfillAttempt, finished_days
 from offerlake.ingestion.daily import daily_run, schedule_searches
 from offerlake.ingestion.landing import OnError
 from offerlake.session import build_session
@@ -55,8 +55,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     lake = Lake(spark, options.lake)
     searches, feed = _searches_and_feed(lake, options, options.first_day, options.last_day)
-    BackfillAttempt.begin(searches, feed, lake, OnError(options.on_error)).run(options.days_per_step)
-    return finished_days(lake).read().orderBy(F.desc("dt"), "source")
+    BackfillAttempt.begin(searches, feed, lake, OnError(options.on_error), options.name).run(options.days_per_step)
+    return finished_days(lake, options.name).read().orderBy(F.desc("dt"), "source")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-day", type=date.fromisoformat, required=True)
     backfill.add_argument("--last-day", type=date.fromisoformat, required=True)
     backfill.add_argument("--days-per-step", type=int, default=31, help="days to fetch and land together")
+    backfill.add_argument("--name", default=DEFAULT_NAME, help="a new name fetches finished days again")
     backfill.set_defaults(command=_backfill)
 
     query = commands.add_parser("query", parents=[output], help="run any job on a folder of tables")

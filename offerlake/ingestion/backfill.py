@@ -17,6 +17,9 @@ from offerlake.sources.raw_zone import DAY, RawZone
 from offerlake.sources.stored import StoredTable
 from offerlake.workspace import materialize
 
+# Attempts under one name continue one another. A new name fetches all days again, as for a new keyword.
+DEFAULT_NAME = "backfill"
+
 
 def backfill(searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
     """Land the searches over whatever the raw zone holds, and report each day as `added`, `replaced` or `kept`.
@@ -38,9 +41,9 @@ def clean_landed_days(zone: RawZone) -> None:
     zone.land_ndjson(lookup_join(lines, unclean, DAY), ["line_no"])
 
 
-def finished_days(lake: Lake) -> StoredTable:
-    """The durable record of which attempt finished which source and day."""
-    return lake.table("finished_days", "source string, dt date, finished_in int")
+def finished_days(lake: Lake, name: str = DEFAULT_NAME) -> StoredTable:
+    """The durable record of which attempt at the named backfill finished which source and day."""
+    return lake.table(f"finished_days/{name}", "source string, dt date, finished_in int")
 
 
 @dataclass(frozen=True)
@@ -55,19 +58,21 @@ class BackfillAttempt:
     feed: Feed
     lake: Lake
     on_error: OnError
+    name: str
     number: int
 
     @classmethod
     def begin(
-        cls, searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = OnError.TRUNCATE
+        cls, searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = OnError.TRUNCATE, name: str = DEFAULT_NAME
     ) -> "BackfillAttempt":
         """Start the attempt that follows the last one to have finished a day."""
-        last = finished_days(lake).read().agg(F.max("finished_in")).first()[0] or 0
-        return cls(searches, feed, lake, on_error, last + 1)
+        last = finished_days(lake, name).read().agg(F.max("finished_in")).first()[0] or 0
+        return cls(searches, feed, lake, on_error, name, last + 1)
 
     def pending(self) -> DataFrame:
         """The searches of the days that no attempt has finished."""
-        return lookup_join(with_search_day(self.searches), finished_days(self.lake).read(), DAY, "left_anti")
+        finished = finished_days(self.lake, self.name).read()
+        return lookup_join(with_search_day(self.searches), finished, DAY, "left_anti")
 
     def fetch(self, through: date) -> Fetched:
         """Fetch the pending days up to and including one, without showing them to readers."""
@@ -76,7 +81,8 @@ class BackfillAttempt:
     def finish(self, fetched: Fetched) -> None:
         """Land fetched days and record them as finished, also those without offers."""
         land(fetched, self.lake, self.on_error)
-        finished_days(self.lake).append(fetched.audit.groupBy(*DAY).agg(F.lit(self.number).alias("finished_in")))
+        days = fetched.audit.groupBy(*DAY).agg(F.lit(self.number).alias("finished_in"))
+        finished_days(self.lake, self.name).append(days)
 
     def run(self, days_per_step: int = 92) -> None:
         """Finish all pending days, oldest first. An interruption loses the work of one step at most."""

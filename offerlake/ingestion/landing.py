@@ -12,6 +12,7 @@ from offerlake.functions.json_values import empty_objects_as_null
 from offerlake.ingestion.audit import AUDIT_SCHEMA, COMPLETE, CUT_SHORT, VOIDED, audit_searches, keep_page_prefix
 from offerlake.ingestion.scan import read_calls
 from offerlake.operators.pages import final_answers
+from offerlake.operators.skew import lookup_join
 from offerlake.operators.versions import latest_per_key
 from offerlake.plans.paging import PAGE_KEY
 from offerlake.protocol import RANGE
@@ -19,6 +20,7 @@ from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, order_by_arrival
 from offerlake.sources.stored import KeyedTable
+from offerlake.workspace import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ class OnError(Enum):
     """Land the pages before the first bad one. A voided search lands nothing."""
 
     SKIP = "skip"
-    """Land nothing of it, so that a partial rerun never replaces a complete one."""
+    """Land nothing of it, and leave its day alone if that would drop offers that an earlier run landed for it."""
 
     FAIL = "fail"
     """Stop before any offer is written."""
@@ -76,7 +78,11 @@ def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) ->
     stays as it is. Lines are in the order of search, page and position, and repeated offers are kept.
     """
     chosen = latest_per_key(_usable(fetched, on_error), RERUN_KEY, ["run_at", "search_id"])
-    lake.raw.replace_partitions(lines_to_land(keep_page_prefix(final_answers(fetched.calls), chosen), PAGE_KEY))
+    landed = lake.keyed_table("landed_searches", AUDIT_SCHEMA, RERUN_KEY)
+    if on_error is OnError.SKIP and fetched.n_incomplete:
+        chosen = _without_lossy_days(chosen, fetched.audit, landed.read())
+    lines = lines_to_land(keep_page_prefix(final_answers(fetched.calls), chosen), PAGE_KEY)
+    concurrently(lake.spark, lambda: lake.raw.replace_partitions(lines), lambda: landed.append(chosen))
     return chosen
 
 
@@ -118,3 +124,10 @@ def _usable(fetched: Fetched, on_error: OnError) -> DataFrame:
         raise IncompleteSearches(f"{fetched.n_incomplete} searches were not read in full; see the table search_audit.")
     acceptable = verdict != VOIDED if on_error is OnError.TRUNCATE else verdict == COMPLETE
     return fetched.audit.where(acceptable & (F.col("n_fetched") > 0))
+
+
+def _without_lossy_days(chosen: DataFrame, audit: DataFrame, landed_before: DataFrame) -> DataFrame:
+    """Leave out the days on which a keyword has landed before but now has no complete search."""
+    keywords = audit.groupBy(*RERUN_KEY).agg(F.bool_and(F.col("verdict") != COMPLETE).alias("skipped"))
+    lossy = keywords.where("skipped").join(landed_before, list(RERUN_KEY), "left_semi").select(*DAY).distinct()
+    return lookup_join(chosen, materialize(lossy), DAY, "left_anti")

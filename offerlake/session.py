@@ -39,7 +39,10 @@ def build_session(app_name: str = "offerlake", options: Mapping[str, str] | None
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Recording the Python call site of every expression makes plans four times as slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Backfill steps and stream batches repeat plans with more generated classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         **(options or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

@@ -11,7 +11,7 @@ from offerlake.ingestion import queries
 from offerlake.ingestion.audit import audit_fetch
 from offerlake.ingestion.backfill import BackfillAttempt, finished_days
 from offerlake.ingestion.daily import daily_run, schedule_searches
-from offerlake.ingestion.landing import IncompleteSearches, OnError, audit_table, fetch, land
+from offerlake.ingestion.landing import IncompleteSearches, OnError, audit_table, fetch, ingest, land
 from offerlake.operators import queries as steps
 from offerlake.sources.feeds import RecordedFeed
 from offerlake.sources.tables import load_tables
@@ -150,6 +150,14 @@ def test_error_policies(spark, tmp_path, lake):
     assert landed_ids(lake) == {"2024-01-15": "AB"}
 
 
+def test_skipping_a_search_never_drops_what_an_earlier_run_landed_for_it(spark, tmp_path, lake):
+    searches = [search(1), search(2, keyword="other")]
+    ingest(*replay(spark, tmp_path / "first", searches, [paged_call(1, 1, 0, "a"), paged_call(2, 2, 0, "b")]), lake)
+    partial = [paged_call(3, 1, 0, "A"), paged_call(4, 2, 0, "B", status=500)]
+    assert ingest(*replay(spark, tmp_path / "rerun", searches, partial), lake, OnError.SKIP).isEmpty()
+    assert landed_ids(lake) == {"2024-01-15": "ab"}
+
+
 def test_a_garbled_page_count_is_audited_without_listing_its_pages(spark, tmp_path):
     searches, feed = replay(spark, tmp_path, [search(1)], [paged_call(1, 1, 0, "a", n_pages=2_000_000_000)])
     [audit] = audit_fetch(searches, feed.responses).collect()
