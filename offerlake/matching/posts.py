@@ -38,10 +38,7 @@ def match_cross_source_offers(offers: DataFrame) -> DataFrame:
     No pair of offers is ever formed. Both kinds are laid on shared timelines, where the range offers within a week
     are the difference of two running counts, and the nearest is the one just before or just after.
     """
-    posts = _posts(offers).where(_COMPARABLE)
-    on_both = posts.groupBy(_JOB).agg(F.expr("min(source) != max(source)").alias("mixed")).where("mixed")
-    posts = materialize(lookup_join(posts, on_both, _JOB, "left_semi"))
-
+    posts = _with_telling_towns(_posts(offers).where(_COMPARABLE))
     is_range = F.col("event") == _RANGE_OFFER
     timelines = OrderedGroups.of(_timeline_events(posts), [*_JOB, "subset"], ["at", "event", "offer_id"]).fold(
         earlier={
@@ -89,6 +86,23 @@ def _posts(offers: DataFrame) -> DataFrame:
     return materialize(offers.select("offer_id", "source", "employer_id", title, towns, created))
 
 
+def _with_telling_towns(posts: DataFrame) -> DataFrame:
+    """Shorten the offers' `towns` without changing which offers of different feeds share one.
+
+    A town in which only one feed has the job is dropped, and so are offers that are left without towns. Towns that
+    have the very same range offers become one, named by a 128-bit fingerprint of those.
+    """
+    place = [*_JOB, "town"]
+    visits = posts.selectExpr(*_POST, "explode(towns) AS town")
+    halves = (f"bit_xor(if(source = '{RANGE}', xxhash64({seed}, offer_id), 0))" for seed in (1, 2))
+    places = visits.groupBy(place).agg(
+        F.expr(f"concat_ws(' ', {', '.join(halves)}) AS fingerprint"),
+        F.expr(f"bool_or(source = '{RANGE}') AND bool_or(source = '{PAGED}') AS on_both"),
+    )
+    shared = lookup_join(visits, materialize(places.where("on_both")), place)
+    return materialize(shared.groupBy(_POST).agg(F.sort_array(F.collect_set("fingerprint")).alias("towns")))
+
+
 def _timeline_events(posts: DataFrame) -> DataFrame:
     """Put the offers on timelines, such that each alike pair meets on timelines whose `sign` adds up to one.
 
