@@ -1,4 +1,4 @@
-"""The command line: `python -m offerlake daily | backfill | query`."""
+"""The command line: `python -m offerlake daily | backfill | load | query`."""
 
 import argparse
 import inspect
@@ -19,6 +19,7 @@ from offerlake.session import build_session
 from offerlake.sources.feeds import Feed, RecordedFeed
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_tables
+from offerlake.staging.loading import PAGED_OFFERS, RANGE_OFFERS, load_offers
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,6 +60,15 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return finished_days(lake, options.name).read().orderBy(F.desc("dt"), "source")
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake = Lake(spark, options.lake)
+    ranged, paged = (
+        load_offers(lake, table, options.since).select(F.lit(table.source).alias("source"), "dt")
+        for table in (RANGE_OFFERS, PAGED_OFFERS)
+    )
+    return ranged.union(paged).groupBy("source", "dt").count().orderBy(F.desc("dt"), "source")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = available_queries()[options.name]
     writes = "output_dir" in inspect.signature(query).parameters
@@ -108,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--name", default=DEFAULT_NAME, help="a new name fetches finished days again")
     backfill.set_defaults(command=_backfill)
 
+    load = commands.add_parser("load", parents=[output], help="load the raw zone into the feeds' typed tables")
+    load.add_argument("--lake", required=True, help="folder or URI of the lake")
+    load.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to load; by default all")
+    load.set_defaults(command=_load)
+
     query = commands.add_parser("query", parents=[output], help="run any job on a folder of tables")
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER", help="folder that holds the tables")

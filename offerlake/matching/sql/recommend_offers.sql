@@ -12,7 +12,8 @@ WITH located AS (
     FROM reach JOIN (SELECT offer_id, unnest(offices).town_code AS town_code FROM current_offers) USING (town_code)
     GROUP BY ALL
 ), profiles AS (
-    SELECT seeker_id, list_distinct(list_filter(list_transform(skills, lambda s: lower(trim(s, ' '))), lambda s: s <> '')) AS own
+    SELECT seeker_id, list_distinct(list_filter(list_transform(skills, lambda s: lower(trim(s, ' '))),
+           lambda s: s <> '')) AS own
     FROM seekers
 ), scored AS (
     SELECT *, len(list_intersect(own, skill_set)) / len(list_distinct(list_concat(own, skill_set))) AS score
@@ -20,7 +21,8 @@ WITH located AS (
     WHERE list_has_any(own, skill_set)
 )
 SELECT seeker_id,
-       (row_number() OVER (PARTITION BY seeker_id ORDER BY score DESC, created_at DESC NULLS LAST, offer_id))::INT AS rank_no,
+       (row_number() OVER (PARTITION BY seeker_id ORDER BY score DESC, created_at DESC NULLS LAST, offer_id))::INT
+           AS rank_no,
        offer_id, score, distance_km
 FROM scored
 QUALIFY rank_no <= 10

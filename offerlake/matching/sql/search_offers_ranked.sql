@@ -1,6 +1,7 @@
 -- uses: current_offers
 WITH texts AS (
-    SELECT offer_id, regexp_extract_all(concat_ws(' ', title, description), '[\p{L}\p{N}]+') AS words, len(words) AS length,
+    SELECT offer_id, regexp_extract_all(concat_ws(' ', title, description), '[\p{L}\p{N}]+') AS words, len(words)
+           AS length,
            count(*) OVER () AS n, avg(length) OVER () AS mean_length
     FROM current_offers
 ), postings AS (
@@ -11,7 +12,8 @@ WITH texts AS (
     FROM (SELECT DISTINCT seeker_id, lower(unnest(regexp_extract_all(wish, '[\p{L}\p{N}]+'))) AS word FROM seekers)
 ), scored AS (
     SELECT seeker_id, offer_id,
-           sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
+           sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * length / mean_length)))
+               AS score
     FROM wishes JOIN postings USING (word)
     GROUP BY seeker_id, offer_id, n_words
     HAVING count(*) = n_words

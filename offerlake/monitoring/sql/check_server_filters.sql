@@ -1,7 +1,8 @@
 -- uses: returned_offers
 WITH facts AS (
     SELECT s.source, s.run_at::DATE - 1 AS dt,
-           CASE WHEN s.source = 'range' AND regexp_full_match(offer ->> '$.dateCreation', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
+           CASE WHEN s.source = 'range'
+               AND regexp_full_match(offer ->> '$.dateCreation', '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
                     THEN epoch(try_strptime(offer ->> '$.dateCreation', '%Y-%m-%dT%H:%M:%SZ'))
                 WHEN s.source = 'paged' AND json_type(offer, '$.published_at_timestamp') LIKE '%BIGINT'
                     THEN try_cast(offer ->> '$.published_at_timestamp' AS DOUBLE) END AS second,

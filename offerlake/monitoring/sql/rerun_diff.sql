@@ -3,7 +3,8 @@ WITH refs AS (
     SELECT DISTINCT search_id, offer_ref FROM returned_offers WHERE is_answer AND offer_ref IS NOT NULL
 ), reruns AS (
     SELECT search_id,
-           lag(search_id) OVER (PARTITION BY source, keyword, run_at::DATE ORDER BY run_at, search_id) AS previous_search_id
+           lag(search_id) OVER (PARTITION BY source, keyword, run_at::DATE ORDER BY run_at, search_id)
+               AS previous_search_id
     FROM searches
     QUALIFY previous_search_id IS NOT NULL
 ), later AS (

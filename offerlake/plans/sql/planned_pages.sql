@@ -8,7 +8,8 @@ WITH plans AS (
 ), pages AS (
     SELECT *, unnest(list_concat([0], if(
         source = 'range',
-        list_filter(range(1, 30), lambda n: first_row + 150 * (n - 1) < advertised AND first_row + 150 * (n - 1) <= 3000),
+        list_filter(range(1, 30), lambda n: first_row + 150 * (n - 1) < advertised
+            AND first_row + 150 * (n - 1) <= 3000),
         range(1, coalesce(n_pages, 0)))))::INT AS page_no
     FROM plans
 )

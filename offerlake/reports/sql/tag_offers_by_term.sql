@@ -7,7 +7,8 @@ WITH texts AS MATERIALIZED (
                || chr(1) AS marked
     FROM current_offers
 ), terms AS MATERIALIZED (
-    SELECT term, chr(1) || regexp_replace(lower(term), '[^\p{L}\p{N}]', chr(1) || '\0' || chr(1), 'g') || chr(1) AS marked
+    SELECT term, chr(1) || regexp_replace(lower(term), '[^\p{L}\p{N}]', chr(1) || '\0' || chr(1), 'g') || chr(1)
+           AS marked
     FROM watch_terms
     WHERE term <> ''
 )

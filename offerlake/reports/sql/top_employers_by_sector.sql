@@ -8,6 +8,7 @@ WITH posted AS (
 )
 SELECT sector, month_start,
        (row_number() OVER (PARTITION BY sector, month_start ORDER BY n_offers DESC, employer_id))::INT AS rank_no,
-       employer_id, employer_name, n_offers, n_offers / sum(n_offers) OVER (PARTITION BY sector, month_start) AS offer_share
+       employer_id, employer_name, n_offers, n_offers / sum(n_offers) OVER (PARTITION BY sector, month_start)
+           AS offer_share
 FROM posted
 QUALIFY rank_no <= 10

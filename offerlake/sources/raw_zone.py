@@ -1,6 +1,7 @@
 """The raw zone: offers as UTF-8 JSON lines, in one folder per source and day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ class RawZone(JsonLines):
         """Write lines in the given order. A day that has lines is replaced whole; every other day stays as it is."""
         self.replace_partitions(order_by_arrival(lines.select(*DAY, *order, "payload"), order))
 
+    def read_since(self, since: date) -> DataFrame:
+        """The lines of the days from `since` on. The files of earlier days are not opened."""
+        return self.read().where(F.col("dt") >= since.isoformat())
+
+    def days_since(self, since: date) -> list[str]:
+        """The `partitions` of the days from `since` on."""
+        return [day for day in self.partitions() if day.rpartition("=")[2] >= since.isoformat()]
+
     def read_numbered(self, days: Column | None = None) -> DataFrame:
         """The lines, with `line_no` counted from 1 in each day. `days` is an optional condition on `source` and `dt`.
 

@@ -1,5 +1,7 @@
 """Archiving the many daily files of the raw zone as a monthly columnar table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from offerlake.sources.lake import Lake
 MONTH = ("source", "month_start")
 
 
-def compact_raw_zone(lake: Lake) -> DataFrame:
-    """Write the raw zone to the table `archive`, without blank lines and without lines repeated within a day.
+def compact_raw_zone(lake: Lake, since: date = date.min) -> DataFrame:
+    """Write the raw months from that of `since` on to the table `archive`, without blanks or repeats within a day.
 
     The daily files stay untouched, and compacting again replaces each month with the same lines. Returns the lines
     read and the lines and bytes archived per source and month.
     """
-    lines = lake.raw.read().withColumn("month_start", month_start(F.col("dt")))
+    lines = lake.raw.read_since(since.replace(day=1)).withColumn("month_start", month_start(F.col("dt")))
     archive = lake.partitioned_table("archive", "dt date, payload string, source string, month_start date", MONTH)
     kept = lines.where(~is_blank(F.col("payload"))).distinct()
     # Rebalancing gives a small month one file, and splits a large one among tasks.

@@ -6,6 +6,7 @@ affects its neighbours, so no line can fail a load.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,15 +81,15 @@ PAGED_OFFERS = StagingTable(
 )
 
 
-def load_offers(lake: Lake, staging: StagingTable) -> DataFrame:
-    """Load a source's days from the raw zone into the table `<source>_offers`, and return that table.
+def load_offers(lake: Lake, staging: StagingTable, since: date = date.min) -> DataFrame:
+    """Load a source's raw days from `since` on into the table `<source>_offers`, and return that table.
 
     Rejected lines go to the quarantine table. Loading a day again replaces it in both tables.
     """
-    days = [day for day in lake.raw.partitions() if day.startswith(f"source={staging.source}/")]
+    days = [day for day in lake.raw.days_since(since) if day.startswith(f"source={staging.source}/")]
     fields = staging.fields(F.col("document"))
     accepted = F.col("reason").isNull()
-    lines = validate_lines(lake.raw.read().where(F.col("source") == staging.source))
+    lines = validate_lines(lake.raw.read_since(since).where(F.col("source") == staging.source))
     typed = lines.withColumns({**fields, "payload": F.when(~accepted, F.col("payload"))})
     checked = materialize(typed.drop("document"))
     table = lake.partitioned_table(f"{staging.source}_offers", staging.schema, ["dt"])

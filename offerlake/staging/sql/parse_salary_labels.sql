@@ -14,6 +14,7 @@ WITH labels AS (
     FROM labels
 )
 SELECT line_id, label,
-       CASE parts.unit WHEN 'annuel' THEN 'year' WHEN 'mensuel' THEN 'month' WHEN 'horaire' THEN 'hour' END AS pay_period,
+       CASE parts.unit WHEN 'annuel' THEN 'year' WHEN 'mensuel' THEN 'month' WHEN 'horaire' THEN 'hour' END
+           AS pay_period,
        least(a, b) * factor AS yearly_min, greatest(a, b) * factor AS yearly_max
 FROM amounts

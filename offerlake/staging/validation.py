@@ -1,5 +1,7 @@
 """Telling loadable lines from the rest, and keeping the rest with the reason."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,13 @@ def quarantine_table(lake: Lake) -> PartitionedTable:
     return lake.partitioned_table("quarantine", "reason string, payload string, source string, dt date", DAY)
 
 
-def quarantine_raw_lines(lake: Lake) -> DataFrame:
-    """Split the raw zone into the zone `clean` and the table `quarantine`, and return the latter.
+def quarantine_raw_lines(lake: Lake, since: date = date.min) -> DataFrame:
+    """Split the raw days from `since` on into the zone `clean` and the table `quarantine`, and return the latter.
 
     Raises `UnreconciledLines` unless the written files hold, for every source and day, as many lines as were read.
     """
-    days = lake.raw.partitions()
-    lines = lake.raw.read()
+    days = lake.raw.days_since(since)
+    lines = lake.raw.read_since(since)
     checked = materialize(validate_lines(lines).select(*DAY, "reason", "payload"))
     accepted = F.col("reason").isNull()
     clean, quarantine = concurrently(
@@ -54,7 +56,7 @@ def quarantine_raw_lines(lake: Lake) -> DataFrame:
         lambda: lake.zone("clean").reload_partitions(checked.where(accepted), days),
         lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), days),
     )
-    written = clean.select(*DAY).union(quarantine.select(*DAY))
+    written = clean.select(*DAY).union(quarantine.select(*DAY)).where(F.col("dt") >= since.isoformat())
     balance = lines.select(*DAY, F.lit(1).alias("lines")).union(written.withColumn("lines", F.lit(-1)))
     unreconciled = balance.groupBy(*DAY).agg(F.sum("lines").alias("lines_lost")).where("lines_lost != 0")
     if examples := unreconciled.take(5):

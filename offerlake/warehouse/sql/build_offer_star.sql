@@ -1,7 +1,8 @@
 -- uses: current_offers
 WITH main_towns AS (
     SELECT offer_id, town_code, region_name
-    FROM (SELECT offer_id, unnest(offices).town_code AS town_code, generate_subscripts(offices, 1) AS n FROM current_offers)
+    FROM (SELECT offer_id, unnest(offices).town_code AS town_code, generate_subscripts(offices, 1) AS n
+        FROM current_offers)
     JOIN towns USING (town_code)
     QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY n) = 1
 )

@@ -6,7 +6,7 @@ from offerlake.cli import main
 from tests.support import files_of, paged_call, search, write_tables
 
 
-def test_daily_and_backfill_land_the_same_day(spark, tmp_path, capsys):
+def test_daily_and_backfill_land_the_same_day_which_then_loads(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, searches=[search(1)], responses=[paged_call(1, 1, 0, "a")])
     main(["daily", "--replay", data_dir, "--lake", f"{tmp_path}/daily", "--run-time", "2024-01-16T06:00:00Z"])
     assert "paged/offres_2024-01-15.json" in capsys.readouterr().out
@@ -14,6 +14,8 @@ def test_daily_and_backfill_land_the_same_day(spark, tmp_path, capsys):
     main(["backfill", "--replay", data_dir, "--lake", f"{tmp_path}/backfill", *span])
     for lake in ("daily", "backfill"):
         assert files_of(f"{tmp_path}/{lake}/raw") == {("paged", "2024-01-15"): ['{"id":"a"}']}
+    main(["load", "--lake", f"{tmp_path}/daily", "--since", "2024-01-15"])
+    assert pq.read_table(f"{tmp_path}/daily/paged_offers")["offer_ref"].to_pylist() == ["a"]
 
 
 def test_a_query_writes_to_the_given_lake_and_saves_its_result(spark, small_dir, tmp_path, lake):

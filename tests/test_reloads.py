@@ -30,6 +30,14 @@ def test_loading_a_day_again_replaces_it_even_with_nothing(lake):
     assert quarantine_table(lake).read().select("dt", "reason").collect() == [(MONDAY, "no_id")]
 
 
+def test_a_daily_load_leaves_earlier_days_alone(lake):
+    land(lake, (MONDAY, '{"id":"a"}'), (MONDAY, "[]"))
+    load_offers(lake, RANGE_OFFERS)
+    land(lake, (MONDAY, '{"id":"changed"}'), (TUESDAY, '{"id":"b"}'))
+    assert sorted(row.offer_ref for row in load_offers(lake, RANGE_OFFERS, since=TUESDAY).collect()) == ["a", "b"]
+    assert quarantine_raw_lines(lake, since=TUESDAY).select("dt", "reason").collect() == [(MONDAY, "not_object")]
+
+
 def test_quarantine_keeps_accepted_lines_and_notices_lost_ones(lake, monkeypatch):
     land(lake, (MONDAY, '{"id": "a"}'), (MONDAY, " "), (MONDAY, '{"id": "a"}'))
     assert quarantine_raw_lines(lake).collect() == [("range", MONDAY, "blank", " ")]
