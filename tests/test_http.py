@@ -7,12 +7,14 @@ import io
 import json
 import sys
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark import cloudpickle
 
+from offerlake.cli import main
 from offerlake.config import FeedConfig
 from offerlake.ingestion.daily import daily_run, schedule_searches
 from offerlake.sources.http import WAVE_GROWTH, CallPolicy, ClientCredentials, Endpoint, HttpFeed
@@ -108,6 +110,16 @@ def test_a_garbled_page_count_stops_after_one_wave(spark, lake):
     assert calls.count() == WAVE_GROWTH
 
 
+def test_the_command_line_calls_the_feeds_that_its_settings_name(spark, lake, tmp_path, monkeypatch):
+    settings = tmp_path / "feeds.toml"
+    lines = [f'keywords = ["{KEYWORD}"]', "[feeds.paged]", 'url = "https://paged.test"', 'headers.X-Api-Key = "${KEY}"']
+    settings.write_text("\n".join(lines), encoding="utf-8")
+    monkeypatch.setenv("KEY", "k3y")
+    monkeypatch.setattr("offerlake.config.HttpFeed", partial(HttpFeed, open_session=Feeds().session))
+    main(["daily", "--feeds", str(settings), "--lake", lake.root, "--run-time", RUN_AT.isoformat()])
+    assert {day: len(lines) for day, lines in files_of(lake.raw.root).items()} == {("paged", "2024-01-15"): 3}
+
+
 def test_settings_take_secrets_from_the_environment_and_never_show_them(monkeypatch):
     example = Path(__file__).parent.parent / "feeds.example.toml"
     for name in ("RANGE_CLIENT_ID", "RANGE_CLIENT_SECRET", "PAGED_API_KEY"):
