@@ -5,7 +5,6 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_tables
 from offerlake.staging.loading import PAGED_OFFERS, RANGE_OFFERS, load_offers
 
+JOB_PACKAGES = "ingestion matching models monitoring operators plans reports staging streaming warehouse".split()
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table that it returns."""
@@ -33,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of every package's `queries` module that need nothing but a session and a folder of tables."""
+    """The functions of the job packages' `queries` modules that need only a session and a folder of tables."""
     found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
+    for package in JOB_PACKAGES:
+        module = import_module(f"{__package__}.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -33,16 +33,22 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Replace the links of each Arrow batch by one from every node to the lowest that it reaches in the batch."""
     for batch in batches:
         nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-        roots = np.arange(len(nodes))
-        ends = ends.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
+        roots = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given the lowest node that each numbered node reaches so far, add the links in the two rows of `ends`."""
+    ends = roots[ends]
+    while (apart := ends[0] != ends[1]).any():
+        ends = ends[:, apart]
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the higher neighbours of each node to the lowest node around it."""
     joined = lookup_join(edges, _lowest_neighbours(edges).toDF("low", "lowest"), ["low"], "left")

@@ -46,11 +46,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     When the lookup is too large to broadcast, only its entries for the hot keys are: there are at most
     `MAX_HOT_KEYS` of those. Hot rows then stay where they are, and the others go through an even shuffle.
+
+    Nothing is written. Hot keys are counted from the key columns of `rows`, so store a `rows` that is costly to compute.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    rows = materialize(rows)
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return rows.join(lookup, keys, how)

@@ -15,6 +15,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # A full page has over 100 KB, so the default batch of 4,096 rows could take half a gigabyte per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Long texts would otherwise reach a Python worker 64 MB at a time, and take many times that while it works.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
     # The streams drop no row for being late, so their state must live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,6 +12,11 @@ class Folder:
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, pattern: str) -> bool:
         """Whether anything below the folder matches a glob pattern."""
         return bool(self._system.globStatus(self._child(pattern)))

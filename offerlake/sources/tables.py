@@ -61,7 +61,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = _SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small table out to all cores ahead of costly per-row work. A large one is split by its scan already."""
     available = cores(rows.sparkSession)
-    return rows.repartition(available) if estimated_bytes(rows) < available * _SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(available) if estimated_bytes(rows) < available * bytes_per_core else rows
