@@ -82,7 +82,8 @@ class NeighbourIndex:
         part, and none finds its own id. Ties go to the lower id. An empty side gives no rows.
         """
         asking = self.vectors.where(queries) if isinstance(queries, Column) else _nonzero(queries)
-        return self.lists.search(asking.withColumn("groups", _nearest_lists(asking, self.centres, self.n_probes)), self.k)
+        routed = asking.withColumn("groups", _nearest_lists(asking, self.centres, self.n_probes))
+        return self.lists.search(routed, self.k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

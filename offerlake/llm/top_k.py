@@ -55,7 +55,8 @@ class Leaders:
     def table(self) -> pa.Table:
         """The `query_id`, `vec_id` and `score` of all leaders."""
         askers, _ = places = np.nonzero(self._filled)
-        return pa.table({"query_id": self._query_ids[askers], "vec_id": self._ids[places], "score": self._scores[places]})
+        columns = [self._query_ids[askers], self._ids[places], self._scores[places]]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
     def _merge(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         last_scores, last_ids = self._scores[askers, -1], self._ids[askers, -1]
@@ -95,7 +96,7 @@ class ShardedIndex:
     def build(
         cls, rows: DataFrame, dimensions: int, make: Callable[[np.ndarray, np.ndarray], Shard], shard_rows: int
     ) -> "ShardedIndex":
-        """Index every `vec_id` and `vector` under its `group`, which is dealt by hash to shards of about `shard_rows`."""
+        """Index each `vec_id` and `vector` under its `group`, which is dealt to shards of about `shard_rows`."""
         ship_package()
         sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / shard_rows)).limit(MAX_GROUPS + 1).collect()
         if len(sizes) > MAX_GROUPS:
@@ -112,7 +113,7 @@ class ShardedIndex:
         return cls(materialize(shards), layout, dimensions)
 
     def search(self, queries: DataFrame, k: int, block_queries: int = QUERIES_PER_BLOCK) -> DataFrame:
-        """`query_id`, `rank`, `vec_id` and `score` of the best `k` rows in the `groups` of each `vec_id` and `vector`."""
+        """`query_id`, `rank`, `vec_id` and `score` of the best `k` rows in the `groups` that each query names."""
         queries = materialize(queries.selectExpr("vec_id AS query_id", "vector", "groups"))
         home = self._probes(queries.withColumn("floor", F.lit(None))).where("is_home")
         first = materialize(self._scan(home, k, block_queries))
