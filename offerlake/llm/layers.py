@@ -140,11 +140,13 @@ def _base64_spans(run_start: int, skipped: int, to_run: Callable[[int, int], Spa
 
 
 def _decompressed(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
-    for magic in _COMPRESSED.finditer(layer.text):
+    position = 0
+    while magic := _COMPRESSED.search(layer.text, position):
         start = magic.start()
         encoding, content, consumed = _inflate(layer.text, start, max(room(), 0))
         # Any part of the content stands for the whole stream.
         yield Layer(content.decode("latin-1"), encoding, layer, lambda *_, span=(start, start + consumed): span)
+        position = start + (consumed if content else 1)
 
 
 def _inflate(text: str, start: int, room: int) -> tuple[str, bytes, int]:
