@@ -40,9 +40,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame | Column, k: int, shard_r
     a like table, or a condition that picks them from `vectors`. A query never finds its own id. Ties go to the lower
     id, zero vectors take part, and a shorter vector counts as padded with zeros. An empty side gives no rows.
     """
-    vectors = materialize(vectors.select("vec_id", "vector"))
+    vectors = materialize(vectors.select("vec_id", "vector", F.lit(0).alias("group")))
     dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    index = ShardedIndex.build(vectors.withColumn("group", F.lit(0)), dimensions, KdTree, shard_rows)
+    index = ShardedIndex.build(vectors, dimensions, KdTree, shard_rows)
     asking = vectors.where(queries) if isinstance(queries, Column) else queries
     return index.search(asking.withColumn("groups", F.array(F.lit(0))), k)
 
