@@ -11,7 +11,7 @@ from offerlake.functions.json_values import as_string, is_integer
 from offerlake.operators.days import with_search_day
 from offerlake.operators.ordered import OrderedGroups, highest
 from offerlake.operators.pages import OK, classify_pages, final_answers, offer_list, offer_refs, with_content
-from offerlake.operators.skew import lookup_join, skip_unwanted
+from offerlake.operators.skew import skip_unwanted
 from offerlake.protocol import DEFAULT_COUNTRY, PAGED, RANGE
 from offerlake.sources.raw_zone import DAY
 from offerlake.sources.tables import spread
@@ -58,7 +58,7 @@ def rerun_diff(searches: DataFrame, responses: DataFrame) -> DataFrame:
         )
     )
     calls = with_content(spread(skip_unwanted(responses, sides, "search_id")))
-    pages = lookup_join(final_answers(calls.select(*_CALL, offer_refs().alias("refs"))), sides, ["search_id"])
+    pages = final_answers(calls.select(*_CALL, offer_refs().alias("refs"))).join(sides, "search_id")
     refs = (
         pages.select("rerun_id", "previous_search_id", "is_later", F.explode("refs").alias("offer_ref"))
         .groupBy("rerun_id", "previous_search_id", "offer_ref")
@@ -72,7 +72,7 @@ def rerun_diff(searches: DataFrame, responses: DataFrame) -> DataFrame:
 def check_server_filters(searches: DataFrame, responses: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Per source and day, count the returned offers that lack a time or lie outside the day or country asked for."""
     calls = with_content(spread(responses)).select(*_CALL, _offer_facts(country).alias("facts"))
-    pages = lookup_join(final_answers(calls), with_search_day(searches).select("search_id", *DAY), ["search_id"])
+    pages = final_answers(calls).join(with_search_day(searches).select("search_id", *DAY), "search_id")
     offers = pages.select(*DAY, F.inline("facts"))
     return offers.groupBy(*DAY).agg(
         F.count("*").alias("n_offers"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.skew import lookup_join
 from offerlake.session import fan_out_partitions
 
 # A basket's pairs are shared among tasks, in strips of this many first items.
@@ -28,5 +27,5 @@ def count_pairs(baskets: DataFrame, min_count: int = 1) -> DataFrame:
     )
     singles = baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").sum("weight")
     for side in "ab":
-        pairs = lookup_join(pairs, singles.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"])
+        pairs = pairs.join(singles.toDF(f"item_{side}", f"n_{side}"), f"item_{side}")
     return pairs.select("item_a", "item_b", "n_both", "n_a", "n_b")

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.session import fan_out_partitions
-from offerlake.workspace import materialize
 
 # A key is hot from this many rows on. The session option lets a cluster, or a test, move the threshold.
 HOT_KEY_ROWS_OPTION = "spark.offerlake.hotKeyRows"
@@ -20,6 +19,9 @@ MAX_HOT_KEYS = 1_000
 
 SALTS = 32
 
+# A Bloom filter has at most this many 64-bit words, however many keys it holds.
+BLOOM_WORDS = 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a table, and no less for a filter or aggregate of one."""
@@ -47,7 +49,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     When the lookup is too large to broadcast, only its entries for the hot keys are: there are at most
     `MAX_HOT_KEYS` of those. Hot rows then stay where they are, and the others go through an even shuffle.
 
-    Nothing is written. Hot keys are counted from the key columns of `rows`, so store a `rows` that is costly to compute.
+    Nothing is written, but the key columns of `rows` are read once more to count them. Where `rows` is costly to
+    compute, store it first, or use a plain join, whose skewed partitions adaptive execution splits.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -76,20 +79,22 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by:
     return dealt.repartition(partitions, *salted_keys).join(copies.hint("merge"), salted_keys).drop("_salt")
 
 
-def within_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key lies between the lowest and the highest in `wanted`, which lets a scan skip files."""
-    low, high = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep exactly the rows whose key is in `wanted`, and drop nearly all others where they are read.
 
+    If the wanted keys are too many to broadcast, a Bloom filter of them is, and only what passes it is shuffled.
+    """
+    keys, wanted = list(keys), wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    word = F.pmod(F.xxhash64(*keys), F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {', '.join(keys)}))" for seed in range(3)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi").join(wanted.distinct(), keys, "left_semi")
 
-def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows whose key is not in `wanted`, ahead of costly work and an exact join.
 
-    If the wanted keys are too many to broadcast, only rows outside their range are dropped.
-    """
-    wanted = wanted.select(key)
-    if not fits_broadcast(wanted):
-        # The estimate takes no account of filters, whereas a stored table has its true size.
-        wanted = materialize(wanted.distinct())
-    rows = within_range(rows, wanted, key)
-    return rows.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else rows
+def skip_unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A `semi_join` that also hands the range of the wanted keys to the scan, which can then skip whole files."""
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    return semi_join(rows.where(F.col(key).between(F.lit(low), F.lit(high))), wanted, [key])

@@ -25,7 +25,7 @@ _SAFE_CANDIDATES = 16
 def keyword_finds(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """Pairs of a `keyword` and an offer (`source`, `offer_ref`) that one of its calls returned, with repeats."""
     pages = with_content(spread(responses)).select("search_id", "source", offer_refs().alias("refs"))
-    known = lookup_join(pages, searches.select("search_id", "keyword"), ["search_id"])
+    known = pages.join(searches.select("search_id", "keyword"), "search_id")
     return known.select("keyword", "source", F.explode_outer("refs").alias("offer_ref")).dropna()
 
 

@@ -4,7 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from offerlake.operators.skew import skip_unwanted
+from offerlake.operators.skew import semi_join, skip_unwanted
 
 
 class Feed(Protocol):
@@ -13,6 +13,9 @@ class Feed(Protocol):
     def fetch(self, searches: DataFrame) -> DataFrame:
         """The calls for the searches' pages, as rows of `responses`. Calls that no search asks for are ignored."""
 
+    def fetch_pages(self, pages: DataFrame) -> DataFrame:
+        """The calls for just these planned pages, as rows of `responses`."""
+
 
 class RecordedFeed:
     """Answers from a table of recorded calls, so that history can be ingested again without the live feeds."""
@@ -23,3 +26,7 @@ class RecordedFeed:
     def fetch(self, searches: DataFrame) -> DataFrame:
         """The recorded calls of the searches. Those of other searches are dropped before their bodies are parsed."""
         return skip_unwanted(self.responses, searches, "search_id")
+
+    def fetch_pages(self, pages: DataFrame) -> DataFrame:
+        """The recorded calls of the pages."""
+        return semi_join(self.responses, pages, ["search_id", "page_no"])

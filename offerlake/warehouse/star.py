@@ -1,4 +1,7 @@
-"""The reporting model: one fact per current offer, with employer, town and date dimensions."""
+"""The reporting model: one fact per current offer, with employer, town and date dimensions.
+
+Its joins are plain lookups: adaptive execution broadcasts a dimension that proves small, and else splits hot keys.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +13,6 @@ from pyspark.sql import functions as F
 from offerlake.functions.dates import month_start, week_start
 from offerlake.functions.offers import yearly_pay
 from offerlake.functions.text import UNKNOWN, or_unknown
-from offerlake.operators.skew import lookup_join
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
 
@@ -43,7 +45,7 @@ class Dimension:
     def assign_keys(self, facts: DataFrame, members: DataFrame) -> DataFrame:
         """Replace the facts' natural key by their member's key, or by the unknown member's."""
         keys = members.select(self.natural_key, self._member_key().alias(self.key))
-        return lookup_join(facts, keys, [self.natural_key], "left").fillna(UNKNOWN, self.key).drop(self.natural_key)
+        return facts.join(keys, self.natural_key, "left").fillna(UNKNOWN, self.key).drop(self.natural_key)
 
     def _member_key(self) -> Column:
         return F.concat(F.lit(f"{self.name}:"), F.col(self.natural_key).cast("string"))
@@ -57,7 +59,7 @@ DATE = Dimension("date", "dt")
 def with_main_town(offers: DataFrame, towns: DataFrame) -> DataFrame:
     """Add `town_code`: that of the offer's first office in a known town, else null. `offers` is read twice."""
     offices = offers.select("offer_id", F.posexplode("offices.town_code").alias("position", "town_code"))
-    known = lookup_join(offices, towns.select("town_code"), ["town_code"], "left_semi")
+    known = offices.join(towns, "town_code", "left_semi")
     main = known.groupBy("offer_id").agg(F.min("position").alias("position"))
     town = F.get("offices.town_code", "position")
     return offers.join(main, "offer_id", "left").withColumn("town_code", town).drop("position")
@@ -82,7 +84,7 @@ def build_offer_star(offers: DataFrame, employers: DataFrame, towns: DataFrame,
         *(partial(dimension.publish, rows, lake) for dimension, rows in members.items()),
     )
     for dimension, rows in zip(members, stored):
-        star = lookup_join(star, rows.withColumn(f"has_{dimension.name}", F.lit(True)), [dimension.key], "left")
+        star = star.join(rows.withColumn(f"has_{dimension.name}", F.lit(True)), dimension.key, "left")
     found = [f"has_{dimension.name}" for dimension in members]
     if dangling := star.where(F.array_size(F.array_compact(F.array(*found))) < len(found)).count():
         raise DanglingKeys(f"{dangling} facts refer to a member that is missing from its dimension.")
