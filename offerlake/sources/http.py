@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from offerlake.operators.pages import OK, TOO_MANY_REQUESTS, UNAUTHORIZED, final_answers
+from offerlake.operators.pages import EMPTY, OK, TOO_MANY_REQUESTS, UNAUTHORIZED, final_answers
 from offerlake.plans.paging import (
     FIRST_PAGE,
     answered_first_pages,
@@ -35,9 +35,6 @@ from offerlake.workspace import materialize
 _CONNECTION_BITS = 10
 MAX_CONNECTIONS = 1 << _CONNECTION_BITS
 
-# Each wave of requests reaches this many times as deep as the one before.
-WAVE_GROWTH = 64
-
 _CALLS_PER_BATCH = 64
 
 
@@ -62,17 +59,28 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard the feeds are pressed. `calls_per_second` is shared out among the connections."""
+    """How hard the feeds are pressed. `calls_per_second` is shared out among the connections.
+
+    A search's later pages are requested in waves, each `wave_growth` times as deep as the one before. A larger value
+    needs fewer rounds, and a smaller one wastes fewer calls on a page count that is garbled.
+    """
 
     connections: int = 8
     calls_per_second: float = float("inf")
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 1.0
+    wave_growth: int = 64
 
     def __post_init__(self):
         if not 1 <= self.connections <= MAX_CONNECTIONS:
             raise ValueError(f"connections must be from 1 to {MAX_CONNECTIONS}")
+        if self.wave_growth < 2:
+            raise ValueError("wave_growth must be at least 2")
+
+
+class SignInRefused(RuntimeError):
+    """A feed rejected the client's credentials, which no retry can mend."""
 
 
 def _requests_session() -> Any:
@@ -101,30 +109,32 @@ class HttpFeed:
     ):
         self.calls = lake.table("responses", SCHEMAS["responses"])
         self._build_requests = partial(build_requests, country=country, index=index)
-        self._connections = policy.connections
+        self._policy = policy
         self._send = partial(_send_all, dict(endpoints), policy, open_session, to_arrow_schema(self.calls.schema))
         ship_package()
 
     def fetch(self, searches: DataFrame) -> DataFrame:
         """Request all first pages at once, then all the pages that they call for, and return the calls made.
 
-        Unusually deep searches go on in further waves while all their pages are good, so a garbled page count cannot
-        set off millions of requests.
+        A search ends early only with a wave that has an empty page or not one good page. So a passing error stops
+        nothing, and a garbled page count cannot set off millions of requests.
         """
-        waves = [self._request(first_pages(searches))]
+        waves = [self.fetch_pages(first_pages(searches))]
         plans = materialize(plan_searches(answered_first_pages(searches, classify_calls(waves[0]))))
         page_numbers = FIRST_PAGE
         while deepest := plans.where(F.col("last_page") >= page_numbers.stop).agg(F.max("last_page")).first()[0]:
-            page_numbers = range(page_numbers.stop, min(page_numbers.stop * WAVE_GROWTH, deepest + 1))
-            waves.append(self._request(expand_pages(plans, page_numbers)))
+            page_numbers = range(page_numbers.stop, min(page_numbers.stop * self._policy.wave_growth, deepest + 1))
+            waves.append(self.fetch_pages(expand_pages(plans, page_numbers)))
             if page_numbers.stop > deepest:
                 break
-            ended = final_answers(classify_calls(waves[-1])).where(F.col("outcome") != OK)
-            plans = plans.join(ended.select("search_id").distinct(), "search_id", "left_anti")
+            goes_on = F.expr(f"bool_or(outcome = '{OK}') AND NOT bool_or(outcome = '{EMPTY}') AS goes_on")
+            unfinished = final_answers(classify_calls(waves[-1])).groupBy("search_id").agg(goes_on).where("goes_on")
+            plans = plans.join(unfinished, "search_id", "left_semi")
         return union_pages(*waves)
 
-    def _request(self, pages: DataFrame) -> DataFrame:
-        requests = self._build_requests(pages).repartition(self._connections, "search_id", "page_no")
+    def fetch_pages(self, pages: DataFrame) -> DataFrame:
+        """Request just these planned pages, and return the calls made."""
+        requests = self._build_requests(pages).repartition(self._policy.connections, "search_id", "page_no")
         return self.calls.append(requests.mapInArrow(self._send, self.calls.schema))
 
 
@@ -167,11 +177,11 @@ class _Connection:
                 return
 
     def _call(self, request: dict) -> dict:
-        headers = self._headers(request)
         time.sleep(max(0.0, self._not_before - time.monotonic()))
-        started = time.monotonic()
-        self._not_before = started + self._policy.connections / self._policy.calls_per_second
+        self._not_before = time.monotonic() + self._policy.connections / self._policy.calls_per_second
         try:
+            headers = self._headers(request)
+            started = time.monotonic()
             response = self._session.request(
                 request["method"],
                 self._endpoints[request["source"]].url,
@@ -181,7 +191,7 @@ class _Connection:
                 timeout=self._policy.timeout_seconds,
             )
         except OSError:
-            # Timeouts and broken connections are recorded as calls without a status.
+            # Timeouts, broken connections and failed sign-ins are recorded as calls without a status, and retried.
             return self._stamp(request)
         if (wait := response.headers.get("Retry-After", "")).isdecimal():
             self._not_before = max(self._not_before, time.monotonic() + int(wait))
@@ -224,5 +234,7 @@ class _Connection:
             "scope": credentials.scope,
         }
         response = self._session.post(credentials.token_url, data=form, timeout=self._policy.timeout_seconds)
+        if 400 <= response.status_code < 500 and response.status_code != TOO_MANY_REQUESTS:
+            raise SignInRefused(f"{credentials.token_url} answered the sign-in with status {response.status_code}.")
         response.raise_for_status()
         return response.json()["access_token"]

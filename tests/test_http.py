@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from offerlake.cli import main
 from offerlake.config import FeedConfig
 from offerlake.ingestion.daily import daily_run, schedule_searches
-from offerlake.sources.http import WAVE_GROWTH, CallPolicy, ClientCredentials, Endpoint, HttpFeed
+from offerlake.sources.http import CallPolicy, ClientCredentials, Endpoint, HttpFeed
 from tests.support import RUN_AT, files_of
 
 requests = pytest.importorskip("requests")
@@ -32,10 +32,15 @@ ENDPOINTS = {
 
 
 class Feeds(requests.adapters.BaseAdapter):
-    """Answers as the two feeds would, checking each request. With `troubled`, every page fails twice at first."""
+    """Answers as the two feeds would, checking each request. With `troubled`, every page fails twice at first.
 
-    def __init__(self, troubled: bool = False, paged_pages: int = 3):
+    Sign-ins are first answered with the statuses `token_errors`, and the numbered page `broken_page` never works.
+    """
+
+    def __init__(self, troubled: bool = False, paged_pages: int = 3, token_errors=(), broken_page: int | None = None):
         super().__init__()
+        self.token_errors = list(token_errors)
+        self.broken_page = broken_page
         self.troubled = troubled
         self.paged_pages = paged_pages
         self.tokens = 0
@@ -50,6 +55,8 @@ class Feeds(requests.adapters.BaseAdapter):
         if request.url.endswith("/token"):
             form = dict(parse_qsl(request.body))
             assert form == {"grant_type": "client_credentials", "client_id": "me", "client_secret": "s3"}
+            if self.token_errors:
+                return self.answer(self.token_errors.pop(0), {})
             self.tokens += 1
             return self.answer(200, {"access_token": f"t{self.tokens}"})
         self.seen.append((request.url, request.body))
@@ -74,6 +81,8 @@ class Feeds(requests.adapters.BaseAdapter):
         [query] = json.loads(request.body)["requests"]
         params = dict(parse_qsl(query["params"]))
         assert (request.headers["X-Api-Key"], query["indexName"], params["query"]) == ("k3y", "offers_fr", KEYWORD)
+        if int(params["page"]) == self.broken_page:
+            return self.answer(404, {})
         hits = [{"id": params["page"], "salary": {}}] if int(params["page"]) < 3 else []
         return self.answer(200, {"results": [{"hits": hits, "nbHits": 3, "nbPages": self.paged_pages}]})
 
@@ -88,8 +97,8 @@ class Feeds(requests.adapters.BaseAdapter):
         pass
 
 
-def live_feed(lake, feeds: Feeds) -> HttpFeed:
-    return HttpFeed(ENDPOINTS, lake, CallPolicy(connections=2, backoff_seconds=0), open_session=feeds.session)
+def live_feed(lake, feeds: Feeds, **policy) -> HttpFeed:
+    return HttpFeed(ENDPOINTS, lake, CallPolicy(connections=2, backoff_seconds=0, **policy), open_session=feeds.session)
 
 
 def test_a_daily_run_survives_timeouts_throttling_and_expired_tokens(spark, lake):
@@ -107,7 +116,22 @@ def test_a_daily_run_survives_timeouts_throttling_and_expired_tokens(spark, lake
 
 def test_a_garbled_page_count_stops_after_one_wave(spark, lake):
     calls = live_feed(lake, Feeds(paged_pages=10**9)).fetch(schedule_searches(spark, [KEYWORD], DAY, DAY, ["paged"]))
-    assert calls.count() == WAVE_GROWTH
+    assert calls.count() == CallPolicy().wave_growth
+
+
+def test_an_error_in_one_wave_does_not_keep_the_next_from_being_requested(spark, lake):
+    feed = live_feed(lake, Feeds(paged_pages=10**9, broken_page=1), wave_growth=3)
+    calls = feed.fetch(schedule_searches(spark, [KEYWORD], DAY, DAY, ["paged"]))
+    assert sorted(call.page_no for call in calls.collect()) == list(range(9))
+
+
+def test_a_failed_sign_in_is_retried_and_a_refused_one_is_not(spark, lake):
+    searches = schedule_searches(spark, [KEYWORD], DAY, DAY, ["range"])
+    calls = sorted(live_feed(lake, Feeds(token_errors=[503])).fetch(searches).collect())
+    assert [call.status for call in calls if call.page_no == 0] == [None, 206]
+    assert {call.page_no: call.status for call in calls} == {0: 206, 1: 206, 2: 206, 3: 204}
+    with pytest.raises(Exception, match="SignInRefused"):
+        live_feed(lake, Feeds(token_errors=[401])).fetch(searches)
 
 
 def test_the_command_line_calls_the_feeds_that_its_settings_name(spark, lake, tmp_path, monkeypatch):
