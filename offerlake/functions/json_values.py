@@ -7,6 +7,8 @@ give null for a value of another JSON type, so that a feed's change of type neve
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offerlake.functions.json_text import without_deep_parts
+
 # Types that only a JSON object fits: one reads nothing of it, the other all its members.
 ANY_OBJECT = "struct<>"
 MEMBERS = "map<string, variant>"
@@ -20,8 +22,15 @@ def sealed_document(text: Column) -> Column:
 
     Spark's parser ignores whatever follows the first value. So a document is an array of the text's value and then
     the text's hash: only if the text was exactly one value does the hash come second.
+
+    The parser also refuses very deep nesting. Such a text is still checked in full, but its document `is_pruned`.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    seal = F.xxhash64(text).cast("string")
+    whole, pruned = (
+        F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal, F.lit(ending)))
+        for value, ending in ((text, "]"), (without_deep_parts(text), ",true]"))
+    )
+    return F.coalesce(whole, pruned)
 
 
 def is_intact(document: Column, text: Column) -> Column:
@@ -29,6 +38,11 @@ def is_intact(document: Column, text: Column) -> Column:
     return F.try_variant_get(document, "$[1]", "bigint") == F.xxhash64(text)
 
 
+def is_pruned(document: Column) -> Column:
+    """Whether a document has empty arrays in place of what its text holds hundreds of levels down."""
+    return F.try_variant_get(document, "$[2]", "boolean").isNotNull()
+
+
 def value_at(document: Column, path: str, as_type: str = "variant") -> Column:
     """The value at a path such as `$.offices[0]`, or null if there is none or it does not fit `as_type`."""
     return F.try_variant_get(document, f"$[0]{path.removeprefix('$')}", as_type)

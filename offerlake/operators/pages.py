@@ -10,7 +10,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import ANY_OBJECT, MEMBERS, as_string, integer_at, value_at
+from offerlake.functions.json_values import ANY_OBJECT, MEMBERS, as_string, integer_at, is_pruned, value_at
+from offerlake.functions.json_text import has_only_short_numbers, let, shielded, unshielded
 from offerlake.operators.documents import with_document
 from offerlake.operators.versions import latest_per_key
 from offerlake.protocol import RANGE
@@ -78,8 +79,8 @@ def classify_pages(responses: DataFrame) -> DataFrame:
 
 
 def with_content(responses: DataFrame) -> DataFrame:
-    """Add the parsed `document` of the calls whose status promises content; null for the others."""
-    has_content = ~call_failed() & (F.col("status") != NO_CONTENT)
+    """Add the parsed `document` of each call; null if it failed, or if the range feed said that it has no content."""
+    has_content = ~call_failed() & ~(_is_range() & (F.col("status") == NO_CONTENT))
     calls = responses.withColumn("_content", F.when(has_content, F.col("body")))
     return with_document(calls, "_content").drop("_content")
 
@@ -105,17 +106,18 @@ def offer_refs() -> Column:
 def offer_payloads() -> Column:
     """The elements of `offer_list` as single lines of JSON, with keys in their original order.
 
-    VARIANT sorts keys, so the text comes from the body itself.
+    VARIANT sorts keys, so the text comes from the body itself. The rare body whose numbers or depth would not survive
+    that is shielded first.
     """
-    range_texts = F.from_json("body", "resultats array<string>").getField("resultats")
-    results = F.from_json("body", "results array<struct<hits: array<string>>>").getField("results")
-    # The typed read gives up if a further result has another shape; the slower read by path does not.
-    paged_texts = F.coalesce(
-        F.get(results, 0).getField("hits"), F.from_json(F.get_json_object("body", PAGED_OFFERS), "array<string>")
-    )
-    texts = _by_feed(range_texts, paged_texts)
+    body = F.col("body")
+    is_plain = has_only_short_numbers(body) & ~is_pruned(F.col("document"))
+    guarded = F.transform(let(shielded(body), _element_texts), lambda text: unshielded(text, body))
+    texts = F.when(is_plain, _element_texts(body)).otherwise(guarded)
     all_objects = F.forall(offer_list(ANY_OBJECT), F.isnotnull)
-    return F.when(all_objects, texts).otherwise(F.zip_with(offer_list(), texts, _as_json_text))
+    return let(
+        F.when(F.col("document").isNotNull(), texts),
+        lambda texts: F.when(all_objects, texts).otherwise(F.zip_with(offer_list(), texts, _as_json_text)),
+    )
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
@@ -155,6 +157,16 @@ def _outcome() -> Column:
     )
 
 
+def _element_texts(body: Column) -> Column:
+    range_texts = F.from_json(body, "resultats array<string>").getField("resultats")
+    results = F.from_json(body, "results array<struct<hits: array<string>>>").getField("results")
+    # The typed read gives up if a further result has another shape; the slower read by path does not.
+    paged_texts = F.coalesce(
+        F.get(results, 0).getField("hits"), F.from_json(F.get_json_object(body, PAGED_OFFERS), "array<string>")
+    )
+    return _by_feed(range_texts, paged_texts)
+
+
 def _as_json_text(offer: Column, text: Column) -> Column:
     # Read as a string, a JSON string has lost its quotes and a JSON null is a SQL null.
     return F.when(text.isNotNull() & as_string(offer).isNull(), text).otherwise(F.to_json(offer))

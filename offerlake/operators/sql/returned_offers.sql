@@ -1,3 +1,3 @@
 -- The elements of the calls whose status promises content.
 -- uses: page_elements
-SELECT * FROM page_elements WHERE status < 400 AND status <> 204
+SELECT * FROM page_elements WHERE status < 400 AND NOT (source = 'range' AND status = 204)

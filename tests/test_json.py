@@ -24,6 +24,10 @@ INVALID = ["", " ", "{", '{"a":1} x', '{"a":1}{}', "1,2", "1]"]
 INVALID += ["[1,]", "{'a':1}", "NaN", "01", '"a\tb"', '"\\x"', "{}//"]
 VALID = ["null", " {} ", "-0", '""', '{"a":1,"a":2}', "1e400", '"\\ud83d"', "[" * 200 + "]" * 200]
 
+VALID += ["[" * depth + '"]",{"a":[1]},[]' + "]" * depth for depth in (999, 1_000, 1_023, 1_024, 20_000)]
+INVALID += ["[" * 1_100 + inner + "]" * 1_100 for inner in ("1,", "{]", '"', "[", "]", "]" * 1_100 + "[" * 1_100)]
+INVALID += ["[" * 1_100 + "]" * 844 + tail + "]" * 255 for tail in ("}", "]1", "][]")]
+
 
 def lines(spark, payloads):
     return small_table(spark, list(enumerate(payloads)), "line_id bigint, payload string")
@@ -63,6 +67,7 @@ def test_empty_objects_become_null_and_nothing_else_changes(spark):
         '{"t":"é \\"{}\\"","{}":{ }}': ('{"t":"é \\"{}\\"","{}":null}', 1),
         '["\\\\",{}]': ('["\\\\",null]', 1),
         '"{}"': ('"{}"', 0),
+        '{"a":' * 1_100 + "{}" + "}" * 1_100: ('{"a":' * 1_100 + "null" + "}" * 1_100, 1),
         '{"a":{}': ('{"a":{}', None),
         "": ("", None),
     }
