@@ -42,7 +42,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
             is_public = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_public and required == ["spark", "data_dir"]:
+            if is_public and required == ["spark", "data_dir"] and function.__annotations__["return"] is DataFrame:
                 found[name] = function
     return found
 

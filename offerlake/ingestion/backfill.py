@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.ingestion.counts import lines_and_refs_per_day, lines_per_day
 from offerlake.ingestion.landing import Fetched, OnError, fetch, ingest, land
 from offerlake.operators.days import with_search_day
-from offerlake.operators.documents import null_empty_objects, with_offer_ref
+from offerlake.operators.documents import null_empty_objects
 from offerlake.operators.skew import lookup_join
 from offerlake.protocol import RANGE
 from offerlake.sources.feeds import Feed
@@ -26,16 +27,17 @@ def backfill(searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = On
 
     Line counts come from the files, before and after. A day whose searches all failed or were empty is kept.
     """
-    before = materialize(_lines_per_day(lake, "lines_before"))
+    before = lines_per_day(lake.raw.read(), "lines_before")
     landed = ingest(searches, feed, lake, on_error).groupBy(*DAY).agg(F.lit(True).alias("landed"))
-    days = _lines_per_day(lake, "lines_after").join(before, list(DAY), "left").join(landed, list(DAY), "left")
+    after = lines_per_day(lake.raw.read(), "lines_after")
+    days = after.join(before, list(DAY), "left").join(landed, list(DAY), "left")
     outcome = "CASE WHEN lines_before IS NULL THEN 'added' WHEN landed THEN 'replaced' ELSE 'kept' END AS outcome"
     return days.selectExpr(*DAY, outcome, "coalesce(lines_before, 0) AS lines_before", "lines_after")
 
 
 def clean_landed_days(zone: RawZone) -> None:
     """Replace the range feed's days that were landed with empty objects, keeping every line and its place."""
-    lines = null_empty_objects(zone.read_numbered(F.col("source") == RANGE))
+    lines = null_empty_objects(zone.read_numbered(zone.days(source=RANGE)))
     lines = materialize(lines.selectExpr(*DAY, "line_no", "cleaned AS payload", "n_replaced"))
     unclean = materialize(lines.where("n_replaced > 0").select(*DAY).distinct())
     zone.land_ndjson(lookup_join(lines, unclean, DAY), ["line_no"])
@@ -95,10 +97,5 @@ class BackfillAttempt:
 
 def backfill_progress(lake: Lake) -> DataFrame:
     """Every finished day with its attempt, and with the lines and distinct offer ids that its files hold."""
-    refs = with_offer_ref(lake.raw.read())
-    counts = refs.groupBy(*DAY).agg(F.count("*").alias("n_lines"), F.count_distinct("offer_ref").alias("n_refs"))
+    counts = lines_and_refs_per_day(lake.raw.read(), "n_lines")
     return finished_days(lake).read().join(counts, list(DAY), "left").fillna(0, ["n_lines", "n_refs"])
-
-
-def _lines_per_day(lake: Lake, name: str) -> DataFrame:
-    return lake.raw.read().groupBy(*DAY).agg(F.count("*").alias(name))

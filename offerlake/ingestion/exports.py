@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from offerlake.functions.dates import first_epoch, last_epoch, utc_day
 from offerlake.operators.documents import to_json_lines
 from offerlake.operators.filters import filter_keyword, filter_office_country, filter_published_epoch
+from offerlake.operators.skew import semi_join
 from offerlake.operators.versions import current_offers
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_KEYWORD
 from offerlake.sources.raw_zone import DAY, RawZone, count_landed, order_by_arrival
+from offerlake.workspace import materialize
 
 EXPORTED_COLUMNS = ["record_id", "offer_id", "title", "description", "published_at_timestamp", "offices", "skills"]
 
@@ -18,7 +20,7 @@ EXPORTED_COLUMNS = ["record_id", "offer_id", "title", "description", "published_
 def export_offers(versions: DataFrame, zone: RawZone) -> DataFrame:
     """Land every row as a JSON line under the day it was received, and return the numbered lines decoded again."""
     rows = versions.select("source", F.col("received_at").cast("date").alias("dt"), *EXPORTED_COLUMNS)
-    zone.replace_partitions(to_json_lines(order_by_arrival(rows, ["record_id"]), EXPORTED_COLUMNS))
+    zone.replace_days(to_json_lines(order_by_arrival(rows, ["record_id"]), EXPORTED_COLUMNS))
     decoded = F.from_json("payload", versions.select(EXPORTED_COLUMNS).schema)
     return zone.read_numbered().withColumn("offer", decoded).select(*DAY, "line_no", "offer.*", "payload")
 
@@ -35,14 +37,15 @@ def extract_yesterdays_offers(
     An offer is found if its current version was published on the UTC day before `run_time`, mentions the keyword
     and has an office in the country.
     """
-    day = F.lit(utc_day(run_time) - timedelta(days=1))
+    yesterday = utc_day(run_time) - timedelta(days=1)
+    day = F.lit(yesterday)
     published = filter_published_epoch(versions, first_epoch(day), last_epoch(day))
-    matching = filter_keyword(filter_office_country(published, country), keyword)
-    # Only the day's rows are read whole. Whether they are current is told from the version columns alone.
-    found = current_offers(matching).join(current_offers(versions).select("record_id"), "record_id")
+    matching = materialize(current_offers(filter_keyword(filter_office_country(published, country), keyword)))
+    # Only the day's rows are read whole. Whether they are current is told from their own offers' version columns.
+    found = matching.join(current_offers(semi_join(versions, matching, ["offer_id"])).select("record_id"), "record_id")
     zone.land_ndjson(to_json_lines(found, versions.columns).withColumn("dt", day), ["offer_id"])
 
-    lines = zone.read().where(F.col("dt") == day)
+    lines = zone.read([files for files in zone.days() if files.dt == yesterday.isoformat()])
     # One day has one row per source here.
     objects = F.broadcast(count_landed(lines))
     offers = lines.join(objects, list(DAY)).withColumn("offer", F.from_json("payload", "offer_id bigint, title string"))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,18 @@ from pyspark.sql import functions as F
 from offerlake.functions.json_values import empty_objects_as_null
 from offerlake.ingestion.audit import AUDIT_SCHEMA, COMPLETE, CUT_SHORT, VOIDED, audit_searches, keep_page_prefix
 from offerlake.ingestion.scan import read_calls
+from offerlake.operators.ordered import OrderedGroups, total
 from offerlake.operators.pages import final_answers
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.skew import semi_join
 from offerlake.operators.versions import latest_per_key
-from offerlake.plans.paging import PAGE_KEY
+from offerlake.plans.paging import ALL_PAGES, PAGE_KEY, number_pages
 from offerlake.protocol import RANGE
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
-from offerlake.sources.raw_zone import DAY, order_by_arrival
-from offerlake.sources.stored import KeyedTable
-from offerlake.workspace import concurrently, materialize
+from offerlake.sources.raw_zone import DAY, DayFiles, order_by_arrival
+from offerlake.sources.stored import KeyedTable, StoredTable
+from offerlake.sources.tables import small_table
+from offerlake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +32,11 @@ RERUN_KEY = (*DAY, "keyword")
 
 REJECTED_SCHEMA = "search_id bigint, source string, dt date, keyword string, ending string, missing bigint"
 
+LANDING_SCHEMA = (
+    "source string, dt date, keyword string, search_id bigint, pages_kept int, n_fetched bigint, publication string"
+)
+_LANDED_COLUMNS = [*RERUN_KEY, "search_id", "pages_kept", "n_fetched"]
+
 
 class OnError(Enum):
     """What to do with a search that was not read in full."""
@@ -37,7 +45,7 @@ class OnError(Enum):
     """Land the pages before the first bad one. A voided search lands nothing."""
 
     SKIP = "skip"
-    """Land nothing of it, and leave its day alone if that would drop offers that an earlier run landed for it."""
+    """Land nothing of it. If no run of it is complete, the lines that it landed earlier stay in its day."""
 
     FAIL = "fail"
     """Stop before any offer is written."""
@@ -63,7 +71,11 @@ def audit_table(lake: Lake) -> KeyedTable:
 
 def fetch(searches: DataFrame, feed: Feed, lake: Lake) -> Fetched:
     """Read and validate every page of the searches, and record how each search went."""
-    calls = read_calls(searches, feed)
+    return audited(searches, read_calls(searches, feed), lake)
+
+
+def audited(searches: DataFrame, calls: DataFrame, lake: Lake) -> Fetched:
+    """Judge the searches by their parsed `calls`, and record the verdicts."""
     audit = audit_table(lake).append(audit_searches(searches, calls))
     voided, cut_short = audit.agg(*(F.count_if(F.col("verdict") == bad) for bad in (VOIDED, CUT_SHORT))).first()
     if voided or cut_short:
@@ -72,20 +84,48 @@ def fetch(searches: DataFrame, feed: Feed, lake: Lake) -> Fetched:
 
 
 def land(fetched: Fetched, lake: Lake, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
-    """Write the offers of the latest usable run of each search to the raw zone, and return those runs' audit rows.
+    """Publish the offers of the latest usable run of each search in the raw zone, and return those runs' audit rows.
 
     A day that gets offers is replaced whole, so `fetched` must hold all keywords of its days. A day that gets none
     stays as it is. Lines are in the order of search, page and position, and repeated offers are kept.
     """
-    chosen = latest_per_key(_usable(fetched, on_error), RERUN_KEY, ["run_at", "search_id"])
-    landed = lake.keyed_table("landed_searches", AUDIT_SCHEMA, RERUN_KEY)
-    if on_error is OnError.SKIP and fetched.n_incomplete:
-        chosen = _without_lossy_days(chosen, fetched.audit, landed.read())
-    lines = lines_to_land(keep_page_prefix(final_answers(fetched.calls), chosen), PAGE_KEY)
-    concurrently(lake.spark, lambda: lake.raw.replace_partitions(lines), lambda: landed.append(chosen))
+    chosen = choose_runs(fetched, on_error)
+    carried = _skipped_but_landed(chosen, fetched, lake) if on_error is OnError.SKIP else None
+    lake.raw.publish(stage(fetched.calls, chosen, lake, carried))
     return chosen
 
 
+def choose_runs(fetched: Fetched, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
+    """The audit rows of the latest run of each search that has offers and that `on_error` accepts."""
+    if on_error is OnError.FAIL and fetched.n_incomplete:
+        raise IncompleteSearches(f"{fetched.n_incomplete} searches were not read in full; see the table search_audit.")
+    acceptable = F.col("verdict") != VOIDED if on_error is OnError.TRUNCATE else F.col("verdict") == COMPLETE
+    usable = fetched.audit.where(acceptable & (F.col("n_fetched") > 0))
+    return latest_per_key(usable, RERUN_KEY, ["run_at", "search_id"])
+
+
+def stage(calls: DataFrame, chosen: DataFrame, lake: Lake, carried: DataFrame | None = None) -> list[DayFiles]:
+    """Write the days of the `chosen` runs, and note which searches they hold, without showing them to readers.
+
+    The searches in `carried`, some of `landed_searches`, keep the lines that they have in the zone.
+    """
+    pages = keep_page_prefix(final_answers(calls), chosen).select(*DAY, *PAGE_KEY, "payloads")
+    held = chosen.select(_LANDED_COLUMNS)
+    if carried is not None:
+        pages, held = pages.union(_landed_pages(carried, lake)), held.union(carried.select(_LANDED_COLUMNS))
+    days = lake.raw.stage(lines_to_land(pages, PAGE_KEY))
+    if days:
+        _landings(lake).append(held.withColumn("publication", F.lit(days[0].publication)))
+    return days
+
+
+def landed_searches(lake: Lake) -> DataFrame:
+    """The searches whose lines the raw zone now holds, with their `pages_kept` and `n_fetched`."""
+    current = [(day.source, date.fromisoformat(day.dt), day.publication) for day in lake.raw.days()]
+    days = small_table(lake.spark, current, "source string, dt date, publication string")
+    return _landings(lake).read().join(days, days.columns, "left_semi")
+
+
 def ingest(searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
     """Fetch and land the searches, and return the audit rows of those that landed."""
     return land(fetch(searches, feed, lake), lake, on_error)
@@ -118,16 +158,24 @@ def lines_to_land(pages: DataFrame, order: Sequence[str]) -> DataFrame:
     return lines.withColumn("payload", F.when(needs_cleaning, empty_objects_as_null(payload)).otherwise(payload))
 
 
-def _usable(fetched: Fetched, on_error: OnError) -> DataFrame:
-    verdict = F.col("verdict")
-    if on_error is OnError.FAIL and fetched.n_incomplete:
-        raise IncompleteSearches(f"{fetched.n_incomplete} searches were not read in full; see the table search_audit.")
-    acceptable = verdict != VOIDED if on_error is OnError.TRUNCATE else verdict == COMPLETE
-    return fetched.audit.where(acceptable & (F.col("n_fetched") > 0))
+def _landings(lake: Lake) -> StoredTable:
+    return lake.table("landings", LANDING_SCHEMA)
+
+
+def _skipped_but_landed(chosen: DataFrame, fetched: Fetched, lake: Lake) -> DataFrame | None:
+    """The landed searches of the days to replace whose keyword now has no complete run, with their `lines_before`."""
+    if not fetched.n_incomplete or not lake.raw.days():
+        return None
+    replaced = semi_join(landed_searches(lake), chosen, DAY)
+    placed = OrderedGroups.of(replaced, DAY, ["search_id"]).fold(earlier={"lines_before": total(F.col("n_fetched"))})
+    keywords = fetched.audit.groupBy(*RERUN_KEY).agg(F.bool_and(F.col("verdict") != COMPLETE).alias("skipped"))
+    carried = materialize(placed.rows.join(keywords.where("skipped"), list(RERUN_KEY), "left_semi"))
+    return None if carried.isEmpty() else carried
 
 
-def _without_lossy_days(chosen: DataFrame, audit: DataFrame, landed_before: DataFrame) -> DataFrame:
-    """Leave out the days on which a keyword has landed before but now has no complete search."""
-    keywords = audit.groupBy(*RERUN_KEY).agg(F.bool_and(F.col("verdict") != COMPLETE).alias("skipped"))
-    lossy = keywords.where("skipped").join(landed_before, list(RERUN_KEY), "left_semi").select(*DAY).distinct()
-    return lookup_join(chosen, materialize(lossy), DAY, "left_anti")
+def _landed_pages(carried: DataFrame, lake: Lake) -> DataFrame:
+    """The lines that the `carried` searches have in the zone, each as a page of one offer."""
+    days = carried.selectExpr("source", "string(dt)").distinct().collect()
+    lines = lake.raw.read_numbered([day for day in lake.raw.days() if (day.source, day.dt) in days])
+    pages = number_pages(carried, ALL_PAGES, "n_fetched - 1").selectExpr("*", "lines_before + page_no + 1 AS line_no")
+    return lines.join(pages.hint("merge"), [*DAY, "line_no"]).select(*DAY, *PAGE_KEY, F.array("payload"))

@@ -8,7 +8,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.ingestion import audit, backfill, daily, exports, landing, scan
+from offerlake.ingestion import audit, backfill, counts, daily, exports, landing, repair, scan
+from offerlake.operators.days import with_landing_key
 from offerlake.operators.documents import with_offer_ref
 from offerlake.operators.pages import OK, final_answers
 from offerlake.plans import paging
@@ -40,17 +41,17 @@ def daily_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = EXAMPLE_RUN_TIME
 ) -> DataFrame:
     """Land yesterday's offers of both feeds, and report what was written where."""
-    return daily.daily_run(*_replay(spark, data_dir), Lake(spark, output_dir), run_time)
+    return daily.daily_run(*replay_feeds(spark, data_dir), Lake(spark, output_dir), run_time)
 
 
 def ingest_complete_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land only the searches that were read in full."""
-    return landing.ingest_complete_searches(*_replay(spark, data_dir), Lake(spark, output_dir))
+    return landing.ingest_complete_searches(*replay_feeds(spark, data_dir), Lake(spark, output_dir))
 
 
 def backfill_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the raw zone as earlier runs left it, and land all searches over it."""
-    return backfill.backfill(*_replay(spark, data_dir), restore_raw_zone(spark, data_dir, output_dir))
+    return backfill.backfill(*replay_feeds(spark, data_dir), restore_raw_zone(spark, data_dir, output_dir))
 
 
 def resume_ingest(
@@ -58,7 +59,7 @@ def resume_ingest(
 ) -> DataFrame:
     """Backfill in two attempts: the first stops with the day after `stop_after` fetched but not landed."""
     lake = Lake(spark, output_dir)
-    searches, feed = _replay(spark, data_dir)
+    searches, feed = replay_feeds(spark, data_dir)
     interrupted = backfill.BackfillAttempt.begin(searches, feed, lake)
     interrupted.finish(interrupted.fetch(stop_after))
     interrupted.fetch(stop_after + timedelta(days=1))
@@ -66,6 +67,32 @@ def resume_ingest(
     return backfill.backfill_progress(lake)
 
 
+def publish_raw_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore the raw zone and land all searches over it, in a run that first stops short of publishing.
+
+    Returns what each day's name led to after the interruption, and what it leads to at the end.
+    """
+    lake = restore_raw_zone(spark, data_dir, output_dir)
+    fetched = landing.fetch(*replay_feeds(spark, data_dir), lake)
+    abandoned = landing.stage(fetched.calls, landing.choose_runs(fetched), lake)
+    names = {day.object_name for day in (*lake.raw.days(), *abandoned)}
+    meanwhile = counts.lines_per_day(lake.raw.read(lake.raw.resolve(*names)), "lines_meanwhile")
+    landing.land(fetched, lake)
+    days = counts.lines_and_ends_per_day(lake.raw.read_placed(lake.raw.resolve(*names)))
+    return with_landing_key(days.join(meanwhile, ["source", "dt"], "left")).select(
+        "source", "dt", "object_name", "lines_meanwhile", "n_lines", "first_ref", "last_ref"
+    )
+
+
+def retry_broken_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land all searches, request their broken pages again from the second record, and land the days that this mends."""
+    lake = Lake(spark, output_dir)
+    fetched = landing.fetch(*replay_feeds(spark, data_dir), lake)
+    landing.land(fetched, lake)
+    retries = load_table(spark, data_dir, "retry_responses").withColumnRenamed("retry_id", "response_id")
+    return repair.repair(fetched, RecordedFeed(retries), lake)
+
+
 def fetch_live_feeds(spark: SparkSession, data_dir: str, feed: HttpFeed) -> DataFrame:
     """Fetch all searches over HTTP, and return every call made, as recorded in the feed's lake."""
     return feed.fetch(load_table(spark, data_dir, "searches"))
@@ -81,12 +108,12 @@ def audit_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_range_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request the pages of every range search, and return how each was answered."""
-    return scan.scan_feed(*_replay(spark, data_dir, RANGE)).select(*_PAGE_COLUMNS)
+    return scan.scan_feed(*replay_feeds(spark, data_dir, RANGE)).select(*_PAGE_COLUMNS)
 
 
 def scan_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request the pages of every paged search, and return how each was answered."""
-    return scan.scan_feed(*_replay(spark, data_dir, PAGED)).select(*_PAGE_COLUMNS)
+    return scan.scan_feed(*replay_feeds(spark, data_dir, PAGED)).select(*_PAGE_COLUMNS)
 
 
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +178,13 @@ def restore_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 
 def _ingest_source(spark: SparkSession, data_dir: str, lake: Lake, source: str) -> DataFrame:
-    landing.ingest(*_replay(spark, data_dir, source), lake)
-    lines = with_offer_ref(lake.raw.read_numbered(F.col("source") == source))
+    landing.ingest(*replay_feeds(spark, data_dir, source), lake)
+    lines = with_offer_ref(lake.raw.read_numbered(lake.raw.days(source=source)))
     return lines.select("dt", "line_no", "offer_ref", "payload")
 
 
-def _replay(spark: SparkSession, data_dir: str, source: str | None = None) -> tuple[DataFrame, Feed]:
+def replay_feeds(spark: SparkSession, data_dir: str, source: str | None = None) -> tuple[DataFrame, Feed]:
+    """The searches of a folder, or one source's, and a feed that answers them from its recorded calls."""
     searches, responses = load_tables(spark, data_dir, "searches", "responses")
     return _of_source(searches, source), RecordedFeed(_of_source(responses, source))
 

@@ -11,12 +11,16 @@ from offerlake.workspace import materialize
 
 
 def read_calls(searches: DataFrame, feed: Feed) -> DataFrame:
-    """Fetch the searches, and store each call classified, with its offers as the JSON texts `payloads`.
+    """Fetch the searches, and store their calls as `parse_calls` gives them."""
+    return parse_calls(feed.fetch(searches))
+
+
+def parse_calls(responses: DataFrame) -> DataFrame:
+    """Store each call classified, with its offers as the JSON texts `payloads`.
 
     This is the only pass over the bodies, and it needs no shuffle. The audit then reads the narrow columns alone.
     """
-    calls = classify_pages(spread(feed.fetch(searches)))
-    calls = calls.withColumn("payloads", F.when(F.col("outcome") == OK, offer_payloads()))
+    calls = classify_pages(spread(responses)).withColumn("payloads", F.when(F.col("outcome") == OK, offer_payloads()))
     return materialize(calls.drop("body", "document", "content_range"))
 
 

@@ -9,12 +9,16 @@ from offerlake.plans.paging import PAGE_KEY, classify_calls, plan_pages, with_an
 from offerlake.workspace import materialize
 
 
+def broken_pages(searches: DataFrame, calls: DataFrame) -> DataFrame:
+    """The planned pages whose last answer among the classified `calls` is missing or unusable, with that answer."""
+    return with_answers(plan_pages(searches, calls), calls).where(~F.col("outcome").isin(OK, EMPTY))
+
+
 def plan_page_retries(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """List the planned pages whose last call is missing or unusable, so a search can be repaired page by page."""
     calls = materialize(classify_calls(responses))
-    broken = with_answers(plan_pages(searches, calls), calls).where(~F.col("outcome").isin(OK, EMPTY))
     attempts = calls.groupBy(PAGE_KEY).agg(F.count_distinct("response_id").alias("n_calls"))
-    return broken.join(attempts, PAGE_KEY, "left").selectExpr(
+    return broken_pages(searches, calls).join(attempts, PAGE_KEY, "left").selectExpr(
         *PAGE_KEY, "source", "outcome AS reason", "coalesce(n_calls, 0) AS n_calls", "status AS last_status"
     )
 

@@ -40,6 +40,17 @@ class Folder:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._child(name), False).close()
 
+    def put(self, name: str, content: bytes) -> None:
+        """Create a small file in one step: it is written under a hidden name and then renamed."""
+        folder, _, file = f"./{name}".rpartition("/")
+        draft = f"{folder}/.{file}.draft"
+        stream = self._system.create(self._child(draft), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder below this folder another relative path."""
         if not self._system.rename(self._child(old), self._child(new)):

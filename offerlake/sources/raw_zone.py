@@ -1,14 +1,28 @@
-"""The raw zone: offers as UTF-8 JSON lines, in one folder per source and day."""
+"""The raw zone: offers as UTF-8 JSON lines, published by source and day.
 
-from collections.abc import Sequence
+    <root>/publication=<id>/source=<source>/dt=<day>/part-*    the lines that one run wrote for a day
+    <root>/<source>/offres_<day>.json/<id>                     a small manifest that names that folder
+
+A run writes all its lines out of sight, and then one manifest for each day. Readers follow the last manifest under a
+day's name. No file is ever changed or removed, so on any store they get the old day or the new one, never a mix.
+"""
+
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.days import with_landing_key
+from offerlake.operators.days import OBJECT_NAME, with_landing_key
+from offerlake.session import apply_defaults
 from offerlake.sources.files import Folder
 from offerlake.sources.partitioned import PartitionedTable
+from offerlake.sources.tables import small_table
+from offerlake.workspace import concurrently
 
 DAY = ("source", "dt")
 LINE_SCHEMA = "payload string, source string, dt date"
@@ -16,6 +30,12 @@ LINE_SCHEMA = "payload string, source string, dt date"
 # Bounds the work of numbering one file's lines.
 MAX_LINES_PER_FILE = 250_000
 
+MANIFEST_SCHEMA = "source string, dt string, publication string, marked boolean"
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MARKED = ".marked"
+_PLACE = ("file_name", "file_block_start", "read_order")
+
 
 def order_by_arrival(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange lines so that a day's files, taken in the order of their numbers, hold them sorted by `order`.
@@ -30,6 +50,11 @@ def order_by_arrival(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     return keyed.repartitionByRange(*DAY, *order, "_origin").sortWithinPartitions(*DAY, *order).drop("_origin")
 
 
+def line_order() -> Column:
+    """A value that sorts a day's lines, as `RawZone.read_placed` gives them, into their order."""
+    return F.struct(*_file_order(), *_PLACE[1:])
+
+
 def count_landed(lines: DataFrame) -> DataFrame:
     """List the days of a zone with their `object_name`, `n_lines`, and `n_bytes` if joined by line feeds."""
     n_lines = F.count("*")
@@ -45,43 +70,158 @@ class JsonLines(PartitionedTable):
     options = {"lineSep": "\n", "maxRecordsPerFile": str(MAX_LINES_PER_FILE)}
 
 
-class RawZone(JsonLines):
-    """JSON lines under `<root>/source=<source>/dt=<day>/`, read as `payload`, `source` and `dt`."""
+@dataclass(frozen=True, order=True)
+class DayFiles:
+    """The lines that one `publication` holds for a source's day, an ISO date. If `marked`, some begin with U+FEFF.
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, LINE_SCHEMA, DAY)
+    Files that another writer put straight into `<root>/source=<source>/dt=<day>/` have an empty `publication`.
+    """
 
-    def land_ndjson(self, lines: DataFrame, order: Sequence[str]) -> None:
-        """Write lines in the given order. A day that has lines is replaced whole; every other day stays as it is."""
-        self.replace_partitions(order_by_arrival(lines.select(*DAY, *order, "payload"), order))
+    source: str
+    dt: str
+    publication: str
+    marked: bool = False
 
-    def read_since(self, since: date) -> DataFrame:
-        """The lines of the days from `since` on. The files of earlier days are not opened."""
-        return self.read().where(F.col("dt") >= since.isoformat())
+    @classmethod
+    def in_partition(cls, partition: str, publication: str) -> "DayFiles":
+        """The day of a path that starts with `source=<source>/dt=<day>`."""
+        return cls(*(part.partition("=")[2] for part in partition.split("/")[:2]), publication)
 
-    def days_since(self, since: date) -> list[str]:
-        """The `partitions` of the days from `since` on."""
-        return [day for day in self.partitions() if day.rpartition("=")[2] >= since.isoformat()]
+    @classmethod
+    def of_manifest(cls, manifest: str) -> "DayFiles":
+        """The inverse of `manifest`, so that listing the zone opens no file."""
+        source, name, file = manifest.split("/")
+        day = name.partition("_")[2].removesuffix(".json")
+        return cls(source, day, file.removesuffix(_MARKED), file.endswith(_MARKED))
 
-    def read_numbered(self, days: Column | None = None) -> DataFrame:
-        """The lines, with `line_no` counted from 1 in each day. `days` is an optional condition on `source` and `dt`.
+    @property
+    def object_name(self) -> str:
+        """The name under which the day is published."""
+        return OBJECT_NAME % (self.source, self.dt)
+
+    @property
+    def partition(self) -> str:
+        """The day as tables that are partitioned by source and day name it."""
+        return f"source={self.source}/dt={self.dt}"
+
+    @property
+    def folder(self) -> str:
+        """Where the lines are, below the zone's root."""
+        return f"publication={self.publication}/{self.partition}" if self.publication else self.partition
+
+    @property
+    def manifest(self) -> str:
+        """The file that publishes these lines, below the zone's root."""
+        return f"{self.object_name}/{self.publication}{_MARKED if self.marked else ''}"
+
+
+class RawZone:
+    """Lines that are read as `payload`, `source` and `dt`. Blank and broken ones are kept, and none is altered."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        apply_defaults(spark)
+        self.spark = spark
+        self.root = root
+        self._files = Folder(spark, root)
+
+    def days(self, since: date = date.min, source: str = "*") -> list[DayFiles]:
+        """The current files of every day from `since` on, of one source or all."""
+        unlisted = (DayFiles.in_partition(path, "") for path in self._files.find(f"source={source}/dt=*"))
+        published = map(DayFiles.of_manifest, self._files.find(f"{OBJECT_NAME % (source, '*')}/[0-9]*"))
+        current = {day.object_name: day for day in (*unlisted, *published)}
+        return sorted(day for day in current.values() if day.dt >= since.isoformat())
+
+    def resolve(self, *object_names: str) -> list[DayFiles]:
+        """The files that days' names lead to. A name that was never published leads to none."""
+        listings = concurrently(self.spark, *(partial(self._files.find, f"{name}/[0-9]*") for name in object_names))
+        return [DayFiles.of_manifest(manifests[-1]) for manifests in listings if manifests]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced days and of interrupted runs. They can be expired once no job is using them."""
+        return sorted(set(self._files.find("publication=*/source=*/dt=*")) - {day.folder for day in self.days()})
+
+    def stage(self, lines: DataFrame) -> list[DayFiles]:
+        """Write lines, as `order_by_arrival` arranged them, where no reader looks until they are published."""
+        publication = self._new_publication()
+        writer = lines.select("payload", *DAY).write.options(**JsonLines.options).partitionBy(*DAY)
+        writer.text(f"{self.root}/publication={publication}")
+        written = Folder(self.spark, f"{self.root}/publication={publication}").find("source=*/dt=*")
+        return [DayFiles.in_partition(partition, publication) for partition in written]
+
+    def publish(self, days: Sequence[DayFiles]) -> None:
+        """Make each staged day, in one step, the one that its name leads to."""
+        manifests = {day.manifest: json.dumps(asdict(day) | {"folder": day.folder}).encode() for day in days}
+        concurrently(self.spark, *(partial(self._files.put, *manifest) for manifest in manifests.items()))
+
+    def replace_days(self, lines: DataFrame, emptied: Iterable[DayFiles] = ()) -> None:
+        """Publish each day that has `lines` of valid JSON. Those of `emptied` that have none now hold nothing."""
+        staged = self.stage(lines)
+        bare = {day.partition for day in emptied} - {day.partition for day in staged}
+        publication = self._new_publication() if bare else ""
+        for partition in bare:
+            staged.append(DayFiles.in_partition(partition, publication))
+            self._files.touch(f"{staged[-1].folder}/part-00000.txt")
+        self.publish(staged)
+
+    def land_ndjson(self, lines: DataFrame, order: Sequence[str]) -> None:
+        """Publish any lines in the given order. A day that has lines is replaced whole; every other stays as it is."""
+        ordered = order_by_arrival(lines.select(*DAY, *order, "payload"), order)
+        with_mark = lines.where(F.col("payload").startswith(_BYTE_ORDER_MARK)).selectExpr("source", "string(dt)")
+        staged, marked = concurrently(self.spark, partial(self.stage, ordered), with_mark.distinct().collect)
+        self.publish([replace(day, marked=(day.source, day.dt) in marked) for day in staged])
+
+    def read(self, days: Sequence[DayFiles] | None = None) -> DataFrame:
+        """The lines of some days, by default all current ones. Later publications do not affect the returned rows."""
+        return self.read_placed(days).drop(*_PLACE)
+
+    def read_placed(self, days: Sequence[DayFiles] | None = None) -> DataFrame:
+        """Like `read`, with the columns that `line_order` needs. This takes no shuffle, unlike numbering the lines."""
+        kinds: dict[tuple[bool, bool], list[DayFiles]] = {}
+        for day in self.days() if days is None else days:
+            kinds.setdefault((bool(day.publication), day.marked), []).append(day)
+        if not kinds:
+            place = "file_name string, file_block_start bigint, read_order bigint"
+            return small_table(self.spark, [], f"{LINE_SCHEMA}, {place}")
+        return reduce(DataFrame.union, map(self._read_alike, kinds.values()))
+
+    def read_numbered(self, days: Sequence[DayFiles] | None = None) -> DataFrame:
+        """Like `read`, with `line_no` counted from 1 in each day.
 
         Lines are numbered file by file and shifted by the lines of the day's earlier files, so no task holds a day.
         """
-        lines = self.read() if days is None else self.read().where(days)
-        if not self.exists():
-            return lines.withColumn("line_no", F.lit(0).cast("bigint"))
-        file = [*DAY, "file_name"]
-        lines = lines.select("*", "_metadata.file_name", "_metadata.file_block_start")
-        task, sequel = (F.regexp_extract("file_name", r"part-(\d+)-.*c(\d+)\.", group) for group in (1, 2))
-        file_order = Window.partitionBy(*DAY).orderBy(task.try_cast("int"), sequel.try_cast("int"), "file_name")
-        shifts = lines.groupBy(file).count().withColumn("shift", F.sum("count").over(file_order) - F.col("count"))
-        in_file = F.row_number().over(Window.partitionBy(file).orderBy("file_block_start", "read_order"))
-        numbered = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn("in_file", in_file)
+        file, lines = [*DAY, "file_name"], self.read_placed(days)
+        so_far = F.sum("count").over(Window.partitionBy(*DAY).orderBy(_file_order()))
+        shifts = lines.groupBy(file).count().withColumn("shift", so_far - F.col("count"))
+        numbered = lines.withColumn("in_file", F.row_number().over(Window.partitionBy(file).orderBy(*_PLACE[1:])))
         return numbered.join(shifts, file).selectExpr("payload", *DAY, "shift + in_file AS line_no")
 
     def watch(self) -> DataFrame:
-        """The lines as a stream that picks up files as they appear. A day that is replaced comes again."""
-        Folder(self.spark, self.root).create()
-        reader = self.spark.readStream.format(self.file_format).options(**self.options, ignoreMissingFiles="true")
-        return reader.schema(self.schema).load(self.root)
+        """A stream with a row of `DayFiles` for each day as it is published. A day that is replaced comes again."""
+        self._files.create()
+        return self.spark.readStream.schema(MANIFEST_SCHEMA).json(f"{self.root}/{OBJECT_NAME % ('*', '*')}/[0-9]*")
+
+    def _new_publication(self) -> str:
+        """An id that sorts after all earlier ones, whatever the clock says."""
+        numbers = (int(folder.partition("=")[2].partition("-")[0]) for folder in self._files.find("publication=*"))
+        return f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}"
+
+    def _read_alike(self, days: list[DayFiles]) -> DataFrame:
+        reader = self.spark.read.options(**JsonLines.options, basePath=self.root).schema(LINE_SCHEMA)
+        lines = reader.text([f"{self.root}/{day.folder}" for day in days])
+        file = [f"_metadata.{name}" for name in ("file_size", "file_name", "file_block_start")]
+        placed = lines.select("payload", *DAY, *file, F.monotonically_increasing_id().alias("read_order"))
+        return (_with_marks_restored(placed) if days[0].marked else placed).drop("file_size")
+
+
+def _file_order() -> list[Column]:
+    """The number of the task that wrote a file, and the file's number within that task."""
+    numbers = (F.regexp_extract("file_name", r"part-(\d+)-.*c(\d+)\.", group).try_cast("int") for group in (1, 2))
+    return [*numbers, F.col("file_name")]
+
+
+def _with_marks_restored(lines: DataFrame) -> DataFrame:
+    """Spark's reader drops a byte order mark at the start of a file, which then has more bytes than its lines."""
+    file = Window.partitionBy(*DAY, "file_name")
+    is_short = F.sum(F.octet_length("payload") + 1).over(file) < F.col("file_size")
+    lost_mark = F.when(is_short & (F.row_number().over(file.orderBy(*_PLACE)) == 1), _BYTE_ORDER_MARK)
+    return lines.withColumn("payload", F.concat_ws("", lost_mark, "payload"))

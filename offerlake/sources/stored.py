@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from offerlake.operators.versions import latest_per_key
 from offerlake.sources.files import Folder
 from offerlake.sources.tables import small_table
-from offerlake.workspace import materialize
 
 # This many folders of one generation are merged into one of the next. However long a stream runs, a table thus
 # has few folders, and each row is rewritten only a few times.
@@ -64,12 +63,13 @@ class StoredTable:
         """Add `rows` to the table, and return them as stored."""
         return self._append(rows, self._next_number())
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Like `append`, but exactly once per batch of a stream: a replayed batch changes nothing."""
         if batch_id >= self._next_number():
-            return self._append(rows, batch_id)
-        # A stateful stream saves its state only when its batch is computed.
-        return materialize(rows)
+            self._append(rows, batch_id)
+        else:
+            # A stateful stream saves its state only when its batch is computed.
+            rows.write.format("noop").mode("append").save()
 
     def _append(self, rows: DataFrame, number: int) -> DataFrame:
         added = self._commit(rows, first=number, last=number)

@@ -17,6 +17,10 @@ SCHEMAS = {
         "response_id bigint, search_id bigint, source string, page_no int, fetched_at timestamp_ntz,"
         " elapsed_ms int, status int, content_range string, body string"
     ),
+    "retry_responses": (
+        "retry_id bigint, search_id bigint, source string, page_no int, fetched_at timestamp_ntz,"
+        " elapsed_ms int, status int, content_range string, body string"
+    ),
     "raw_lines": "line_id bigint, source string, dt date, payload string",
     "offers": (
         "record_id bigint, offer_id bigint, source string, updated_at timestamp_ntz, received_at timestamp_ntz,"
@@ -25,6 +29,7 @@ SCHEMAS = {
         " remote string, experience_years int, salary_min double, salary_max double, salary_period string,"
         " skills array<string>, occupation_code string"
     ),
+    "closures": "closure_id bigint, offer_id bigint, closed_at timestamp_ntz",
     "employers": "employer_id bigint, employer_name string, sector string, headcount int",
     "seekers": "seeker_id bigint, wish string, skills array<string>, town_code string, radius_km int",
     "towns": (

@@ -18,7 +18,7 @@ def compact_raw_zone(lake: Lake, since: date = date.min) -> DataFrame:
     The daily files stay untouched, and compacting again replaces each month with the same lines. Returns the lines
     read and the lines and bytes archived per source and month.
     """
-    lines = lake.raw.read_since(since.replace(day=1)).withColumn("month_start", month_start(F.col("dt")))
+    lines = lake.raw.read(lake.raw.days(since.replace(day=1))).withColumn("month_start", month_start(F.col("dt")))
     archive = lake.partitioned_table("archive", "dt date, payload string, source string, month_start date", MONTH)
     kept = lines.where(~is_blank(F.col("payload"))).distinct()
     # Rebalancing gives a small month one file, and splits a large one among tasks.

@@ -1,4 +1,4 @@
-"""Loading each feed's raw lines into a typed table of its own, and both into one catalogue.
+"""Loading each feed's raw lines into a typed table of its own.
 
 Every field is read by itself with a declared type. One that is absent or of another type becomes null and never
 affects its neighbours, so no line can fail a load.
@@ -11,24 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.dates import epoch_second, is_plausible_epoch, parse_utc
+from offerlake.functions.dates import parse_utc
 from offerlake.functions.json_values import as_number, integer_at, string_at, strings_at, value_at
-from offerlake.functions.text import trimmed
 from offerlake.protocol import PAGED, RANGE
 from offerlake.sources.lake import Lake
-from offerlake.staging.validation import validate_lines, loadable_lines, quarantine_table
+from offerlake.staging.validation import quarantine_table, validate_lines
 from offerlake.workspace import concurrently, materialize
 
 LIST_SEPARATOR = "|"
 
-# The catalogue's text columns, and where the range feed and the paged feed keep them.
-CATALOGUE_PATHS = {
-    "title": ("$.intitule", "$.name"),
-    "employer_name": ("$.entreprise.nom", "$.organization.name"),
-    "city": ("$.lieu.ville", "$.offices[0].city"),
-    "contract_type": ("$.contrat", "$.contract_type"),
-}
-
 
 @dataclass(frozen=True)
 class StagingTable:
@@ -86,42 +77,16 @@ def load_offers(lake: Lake, staging: StagingTable, since: date = date.min) -> Da
 
     Rejected lines go to the quarantine table. Loading a day again replaces it in both tables.
     """
-    days = [day for day in lake.raw.days_since(since) if day.startswith(f"source={staging.source}/")]
+    days = lake.raw.days(since, staging.source)
     fields = staging.fields(F.col("document"))
     accepted = F.col("reason").isNull()
-    lines = validate_lines(lake.raw.read_since(since).where(F.col("source") == staging.source))
+    lines = validate_lines(lake.raw.read(days))
     typed = lines.withColumns({**fields, "payload": F.when(~accepted, F.col("payload"))})
     checked = materialize(typed.drop("document"))
     table = lake.partitioned_table(f"{staging.source}_offers", staging.schema, ["dt"])
     offers, _ = concurrently(
         lake.spark,
-        lambda: table.reload_partitions(checked.where(accepted), [day.partition("/")[2] for day in days]),
-        lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), days),
+        lambda: table.reload_partitions(checked.where(accepted), [f"dt={day.dt}" for day in days]),
+        lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), [day.partition for day in days]),
     )
     return offers.select("dt", "offer_ref", *fields)
-
-
-def centralise_offers(lines: DataFrame) -> DataFrame:
-    """Merge the raw lines of both feeds into one row per offer, with common columns taken from its last line."""
-    offer = F.col("document")
-    is_range = F.col("source") == RANGE
-    fields = {
-        name: trimmed(F.when(is_range, string_at(offer, range_path)).otherwise(string_at(offer, paged_path)))
-        for name, (range_path, paged_path) in CATALOGUE_PATHS.items()
-    }
-    fields["contract_type"] = F.upper(fields["contract_type"])
-    created = epoch_second(parse_utc(string_at(offer, "$.dateCreation")))
-    published = integer_at(offer, "$.published_at_timestamp")
-    fields["published_epoch"] = F.when(is_range, created).when(is_plausible_epoch(published), published)
-    offers = (
-        loadable_lines(lines)
-        .withColumns(fields)
-        .groupBy("source", "offer_ref")
-        .agg(
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.count("*").alias("n_lines"),
-            F.max_by(F.struct(*fields), F.struct("dt", "line_id")).alias("last"),
-        )
-    )
-    return offers.select("source", "offer_ref", "first_dt", "last_dt", "n_lines", "last.*")

@@ -5,11 +5,12 @@ Jobs that read daily files first restore the raw zone from its table, in the lak
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.ingestion.queries import restore_raw_zone
+from offerlake.ingestion.landing import ingest
+from offerlake.ingestion.queries import replay_feeds, restore_raw_zone
 from offerlake.protocol import PAGED, RANGE
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_table, spread
-from offerlake.staging import archive, loading, profiling, salaries, validation
+from offerlake.staging import archive, catalogue, employers, loading, profiling, salaries, validation
 
 
 def quarantine_raw_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,7 +35,22 @@ def compact_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def centralise_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the catalogue of both feeds' offers."""
-    return Lake(spark, output_dir).table("catalogue").publish(loading.centralise_offers(_lines(spark, data_dir)))
+    return Lake(spark, output_dir).table("catalogue").publish(catalogue.centralise_offers(_lines(spark, data_dir)))
+
+
+def refresh_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Catalogue the restored raw zone, land all searches over it, and return what that changes in the catalogue."""
+    lake = restore_raw_zone(spark, data_dir, output_dir)
+    stored = catalogue.LiveCatalogue(lake)
+    stored.refresh()
+    ingest(*replay_feeds(spark, data_dir), lake)
+    return stored.refresh()
+
+
+def build_employer_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one directory of the employers that the table and the feeds name, and link every offer to it."""
+    offers = catalogue.centralise_offers(_lines(spark, data_dir))
+    return employers.build_directory(load_table(spark, data_dir, "employers"), offers, Lake(spark, output_dir))
 
 
 def profile_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,16 +47,16 @@ def quarantine_raw_lines(lake: Lake, since: date = date.min) -> DataFrame:
 
     Raises `UnreconciledLines` unless the written files hold, for every source and day, as many lines as were read.
     """
-    days = lake.raw.days_since(since)
-    lines = lake.raw.read_since(since)
+    days, clean = lake.raw.days(since), lake.zone("clean")
+    lines = lake.raw.read(days)
     checked = materialize(validate_lines(lines).select(*DAY, "reason", "payload"))
     accepted = F.col("reason").isNull()
-    clean, quarantine = concurrently(
+    _, quarantine = concurrently(
         lake.spark,
-        lambda: lake.zone("clean").reload_partitions(checked.where(accepted), days),
-        lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), days),
+        lambda: clean.replace_days(checked.where(accepted), emptied=days),
+        lambda: quarantine_table(lake).reload_partitions(checked.where(~accepted), [day.partition for day in days]),
     )
-    written = clean.select(*DAY).union(quarantine.select(*DAY)).where(F.col("dt") >= since.isoformat())
+    written = clean.read().select(*DAY).union(quarantine.select(*DAY)).where(F.col("dt") >= since.isoformat())
     balance = lines.select(*DAY, F.lit(1).alias("lines")).union(written.withColumn("lines", F.lit(-1)))
     unreconciled = balance.groupBy(*DAY).agg(F.sum("lines").alias("lines_lost")).where("lines_lost != 0")
     if examples := unreconciled.take(5):

@@ -14,6 +14,8 @@ from offerlake.session import is_single_machine
 
 T = TypeVar("T")
 
+_MAX_THREADS = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without the setting."""
@@ -51,6 +53,6 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
