@@ -1,15 +1,16 @@
 """What all continuous jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offerlake.operators.skew import SALTS
 from offerlake.session import apply_defaults
 from offerlake.sources.lake import Lake
-from offerlake.sources.stored import KeyedTable
 
 
 class StreamJob(ABC):
@@ -40,23 +41,19 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", self.lake.path(f"_streams/{self.name}")).trigger(**trigger).start()
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *values: str, revise: bool = False) -> DataFrame:
-    """In update mode, emit each key when it is new, with the lowest `values` that it has in that batch.
+def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row of the `columns` once, in the batch that first brings it. No clock is involved.
 
-    With `revise`, a key is emitted again whenever a late row has lower values. The state remembers which batch
-    brought the values by that batch's time, which a replay keeps, and other batches stay silent about the key.
-    Unlike `dropDuplicates`, this aggregates before the shuffle, so a flood of copies does not land on one task.
+    Copies are first dropped within groups of input partitions, so a flood of them does not land on one task.
     """
-    precedence = (*values, "batch_time") if revise else ("batch_time", *values)
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    first = stamped.groupBy(*keys).agg(F.min(F.struct(*precedence)).alias("first"))
-    return first.select(*keys, "first.*").where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
-
-
-def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The counts in `increments` plus those that a table already holds for the same keys."""
-    counts = [name for name in increments.columns if name not in table.keys]
-    stored = table.read().select(*increments.columns, F.lit(False).alias("changed"))
-    totals = stored.union(increments.withColumn("changed", F.lit(True))).groupBy(*table.keys)
-    sums = (F.sum(name).alias(name) for name in counts)
-    return totals.agg(*sums, F.bool_or("changed").alias("changed")).where("changed").drop("changed")
+    salted = stream.select(*columns, (F.spark_partition_id() % SALTS).alias("_salt"))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute part of a batch once for several uses, and leave nothing behind. What an executor loses is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

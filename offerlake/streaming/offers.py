@@ -7,17 +7,17 @@ from offerlake.functions.dates import epoch_day
 from offerlake.functions.offers import office_towns
 from offerlake.functions.text import skill_set
 from offerlake.operators.filters import filter_keyword, filter_office_country
-from offerlake.operators.skew import salted_join
+from offerlake.operators.skew import salted_join, semi_join
 from offerlake.operators.versions import VERSION_ORDER, current_offers
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_KEYWORD
 from offerlake.sources.lake import Lake
-from offerlake.sources.raw_zone import DAY
+from offerlake.sources.raw_zone import DAY, DayFiles
 from offerlake.sources.tables import SCHEMAS
 from offerlake.staging.validation import loadable_lines
-from offerlake.streaming.job import StreamJob, added_to, first_sightings
+from offerlake.streaming.job import StreamJob, cached, first_sightings
 from offerlake.workspace import materialize
 
-# Rows with more skills than this have too many pairs of them. They meet everyone in their towns under these keys.
+# Rows with more skills than this have too many pairs of them. They are met under single skills with these tags.
 MAX_PAIRED_SKILLS = 12
 _WIDE_OFFER = "wide offer"
 _WIDE_SEEKER = "wide seeker"
@@ -32,12 +32,12 @@ class NewOffers(StreamJob):
         super().__init__(lake)
         self.offers = lake.table("new_offers", "source string, offer_ref string, first_dt date")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        sightings = loadable_lines(stream).selectExpr("source", "offer_ref", "dt AS first_dt")
-        return first_sightings(sightings, ["source", "offer_ref"], "first_dt")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.offers.append_batch(batch, batch_id)
+        key = ["source", "offer_ref"]
+        lines = self.lake.raw.read([DayFiles(*day) for day in batch.collect()])
+        with cached(loadable_lines(lines).groupBy(key).agg(F.min("dt").alias("first_dt"))) as sightings:
+            known = semi_join(self.offers.read(), sightings, key)
+            self.offers.append_batch(sightings.join(known, key, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         """Every row that was passed downstream."""
@@ -78,11 +78,10 @@ class DailyCounts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("dt", epoch_day(F.col("published_at_timestamp"))).dropna(subset="dt")
         matching = filter_keyword(filter_office_country(dated, self.country), self.keyword)
-        return first_sightings(matching, [*DAY, "offer_id"])
+        return first_sightings(matching, [*DAY, "offer_id"]).groupBy(*DAY).agg(F.count("*").alias("n_offers"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_offers = batch.groupBy(*DAY).agg(F.count("*").alias("n_offers"))
-        self.counts.append_batch(added_to(self.counts, new_offers), batch_id)
+        self.counts.append_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The latest count of every source and day."""
@@ -112,7 +111,7 @@ class SeekerDigests(StreamJob):
         # Under a town and two skills every joined row is a match, however common one of the skills is.
         met = salted_join(placed, self.interests, ["town_code", "key"], ["offer_id"])
         suiting = met.where("size(key) = 2 OR size(array_intersect(own, asked)) >= 2")
-        return first_sightings(suiting, ["seeker_id", "offer_id"], "dt", revise=True)
+        return suiting.groupBy("seeker_id", "offer_id").agg(F.min("dt").alias("dt"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.announcements.append_batch(batch, batch_id)
@@ -124,7 +123,10 @@ class SeekerDigests(StreamJob):
 
 
 def _match_keys(skills: str, narrow: list[str], wide: list[str]) -> Column:
-    """Every two of a row's sorted skills and the keys `narrow`; or, if it has too many skills, the keys `wide`."""
+    """Every two of a row's sorted skills, and each with the tags `narrow`; if too many, each with the tags `wide`."""
     pairs = f"flatten(transform({skills}, (a, at) -> transform(slice({skills}, 1, at), b -> array(b, a))))"
-    for_narrow, for_wide = (F.lit([[key] for key in keys]) for keys in (narrow, wide))
-    return F.when(F.size(skills) > MAX_PAIRED_SKILLS, for_wide).otherwise(F.concat(F.expr(pairs), for_narrow))
+    for_narrow, for_wide = (
+        [F.expr(f"transform({skills}, skill -> array('{tag}:' || skill))") for tag in tags] for tags in (narrow, wide)
+    )
+    is_wide = F.size(skills) > MAX_PAIRED_SKILLS
+    return F.when(is_wide, F.concat(*for_wide)).otherwise(F.concat(F.expr(pairs), *for_narrow))

@@ -15,13 +15,16 @@ from offerlake.operators.pages import (
     offer_payloads,
     with_content,
 )
-from offerlake.operators.skew import lookup_join, within_range
-from offerlake.plans.paging import PAGE_KEY, plan_searches
+from offerlake.operators.skew import semi_join, skip_unwanted
+from offerlake.plans.paging import plan_searches
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, LINE_SCHEMA, JsonLines
 from offerlake.sources.tables import SCHEMAS
-from offerlake.streaming.job import StreamJob, added_to, first_sightings
-from offerlake.workspace import concurrently, materialize
+from offerlake.streaming.job import StreamJob, cached, first_sightings
+from offerlake.workspace import concurrently
+
+# The stream's state has one entry for this many pages of a search.
+PAGES_PER_ENTRY = 32
 
 
 class LandResponses(StreamJob):
@@ -42,19 +45,18 @@ class LandResponses(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         known = F.col("dt").isNotNull()
-        columns = {
-            "payloads": F.when(known, offer_payloads()),
-            "body": F.when(~known, F.col("body")),
-            "batch": F.lit(batch_id).cast("bigint"),
-        }
-        calls = with_content(lookup_join(distinct_calls(batch), self.search_days, ["search_id"], "left"))
-        calls = self._not_seen_before(materialize(calls.withColumns(columns).drop("document")), batch_id)
-        concurrently(
-            self.lake.spark,
-            lambda: self.lines.replace_partitions(lines_to_land(calls, ["batch", "response_id"])),
-            lambda: self.orphans.append_batch(calls.where(~known), batch_id),
-            lambda: self.seen.append_batch(calls, batch_id),
-        )
+        calls = with_content(distinct_calls(batch).join(self.search_days, "search_id", "left"))
+        calls = calls.withColumn("payloads", F.when(known, offer_payloads())).drop("document")
+        kept = {"body": F.when(~known, F.col("body")), "batch": F.lit(batch_id).cast("bigint")}
+        with cached(calls.withColumns(kept)) as calls:
+            repeats = skip_unwanted(self.seen.read().where(F.col("batch") < batch_id), calls, "response_id")
+            new = calls.join(repeats, "response_id", "left_anti")
+            concurrently(
+                self.lake.spark,
+                lambda: self.lines.replace_partitions(lines_to_land(new, ["batch", "response_id"])),
+                lambda: self.orphans.append_batch(new.where(~known), batch_id),
+                lambda: self.seen.append_batch(new, batch_id),
+            )
 
     def result(self) -> DataFrame:
         """Per source and day, the lines in the files, their distinct offer ids, and the lines that are just null."""
@@ -65,29 +67,22 @@ class LandResponses(StreamJob):
             F.count_if(F.col("payload") == "null").alias("n_null_lines"),
         )
 
-    def _not_seen_before(self, calls: DataFrame, batch_id: int) -> DataFrame:
-        earlier = within_range(self.seen.read().where(F.col("batch") < batch_id), calls, "response_id")
-        repeats = materialize(earlier.join(calls, "response_id", "left_semi"))
-        return calls.join(repeats, "response_id", "left_anti")
-
 
 class SearchCompletion(StreamJob):
     """Tracks each search while its pages arrive in any order, as `complete`, `failed` or `waiting`.
 
-    A small table holds the outcome of every page. After each batch, the searches that it touched are assessed again
-    from that table, so no search has to fit into one entry of the stream's state.
+    The stream's state keeps the last answer to every page, in entries of bounded size, and a batch brings the entries
+    that it changed. Nearly every search fits one entry and is assessed from that alone. Only the entries of deeper
+    searches are also kept in a table, from which they are assessed together.
     """
 
     name = "search_completion"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.pages = lake.keyed_table(
-            "page_outcomes",
-            "search_id bigint, page_no int, response_id bigint, outcome string, n_offers int, last_page int",
-            PAGE_KEY,
-            order=["response_id"],
-        )
+        page = "struct<response_id: bigint, page_no: int, outcome: string, n_offers: int, last_page: int>"
+        entry = f"search_id bigint, entry bigint, pages array<{page}>"
+        self.deep_entries = lake.keyed_table("deep_search_pages", entry, ["search_id", "entry"])
         self.progress = lake.keyed_table(
             "search_progress",
             "search_id bigint, pages_expected int, pages_good int, n_offers bigint, progress string",
@@ -95,32 +90,47 @@ class SearchCompletion(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return plan_searches(classify_pages(stream)).select(self.pages.schema.fieldNames())
+        calls = plan_searches(classify_pages(stream)).selectExpr(
+            "search_id",
+            "struct(response_id, page_no, outcome, n_offers, last_page) AS page",
+            # Every call also touches its search's first entry, which holds the plan.
+            f"explode(array_distinct(array(0L, greatest(page_no, 0) DIV {PAGES_PER_ENTRY}))) AS entry",
+        )
+        calls = calls.withColumn("slot", F.col("page.page_no") - F.col("entry") * PAGES_PER_ENTRY)
+        slots = [f"slot_{slot}" for slot in range(PAGES_PER_ENTRY)]
+        last_answers = (F.expr(f"max(if(slot = {slot}, page, NULL)) AS {name}") for slot, name in enumerate(slots))
+        # Once any answer to its first page has made a search deep, it stays so, and its stored entries stay current.
+        is_deep = F.expr(f"bool_or(entry > 0 OR slot <=> 0 AND page.last_page >= {PAGES_PER_ENTRY}) AS is_deep")
+        entries = calls.groupBy("search_id", "entry").agg(is_deep, *last_answers)
+        return entries.select("search_id", "entry", F.array(*slots).alias("pages"), "is_deep")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.pages.append_batch(batch, batch_id)
-        nearby = within_range(self.pages.read(), arrived, "search_id")
-        touched = nearby.join(arrived.select("search_id").distinct(), "search_id", "left_semi")
-        self.progress.append_batch(search_progress(materialize(touched)), batch_id)
+        # Spark cannot cache a batch that still claims the sort order of its aggregation.
+        with cached(batch.repartition("search_id", "entry")) as entries:
+            assessed, deep = entries.where("NOT is_deep").drop("is_deep"), entries.where("is_deep")
+            if deep.count():
+                self.deep_entries.append_batch(deep, batch_id)
+                assessed = assessed.unionByName(semi_join(self.deep_entries.read(), deep, ["search_id"]))
+            self.progress.append_batch(search_progress(assessed), batch_id)
 
     def result(self) -> DataFrame:
         """The latest progress of every search seen."""
         return self.progress.read()
 
 
-def search_progress(pages: DataFrame) -> DataFrame:
+def search_progress(entries: DataFrame) -> DataFrame:
     """Assess searches from the last answers to their pages. Pages that the first one does not call for are ignored."""
-    plans = pages.where("page_no = 0").select("search_id", "last_page")
-    planned = lookup_join(pages.drop("last_page"), plans, ["search_id"], "left").fillna(0, ["last_page"])
-    expected = F.col("page_no").between(0, F.col("last_page"))
+    plans = entries.where("entry = 0").selectExpr("search_id", "coalesce(pages[0].last_page, 0) AS last_planned")
+    pages = entries.join(plans, "search_id").selectExpr(*plans.columns, "inline_outer(array_compact(pages))")
+    expected = F.col("page_no") <= F.col("last_planned")
     good = F.col("outcome").isin(OK, EMPTY)
-    searches = planned.groupBy("search_id", "last_page").agg(
+    searches = pages.groupBy("search_id", "last_planned").agg(
         F.count_if(expected & good).cast("int").alias("pages_good"),
         F.sum(F.when(expected, F.col("n_offers")).otherwise(0)).alias("n_offers"),
         F.bool_or(expected & ~good).alias("failed"),
     )
-    progress = "if(pages_good > last_page, 'complete', if(failed, 'failed', 'waiting')) AS progress"
-    return searches.selectExpr("search_id", "last_page + 1 AS pages_expected", "pages_good", "n_offers", progress)
+    progress = "if(pages_good > last_planned, 'complete', if(failed, 'failed', 'waiting')) AS progress"
+    return searches.selectExpr("search_id", "last_planned + 1 AS pages_expected", "pages_good", "n_offers", progress)
 
 
 class ErrorAlerts(StreamJob):
@@ -142,14 +152,14 @@ class ErrorAlerts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, ["response_id"], "source", "fetched_at", "status")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        windows = batch.groupBy("source", self.window["start"].alias("window_start")).agg(
+        calls = first_sightings(stream, ["response_id", "source", "fetched_at", "status"])
+        windows = calls.groupBy("source", self.window["start"].alias("window_start")).agg(
             F.count("*").alias("n_calls"), F.count_if(call_failed()).alias("n_failed")
         )
-        alert = (F.col("n_failed") >= self.min_failed) & F.expr("2 * n_failed >= n_calls")
-        self.windows.append_batch(added_to(self.windows, windows).withColumn("alert", alert), batch_id)
+        return windows.withColumn("alert", (F.col("n_failed") >= self.min_failed) & F.expr("2 * n_failed >= n_calls"))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.windows.append_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
