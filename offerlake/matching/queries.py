@@ -1,11 +1,15 @@
 """The matching jobs, run on the tables in a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.matching import posts, recommend, search, similar
+from offerlake.matching import lifetimes, posts, recommend, search, similar
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_current_offers, load_table, load_tables
 
+EXAMPLE_CUT_OFF = date(2024, 3, 4)
+
 
 def match_cross_source_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paged offer with the same post on the range feed."""
@@ -17,6 +21,11 @@ def cluster_duplicate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.cluster_duplicate_offers(load_current_offers(spark, data_dir))
 
 
+def vacancy_lifetimes(spark: SparkSession, data_dir: str, cut_off: date = EXAMPLE_CUT_OFF) -> DataFrame:
+    """How long each vacancy was on the market before a day began, and how often it was reposted."""
+    return lifetimes.vacancy_lifetimes(*load_tables(spark, data_dir, "offers", "closures"), cut_off)
+
+
 def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five offers of other employers with nearly the same skills as each offer."""
     return similar.similar_offers(load_current_offers(spark, data_dir))

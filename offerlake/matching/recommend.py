@@ -1,22 +1,20 @@
 """Recommending to each seeker the offers within reach that best fit their skills."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.geo import KM_PER_DEGREE, distance_km
 from offerlake.functions.offers import office_towns
 from offerlake.functions.text import skill_set
+from offerlake.matching.overlaps import MAX_SUBSET_SKILLS, best_wide_overlaps, newest_first
 from offerlake.operators.skew import fits_broadcast, lookup_join, salted_join
-from offerlake.operators.subsets import join_wide, with_subsets
+from offerlake.operators.subsets import with_subsets
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.tables import spread
 from offerlake.workspace import materialize, materialize_all
 
 DEFAULT_RADIUS_KM = 30
 
-# Offers and seekers with more skills than this are not filed under the subsets of their skills.
-MAX_SUBSET_SKILLS = 8
-
 # Towns are compared only with those in nearby bands of latitude, each this many degrees high.
 _BAND_DEGREES = 0.25
 
@@ -40,8 +38,8 @@ def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, to
     candidates = _by_subset(profiles, posts, reach, top)
     widths = profiles.select(F.size("own").alias("width")).union(posts.select(F.size("skills")))
     if not widths.where(F.col("width") > MAX_SUBSET_SKILLS).isEmpty():
-        candidates = candidates.union(_by_single_skill(profiles, posts, reach, top))
-    # A pair also meets under smaller subsets than its whole overlap, and once in each town within reach.
+        candidates = candidates.union(_by_growing_subsets(profiles, posts, reach, top))
+    # A pair also meets under smaller subsets than its whole overlap. A seeker has `top` rows for each subset at most.
     pairs = (
         candidates.repartition("seeker_id")
         .groupBy("seeker_id", "offer_id", "created_at")
@@ -51,11 +49,6 @@ def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, to
     return best.select("seeker_id", "rank_no", "offer_id", "score", "distance_km")
 
 
-def newest_first() -> list[Column]:
-    """The order among offers that fit equally well."""
-    return [F.desc_nulls_last("created_at"), F.asc("offer_id")]
-
-
 def subset_leaders(posts: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
     """Per `subset` of skills and `town`, the `top` offers that ask for it and for the fewest other skills.
 
@@ -97,15 +90,11 @@ def _by_subset(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int
     return lookup_join(filed, leaders, asked).withColumnRenamed("subset_size", "shared").selectExpr(*_CANDIDATE)
 
 
-def _by_single_skill(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:
-    """The pairs in which one side has too many skills for subsets. Of equal offers in a town, `top` are enough."""
-    owned = salted_join(profiles, reach, _AREA, ["seeker_id"]).selectExpr(
-        "seeker_id", "n_own", "town", "distance_km", "explode(own) AS skill"
-    )
-    placed = posts.withColumn("town", F.explode("towns"))
-    asked = top_per_key(placed, ["town", "skills"], newest_first(), top).selectExpr(
-        "offer_id", "created_at", "size(skills) AS n_skills", "town", "explode(skills) AS skill"
-    )
-    wide = (F.col(size) > MAX_SUBSET_SKILLS for size in ("n_own", "n_skills"))
-    shared = join_wide(owned, asked, ["town", "skill"], *wide).drop("skill")
-    return shared.groupBy(shared.columns).agg(F.count("*").alias("shared")).selectExpr(*_CANDIDATE)
+def _by_growing_subsets(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:
+    """Each seeker's `top` among the pairs in which one side has too many skills to list their subsets."""
+    looking = salted_join(profiles, reach, _AREA, ["seeker_id"])
+    weighted = looking.selectExpr("*", "n_own AS scale", "map_from_arrays(own, array_repeat(1D, n_own)) AS weights")
+    best = best_wide_overlaps(weighted, posts, lambda shared, n_asked, n_own: shared / (n_own + n_asked - shared), top)
+    offices = best.join(posts.selectExpr("offer_id", "explode(towns) AS town"), "offer_id")
+    reached = offices.join(looking, ["seeker_id", "town"]).groupBy("seeker_id", "offer_id", "created_at")
+    return reached.agg(F.min("distance_km"), F.max("score"))

@@ -1,11 +1,13 @@
 """Ranking the catalogue against each seeker's free-text wish, with BM25."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import words
 from offerlake.operators.documents import with_computed
-from offerlake.operators.skew import lookup_join, salted_join
+from offerlake.operators.skew import lookup_join, salted_join, semi_join
 from offerlake.operators.versions import top_per_key
 from offerlake.workspace import materialize
 
@@ -13,27 +15,30 @@ from offerlake.workspace import materialize
 K1 = 1.2
 B = 0.75
 
-# A set of words as 64 bits. An offer that lacks one of a wish's bits lacks one of its words.
-_WORD_BITS = "bit_or(shiftleft(1L, hash(word)))"
+# The tree of wishes is this many words deep. Longer wishes that agree that far are compared one by one.
+TREE_DEPTH = 4
+
+# A word as one of 64 bits.
+_WORD_BIT = "shiftleft(1L, hash({}))"
 
 
 def search_offers_ranked(seekers: DataFrame, offers: DataFrame, top: int = 10) -> DataFrame:
     """Each seeker's `top` offers among those whose title and description have every word of the wish.
 
-    Seekers who wish for the same words are served by one search. A search meets only the offers that have its
-    rarest word, so a word that is in a third of all offers and wishes is looked up rather than joined on.
+    Offers are not paired with wishes. The distinct wishes, each with its rarest word first, form a tree. An offer
+    walks down that tree along its own words, looking up one node at a time and adding to its score, and each node
+    keeps its `top` offers. So an offer's work is bounded by its own words, however many wishes share one of them.
     """
     wish = F.sort_array(F.array_distinct(words(F.col("wish")))).alias("wish")
     wishers = materialize(seekers.select("seeker_id", wish)).where("size(wish) > 0")
     index = materialize(_index(offers, wishers))
-    searches = materialize(_searches(wishers, index))
-
-    postings = index.withColumn("rarest", F.explode(F.map_keys("counts")))
-    candidates = salted_join(postings, searches.drop("wish"), ["rarest"], ["offer_id"]).where("wish_bits & ~bits = 0")
-    # A missing word has a null count, which makes the whole score null.
-    score = f"""aggregate(terms, 0D, (score, term) -> score + term.idf * {K1 + 1}D
-        / (1 + {K1}D * ({1 - B}D + {B}D * length / mean_length) / counts[term.word]))"""
-    scored = with_computed(candidates, "score", F.expr(score)).select("search_id", "offer_id", "score").dropna()
+    n_offers, mean_length = index.agg(F.count("*"), F.avg("length")).first()
+    searches = materialize(_searches(wishers, index, n_offers))
+
+    damping = K1 * (1 - B + B * F.try_divide("length", F.lit(mean_length).cast("double")))
+    walked = _walk(index.withColumn("damping", damping), materialize(_tree(searches)))
+    scored = reduce(DataFrame.union, (level.select("search_id", "offer_id", "score") for level in walked))
+    scored = scored.union(_beyond_the_tree(walked[-1], searches)).dropna()
     best = top_per_key(scored, ["search_id"], [F.rint(F.col("score") * 1e6).desc(), "offer_id"], top)
 
     results = materialize(best.join(searches.select("search_id", "wish"), "search_id"))
@@ -48,22 +53,53 @@ def _index(offers: DataFrame, wishers: DataFrame) -> DataFrame:
     tokens = texts.selectExpr("offer_id", "size(words) AS length", "words").selectExpr(
         "offer_id", "length", "explode(array_append(words, '')) AS word"
     )
-    counts = lookup_join(tokens, vocabulary, ["word"], "left_semi").groupBy("offer_id", "length", "word").count()
-    return counts.groupBy("offer_id", "length").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"), F.expr(_WORD_BITS).alias("bits")
-    )
+    counts = semi_join(tokens, vocabulary, ["word"]).groupBy("offer_id", "length", "word").count()
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "count")))
+    return counts.groupBy("offer_id", "length").agg(by_word.alias("counts"))
 
 
-def _searches(wishers: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per distinct wish whose words all occur: its `terms` with their weights, and its `rarest` word."""
-    n_offers, mean_length = index.agg(F.count("*"), F.avg("length")).first()
+def _searches(wishers: DataFrame, index: DataFrame, n_offers: int) -> DataFrame:
+    """One row per distinct wish whose words all occur, with its `terms` and their weights, rarest first."""
     frequencies = index.select(F.explode(F.map_keys("counts")).alias("word")).groupBy("word").count()
     idf = F.log(1 + (n_offers - F.col("count") + 0.5) / (F.col("count") + 0.5))
     wishes = wishers.groupBy("wish").agg(F.min("seeker_id").alias("search_id"))
-    terms = lookup_join(wishes.withColumn("word", F.explode("wish")), frequencies, ["word"])
-    searches = terms.groupBy("search_id", "wish").agg(
-        F.sort_array(F.collect_list(F.struct(idf.alias("idf"), "word")), asc=False).alias("terms"),
-        F.expr(_WORD_BITS).alias("wish_bits"),
+    terms = wishes.withColumn("word", F.explode("wish")).join(frequencies, "word").groupBy("search_id", "wish")
+    searches = terms.agg(F.sort_array(F.collect_list(F.struct(idf.alias("idf"), "word")), asc=False).alias("terms"))
+    return searches.where("size(terms) = size(wish)")
+
+
+def _tree(searches: DataFrame) -> DataFrame:
+    """Each `path` that wishes start with, its last word's `idf`, any wish that ends there, and the next words' bits."""
+    steps = searches.selectExpr("*", f"posexplode(slice(terms, 1, {TREE_DEPTH})) AS (at, term)")
+    ends = "size(terms) = at + 1"
+    return steps.groupBy(F.expr("slice(terms.word, 1, at + 1) AS path")).agg(
+        F.max("term.idf").alias("idf"),
+        F.expr(f"max(if({ends}, search_id, NULL)) AS search_id"),
+        F.expr(f"bit_or(if({ends}, 0L, {_WORD_BIT.format('get(terms, at + 1).word')})) AS next_bits"),
     )
-    extras = {"rarest": F.col("terms")[0]["word"], "mean_length": F.lit(mean_length).cast("double")}
-    return searches.where("size(terms) = size(wish)").withColumns(extras)
+
+
+def _walk(index: DataFrame, tree: DataFrame) -> list[DataFrame]:
+    """For each depth of the tree, the offers at each node whose words they all have, with their `score` so far."""
+    levels = [index.selectExpr("*", "array_repeat('', 0) AS path", "0D AS score", "-1L AS next_bits")]
+    may_follow = f"explode(filter(map_keys(counts), word -> next_bits & {_WORD_BIT.format('word')} != 0)) AS word"
+    for depth in range(1, TREE_DEPTH + 1):
+        steps = levels[-1].selectExpr("offer_id", "counts", "damping", "path", "score", may_follow)
+        steps = steps.withColumn("path", F.array_append("path", F.col("word")))
+        reached = steps.join(tree.where(F.size("path") == depth), "path")
+        levels.append(reached.withColumn("score", F.expr(f"score + {_term_score('idf', 'word')}")))
+    return levels[1:]
+
+
+def _beyond_the_tree(deepest: DataFrame, searches: DataFrame) -> DataFrame:
+    """The offers at the deepest nodes, scored for the wishes that go on from there; null if a word is missing."""
+    longer = searches.where(F.size("terms") > TREE_DEPTH).selectExpr(
+        "search_id", f"slice(terms.word, 1, {TREE_DEPTH}) AS path", f"slice(terms, {TREE_DEPTH + 1}, size(terms)) rest"
+    )
+    score = F.expr(f"aggregate(rest, score, (sum, term) -> sum + {_term_score('term.idf', 'term.word')})")
+    pairs = salted_join(deepest.drop("search_id"), longer, ["path"], ["offer_id"])
+    return with_computed(pairs, "total", score).select("search_id", "offer_id", "total")
+
+
+def _term_score(idf: str, word: str) -> str:
+    return f"{idf} * {K1 + 1}D / (1 + damping / counts[{word}])"

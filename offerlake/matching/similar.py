@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import skill_set
 from offerlake.operators.documents import with_computed
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.subsets import join_wide, with_subsets
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.tables import spread
@@ -16,6 +16,9 @@ from offerlake.workspace import materialize
 # Offers with more skills than this are not filed under the subsets of their skills.
 MAX_SUBSET_SKILLS = 10
 
+# Under each of its rarest skills, a wide set first meets this many sets. What they score prunes the rest.
+_FIRST_SETS = 16
+
 _CANDIDATE = ("offer_id", "employer_id", "other_id", "other_employer_id", "jaccard")
 _AS_OTHER = ("offer_id AS other_id", "employer_id AS other_employer_id")
 
@@ -49,37 +52,82 @@ def _by_subset(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
 
 
 def _by_whole_set(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
-    """The pairs in which an offer has too many skills for subsets. Offers with equal skills are taken as one."""
+    """The pairs in which an offer has too many skills for subsets. Offers with equal skills are taken as one.
+
+    Sets that are alike enough share one of their rarest few skills, so only those are joined on (prefix filtering;
+    Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    """
     large = skilled.where(F.col("n_skills") >= min_jaccard * MAX_SUBSET_SKILLS)
     sets = _leaders(large.selectExpr("skills", *_AS_OTHER), "skills", ["other_id"], top)
     sets = materialize(sets.withColumn("set_id", F.array_min("leaders.other_id")))
-    members = sets.selectExpr("set_id AS other_set_id", "leaders")
-    suggestions = lookup_join(_alike_sets(sets, min_jaccard), members, ["other_set_id"])
-    suggestions = suggestions.select("set_id", "jaccard", F.inline("leaders"))
-    leaders = _leaders(suggestions, "set_id", [F.desc("jaccard"), "other_id"], top)
-    leaders = materialize(leaders.join(sets.drop("leaders"), "set_id"))
+    uses = materialize(_rarest_first(sets))
+    prefixes = uses.where(f"n_left / n >= {min_jaccard}D")
+
+    first = materialize(top_per_key(prefixes, ["skill", _is_wide("n")], [F.expr("n - n_left"), "set_id"], _FIRST_SETS))
+    others = first.selectExpr("skill", "set_id AS other_set_id", "n AS other_n")
+    met = join_wide(spread(prefixes), others, ["skill"], _is_wide("n"), _is_wide("other_n"))
+    suggestions = materialize(_suggestions(met, sets, min_jaccard))
+    order = [F.desc("jaccard"), "other_id"]
+
+    unmet = prefixes.join(first, ["skill", "set_id"], "left_anti")
+    if not unmet.isEmpty():
+        standings = "transform(leaders, leader -> named_struct('jaccard', leader.jaccard, 'id', ~leader.other_id))"
+        last_place = f"if(size(leaders) = {2 * top}, array_min({standings}), NULL) AS floor"
+        floors = _leaders(suggestions, "set_id", order, top).selectExpr("set_id", last_place)
+        rivals = _rivals(prefixes.join(floors, "set_id", "left"), unmet, uses, min_jaccard)
+        suggestions = suggestions.union(_suggestions(rivals, sets, min_jaccard)).distinct()
+    leaders = materialize(_leaders(suggestions, "set_id", order, top).join(sets.drop("leaders"), "set_id"))
     return lookup_join(large, leaders, ["skills"]).select("*", F.inline("leaders")).select(*_CANDIDATE)
 
 
-def _alike_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """The pairs of skill sets, one of them wide, that are alike enough, with their `jaccard`.
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each `skill` of each set of `n`, with `n_left`: it and those more common. `owner` is a set's only employer."""
+    employers = "array_distinct(leaders.other_employer_id)"
+    owner = f"if(size({employers}) = 1, {employers}[0], NULL) AS owner"
+    uses = sets.selectExpr("set_id", owner, "size(skills) AS n", "explode(skills) AS skill")
+    n_left = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("skill")))
+    return lookup_join(uses, uses.groupBy("skill").count(), ["skill"]).select(*uses.columns, n_left.alias("n_left"))
+
+
+def _rivals(prefixes: DataFrame, unmet: DataFrame, uses: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs of a set and an `unmet` one that could rank above its `floor`.
 
-    Such sets share one of their rarest few skills, so only those are joined on (prefix filtering; Bayardo et al.,
-    "Scaling Up All Pairs Similarity Search", 2007).
+    Both are filed under the first two skills that they could share, which bounds their overlap. Unmet sets with the
+    same bound form a block, and a set is compared with each block before it meets any of its members.
     """
-    uses = sets.selectExpr("set_id", "size(skills) AS n", "explode(skills) AS skill")
-    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "skill"))
-    ranked = lookup_join(uses, uses.groupBy("skill").count(), ["skill"]).withColumn("rarity", rarity)
-    rarest = materialize(ranked.where(f"(n - rarity + 1) / n >= {min_jaccard}D").select(uses.columns))
-    wide = (F.col(size) > MAX_SUBSET_SKILLS for size in ("n", "other_n"))
-    pairs = join_wide(spread(rarest), rarest.toDF("other_set_id", "other_n", "skill"), ["skill"], *wide)
-    pairs = pairs.where(f"least(n, other_n) / greatest(n, other_n) >= {min_jaccard}D").drop("skill").distinct()
-    for side in ("", "other_"):
-        skills = sets.select("set_id", "skills").toDF(f"{side}set_id", f"{side}skills")
-        pairs = lookup_join(pairs, skills, [f"{side}set_id"])
-    compared = with_computed(pairs, "shared", F.size(F.array_intersect("skills", "other_skills")))
-    scored = compared.selectExpr("set_id", "other_set_id", "shared / (n + other_n - shared) AS jaccard")
-    return scored.where(F.col("jaccard") >= min_jaccard)
+    # A set may also stop at its first skill, where sharing one can be enough.
+    seconds = uses.selectExpr("set_id", "stack(2, skill, n_left, if(n_left = 1, '', NULL), 0) AS (second, n_after)")
+    reachable = f"second IS NOT NULL AND n_after < n_left AND (n_after + 1) / n >= {min_jaccard}D"
+    asking, members = (rows.join(seconds, "set_id").where(reachable) for rows in (prefixes, unmet))
+    members = materialize(members.toDF(*(f"other_{name}" for name in members.columns)))
+
+    block = ["other_skill", "other_second", "other_n", "other_n_after"]
+    only_owner = "if(count(other_owner) = count(*) AND min(other_owner) = max(other_owner), min(other_owner), NULL)"
+    blocks = members.groupBy(block).agg(F.expr(f"{only_owner} AS block_owner"), F.expr("min(other_set_id) AS first_id"))
+    overlap = "(least(n_after, other_n_after) + 1)"
+    best_case = f"named_struct('jaccard', {overlap} / (n + other_n - {overlap}), 'id', ~first_id)"
+    hopeful = (
+        asking.withColumnsRenamed({"skill": "other_skill", "second": "other_second"})
+        .join(blocks, block[:2])
+        .where(_is_wide("n") | _is_wide("other_n"))
+        .where(f"{best_case}.jaccard >= {min_jaccard}D AND ({best_case} < floor OR owner = block_owner) IS NOT TRUE")
+    )
+    return salted_join(hopeful, members, block, ["set_id"])
+
+
+def _suggestions(pairs: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """For the pairs of sets that are alike enough, their `jaccard` and the offers of the other set."""
+    near_in_size = pairs.where(f"least(n, other_n) / greatest(n, other_n) >= {min_jaccard}D")
+    others = sets.selectExpr("set_id AS other_set_id", "skills AS other_skills", "leaders")
+    pairs = near_in_size.select("set_id", "other_set_id").distinct().join(sets.drop("leaders"), "set_id")
+    shared = F.size(F.array_intersect("skills", "other_skills"))
+    compared = with_computed(pairs.join(others, "other_set_id"), "shared", shared)
+    scored = compared.withColumn("jaccard", F.expr("shared / (size(skills) + size(other_skills) - shared)"))
+    return scored.where(F.col("jaccard") >= min_jaccard).select("set_id", "jaccard", F.inline("leaders"))
+
+
+def _is_wide(size: str) -> Column:
+    return F.col(size) > MAX_SUBSET_SKILLS
 
 
 def _leaders(others: DataFrame, key: str, order: Sequence[str | Column], top: int) -> DataFrame:
