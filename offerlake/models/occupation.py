@@ -8,28 +8,19 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.models.training import (
-    created_before,
-    frequent_tokens,
-    report_scores,
-    save_model,
-    text_tokens,
-    vectorizer,
-)
+from offerlake.models.training import created_before, report_scores, save_model, text_tokens, vectorizer
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
 
 NAME = "occupation"
 
-VOCABULARY = 2048
-
 
 def train_classifier(examples: DataFrame) -> PipelineModel:
     """Fit complement naive Bayes from `tokens` to `occupation_code`.
 
     It needs no iterations, does not favour the common codes, and is only blurred by wrong labels.
     """
-    counting = vectorizer(frequent_tokens(examples, VOCABULARY))
+    counting = vectorizer()
     codes = StringIndexer(inputCol="occupation_code", outputCol="label").fit(examples)
     bayes = NaiveBayes(modelType="complement").fit(counting.transform(codes.transform(examples)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)

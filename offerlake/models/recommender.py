@@ -4,35 +4,30 @@ There is no record of what seekers clicked on or applied for, so the model learn
 skills go with which other skills and title words. From a seeker's skills and wish it then infers the skills that
 they would be asked for, also where the profile is thin, and offers are ranked by those.
 
-The model is the linear autoencoder of Steck, "Embarrassingly Shallow Autoencoders for Sparse Data" (2019).
+The model is a distributed table with the chance that an offer asks for a skill, given each other skill or word of it.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import office_towns
-from offerlake.matching.recommend import MAX_SUBSET_SKILLS, newest_first, subset_leaders
-from offerlake.models.training import ALWAYS, SKILL_TAG, frequent_tokens, report_scores, skill_tokens, word_tokens
-from offerlake.operators.pairs import count_pairs
+from offerlake.matching.overlaps import MAX_SUBSET_SKILLS, best_offers, best_wide_overlaps
+from offerlake.matching.recommend import subset_leaders
+from offerlake.models.training import ALWAYS, report_scores, skill_tokens, word_tokens
 from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.subsets import with_subsets
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.lake import Lake
-from offerlake.sources.tables import small_table, spread
+from offerlake.sources.tables import spread
 from offerlake.workspace import concurrently, materialize, materialize_all
 
 NAME = "recommender"
 
-# The model relates this many of the most frequent tokens, which bounds the matrix that is solved in memory.
-VOCABULARY = 512
-RIDGE = 50.0
+# A clue's chances are shrunk as if this many more offers had had it and asked for nothing.
+SHRINKAGE = 5
 
-# Of the model, each clue keeps the skills that it speaks for most.
-SKILLS_PER_CLUE = 24
-
-# A seeker's taste is their weight for this many skills.
-TASTE_SKILLS = 6
+# A taste holds every skill that the seeker lists, and every other that is this close to being their likeliest.
+NEARLY_AS_LIKELY = 0.9
 
 # An offer in the seeker's own town scores this many times as high as the same offer elsewhere.
 HOME_BOOST = 1.5
@@ -59,69 +54,46 @@ def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake,
 
 
 def train_associations(posts: DataFrame) -> DataFrame:
-    """Learn the `weight` with which each `clue` speaks for a `skill`. Spark counts; only the bounded solve is local."""
-    uses = _clues(posts, "offer_id")
-    counts = frequent_tokens(posts.select(_all_clues().alias("tokens")), VOCABULARY)
-    tokens = list(counts)
-    numbers = small_table(posts.sparkSession, list(enumerate(tokens)), "number int, clue string")
-    baskets = uses.join(F.broadcast(numbers), "clue").groupBy("offer_id")
-    baskets = materialize(baskets.agg(F.sort_array(F.collect_list("number")).alias("items"), F.lit(1).alias("weight")))
-    first, second, together = (column.to_numpy() for column in count_pairs(baskets).toArrow().columns[:3])
-
-    gram = np.diag([count + RIDGE for count in counts.values()])
-    gram[first, second] = gram[second, first] = together
-    # Not `inv`: the threaded LU factorisation of OpenBLAS can hang in a process that has forked, as PySpark's has.
-    precision = np.linalg.pinv(gram, hermitian=True)
-    weights = np.eye(len(tokens)) - precision / precision.diagonal()
-    weights *= [token.startswith(f"{SKILL_TAG}:") for token in tokens]
-    strongest = [
-        (clue, tokens[at], float(row[at]))
-        for clue, row in zip(tokens, weights)
-        for at in np.argsort(-row, kind="stable")[:SKILLS_PER_CLUE]
-        if row[at] > 0
-    ]
-    return small_table(posts.sparkSession, strongest, "clue string, skill string, weight double")
+    """Learn the `weight` with which each `clue` speaks for each `skill` that it ever occurs with."""
+    # The extra null skill of every offer makes the same pass count each clue's offers.
+    uses = _clues(posts, "skills").select("clue", F.explode(F.array_append("skills", None)).alias("skill"))
+    counts = materialize(uses.where("clue IS DISTINCT FROM skill").groupBy("clue", "skill").count())
+    clues = counts.where("skill IS NULL").selectExpr("clue", "count AS n_offers")
+    pairs = counts.dropna().join(clues, "clue")
+    return pairs.selectExpr("clue", "skill", f"count / (n_offers + {SHRINKAGE}) AS weight")
 
 
 def infer_tastes(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    """Each seeker's strongest `skills`, sorted, with their `weights`. A skill they list starts with a weight of 1."""
+    """Each seeker's sorted `skills` with their `weights`: 1 for those they list, and its chance for any other."""
     listed = profiles.select("seeker_id", "town_code", F.explode("skills").alias("skill"), F.lit(1.0).alias("weight"))
-    summed = _sum_weights(listed.unionByName(_inferred_skills(profiles, model)))
-    strongest = top_per_key(summed, ["seeker_id"], [F.desc("weight"), "skill"], TASTE_SKILLS)
-    tastes = strongest.groupBy("seeker_id", "town_code").agg(
-        F.sort_array(F.collect_list(F.struct("skill", "weight"))).alias("taste")
-    )
+    likeliest = F.max("weight").over(Window.partitionBy("seeker_id"))
+    inferred = _unlisted_skills(profiles, model).withColumn("likeliest", likeliest)
+    likely = inferred.where(F.col("weight") >= NEARLY_AS_LIKELY * F.col("likeliest")).drop("likeliest")
+    tastes = listed.unionByName(likely).groupBy("seeker_id", "town_code")
+    tastes = tastes.agg(F.sort_array(F.collect_list(F.struct("skill", "weight"))).alias("taste"))
     return materialize(tastes.selectExpr("seeker_id", "town_code", "taste.skill AS skills", "taste.weight AS weights"))
 
 
 def rank_offers(tastes: DataFrame, posts: DataFrame, top: int) -> DataFrame:
     """Each seeker's exact `top` offers by the weights of their skills, over the root of how many they ask for."""
     posts = posts.withColumn("towns", F.array_append("towns", _ANYWHERE))
-    places = f"stack(2, town_code, {HOME_BOOST}D, '{_ANYWHERE}', 1D) AS (town, boost)"
-    weight = " + ".join(f"if(mask & {1 << at} = 0, 0, get(weights, {at}))" for at in range(TASTE_SKILLS))
-    filed = with_subsets(spread(tastes), "skills", TASTE_SKILLS)
+    places = f"stack(2, town_code, {HOME_BOOST}D, '{_ANYWHERE}', 1D) AS (town, scale)"
+    weight = " + ".join(f"if(mask & {1 << at} = 0, 0, get(weights, {at}))" for at in range(MAX_SUBSET_SKILLS))
+    filed = with_subsets(spread(tastes), "skills", MAX_SUBSET_SKILLS)
     wanted = materialize(filed.selectExpr("seeker_id", "subset", f"{weight} AS weight", places))
     keys = materialize(wanted.select("subset", "town").distinct())
     leaders = subset_leaders(posts, keys, top).join(keys, ["subset", "town"], "left_semi")
     met = lookup_join(wanted, materialize(leaders), ["subset", "town"])
-    columns = ("seeker_id", "offer_id", "created_at", "round(boost * weight / sqrt(n_skills), 9) AS score")
-    candidates = met.selectExpr(*columns)
-    wide = posts.where(F.size("skills") > MAX_SUBSET_SKILLS)
-    if not wide.isEmpty():
-        candidates = candidates.union(_by_single_skill(tastes.selectExpr("*", places), wide, top).selectExpr(*columns))
-    pairs = candidates.repartition("seeker_id").groupBy(*columns[:3]).agg(F.max("score").alias("score"))
-    best = top_per_key(pairs, ["seeker_id"], [F.desc("score"), *newest_first()], top)
-    return best.select("seeker_id", "rank_no", "offer_id", "score")
-
-
-def _by_single_skill(tastes: DataFrame, wide: DataFrame, top: int) -> DataFrame:
-    """The pairs whose offer has too many skills for subsets. Of equal offers in a town, `top` are enough."""
-    placed = top_per_key(wide.withColumn("town", F.explode("towns")), ["town", "skills"], newest_first(), top)
-    asked = placed.selectExpr("offer_id", "created_at", "town", "size(skills) AS n_skills", "explode(skills) AS skill")
-    liked = tastes.selectExpr("seeker_id", "town", "boost", "inline(arrays_zip(skills, weights)) AS (skill, weight)")
-    shared = salted_join(liked, materialize(asked), ["town", "skill"], ["seeker_id"])
-    pairs = shared.groupBy("seeker_id", "offer_id", "created_at", "boost", "n_skills")
-    return pairs.agg(F.sum("weight").alias("weight"))
+    score = _score(F.col("weight"), F.col("n_skills"), F.col("scale")).alias("score")
+    candidates = met.select("seeker_id", "offer_id", "created_at", score)
+    if not tastes.select("skills").union(posts.select("skills")).where(F.size("skills") > MAX_SUBSET_SKILLS).isEmpty():
+        looking = tastes.selectExpr("seeker_id", "map_from_arrays(skills, weights) AS weights", places)
+        candidates = candidates.unionByName(best_wide_overlaps(looking, posts, _score, top))
+    return best_offers(candidates, top).select("seeker_id", "rank_no", "offer_id", "score")
+
+
+def _score(weight: Column, n_skills: Column, boost: Column) -> Column:
+    return F.round(boost * weight / F.sqrt(n_skills), 9)
 
 
 def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, guesses: int = 5) -> None:
@@ -133,29 +105,23 @@ def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, gue
     tested = materialize(tested.withColumns(withheld))
 
     def hits(weights: DataFrame, name: str) -> DataFrame:
-        unlisted = _sum_weights(_inferred_skills(tested, weights)).join(tested, "seeker_id")
-        unlisted = unlisted.where(~F.array_contains("skills", F.col("skill")))
-        guessed = top_per_key(unlisted, ["seeker_id"], [F.desc("weight"), "skill"], guesses)
-        return guessed.where("skill = hidden").select("seeker_id", F.lit(1).alias(name))
+        guessed = top_per_key(_unlisted_skills(tested, weights), ["seeker_id"], [F.desc("weight"), "skill"], guesses)
+        return guessed.join(tested, "seeker_id").where("skill = hidden").select("seeker_id", F.lit(1).alias(name))
 
     general = model.where(F.col("clue") == ALWAYS)
     outcomes = tested.join(hits(model, "hit"), "seeker_id", "left").join(hits(general, "baseline"), "seeker_id", "left")
     report_scores(lake, NAME, outcomes.fillna(0), hit_rate=F.avg("hit"), baseline_hit_rate=F.avg("baseline"))
 
 
-def _all_clues() -> Column:
-    # Through the clue that every row has, the model learns what is asked for in general.
-    return F.concat("skills", "words", F.array(F.lit(ALWAYS)))
-
-
 def _clues(rows: DataFrame, *kept: str) -> DataFrame:
-    return rows.select(*kept, F.explode(_all_clues()).alias("clue"))
-
-
-def _inferred_skills(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    return lookup_join(_clues(profiles, "seeker_id", "town_code"), model, ["clue"]).drop("clue")
+    # Through the clue that every row has, the model learns what is asked for in general.
+    return rows.select(*kept, F.explode(F.concat("skills", "words", F.array(F.lit(ALWAYS)))).alias("clue"))
 
 
-def _sum_weights(weighted: DataFrame) -> DataFrame:
+def _unlisted_skills(profiles: DataFrame, model: DataFrame) -> DataFrame:
+    """The `weight` of each skill that a seeker does not list: its mean chance over the seeker's clues."""
+    counted = profiles.withColumn("n_clues", F.size("skills") + F.size("words") + 1)
+    met = salted_join(_clues(counted, "seeker_id", "town_code", "skills", "n_clues"), model, ["clue"], ["seeker_id"])
+    unlisted = met.where(~F.array_contains("skills", F.col("skill"))).groupBy("seeker_id", "town_code", "skill")
     # Rounded, so that the order of summing cannot break a tie.
-    return weighted.groupBy("seeker_id", "town_code", "skill").agg(F.round(F.sum("weight"), 9).alias("weight"))
+    return unlisted.agg(F.round(F.sum(F.col("weight") / F.col("n_clues")), 12).alias("weight"))

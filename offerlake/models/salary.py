@@ -9,23 +9,19 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.offers import yearly_pay
 from offerlake.models.training import (
+    UNTIL_CONVERGED,
     created_before,
-    frequent_tokens,
     report_scores,
     save_model,
     skill_tokens,
     vectorizer,
     word_tokens,
 )
-from offerlake.operators.skew import lookup_join
 from offerlake.sources.lake import Lake
 from offerlake.workspace import concurrently, materialize
 
 NAME = "salary"
 
-# The most frequent tokens become features. So few allow the regression to be solved exactly from one pass.
-VOCABULARY = 600
-
 # A token's effect is shrunk as if this many more offers had shown it to have none.
 RIDGE = 5.0
 
@@ -36,8 +32,8 @@ OUTLIER_DEVIATIONS = 3
 def with_pay_tokens(offers: DataFrame, employers: DataFrame, towns: DataFrame) -> DataFrame:
     """Add the `tokens` that pay is estimated from. The salary columns play no part in them."""
     placed = offers.withColumn("town_code", F.get(F.array_compact("offices.town_code"), 0))
-    placed = lookup_join(placed, towns.select("town_code", "region_name"), ["town_code"], "left")
-    described = lookup_join(placed, employers.select("employer_id", "sector", "headcount"), ["employer_id"], "left")
+    placed = placed.join(towns.select("town_code", "region_name"), "town_code", "left")
+    described = placed.join(employers.select("employer_id", "sector", "headcount"), "employer_id", "left")
     traits = {
         "contract": F.upper(F.trim("contract_type")),
         "remote": F.lower(F.trim("remote")),
@@ -52,10 +48,11 @@ def with_pay_tokens(offers: DataFrame, employers: DataFrame, towns: DataFrame) -
 
 
 def train_regression(examples: DataFrame) -> PipelineModel:
-    """Fit a ridge regression from `tokens` to `label`."""
-    counting = vectorizer(frequent_tokens(examples, VOCABULARY))
-    regression = LinearRegression(solver="normal", regParam=RIDGE / examples.count(), standardization=False)
-    return Pipeline(stages=[counting, regression]).fit(examples)
+    """Fit a ridge regression from all `tokens` to `label`, by L-BFGS over gradients that Spark sums."""
+    # Spark divides the penalty by the labels' deviation, and compares it with their mean error rather than the sum.
+    penalty = examples.agg(RIDGE * F.stddev_pop("label") / F.count("*")).first()[0]
+    regression = LinearRegression(solver="l-bfgs", maxIter=UNTIL_CONVERGED, regParam=penalty, standardization=False)
+    return Pipeline(stages=[vectorizer(), regression]).fit(examples)
 
 
 def predict_salary(

@@ -1,30 +1,27 @@
 """Grouping offers into themes for browsing, from their texts alone."""
 
-import math
-
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from offerlake.models.training import ALWAYS, frequent_tokens, save_model, text_tokens, vectorizer
+from offerlake.models.training import ALWAYS, UNTIL_CONVERGED, save_model, text_tokens, vectorizer
+from offerlake.operators.versions import top_per_key
 from offerlake.session import fan_out_partitions
 from offerlake.sources.lake import Lake
-from offerlake.sources.tables import small_table
 from offerlake.workspace import concurrently, materialize
 
 NAME = "themes"
 
-VOCABULARY = 1024
-ITERATIONS = 10
 TYPICAL_WORDS = 10
 
-# Even a token of every offer keeps a slight weight, since a vector of zeros has no direction.
-MIN_RARITY = 1.01
+# Training ends once no centre moves by more than this cosine distance.
+TOLERANCE = 1e-4
 
-THEME_SCHEMA = "theme_no int, n_offers bigint, typical_words array<string>"
+# Even a token of every offer keeps a slight weight, since a vector of zeros has no direction.
+MIN_RARITY = 0.01
 
 
 def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> DataFrame:
@@ -33,32 +30,31 @@ def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> Dat
     The model is spherical k-means on TF-IDF vectors. `occupation_code` is only passed through, for comparison.
     """
     rows = materialize(offers.select("offer_id", "occupation_code", text_tokens().alias("tokens")))
-    counts = frequent_tokens(rows, VOCABULARY)
-    if not counts:
+    if rows.isEmpty():
         return rows.selectExpr("offer_id", "occupation_code", "0 AS theme_no")
-    n_offers = counts.setdefault(ALWAYS, rows.count())
-    rarity = Vectors.dense([math.log(max(n_offers / count, MIN_RARITY)) for count in counts.values()])
-    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-    encoding = [vectorizer(counts, "present"), weighting]
-    vectors = materialize(PipelineModel(encoding).transform(rows).drop("tokens", "present"))
+    hashing = vectorizer("present")
+    rarity = IDF(inputCol="present").fit(hashing.transform(rows)).idf.toArray().clip(MIN_RARITY)
+    encoding = [hashing, ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="features")]
     # The first centres are drawn by position, so a fixed order makes the themes independent of file sizes.
+    vectors = PipelineModel(encoding).transform(rows).select("offer_id", "features")
     in_order = vectors.repartition(fan_out_partitions(lake.spark), "offer_id").sortWithinPartitions("offer_id")
-    clusters = KMeans(
-        k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=1, predictionCol="theme_no"
-    ).fit(in_order.select("features"))
+    means = KMeans(k=themes, distanceMeasure="cosine", initMode="random", seed=1, predictionCol="theme_no")
+    model = PipelineModel([*encoding, means.setTol(TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(in_order)])
+
+    themed = model.transform(rows)
     concurrently(
-        lake.spark,
-        lambda: save_model(lake, NAME, PipelineModel([*encoding, clusters])),
-        lambda: lake.table("themes").publish(small_table(lake.spark, _describe(clusters, list(counts)), THEME_SCHEMA)),
+        lake.spark, lambda: save_model(lake, NAME, model), lambda: lake.table("themes").publish(_describe(themed))
     )
-    return clusters.transform(vectors).drop("features")
-
-
-def _describe(clusters: KMeansModel, vocabulary: list[str]) -> list[tuple]:
-    """Each theme's number, size, and the words that weigh most in its centre."""
-    described = []
-    for theme_no, (size, centre) in enumerate(zip(clusters.summary.clusterSizes, clusters.clusterCenters())):
-        tokens = (vocabulary[at] for at in np.argsort(-centre) if centre[at] > 0 and vocabulary[at] != ALWAYS)
-        words = dict.fromkeys(token.split(":", 1)[-1] for token in tokens)
-        described.append((theme_no, size, list(words)[:TYPICAL_WORDS]))
-    return [theme for theme in described if theme[1]]
+    return themed.select("offer_id", "occupation_code", "theme_no")
+
+
+def _describe(themed: DataFrame) -> DataFrame:
+    """Each theme's number, size, and `typical_words`: those that are frequent in it and mostly found there."""
+    tokens = themed.selectExpr("theme_no", "explode(array_distinct(tokens)) AS token")
+    counts = materialize(tokens.groupBy("theme_no", F.expr("substring(token, instr(token, ':') + 1) AS word")).count())
+    typical = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word"))
+    words = counts.where(F.col("word") != ALWAYS).withColumn("typical", typical)
+    best = top_per_key(words, ["theme_no"], [F.desc("typical"), "word"], TYPICAL_WORDS).groupBy("theme_no")
+    listed = best.agg(F.expr("sort_array(collect_list(struct(rank_no, word))).word AS words"))
+    sized = themed.groupBy("theme_no").count().join(listed, "theme_no", "left")
+    return sized.selectExpr("theme_no", "count AS n_offers", "coalesce(words, array()) AS typical_words")

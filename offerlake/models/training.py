@@ -1,11 +1,10 @@
 """What the models share: their tokens, the split in time, and their places in the lake."""
 
 import uuid
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +15,15 @@ from offerlake.sources.tables import small_table
 
 SKILL_TAG = "skill"
 
-# A token that every row has, so that no vocabulary and no vector is ever empty.
+# A token that every row has, so that no vector is ever empty.
 ALWAYS = "*"
 
+# All tokens are hashed into this many features, which bounds a model's size without a vocabulary.
+HASHED_FEATURES = 2**15
+
+# As a number of iterations, this leaves it to a solver's tolerance to end training.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def tagged(tag: str, values: Column) -> Column:
     """Turn values into tokens `<tag>:<value>`, so that a word counts differently in a title and in a description."""
@@ -41,15 +46,9 @@ def text_tokens() -> Column:
     return F.concat(word_tokens("title", "title"), skill_tokens(), description, F.array(F.lit(ALWAYS)))
 
 
-def frequent_tokens(rows: DataFrame, limit: int) -> dict[str, int]:
-    """The `limit` most frequent of the rows' `tokens`, with their counts, in an order that does not vary."""
-    counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    return dict(counts.orderBy(F.desc("count"), "token").take(limit))
-
-
-def vectorizer(vocabulary: Iterable[str], output: str = "features") -> CountVectorizerModel:
-    """The first stage of a model: from `tokens` to a vector of ones for those in the vocabulary."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="tokens", outputCol=output, binary=True)
+def vectorizer(output: str = "features") -> HashingTF:
+    """The first stage of a model: from `tokens` to a sparse vector with a one for each. No token is left out."""
+    return HashingTF(inputCol="tokens", outputCol=output, numFeatures=HASHED_FEATURES, binary=True)
 
 
 def created_before(day: date) -> Column:
