@@ -40,6 +40,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "seekers": [_seeker(dice, seeker_id) for seeker_id in range(60)],
         "towns": [_town(dice, code) for code in [*TOWNS[:-1], "unknown"]],
         "watch_terms": [{"term": term} for term in TERMS],
+        "closures": [_closure(dice, closure_id) for closure_id in range(700)],
+        "retry_responses": [
+            _call(dice, search, page_no) | {"retry_id": dice.getrandbits(60)}
+            for search in searches
+            for page_no in dice.choices(range(4), k=6)
+        ],
     }
 
 
@@ -186,6 +192,11 @@ def _version(dice: random.Random, record_id: int) -> dict:
     }
 
 
+def _closure(dice: random.Random, closure_id: int) -> dict:
+    closed_at = _mostly(dice, datetime(2024, 3, 10, 2) - timedelta(hours=dice.randrange(8) * 100), None)
+    return {"closure_id": closure_id, "offer_id": _mostly(dice, dice.randrange(-20, 700), 7), "closed_at": closed_at}
+
+
 def _seeker(dice: random.Random, seeker_id: int) -> dict:
     return {
         "seeker_id": seeker_id,

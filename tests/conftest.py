@@ -11,6 +11,12 @@ from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, options, write_tables
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -41,14 +47,30 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a query on the given rows of its tables, and returns its rows in order."""
+
+    def run_query(query, **tables) -> list[tuple]:
+        rows = map(tuple, query(spark, write_tables(tmp_path, **tables)).collect())
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    return run_query
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building input tables, and comparing results with DuckDB."""
 
 import json
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -11,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerlake.operators.skew import HOT_KEY_ROWS_OPTION
-from offerlake.sources.tables import SCHEMAS
+from offerlake.sources.feeds import RecordedFeed
+from offerlake.sources.tables import SCHEMAS, load_tables
 from offerlake.sql import statement
 
 RUN_AT = datetime(2024, 1, 16, 6)
@@ -82,14 +84,41 @@ def options(spark, settings: dict[str, str]):
 
 
 def files_of(zone_root: str) -> dict[tuple[str, str], list[str]]:
-    """The lines of a zone by source and day, read without Spark from its files in the order of their names."""
+    """The lines of a zone by source and day, read without Spark by following the last manifest under each name."""
     days = {}
-    for path in sorted(Path(zone_root).glob("source=*/dt=*/**/part-*")):
-        source, day = (part.partition("=")[2] for part in path.relative_to(zone_root).parts[:2])
-        days.setdefault((source, day), []).extend(path.read_bytes().decode().split("\n")[:-1])
+    for path in sorted(Path(zone_root).glob("*/offres_*.json/[0-9]*")):
+        manifest = json.loads(path.read_text())
+        parts = sorted(Path(zone_root, manifest["folder"]).glob("part-*"))
+        text = "".join(part.read_bytes().decode() for part in parts)
+        days[manifest["source"], manifest["dt"]] = text.split("\n")[:-1]
     return days
 
 
+def scratch_tables(spark) -> set[Path]:
+    """The intermediate tables that the session has written so far."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("offerlake-*/step-*"))
+
+
+def most_rows_joined(spark, action: Callable[[], object]) -> int:
+    """The largest number of rows that any one join made while `action` ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(as_list(store.executionsList(max(store.executionsCount() - 200, 0), 200)))
+
+    last_before = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    most = 0
+    for number in (number for execution in executions() if (number := execution.executionId()) > last_before):
+        values = dict(entry.split(" -> ") for entry in store.executionMetrics(number).mkString("|").split("|") if entry)
+        for node in (node for node in as_list(store.planGraph(number).allNodes()) if "Join" in node.name()):
+            for rows in (metric for metric in as_list(node.metrics()) if metric.name() == "number of output rows"):
+                most = max(most, int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
+    return most
+
+
 def search(search_id: int, source: str = "paged", keyword: str = "data", run_at: datetime = RUN_AT) -> dict:
     return {"search_id": search_id, "source": source, "keyword": keyword, "run_at": run_at}
 
@@ -103,3 +132,32 @@ def paged_call(response_id: int, search_id: int, page_no: int, ids: str, n_pages
     """A good page of the paged feed with one offer for each letter of `ids`."""
     result = {"hits": [{"id": ref} for ref in ids], "nbHits": n_pages * len(ids), "nbPages": n_pages}
     return call(response_id, search_id, page_no, "paged", json.dumps({"results": [result]}), **others)
+
+
+def offer(offer_id: int, **columns) -> dict:
+    """The only version of an offer, unless `columns` give it another `record_id`."""
+    keys = {"record_id": offer_id, "offer_id": offer_id, "source": "range"}
+    return keys | {"updated_at": RUN_AT, "received_at": RUN_AT} | columns
+
+
+def in_towns(*codes: str | None) -> list[dict]:
+    return [{"country_code": "FR", "town_code": code} for code in codes]
+
+
+def raw_lines(*lines: tuple) -> list[dict]:
+    """Lines from a source, a day and a payload each. A payload that is no string is written as JSON."""
+    return [
+        {"line_id": at, "source": source, "dt": day, "payload": text if isinstance(text, str) else json.dumps(text)}
+        for at, (source, day, text) in enumerate(lines)
+    ]
+
+
+def replay(spark, folder, searches, responses):
+    data_dir = write_tables(folder, searches=searches, responses=responses)
+    searches, responses = load_tables(spark, data_dir, "searches", "responses")
+    return searches, RecordedFeed(responses)
+
+
+def landed_ids(lake) -> dict[str, str]:
+    days = files_of(lake.raw.root)
+    return {day: "".join(json.loads(line)["id"] for line in lines) for (_, day), lines in days.items()}

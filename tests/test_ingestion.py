@@ -1,8 +1,6 @@
 """Ingestion against a slow reader that takes one page at a time, and its behaviour on reruns and failures."""
 
 import json
-import re
-from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -14,87 +12,25 @@ from offerlake.ingestion.daily import daily_run, schedule_searches
 from offerlake.ingestion.landing import IncompleteSearches, OnError, audit_table, fetch, ingest, land
 from offerlake.operators import queries as steps
 from offerlake.sources.feeds import RecordedFeed
-from offerlake.sources.tables import load_tables
-from tests.support import RUN_AT, files_of, paged_call, read_rows, rows_of, search, write_tables
-
-
-def envelope(call: dict) -> dict | None:
-    """The object that holds a call's offers and counts, if the body has one."""
-    try:
-        body = json.loads(call["body"])
-        result = body if call["source"] == "range" else body["results"][0]
-    except (TypeError, ValueError, LookupError):
-        return None
-    return result if isinstance(result, dict) else None
-
-
-def offers_of(call: dict) -> list:
-    offers = (envelope(call) or {}).get("resultats" if call["source"] == "range" else "hits")
-    return offers if isinstance(offers, list) else []
-
-
-def planned_pages(first: dict) -> int | None:
-    if first["source"] == "paged":
-        n_pages = envelope(first).get("nbPages")
-        return n_pages if type(n_pages) is int else None
-    if header := re.search(r"(\d+)-\d+/(\d+)", first["content_range"] or ""):
-        return 1 + len(range(int(header[1]), min(int(header[2]), 3001), 150))
-    return None
-
-
-def read_search(answers: dict[int, dict]) -> list:
-    """The offers that a search yields, given the last call of each of its pages."""
-    pages, n_pages = [], 1
-    while len(pages) < n_pages and (call := answers.get(len(pages))):
-        on_range = call["source"] == "range"
-        if (call["status"] or 400) >= 400 or (on_range and call["status"] == 204):
-            break
-        if envelope(call) is None:
-            return []
-        if not offers_of(call) or (on_range and pages and not call["content_range"]):
-            break
-        if not pages and (n_pages := planned_pages(call)) is None:
-            return []
-        pages.append(offers_of(call))
-    return [offer for page in pages for offer in page]
-
-
-def expected_days(data_dir: str, source: str) -> dict[tuple[str, str], list[str]]:
-    answers = defaultdict(dict)
-    for call in sorted(read_rows(data_dir, "responses"), key=lambda call: call["response_id"]):
-        answers[call["search_id"]][call["page_no"]] = call
-    latest = {}
-    for run in sorted(read_rows(data_dir, "searches"), key=lambda run: (run["run_at"], run["search_id"])):
-        if run["source"] == source and (offers := read_search(answers[run["search_id"]])):
-            day = str(run["run_at"].date() - timedelta(days=1))
-            latest[day, run["keyword"]] = run["search_id"], day, offers
-    days = defaultdict(list)
-    hook = (lambda found: found or None) if source == "range" else None
-    for _, day, offers in sorted(latest.values()):
-        days[source, day] += [json.dumps(offer) for offer in json.loads(json.dumps(offers), object_hook=hook)]
-    return days
-
-
-def spelled(payload: str) -> str:
-    """A JSON text in one fixed spelling, which keeps the order of its keys."""
-    return json.dumps(json.loads(payload))
+from tests.slow_reader import exactly, expected_days, offers_of, spelled
+from tests.support import (
+    RUN_AT,
+    assert_matches_sql,
+    call,
+    files_of,
+    landed_ids,
+    paged_call,
+    read_rows,
+    replay,
+    rows_of,
+    search,
+)
 
 
 def ref_of(offer) -> str | None:
     return offer["id"] if isinstance(offer, dict) and isinstance(offer.get("id"), str) else None
 
 
-def replay(spark, folder, searches, responses):
-    data_dir = write_tables(folder, searches=searches, responses=responses)
-    searches, responses = load_tables(spark, data_dir, "searches", "responses")
-    return searches, RecordedFeed(responses)
-
-
-def landed_ids(lake) -> dict[str, str]:
-    days = files_of(lake.raw.root)
-    return {day: "".join(json.loads(line)["id"] for line in lines) for (_, day), lines in days.items()}
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("source, ingest", [("range", queries.ingest_range_feed), ("paged", queries.ingest_paged_feed)])
 def test_landed_lines_are_those_of_a_page_by_page_reader(spark, request, lake, tables, source, ingest):
@@ -117,9 +53,10 @@ def test_landed_lines_are_those_of_a_page_by_page_reader(spark, request, lake, t
 def test_unnesting_keeps_every_element_as_it_was_sent(spark, request, tables, unnest, sources):
     data_dir = request.getfixturevalue(tables)
     expected = {
-        (call["response_id"], pos): (ref_of(offer), len(offer) if isinstance(offer, dict) else None, json.dumps(offer))
+        (call["response_id"], pos): (ref_of(offer), len(offer) if isinstance(offer, dict) else None, exactly(offer))
         for call in read_rows(data_dir, "responses")
-        if call["source"] in sources and (call["status"] or 400) < 400 and call["status"] != 204
+        if call["source"] in sources and (call["status"] or 400) < 400
+        if (call["source"], call["status"]) != ("range", 204)
         for pos, offer in enumerate(offers_of(call))
     }
     rows = unnest(spark, data_dir).collect()
@@ -150,12 +87,47 @@ def test_error_policies(spark, tmp_path, lake):
     assert landed_ids(lake) == {"2024-01-15": "AB"}
 
 
-def test_skipping_a_search_never_drops_what_an_earlier_run_landed_for_it(spark, tmp_path, lake):
-    searches = [search(1), search(2, keyword="other")]
-    ingest(*replay(spark, tmp_path / "first", searches, [paged_call(1, 1, 0, "a"), paged_call(2, 2, 0, "b")]), lake)
-    partial = [paged_call(3, 1, 0, "A"), paged_call(4, 2, 0, "B", status=500)]
-    assert ingest(*replay(spark, tmp_path / "rerun", searches, partial), lake, OnError.SKIP).isEmpty()
-    assert landed_ids(lake) == {"2024-01-15": "ab"}
+def test_skipping_a_search_lands_the_complete_ones_and_keeps_what_it_landed_earlier(spark, tmp_path, lake):
+    searches = [search(1), search(2, keyword="other"), search(3, keyword="third")]
+    first = [paged_call(1, 1, 0, "ab"), paged_call(2, 2, 0, "cde"), paged_call(3, 3, 0, "f")]
+    ingest(*replay(spark, tmp_path / "first", searches, first), lake)
+    for run, ids in enumerate(("A", "XYZ")):
+        partial = [paged_call(4, 1, 0, ids), paged_call(5, 2, 0, "C", status=500), paged_call(6, 3, 0, "F")]
+        landed = ingest(*replay(spark, tmp_path / f"rerun{run}", searches, partial), lake, OnError.SKIP)
+        assert sorted(row.search_id for row in landed.collect()) == [1, 3]
+        assert landed_ids(lake) == {"2024-01-15": f"{ids}cdeF"}
+
+
+def test_strict_ingestion_returns_the_same_rows_in_a_used_lake(spark, small_dir, lake):
+    ingest(*queries.replay_feeds(spark, small_dir), lake)
+    strict = queries.ingest_complete_searches(spark, small_dir, lake.root)
+    assert_matches_sql(strict, small_dir, "ingest_complete_searches")
+
+
+@pytest.mark.parametrize("source", ["range", "paged"])
+def test_long_numbers_and_deep_nesting_land_unchanged(spark, tmp_path, lake, source):
+    numbers = ["9007199254740993.0", "0.12345678901234567890123", "1e400", "-0.0", "7"]
+    deep = '{"id":"deep","x":' + '[1.5,"]",{"a":' * 1_100 + "{}" + "}]" * 1_100 + "}"
+    numeric = f'{{"id":"a","n":[{",".join(numbers)}],"s":"1e400 \\" $1"}}'
+    pages = [[numeric, numbers[1], '"text"', "null"], ['{"id":"b"}', deep]]
+    envelope = '{"resultats": [%s]}' if source == "range" else '{"results": [{"nbPages": 2, "hits": [%s]}, 1e999]}'
+    bodies = [envelope % ",".join(offers).replace(",{", ",\r\n{") for offers in pages]
+    calls = [call(at, 1, at, source, body, content_range="0-149/150") for at, body in enumerate(bodies)]
+    ingest(*replay(spark, tmp_path, [search(1, source)], calls), lake)
+
+    sent = [*pages[0], *pages[1]]
+    landed = [line.replace("{}", "null") for line in sent] if source == "range" else sent
+    assert files_of(lake.raw.root) == {(source, "2024-01-15"): landed}
+    unnested = sorted(steps.unnest_pages(spark, str(tmp_path)).collect())
+    assert [row.payload for row in unnested] == sent
+    assert (unnested[-1].offer_ref, unnested[-1].n_fields) == ("deep", 2)
+
+
+def test_a_day_parses_only_its_own_calls_whatever_their_ids(spark, tmp_path, lake, as_if_large):
+    scheduled = schedule_searches(spark, ["a", "b", "c"], date(2024, 1, 1), date(2024, 1, 30), ["paged"])
+    calls = [paged_call(at, row.search_id, 0, "a") for at, row in enumerate(scheduled.collect())]
+    _, feed = replay(spark, tmp_path, [], calls)
+    assert fetch(scheduled.where("date(run_at) = '2024-01-16'"), feed, lake).calls.count() == 3
 
 
 def test_a_garbled_page_count_is_audited_without_listing_its_pages(spark, tmp_path):

@@ -12,7 +12,7 @@ from offerlake.models import queries, recommender
 from offerlake.models.training import load_model, scores_table, skill_tokens, text_tokens
 from offerlake.sources.tables import load_current_offers, small_table
 from offerlake.sql import statement
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, offer, read_rows, rows_of, run_sql, write_tables
 
 TRAIN_BEFORE = datetime(2024, 2, 12)
 
@@ -32,9 +32,9 @@ def test_pay_estimates_halve_the_error_of_the_median(spark, medium_dir, lake):
     rows = queries.predict_salary(spark, medium_dir, lake.root).collect()
     returned = {row.offer_id for row in rows}
     offers = run_sql(medium_dir, statement("current_offers"))
-    examples = [offer for offer in offers if offer["offer_id"] not in returned]
-    assert all(offer["created_at"] < TRAIN_BEFORE for offer in examples)
-    median = statistics.median(offer["yearly_pay"] for offer in examples)
+    examples = [row for row in offers if row["offer_id"] not in returned]
+    assert all(example["created_at"] < TRAIN_BEFORE for example in examples)
+    median = statistics.median(example["yearly_pay"] for example in examples)
     error = statistics.mean(abs(row.stated_pay - row.predicted_pay) for row in rows if row.stated_pay)
     assert error <= 0.5 * statistics.mean(abs(row.stated_pay - median) for row in rows if row.stated_pay)
     assert scores_table(lake, "salary").read().first().error == pytest.approx(error)
@@ -62,6 +62,42 @@ def test_a_weekly_pattern_is_forecast_despite_a_peak_day(spark, tmp_path, lake):
     assert scores_table(lake, "volume").read().first().baseline_error > 100
 
 
+def test_the_forecast_has_at_most_four_fifths_of_the_error_of_the_mean(spark, large_dir, lake):
+    forecast = queries.forecast_offer_volume(spark, large_dir, lake.root).collect()
+    history = f"""
+        SELECT coalesce(sector, 'unknown') AS sector,
+               count(*) / (DATE '2024-02-19' - min(min(created_at::DATE)) OVER ()) AS mean
+        FROM ({statement("current_offers")}) LEFT JOIN employers USING (employer_id)
+        WHERE created_at < '2024-02-19' GROUP BY 1"""
+    means = {row["sector"]: row["mean"] for row in run_sql(large_dir, history)}
+    error = sum(abs(row.n_forecast - row.n_actual) for row in forecast)
+    assert error <= 0.8 * sum(abs(means[row.sector] - row.n_actual) for row in forecast)
+
+
+def test_a_rare_token_among_thousands_decides_occupation_and_pay(spark, tmp_path):
+    common = {"created_at": datetime(2024, 2, 1), "salary_period": "year"}
+    usual = [[f"usual{(at * 100 + skill) % 3_000}" for skill in range(100)] for at in range(300)]
+    offers = [offer(at, skills=usual[at], occupation_code=f"M{at % 2}", salary_min=30e3, **common) for at in range(300)]
+    for at, (code, pay) in enumerate([("M0", 20e3), ("M1", 45e3)] * 3):
+        offers.append(offer(400 + at, skills=[f"rare {code}"], occupation_code=code, salary_min=pay, **common))
+    folder = write_tables(tmp_path, offers=[*offers, offer(500, skills=["rare M0"]), offer(501, skills=["rare M1"])])
+    assert [row.predicted_code for row in sorted(queries.classify_occupation(spark, folder).collect())] == ["M0", "M1"]
+    low, high = (row.predicted_pay for row in sorted(queries.predict_salary(spark, folder).collect()))
+    assert high > 1.05 * low
+
+
+def test_a_rare_skill_and_a_seekers_seventh_skill_each_change_their_offers(spark, tmp_path):
+    usual = [offer(at, skills=[f"usual{(at * 5 + skill) % 700}" for skill in range(5)]) for at in range(700)]
+    rare = [offer(at, skills=["rare", "partner"]) for at in (1_000, 1_001)] + [offer(1_002, skills=["partner"])]
+    six = [f"unasked{skill}" for skill in range(6)]
+    seekers = [{"seeker_id": at, "skills": skills} for at, skills in enumerate([six, [*six, "zz"], ["rare"]])]
+    folder = write_tables(tmp_path, offers=[*usual, *rare, offer(2_000, skills=["zz"])], seekers=seekers)
+    ranked = sorted(queries.learn_seeker_recommender(spark, folder).collect())
+    plain, with_seventh, with_rare = ([row.offer_id for row in ranked if row.seeker_id == at] for at in range(3))
+    assert with_seventh[0] == 2_000 and max(plain) < 1_000
+    assert with_rare[:3] == [1_000, 1_001, 1_002]
+
+
 @pytest.mark.parametrize(
     "query, hidden, prediction",
     [
@@ -71,9 +107,9 @@ def test_a_weekly_pattern_is_forecast_despite_a_peak_day(spark, tmp_path, lake):
 )
 def test_held_out_answers_do_not_influence_predictions(spark, awkward_dir, tmp_path, query, hidden, prediction):
     tables = {name: read_rows(awkward_dir, name) for name in ("offers", "employers", "towns")}
-    for offer in tables["offers"]:
-        if not offer["created_at"] or offer["created_at"] >= TRAIN_BEFORE:
-            offer[hidden] = None
+    for version in tables["offers"]:
+        if not version["created_at"] or version["created_at"] >= TRAIN_BEFORE:
+            version[hidden] = None
     seen, blind = (
         rows_of(query(spark, folder).select("offer_id", prediction))
         for folder in (awkward_dir, write_tables(tmp_path, **tables))
@@ -103,6 +139,7 @@ def test_the_recommender_serves_every_seeker_and_beats_popular_skills(spark, med
 
 def test_the_ranking_by_taste_equals_scoring_every_offer(spark, awkward_dir):
     tastes = [(1, "01", ["skill:s0", "skill:s1", "skill:s9"], [1.0, 0.5, 2.0]), (2, None, ["skill:s13"], [1.0])]
+    tastes.append((3, "02", sorted(f"skill:s{number}" for number in range(11)), [1 / (1 + at % 4) for at in range(11)]))
     posts = load_current_offers(spark, awkward_dir).select(
         "offer_id", "created_at", office_towns().alias("towns"), skill_tokens().alias("skills")
     )

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from offerlake.functions.text import mentions, words
 from offerlake.operators import queries
 from offerlake.operators.components import connected_components
+from offerlake.operators.documents import with_document
 from offerlake.operators.ordered import OrderedGroups, highest, lowest, total
 from offerlake.operators.pairs import count_pairs
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.skew import lookup_join, semi_join
 from offerlake.sources.tables import load_current_offers, small_table
+from tests.support import scratch_tables
 
 
 def plan_of(table) -> str:
@@ -68,9 +70,20 @@ def test_a_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == Counter(expected)
 
 
-def test_a_lookup_join_leaves_a_hot_key_spread_out(spark, as_if_large):
-    rows = spark.range(4000).selectExpr("if(id % 4 = 0, id, 1) AS key")
+def test_a_lookup_join_leaves_a_hot_key_spread_out_and_writes_nothing(spark, as_if_large):
+    rows, written = spark.range(4000).selectExpr("if(id % 4 = 0, id, 1) AS key"), scratch_tables(spark)
     assert largest_share(lookup_join(rows, spark.range(4000).toDF("key"), ["key"])) < 0.4
+    assert scratch_tables(spark) == written
+
+
+@pytest.mark.parametrize("bloom_words", [2, 1024])
+def test_a_semi_join_is_exact_however_full_its_bloom_filter(spark, as_if_large, monkeypatch, bloom_words):
+    monkeypatch.setattr("offerlake.operators.skew.BLOOM_WORDS", bloom_words)
+    rows = spark.range(3000).selectExpr("id", "nullif(id DIV 2, 7) AS key")
+    wanted = spark.range(0, 1500, 7).selectExpr("int(nullif(id, 14)) AS key")
+    assert sorted(semi_join(rows, wanted, ["key"]).select("id").collect()) == [
+        (number,) for number in range(3000) if number // 2 % 7 == 0 and number // 2 not in (7, 14)
+    ]
 
 
 @pytest.mark.parametrize("tasks", [1, 9])
@@ -101,7 +114,7 @@ def test_time_filters_reach_the_scan(spark, small_dir, query):
 
 
 @pytest.mark.parametrize("query", [queries.classify_pages, queries.unnest_pages, queries.null_empty_objects])
-def test_json_is_parsed_once_and_in_the_jvm(spark, small_dir, query):
+def test_json_is_judged_once_and_in_the_jvm(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == plan_of(with_document(spark.read.text(small_dir), "value")).count("parseJson")
     assert "Python" not in plan

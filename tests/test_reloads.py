@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from offerlake.sources.partitioned import PartitionedTable
+from offerlake.sources.raw_zone import JsonLines, RawZone
 from offerlake.sources.tables import SCHEMAS, load_table, small_table
 from offerlake.staging.archive import compact_raw_zone
 from offerlake.staging.loading import RANGE_OFFERS, load_offers
@@ -43,12 +43,31 @@ def test_quarantine_keeps_accepted_lines_and_notices_lost_ones(lake, monkeypatch
     assert quarantine_raw_lines(lake).collect() == [("range", MONDAY, "blank", " ")]
     assert files_of(lake.path("clean")) == {("range", "2024-01-15"): ['{"id": "a"}'] * 2}
 
-    write = PartitionedTable.replace_partitions
-    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda table, rows: write(table, rows.distinct()))
+    stage = RawZone.stage
+    monkeypatch.setattr(RawZone, "stage", lambda zone, lines: stage(zone, lines.distinct()))
     with pytest.raises(UnreconciledLines):
         quarantine_raw_lines(lake)
 
 
+def test_a_day_that_has_no_good_line_any_more_is_emptied_in_the_clean_zone(lake):
+    for payload in ('{"id":"a"}', "[]"):
+        land(lake, (MONDAY, payload))
+        quarantine_raw_lines(lake)
+    assert files_of(lake.path("clean")) == {("range", "2024-01-15"): []}
+
+
+def test_a_byte_order_mark_stays_on_its_line_even_at_the_start_of_a_file(lake, monkeypatch):
+    monkeypatch.setitem(JsonLines.options, "maxRecordsPerFile", "2")
+    marked = '\N{ZERO WIDTH NO-BREAK SPACE}{"id":"a"}'
+    payloads = [marked, marked, '{"id":"b"}', marked, marked[0] + marked, "", marked[0]]
+    land(lake, *((MONDAY, payload) for payload in payloads), (TUESDAY, '{"id":"c"}'))
+    assert files_of(lake.raw.root)["range", "2024-01-15"] == payloads
+    lines = lake.raw.read_numbered().orderBy("dt", "line_no").collect()
+    assert [line.payload for line in lines] == [*payloads, '{"id":"c"}']
+    assert sorted(row.offer_ref for row in load_offers(lake, RANGE_OFFERS).collect()) == ["b", "c"]
+    assert quarantine_raw_lines(lake).where("reason = 'invalid_json'").count() == 5
+
+
 def test_compacting_twice_changes_neither_the_archive_nor_the_daily_files(lake):
     land(lake, (MONDAY, "é"), (MONDAY, "é"), (TUESDAY, "é"), (date(2024, 2, 1), " \t"))
     daily_files = files_of(lake.raw.root)

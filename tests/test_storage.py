@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlake.sources import stored
-from offerlake.sources.raw_zone import RawZone
+from offerlake.sources.raw_zone import JsonLines, order_by_arrival
 from offerlake.sources.tables import SCHEMAS, small_table
 from offerlake.workspace import materialize, shared_folder
 from tests.support import files_of, options
@@ -33,8 +33,33 @@ def test_landing_replaces_only_the_days_that_get_lines(lake):
     }
 
 
+def test_readers_get_the_old_day_until_the_new_one_is_published(spark, lake):
+    name, zone = "range/offres_2024-01-15.json", lake.raw
+    land(lake, ("range", MONDAY, "old"))
+    held = zone.read(zone.resolve(name))
+    lines = small_table(spark, [(1, "range", MONDAY, "1"), (2, "range", TUESDAY, "2")], SCHEMAS["raw_lines"])
+    with pytest.raises(Exception, match="broken"):
+        zone.replace_days(lines.repartition(2).where("line_id = 1 OR raise_error('broken')"))
+    abandoned = zone.stage(order_by_arrival(lines.union(lines), ["line_id"]))
+    assert zone.read().collect() == [("old", "range", MONDAY)]
+    assert zone.resolve("range/offres_2024-01-16.json") == []
+
+    zone.publish(zone.stage(order_by_arrival(lines, ["line_id"])))
+    assert zone.read(zone.resolve(name)).collect() == [("1", "range", MONDAY)]
+    assert held.collect() == [("old", "range", MONDAY)]
+    assert zone.unused_folders()[1:] == [day.folder for day in abandoned]
+
+
+def test_days_that_another_writer_left_in_plain_folders_are_read_until_replaced(lake):
+    for day in (MONDAY, TUESDAY):
+        (folder := Path(lake.raw.root, "source=range", f"dt={day}")).mkdir(parents=True)
+        (folder / "lines.json").write_text("plain\n")
+    land(lake, ("range", TUESDAY, "new"))
+    assert sorted(lake.raw.read_numbered().collect()) == [("new", "range", TUESDAY, 1), ("plain", "range", MONDAY, 1)]
+
+
 def test_a_large_day_keeps_its_order_across_tasks_files_and_splits(spark, lake, as_if_large, monkeypatch):
-    monkeypatch.setitem(RawZone.options, "maxRecordsPerFile", "400")
+    monkeypatch.setitem(JsonLines.options, "maxRecordsPerFile", "400")
     shuffled = spark.range(5000).repartition(7).selectExpr("'range' AS source", "string(id) AS payload", "id")
     lake.raw.land_ndjson(shuffled.withColumn("dt", F.lit(MONDAY)), ["id"])
 

@@ -1,16 +1,29 @@
 """The continuous jobs give the same results when rows come out of order or twice, and when a batch is replayed."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from offerlake.sources.files import Folder
 from offerlake.sources.tables import load_table
 from offerlake.streaming.offers import DailyCounts, NewOffers, SeekerDigests, UpsertOffers
 from offerlake.streaming.replay import replay_rows
 from offerlake.streaming.responses import ErrorAlerts, LandResponses, SearchCompletion
-from tests.support import RUN_AT, assert_matches_sql, call, write_tables
+from tests.support import (
+    RUN_AT,
+    assert_matches_sql,
+    call,
+    in_towns,
+    most_rows_joined,
+    offer,
+    paged_call,
+    scratch_tables,
+    write_tables,
+)
 
 # Each job's statement, with the job, the table that it streams and the tables that it looks up.
 JOBS = {
@@ -36,16 +49,50 @@ def crash_after_writing(job, monkeypatch):
     return pytest.raises(StreamingQueryException, match="crash")
 
 
+def set_first_batch_ahead(job):
+    """Make the time saved for the job's first batch lie in the future, as if the clock had stepped back since."""
+    offsets = Path(job.lake.path(f"_streams/{job.name}/offsets"))
+    saved = re.sub(r'(?<="batchTimestampMs":)\d+', lambda time: str(int(time[0]) + 10**7), (offsets / "0").read_text())
+    folder = Folder(job.lake.spark, str(offsets))
+    folder.rename("0", ".earlier")
+    folder.put("0", saved.encode())
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_disorder_repeats_and_a_crash_do_not_change_the_result(spark, awkward_dir, lake, monkeypatch, name):
+def test_disorder_repeats_a_crash_and_the_clock_do_not_change_the_result(spark, awkward_dir, lake, monkeypatch, name):
     job_type, streamed, static = JOBS[name]
     job = job_type(lake, *(load_table(spark, awkward_dir, table) for table in static))
-    rows = load_table(spark, awkward_dir, streamed).withColumn("arrival", F.rand(1))
+    rows, written = load_table(spark, awkward_dir, streamed).withColumn("arrival", F.rand(1)), scratch_tables(spark)
     with crash_after_writing(job, monkeypatch):
         replay_rows(job, rows.where("arrival < 0.6"), "arrival", deliveries=1)
+    set_first_batch_ahead(job)
     assert_matches_sql(
         replay_rows(job, rows.where("arrival > 0.4"), "arrival", deliveries=1), awkward_dir, name, more_columns=True
     )
+    assert scratch_tables(spark) == written
+
+
+def test_a_search_is_assessed_again_when_it_turns_deep_and_shallow(spark, tmp_path, lake):
+    job, deep = SearchCompletion(lake), 40
+    later_pages = [paged_call(page_no, 1, page_no, "a") for page_no in range(1, deep)]
+    for step, (calls, progress) in enumerate(
+        [
+            (later_pages[:-1], (1, 0, 0, "waiting")),
+            ([paged_call(100, 1, 0, "a", n_pages=deep)], (deep, deep - 1, deep - 1, "waiting")),
+            (later_pages[-1:], (deep, deep, deep, "complete")),
+            ([paged_call(101, 1, 0, "a", n_pages=2)], (2, 2, 2, "complete")),
+        ]
+    ):
+        delivered = load_table(spark, write_tables(tmp_path / str(step), responses=calls), "responses")
+        assert replay_rows(job, delivered, "fetched_at", deliveries=1).collect() == [(1, *progress)]
+
+
+def test_a_wide_offer_meets_no_seeker_without_a_common_skill(spark, tmp_path, lake):
+    offers = [offer(at, offices=in_towns("01"), skills=[f"o{at}-{skill}" for skill in range(13)]) for at in range(100)]
+    seekers = [{"seeker_id": at, "town_code": "01", "skills": list(map(str, range(at % 20)))} for at in range(100)]
+    folder = write_tables(tmp_path, offers=offers, seekers=seekers)
+    job = SeekerDigests(lake, load_table(spark, folder, "seekers"))
+    assert most_rows_joined(spark, job.transform(load_table(spark, folder, "offers")).collect) == 0
 
 
 def test_offers_are_passed_on_once_despite_a_crash_and_days_landed_again(spark, awkward_dir, lake, monkeypatch):
