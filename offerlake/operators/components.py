@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     That lowest node has no row of its own. The fewest steps are needed if a component's links lie next to each other.
     """
     ship_package()
-    edges = _stored_edges(links.mapInArrow(_merge_locally, "node bigint, root bigint"))
+    # A task that is run again may merge its links differently, so its output is stored before it is shuffled.
+    edges = _stored_edges(materialize(links.mapInArrow(_merge_locally, "node bigint, root bigint")))
     while not _only_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.toDF("node", "component")

@@ -1,31 +1,62 @@
 """Counting the items that occur together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.operators.skew import lookup_join
 from offerlake.session import fan_out_partitions
+from offerlake.workspace import materialize
+
+# A wide basket is held in parts of about this many items, whose pairs are shared among tasks.
+PART_ITEMS = 64
+
 
-# A basket's pairs are shared among tasks, in strips of this many first items.
-_STRIP = 64
+def in_parts(baskets: DataFrame) -> DataFrame:
+    """Prepare distinct sorted sets of `items`, each with the `weight` that it counts for, for `count_pairs`."""
+    basket = f"if(size(items) > {PART_ITEMS}, sha2(to_json(items), 256), NULL) AS basket"
+    parts = f"transform(sequence(1, size(items), {PART_ITEMS}), at -> slice(items, at, {PART_ITEMS}))"
+    named = baskets.where("size(items) > 0").selectExpr(basket, "weight", f"{parts} AS parts")
+    return named.selectExpr("basket", "weight", "explode(parts) AS items")
 
 
-def count_pairs(baskets: DataFrame, min_count: int = 1) -> DataFrame:
-    """Count the pairs of items in `baskets`, which has the sorted set `items` and the `weight` that it counts for.
+def gather_parts(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """Prepare the distinct values of `item` under each key for `count_pairs`, without ever gathering all of them."""
+    members = materialize(rows.select(*keys, item).distinct())
+    wide = members.groupBy(*keys).agg(F.ceil(F.count("*") / PART_ITEMS).alias("n_parts")).where("n_parts > 1")
+    basket = F.when(F.col("n_parts").isNotNull(), F.to_json(F.struct(*keys))).alias("basket")
+    sized = lookup_join(members, materialize(wide), keys, "left")
+    parts = sized.groupBy(*keys, basket, F.pmod(F.hash(item), "n_parts"))
+    listed = parts.agg(F.sort_array(F.collect_list(item)).alias("items"))
+    return materialize(listed.groupBy("basket", "items").agg(F.count("*").alias("weight")))
+
+
+def count_pairs(parts: DataFrame, min_count: int = 1) -> DataFrame:
+    """Count the pairs of items in baskets. A row of `parts` is a whole basket, or one part of the named `basket`.
 
     Returns `item_a` < `item_b` with the weight of the baskets holding both (`n_both`) and each (`n_a`, `n_b`).
-    Pairs come from within one row and are summed before the shuffle; no rows are joined to one another, so an item
-    in a third of the baskets costs nothing extra. `baskets` is read twice and should be a stored table.
+    Pairs are summed before the shuffle, and different baskets are never joined, so an item in a third of them costs
+    nothing extra. `parts` is read several times and should come from a stored table.
     """
-    strips = baskets.where("size(items) > 1").selectExpr("*", f"explode(sequence(1, size(items) - 1, {_STRIP})) AS at")
-    pairs = (
-        strips.repartition(fan_out_partitions(baskets.sparkSession))
-        .selectExpr("*", f"posexplode(slice(items, at, {_STRIP})) AS (offset, item_a)")
-        .selectExpr("weight", "item_a", "explode(slice(items, at + offset + 1, size(items))) AS item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("weight").alias("n_both"))
-        .where(F.col("n_both") >= min_count)
+    tasks = fan_out_partitions(parts.sparkSession)
+    within = (
+        parts.where("size(items) > 1")
+        .repartition(tasks)
+        .selectExpr("*", "posexplode(items) AS (at, item_a)")
+        .selectExpr("weight", "item_a", "explode(slice(items, at + 2, size(items))) AS item_b")
+    )
+    across = (
+        parts.join(parts.selectExpr("basket", "items AS others"), "basket")
+        .where("items[0] < others[0]")
+        .repartition(tasks)
+        .selectExpr("weight", "others", "explode(items) AS item")
+        .selectExpr("weight", "item", "explode(others) AS other")
+        .selectExpr("weight", "least(item, other)", "greatest(item, other)")
     )
-    singles = baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").sum("weight")
+    summed = within.union(across).groupBy("item_a", "item_b").agg(F.sum("weight").alias("n_both"))
+    pairs = summed.where(F.col("n_both") >= min_count)
+    singles = parts.select(F.explode("items").alias("item"), "weight").groupBy("item").sum("weight")
     for side in "ab":
         pairs = pairs.join(singles.toDF(f"item_{side}", f"n_{side}"), f"item_{side}")
     return pairs.select("item_a", "item_b", "n_both", "n_a", "n_b")

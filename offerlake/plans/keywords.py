@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlake.operators.pages import offer_refs, with_content
-from offerlake.operators.pairs import count_pairs
+from offerlake.operators.pairs import count_pairs, gather_parts
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.tables import small_table, spread
 from offerlake.workspace import materialize
@@ -31,10 +31,7 @@ def keyword_finds(searches: DataFrame, responses: DataFrame) -> DataFrame:
 
 def keyword_overlap(finds: DataFrame) -> DataFrame:
     """For each pair of keywords that find a common offer, count the offers of each and of both."""
-    # An offer found by k keywords puts k * (k - 1) / 2 rows in the result, so its list is far smaller than that.
-    offers = finds.distinct().groupBy(*OFFER_KEY).agg(F.sort_array(F.collect_list("keyword")).alias("items"))
-    pairs = count_pairs(materialize(offers.groupBy("items").agg(F.count("*").alias("weight"))))
-    return pairs.selectExpr(
+    return count_pairs(gather_parts(finds, OFFER_KEY, "keyword")).selectExpr(
         "item_a AS keyword_a",
         "item_b AS keyword_b",
         "n_a",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.dates import week_start
 from offerlake.functions.text import skill_set
-from offerlake.operators.pairs import count_pairs
+from offerlake.operators.pairs import count_pairs, in_parts
 from offerlake.operators.skew import lookup_join
 from offerlake.workspace import materialize
 
@@ -44,5 +44,5 @@ def skill_pairs(offers: DataFrame, min_offers: int = 3) -> DataFrame:
     sets = offers.groupBy(skill_set(F.col("skills")).alias("items")).agg(F.count("*").alias("weight"))
     baskets = materialize(sets).where("size(items) > 0")
     n_offers = baskets.agg(F.sum("weight").cast("double")).scalar()
-    pairs = count_pairs(baskets, min_offers).withColumnsRenamed({"item_a": "skill_a", "item_b": "skill_b"})
+    pairs = count_pairs(in_parts(baskets), min_offers).withColumnsRenamed({"item_a": "skill_a", "item_b": "skill_b"})
     return pairs.withColumn("lift", F.col("n_both") * n_offers / (F.col("n_a").cast("double") * F.col("n_b")))

@@ -12,7 +12,7 @@ from offerlake.operators import queries
 from offerlake.operators.components import connected_components
 from offerlake.operators.documents import with_document
 from offerlake.operators.ordered import OrderedGroups, highest, lowest, total
-from offerlake.operators.pairs import count_pairs
+from offerlake.operators.pairs import count_pairs, gather_parts, in_parts
 from offerlake.operators.skew import lookup_join, semi_join
 from offerlake.sources.tables import load_current_offers, small_table
 from tests.support import scratch_tables
@@ -95,9 +95,14 @@ def test_components_follow_long_chains_in_any_order_of_ids(spark, tasks):
     assert sorted(found) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
-def test_pairs_of_a_basket_wider_than_one_strip(spark):
-    baskets = [(list(range(150)), 2), ([3, 140], 1), ([3], 5), ([], 1)]
-    pairs = count_pairs(small_table(spark, baskets, "items array<int>, weight int")).collect()
+@pytest.mark.parametrize("gathered", [False, True])
+def test_pairs_of_a_basket_wider_than_one_part(spark, gathered):
+    rows = [(list(range(150)), 2), ([3, 140], 1), ([3], 5), ([], 1)]
+    baskets = small_table(spark, rows, "items array<int>, weight int")
+    members = baskets.selectExpr("size(items) AS kind", "explode(sequence(1, weight)) AS copy", "explode(items) item")
+    parts = gather_parts(members, ["kind", "copy"], "item") if gathered else in_parts(baskets)
+    assert max(len(part["items"]) for part in parts.collect()) < 70
+    pairs = count_pairs(parts).collect()
     assert sorted(row[:2] for row in pairs) == list(combinations(range(150), 2))
     assert (3, 140, 3, 8, 3) in pairs
 
