@@ -16,6 +16,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import chain
 
 import zstandard
 
@@ -66,27 +67,27 @@ class Layer:
 def unwrap(text: str, max_decoded: int) -> Iterator[tuple[Layer, bool]]:
     """The text and every layer within it, shallowest first, until decoding yields nothing new.
 
-    A layer that was met before at the same place is skipped, which ends cycles and merges decodings that commute.
+    A layer that was met before at the same place is skipped, which ends cycles and saves opening any twice.
     Each comes with whether it was opened in turn: once the layers exceed `max_decoded` characters, none is.
     """
     worklist, seen, room = deque([Layer(text)]), set(), max_decoded
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        for decode in (_unescaped, _from_base64, _decompressed):
-            for inner in decode(layer, lambda: room):
-                digest = blake2b(inner.text.encode(errors="surrogatepass"), digest_size=16).digest()
-                if not inner.text or (identity := (digest, inner.locate(0, len(inner.text))[0])) in seen:
-                    continue
-                seen.add(identity)
-                room -= len(inner.text)
-                if room >= 0:
-                    worklist.append(inner)
-                else:
-                    yield inner, False
-
-
-def _unescaped(layer: Layer, _: Callable[[], int]) -> Iterator[Layer]:
+        for inner in chain(_unescaped(layer), _from_base64(layer), _decompressed(layer, lambda: room)):
+            digest = blake2b(inner.text.encode(errors="surrogatepass"), digest_size=16).digest()
+            if not inner.text or (identity := (digest, inner.locate(0, len(inner.text))[0])) in seen:
+                continue
+            seen.add(identity)
+            room -= len(inner.text)
+            if room >= 0:
+                worklist.append(inner)
+            else:
+                yield inner, False
+
+
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """The layer without the first kind of escape that it has. Other kinds follow as that layer is opened in turn."""
     for encoding, pattern, replace in (
         ("url", _URL_ESCAPE, lambda escape: chr(int(escape.lstrip("%u"), 16))),
         ("unicode", _UNICODE_ESCAPE, lambda escape: chr(int(escape[2:], 16)) if escape[2:] else escape[1]),
@@ -96,6 +97,7 @@ def _unescaped(layer: Layer, _: Callable[[], int]) -> Iterator[Layer]:
         text, to_parent = _substitute(layer.text, pattern, replace)
         if text != layer.text:
             yield Layer(text, encoding, layer, to_parent)
+            return
 
 
 def _plain_character(character: str) -> str:
@@ -120,7 +122,7 @@ def _substitute(text: str, pattern: re.Pattern, replace: Callable[[str], str]) -
     return pattern.sub(record, text), lambda start, end: (source_of(start)[0], source_of(end - 1)[1])
 
 
-def _from_base64(layer: Layer, _: Callable[[], int]) -> Iterator[Layer]:
+def _from_base64(layer: Layer) -> Iterator[Layer]:
     for match in _BASE64_RUN.finditer(layer.text):
         digits, to_run = _substitute(match[0].translate(_URL_SAFE_ALPHABET), _LINE_BREAK, lambda _: "")
         # The code may follow other letters without a gap, so it can start at any of four alignments.
