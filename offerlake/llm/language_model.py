@@ -231,8 +231,8 @@ def _score_parts(
     sums = pa.record_batch(sums).to_struct_array()
     keys = batch.select(["doc_id", "text_hash"])
     names = [*keys.column_names, "token", "occurrences", "sums"]
-    # These rows must match no token, yet spread evenly over the join.
-    no_tokens = pa.array([f" {row} {text_hash}" for row, text_hash in enumerate(keys["text_hash"].to_pylist())])
+    # These rows must match no token, yet spread over the join, and alike in every attempt of a task.
+    no_tokens = pa.array([f"{key['doc_id']} {key['text_hash']}" for key in keys.to_pylist()])
     yield pa.record_batch([*keys.columns, no_tokens, np.zeros(n_rows, np.int64), sums], names)
 
     left = np.flatnonzero(places < 0)
