@@ -29,6 +29,8 @@ _MIN_BASE64 = 19
 _URL_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
 _UNICODE_ESCAPE = re.compile(r"""\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|["'/\\])""")
 _CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|[a-z]{2,8});")
+# In decoded bytes, the UTF-8 sequences that may spell a look-alike.
+_UTF8_SEQUENCE = re.compile(r"\xc2[\xa0\xad]|[\xe2\xe3\xef][\x80-\xbf]{2}")
 # No-break and ideographic spaces, full-width ASCII, and characters without width.
 _LOOK_ALIKE = re.compile(r"[\xa0\u3000\uff01-\uff5e\xad\u200b-\u200d\u2060\ufeff]")
 # A run goes on after a line break if the line was full, as in mail and key files.
@@ -88,10 +90,13 @@ def unwrap(text: str, max_decoded: int) -> Iterator[tuple[Layer, bool]]:
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
     """The layer without the first kind of escape that it has. Other kinds follow as that layer is opened in turn."""
+    if layer.parent and _COMPRESSED.match(layer.text):
+        return
     for encoding, pattern, replace in (
         ("url", _URL_ESCAPE, lambda escape: chr(int(escape.lstrip("%u"), 16))),
         ("unicode", _UNICODE_ESCAPE, lambda escape: chr(int(escape[2:], 16)) if escape[2:] else escape[1]),
         ("unicode", _CHARACTER_REFERENCE, html.unescape),
+        ("unicode", _UTF8_SEQUENCE, lambda sequence: sequence.encode("latin-1").decode(errors="replace")),
         ("unicode", _LOOK_ALIKE, _plain_character),
     ):
         text, to_parent = _substitute(layer.text, pattern, replace)

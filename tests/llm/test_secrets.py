@@ -85,6 +85,9 @@ def test_a_span_covers_only_the_characters_that_spell_the_secret():
     [finding] = find_secrets(text)
     assert (text[: finding.start], text[finding.end :]) == ("a &amp; b ", " c")
 
+    [finding] = find_secrets(quoted := quote(text))
+    assert (quoted[: finding.start], quoted[finding.end :]) == (quote("a &amp; b "), quote(" c"))
+
 
 def test_a_compression_bomb_is_reported_rather_than_unpacked():
     bomb = base64.b64encode(gzip.compress(b" " * 20_000_000)).decode()
