@@ -70,7 +70,7 @@ def unwrap(text: str, max_decoded: int) -> Iterator[tuple[Layer, bool]]:
     """The text and every layer within it, shallowest first, until decoding yields nothing new.
 
     A layer that was met before at the same place is skipped, which ends cycles and saves opening any twice.
-    Each comes with whether it was opened in turn: once the layers exceed `max_decoded` characters, none is.
+    Each comes with whether it was opened in turn. Those that are have `max_decoded` characters in all at most.
     """
     worklist, seen, room = deque([Layer(text)]), set(), max_decoded
     while worklist:
@@ -81,10 +81,12 @@ def unwrap(text: str, max_decoded: int) -> Iterator[tuple[Layer, bool]]:
             if not inner.text or (identity := (digest, inner.locate(0, len(inner.text))[0])) in seen:
                 continue
             seen.add(identity)
-            room -= len(inner.text)
-            if room >= 0:
+            if len(inner.text) <= room:
+                room -= len(inner.text)
                 worklist.append(inner)
             else:
+                # Halving bounds the work that bombs can cause, and leaves room for the layers beside one.
+                room //= 2
                 yield inner, False
 
 
@@ -150,7 +152,7 @@ def _decompressed(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
     position = 0
     while magic := _COMPRESSED.search(layer.text, position):
         start = magic.start()
-        encoding, content, consumed = _inflate(layer.text, start, max(room(), 0))
+        encoding, content, consumed = _inflate(layer.text, start, room())
         # Any part of the content stands for the whole stream.
         yield Layer(content.decode("latin-1"), encoding, layer, lambda *_, span=(start, start + consumed): span)
         position = start + (consumed if content else 1)
