@@ -29,16 +29,17 @@ _TRAINING_SLICE_BYTES = 256 * 1024
 class Training:
     """How the classifier is fitted.
 
-    A few telling words would drown in the mean of all the others. So an n-gram gets a vector only if a G-test of at
-    least `min_evidence` (10.8 is p = 0.001) ties it to the label, the vector learns the faster the more one class
-    favours it, and a group lasso of strength `sparsity` shrinks away those that others explain.
+    A few telling words would drown in the mean of all the others. So an n-gram gets a vector only if one class has it
+    `min_ratio` times as often as the other, with a G-test of `min_evidence` (3.8 is p = 0.05). The vector learns the
+    faster the higher that ratio is, and a group lasso of strength `sparsity` shrinks away those that others explain.
     """
 
     dimensions: int = 8
     steps: int = 300
     learning_rate: float = 0.1
-    min_evidence: float = 10.8
-    sparsity: float = 1e-4
+    min_evidence: float = 3.8
+    min_ratio: float = 4.0
+    sparsity: float = 3e-4
     seed: int = 0
 
 
@@ -54,17 +55,16 @@ class SubwordClassifier:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> "SubwordClassifier":
         """Minimise cross-entropy with Adam. With one class or none, every text gets the smoothed share of label 1."""
-        buckets, log_ratios = _telling_buckets(texts, labels, training.min_evidence)
-        scales = np.abs(log_ratios)
+        buckets, scales = _telling_buckets(texts, labels, training)
         rows, columns, shares = _bags(texts, buckets)
         shares *= scales[columns]
         random = np.random.default_rng(training.seed)
         vectors = random.normal(0, 0.01, (len(buckets), training.dimensions))
         weights = random.normal(0, 0.5, (training.dimensions, 2))
         bias = np.log(np.bincount(labels, minlength=2) + [2.0, 1.0])
-        optimiser = _Adam([vectors, weights, bias], training.learning_rate)
+        optimiser = _Adam([vectors, weights, bias])
         contrast = np.array([-1.0, 1.0])
-        for _ in range(training.steps if len(buckets) else 0):
+        for step in range(training.steps if len(buckets) else 0):
             # Two classes differ by one margin, so passes over the bags need one number per n-gram, not a vector.
             direction = weights @ contrast
             margins = np.bincount(rows, shares * (vectors @ direction)[columns], len(labels)) + bias @ contrast
@@ -72,7 +72,7 @@ class SubwordClassifier:
             pull = np.bincount(columns, shares * errors[rows], len(buckets))
             shrink = training.sparsity * vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
             gradients = np.outer(pull, direction) + shrink, np.outer(pull @ vectors, contrast), errors.sum() * contrast
-            optimiser.step(gradients)
+            optimiser.step(gradients, training.learning_rate * (1 - step / training.steps))
         return cls(buckets, vectors * scales[:, None], weights, bias)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -93,18 +93,18 @@ class SubwordClassifier:
 class _Adam:
     """Adam with one step size per array, so that rare n-grams move less than common ones."""
 
-    def __init__(self, parameters: list[np.ndarray], rate: float):
-        self._parameters, self._rate, self._steps = parameters, rate, 0
+    def __init__(self, parameters: list[np.ndarray]):
+        self._parameters, self._steps = parameters, 0
         self._means = [np.zeros_like(values) for values in parameters]
         self._squares = np.zeros(len(parameters))
 
-    def step(self, gradients: tuple[np.ndarray, ...]) -> None:
+    def step(self, gradients: tuple[np.ndarray, ...], rate: float) -> None:
         self._steps += 1
         self._squares += 0.1 * ([np.square(gradient).max() for gradient in gradients] - self._squares)
         seen = 1 - 0.9**self._steps
         for values, mean, square, gradient in zip(self._parameters, self._means, self._squares, gradients):
             mean += 0.1 * (gradient - mean)
-            values -= self._rate * (mean / seen) / (np.sqrt(square / seen) + 1e-12)
+            values -= rate * (mean / seen) / (np.sqrt(square / seen) + 1e-12)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -138,7 +138,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield part.start + rows, buckets, counts / (np.diff(offsets) + NEUTRAL_WORDS)[rows]
 
 
-def _telling_buckets(texts: pa.Array, labels: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose presence in a text depends on its label, and the log ratio of their shares of each class."""
     present = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for rows, buckets, _ in _occurrences(texts):
@@ -148,9 +148,10 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, min_evidence: float) -
     observed = np.stack([present[:, buckets], sizes - present[:, buckets]])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(len(labels), 1)
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    buckets = buckets[2 * (observed * np.log(ratios)).sum(axis=(0, 1)) >= min_evidence]
+    buckets = buckets[2 * (observed * np.log(ratios)).sum(axis=(0, 1)) >= training.min_evidence]
     shares = present[:, buckets] / np.maximum(sizes, 1) + 1 / max(len(labels), 1)
-    return buckets, np.log(shares[1] / shares[0])
+    favour = shares.max(axis=0) / shares.min(axis=0)
+    return buckets[favour >= training.min_ratio], np.log(favour[favour >= training.min_ratio])
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> list[np.ndarray]:
