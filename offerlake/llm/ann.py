@@ -39,7 +39,11 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class Tuning:
-    """`sample_rows` bounds what is fitted on. A row is abandoned `deviations` standard deviations above the limit."""
+    """How an index trades work for recall.
+
+    The probed lists are to hold `probed_recall` of the true neighbours, and a row is abandoned once its partial
+    distance is `deviations` standard deviations too large. Fitting holds at most `sample_rows` vectors in memory.
+    """
 
     probed_recall: float = 0.97
     deviations: float = 3.0

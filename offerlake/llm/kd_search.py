@@ -25,20 +25,17 @@ _ROUNDING = 1e-10
 
 
 def quantize(vectors: DataFrame, scale: float) -> DataFrame:
-    """Replace each component x of `finite_vectors` by floor(scale * x).
-
-    A vector that then has a length of 2^31 or more takes no part, as its scores might not fit 64 bits.
-    """
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * scale) + 1, 2))
-    return vectors.where(squares < 2.0**62).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    """Replace each component x of `finite_vectors` by floor(scale * x), or by the nearest 64-bit integer to that."""
+    return vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame | Column, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of the `k` highest inner products of each query, or all if fewer.
 
-    `vectors` come from `finite_vectors`, perhaps through `quantize`, and integer ones get integer scores. `queries` is
-    a like table, or a condition that picks them from `vectors`. A query never finds its own id. Ties go to the lower
-    id, zero vectors take part, and a shorter vector counts as padded with zeros. An empty side gives no rows.
+    `vectors` come from `finite_vectors`, perhaps through `quantize`. Integer ones get integer scores, which stop at
+    the ends of 64 bits. `queries` is a like table, or a condition that picks them from `vectors`. A query never finds
+    its own id. Ties go to the lower id, zero vectors take part, and a shorter vector counts as padded with zeros. An
+    empty side gives no rows.
     """
     vectors = materialize(vectors.select("vec_id", "vector", F.lit(0).alias("group")))
     dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1

@@ -48,8 +48,7 @@ class Leaders:
         others = np.flatnonzero(self._query_ids[askers] != ids[rows])
         for first in range(0, len(others), _PAIRS_AT_ONCE):
             some = others[first : first + _PAIRS_AT_ONCE]
-            # Summing from left to right gives equal vectors equal scores, wherever they are met.
-            scores = np.cumsum(self.queries[askers[some]] * vectors[rows[some]], axis=1)[:, -1]
+            scores = _inner_products(self.queries[askers[some]], vectors[rows[some]])
             self._merge(askers[some], ids[rows[some]], scores)
 
     def table(self) -> pa.Table:
@@ -156,13 +155,13 @@ class ShardedIndex:
 
 
 def finite_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
-    """The `vec_id` and `vector`, as doubles, of the rows that have an id and only finite components, one or more.
+    """The `vec_id` and `vector`, as doubles, of the rows that have an id and only finite components.
 
-    Of rows that share an id, the one whose vector sorts first stays.
+    Of rows that share an id, the one whose vector sorts first stays. Other columns are ignored.
     """
     doubles = rows.select(F.col("vec_id").cast("bigint"), F.col(vector).cast("array<double>").alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
-    usable = doubles.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & is_finite)
+    usable = doubles.where(F.col("vec_id").isNotNull() & is_finite)
     return earliest_per_key(usable, ["vec_id"], ["vector"])
 
 
@@ -175,5 +174,14 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return rows
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # Summing from left to right gives equal vectors equal scores, wherever they are met.
+    scores = np.cumsum(left * right, axis=1)[:, -1]
+    if scores.dtype != np.int64:
+        return scores
+    rough = np.einsum("ij,ij->i", left, right, dtype=float)
+    return np.where(np.abs(rough) < 2.0**63, scores, np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max)
+
+
 def _part_of(id_column: str) -> Column:
     return F.pmod(F.xxhash64(id_column), "n_parts").cast("int")

@@ -106,10 +106,12 @@ def test_few_odd_and_huge_vectors(spark):
     vectors = finite_vectors(small_table(spark, rows, COLUMNS).selectExpr("*", "'x' AS vector", "'y' AS group"))
     exact = exact_top_k(quantize(vectors, 1), F.col("vec_id") == 5, 20)
     assert [row[2:] for row in sorted(exact.collect())] == [
+        (7, 2**63 - 1),
         (6, (2**30 + 1) * (2**30 + 3)),
         (2, 3 * (2**30 + 1)),
         (1, 2**30 + 1),
         (3, 0),
+        (4, 0),
     ]
     approximate = NeighbourIndex.build(vectors, 20).search(F.col("vec_id") <= 1)
     assert [row.vec_id for row in sorted(approximate.collect())] == [7, 6, 5, 2]
