@@ -97,7 +97,8 @@ def _stretches(turns: DataFrame, order: list[str], budget: Budget) -> DataFrame:
         return whole
     is_system = F.col("role") == SYSTEM
     earlier = {"position": total(F.lit(1)), "earlier_systems": total(is_system.cast("int"))}
-    placed = OrderedGroups.of(turns.where(is_long), ["conv_id"], order).fold(earlier, {"later": total(F.lit(1))}).rows
+    named = turns.where(is_long).withColumn("name", F.concat_ws("", "conv_id"))
+    placed = OrderedGroups.of(named, ["name"], order).fold(earlier, {"later": total(F.lit(1))}).rows
 
     position, later = F.col("position"), F.col("later")
     is_retained = is_system & (F.col("earlier_systems") == 0)

@@ -47,12 +47,12 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
 def test_a_long_conversation_is_formatted_alike_in_one_task_and_in_many(spark):
     dice, budget = random.Random(2), Budget(max_tokens=60, history_turns=3, history_tokens=25, segment_turns=16)
     roles = ["user", "assistant"] * 9 + ["system"]
-    rows = [(0 if at % 9 else at, at * 1_000, dice.choice(roles), "x" * dice.randrange(20)) for at in range(300)]
-    whole = sorted(windows_of(spark, rows, budget).collect())
+    rows = [(None if at % 9 else at, at * 1_000, dice.choice(roles), "x" * dice.randrange(20)) for at in range(300)]
+    whole = windows_of(spark, rows, budget).collect()
     with options(spark, AS_IF_LARGE):
         shared = windows_of(spark, rows, budget).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert sorted(window[:-1] for window in shared) == whole
-    assert len({window.task for window in shared if window.conv_id == 0}) > 1
+    assert {window[:2]: window[2:-1] for window in shared} == {window[:2]: window[2:] for window in whole}
+    assert len({window.task for window in shared if window.conv_id is None}) > 1
     assert sum(window.n_new for window in whole) == len(rows)
     assert all(window.n_tokens <= 60 and window.n_repeated <= 4 for window in whole)
 
