@@ -16,8 +16,8 @@ PART_ITEMS = 64
 def in_parts(baskets: DataFrame) -> DataFrame:
     """Prepare distinct sorted sets of `items`, each with the `weight` that it counts for, for `count_pairs`."""
     basket = f"if(size(items) > {PART_ITEMS}, sha2(to_json(items), 256), NULL) AS basket"
-    parts = f"transform(sequence(1, size(items), {PART_ITEMS}), at -> slice(items, at, {PART_ITEMS}))"
-    named = baskets.where("size(items) > 0").selectExpr(basket, "weight", f"{parts} AS parts")
+    parts = f"transform(sequence(1, greatest(size(items), 1), {PART_ITEMS}), at -> slice(items, at, {PART_ITEMS}))"
+    named = baskets.selectExpr(basket, "weight", f"{parts} AS parts")
     return named.selectExpr("basket", "weight", "explode(parts) AS items")
 
 
