@@ -11,6 +11,7 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -113,18 +114,22 @@ def _plain_character(character: str) -> str:
 
 def _substitute(text: str, pattern: re.Pattern, replace: Callable[[str], str]) -> tuple[str, Callable]:
     """Replace every match, and return the new text with a function that maps its spans back."""
-    new_starts, edits = [0], [(0, 0, 0)]
+    new_starts, new_ends, old_starts, old_ends = (array("i", [0]) for _ in range(4))
 
     def record(match: re.Match) -> str:
-        replacement, (new_end, _, old_end) = replace(match[0]), edits[-1]
-        new_starts.append(new_end + match.start() - old_end)
-        edits.append((new_starts[-1] + len(replacement), *match.span()))
+        replacement = replace(match[0])
+        new_starts.append(new_ends[-1] + match.start() - old_ends[-1])
+        new_ends.append(new_starts[-1] + len(replacement))
+        old_starts.append(match.start())
+        old_ends.append(match.end())
         return replacement
 
     def source_of(position: int) -> Span:
-        new_end, old_start, old_end = edits[bisect_right(new_starts, position) - 1]
-        beyond = position - new_end
-        return (old_start, old_end) if beyond < 0 else (old_end + beyond, old_end + beyond + 1)
+        edit = bisect_right(new_starts, position) - 1
+        if position < new_ends[edit]:
+            return old_starts[edit], old_ends[edit]
+        unchanged = old_ends[edit] + position - new_ends[edit]
+        return unchanged, unchanged + 1
 
     return pattern.sub(record, text), lambda start, end: (source_of(start)[0], source_of(end - 1)[1])
 
