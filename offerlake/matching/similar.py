@@ -55,7 +55,8 @@ def _by_whole_set(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame
     """The pairs in which an offer has too many skills for subsets. Offers with equal skills are taken as one.
 
     Sets that are alike enough share one of their rarest few skills, so only those are joined on (prefix filtering;
-    Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). A set first meets a few others under each, and
+    then only those that could still do better.
     """
     large = skilled.where(F.col("n_skills") >= min_jaccard * MAX_SUBSET_SKILLS)
     sets = _leaders(large.selectExpr("skills", *_AS_OTHER), "skills", ["other_id"], top)
