@@ -11,6 +11,7 @@ import json
 import math
 from array import array
 from functools import cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,9 @@ from offerlake.llm.tasks import Shared, text_function
 # The bytes that tokenizer files spell as themselves. The others are spelled, in order, from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_MAX_MEMOISED_PAIRS = 500_000
+# These bound what a worker remembers.
+_CACHE_BYTES = 24 * 1024 * 1024
+_MAX_MEMOISED_PAIRS = 300_000
 
 # Keeps pieces apart while they are searched as one string with a character per byte.
 _SEPARATOR = chr(256)
@@ -57,6 +60,24 @@ def decode_documents(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids
     return rows.withColumn(into, F.arrow_udf(decode_ids, "string")(ids))
 
 
+def round_trip_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", into: str = "coded") -> DataFrame:
+    """Like `encode_documents`, but add a struct of the `token_ids`, their `ids_sha256` and the `decoded` text.
+
+    The digest covers the ids as little-endian 32-bit numbers. One Python worker does it all, whereas decoding in a
+    step of its own doubles the workers of each task, and with them the memory.
+    """
+    codec = Shared(docs.sparkSession, load_codec(tokenizer_path))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        token_ids = codec.value.encode(texts)
+        digests = pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids])
+        fields = [token_ids, digests, decode(token_ids, codec.value.spellings)]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "ids_sha256", "decoded"])
+
+    returns = "struct<token_ids: array<int>, ids_sha256: string, decoded: string>"
+    return docs.withColumn(into, text_function(round_trip, returns, text))
+
+
 @cache
 def load_codec(tokenizer_path: str) -> "BytePairCodec":
     """Read a byte-level BPE tokenizer from a JSON file of the `tokenizers` library."""
@@ -131,7 +152,7 @@ class BytePairCodec:
         self.spellings = pa.array([spellings.get(token, b"") for token in range(max(spellings) + 1)], pa.binary())
         self._added = list(added)
         self._pre_tokenizer = PreTokenizer(list(added.values()))
-        self._cache = PieceCache()
+        self._cache = PieceCache(_CACHE_BYTES)
         self._compatible: dict[int, bool] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -1,16 +1,11 @@
 """Each operator applied to a whole table of a folder. Bulky outputs are reduced to digests that runs can compare."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm import corpus
 from offerlake.llm.ann import NeighbourIndex
-from offerlake.llm.arrays import flat_lists
-from offerlake.llm.bpe import decode_documents, encode_documents
+from offerlake.llm.bpe import round_trip_documents
 from offerlake.llm.corpus import in_fold, on_all_cores, read_table
 from offerlake.llm.kd_search import exact_top_k, quantize
 from offerlake.llm.language_model import score_documents, train_language_model
@@ -87,12 +82,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE ids, their digest, and the digest of what they decode to."""
     tokenizer = tokenizer_file(corpus.BYTE_TOKENIZER)
-    encoded = encode_documents(on_all_cores(read_table(spark, data_dir, "documents")), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return round_trip_documents(on_all_cores(read_table(spark, data_dir, "documents")), tokenizer).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+        "coded.ids_sha256",
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -105,9 +99,3 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed(findings: Column) -> Column:
     spelled = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
     return F.array_join(spelled, ",")
-
-
-def _ids_sha256(token_ids: pa.Array) -> pa.Array:
-    ids, offsets = flat_lists(token_ids)
-    packed = ids.to_numpy().astype("<u4")
-    return pa.array([hashlib.sha256(packed[first:last]).hexdigest() for first, last in pairwise(offsets)], pa.string())
