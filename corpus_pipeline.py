@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm import corpus
-from offerlake.llm.bpe import decode_documents, encode_documents
+from offerlake.llm.bpe import round_trip_documents
 from offerlake.llm.columns import unused_name
 from offerlake.llm.mixing import repeat_documents
 from offerlake.llm.piece_cache import tokenizer_file
@@ -44,14 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's BPE ids, and whether they decode to its text. A null text has none, and counts as empty."""
-    tokenizer = tokenizer_file(corpus.BYTE_TOKENIZER)
-    coded = decode_documents(encode_documents(corpus.on_all_cores(docs), tokenizer), tokenizer)
-    return coded.selectExpr(
+    return round_trip_documents(corpus.on_all_cores(docs), tokenizer_file(corpus.BYTE_TOKENIZER)).selectExpr(
         "doc_id",
         "source",
-        "bigint(size(token_ids)) AS n_tokens",
-        "token_ids",
-        "decoded = coalesce(text, '') AS decodes_to_text",
+        "bigint(size(coded.token_ids)) AS n_tokens",
+        "coded.token_ids",
+        "coded.decoded = coalesce(text, '') AS decodes_to_text",
     )
 
 
