@@ -23,7 +23,6 @@ from offerlake.llm.arrays import binary_from, flat_bytes, flat_code_points, rang
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
-_SURROGATES = range(0xD800, 0xE000)
 
 
 class PreTokenizer:
@@ -74,7 +73,7 @@ class PreTokenizer:
 
 def _character_kinds() -> np.ndarray:
     """The kind of every code point, by the Unicode version of the engine that tokenizer files are written for."""
-    everything = "".join(map(chr, [*range(_SURROGATES.start), *range(_SURROGATES.stop, sys.maxunicode + 1)]))
+    everything = str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "ignore")
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     step = 1 << 16
     for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_WHITE, r"\S+")):

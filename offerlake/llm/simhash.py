@@ -41,7 +41,8 @@ def near_duplicate_groups(
     identified = printed.where(F.col("doc_id").isNotNull())
     distinct = materialize(identified.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
 
-    components = connected_components(hamming_links(distinct, max_distance).union(_id_links(identified, distinct)))
+    links = materialize(hamming_links(distinct, max_distance).union(_id_links(identified, distinct)))
+    components = connected_components(links)
     groups = distinct.join(components, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS lowest")
     grouped = lookup_join(printed, materialize(groups), ["fingerprint"], "left")
     return grouped.selectExpr("doc_id", "fingerprint", "if(doc_id IS NULL, NULL, lowest) AS component_id")

@@ -18,8 +18,10 @@ from offerlake.session import apply_defaults, ship_package
 
 T = TypeVar("T")
 
-# The text that a worker unfolds at once. A longer document is still taken whole.
-SLICE_BYTES = 4 * 1024 * 1024
+# The text that a worker unfolds at once, into arrays some fifty times its size if they have an entry per character,
+# and a quarter of that with one per word. A longer document is still taken whole.
+CHARACTER_SLICE_BYTES = 1024 * 1024
+WORD_SLICE_BYTES = 4 * CHARACTER_SLICE_BYTES
 
 MAX_SHARED_BYTES = 256 * 1024 * 1024
 
@@ -57,16 +59,20 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, column:
     ship_package()
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].cast(pa.string())) for part in _text_slices(texts)])
+        parts = slices(pc.binary_length(texts).to_numpy(), CHARACTER_SLICE_BYTES)
+        values = pa.concat_arrays([compute(texts[part].cast(pa.string())) for part in parts])
+        # Arrow's allocator would keep its largest footprint for as long as Spark reuses the worker.
+        pa.default_memory_pool().release_unused()
+        return values
 
     # Unless it is marked so, the optimizer copies the call into every filter and Python function that uses its result.
     return F.arrow_udf(over_texts, returns).asNondeterministic()(whole_text(column))
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their column `text` holds about `SLICE_BYTES` each."""
+    """Cut batches so that their column `text` holds about `WORD_SLICE_BYTES` each."""
     for batch in batches:
-        yield from (batch[part] for part in _text_slices(batch["text"]))
+        yield from (batch[part] for part in slices(pc.binary_length(batch["text"]).to_numpy(), WORD_SLICE_BYTES))
 
 
 def record_batches(records: Iterator[dict], schema: pa.Schema, size: int = 256) -> Iterator[pa.RecordBatch]:
@@ -78,7 +84,3 @@ def record_batches(records: Iterator[dict], schema: pa.Schema, size: int = 256)
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns. It needs a session, so tasks cannot call it."""
     return to_arrow_schema(StructType.fromDDL(columns))
-
-
-def _text_slices(texts: pa.Array) -> list[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
