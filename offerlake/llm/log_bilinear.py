@@ -47,7 +47,8 @@ class NoiseContrastiveTrainer:
     """Improves its own copy of a `model` with Adagrad, by telling each real unit from some that the prior draws."""
 
     def __init__(self, model: LogBilinear, seed: tuple[int, ...]):
-        self.model = LogBilinear(model.table.copy(), model.prior)
+        # An unpickled array has its own copy of its type, with which `add.at` takes a path that is ten times slower.
+        self.model = LogBilinear(model.table.view(np.float32).copy(), model.prior)
         self._squares = np.full((len(model.table), 1), _INITIAL_SQUARES, np.float32)
         self._random = np.random.default_rng(seed)
 
