@@ -29,7 +29,7 @@ SYSTEM, ASSISTANT = "system", "assistant"
 
 WINDOWS = (
     "conv_id bigint, first_turn bigint, n_repeated int, n_new int, n_tokens bigint, text string,"
-    " loss_spans array<struct<start: int, end: int>>"
+    " loss_spans array<struct<start: int, end: int>>, is_whole boolean"
 )
 
 
@@ -62,9 +62,9 @@ def format_chats(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `WINDOWS`.
 
     A window's `text` holds `n_repeated` turns of context and then `n_new` turns, from position `first_turn` on.
-    `loss_spans` are the code points of its new assistant texts. The system turn that is retained is the conversation's
-    first. No turn is ever cut: one that does not fit beside the system turn gets a window whose `n_tokens` is over
-    budget.
+    `loss_spans` are the code points of its new assistant texts, and `is_whole` says that it is the only window. The
+    system turn that is retained is the conversation's first. No turn is ever cut: one that does not fit beside the
+    system turn gets a window whose `n_tokens` is over budget.
 
     Null roles and texts are empty. Turns are ordered by `turn` with null last, then by role and text, and repeated
     rows are all kept. Rows without `conv_id` form one conversation. Other columns are ignored.
@@ -127,7 +127,8 @@ def _stretch_windows(conv_id: int | None, position: int, rows: Iterator[_Row], b
             held = context + segment
             system = next((place for place, row in enumerate(held) if row.turn.role == SYSTEM), len(held))
             for repeated, new in _spans([row.n_tokens for row in held], len(context), system, budget):
-                yield {"conv_id": conv_id, "first_turn": position} | _window(held, repeated, new)
+                is_whole = position == 0 and len(new) == len(segment) < budget.segment_turns
+                yield {"conv_id": conv_id, "first_turn": position, "is_whole": is_whole} | _window(held, repeated, new)
                 position += len(new)
             first_history = len(held) - budget.history_turns
             context = [row for place, row in enumerate(held) if place == system or place >= first_history]

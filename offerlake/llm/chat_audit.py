@@ -7,6 +7,8 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerlake.llm.chat_template import parse, unescape
 from offerlake.llm.tasks import arrow_schema, record_batches, text_batches
@@ -22,23 +24,34 @@ def digest_chats(windows: DataFrame) -> DataFrame:
     """The `DIGESTS` of each conversation, from the output of `format_chats` alone.
 
     `turns_sha256` covers the role and text of each new turn, each followed by a line break, and `loss_sha256` the
-    unescaped text under the loss spans. A digest is sequential, so a conversation's windows stream through one task.
+    unescaped text under the loss spans. A conversation of one window is digested where that lies. The windows of any
+    other stream through one task, since a digest is sequential.
     """
     ship_package()
-    schema = arrow_schema(DIGESTS)
+    windows = windows.withColumn("digest", F.lit(None).cast(StructType.fromDDL(DIGESTS)))
+    window_schema, schema = arrow_schema(windows.schema.toDDL()), arrow_schema(DIGESTS)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in text_batches(batches) for row in batch.to_pylist())
-        return record_batches((_digest(*chat) for chat in groupby(rows, itemgetter("conv_id"))), schema)
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row | {"digest": _digest([row]), "text": ""} if row["is_whole"] else row for row in _rows(batches))
+        return record_batches(rows, window_schema)
 
-    return windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(digest, DIGESTS)
+    def digest_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chats = groupby(_rows(batches), itemgetter("conv_id", "digest"))
+        return record_batches((digest or _digest(rows) for (_, digest), rows in chats), schema)
 
+    gathered = windows.mapInArrow(digest_whole, windows.schema).repartition("conv_id")
+    return gathered.sortWithinPartitions("conv_id", "first_turn").mapInArrow(digest_others, DIGESTS)
 
-def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in text_batches(batches) for row in batch.to_pylist())
+
+
+def _digest(windows: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     for window in windows:
-        formatted = window["text"]
+        conv_id, formatted = window["conv_id"], window["text"]
         for role, text in parse(formatted)[window["n_repeated"] :]:
             turns.update(f"{role}\n{text}\n".encode())
             sizes["n_turns"] += 1
