@@ -1,14 +1,17 @@
 """The distributed frame of both vector searches: blocks of queries meet shards of an index, in two waves.
 
-An index is a table of shards of bounded size. Shards are filed under groups, and each query names the groups that it
-probes. In the first wave a query scans one shard of its first group. The k-th score that it finds there is propagated
-to all its other shards, which prune with it and return only what can still enter the result.
+Rows are filed under groups, and each query names the groups that it probes. Small groups share a shelf, so that a query
+travels once for all of them, and a shelf is dealt to shards of bounded size. In the first wave a query scans one shard
+of its first group. The k-th score that it finds there is propagated to all its other shards, which prune with it and
+return only what can still enter the result.
 """
 
 import math
 import pickle
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -17,16 +20,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import flat_lists, ranges
+from offerlake.llm.arrays import flat_lists, owners, ranges
 from offerlake.operators.versions import earliest_per_key, top_per_key
 from offerlake.session import fan_out_partitions, ship_package
 from offerlake.sources.tables import small_table
 from offerlake.workspace import materialize
 
-# The number of shards of each group is sent to every executor, so groups are limited. Shards are not.
+# The number of shards of each shelf is sent to every executor, so groups are limited. Shards are not.
 MAX_GROUPS = 65_536
 
-QUERIES_PER_BLOCK = 2_048
+# Every block gets its own copy of a shard, so a block should weigh about as much as a shard does.
+QUERIES_PER_BLOCK = 8_192
 
 _PAIRS_AT_ONCE = 1 << 14
 
@@ -51,6 +55,14 @@ class Leaders:
             scores = _inner_products(self.queries[askers[some]], vectors[rows[some]])
             self._merge(askers[some], ids[rows[some]], scores)
 
+    def scan(self, section: "Section", askers: np.ndarray) -> None:
+        """Let some of the queries scan a section, going on from their leaders and floors so far."""
+        some = Leaders(self._query_ids[askers], self.queries[askers], self.floors[askers], self._k)
+        some._ids, some._scores, some._filled = self._ids[askers], self._scores[askers], self._filled[askers]
+        section.scan(some)
+        self._ids[askers], self._scores[askers], self._filled[askers] = some._ids, some._scores, some._filled
+        self.floors[askers] = some.floors
+
     def table(self) -> pa.Table:
         """The `query_id`, `vec_id` and `score` of all leaders."""
         askers, _ = places = np.nonzero(self._filled)
@@ -76,8 +88,8 @@ class Leaders:
         self.floors[full] = np.maximum(self.floors[full], self._scores[full, -1])
 
 
-class Shard(Protocol):
-    """Some indexed rows."""
+class Section(Protocol):
+    """The rows of one group that a shard holds."""
 
     def scan(self, leaders: Leaders) -> None:
         """Offer `leaders` the rows that may reach their queries' floors."""
@@ -85,31 +97,39 @@ class Shard(Protocol):
 
 @dataclass(frozen=True)
 class ShardedIndex:
-    """A stored table of `shards` by `group` and `part`, and the `layout`: each group's `n_parts`."""
+    """A stored table of `shards` by `shelf` and `part`, and the `layout`: each shelf's `n_parts`."""
 
     shards: DataFrame
     layout: DataFrame
     dimensions: int
+    groups_per_shelf: int
 
     @classmethod
     def build(
-        cls, rows: DataFrame, dimensions: int, make: Callable[[np.ndarray, np.ndarray], Shard], shard_rows: int
+        cls, rows: DataFrame, dimensions: int, make: Callable[[np.ndarray, np.ndarray], Section], shard_rows: int
     ) -> "ShardedIndex":
-        """Index each `vec_id` and `vector` under its `group`, which is dealt to shards of about `shard_rows`."""
+        """Index each `vec_id` and `vector` under its `group`, a number from 0, in shards of about `shard_rows`."""
         ship_package()
-        sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / shard_rows)).limit(MAX_GROUPS + 1).collect()
+        sizes = dict(rows.groupBy("group").count().limit(MAX_GROUPS + 1).collect())
         if len(sizes) > MAX_GROUPS:
             raise ValueError(f"An index has at most {MAX_GROUPS:,} groups.")
-        layout = F.broadcast(small_table(rows.sparkSession, sizes, "group int, n_parts int"))
+        groups_per_shelf, shelves = max(1, round(shard_rows * len(sizes) / max(sum(sizes.values()), 1))), Counter()
+        for group, size in sizes.items():
+            shelves[group // groups_per_shelf] += size
+        n_parts = [(shelf, max(1, round(size / shard_rows))) for shelf, size in shelves.items()]
+        layout = F.broadcast(small_table(rows.sparkSession, n_parts, "shelf int, n_parts int"))
 
         def make_shard(members: pa.Table) -> pa.Table:
             members = members.sort_by("vec_id")
-            shard = make(members["vec_id"].to_numpy(), matrix(members["vector"], dimensions))
-            return members.select(["group", "part"])[:1].append_column("shard", [[cloudpickle.dumps(shard)]])
+            ids, groups = members["vec_id"].to_numpy(), members["group"].to_numpy()
+            vectors = matrix(members["vector"], dimensions)
+            sections = {group: make(ids[groups == group], vectors[groups == group]) for group in np.unique(groups)}
+            return members.select(["shelf", "part"])[:1].append_column("shard", [[cloudpickle.dumps(sections)]])
 
-        dealt = rows.join(layout, "group").select("group", _part_of("vec_id").alias("part"), "vec_id", "vector")
-        shards = dealt.groupBy("group", "part").applyInArrow(make_shard, "group int, part int, shard binary")
-        return cls(materialize(shards), layout, dimensions)
+        shelved = rows.select("vec_id", "vector", "group", _shelf_of(F.col("group"), groups_per_shelf).alias("shelf"))
+        dealt = shelved.join(layout, "shelf").withColumn("part", _part_of("vec_id")).drop("n_parts")
+        shards = dealt.groupBy("shelf", "part").applyInArrow(make_shard, "shelf int, part int, shard binary")
+        return cls(materialize(shards), layout, dimensions, groups_per_shelf)
 
     def search(self, queries: DataFrame, k: int, block_queries: int = QUERIES_PER_BLOCK) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the best `k` rows in the `groups` that each query names."""
@@ -124,14 +144,20 @@ class ShardedIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
     def _probes(self, queries: DataFrame) -> DataFrame:
-        """A row for each query and each shard that it probes."""
-        groups = queries.select("query_id", "vector", "floor", F.posexplode("groups").alias("choice", "group"))
-        parts = groups.join(self.layout, "group").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-        return parts.withColumn("is_home", (F.col("choice") == 0) & (F.col("part") == _part_of("query_id")))
+        """A row for each query and each shard that it probes, with `groups` that include all it wants there."""
+        shelf_of, place = partial(_shelf_of, groups_per_shelf=self.groups_per_shelf), F.col("place")
+        ordered = queries.withColumns({"home": shelf_of(F.get("groups", 0)), "groups": F.sort_array("groups")})
+        named = ordered.select("*", F.posexplode("groups").alias("place", "group"))
+        opens_shelf = (place == 0) | (shelf_of(F.get("groups", place - 1)) < shelf_of(F.col("group")))
+        shelves = named.where(opens_shelf).withColumns(
+            {"shelf": shelf_of(F.col("group")), "groups": F.slice("groups", place + 1, self.groups_per_shelf)}
+        )
+        parts = shelves.join(self.layout, "shelf").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+        return parts.withColumn("is_home", (F.col("shelf") == F.col("home")) & (F.col("part") == _part_of("query_id")))
 
     def _scan(self, probes: DataFrame, k: int, block_queries: int) -> DataFrame:
         """The leaders of each probe. A shard's queries are dealt to blocks, each of which gets a copy of the shard."""
-        dimensions, tile = self.dimensions, ["group", "part", "block"]
+        dimensions, tile = self.dimensions, ["shelf", "part", "block"]
         score_type = probes.schema["vector"].dataType.elementType.simpleString()
 
         def scan_tile(queries: pa.Table, shards: pa.Table) -> pa.Table:
@@ -139,17 +165,21 @@ class ShardedIndex:
             floors = queries["floor"].fill_null(-math.inf).to_numpy().copy()
             leaders = Leaders(queries["query_id"].to_numpy(), matrix(queries["vector"], dimensions), floors, k)
             if len(queries):
-                pickle.loads(shards["shard"][0].as_py()).scan(leaders)
+                groups, offsets = flat_lists(queries["groups"].combine_chunks())
+                groups, askers = groups.to_numpy(), owners(offsets)
+                for group, section in pickle.loads(shards["shard"][0].as_py()).items():
+                    if group in groups:
+                        leaders.scan(section, askers[groups == group])
             return leaders.table()
 
-        # A row per group, so `MAX_GROUPS` bounds this too.
+        # A row per shelf, so `MAX_GROUPS` bounds this too.
         n_blocks = F.ceil(F.count("*") / F.max("n_parts") / block_queries).cast("int")
-        loads = F.broadcast(probes.groupBy("group").agg(n_blocks.alias("n_blocks")))
-        asking = probes.join(loads, "group").withColumn("block", F.pmod(F.hash("query_id"), "n_blocks"))
-        copies = self.shards.join(loads, "group").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+        loads = F.broadcast(probes.groupBy("shelf").agg(n_blocks.alias("n_blocks")))
+        asking = probes.join(loads, "shelf").withColumn("block", F.pmod(F.hash("query_id"), "n_blocks"))
+        copies = self.shards.join(loads, "shelf").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
         left, right = (
             side.repartition(fan_out_partitions(side.sparkSession), *tile).groupBy(*tile)
-            for side in (asking.select(*tile, "query_id", "vector", F.col("floor").cast("double")), copies)
+            for side in (asking.select(*tile, "query_id", "vector", "groups", F.col("floor").cast("double")), copies)
         )
         return left.cogroup(right).applyInArrow(scan_tile, f"query_id bigint, vec_id bigint, score {score_type}")
 
@@ -183,5 +213,9 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(np.abs(rough) < 2.0**63, scores, np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max)
 
 
+def _shelf_of(group: Column, groups_per_shelf: int) -> Column:
+    return F.floor(group / groups_per_shelf).cast("int")
+
+
 def _part_of(id_column: str) -> Column:
     return F.pmod(F.xxhash64(id_column), "n_parts").cast("int")

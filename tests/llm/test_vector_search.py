@@ -67,6 +67,20 @@ def test_many_shards_blocks_and_ties_keep_the_search_exact(spark, as_if_large):
     assert sorted(found.collect()) == brute_force(dict(enumerate(rows)), range(30), 7)
 
 
+def test_groups_that_share_a_shelf_are_searched_only_by_the_queries_that_name_them(spark):
+    rows = np.random.default_rng(4).integers(-9, 10, (400, 3))
+    vectors = quantize(vectors_of(spark, rows), 1)
+    index = ShardedIndex.build(vectors.selectExpr("*", "int(vec_id % 10) AS group"), 3, KdTree, shard_rows=160)
+    assert (index.groups_per_shelf, index.shards.count()) == (4, 3)
+
+    queries = vectors.where("vec_id < 4").selectExpr("*", "array(9, int(vec_id), 7, 4) AS groups")
+    expected = []
+    for query in range(4):
+        named = {vec_id: row for vec_id, row in enumerate(rows) if vec_id % 10 in (9, query, 7, 4)}
+        expected += brute_force(named, [query], 50)
+    assert sorted(index.search(queries, 50).collect()) == expected
+
+
 def test_a_tree_skips_most_leaves_in_few_dimensions_and_all_below_a_propagated_floor():
     rows = np.random.default_rng(1).normal(size=(8_000, 2))
     tree = KdTree(np.arange(len(rows)), rows, leaf_rows=16)
