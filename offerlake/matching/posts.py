@@ -19,8 +19,9 @@ from offerlake.workspace import materialize
 
 MAX_GAP_MICROS = 7 * SECONDS_PER_DAY * MICROS_PER_SECOND
 
-# Offers in more towns than this are not filed under every subset of them.
-MAX_SUBSET_TOWNS = 5
+# An offer in few towns is always filed under every subset of them, and one in very many never. In between it is if its
+# subsets are fewer than the pairs that it would form otherwise. The result is the same either way.
+FEW_TOWNS, MAX_SUBSET_TOWNS = 5, 12
 
 _JOB = ["employer_id", "title"]
 _POST = [*_JOB, "offer_id", "source", "created"]
@@ -35,8 +36,8 @@ _DIRECTION = f"CASE event WHEN {_WEEK_BEFORE} THEN -1 WHEN {_WEEK_AFTER} THEN 1
 def match_cross_source_offers(offers: DataFrame) -> DataFrame:
     """Link each paged offer to the alike range offer that is nearest in time, and count all alike range offers.
 
-    No pair of offers is ever formed. Both kinds are laid on shared timelines, where the range offers within a week
-    are the difference of two running counts, and the nearest is the one just before or just after.
+    Rather than being paired, both kinds are laid on shared timelines, where the range offers within a week are the
+    difference of two running counts, and the nearest is the one just before or just after.
     """
     posts = _with_telling_towns(_posts(offers).where(_COMPARABLE))
     is_range = F.col("event") == _RANGE_OFFER
@@ -90,17 +91,25 @@ def _with_telling_towns(posts: DataFrame) -> DataFrame:
     """Shorten the offers' `towns` without changing which offers of different feeds share one.
 
     A town in which only one feed has the job is dropped, and so are offers that are left without towns. Towns that
-    have the very same range offers become one, named by a 128-bit fingerprint of those.
+    have the very same range offers become one, named by a 128-bit fingerprint of those. An offer `is_wide` if it has
+    more subsets of towns than its share of the pairs of a paged offer and a range offer's set that they would make.
     """
-    place = [*_JOB, "town"]
-    visits = posts.selectExpr(*_POST, "explode(towns) AS town")
-    halves = (f"bit_xor(if(source = '{RANGE}', xxhash64({seed}, offer_id), 0))" for seed in (1, 2))
+    place, is_range = [*_JOB, "town"], F.col("source") == RANGE
+    visits = posts.selectExpr(*_POST, "xxhash64(towns) AS town_set", "explode(towns) AS town")
+    halves = (F.bit_xor(F.when(is_range, F.xxhash64(F.lit(seed), "offer_id"))) for seed in (1, 2))
     places = visits.groupBy(place).agg(
-        F.expr(f"concat_ws(' ', {', '.join(halves)}) AS fingerprint"),
-        F.expr(f"bool_or(source = '{RANGE}') AND bool_or(source = '{PAGED}') AS on_both"),
+        F.concat_ws(" ", *halves).alias("fingerprint"),
+        F.count_if(is_range).alias("n_range"),
+        F.count_if(F.col("source") == PAGED).alias("n_paged"),
+        F.approx_count_distinct(F.when(is_range, F.col("town_set")), rsd=0.2).alias("n_sets"),
+    )
+    shared = lookup_join(visits, materialize(places.where("n_range > 0 AND n_paged > 0")), place)
+    pairs = F.when(is_range, F.expr("n_paged / n_range")).otherwise(1) * F.col("n_sets")
+    told = shared.groupBy(_POST).agg(
+        F.sort_array(F.collect_set("fingerprint")).alias("towns"), F.sum(pairs).alias("n_pairs")
     )
-    shared = lookup_join(visits, materialize(places.where("on_both")), place)
-    return materialize(shared.groupBy(_POST).agg(F.sort_array(F.collect_set("fingerprint")).alias("towns")))
+    most_towns = F.expr(f"least(greatest(log2(n_pairs), {FEW_TOWNS}), {MAX_SUBSET_TOWNS})")
+    return materialize(told.select(*_POST, "towns", (F.size("towns") > most_towns).alias("is_wide")))
 
 
 def _timeline_events(posts: DataFrame) -> DataFrame:
@@ -110,7 +119,7 @@ def _timeline_events(posts: DataFrame) -> DataFrame:
     one event on it, and a paged offer three: itself and both ends of the fortnight around it.
     """
     sign = "if(subset_size & 1 = 1, 1, -1) AS sign"
-    by_subset = with_subsets(posts, "towns", MAX_SUBSET_TOWNS).selectExpr(*_POST, "subset", sign)
+    by_subset = with_subsets(posts.where("NOT is_wide"), "towns", MAX_SUBSET_TOWNS).selectExpr(*_POST, "subset", sign)
     events = F.when(F.col("source") == RANGE, F.lit([_RANGE_OFFER])).otherwise(
         F.lit([_WEEK_BEFORE, _PAGED_OFFER, _WEEK_AFTER])
     )
@@ -119,16 +128,16 @@ def _timeline_events(posts: DataFrame) -> DataFrame:
 
 
 def _by_whole_set(posts: DataFrame) -> DataFrame:
-    """Where either offer has too many towns for subsets, they meet on the timeline of the range offer's whole set."""
+    """Where either offer is too wide for subsets, they meet on the timeline of the range offer's whole set."""
     paged, ranged = (posts.where(F.col("source") == source) for source in (PAGED, RANGE))
     weeks_around = f"explode(array({_WEEK} - 1, {_WEEK}, {_WEEK} + 1)) AS week"
-    town_sets = ranged.selectExpr(*_JOB, "towns AS range_towns", weeks_around).distinct()
+    town_sets = ranged.selectExpr(*_JOB, "towns AS range_towns", "is_wide AS range_is_wide", weeks_around).distinct()
     visitors = join_wide(
         paged.selectExpr("*", f"{_WEEK} AS week", "explode(towns) AS town"),
         town_sets.withColumn("town", F.explode("range_towns")),
         [*_JOB, "town", "week"],
-        F.size("towns") > MAX_SUBSET_TOWNS,
-        F.size("range_towns") > MAX_SUBSET_TOWNS,
+        F.col("is_wide"),
+        F.col("range_is_wide"),
     ).where("town = array_min(array_intersect(towns, range_towns))")
     placed = visitors.select(*_POST, "range_towns").union(ranged.select(*_POST, "towns"))
     # A subset's key starts with a number, and so never equals the JSON array that stands for a whole set.

@@ -109,3 +109,16 @@ def test_many_different_wide_sets_are_not_joined_pair_by_pair(spark, tmp_path, n
     folder = write_tables(tmp_path, offers=offers, seekers=seekers, towns=TOWNS)
     joined = most_rows_joined(spark, lambda: assert_matches_sql(getattr(queries, name)(spark, folder), folder, name))
     assert joined < 150 * (len(offers) + len(seekers))
+
+
+def test_one_job_in_many_different_sets_of_towns_is_not_joined_pair_by_pair(spark, tmp_path):
+    dice, size, towns = random.Random(3), 1_500, [f"town{number}" for number in range(20)]
+    widths = [14, 13, 11, 10, *(dice.choice([2, 6, 6, 7]) for _ in range(size))]
+    offers = [
+        post(at, dice.uniform(0, 9), ("range", "paged")[at % 2], dice.sample(towns, width))
+        for at, width in enumerate(widths)
+    ]
+    folder = write_tables(tmp_path, offers=offers)
+    name, pairs_by_town = "match_cross_source_offers", (sum(widths) / 2) ** 2 / len(towns)
+    joined = most_rows_joined(spark, lambda: assert_matches_sql(getattr(queries, name)(spark, folder), folder, name))
+    assert joined < pairs_by_town / 20
