@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.matching import lifetimes, posts, recommend, search, similar
+from offerlake.matching import lifetimes, posts, recommend, search, similar, survival
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_current_offers, load_table, load_tables
 
@@ -26,6 +26,12 @@ def vacancy_lifetimes(spark: SparkSession, data_dir: str, cut_off: date = EXAMPL
     return lifetimes.vacancy_lifetimes(*load_tables(spark, data_dir, "offers", "closures"), cut_off)
 
 
+def closure_survival_curves(spark: SparkSession, data_dir: str, cut_off: date = EXAMPLE_CUT_OFF) -> DataFrame:
+    """The share of each sector's vacancies that is still open after each number of days online."""
+    offers, employers = load_current_offers(spark, data_dir), load_table(spark, data_dir, "employers")
+    return survival.survival_curves(vacancy_lifetimes(spark, data_dir, cut_off), offers, employers)
+
+
 def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five offers of other employers with nearly the same skills as each offer."""
     return similar.similar_offers(load_current_offers(spark, data_dir))

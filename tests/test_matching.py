@@ -53,6 +53,20 @@ def test_lifetimes_count_overlaps_once_and_gaps_not_at_all(run):
     ]
 
 
+def test_an_open_vacancy_is_at_risk_only_for_as_long_as_it_was_seen(run):
+    # The cut-off is day 63, so the second vacancy was seen open for two and a half days.
+    spans = {1: (0, 1.9), 2: (60.5, None), 3: (0, 2), 4: (10, 15), 5: (0, 5.5)}
+    offers = [post(at, start, title=f"job{at}") for at, (start, _) in spans.items()] + [post(6, 62, employer_id=None)]
+    closures = [{"closure_id": at, "offer_id": at, "closed_at": day(end)} for at, (_, end) in spans.items() if end]
+    employers = [{"employer_id": 1, "sector": "health"}]
+    assert run(queries.closure_survival_curves, offers=offers, closures=closures, employers=employers) == [
+        pytest.approx(("health", 1, 5, 1, 0, 0.8, 0.8 * math.sqrt(1 / 20))),
+        pytest.approx(("health", 2, 4, 1, 1, 0.6, 0.6 * math.sqrt(1 / 20 + 1 / 12))),
+        ("health", 5, 2, 2, 0, 0.0, 0.0),
+        ("unknown", 1, 1, 0, 1, 1.0, 0.0),
+    ]
+
+
 def test_similar_offers_leave_out_the_own_employer_and_weak_overlaps(run):
     skills = {1: "abcd", 2: "ABCD", 3: "abcde", 4: "abcx", 5: "ab", 6: ""}
     offers = [offer(at, skills=list(own), employer_id=1 if at < 3 else None) for at, own in skills.items()]
