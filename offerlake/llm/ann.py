@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, by an adaptive scan of dimensions within inverted lists.
 
 After a random rotation, the squared distance over the first dimensions is a fair sample of the whole (Gao and Long,
-"High-Dimensional Approximate Nearest Neighbor Search", 2023). A list stores its rotated vectors in blocks of columns.
+"High-Dimensional Approximate Nearest Neighbor Search", 2023). A list's rotated vectors are scanned in blocks of columns.
 A row can beat a query's k-th score only within a known distance, and after each block a hypothesis test abandons the
 rows whose partial distance makes that implausible. Those that last are scored exactly, on the original vectors.
 
@@ -12,6 +12,7 @@ indexed.
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -96,44 +97,54 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return pairs.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1D)")).first()[0]
 
 
+class _Blocks(NamedTuple):
+    """Rotated vectors as a matrix for each block of `columns`, and each vector's sum of `squares` in each block."""
+
+    columns: list[np.ndarray]
+    squares: np.ndarray
+
+
 class ColumnBlocks:
-    """A shard of one list: its rows, and their rotated vectors cut into blocks of `BLOCK_DIMENSIONS` columns."""
+    """Some rows of one list, which are scanned as rotated vectors in blocks of `BLOCK_DIMENSIONS` columns.
+
+    They are copied to every block of queries, so only the original vectors are held, in 32 bits if that loses nothing.
+    Rotating them on arrival costs as much as scanning them for one query per dimension.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, deviations: float):
-        self._ids, self._vectors = ids, vectors
+        self._ids, self._vectors = ids, _narrowed(vectors)
         # Dividing by the largest component keeps squares within the range of 32-bit floats.
         self._scale, self._rotation = np.abs(vectors).max(), rotation
-        self._blocks, self._squares = self._in_blocks(vectors / self._scale)
-        self._length = math.sqrt(self._squares.sum(axis=0).mean())
+        self._cuts = range(BLOCK_DIMENSIONS, len(rotation), BLOCK_DIMENSIONS)
         # The share of a squared distance that falls in the first dimensions follows a beta distribution.
-        seen = np.cumsum([block.shape[1] for block in self._blocks]) / len(rotation)
+        seen = np.array([*self._cuts, len(rotation)]) / len(rotation)
         spread = np.sqrt(2 * seen * (1 - seen) / (len(rotation) + 2))
         self._plausible_shares = np.minimum(seen + deviations * spread, 1).tolist()
 
     def scan(self, leaders: Leaders) -> None:
         """Offer `leaders` the rows that pass every test, in growing steps so that early finds tighten later tests."""
+        listed = self._in_blocks(self._vectors / self._scale)
         # A query's length does not change its order of rows, and distances tell most at the rows' own length.
-        lengths = _lengths(leaders.queries) / self._length
-        blocks, squares = self._in_blocks(leaders.queries / lengths)
-        query_squares, row_squares = (part.sum(axis=0) * (1 + _ROUNDING) for part in (squares, self._squares))
+        lengths = _lengths(leaders.queries) / math.sqrt(listed.squares.sum(axis=0).mean())
+        queries = self._in_blocks(leaders.queries / lengths)
+        query_squares, row_squares = (side.squares.sum(axis=0) * (1 + _ROUNDING) for side in (queries, listed))
         first, step = 0, 64
         while first < len(self._ids):
             rows = slice(first, first + step)
             floors = (leaders.floors / lengths[:, 0] / self._scale).astype(np.float32)
             reach = (query_squares - 2 * floors)[:, None] + row_squares[rows]
-            askers, survivors = self._survivors(blocks, squares, rows, reach)
+            askers, survivors = self._survivors(queries, listed, rows, reach)
             leaders.offer(askers, first + survivors, self._ids, self._vectors)
             first, step = first + step, min(2 * step, _ROWS_AT_ONCE)
 
-    def _in_blocks(self, vectors: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def _in_blocks(self, vectors: np.ndarray) -> _Blocks:
         rotated = (vectors @ self._rotation).astype(np.float32)
-        cuts = range(BLOCK_DIMENSIONS, len(self._rotation), BLOCK_DIMENSIONS)
-        blocks = [np.ascontiguousarray(block) for block in np.hsplit(rotated, cuts)]
-        return blocks, np.array([np.square(block).sum(axis=1) for block in blocks])
+        blocks = [np.ascontiguousarray(block) for block in np.hsplit(rotated, self._cuts)]
+        return _Blocks(blocks, np.array([np.square(block).sum(axis=1) for block in blocks]))
 
-    def _survivors(self, queries: list, squares: np.ndarray, rows: slice, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _survivors(self, queries: _Blocks, listed: _Blocks, rows: slice, reach: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs of a query and one of `rows` whose squared distance is plausibly within their `reach`."""
-        steps = zip(queries, squares, self._blocks, self._squares, self._plausible_shares)
+        steps = zip(*queries, *listed, self._plausible_shares)
         distances, alive = np.zeros_like(reach), np.ones(reach.shape, bool)
         for query_block, query_squares, block, row_squares, share in steps:
             distances += query_squares[:, None] + row_squares[rows] - 2 * query_block @ block[rows].T
@@ -154,6 +165,12 @@ def _nonzero(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "vector").where(F.exists("vector", lambda component: component != 0))
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    return narrow if np.array_equal(narrow, vectors) else vectors
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     """The length of each row as a column, without overflow, and never quite 0."""
     return np.maximum(np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0), np.finfo(float).tiny)
