@@ -192,7 +192,9 @@ def finite_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
     doubles = rows.select(F.col("vec_id").cast("bigint"), F.col(vector).cast("array<double>").alias("vector"))
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     usable = doubles.where(F.col("vec_id").isNotNull() & is_finite)
-    return earliest_per_key(usable, ["vec_id"], ["vector"])
+    # Counting the ids is far cheaper than shuffling the vectors, which only a repeated id calls for.
+    ids_are_unique = doubles.groupBy("vec_id").count().where("vec_id IS NOT NULL AND count > 1").isEmpty()
+    return usable if ids_are_unique else earliest_per_key(usable, ["vec_id"], ["vector"])
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
