@@ -10,6 +10,7 @@ Every attempt of a task writes files of its own, and the manifest, which Spark c
 attempts that succeeded. A lost executor thus leaves at most files that no reader opens.
 """
 
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offerlake.llm.arrays import binary_from, flat_lists, lists_from, offsets_of, split_words
+from offerlake.llm.arrays import binary_from, flat_bytes, flat_lists, lists_from, offsets_of, split_words
 from offerlake.llm.piece_cache import PieceCache
 from offerlake.llm.simple8b import PackedIds, read_numbers, write_numbers
 from offerlake.llm.tasks import Shared, text_batches, whole_text
@@ -37,12 +38,19 @@ IDS_PER_SHARD = 64 * 1024 * 1024
 
 _SHARDS = "task int, number int, file string, n_frames int, n_docs bigint, n_tokens bigint"
 
+# The kind of every byte. Apostrophes and bars have none, as they join letters in contractions and special tokens.
+_LETTER, _DIGIT, _MARK = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(string.digits.encode())] = _DIGIT
+_KINDS[[ord(mark) for mark in string.punctuation if mark not in "'|"]] = _MARK
+
 
 class LibraryEncoder:
     """Encodes texts with the `tokenizers` library, without special tokens, truncation or padding.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded once per worker, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space, and encodes runs of letters, single digits and runs of marks
+    each by themselves. Each distinct piece is then encoded once per worker, which gives the same ids many times faster.
     """
 
     def __init__(self, tokenizer_path: str, by_word: bool = False):
@@ -55,7 +63,7 @@ class LibraryEncoder:
         """The ids of each text."""
         if self._cache is None:
             return lists_from(*self._encode_each(texts))
-        return self._cache.encode(*split_words(texts), self._encode_each)
+        return self._cache.encode(*_pieces(texts), self._encode_each)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
@@ -131,6 +139,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def _pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts, cut wherever ASCII letters, single digits and marks meet, and each text's offsets."""
+    words, offsets = split_words(texts)
+    data, word_starts = flat_bytes(words)
+    kinds = _KINDS[data]
+    before, after = kinds[:-1], kinds[1:]
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = (before > 0) & (after > 0) & ((before != after) | (after == _DIGIT))
+    is_start[word_starts] = True
+    starts = np.flatnonzero(is_start)
+    return binary_from(data, starts), np.searchsorted(starts, word_starts[offsets])
+
+
 def _frame(batch: pa.RecordBatch, encoder: LibraryEncoder, end_id: int) -> Frame:
     ids, offsets = flat_lists(encoder.encode(batch["text"]))
     ended = np.insert(ids.to_numpy(), offsets[1:], end_id)

@@ -1,6 +1,8 @@
 """Simple-8b coding, and tokenised corpora written and read back."""
 
 import io
+import random
+import string
 import struct
 import zlib
 from pathlib import Path
@@ -78,6 +80,14 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
     assert BY_WORD.encode(pa.array(texts)).to_pylist() == BY_TEXT.encode(pa.array(texts)).to_pylist()
 
 
+def test_cutting_words_at_marks_and_digits_changes_no_id():
+    dice = random.Random(0)
+    parts = [*string.punctuation, *"''||aeSst007 \x01", "ll", "re", "the", "<|endoftext|>", "<|startoftext|>", "é", "Σ"]
+    parts += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING LONG SOLIDUS OVERLAY}", "\N{SUPERSCRIPT TWO}", "İ"]
+    texts = pa.array(["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(5_000)])
+    assert BY_WORD.encode(texts).to_pylist() == BY_TEXT.encode(texts).to_pylist()
+
+
 def test_the_job_places_every_document_in_order(spark, any_corpus):
     library, expected, start = Tokenizer.from_file(WORDS), [], 0
     for row in sorted(read_rows(any_corpus, "documents"), key=lambda row: row["doc_id"]):
