@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offerlake.llm.arrays import flat_code_points, owners, slices, split_words
+from offerlake.llm.arrays import flat_code_points, offsets_of, owners, ranges, slices, split_words
 
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
@@ -22,6 +22,7 @@ NEUTRAL_WORDS = 20
 
 # The odd 64-bit multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BUCKET_MASK = 2**BUCKET_BITS - 1
 _TRAINING_SLICE_BYTES = 256 * 1024
 
 
@@ -127,15 +128,20 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield word_numbers[inside], (hashes[inside] >> (64 - BUCKET_BITS)).view(np.int64)
 
 
-def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slice by slice: a text's number, a bucket that occurs in it, and how often per word."""
+def _occurrences(texts: pa.Array, is_wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Slice by slice: a text's number, a wanted bucket that occurs in it, and how often per word."""
     for part in slices(pc.binary_length(texts).to_numpy(), _TRAINING_SLICE_BYTES):
         words, offsets = _words(texts[part])
-        rows = owners(offsets) << BUCKET_BITS
-        keys = np.concatenate([rows[word_numbers] | buckets for word_numbers, buckets in _ngrams(words)])
+        # Each distinct word is hashed once, and its occurrences then fetch their buckets.
+        coded = words.dictionary_encode()
+        held = np.concatenate([numbers << BUCKET_BITS | buckets for numbers, buckets in _ngrams(coded.dictionary)])
+        held = np.sort(held if is_wanted is None else held[is_wanted[held & _BUCKET_MASK]])
+        sizes, numbers = np.bincount(held >> BUCKET_BITS, minlength=len(coded.dictionary)), coded.indices.to_numpy()
+        keys = (held & _BUCKET_MASK)[ranges(offsets_of(sizes)[numbers], sizes[numbers])]
+        keys |= np.repeat(owners(offsets) << BUCKET_BITS, sizes[numbers])
         keys, counts = np.unique(keys, return_counts=True)
-        rows, buckets = np.divmod(keys, 2**BUCKET_BITS)
-        yield part.start + rows, buckets, counts / (np.diff(offsets) + NEUTRAL_WORDS)[rows]
+        rows = keys >> BUCKET_BITS
+        yield part.start + rows, keys & _BUCKET_MASK, counts / (np.diff(offsets) + NEUTRAL_WORDS)[rows]
 
 
 def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
@@ -154,12 +160,10 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) ->
     return buckets[favour >= training.min_ratio], np.log(favour[favour >= training.min_ratio])
 
 
-def _bags(texts: pa.Array, buckets: np.ndarray) -> list[np.ndarray]:
-    """The sparse matrix of texts by `buckets`, as rows, columns and values."""
-    column_of = np.full(2**BUCKET_BITS, -1, np.int32)
-    column_of[buckets] = np.arange(len(buckets))
-    parts = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    for rows, met, shares in _occurrences(texts):
-        kept = np.flatnonzero(column_of[met] >= 0)
-        parts.append((rows[kept], column_of[met[kept]], shares[kept]))
-    return [np.concatenate(arrays) for arrays in zip(*parts)]
+def _bags(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse matrix of texts by the sorted `buckets`, as rows, columns and values."""
+    is_wanted = np.zeros(2**BUCKET_BITS, bool)
+    is_wanted[buckets] = True
+    nothing = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    rows, met, shares = map(np.concatenate, zip(nothing, *_occurrences(texts, is_wanted)))
+    return rows, np.searchsorted(buckets, met), shares
