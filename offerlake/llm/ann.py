@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, by an adaptive scan of dimensions within inverted lists.
 
 After a random rotation, the squared distance over the first dimensions is a fair sample of the whole (Gao and Long,
-"High-Dimensional Approximate Nearest Neighbor Search", 2023). A list's rotated vectors are scanned in blocks of columns.
+"High-Dimensional Approximate Nearest Neighbor Search", 2023). A list's rotated vectors are scanned in column blocks.
 A row can beat a query's k-th score only within a known distance, and after each block a hypothesis test abandons the
 rows whose partial distance makes that implausible. Those that last are scored exactly, on the original vectors.
 

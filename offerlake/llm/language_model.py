@@ -124,7 +124,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     keyed = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     parts = keyed.withColumn("text_hash", F.xxhash64("text")).mapInArrow(score, _PARTS)
-    # The tokens left to look up are the rare ones, so none can crowd this join.
+    # The tokens left are long or were rare in training. Should one crowd this join, adaptive execution splits it.
     counted = parts.join(model.counts, "token", "left")
     totals = counted.groupBy("doc_id", "text_hash").agg(
         F.count("sums").cast("int").alias("copies"),
