@@ -7,15 +7,13 @@ they would be asked for, also where the profile is thin, and offers are ranked b
 The model is a distributed table with the chance that an offer asks for a skill, given each other skill or word of it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import office_towns
-from offerlake.matching.overlaps import MAX_SUBSET_SKILLS, best_offers, best_wide_overlaps
-from offerlake.matching.recommend import subset_leaders
+from offerlake.models.taste_search import best_by_taste
 from offerlake.models.training import ALWAYS, report_scores, skill_tokens, word_tokens
-from offerlake.operators.skew import lookup_join, salted_join
-from offerlake.operators.subsets import with_subsets
+from offerlake.operators.skew import salted_join
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import spread
@@ -26,15 +24,9 @@ NAME = "recommender"
 # A clue's chances are shrunk as if this many more offers had had it and asked for nothing.
 SHRINKAGE = 5
 
-# A taste holds every skill that the seeker lists, and every other that is this close to being their likeliest.
-NEARLY_AS_LIKELY = 0.9
-
 # An offer in the seeker's own town scores this many times as high as the same offer elsewhere.
 HOME_BOOST = 1.5
 
-# Every offer is also filed under this town, which every seeker looks in.
-_ANYWHERE = "*"
-
 
 def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake, top: int = 10) -> DataFrame:
     """Train and save the model, report how well it recovers hidden skills, and return every seeker's `top` offers."""
@@ -66,34 +58,14 @@ def train_associations(posts: DataFrame) -> DataFrame:
 def infer_tastes(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """Each seeker's sorted `skills` with their `weights`: 1 for those they list, and its chance for any other."""
     listed = profiles.select("seeker_id", "town_code", F.explode("skills").alias("skill"), F.lit(1.0).alias("weight"))
-    likeliest = F.max("weight").over(Window.partitionBy("seeker_id"))
-    inferred = _unlisted_skills(profiles, model).withColumn("likeliest", likeliest)
-    likely = inferred.where(F.col("weight") >= NEARLY_AS_LIKELY * F.col("likeliest")).drop("likeliest")
-    tastes = listed.unionByName(likely).groupBy("seeker_id", "town_code")
+    tastes = listed.unionByName(_unlisted_skills(profiles, model)).groupBy("seeker_id", "town_code")
     tastes = tastes.agg(F.sort_array(F.collect_list(F.struct("skill", "weight"))).alias("taste"))
     return materialize(tastes.selectExpr("seeker_id", "town_code", "taste.skill AS skills", "taste.weight AS weights"))
 
 
 def rank_offers(tastes: DataFrame, posts: DataFrame, top: int) -> DataFrame:
     """Each seeker's exact `top` offers by the weights of their skills, over the root of how many they ask for."""
-    posts = posts.withColumn("towns", F.array_append("towns", _ANYWHERE))
-    places = f"stack(2, town_code, {HOME_BOOST}D, '{_ANYWHERE}', 1D) AS (town, scale)"
-    weight = " + ".join(f"if(mask & {1 << at} = 0, 0, get(weights, {at}))" for at in range(MAX_SUBSET_SKILLS))
-    filed = with_subsets(spread(tastes), "skills", MAX_SUBSET_SKILLS)
-    wanted = materialize(filed.selectExpr("seeker_id", "subset", f"{weight} AS weight", places))
-    keys = materialize(wanted.select("subset", "town").distinct())
-    leaders = subset_leaders(posts, keys, top).join(keys, ["subset", "town"], "left_semi")
-    met = lookup_join(wanted, materialize(leaders), ["subset", "town"])
-    score = _score(F.col("weight"), F.col("n_skills"), F.col("scale")).alias("score")
-    candidates = met.select("seeker_id", "offer_id", "created_at", score)
-    if not tastes.select("skills").union(posts.select("skills")).where(F.size("skills") > MAX_SUBSET_SKILLS).isEmpty():
-        looking = tastes.selectExpr("seeker_id", "map_from_arrays(skills, weights) AS weights", places)
-        candidates = candidates.unionByName(best_wide_overlaps(looking, posts, _score, top))
-    return best_offers(candidates, top).select("seeker_id", "rank_no", "offer_id", "score")
-
-
-def _score(weight: Column, n_skills: Column, boost: Column) -> Column:
-    return F.round(boost * weight / F.sqrt(n_skills), 9)
+    return best_by_taste(tastes, posts, HOME_BOOST, top).select("seeker_id", "rank_no", "offer_id", "score")
 
 
 def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, guesses: int = 5) -> None:

@@ -1,6 +1,7 @@
 """The models' quality on held-out data, what they save, and their behaviour with little to learn from."""
 
 import math
+import random
 import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -8,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from offerlake.functions.offers import office_towns
-from offerlake.models import queries, recommender
+from offerlake.models import queries, recommender, taste_search
 from offerlake.models.training import load_model, scores_table, skill_tokens, text_tokens
 from offerlake.sources.tables import load_current_offers, small_table
 from offerlake.sql import statement
@@ -154,3 +155,39 @@ def test_the_ranking_by_taste_equals_scoring_every_offer(spark, awkward_dir):
     schema = "seeker_id bigint, town_code string, skills array<string>, weights array<double>"
     ranked = recommender.rank_offers(small_table(spark, tastes, schema), posts, 10)
     assert [(row.seeker_id, row.offer_id) for row in sorted(ranked.collect())] == expected
+
+
+def test_an_offer_that_shares_only_a_less_likely_skill_is_ranked_by_its_weight(spark, tmp_path):
+    skills = [["own", "likely"]] * 4 + [["own", "unlikely"], ["unlikely"]]
+    offers = [offer(at, skills=asked) for at, asked in enumerate(skills)]
+    folder = write_tables(tmp_path, offers=offers, seekers=[{"seeker_id": 1, "skills": ["own"]}])
+    scores = {row.offer_id: row.score for row in queries.learn_seeker_recommender(spark, folder).collect()}
+    unlikely = (1 / (5 + recommender.SHRINKAGE) + 2 / (6 + recommender.SHRINKAGE)) / 2
+    assert [scores.get(4), scores.get(5)] == pytest.approx([(1 + unlikely) / math.sqrt(2), unlikely])
+
+
+def test_tastes_for_every_skill_rank_exactly_across_blocks_and_shards(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(taste_search, "SKILLS_PER_PART", 2_000)
+    dice, skills = random.Random(3), [f"s{number}" for number in range(40)]
+    times = [None, datetime(2024, 1, 1), datetime(2024, 1, 2)]
+    posts = [
+        (at, dice.choice(times), dice.sample("abc", at % 3), dice.sample(skills, dice.choice([0, 1, 1, 2, 3, 5, 20])))
+        for at in range(600)
+    ]
+    posts += [(at, dice.choice(times), ["a"], skills[:3]) for at in range(600, 630)]
+    draws = [lambda: 0.5, lambda: dice.choice([1.0, *[0.01] * 9]), lambda: 0.001 + dice.random() ** 20]
+    tastes = [(at, dice.choice([*"abz", None]), skills, [draws[at % 3]() for _ in skills]) for at in range(30)]
+    expected = []
+    for seeker_id, town, _, weights in tastes:
+        weight, scored = dict(zip(skills, weights)), []
+        for offer_id, created_at, towns, asked in posts:
+            if asked:
+                score = (recommender.HOME_BOOST if town in towns else 1) * sum(map(weight.get, asked))
+                scored.append((round(score / math.sqrt(len(asked)), 9), created_at or datetime.min, -offer_id))
+        expected += [(seeker_id, -entry[2], pytest.approx(entry[0])) for entry in sorted(scored, reverse=True)[:10]]
+    ranked = recommender.rank_offers(
+        small_table(spark, tastes, "seeker_id bigint, town_code string, skills array<string>, weights array<double>"),
+        small_table(spark, posts, "offer_id long, created_at timestamp_ntz, towns array<string>, skills array<string>"),
+        10,
+    )
+    assert [(row.seeker_id, row.offer_id, row.score) for row in sorted(ranked.collect())] == expected
