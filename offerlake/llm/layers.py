@@ -23,8 +23,7 @@ import zstandard
 
 Span = tuple[int, int]
 
-# The shortest decoded text that is worth a look, and the base64 characters that it takes.
-MIN_READABLE = 14
+# The base64 characters that the shortest secret, of 14 characters, takes.
 _MIN_BASE64 = 19
 
 _URL_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
@@ -37,7 +36,6 @@ _LOOK_ALIKE = re.compile(r"[\xa0\u3000\uff01-\uff5e\xad\u200b-\u200d\u2060\ufeff
 # A run goes on after a line break if the line was full, as in mail and key files.
 _BASE64_RUN = re.compile(rf"[\w+/-]{{{_MIN_BASE64},}}(?:(?<=[\w+/-]{{60}})\r?\n[\w+/-]+)*", re.ASCII)
 _LINE_BREAK = re.compile(r"\r?\n")
-_READABLE = re.compile(rf"[\t\n\r -~]{{{MIN_READABLE}}}")
 _URL_SAFE_ALPHABET = str.maketrans("-_", "+/")
 
 # How gzip, zlib, bzip2, xz and Zstandard streams begin.
@@ -141,8 +139,8 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         for skipped in range(4):
             usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
             text = binascii.a2b_base64(digits[skipped:usable] + "==").decode("latin-1")
-            if _READABLE.search(text) or _COMPRESSED.search(text):
-                yield Layer(text, "base64", layer, _base64_spans(match.start(), skipped, to_run))
+            # Bytes that look like noise may still spell a secret once their own layers are undone.
+            yield Layer(text, "base64", layer, _base64_spans(match.start(), skipped, to_run))
 
 
 def _base64_spans(run_start: int, skipped: int, to_run: Callable[[int, int], Span]) -> Callable[[int, int], Span]:

@@ -89,6 +89,25 @@ def test_a_span_covers_only_the_characters_that_spell_the_secret():
     assert (quoted[: finding.start], quoted[finding.end :]) == (quote("a &amp; b "), quote(" c"))
 
 
+# Made up for the test: credentials that are disguised so that they have no long run of printable ASCII.
+@pytest.mark.parametrize(
+    "disguised",
+    [
+        "pass\N{ZERO WIDTH SPACE}word=hunter22",
+        "\N{SOFT HYPHEN}".join(SECRET),
+        "token\N{NO-BREAK SPACE}=\N{IDEOGRAPHIC SPACE}made-up-1",
+        "".join(chr(ord(character) + 0xFEE0) for character in SECRET),
+    ],
+)
+@pytest.mark.parametrize("depth", [1, 2])
+def test_look_alikes_inside_base64_are_unwrapped(disguised, depth):
+    blob = disguised
+    for _ in range(depth):
+        blob = base64.b64encode(blob.encode()).decode().rstrip("=")
+    expected = ("assign", 2, 2 + len(blob), ["base64"] * depth + ["unicode"] * 2)
+    assert find_secrets(f"x {blob} y") == [expected]
+
+
 def test_a_compression_bomb_is_reported_rather_than_unpacked():
     bomb = base64.b64encode(gzip.compress(b" " * 20_000_000)).decode()
     [finding] = find_secrets(f"x {bomb} y", max_decoded=0)
