@@ -1,9 +1,10 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
 Tokens are the words of a text, with A to Z in lower case, and then one end token. Every token keeps its exact count
-in a distributed table. The log-bilinear model predicts *units*: each of the most frequent tokens is one, and the others
-share one for each class of spelling. Within its unit a token is as likely as its count plus one, and each class keeps
-one such share for words that were never seen. The probabilities of all tokens thus sum to 1 in every context.
+in a distributed table. The log-bilinear model predicts *units*: each token seen often enough to fit a vector is one,
+however many those are, and the others share one for each class of spelling. Within its unit a token is as likely as its
+count plus one, and each class keeps one such share for words that were never seen. The probabilities of all tokens thus
+sum to 1 in every context.
 
 Training passes once over all training text, in a few rounds. In each, every task improves its own copy of the model,
 and Spark averages the copies.
@@ -11,8 +12,8 @@ and Spark averages the copies.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from offerlake.llm.arrays import flat_bytes, flat_lists, owners
 from offerlake.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer, Normaliser
 from offerlake.llm.tasks import Shared, text_batches, whole_text
-from offerlake.session import ship_package
+from offerlake.session import cores, ship_package
 from offerlake.workspace import materialize
 
 # No word is empty, so the empty string stands for the end of a text.
@@ -37,6 +38,9 @@ _ROUND_EDGES = (0, 8, 24, 64)
 # Only tokens up to this length are sent to every executor, which bounds their bytes.
 _MAX_LOCAL_TOKEN_BYTES = 64
 
+# The copies of the model are averaged in blocks of this many rows.
+_BLOCK_ROWS = 4_096
+
 _PARTS = (
     "doc_id bigint, text_hash bigint, token string, occurrences bigint,"
     " sums struct<n_tokens: bigint, local_known: bigint, local_logs: double, lift: double>"
@@ -48,13 +52,18 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Shape:
-    """`own_units` tokens have their own vector. The counts of `local_counts` at most are looked up without a join."""
+    """Every token seen `min_count` times has its own vector, and so do the `own_units` commonest, however rare.
+
+    By default that is one sighting for each number to be learnt for the token. The counts of `local_counts` tokens at
+    most are looked up without a join.
+    """
 
     own_units: int = 1_024
     spelling_classes: int = 1_024
     dimensions: int = 15
     local_counts: int = 2**18
     seed: int = 0
+    min_count: int = 16
 
 
 @dataclass(frozen=True)
@@ -100,10 +109,9 @@ def train_language_model(docs: DataFrame, shape: Shape = Shape()) -> LanguageMod
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
 
     n_tokens, n_distinct, local = _summary(counts, shape.local_counts)
-    words = local["token"].filter(pc.not_equal(local["token"], END))
-    units = Units(pa.concat_arrays([pa.array([END]), words[: shape.own_units - 1]]), shape.spelling_classes)
+    units, families = _units(counts, local, shape)
 
-    network = LogBilinear.untrained(_unit_prior(counts, units), shape.dimensions, shape.seed)
+    network = LogBilinear.untrained(_unit_prior(counts, units), shape.dimensions, shape.seed, families)
     share = F.pmod(F.xxhash64("text"), F.lit(_ROUND_EDGES[-1]))
     for low, high in pairwise(_ROUND_EDGES):
         network = _train_round(texts.where(share.between(low, high - 1)), units, network, (shape.seed, low))
@@ -173,12 +181,25 @@ def _summary(counts: DataFrame, capacity: int) -> tuple[int, int, pa.RecordBatch
     return int(tokens.sum()), int(distinct.sum()), pa.record_batch(local)
 
 
+def _units(counts: DataFrame, local: pa.RecordBatch, shape: Shape) -> tuple[Units, np.ndarray]:
+    """The units and the family of each: the commonest tokens stand alone, and the others go by class of spelling."""
+    words = local["token"].filter(pc.not_equal(local["token"], END))
+    families = Units(pa.concat_arrays([pa.array([END]), words[: shape.own_units - 1]]), shape.spelling_classes)
+    recurring = counts.where(F.col("count") >= shape.min_count).toArrow()
+    recurring = recurring.sort_by([("count", "descending"), ("token", "ascending")])["token"].cast(pa.string())
+    further = recurring.filter(pc.invert(pc.is_in(recurring, families.frequent)))
+    units = Units(pa.concat_arrays([families.frequent, *further.chunks]), shape.spelling_classes)
+    return units, np.append(families.of(units.frequent), np.arange(len(families.frequent), len(families)))
+
+
 def _unit_prior(counts: DataFrame, units: Units) -> np.ndarray:
     """Each unit's share of all counts plus one, with one more in each class of spelling for the unseen."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masses = np.zeros(len(units))
-        for batch in batches:
+        # Each lookup hashes all frequent tokens anew, so it serves many batches at once.
+        while some := list(islice(batches, 16)):
+            batch = pa.concat_batches(some)
             masses += np.bincount(units.of(batch["token"]), batch["count"].to_numpy() + 1, len(units))
         yield pa.record_batch({"cell": np.arange(len(units)), "value": masses})
 
@@ -190,22 +211,36 @@ def _unit_prior(counts: DataFrame, units: Units) -> np.ndarray:
 
 def _train_round(texts: DataFrame, units: Units, network: LogBilinear, seed: tuple[int, ...]) -> LogBilinear:
     """Let every task learn from its texts, and average the results by their numbers of tokens."""
-    shared = Shared(texts.sparkSession, network)
+    shared = Shared(texts.sparkSession, (units, network))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, n_tokens = NoiseContrastiveTrainer(shared.value, (*seed, TaskContext.get().partitionId())), 0
+        known, start = shared.value
+        trainer, n_tokens = NoiseContrastiveTrainer(start, (*seed, TaskContext.get().partitionId())), 0
         for batch in text_batches(batches):
             tokens, _ = _tokens(batch["text"])
-            trainer.learn(_trigrams(units.of(tokens)))
+            trainer.learn(_trigrams(known.of(tokens)))
             n_tokens += len(tokens)
         if n_tokens:
-            weighted = n_tokens * np.append(trainer.model.table.astype(float), 1)
-            yield pa.record_batch({"cell": np.arange(len(weighted)), "value": weighted})
-
-    sums = _summed(texts.mapInArrow(learn, "cell bigint, value double"), network.table.size + 1)
-    if not sums[-1]:
+            learnt = trainer.model.table
+            for first in range(0, len(learnt), _BLOCK_ROWS):
+                cells = learnt[first : first + _BLOCK_ROWS].tobytes()
+                yield pa.record_batch({"first": [first], "cells": [cells], "n_tokens": [n_tokens]})
+
+    # A copy grows with the vocabulary, so there is one for each core rather than for each piece of the input.
+    copies = texts.coalesce(cores(texts.sparkSession)).mapInArrow(learn, "first bigint, cells binary, n_tokens bigint")
+    blocks = copies.groupBy("first").applyInArrow(_averaged, "first bigint, cells binary").toArrow()
+    if not len(blocks):
         return network
-    return LogBilinear((sums[:-1] / sums[-1]).astype(np.float32).reshape(network.table.shape), network.prior)
+    table = np.zeros(network.table.shape, np.float32)
+    for first, cells in zip(blocks["first"].to_pylist(), blocks["cells"]):
+        table[first : first + _BLOCK_ROWS] = np.frombuffer(cells.as_py(), np.float32).reshape(-1, table.shape[1])
+    return replace(network, table=table)
+
+
+def _averaged(copies: pa.Table) -> pa.Table:
+    weights = copies["n_tokens"].to_numpy() / pc.sum(copies["n_tokens"]).as_py()
+    mean = sum(weight * np.frombuffer(cells.as_py(), np.float32) for weight, cells in zip(weights, copies["cells"]))
+    return pa.table({"first": copies["first"][:1], "cells": [mean.astype(np.float32).tobytes()]})
 
 
 def _summed(cells: DataFrame, size: int) -> np.ndarray:

@@ -7,10 +7,15 @@ r and a bias b for each unit, and a matrix C for each context position,
 
 where u is the nearer unit and the prior is the unigram distribution. The prior is also the noise, so it cancels in
 training, which treats Z as 1. Scoring computes Z exactly.
+
+So that this stays affordable, n units are dealt into about sqrt(n) groups, which have vectors too. The formula then
+chooses twice: a group among all groups, and the unit within that group. Units of one family also learn a common part
+of their vectors, which helps the rare ones. For both, see Botha and Blunsom, "Compositional Morphology for Word
+Representations and Language Modelling", 2014.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,18 +25,33 @@ _STEPS_PER_PASS = 256
 _LEARNING_RATE = 0.15
 _INITIAL_SQUARES = 4.0
 
+# Up to this many units are a single group.
+_UNGROUPED_UNITS = 256
+
+# Contexts are normalised this many at a time, so that their scores stay in the processor's cache.
+_CONTEXTS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """All parameters as one `table`, so that copies can be averaged: a row per unit, then the rows of C1 and C2."""
+    """All parameters as one `table`, so that copies can be averaged: a row per unit and per group, then C1 and C2.
+
+    `groups` and `families` have each unit's number among those.
+    """
 
     table: np.ndarray
     prior: np.ndarray
+    groups: np.ndarray
+    families: np.ndarray
 
     @classmethod
-    def untrained(cls, prior: np.ndarray, dimensions: int, seed: int) -> "LogBilinear":
+    def untrained(
+        cls, prior: np.ndarray, dimensions: int, seed: int, families: np.ndarray | None = None
+    ) -> "LogBilinear":
         """A model close to its prior, in which a unit slightly predicts those that resemble it."""
-        model = cls(np.zeros((len(prior) + 2 * dimensions, dimensions + 1), np.float32), prior)
+        groups = _groups(prior)
+        table = np.zeros((len(prior) + groups.max() + 1 + 2 * dimensions, dimensions + 1), np.float32)
+        model = cls(table, prior, groups, np.arange(len(prior)) if families is None else families)
         vectors, _, positions = model.parts()
         vectors[:] = np.random.default_rng(seed).normal(0, 0.03, vectors.shape)
         positions[:] = np.tile(np.eye(dimensions), (2, 1))
@@ -39,8 +59,8 @@ class LogBilinear:
 
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the vectors, the biases, and C1 above C2."""
-        n_units = len(self.prior)
-        return self.table[:n_units, :-1], self.table[:n_units, -1], self.table[n_units:, :-1]
+        n_units, dimensions = len(self.prior), self.table.shape[1] - 1
+        return self.table[:n_units, :-1], self.table[:n_units, -1], self.table[-2 * dimensions :, :-1]
 
 
 class NoiseContrastiveTrainer:
@@ -48,71 +68,138 @@ class NoiseContrastiveTrainer:
 
     def __init__(self, model: LogBilinear, seed: tuple[int, ...]):
         # An unpickled array has its own copy of its type, with which `add.at` takes a path that is ten times slower.
-        self.model = LogBilinear(model.table.view(np.float32).copy(), model.prior)
-        self._squares = np.full((len(model.table), 1), _INITIAL_SQUARES, np.float32)
+        table = model.table.view(np.float32)
+        # Below the model's rows come those of the families, which count towards each of their units.
+        self._table = np.zeros((len(table) + model.families.max() + 1, table.shape[1]), np.float32)
+        self._table[: len(table)] = table
+        self._start = model
+        self._family_rows, self._group_rows = len(table) + model.families, len(model.prior) + model.groups
+        self._position_rows = np.arange(len(table) - len(model.parts()[2]), len(table))
+        self._squares = np.full(len(self._table), _INITIAL_SQUARES, np.float32)
+        self._slots = np.zeros(len(self._table), np.int32)
         self._random = np.random.default_rng(seed)
 
+    @property
+    def model(self) -> LogBilinear:
+        """The model as it has been learnt so far."""
+        table = self._table[: len(self._start.table)].copy()
+        table[: len(self._family_rows)] += self._table[self._family_rows]
+        return replace(self._start, table=table)
+
     def learn(self, trigrams: np.ndarray) -> None:
         """One pass, in random order, over rows of a unit, the one before it and the one before that."""
-        n_groups = math.ceil(len(trigrams) / _NOISE_SHARED_BY)
-        # The last group is filled up with examples from the first.
-        order = np.resize(self._random.permutation(len(trigrams)), (n_groups, _NOISE_SHARED_BY))
-        noise = self._random.choice(len(self.model.prior), (n_groups, _NOISE_SAMPLES), p=self.model.prior)
-        step = math.ceil(n_groups / _STEPS_PER_PASS)
-        for first in range(0, n_groups, step):
-            gradient = self._gradient(trigrams[order[first : first + step]], noise[first : first + step])
-            self._squares += np.einsum("ij,ij->i", gradient, gradient)[:, None] / gradient.shape[1]
-            self.model.table[:] += gradient * (_LEARNING_RATE / np.sqrt(self._squares))
-
-    def _gradient(self, trigrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Of the log-likelihood of the right answers, for groups of examples that share their noise."""
-        table, (_, _, positions) = self.model.table, self.model.parts()
-        width = table.shape[1]
-        target, samples = table.take(trigrams[..., 0], axis=0), table.take(noise, axis=0)
-        context = table.take(trigrams[..., 1:], axis=0).reshape(-1, 2 * width)
+        n_sets, prior = math.ceil(len(trigrams) / _NOISE_SHARED_BY), self._start.prior
+        # The last set is filled up with examples from the first.
+        order = np.resize(self._random.permutation(len(trigrams)), (n_sets, _NOISE_SHARED_BY))
+        noise = self._random.choice(len(prior), (n_sets, _NOISE_SAMPLES), p=prior)
+        step = math.ceil(n_sets / _STEPS_PER_PASS)
+        for first in range(0, n_sets, step):
+            self._step(trigrams.take(order[first : first + step], axis=0), noise[first : first + step])
+
+    def _step(self, trigrams: np.ndarray, noise: np.ndarray) -> None:
+        """Make the right answers likelier, for sets of examples that share their noise. Only their rows are touched."""
+        table, width = self._table, self._table.shape[1]
+        units, (at_target, at_context, at_noise) = self._distinct(trigrams[..., 0], trigrams[..., 1:], noise)
+        families, (at_family,) = self._distinct(self._family_rows[units])
+        groups, (at_group,) = self._distinct(self._group_rows[units])
+        vectors = table.take(units, axis=0) + table.take(families[at_family], axis=0)
+        context = vectors.take(at_context, axis=0).reshape(-1, 2 * width)
         # Padded so that biases ride along: none counts as context, and each meets a constant 1 in the prediction.
         combine = np.zeros((2, width, width), np.float32)
-        combine[:, :-1, :-1] = positions.reshape(2, width - 1, width - 1)
+        combine[:, :-1, :-1] = table[self._position_rows, :-1].reshape(2, width - 1, width - 1)
         combine = combine.reshape(-1, width)
-        predicted = (context @ combine).reshape(target.shape)
+        predicted = (context @ combine).reshape(*at_target.shape, width)
         predicted[..., -1] = 1
 
-        missed = 1 - _chance_of_real(np.einsum("gnd,gnd->gn", predicted, target))[..., None]
-        fooled = _chance_of_real(predicted @ samples.mT)
-        to_predicted = (missed * target - fooled @ samples).reshape(-1, width)
-
-        gradient = np.zeros_like(table)
-        cells = np.arange(table.size).reshape(table.shape)
-        for units, change in (
-            (trigrams[..., 0], missed * predicted),
-            (trigrams[..., 1:], to_predicted @ combine.T),
-            (noise, -fooled.mT @ predicted),
-        ):
-            np.add.at(gradient.ravel(), cells.take(units, axis=0).ravel(), change.ravel())
-        to_combine = (context.T @ to_predicted).reshape(2, width, width)
-        gradient[len(self.model.prior) :, :-1] = to_combine[:, :-1, :-1].reshape(positions.shape)
-        return gradient
+        to_units, by_units = _contrast(predicted, vectors, at_target, at_noise)
+        to_groups, by_groups = _contrast(predicted, table[groups], at_group[at_target], at_group[at_noise])
+        to_predicted = (by_units + by_groups).reshape(-1, width)
+        _add_rows(to_units, at_context, to_predicted @ combine.T)
+        to_families = np.zeros((len(families), width), np.float32)
+        _add_rows(to_families, at_family, to_units)
+        to_positions = (context.T @ to_predicted).reshape(2, width, width)[:, :-1].reshape(-1, width)
+        to_positions[:, -1] = 0
+
+        rows = np.concatenate([units, groups, families, self._position_rows])
+        gradient = np.concatenate([to_units, to_groups, to_families, to_positions])
+        self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / width
+        table[rows] = table.take(rows, axis=0) + gradient * (_LEARNING_RATE / np.sqrt(self._squares[rows]))[:, None]
+
+    def _distinct(self, *lists: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The different rows that the lists name, and the place of every entry among those, found without sorting."""
+        named = np.concatenate(lists, axis=None)
+        self._slots[named] = numbers = np.arange(len(named), dtype=np.int32)
+        rows = named[self._slots[named] == numbers]
+        self._slots[rows] = numbers[: len(rows)]
+        return rows, [self._slots[entries] for entries in lists]
 
 
 class Normaliser:
-    """Exact log-probabilities under a model.
-
-    The exponent is a sum over the two context positions, so the sums over all next units, for every context at once,
-    are a single product of two matrices.
-    """
+    """Exact log-probabilities under a model. Each takes a sum over all groups and one over the units of its group."""
 
     def __init__(self, model: LogBilinear):
-        vectors, biases, positions = model.parts()
-        near, far = vectors @ positions.reshape(2, -1, positions.shape[1]) @ vectors.T
-        near += biases
-        self._near, self._far = near - near.max(axis=1, keepdims=True), far - far.max(axis=1, keepdims=True)
-        totals = (np.exp(self._near, dtype=float) * model.prior) @ np.exp(self._far, dtype=float).T
-        self._log_totals = np.log(totals).astype(np.float32)
+        self._model, self._masses = model, np.bincount(model.groups, model.prior)
+        self._members = _members(model.groups)
 
     def log_lifts(self, trigrams: np.ndarray) -> np.ndarray:
         """The natural logarithm of P(w | u, v) / prior(w) for rows of w, u and v."""
-        unit, near, far = trigrams.T
-        return self._near[near, unit] + self._far[far, unit] - self._log_totals[near, far]
+        table, prior, (vectors, _, positions) = self._model.table, self._model.prior, self._model.parts()
+        of_groups, masses = table[len(prior) : -len(positions)].T.copy(), self._masses.astype(np.float32)
+        lifts = np.zeros(len(trigrams))
+        for group, rows in enumerate(_members(self._model.groups[trigrams[:, 0]])):
+            members, asked = self._members[group], trigrams[rows]
+            shares = (prior[members] / self._masses[group]).astype(np.float32)
+            predicted = np.ones((len(rows), table.shape[1]), np.float32)
+            predicted[:, :-1] = vectors[asked[:, 1:]].reshape(-1, len(positions)) @ positions
+            scores = np.einsum("nd,nd->n", predicted, table[asked[:, 0]] + of_groups[:, group])
+            within = _log_totals(predicted, table[members].T.copy(), shares)
+            lifts[rows] = scores - _log_totals(predicted, of_groups, masses) - within
+        return lifts
+
+
+def _groups(prior: np.ndarray) -> np.ndarray:
+    """Each unit's group. Units of like frequency go together, and the commonest into the smallest groups."""
+    n_groups = math.isqrt(len(prior)) if len(prior) > _UNGROUPED_UNITS else 1
+    order = np.argsort(-prior, kind="stable")
+    roots, groups = np.sqrt(prior[order]), np.zeros(len(prior), np.int32)
+    groups[order] = np.unique_inverse((np.cumsum(roots) - roots) * n_groups // roots.sum()).inverse_indices
+    return groups
+
+
+def _members(groups: np.ndarray) -> list[np.ndarray]:
+    return np.split(np.argsort(groups), np.cumsum(np.bincount(groups))[:-1])
+
+
+def _log_totals(predicted: np.ndarray, choices: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The logarithm of Z for each prediction, over `choices` that have a column and one of the `shares` each."""
+    totals = np.zeros(len(predicted))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for first in range(0, len(predicted), _CONTEXTS_AT_ONCE):
+            scores = predicted[first : first + _CONTEXTS_AT_ONCE] @ choices
+            totals[first : first + _CONTEXTS_AT_ONCE] = np.exp(scores, out=scores) @ shares
+    # Sums that single precision cannot hold are taken again, the slow way.
+    held = (totals > 1e-30) & np.isfinite(totals)
+    logs = np.log(np.where(held, totals, 1))
+    logs[~held] = np.logaddexp.reduce(predicted[~held] @ choices + np.log(shares), axis=1, dtype=float)
+    return logs
+
+
+def _contrast(
+    predicted: np.ndarray, vectors: np.ndarray, real: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients for `vectors` and `predicted` of the log-likelihood of telling the `real` rows from the `noise`."""
+    target, samples = vectors.take(real, axis=0), vectors.take(noise, axis=0)
+    missed = 1 - _chance_of_real(np.einsum("gnd,gnd->gn", predicted, target))[..., None]
+    fooled = _chance_of_real(predicted @ samples.mT)
+    to_vectors = np.zeros(vectors.shape, np.float32)
+    _add_rows(to_vectors, real, missed * predicted)
+    _add_rows(to_vectors, noise, -fooled.mT @ predicted)
+    return to_vectors, missed * target - fooled @ samples
+
+
+def _add_rows(sums: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    cells = np.arange(sums.size).reshape(sums.shape)
+    np.add.at(sums.ravel(), cells.take(rows, axis=0).ravel(), changes.ravel())
 
 
 def _chance_of_real(scores: np.ndarray) -> np.ndarray:

@@ -67,6 +67,31 @@ def test_scores_equal_a_softmax_word_by_word_for_joined_counts_and_odd_rows(spar
     assert model.network.prior[0] == pytest.approx((len(training) + 1) / total)
 
 
+def test_every_recurring_word_has_its_own_vector(spark):
+    words = [f"word{number}" for number in range(3_000)]
+    model = train_language_model(small_table(spark, list(enumerate([" ".join(words)] * 16)), COLUMNS))
+    assert len(set(model.units.of(pa.array(words)))) == len(words)
+
+
+def test_context_tells_recurring_words_of_one_spelling_class_apart(spark):
+    training = [f"{pair} n{number}" for number in range(4_000) for pair in ("red stable", "blue station")]
+    model = train_language_model(small_table(spark, list(enumerate(training)), COLUMNS), Shape(own_units=1))
+    texts = ["red stable", "red station", "blue station", "blue stable"]
+    scored = sorted(score_documents(small_table(spark, list(enumerate(texts)), COLUMNS), model).collect())
+    assert min(scored[0].score - scored[1].score, scored[2].score - scored[3].score) > math.log10(2)
+
+
+@pytest.mark.parametrize("spread", [0.3, 3.0])
+def test_probabilities_sum_to_one_over_many_groups_however_large_the_scores(spread):
+    dice, prior = np.random.default_rng(1), 1 / np.arange(1, 5_001)
+    model = LogBilinear.untrained(dice.permutation(prior / prior.sum()), 15, seed=0)
+    model.table[:] = dice.normal(0, spread, model.table.shape)
+    assert model.groups.max() > 10
+    for context in dice.integers(0, len(prior), (3, 2)):
+        trigrams = np.array([(unit, *context) for unit in range(len(prior))])
+        assert np.exp(Normaliser(model).log_lifts(trigrams)) @ model.prior == pytest.approx(1, rel=1e-3)
+
+
 def test_a_model_without_training_text_still_scores(spark):
     model = train_language_model(small_table(spark, [], COLUMNS))
     [row] = score_documents(small_table(spark, [(1, "a b")], COLUMNS), model).collect()
