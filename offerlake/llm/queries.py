@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from offerlake.llm import corpus
 from offerlake.llm.ann import NeighbourIndex
 from offerlake.llm.bpe import round_trip_documents
+from offerlake.llm.collocations import score_collocations, top_collocations
 from offerlake.llm.corpus import in_fold, on_all_cores, read_table
 from offerlake.llm.kd_search import exact_top_k, quantize
 from offerlake.llm.language_model import score_documents, train_language_model
+from offerlake.llm.phrases import mine_phrases
 from offerlake.llm.piece_cache import tokenizer_file
+from offerlake.llm.quality import assess_quality
 from offerlake.llm.secrets import PATTERNS, scan_secrets
 from offerlake.llm.simhash import near_duplicate_groups
 from offerlake.llm.token_files import LibraryEncoder, read_token_files, write_token_files
@@ -21,6 +24,9 @@ END_ID = 1
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 QUANTIZATION_SCALE = 64
+PHRASE_SUPPORT = 100
+PHRASE_WORDS = 5
+PHRASES_PER_LANGUAGE = 2_000
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +102,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether it is `kept` under the thresholds of its language and source."""
+    assessed = assess_quality(on_all_cores(read_table(spark, data_dir, "documents")))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", broken)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's frequent phrases whose words stick together most, without those that only lie in longer ones."""
+    frequent = mine_phrases(on_all_cores(read_table(spark, data_dir, "documents")), PHRASE_SUPPORT, PHRASE_WORDS)
+    ranked = top_collocations(score_collocations(frequent), PHRASES_PER_LANGUAGE)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def _listed(findings: Column) -> Column:
     spelled = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
     return F.array_join(spelled, ",")
