@@ -1,7 +1,8 @@
 """Getting unusual JSON past Spark's parsers unharmed.
 
-They refuse nesting beyond 1,000 levels, and they round a fraction to 64 bits when they write it out again. The
-expressions here work on the text instead. They are meant for the rare rows that need them, behind a condition.
+They refuse nesting beyond 1,000 levels and very long numbers, keys and strings, and they round a fraction to 64 bits
+when they write it out again. The expressions here swap such parts for stand-ins, and back. They are meant for the rare
+rows that need them, behind a condition.
 """
 
 from collections.abc import Callable
@@ -12,11 +13,22 @@ from pyspark.sql import functions as F
 # A deep text is cut into layers of this many levels, each of which Spark can parse.
 LAYER_DEPTH = 256
 
+# The longest tokens that Spark's parsers are sure to take.
+MAX_NUMBER_BYTES = 1_000
+MAX_KEY_BYTES = 50_000
+MAX_STRING_BYTES = 20_000_000
+
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"[\d-][\d.eE+-]*+"
 _UP_TO_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
 # Integers are copied as they are, and up to 15 digits come back from a 64-bit float with the same value.
 _ONLY_SHORT_NUMBERS = rf'\A(?:[^"\d]++|{_STRING}|(?:\d++|[\d.]{{1,16}}+)(?![\d.eE]))*+\z'
+# A string, a number, what lies between those, or all the rest from a quote that is never closed.
+_TOKEN = rf'(?s){_STRING}|{_NUMBER}|[^"\d-]++|.++'
+# Strings and numbers as RFC 8259 defines them.
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_VALID_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -24,15 +36,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def without_deep_parts(text: Column) -> Column:
-    """The text with `[]` for every part below the first layer. Null unless it has such parts and all are valid."""
+def abridged(text: Column) -> Column:
+    """A text that Spark can parse if and only if `text` is valid JSON. Null if there is nothing to leave out.
 
-    def first_layer(stretches: Column) -> Column:
-        deeper = F.array_except(stretches["layer"], F.array(F.lit(0)))
-        valid = F.forall(deeper, lambda layer: _is_list_of_values(_layer_text(stretches, layer)))
-        return F.when((F.size(deeper) > 0) & valid, _layer_text(stretches, F.lit(0)))
+    Parts below the first layer become `[]`, an over-long number the nearest 64-bit float, and an over-long key or
+    string a short one that gives its SHA-256. Each is checked first, and stays as it is unless it is valid.
+    """
+
+    def pruned(short: Column) -> Column:
+        return F.coalesce(_without_deep_parts(short), F.when(short != text, short))
 
-    return F.when(F.octet_length(text) > 2 * LAYER_DEPTH, let(_stretches(text), first_layer))
+    shortened = let(_tokens(text), lambda tokens: _with_stand_ins(tokens, _summary))
+    return F.when(F.octet_length(text) > 2 * LAYER_DEPTH, let(shortened, pruned))
 
 
 def has_only_short_numbers(text: Column) -> Column:
@@ -40,32 +55,79 @@ def has_only_short_numbers(text: Column) -> Column:
     return text.rlike(_ONLY_SHORT_NUMBERS)
 
 
-def shielded(text: Column) -> Column:
-    """Valid JSON text in which every deep part and every number is a marked string, which parsers leave alone."""
-    deep, number = _marks(text)
+def cut_unharmed(text: Column, cut: Callable[[Column], Column]) -> Column:
+    """The parts that `cut` parses out of valid JSON, with numbers, deep parts and long tokens taken from `text` itself.
+
+    `cut` sees each of those as a marked string, which parsers leave alone.
+    """
+    # The text cannot hold these marks, since they hold its hash.
+    deep, number, long = (F.format_string(f"<{kind} %x>", F.xxhash64(text)) for kind in ("deep", "number", "long"))
 
     def shield(stretch: Column) -> Column:
         is_shallow, next_is_deep = stretch["layer"] == 0, stretch["next_layer"] > 0
         numbers_marked = F.regexp_replace(stretch["text"], _UP_TO_NUMBER, F.format_string('$1"%1$s$2%1$s"', number))
+        digits = F.hex(F.regexp_replace(stretch["text"], rf"({_STRING})|\s++", "$1"))
         opening = F.when(next_is_deep, F.concat(F.lit('"'), deep))
         closing = F.when(~next_is_deep, F.concat(deep, F.lit('"')))
-        shallow, hidden = F.concat_ws("", numbers_marked, opening), F.concat_ws("", F.hex(stretch["text"]), closing)
-        return F.when(is_shallow, shallow).otherwise(hidden)
+        return F.when(is_shallow, F.concat_ws("", numbers_marked, opening)).otherwise(F.concat_ws("", digits, closing))
+
+    def parts(tokens: Column) -> Column:
+        def restore(part: Column) -> Column:
+            with_deep_parts = _unmarked(F.regexp_replace(part, _quoted(number), ""), deep, _from_hex)
+            return _unmarked(with_deep_parts, long, lambda place: F.get(tokens, place.cast("int")))
+
+        short = _with_stand_ins(tokens, lambda _, place: F.format_string('"%1$s%2$d%1$s"', long, place))
+        shielded = F.array_join(F.transform(let(short, _stretches), shield), "")
+        return F.transform(let(shielded, cut), restore)
+
+    return let(_tokens(text), parts)
+
+
+def _tokens(text: Column) -> Column:
+    """Pieces that add up to the text, in which every over-long token stands alone."""
+    may_be_long = (F.octet_length(text) > MAX_KEY_BYTES) | text.rlike(rf"[\d-][\d.eE+-]{{{MAX_NUMBER_BYTES}}}")
+    return F.when(may_be_long, F.regexp_extract_all(text, F.lit(_TOKEN), 0)).otherwise(F.array(text))
+
+
+def _with_stand_ins(tokens: Column, stand_in: Callable[[Column, Column], Column]) -> Column:
+    """The tokens joined, each valid but over-long one replaced by what `stand_in` makes of it and its place."""
+
+    def replaced(token: Column, place: Column) -> Column:
+        is_key, size = F.get(tokens, place + 1).rlike(r"\A\s*+:"), F.octet_length(token)
+        limit = F.when(~token.startswith('"'), MAX_NUMBER_BYTES).when(is_key, MAX_KEY_BYTES).otherwise(MAX_STRING_BYTES)
+        is_long = (size > MAX_NUMBER_BYTES) & (size > limit) & token.rlike(rf"\A(?:{_VALID_STRING}|{_VALID_NUMBER})\z")
+        return F.when(is_long, stand_in(token, place)).otherwise(token)
+
+    return F.array_join(F.transform(tokens, replaced), "")
+
+
+def _summary(token: Column, _: Column) -> Column:
+    """A short token of the same type. Keys get the same one exactly if they are equal, however they are escaped."""
+    digest = F.sha2(F.coalesce(F.try_parse_json(token).cast("string"), token), 256)
+    nearest = F.replace(F.format_string("%.17e", token.try_cast("double")), F.lit("Infinity"), F.lit("1e999"))
+    return F.when(token.startswith('"'), F.format_string('"<long text, SHA-256 %s>"', digest)).otherwise(nearest)
+
+
+def _without_deep_parts(text: Column) -> Column:
+    """The text with `[]` for every part below the first layer. Null unless it has such parts and all are valid."""
+
+    def first_layer(stretches: Column) -> Column:
+        deeper = F.array_except(stretches["layer"], F.array(F.lit(0)))
+        valid = F.forall(deeper, lambda layer: _is_list_of_values(_layer_text(stretches, layer)))
+        return F.when((F.size(deeper) > 0) & valid, _layer_text(stretches, F.lit(0)))
 
-    return F.array_join(F.transform(_stretches(text), shield), "")
+    return let(_stretches(text), first_layer)
 
 
-def unshielded(part: Column, text: Column) -> Column:
-    """A part of `shielded(text)` with its deep parts and numbers as `text` spells them, on one line."""
-    deep, number = (F.format_string('"?%s"?', mark) for mark in _marks(text))
-    pieces = F.split(F.regexp_replace(part, number, ""), deep)
-    restored = F.transform(pieces, lambda piece, at: F.when(at % 2 == 0, piece).otherwise(_from_hex(piece)))
-    return F.regexp_replace(F.array_join(restored, ""), r"[\r\n]", "")
+def _quoted(mark: Column) -> Column:
+    return F.format_string('"?%s"?', mark)
 
 
-def _marks(text: Column) -> tuple[Column, Column]:
-    """Two strings that the text does not hold, since they hold its hash."""
-    return F.format_string("<deep %x>", F.xxhash64(text)), F.format_string("<number %x>", F.xxhash64(text))
+def _unmarked(text: Column, mark: Column, original: Callable[[Column], Column]) -> Column:
+    """The text with the `original` of what lies between each two marks, in place of that marked string."""
+    pieces = F.split(text, _quoted(mark))
+    restored = F.transform(pieces, lambda piece, place: F.when(place % 2 == 0, piece).otherwise(original(piece)))
+    return F.array_join(restored, "")
 
 
 def _from_hex(digits: Column) -> Column:

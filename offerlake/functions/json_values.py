@@ -7,7 +7,7 @@ give null for a value of another JSON type, so that a feed's change of type neve
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_text import without_deep_parts
+from offerlake.functions.json_text import abridged
 
 # Types that only a JSON object fits: one reads nothing of it, the other all its members.
 ANY_OBJECT = "struct<>"
@@ -23,14 +23,15 @@ def sealed_document(text: Column) -> Column:
     Spark's parser ignores whatever follows the first value. So a document is an array of the text's value and then
     the text's hash: only if the text was exactly one value does the hash come second.
 
-    The parser also refuses very deep nesting. Such a text is still checked in full, but its document `is_pruned`.
+    The parser also refuses very deep nesting and very long tokens. Such a text is still checked in full, but its
+    document `is_abridged`.
     """
     seal = F.xxhash64(text).cast("string")
-    whole, pruned = (
+    whole, shortened = (
         F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), seal, F.lit(ending)))
-        for value, ending in ((text, "]"), (without_deep_parts(text), ",true]"))
+        for value, ending in ((text, "]"), (abridged(text), ",true]"))
     )
-    return F.coalesce(whole, pruned)
+    return F.coalesce(whole, shortened)
 
 
 def is_intact(document: Column, text: Column) -> Column:
@@ -38,8 +39,8 @@ def is_intact(document: Column, text: Column) -> Column:
     return F.try_variant_get(document, "$[1]", "bigint") == F.xxhash64(text)
 
 
-def is_pruned(document: Column) -> Column:
-    """Whether a document has empty arrays in place of what its text holds hundreds of levels down."""
+def is_abridged(document: Column) -> Column:
+    """Whether a document has the stand-ins of `abridged` for parts of its text that Spark cannot parse."""
     return F.try_variant_get(document, "$[2]", "boolean").isNotNull()
 
 

@@ -10,8 +10,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json_values import ANY_OBJECT, MEMBERS, as_string, integer_at, is_pruned, value_at
-from offerlake.functions.json_text import has_only_short_numbers, let, shielded, unshielded
+from offerlake.functions.json_text import MAX_STRING_BYTES, cut_unharmed, has_only_short_numbers, let
+from offerlake.functions.json_values import ANY_OBJECT, MEMBERS, as_string, integer_at, is_abridged, value_at
 from offerlake.operators.documents import with_document
 from offerlake.operators.versions import latest_per_key
 from offerlake.protocol import RANGE
@@ -35,6 +35,8 @@ RANGE_OFFERS = "$.resultats"
 PAGED_RESULT = "$.results[0]"
 PAGED_OFFERS = "$.results[0].hits"
 
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def call_failed() -> Column:
     """Whether a call timed out or got an HTTP error. Never null."""
@@ -106,13 +108,12 @@ def offer_refs() -> Column:
 def offer_payloads() -> Column:
     """The elements of `offer_list` as single lines of JSON, with keys in their original order.
 
-    VARIANT sorts keys, so the text comes from the body itself. The rare body whose numbers or depth would not survive
-    that is shielded first.
+    VARIANT sorts keys, so the text comes from the body itself. The rare body whose numbers, depth or long tokens
+    would not survive that takes a slower way.
     """
     body = F.col("body")
-    is_plain = has_only_short_numbers(body) & ~is_pruned(F.col("document"))
-    guarded = F.transform(let(shielded(body), _element_texts), lambda text: unshielded(text, body))
-    texts = F.when(is_plain, _element_texts(body)).otherwise(guarded)
+    is_plain = has_only_short_numbers(body) & ~is_abridged(F.col("document"))
+    texts = F.when(is_plain, _element_texts(body)).otherwise(cut_unharmed(body, _element_texts))
     all_objects = F.forall(offer_list(ANY_OBJECT), F.isnotnull)
     return let(
         F.when(F.col("document").isNotNull(), texts),
@@ -158,8 +159,8 @@ def _outcome() -> Column:
 
 
 def _element_texts(body: Column) -> Column:
-    range_texts = F.from_json(body, "resultats array<string>").getField("resultats")
-    results = F.from_json(body, "results array<struct<hits: array<string>>>").getField("results")
+    range_texts = F.from_json(body, "resultats array<string>", _ANY_LENGTH).getField("resultats")
+    results = F.from_json(body, "results array<struct<hits: array<string>>>", _ANY_LENGTH).getField("results")
     # The typed read gives up if a further result has another shape; the slower read by path does not.
     paged_texts = F.coalesce(
         F.get(results, 0).getField("hits"), F.from_json(F.get_json_object(body, PAGED_OFFERS), "array<string>")
@@ -168,8 +169,9 @@ def _element_texts(body: Column) -> Column:
 
 
 def _as_json_text(offer: Column, text: Column) -> Column:
-    # Read as a string, a JSON string has lost its quotes and a JSON null is a SQL null.
-    return F.when(text.isNotNull() & as_string(offer).isNull(), text).otherwise(F.to_json(offer))
+    # Read as a string, a JSON null is a SQL null, and a JSON string has lost its quotes unless it was too long to read.
+    is_verbatim = is_abridged(F.col("document")) & (F.octet_length(text) > MAX_STRING_BYTES)
+    return F.when(text.isNotNull() & (as_string(offer).isNull() | is_verbatim), text).otherwise(F.to_json(offer))
 
 
 def _is_range() -> Column:

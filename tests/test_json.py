@@ -28,6 +28,12 @@ VALID += ["[" * depth + '"]",{"a":[1]},[]' + "]" * depth for depth in (999, 1_00
 INVALID += ["[" * 1_100 + inner + "]" * 1_100 for inner in ("1,", "{]", '"', "[", "]", "]" * 1_100 + "[" * 1_100)]
 INVALID += ["[" * 1_100 + "]" * 844 + tail + "]" * 255 for tail in ("}", "]1", "][]")]
 
+LONG_NUMBER, LONG_KEY = "1" * 1_001, "k" * 50_001
+VALID += [LONG_NUMBER, f"[-0.{LONG_NUMBER}e-{LONG_NUMBER}]", f'{{"{LONG_KEY}\\u00e9\\"" : "{LONG_NUMBER}"}}']
+VALID += ["[" * 1_100 + f'{{"{LONG_KEY}":{LONG_NUMBER}}}' + "]" * 1_100]
+INVALID += [form % LONG_NUMBER for form in ("0%s", "%s.", "+%s", "%s-1", "%s 1", "[%s", '%s"', "[%s,]", "{%s:1}")]
+INVALID += [form % LONG_KEY for form in ('{"%s\\x":1}', '{"%s\t":1}', '{"%s\\u12":1}', '{"%s"\f:1}', '["%s":1]')]
+
 
 def lines(spark, payloads):
     return small_table(spark, list(enumerate(payloads)), "line_id bigint, payload string")
@@ -48,6 +54,8 @@ def test_getters_do_not_convert_between_types(spark):
         "7.0": ("number", None, None, 7.0),
         "7e0": ("number", None, None, 7.0),
         "9223372036854775808": ("number", None, None, 2.0**63),
+        "7." + "0" * 1_000: ("number", None, None, 7.0),
+        "-" + LONG_NUMBER: ("number", None, None, float("-inf")),
         '"7"': ("string", "7", None, None),
         "true": ("boolean", None, None, None),
         "null": ("null", None, None, None),
@@ -68,6 +76,7 @@ def test_empty_objects_become_null_and_nothing_else_changes(spark):
         '["\\\\",{}]': ('["\\\\",null]', 1),
         '"{}"': ('"{}"', 0),
         '{"a":' * 1_100 + "{}" + "}" * 1_100: ('{"a":' * 1_100 + "null" + "}" * 1_100, 1),
+        f'{{"{LONG_KEY}":{{}},"n":{LONG_NUMBER}}}': (f'{{"{LONG_KEY}":null,"n":{LONG_NUMBER}}}', 1),
         '{"a":{}': ('{"a":{}', None),
         "": ("", None),
     }
