@@ -1,7 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+# By the address of a folder, the files and folders that this process made below it. Nothing else is ever removed.
+_MADE_HERE: dict[str, set[str]] = {}
+
 
 class Folder:
     """A folder on HDFS, in an object store or on a mounted disk. It need not exist yet."""
@@ -40,6 +45,14 @@ class Folder:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._child(name), False).close()
 
+    def get(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def put(self, name: str, content: bytes) -> None:
         """Create a small file in one step: it is written under a hidden name and then renamed."""
         folder, _, file = f"./{name}".rpartition("/")
@@ -56,5 +69,17 @@ class Folder:
         if not self._system.rename(self._child(old), self._child(new)):
             raise OSError(f"Could not rename {old} to {new} in {self._root.toString()}")
 
+    def note_made(self, names: Iterable[str]) -> None:
+        """Remember files and folders that this process has just made, which allows `remove_if_made_here` for them."""
+        _MADE_HERE.setdefault(self.uri, set()).update(names)
+
+    def remove_if_made_here(self, name: str) -> bool:
+        """Remove a file or folder, but only if this process made it. Returns whether it was removed."""
+        made = _MADE_HERE.get(self.uri, set())
+        if name not in made or not self._system.delete(self._child(name), True):
+            return False
+        made.remove(name)
+        return True
+
     def _child(self, name: str):
         return self._path_type(self._root, name)

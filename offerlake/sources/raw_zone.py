@@ -1,25 +1,26 @@
 """The raw zone: offers as UTF-8 JSON lines, published by source and day.
 
     <root>/publication=<id>/source=<source>/dt=<day>/part-*    the lines that one run wrote for a day
-    <root>/<source>/offres_<day>.json/<id>                     a small manifest that names that folder
+    <root>/<source>/offres_<day>.json/<id>                     a small manifest: that folder, and its files' line counts
 
 A run writes all its lines out of sight, and then one manifest for each day. Readers follow the last manifest under a
-day's name. No file is ever changed or removed, so on any store they get the old day or the new one, never a mix.
+day's name. No file is ever changed, so on any store they get the old day or the new one, never a mix.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
-from datetime import date
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime, timezone
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.days import OBJECT_NAME, with_landing_key
 from offerlake.session import apply_defaults
 from offerlake.sources.files import Folder
+from offerlake.sources.line_index import LineFile, count_lines, number_lines
 from offerlake.sources.partitioned import PartitionedTable
 from offerlake.sources.tables import small_table
 from offerlake.workspace import concurrently
@@ -27,12 +28,15 @@ from offerlake.workspace import concurrently
 DAY = ("source", "dt")
 LINE_SCHEMA = "payload string, source string, dt date"
 
-# Bounds the work of numbering one file's lines.
+# Bounds the work of a task that numbers a file's lines.
 MAX_LINES_PER_FILE = 250_000
 
 MANIFEST_SCHEMA = "source string, dt string, publication string, marked boolean"
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Below a zone's root: all manifests, and all folders of lines.
+MANIFESTS = f"{OBJECT_NAME % ('*', '*')}/[0-9]*"
+FOLDERS = "publication=*/source=*/dt=*"
+
 _MARKED = ".marked"
 _PLACE = ("file_name", "file_block_start", "read_order")
 
@@ -75,12 +79,20 @@ class DayFiles:
     """The lines that one `publication` holds for a source's day, an ISO date. If `marked`, some begin with U+FEFF.
 
     Files that another writer put straight into `<root>/source=<source>/dt=<day>/` have an empty `publication`.
+    The index of `files` is known once they have been counted or their manifest has been opened.
     """
 
     source: str
     dt: str
     publication: str
     marked: bool = False
+    files: tuple[LineFile, ...] | None = field(default=None, compare=False)
+
+    @classmethod
+    def in_folder(cls, folder: str) -> "DayFiles":
+        """The inverse of `folder`, for a day that has a publication."""
+        publication, _, partition = folder.partition("/")
+        return cls.in_partition(partition, publication.partition("=")[2])
 
     @classmethod
     def in_partition(cls, partition: str, publication: str) -> "DayFiles":
@@ -114,6 +126,11 @@ class DayFiles:
         """The file that publishes these lines, below the zone's root."""
         return f"{self.object_name}/{self.publication}{_MARKED if self.marked else ''}"
 
+    def with_files(self, files: Iterable[LineFile]) -> "DayFiles":
+        """The day with its index. In another writer's files, a byte order mark is no part of the first line."""
+        files = tuple(file if self.publication else replace(file, marked=False) for file in files)
+        return replace(self, files=files, marked=any(file.marked for file in files))
+
 
 class RawZone:
     """Lines that are read as `payload`, `source` and `dt`. Blank and broken ones are kept, and none is altered."""
@@ -123,6 +140,7 @@ class RawZone:
         self.spark = spark
         self.root = root
         self._files = Folder(spark, root)
+        self._indexed: dict[str, DayFiles] = {}
 
     def days(self, since: date = date.min, source: str = "*") -> list[DayFiles]:
         """The current files of every day from `since` on, of one source or all."""
@@ -138,7 +156,7 @@ class RawZone:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced days and of interrupted runs. They can be expired once no job is using them."""
-        return sorted(set(self._files.find("publication=*/source=*/dt=*")) - {day.folder for day in self.days()})
+        return sorted(set(self._files.find(FOLDERS)) - {day.folder for day in self.days()})
 
     def stage(self, lines: DataFrame) -> list[DayFiles]:
         """Write lines, as `order_by_arrival` arranged them, where no reader looks until they are published."""
@@ -146,12 +164,28 @@ class RawZone:
         writer = lines.select("payload", *DAY).write.options(**JsonLines.options).partitionBy(*DAY)
         writer.text(f"{self.root}/publication={publication}")
         written = Folder(self.spark, f"{self.root}/publication={publication}").find("source=*/dt=*")
-        return [DayFiles.in_partition(partition, publication) for partition in written]
+        days = [DayFiles.in_partition(partition, publication) for partition in written]
+        self._files.note_made(day.folder for day in days)
+        return self.counted(days)
+
+    def counted(self, days: Sequence[DayFiles]) -> list[DayFiles]:
+        """The days with the index of their files, from a scan that shuffles one row per file."""
+        files = {}
+        for alike in _by_layout(days):
+            files |= count_lines(self._scan(self.spark, alike))
+        return [day.with_files(files.get(day.folder, ())) for day in days]
 
-    def publish(self, days: Sequence[DayFiles]) -> None:
-        """Make each staged day, in one step, the one that its name leads to."""
-        manifests = {day.manifest: json.dumps(asdict(day) | {"folder": day.folder}).encode() for day in days}
-        concurrently(self.spark, *(partial(self._files.put, *manifest) for manifest in manifests.items()))
+    def publish(self, days: Sequence[DayFiles], times: Sequence[datetime] | None = None) -> None:
+        """Make each staged day, in one step, the one that its name leads to. That is now, or was at the UTC `times`."""
+        times = times or [datetime.now(timezone.utc).replace(tzinfo=None)] * len(days)
+
+        def put(day: DayFiles, time: datetime) -> None:
+            manifest = asdict(day) | {"folder": day.folder, "published_at": time.isoformat()}
+            self._files.put(day.manifest, json.dumps(manifest).encode())
+
+        concurrently(self.spark, *(partial(put, *dated) for dated in zip(days, times, strict=True)))
+        self._files.note_made(day.manifest for day in days)
+        self._indexed |= {day.folder: day for day in days if day.files is not None}
 
     def replace_days(self, lines: DataFrame, emptied: Iterable[DayFiles] = ()) -> None:
         """Publish each day that has `lines` of valid JSON. Those of `emptied` that have none now hold nothing."""
@@ -159,69 +193,92 @@ class RawZone:
         bare = {day.partition for day in emptied} - {day.partition for day in staged}
         publication = self._new_publication() if bare else ""
         for partition in bare:
-            staged.append(DayFiles.in_partition(partition, publication))
+            staged.append(DayFiles.in_partition(partition, publication).with_files(()))
             self._files.touch(f"{staged[-1].folder}/part-00000.txt")
         self.publish(staged)
 
     def land_ndjson(self, lines: DataFrame, order: Sequence[str]) -> None:
         """Publish any lines in the given order. A day that has lines is replaced whole; every other stays as it is."""
-        ordered = order_by_arrival(lines.select(*DAY, *order, "payload"), order)
-        with_mark = lines.where(F.col("payload").startswith(_BYTE_ORDER_MARK)).selectExpr("source", "string(dt)")
-        staged, marked = concurrently(self.spark, partial(self.stage, ordered), with_mark.distinct().collect)
-        self.publish([replace(day, marked=(day.source, day.dt) in marked) for day in staged])
+        self.publish(self.stage(order_by_arrival(lines.select(*DAY, *order, "payload"), order)))
 
     def read(self, days: Sequence[DayFiles] | None = None) -> DataFrame:
         """The lines of some days, by default all current ones. Later publications do not affect the returned rows."""
         return self.read_placed(days).drop(*_PLACE)
 
     def read_placed(self, days: Sequence[DayFiles] | None = None) -> DataFrame:
-        """Like `read`, with the columns that `line_order` needs. This takes no shuffle, unlike numbering the lines."""
-        kinds: dict[tuple[bool, bool], list[DayFiles]] = {}
-        for day in self.days() if days is None else days:
-            kinds.setdefault((bool(day.publication), day.marked), []).append(day)
-        if not kinds:
-            place = "file_name string, file_block_start bigint, read_order bigint"
-            return small_table(self.spark, [], f"{LINE_SCHEMA}, {place}")
-        return reduce(DataFrame.union, map(self._read_alike, kinds.values()))
+        """Like `read`, with the columns that `line_order` needs. This opens no manifest, and may split large files."""
+        days = self.days() if days is None else days
+        place = ("_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS read_order")
+        unmarked = _by_layout([day for day in days if not day.marked])
+        parts = [self._scan(self.spark, alike).selectExpr("payload", *DAY, *place) for alike in unmarked]
+        if marked := [day for day in days if day.marked]:
+            place = ("'' AS file_name", "0L AS file_block_start", "line_no AS read_order")
+            parts.append(self.read_numbered(marked).selectExpr("payload", *DAY, *place))
+        return self._union(parts, "file_name string, file_block_start bigint, read_order bigint")
 
     def read_numbered(self, days: Sequence[DayFiles] | None = None) -> DataFrame:
         """Like `read`, with `line_no` counted from 1 in each day.
 
-        Lines are numbered file by file and shifted by the lines of the day's earlier files, so no task holds a day.
+        The manifests say how many lines come before each file, so this is one scan, and no line is shuffled.
         """
-        file, lines = [*DAY, "file_name"], self.read_placed(days)
-        so_far = F.sum("count").over(Window.partitionBy(*DAY).orderBy(_file_order()))
-        shifts = lines.groupBy(file).count().withColumn("shift", so_far - F.col("count"))
-        numbered = lines.withColumn("in_file", F.row_number().over(Window.partitionBy(file).orderBy(*_PLACE[1:])))
-        return numbered.join(shifts, file).selectExpr("payload", *DAY, "shift + in_file AS line_no")
+        parts = [
+            number_lines(self.spark, partial(self._scan, days=alike), {day.folder: day.files for day in alike})
+            for alike in _by_layout(self._with_index(self.days() if days is None else days))
+        ]
+        return self._union([lines.select("payload", *DAY, "line_no") for lines in parts], "line_no bigint")
+
+    def read_page(self, object_name: str, first_line: int, n_lines: int) -> DataFrame:
+        """Like `read_numbered`, for a stretch of one day. Only the files that hold it are opened."""
+        wanted, parts = range(first_line, first_line + n_lines), []
+        for day in self._with_index(self.resolve(object_name)):
+            if files := [file for file in day.files if file.overlaps(wanted)]:
+                scan = partial(self._scan, days=[day], names=[file.name for file in files])
+                lines = number_lines(self.spark, scan, {day.folder: files}).select("payload", *DAY, "line_no")
+                parts.append(lines.where(F.col("line_no").between(wanted.start, wanted.stop - 1)))
+        return self._union(parts, "line_no bigint")
 
     def watch(self) -> DataFrame:
         """A stream with a row of `DayFiles` for each day as it is published. A day that is replaced comes again."""
         self._files.create()
-        return self.spark.readStream.schema(MANIFEST_SCHEMA).json(f"{self.root}/{OBJECT_NAME % ('*', '*')}/[0-9]*")
+        return self.spark.readStream.schema(MANIFEST_SCHEMA).json(f"{self.root}/{MANIFESTS}")
 
     def _new_publication(self) -> str:
         """An id that sorts after all earlier ones, whatever the clock says."""
         numbers = (int(folder.partition("=")[2].partition("-")[0]) for folder in self._files.find("publication=*"))
         return f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}"
 
-    def _read_alike(self, days: list[DayFiles]) -> DataFrame:
-        reader = self.spark.read.options(**JsonLines.options, basePath=self.root).schema(LINE_SCHEMA)
-        lines = reader.text([f"{self.root}/{day.folder}" for day in days])
-        file = [f"_metadata.{name}" for name in ("file_size", "file_name", "file_block_start")]
-        placed = lines.select("payload", *DAY, *file, F.monotonically_increasing_id().alias("read_order"))
-        return (_with_marks_restored(placed) if days[0].marked else placed).drop("file_size")
+    def _with_index(self, days: Sequence[DayFiles]) -> list[DayFiles]:
+        """The days with their `files`. Those that have no manifest, or an older one without an index, are counted."""
+        unopened = [day for day in days if day.publication and day.files is None and day.folder not in self._indexed]
+        manifests = concurrently(self.spark, *(partial(self._files.get, day.manifest) for day in unopened))
+        for day, manifest in zip(unopened, map(json.loads, manifests)):
+            if manifest.get("files") is not None:
+                self._indexed[day.folder] = day.with_files(LineFile(**file) for file in manifest["files"])
+        days = [self._indexed.get(day.folder, day) for day in days]
+        return [day for day in days if day.files is not None] + self.counted([day for day in days if day.files is None])
+
+    def _scan(self, session: SparkSession, days: Sequence[DayFiles], names: Sequence[str] = ("",)) -> DataFrame:
+        """The lines of days that all have a publication, or all have none, with their `folder` and `_metadata`."""
+        levels = ("publication", *DAY) if days[0].publication else DAY
+        schema = f"{LINE_SCHEMA}, publication string" if days[0].publication else LINE_SCHEMA
+        reader = session.read.options(**JsonLines.options, basePath=self.root).schema(schema)
+        lines = reader.text([f"{self.root}/{day.folder}/{name}" for day in days for name in names])
+        folder = ", ".join(f"'{level}=' || {level}" for level in levels)
+        return lines.selectExpr("payload", *DAY, f"concat_ws('/', {folder}) AS folder", "_metadata")
+
+    def _union(self, parts: Sequence[DataFrame], further_columns: str) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], f"{LINE_SCHEMA}, {further_columns}")
+        return reduce(DataFrame.union, parts)
+
+
+def _by_layout(days: Sequence[DayFiles]) -> list[list[DayFiles]]:
+    """The days that have a publication and those that have none, since one scan takes only one layout of folders."""
+    layouts = ([day for day in days if bool(day.publication) == is_published] for is_published in (True, False))
+    return [alike for alike in layouts if alike]
 
 
 def _file_order() -> list[Column]:
     """The number of the task that wrote a file, and the file's number within that task."""
     numbers = (F.regexp_extract("file_name", r"part-(\d+)-.*c(\d+)\.", group).try_cast("int") for group in (1, 2))
     return [*numbers, F.col("file_name")]
-
-
-def _with_marks_restored(lines: DataFrame) -> DataFrame:
-    """Spark's reader drops a byte order mark at the start of a file, which then has more bytes than its lines."""
-    file = Window.partitionBy(*DAY, "file_name")
-    is_short = F.sum(F.octet_length("payload") + 1).over(file) < F.col("file_size")
-    lost_mark = F.when(is_short & (F.row_number().over(file.orderBy(*_PLACE)) == 1), _BYTE_ORDER_MARK)
-    return lines.withColumn("payload", F.concat_ws("", lost_mark, "payload"))
