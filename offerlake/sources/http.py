@@ -11,25 +11,16 @@ from typing import Any
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from offerlake.operators.pages import EMPTY, OK, TOO_MANY_REQUESTS, UNAUTHORIZED, final_answers
-from offerlake.plans.paging import (
-    FIRST_PAGE,
-    answered_first_pages,
-    build_requests,
-    classify_calls,
-    expand_pages,
-    first_pages,
-    plan_searches,
-    union_pages,
-)
+from offerlake.operators.pages import TOO_MANY_REQUESTS, UNAUTHORIZED
+from offerlake.plans.paging import build_requests
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_INDEX
 from offerlake.session import ship_package
+from offerlake.sources.chunked import ChunkedFeed, Pacing
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import SCHEMAS
-from offerlake.workspace import materialize
 
 # A call's id is its time in microseconds followed by the number of its connection, so later calls have higher ids.
 _CONNECTION_BITS = 10
@@ -58,25 +49,19 @@ class Endpoint:
 
 
 @dataclass(frozen=True)
-class CallPolicy:
-    """How hard the feeds are pressed. `calls_per_second` is shared out among the connections.
-
-    A search's later pages are requested in waves, each `wave_growth` times as deep as the one before. A larger value
-    needs fewer rounds, and a smaller one wastes fewer calls on a page count that is garbled.
-    """
+class CallPolicy(Pacing):
+    """How hard the feeds are pressed. `calls_per_second` is shared out among the connections."""
 
     connections: int = 8
     calls_per_second: float = float("inf")
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 1.0
-    wave_growth: int = 64
 
     def __post_init__(self):
+        super().__post_init__()
         if not 1 <= self.connections <= MAX_CONNECTIONS:
             raise ValueError(f"connections must be from 1 to {MAX_CONNECTIONS}")
-        if self.wave_growth < 2:
-            raise ValueError("wave_growth must be at least 2")
 
 
 class SignInRefused(RuntimeError):
@@ -91,7 +76,7 @@ def _requests_session() -> Any:
     return requests.Session()
 
 
-class HttpFeed:
+class HttpFeed(ChunkedFeed):
     """Calls the live feeds and appends every call, failed or not, to the lake's `responses` table.
 
     Answers are stored before anything reads them, so a later step that is recomputed never calls a feed again.
@@ -107,35 +92,17 @@ class HttpFeed:
         index: str = DEFAULT_INDEX,
         open_session: Callable[[], Any] = _requests_session,
     ):
-        self.calls = lake.table("responses", SCHEMAS["responses"])
+        addresses = sorted((source, endpoint.url) for source, endpoint in endpoints.items())
+        super().__init__(lake, policy, identity=repr((addresses, country, index)))
         self._build_requests = partial(build_requests, country=country, index=index)
-        self._policy = policy
-        self._send = partial(_send_all, dict(endpoints), policy, open_session, to_arrow_schema(self.calls.schema))
+        self._connections = policy.connections
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["responses"]))
+        self._send = partial(_send_all, dict(endpoints), policy, open_session, schema)
         ship_package()
 
-    def fetch(self, searches: DataFrame) -> DataFrame:
-        """Request all first pages at once, then all the pages that they call for, and return the calls made.
-
-        A search ends early only with a wave that has an empty page or not one good page. So a passing error stops
-        nothing, and a garbled page count cannot set off millions of requests.
-        """
-        waves = [self.fetch_pages(first_pages(searches))]
-        plans = materialize(plan_searches(answered_first_pages(searches, classify_calls(waves[0]))))
-        page_numbers = FIRST_PAGE
-        while deepest := plans.where(F.col("last_page") >= page_numbers.stop).agg(F.max("last_page")).first()[0]:
-            page_numbers = range(page_numbers.stop, min(page_numbers.stop * self._policy.wave_growth, deepest + 1))
-            waves.append(self.fetch_pages(expand_pages(plans, page_numbers)))
-            if page_numbers.stop > deepest:
-                break
-            goes_on = F.expr(f"bool_or(outcome = '{OK}') AND NOT bool_or(outcome = '{EMPTY}') AS goes_on")
-            unfinished = final_answers(classify_calls(waves[-1])).groupBy("search_id").agg(goes_on).where("goes_on")
-            plans = plans.join(unfinished, "search_id", "left_semi")
-        return union_pages(*waves)
-
-    def fetch_pages(self, pages: DataFrame) -> DataFrame:
-        """Request just these planned pages, and return the calls made."""
-        requests = self._build_requests(pages).repartition(self._policy.connections, "search_id", "page_no")
-        return self.calls.append(requests.mapInArrow(self._send, self.calls.schema))
+    def call(self, pages: DataFrame) -> DataFrame:
+        requests = self._build_requests(pages).repartition(self._connections, "search_id", "page_no")
+        return requests.mapInArrow(self._send, SCHEMAS["responses"])
 
 
 def _send_all(
@@ -237,4 +204,7 @@ class _Connection:
         if 400 <= response.status_code < 500 and response.status_code != TOO_MANY_REQUESTS:
             raise SignInRefused(f"{credentials.token_url} answered the sign-in with status {response.status_code}.")
         response.raise_for_status()
-        return response.json()["access_token"]
+        try:
+            return response.json()["access_token"]
+        except (KeyError, TypeError, ValueError) as error:
+            raise ConnectionError(f"{credentials.token_url} answered the sign-in without a token.") from error

@@ -127,8 +127,9 @@ def test_an_error_in_one_wave_does_not_keep_the_next_from_being_requested(spark,
 
 def test_a_failed_sign_in_is_retried_and_a_refused_one_is_not(spark, lake):
     searches = schedule_searches(spark, [KEYWORD], DAY, DAY, ["range"])
-    calls = sorted(live_feed(lake, Feeds(token_errors=[503])).fetch(searches).collect())
-    assert [call.status for call in calls if call.page_no == 0] == [None, 206]
+    # The second answer has status 200, but no token.
+    calls = sorted(live_feed(lake, Feeds(token_errors=[503, 200])).fetch(searches).collect())
+    assert [call.status for call in calls if call.page_no == 0] == [None, None, 206]
     assert {call.page_no: call.status for call in calls} == {0: 206, 1: 206, 2: 206, 3: 204}
     with pytest.raises(Exception, match="SignInRefused"):
         live_feed(lake, Feeds(token_errors=[401])).fetch(searches)
