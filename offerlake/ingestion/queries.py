@@ -3,18 +3,20 @@
 Jobs write to the lake at `output_dir`, or to a new one in the shared workspace.
 """
 
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.ingestion import audit, backfill, counts, daily, exports, landing, repair, scan
+from offerlake.ingestion import audit, backfill, counts, daily, exports, landing, repair, retention, scan
 from offerlake.operators.days import with_landing_key
 from offerlake.operators.documents import with_offer_ref
 from offerlake.operators.pages import OK, final_answers
 from offerlake.plans import paging
 from offerlake.protocol import PAGED, RANGE
 from offerlake.sources import raw_zone
+from offerlake.sources.chunked import Pacing, QuotaReached, ReplayedFeed
 from offerlake.sources.feeds import Feed, RecordedFeed
 from offerlake.sources.http import HttpFeed
 from offerlake.sources.lake import Lake
@@ -23,6 +25,7 @@ from offerlake.workspace import materialize
 
 EXAMPLE_RUN_TIME = datetime(2024, 1, 16, 6)
 EXAMPLE_INTERRUPTION = date(2024, 1, 31)
+EXAMPLE_EXPIRY_TIME = datetime(2024, 3, 4, 12)
 
 _PAGE_COLUMNS = ("search_id", "page_no", "response_id", "outcome", "n_offers")
 
@@ -84,6 +87,50 @@ def publish_raw_days(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def expire_raw_publications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = EXAMPLE_EXPIRY_TIME
+) -> DataFrame:
+    """Restore a zone with all its publications, and expire those that no reader has been led to for a week.
+
+    Returns the expired ones, each with its day's current publication and the lines that the day's name then leads to.
+    """
+    zone = Lake(spark, output_dir).raw
+    retention.restore_publications(*load_tables(spark, data_dir, "publications", "publication_lines"), zone)
+    expired = retention.expire_publications(spark, zone.root, run_time)
+    names = [row.object_name for row in with_landing_key(expired).select("object_name").distinct().collect()]
+    current = counts.lines_per_day(zone.read(zone.resolve(*names)), "current_lines")
+    return expired.join(current, ["source", "dt"], "left").select(
+        retention.restored_id("publication").alias("publication_id"),
+        *("source", "dt", "reason", "unused_since", "n_lines", "n_bytes"),
+        retention.restored_id("current").alias("current_id"),
+        "current_lines",
+    )
+
+
+def resume_page_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fetch all searches in two runs, of which the first uses up a quota of five pages for every four searches.
+
+    Returns each page with the chunk and the run that requested it, how often it was requested, and its last call.
+    """
+    lake = Lake(spark, output_dir)
+    searches, responses = load_tables(spark, data_dir, "searches", "responses")
+    chunk_pages = max(math.ceil(searches.count() / 4), 1)
+    limited = ReplayedFeed(responses, lake, Pacing(chunk_pages=chunk_pages, page_quota=5 * chunk_pages))
+    stopped_after = None
+    try:
+        limited.fetch(searches)
+    except QuotaReached:
+        stopped_after = limited.calls.read().agg(F.max("chunk_no")).first()[0]
+        ReplayedFeed(responses, lake, Pacing(chunk_pages=chunk_pages)).fetch(searches)
+    pages = limited.calls.read().groupBy(*paging.PAGE_KEY)
+    return pages.agg(
+        F.max("chunk_no").alias("chunk_no"),
+        F.when(F.max("chunk_no") > F.lit(stopped_after), 2).otherwise(1).alias("run_no"),
+        F.count_distinct("chunk_no").alias("n_requests"),
+        F.max("response_id").alias("response_id"),
+    )
+
+
 def retry_broken_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land all searches, request their broken pages again from the second record, and land the days that this mends."""
     lake = Lake(spark, output_dir)

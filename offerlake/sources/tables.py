@@ -22,6 +22,11 @@ SCHEMAS = {
         " elapsed_ms int, status int, content_range string, body string"
     ),
     "raw_lines": "line_id bigint, source string, dt date, payload string",
+    "publications": (
+        "publication_id bigint, source string, dt date, started_at timestamp_ntz, written_at timestamp_ntz,"
+        " published_at timestamp_ntz"
+    ),
+    "publication_lines": "line_id bigint, publication_id bigint, payload string",
     "offers": (
         "record_id bigint, offer_id bigint, source string, updated_at timestamp_ntz, received_at timestamp_ntz,"
         " created_at timestamp_ntz, published_at_timestamp bigint, title string, description string,"

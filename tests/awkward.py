@@ -46,9 +46,22 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for search in searches
             for page_no in dice.choices(range(4), k=6)
         ],
+        "publications": [_publication(dice, publication_id) for publication_id in range(-5, 25)],
+        "publication_lines": [
+            {"line_id": line_id, "publication_id": _mostly(dice, dice.randrange(-3, 27), 7), "payload": payload}
+            for line_id, payload in enumerate(dice.choices([*BROKEN_TEXTS, "é🚀", "\N{BYTE ORDER MARK}{}"], k=150))
+        ],
     }
 
 
+def _publication(dice: random.Random, publication_id: int) -> dict:
+    """Its times tie, and lie on both sides of the instant at which a week's retention ends."""
+    times = [datetime(2024, 2, 26, 12) + timedelta(microseconds=step) for step in (-(10**11), -1, 0, 1, 10**12)]
+    day = {"source": dice.choice(["range", "paged"]), "dt": date(2024, 2, dice.choice([1, 1, 2, 3, 4, 5]))}
+    written = dict.fromkeys(("started_at", "written_at"), dice.choice(times))
+    return {"publication_id": publication_id, "published_at": dice.choice([*times, None, None])} | day | written
+
+
 def _mostly(dice: random.Random, usual, *odd):
     return usual if dice.random() < 0.85 else dice.choice(odd)
 
