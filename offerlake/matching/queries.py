@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.matching import lifetimes, posts, recommend, search, similar, survival
+from offerlake.matching import learning, lifetimes, posts, recommend, search, similar, survival
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_current_offers, load_table, load_tables
 
@@ -44,6 +44,12 @@ def recommend_offers(spark: SparkSession, data_dir: str, output_dir: str | None
     return Lake(spark, output_dir).table("recommendations").publish(recommended)
 
 
+def suggest_skills_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three missing skills that would each qualify a seeker fully for the most further offers."""
+    seekers = load_table(spark, data_dir, "seekers")
+    return learning.suggest_skills_to_learn(seekers, load_current_offers(spark, data_dir))
+
+
 def search_offers_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best offers for each seeker's wish."""
     return search.search_offers_ranked(load_table(spark, data_dir, "seekers"), load_current_offers(spark, data_dir))

@@ -1,10 +1,14 @@
 """The reports, run on the tables in a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.reports import estimates, pay, skills, terms, volume
+from offerlake.reports import estimates, market, pay, skills, terms, volume
 from offerlake.sources.lake import Lake
-from offerlake.sources.tables import load_current_offers, load_table
+from offerlake.sources.tables import load_current_offers, load_table, load_tables
+
+EXAMPLE_LAST_DAY = date(2024, 3, 3)
 
 
 def offer_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +16,11 @@ def offer_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.offer_volume_daily(load_current_offers(spark, data_dir))
 
 
+def open_offers_daily(spark: SparkSession, data_dir: str, last_day: date = EXAMPLE_LAST_DAY) -> DataFrame:
+    """The offers open in each region at the end of each day, and those that entered or left."""
+    return market.open_offers_daily(*load_tables(spark, data_dir, "offers", "closures", "towns"), last_day)
+
+
 def offers_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers and employers by town, region and country."""
     return volume.offers_by_place(load_current_offers(spark, data_dir), load_table(spark, data_dir, "towns"))
