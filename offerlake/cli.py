@@ -1,4 +1,4 @@
-"""The command line: `python -m offerlake daily | backfill | load | query`."""
+"""The command line: `python -m offerlake daily | backfill | load | warehouse | lines | expire | query`."""
 
 import argparse
 import inspect
@@ -14,11 +14,13 @@ from offerlake.functions.dates import previous_day, utc_day
 from offerlake.ingestion.backfill import DEFAULT_NAME, BackfillAttempt, finished_days
 from offerlake.ingestion.daily import daily_run, schedule_searches
 from offerlake.ingestion.landing import OnError
+from offerlake.ingestion.retention import RETENTION, expire_publications
 from offerlake.session import build_session
 from offerlake.sources.feeds import Feed, RecordedFeed
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_tables
 from offerlake.staging.loading import PAGED_OFFERS, RANGE_OFFERS, load_offers
+from offerlake.warehouse.evolving import load_evolving_warehouse
 
 JOB_PACKAGES = "ingestion matching models monitoring operators plans reports staging streaming warehouse".split()
 
@@ -70,6 +72,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ranged.union(paged).groupBy("source", "dt").count().orderBy(F.desc("dt"), "source")
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_evolving_warehouse(Lake(spark, options.lake)).orderBy(F.desc("typed_in"), "source", "path")
+
+
+def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Lake(spark, options.lake).raw.read_page(options.name, options.first, options.rows).orderBy("line_no")
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    root, retention = Lake(spark, options.lake).raw.root, timedelta(hours=options.retention_hours)
+    return expire_publications(spark, root, options.run_time, retention).orderBy("unused_since")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = available_queries()[options.name]
     writes = "output_dir" in inspect.signature(query).parameters
@@ -119,11 +134,26 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--name", default=DEFAULT_NAME, help="a new name fetches finished days again")
     backfill.set_defaults(command=_backfill)
 
-    load = commands.add_parser("load", parents=[output], help="load the raw zone into the feeds' typed tables")
-    load.add_argument("--lake", required=True, help="folder or URI of the lake")
+    on_lake = argparse.ArgumentParser(add_help=False, parents=[output])
+    on_lake.add_argument("--lake", required=True, help="folder or URI of the lake")
+
+    load = commands.add_parser("load", parents=[on_lake], help="load the raw zone into the feeds' typed tables")
     load.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to load; by default all")
     load.set_defaults(command=_load)
 
+    warehouse = commands.add_parser("warehouse", parents=[on_lake], help="load every field, with an inferred schema")
+    warehouse.set_defaults(command=_warehouse)
+
+    lines = commands.add_parser("lines", parents=[on_lake], help="read some lines of a raw day by their numbers")
+    lines.add_argument("name", help="the day's name, such as range/offres_2024-01-15.json")
+    lines.add_argument("--first", type=int, default=1, help="number of the first line; --rows says how many")
+    lines.set_defaults(command=_lines)
+
+    expire = commands.add_parser("expire", parents=[on_lake], help="list the copies of raw days that can be deleted")
+    expire.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="ISO time, UTC by default")
+    expire.add_argument("--retention-hours", type=float, default=RETENTION / timedelta(hours=1))
+    expire.set_defaults(command=_expire)
+
     query = commands.add_parser("query", parents=[output], help="run any job on a folder of tables")
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER", help="folder that holds the tables")

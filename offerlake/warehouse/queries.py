@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlake.ingestion.queries import restore_raw_zone
 from offerlake.operators.versions import current_offers
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import load_table, load_tables
-from offerlake.warehouse import history, quality, star, upsert
+from offerlake.warehouse import evolving, history, quality, star, upsert
 
 
 def upsert_current_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,3 +33,8 @@ def build_offer_star(spark: SparkSession, data_dir: str, output_dir: str | None
     versions, employers, towns = load_tables(spark, data_dir, "offers", "employers", "towns")
     facts = star.build_offer_star(current_offers(versions), employers, towns, Lake(spark, output_dir))
     return facts.select("offer_id", "source", "dt", "employer_name", "sector", "town_code", "region_name", "yearly_pay")
+
+
+def load_evolving_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore the raw zone, load it month by month into a typed table per source, and describe those tables."""
+    return evolving.load_evolving_warehouse(restore_raw_zone(spark, data_dir, output_dir))
