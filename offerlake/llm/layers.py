@@ -1,6 +1,7 @@
 """Unwrapping the encodings in which a text can hide another: URL and Unicode escapes, base64 and compression.
 
-Decoded bytes are held as a string with one character per byte, so every layer is a string.
+Decoded bytes are held as a string with one character per byte, so every layer is a string. A layer holds only the
+stretch of its parent that decoding changes, so the plain text around an encoded part costs nothing and is never lost.
 """
 
 import binascii
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import chain
+from typing import NamedTuple
 
 import zstandard
 
@@ -26,13 +28,27 @@ Span = tuple[int, int]
 # The base64 characters that the shortest secret, of 14 characters, takes.
 _MIN_BASE64 = 19
 
-_URL_ESCAPE = re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})")
-_UNICODE_ESCAPE = re.compile(r"""\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|["'/\\])""")
-_CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|[a-z]{2,8});")
+# An escape that is still left below this many layers is not opened, since each layer passes over its whole stretch.
+MAX_DEPTH = 256
+
+# An escape whose first character was escaped the same way again and again is undone in one step.
+_URL_ESCAPE = re.compile(r"%(?:25)*(?:([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4}))")
+_UNICODE_ESCAPE = re.compile(r"""\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|["'/\\nrt])""")
+_CHARACTER_REFERENCE = re.compile(r"&(?:amp;)*((?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|[a-z]{2,8});)")
+_CONTROL_CHARACTERS = str.maketrans("nrt", "\n\r\t")
 # In decoded bytes, the UTF-8 sequences that may spell a look-alike.
 _UTF8_SEQUENCE = re.compile(r"\xc2[\xa0\xad]|[\xe2\xe3\xef][\x80-\xbf]{2}")
 # No-break and ideographic spaces, full-width ASCII, and characters without width.
 _LOOK_ALIKE = re.compile(r"[\xa0\u3000\uff01-\uff5e\xad\u200b-\u200d\u2060\ufeff]")
+_ESCAPES = (_URL_ESCAPE, _UNICODE_ESCAPE, _CHARACTER_REFERENCE, _UTF8_SEQUENCE, _LOOK_ALIKE)
+_ESCAPE_START = re.compile(rf"[%\\&\xc2\xe2\xe3\xef{_LOOK_ALIKE.pattern[1:]}")
+_ESCAPED_WORD = re.compile(r".[!-~]*")
+
+# No secret, escape or base64 run goes on past a character that none of them has, nor from a plain word to the next.
+_SAFE_CUT = re.compile(r"[\t!$()*,<>?@\[\]^`{|}~\u0100-\U0010ffff]|\s[\w.]{1,59}\s(?=\w)", re.ASCII)
+# Cuts keep this far from every escape, so that escaped compressed bytes, of which some are printable, stay together.
+_MARGIN = 64
+
 # A run goes on after a line break if the line was full, as in mail and key files.
 _BASE64_RUN = re.compile(rf"[\w+/-]{{{_MIN_BASE64},}}(?:(?<=[\w+/-]{{60}})\r?\n[\w+/-]+)*", re.ASCII)
 _LINE_BREAK = re.compile(r"\r?\n")
@@ -41,6 +57,8 @@ _URL_SAFE_ALPHABET = str.maketrans("-_", "+/")
 # How gzip, zlib, bzip2, xz and Zstandard streams begin.
 _COMPRESSED = re.compile(r"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd")
 _BYTES = re.compile(r"[\x00-\xff]+")
+# A stream that is too large to read is taken to end where plain text begins again.
+_PLAIN_TEXT = re.compile(r"(?<![\s!-~])\s*+(?:[!-~]++\s++){8}|[^\x00-\xff]|\Z", re.ASCII)
 _DAMAGE = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
 _MAX_DICTIONARY_BYTES = 128 * 1024 * 1024
 _READ_BYTES = 256
@@ -54,6 +72,11 @@ class Layer:
     encoding: str = ""
     parent: "Layer | None" = None
     to_parent: Callable[[int, int], Span] | None = None
+    depth: int = 0
+
+    def inner(self, text: str, encoding: str, start: int, to_part: Callable[[int, int], Span]) -> "Layer":
+        """A layer decoded from the part of this one that begins at `start`. `to_part` maps its spans into that part."""
+        return Layer(text, encoding, self, lambda *span: tuple(start + edge for edge in to_part(*span)), self.depth + 1)
 
     def locate(self, start: int, end: int) -> tuple[Span, list[str]]:
         """The span of the document that holds a span of this layer, and the encodings between, outermost first."""
@@ -65,57 +88,114 @@ class Layer:
         return (start, end), encodings[::-1]
 
 
-def unwrap(text: str, max_decoded: int) -> Iterator[tuple[Layer, bool]]:
+class _Stream(NamedTuple):
+    """What `length` compressed bytes hold. It `is_sound` unless it is damaged or cut off."""
+
+    encoding: str
+    content: bytes
+    length: int
+    is_sound: bool
+
+
+def unwrap(text: str, max_inflated: int) -> Iterator[tuple[Layer, bool]]:
     """The text and every layer within it, shallowest first, until decoding yields nothing new.
 
     A layer that was met before at the same place is skipped, which ends cycles and saves opening any twice.
-    Each comes with whether it was opened in turn. Those that are have `max_decoded` characters in all at most.
+    Each comes with whether it was opened in turn. All are, but for compressed streams that would take the text beyond
+    `max_inflated` characters, and words that still hold an escape at `MAX_DEPTH`.
     """
-    worklist, seen, room = deque([Layer(text)]), set(), max_decoded
+    worklist, seen, room = deque([Layer(text)]), set(), max_inflated
     while worklist:
         layer = worklist.popleft()
         yield layer, True
-        for inner in chain(_unescaped(layer), _from_base64(layer), _decompressed(layer, lambda: room)):
-            digest = blake2b(inner.text.encode(errors="surrogatepass"), digest_size=16).digest()
-            if not inner.text or (identity := (digest, inner.locate(0, len(inner.text))[0])) in seen:
-                continue
-            seen.add(identity)
+        inflated, edges = [], [0]
+        for start, stream in _streams(layer.text, lambda: room):
+            # Any part of the content stands for the whole stream.
+            inner = layer.inner(stream.content.decode("latin-1"), stream.encoding, start, _whole(stream.length))
+            edges += [start, start + stream.length] if stream.is_sound else []
             if len(inner.text) <= room:
                 room -= len(inner.text)
-                worklist.append(inner)
+                inflated.append(inner)
             else:
-                # Halving bounds the work that bombs can cause, and leaves room for the layers beside one.
+                # Halving bounds the work that bombs can cause, and leaves room for the streams beside one.
                 room //= 2
                 yield inner, False
+        uncompressed = zip(edges[::2], [*edges[1::2], len(layer.text)])
+        unescaped = (inner for part in uncompressed for inner in _unescaped(layer, *part))
+        if layer.depth >= MAX_DEPTH:
+            yield from ((word, False) for word in _escaped_words(layer))
+            unescaped = ()
+        for inner in chain(unescaped, _from_base64(layer), inflated):
+            digest = blake2b(inner.text.encode(errors="surrogatepass"), digest_size=16).digest()
+            if inner.text and (identity := (digest, inner.locate(0, len(inner.text))[0])) not in seen:
+                seen.add(identity)
+                worklist.append(inner)
+
+
+def _unescaped(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """Each stretch with escapes, less the first kind that it has. Other kinds follow as that is opened in turn."""
+    for first, last in _escaped_stretches(layer.text, start, end):
+        stretch = layer.text[first:last]
+        for encoding, pattern, replace in (
+            ("url", _URL_ESCAPE, lambda escape: chr(int(escape[1] or escape[2], 16))),
+            ("unicode", _UNICODE_ESCAPE, lambda escape: _escaped_character(escape[0])),
+            ("unicode", _CHARACTER_REFERENCE, lambda escape: html.unescape(f"&{escape[1]}")),
+            ("unicode", _UTF8_SEQUENCE, lambda sequence: sequence[0].encode("latin-1").decode(errors="replace")),
+            ("unicode", _LOOK_ALIKE, lambda character: _plain_character(character[0])),
+        ):
+            text, to_stretch = _substitute(stretch, pattern, replace)
+            if text != stretch:
+                yield layer.inner(text, encoding, first, to_stretch)
+                break
+
+
+def _escaped_stretches(text: str, start: int, end: int) -> Iterator[Span]:
+    """The stretches around the escapes between two places, each widened until no later match can cross its ends."""
+    while escape := _next_escape(text, start, end):
+        first, reach = None, 2 * _MARGIN
+        while first is None:
+            earliest = max(escape.start() - reach, start)
+            cuts = (cut.end() for cut in _SAFE_CUT.finditer(text, earliest, escape.start() - _MARGIN))
+            first, reach = max(cuts, default=start if earliest == start else None), 2 * reach
+        while escape:
+            cut = _SAFE_CUT.search(text, escape.end() + _MARGIN, end)
+            start = cut.end() if cut else end
+            escape = cut and _next_escape(text, start - _MARGIN, min(start + _MARGIN, end))
+        yield first, start
+
+
+def _next_escape(text: str, start: int, end: int) -> re.Match | None:
+    """The first escape that begins between two places."""
+    found = (kind.match(text, first.start()) for first in _ESCAPE_START.finditer(text, start, end) for kind in _ESCAPES)
+    return next(filter(None, found), None)
+
+
+def _escaped_words(layer: Layer) -> Iterator[Layer]:
+    position = 0
+    while escape := _next_escape(layer.text, position, len(layer.text)):
+        word = _ESCAPED_WORD.match(layer.text, escape.start())
+        yield layer.inner(word[0], "escapes", word.start(), _whole(len(word[0])))
+        position = word.end()
+
 
+def _whole(length: int) -> Callable[[int, int], Span]:
+    return lambda *_: (0, length)
 
-def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """The layer without the first kind of escape that it has. Other kinds follow as that layer is opened in turn."""
-    if layer.parent and _COMPRESSED.match(layer.text):
-        return
-    for encoding, pattern, replace in (
-        ("url", _URL_ESCAPE, lambda escape: chr(int(escape.lstrip("%u"), 16))),
-        ("unicode", _UNICODE_ESCAPE, lambda escape: chr(int(escape[2:], 16)) if escape[2:] else escape[1]),
-        ("unicode", _CHARACTER_REFERENCE, html.unescape),
-        ("unicode", _UTF8_SEQUENCE, lambda sequence: sequence.encode("latin-1").decode(errors="replace")),
-        ("unicode", _LOOK_ALIKE, _plain_character),
-    ):
-        text, to_parent = _substitute(layer.text, pattern, replace)
-        if text != layer.text:
-            yield Layer(text, encoding, layer, to_parent)
-            return
+
+def _escaped_character(escape: str) -> str:
+    return chr(int(escape[2:], 16)) if escape[2:] else escape[1].translate(_CONTROL_CHARACTERS)
 
 
 def _plain_character(character: str) -> str:
     return "" if unicodedata.category(character) == "Cf" else unicodedata.normalize("NFKC", character)
 
 
-def _substitute(text: str, pattern: re.Pattern, replace: Callable[[str], str]) -> tuple[str, Callable]:
+def _substitute(text: str, pattern: re.Pattern, replace: Callable[[re.Match], str]) -> tuple[str, Callable]:
     """Replace every match, and return the new text with a function that maps its spans back."""
     new_starts, new_ends, old_starts, old_ends = (array("i", [0]) for _ in range(4))
 
     def record(match: re.Match) -> str:
-        replacement = replace(match[0])
+        replacement = replace(match)
         new_starts.append(new_ends[-1] + match.start() - old_ends[-1])
         new_ends.append(new_starts[-1] + len(replacement))
         old_starts.append(match.start())
@@ -140,29 +220,23 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
             text = binascii.a2b_base64(digits[skipped:usable] + "==").decode("latin-1")
             # Bytes that look like noise may still spell a secret once their own layers are undone.
-            yield Layer(text, "base64", layer, _base64_spans(match.start(), skipped, to_run))
-
+            yield layer.inner(text, "base64", match.start(), _base64_spans(skipped, to_run))
 
-def _base64_spans(run_start: int, skipped: int, to_run: Callable[[int, int], Span]) -> Callable[[int, int], Span]:
-    def to_parent(start: int, end: int) -> Span:
-        first, last = to_run(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
-        return run_start + first, run_start + last
 
-    return to_parent
+def _base64_spans(skipped: int, to_run: Callable[[int, int], Span]) -> Callable[[int, int], Span]:
+    return lambda start, end: to_run(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
-def _decompressed(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
+def _streams(text: str, room: Callable[[], int]) -> Iterator[tuple[int, _Stream]]:
     position = 0
-    while magic := _COMPRESSED.search(layer.text, position):
-        start = magic.start()
-        encoding, content, consumed = _inflate(layer.text, start, room())
-        # Any part of the content stands for the whole stream.
-        yield Layer(content.decode("latin-1"), encoding, layer, lambda *_, span=(start, start + consumed): span)
-        position = start + (consumed if content else 1)
+    while magic := _COMPRESSED.search(text, position):
+        stream = _inflate(text, magic.start(), room())
+        yield magic.start(), stream
+        position = magic.start() + (stream.length if stream.is_sound else 1)
 
 
-def _inflate(text: str, start: int, room: int) -> tuple[str, bytes, int]:
-    """The format, content and length of the stream at `start`. It is read up to any damage, or a little past `room`."""
+def _inflate(text: str, start: int, room: int) -> _Stream:
+    """The stream at `start`, read up to any damage, or a little past `room`."""
     encoding, stream = {
         "\x1f": lambda: ("gzip", zlib.decompressobj(16 + zlib.MAX_WBITS)),
         "x": lambda: ("zlib", zlib.decompressobj()),
@@ -179,6 +253,7 @@ def _inflate(text: str, start: int, room: int) -> tuple[str, bytes, int]:
         except _DAMAGE:
             break
         position = piece.end()
-    if content.tell() > room and not stream.eof:
-        position = _BYTES.match(text, start).end()
-    return encoding, content.getvalue(), position - start - len(stream.unused_data)
+    is_too_large = content.tell() > room
+    if is_too_large and not stream.eof:
+        position = _PLAIN_TEXT.search(text, position).start()
+    return _Stream(encoding, content.getvalue(), position - start - len(stream.unused_data), stream.eof or is_too_large)

@@ -26,11 +26,11 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 8
 
-# The kind of a span that was too large to unwrap, such as a compression bomb. It may hide anything.
+# The kind of a span that is too large or too deep to unwrap, such as a compression bomb. It may hide anything.
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 
-# A document may decode to this many characters, and to so many more for each of its own.
+# A document's compressed streams may inflate to this many characters, and to so many more for each of its own.
 MAX_DECODED_CHARS = 32 * 1024 * 1024
 _DECODED_PER_CHAR = 32
 
@@ -54,8 +54,8 @@ def scan_secrets(
     """Add each whole text's `Finding`s, ordered by start and then as in `KINDS`, without a shuffle.
 
     In each layer, matches of one kind are leftmost and do not overlap; those of different kinds may. An assignment's
-    span includes its name. A null or empty text has no findings, and repeated rows stay. Other columns pass through;
-    one named `into` is replaced.
+    span includes its name. A null or empty text has no findings, repeated rows stay, and an empty table gives no rows.
+    Other columns pass through; one named `into` is replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

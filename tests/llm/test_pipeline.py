@@ -34,9 +34,16 @@ def test_no_documents_give_no_ids(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
+def test_a_corpus_of_odd_rows_passes_all_stages(spark, odd_corpus):
+    rows = corpus_pipeline.run(spark, odd_corpus).collect()
+    assert rows and all(row.decodes_to_text for row in rows)
+    assert max(Counter(row.doc_id for row in rows).values()) <= 2
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, empty_corpus, name, stage):
-    rows = [(number, text, "en", "s", None) for number, text in enumerate(ODD_TEXTS)] + [(None,) * 5]
+    texts = [*ODD_TEXTS, f"{prose(random.Random(0), 300_000)} &{'amp;' * 400}"]
+    rows = [(number, text, "en", "s", None) for number, text in enumerate(texts)] + [(None,) * 5]
     clashing = ("score", "fingerprint", "secrets", "size", "copies", "document", "original_0", "token_ids")
     docs = small_table(spark, rows * 2, DOCUMENTS).selectExpr("*", *(f"'kept' AS {column}" for column in clashing))
     result = stage(spark, docs, empty_corpus)
@@ -48,6 +55,11 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, empty_corpus, nam
         assert kept <= set(docs.collect()) and len(kept) >= len(rows) - 2
 
 
+def test_a_text_that_begins_like_a_compressed_stream_is_still_unwrapped(spark, empty_corpus):
+    docs = small_table(spark, [(1, "x^2 is a square password%26#61;made-up-value", "en", "s", 44)], DOCUMENTS)
+    assert corpus_pipeline.hide_secrets(spark, docs, empty_corpus).first().text == "x^2 is a square [REDACTED]"
+
+
 def test_redaction_corrects_the_length(spark, empty_corpus):
     docs = small_table(spark, [(1, "a token=made-up-value", "en", "s", 21)], DOCUMENTS)
     assert corpus_pipeline.hide_secrets(spark, docs, empty_corpus).collect() == [(1, "a [REDACTED]", "en", "s", 12)]

@@ -3,11 +3,14 @@
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
+import random
 import re
 import zlib
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pytest
 import zstandard
@@ -18,6 +21,7 @@ from offerlake.llm import layers
 from offerlake.llm.queries import secret_spans
 from offerlake.llm.secrets import find_secrets, redact_secrets, scan_secrets
 from offerlake.sources.tables import small_table
+from tests.llm.support import prose
 from tests.support import read_rows
 
 SECRET = "password=made-up-value"
@@ -108,6 +112,55 @@ def test_look_alikes_inside_base64_are_unwrapped(disguised, depth):
     assert find_secrets(f"x {blob} y") == [expected]
 
 
+def plainly_decoded(text: str) -> set[str]:
+    """The text and everything that undoing one kind of escape in all of it leads to, again and again."""
+    by_backslash = re.sub(r"\\u([0-9a-f]{4})", lambda escape: chr(int(escape[1], 16)), text)
+    further = {unquote(text, "latin-1"), by_backslash, re.sub(r"&#?\w+;", lambda name: html.unescape(name[0]), text)}
+    return {text}.union(*map(plainly_decoded, further - {text}))
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.integers(), st.lists(st.sampled_from(["%{:02x}", "\\u{:04x}", "&#{};"]), max_size=3), st.booleans())
+def test_stretches_hide_nothing_that_decoding_the_whole_text_shows(seed, escapes, in_base64):
+    dice = random.Random(seed)
+    value = "made-up-" + "v" * dice.choice([0, 300])
+    hidden = "token" + " " * dice.choice([0, 1, 200]) + "=" + " " * dice.choice([0, 1, 200]) + value
+    for escape in escapes:
+        hidden = re.sub(r"[%&\\=]|(?<=k)e|v$", lambda character: escape.format(ord(character[0])), hidden)
+    before = dice.choice(["x^2 ", "BZh91AY ", "100%25 ", ""]) + prose(dice, dice.randrange(60)) + " "
+    text = f"{before}{hidden} {prose(dice, dice.randrange(60))}"
+    assert any(layer[:end].endswith(value) for layer in plainly_decoded(text) for *_, end in plain_spans(layer))
+    start, end = len(before), len(before) + len(hidden)
+    if in_base64:
+        text, start, end = base64.b64encode(text.encode()).decode(), 4 * start // 3, (4 * end + 2) // 3
+    spans = [finding[1:3] for finding in find_secrets(text) if finding.kind == "assign"]
+    assert (start, end) in spans and all(start <= first < last <= end for first, last in spans)
+
+
+@pytest.mark.parametrize("nested", ["&" + "amp;" * 400, "%" + "25" * 6_000, "&" + "#37;26" * 100])
+def test_deeply_escaped_characters_cost_little_and_leave_clean_text_alone(nested):
+    text = f"{prose(random.Random(0), 200_000)} {nested} the end"
+    assert [finding[:3] for finding in find_secrets(text)] == plain_spans(text)
+    assert sum(len(layer.text) for layer, _ in layers.unwrap(text, 0)) < 1.2 * len(text)
+
+
+def test_only_the_word_that_is_nested_too_deeply_is_opaque():
+    around, nested = prose(random.Random(0), 100), "&" + "#37;26" * layers.MAX_DEPTH
+    [finding] = find_secrets(f"{around} {nested} {around}")
+    assert finding[:3] == ("opaque", len(around) + 1, len(around) + 1 + len(nested))
+
+
+def test_a_secret_across_an_escaped_line_break_of_base64_is_found():
+    [finding] = find_secrets(json.dumps(base64.encodebytes(b" " * 50 + SECRET.encode() + b" " * 50).decode()))
+    assert (finding.kind, finding.encodings) == ("assign", ["unicode", "base64"])
+
+
+def test_a_bomb_in_the_text_itself_does_not_take_the_text_after_it():
+    bomb, after = gzip.compress(b" " * 20_000_000).decode("latin-1"), prose(random.Random(0), 500)
+    [finding] = find_secrets(bomb + after, max_decoded=0)
+    assert finding[:3] == ("opaque", 0, len(bomb))
+
+
 def test_a_compression_bomb_is_reported_rather_than_unpacked():
     bomb = base64.b64encode(gzip.compress(b" " * 20_000_000)).decode()
     [finding] = find_secrets(f"x {bomb} y", max_decoded=0)
@@ -115,7 +168,8 @@ def test_a_compression_bomb_is_reported_rather_than_unpacked():
 
 
 def test_a_layer_that_decodes_to_itself_is_opened_once(monkeypatch):
-    monkeypatch.setattr(layers, "_inflate", lambda text, start, room: ("zlib", text.encode("latin-1"), len(text)))
+    quine = layers._Stream("zlib", b"x\x9c quine", 8, is_sound=True)
+    monkeypatch.setattr(layers, "_inflate", lambda text, start, room: quine)
     assert len(list(layers.unwrap("x\x9c quine", 10**9))) == 2
 
 
