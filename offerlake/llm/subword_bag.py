@@ -7,6 +7,7 @@ that into the probability of label 1. Vectors and softmax are trained together.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,30 +24,39 @@ NEUTRAL_WORDS = 20
 # The odd 64-bit multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET_MASK = 2**BUCKET_BITS - 1
-_TRAINING_SLICE_BYTES = 256 * 1024
+_WORDS_AT_ONCE = 32_768
+_CONTRAST = np.array([-1.0, 1.0])
+
+
+class Matrix(NamedTuple):
+    """The entries of a sparse matrix of texts by buckets: how often the text has the bucket, per word."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shares: np.ndarray
 
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    A few telling words would drown in the mean of all the others. So an n-gram gets a vector only if one class has it
-    `min_ratio` times as often as the other, with a G-test of `min_evidence` (3.8 is p = 0.05). The vector learns the
-    faster the higher that ratio is, and a group lasso of strength `sparsity` shrinks away those that others explain.
+    Every n-gram of the training texts has a vector. A few telling words would drown in the mean of all the others, so
+    a vector learns the faster the more its n-gram favours one class, and a group lasso of strength `sparsity` holds it
+    at zero for as long as the loss pulls at it less than that. Steps skip such vectors. After every `review_every`
+    steps the gradients of all n-grams are computed, and any vector that the lasso no longer holds starts to move.
     """
 
     dimensions: int = 8
     steps: int = 300
     learning_rate: float = 0.1
-    min_evidence: float = 3.8
-    min_ratio: float = 4.0
     sparsity: float = 3e-4
+    review_every: int = 20
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """`vectors` has a row for each of the n-gram `buckets`; those of all other buckets are zero."""
+    """`vectors` has a row for each of the n-gram `buckets`; training left those of all other buckets at zero."""
 
     buckets: np.ndarray
     vectors: np.ndarray
@@ -56,25 +66,39 @@ class SubwordClassifier:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> "SubwordClassifier":
         """Minimise cross-entropy with Adam. With one class or none, every text gets the smoothed share of label 1."""
-        buckets, scales = _telling_buckets(texts, labels, training)
-        rows, columns, shares = _bags(texts, buckets)
-        shares *= scales[columns]
-        random = np.random.default_rng(training.seed)
-        vectors = random.normal(0, 0.01, (len(buckets), training.dimensions))
-        weights = random.normal(0, 0.5, (training.dimensions, 2))
-        bias = np.log(np.bincount(labels, minlength=2) + [2.0, 1.0])
+        bags, sizes = Bags(texts), np.bincount(labels, minlength=2)
+        scales, buckets = bags.favour(labels), np.zeros(0, int)
+        matrix, vectors = bags.matrix(buckets), np.zeros((0, training.dimensions))
+        weights = np.random.default_rng(training.seed).normal(0, 0.5, (training.dimensions, 2))
+        bias = np.log(sizes + [2.0, 1.0])
         optimiser = _Adam([vectors, weights, bias])
-        contrast = np.array([-1.0, 1.0])
-        for step in range(training.steps if len(buckets) else 0):
-            # Two classes differ by one margin, so passes over the bags need one number per n-gram, not a vector.
-            direction = weights @ contrast
-            margins = np.bincount(rows, shares * (vectors @ direction)[columns], len(labels)) + bias @ contrast
-            errors = (_sigmoid(margins) - labels) / len(labels)
-            pull = np.bincount(columns, shares * errors[rows], len(buckets))
+        for step in range(training.steps if sizes.all() else 0):
+            if step % training.review_every == 0:
+                errors = cls(buckets, vectors * scales[buckets, None], weights, bias).errors(matrix, labels)
+                pulls = np.abs(bags.sums_by_bucket(errors) * scales) * np.linalg.norm(weights @ _CONTRAST)
+                freed = np.setdiff1d(np.flatnonzero(pulls > training.sparsity), buckets)
+                matrix = Matrix(*map(np.append, matrix, bags.matrix(freed, first_column=len(buckets))))
+                buckets, vectors = np.append(buckets, freed), optimiser.add_vectors(len(freed))
+            model = cls(buckets, vectors * scales[buckets, None], weights, bias)
+            to_vectors, *others = model.gradients(matrix, labels)
             shrink = training.sparsity * vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
-            gradients = np.outer(pull, direction) + shrink, np.outer(pull @ vectors, contrast), errors.sum() * contrast
-            optimiser.step(gradients, training.learning_rate * (1 - step / training.steps))
-        return cls(buckets, vectors * scales[:, None], weights, bias)
+            rate = training.learning_rate * (1 - step / training.steps)
+            optimiser.step((to_vectors * scales[buckets, None] + shrink, *others), rate)
+        return cls(buckets, vectors * scales[buckets, None], weights, bias)
+
+    def errors(self, matrix: Matrix, labels: np.ndarray) -> np.ndarray:
+        """The derivative of the mean cross-entropy by the margin of each text in a matrix over `buckets`."""
+        # Two classes differ by one margin, so a pass over the matrix needs one number per n-gram, not a vector.
+        by_column = self.vectors @ (self.weights @ _CONTRAST)
+        margins = np.bincount(matrix.rows, matrix.shares * by_column[matrix.columns], len(labels))
+        return (_sigmoid(margins + self.bias @ _CONTRAST) - labels) / len(labels)
+
+    def gradients(self, matrix: Matrix, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradients of the mean cross-entropy for the `vectors`, the `weights` and the `bias`."""
+        errors = self.errors(matrix, labels)
+        pull = np.bincount(matrix.columns, matrix.shares * errors[matrix.rows], len(self.buckets))
+        to_weights = np.outer(pull @ self.vectors, _CONTRAST)
+        return np.outer(pull, self.weights @ _CONTRAST), to_weights, errors.sum() * _CONTRAST
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
@@ -91,6 +115,59 @@ class SubwordClassifier:
         return _sigmoid(sums / (np.diff(offsets) + NEUTRAL_WORDS) + self.bias[1] - self.bias[0])
 
 
+class Bags:
+    """All n-grams of some texts, held as the words of each text and the buckets of each distinct word."""
+
+    def __init__(self, texts: pa.Array):
+        words, self._offsets = _words(texts)
+        coded = words.dictionary_encode()
+        self._words, self._per_word = coded.indices.to_numpy(), 1 / (np.diff(self._offsets) + NEUTRAL_WORDS)
+        sizes, buckets = [np.zeros(0, int)], [np.zeros(0, np.int32)]
+        for first in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
+            some = coded.dictionary[first : first + _WORDS_AT_ONCE]
+            held = np.sort(np.concatenate([numbers << BUCKET_BITS | found for numbers, found in _ngrams(some)]))
+            sizes.append(np.bincount(held >> BUCKET_BITS, minlength=len(some)))
+            buckets.append((held & _BUCKET_MASK).astype(np.int32))
+        self._sizes, self._buckets = np.concatenate(sizes), np.concatenate(buckets)
+
+    def favour(self, labels: np.ndarray) -> np.ndarray:
+        """For every bucket, the logarithm of how many times as often the texts of one class have it as the others."""
+        present = np.zeros((2, 2**BUCKET_BITS), np.float32)
+        for rows, buckets, _ in self._occurrences(self._sizes, self._buckets):
+            np.add.at(present.ravel(), (labels[rows] << BUCKET_BITS) | buckets, np.float32(1))
+        present /= np.maximum(np.bincount(labels, minlength=2), 1)[:, None]
+        present += 1 / max(len(labels), 1)
+        return np.abs(np.log(present[1] / present[0]))
+
+    def sums_by_bucket(self, by_text: np.ndarray) -> np.ndarray:
+        """For every bucket, the texts' numbers added up, each as often per word as the text has the bucket."""
+        by_word = np.bincount(self._words, np.repeat(by_text * self._per_word, np.diff(self._offsets)))
+        sums = np.zeros(2**BUCKET_BITS, np.float32)
+        np.add.at(sums, self._buckets, np.repeat(by_word.astype(np.float32), self._sizes))
+        return sums
+
+    def matrix(self, buckets: np.ndarray, first_column: int = 0) -> Matrix:
+        """The matrix whose columns, from `first_column` on, are some sorted buckets."""
+        is_wanted = np.zeros(2**BUCKET_BITS, bool)
+        is_wanted[buckets] = True
+        kept = np.flatnonzero(is_wanted[self._buckets])
+        sizes = np.diff(np.searchsorted(kept, offsets_of(self._sizes)))
+        nothing = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        rows, met, shares = map(np.concatenate, zip(nothing, *self._occurrences(sizes, self._buckets[kept])))
+        return Matrix(rows, first_column + np.searchsorted(buckets, met), shares)
+
+    def _occurrences(self, sizes: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Slice by slice: a text, a bucket in it, and how often per word. Each word has `sizes` of the `buckets`."""
+        starts = offsets_of(sizes)
+        for part in slices(np.diff(self._offsets), _WORDS_AT_ONCE):
+            offsets = self._offsets[part.start : part.stop + 1]
+            words = self._words[offsets[0] : offsets[-1]]
+            keys = np.repeat(owners(offsets) << BUCKET_BITS, sizes[words])
+            keys, counts = np.unique(keys | buckets[ranges(starts[words], sizes[words])], return_counts=True)
+            rows = part.start + (keys >> BUCKET_BITS)
+            yield rows, keys & _BUCKET_MASK, counts * self._per_word[rows]
+
+
 class _Adam:
     """Adam with one step size per array, so that rare n-grams move less than common ones."""
 
@@ -99,9 +176,15 @@ class _Adam:
         self._means = [np.zeros_like(values) for values in parameters]
         self._squares = np.zeros(len(parameters))
 
+    def add_vectors(self, number: int) -> np.ndarray:
+        """Append rows of zeros to the first array, and return the longer one that is moved from now on."""
+        for arrays in (self._parameters, self._means):
+            arrays[0] = np.pad(arrays[0], [(0, number), (0, 0)])
+        return self._parameters[0]
+
     def step(self, gradients: tuple[np.ndarray, ...], rate: float) -> None:
         self._steps += 1
-        self._squares += 0.1 * ([np.square(gradient).max() for gradient in gradients] - self._squares)
+        self._squares += 0.1 * ([np.square(gradient).max(initial=0) for gradient in gradients] - self._squares)
         seen = 1 - 0.9**self._steps
         for values, mean, square, gradient in zip(self._parameters, self._means, self._squares, gradients):
             mean += 0.1 * (gradient - mean)
@@ -126,44 +209,3 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if length in NGRAM_LENGTHS:
             inside = np.flatnonzero(word_numbers[: len(hashes)] == word_numbers[length - 1 :])
             yield word_numbers[inside], (hashes[inside] >> (64 - BUCKET_BITS)).view(np.int64)
-
-
-def _occurrences(texts: pa.Array, is_wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Slice by slice: a text's number, a wanted bucket that occurs in it, and how often per word."""
-    for part in slices(pc.binary_length(texts).to_numpy(), _TRAINING_SLICE_BYTES):
-        words, offsets = _words(texts[part])
-        # Each distinct word is hashed once, and its occurrences then fetch their buckets.
-        coded = words.dictionary_encode()
-        held = np.concatenate([numbers << BUCKET_BITS | buckets for numbers, buckets in _ngrams(coded.dictionary)])
-        held = np.sort(held if is_wanted is None else held[is_wanted[held & _BUCKET_MASK]])
-        sizes, numbers = np.bincount(held >> BUCKET_BITS, minlength=len(coded.dictionary)), coded.indices.to_numpy()
-        keys = (held & _BUCKET_MASK)[ranges(offsets_of(sizes)[numbers], sizes[numbers])]
-        keys |= np.repeat(owners(offsets) << BUCKET_BITS, sizes[numbers])
-        keys, counts = np.unique(keys, return_counts=True)
-        rows = keys >> BUCKET_BITS
-        yield part.start + rows, keys & _BUCKET_MASK, counts / (np.diff(offsets) + NEUTRAL_WORDS)[rows]
-
-
-def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence in a text depends on its label, and the log ratio of their shares of each class."""
-    present = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for rows, buckets, _ in _occurrences(texts):
-        np.add.at(present.ravel(), (labels[rows] << BUCKET_BITS) | buckets, np.int32(1))
-    buckets = np.flatnonzero(present.sum(axis=0) > 1)
-    sizes = np.bincount(labels, minlength=2)[:, None]
-    observed = np.stack([present[:, buckets], sizes - present[:, buckets]])
-    expected = observed.sum(axis=1, keepdims=True) * sizes / max(len(labels), 1)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    buckets = buckets[2 * (observed * np.log(ratios)).sum(axis=(0, 1)) >= training.min_evidence]
-    shares = present[:, buckets] / np.maximum(sizes, 1) + 1 / max(len(labels), 1)
-    favour = shares.max(axis=0) / shares.min(axis=0)
-    return buckets[favour >= training.min_ratio], np.log(favour[favour >= training.min_ratio])
-
-
-def _bags(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of texts by the sorted `buckets`, as rows, columns and values."""
-    is_wanted = np.zeros(2**BUCKET_BITS, bool)
-    is_wanted[buckets] = True
-    nothing = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    rows, met, shares = map(np.concatenate, zip(nothing, *_occurrences(texts, is_wanted)))
-    return rows, np.searchsorted(buckets, met), shares

@@ -49,8 +49,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: SubwordClassifier, text: str = "text", into: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic, without a shuffle.
 
-    Null and empty texts get the score of a text without telling words. Equal texts score alike, and repeated rows
-    stay. Other columns pass through; one named `into` is replaced.
+    Null and empty texts get the score of a text without telling words. Equal texts score alike, repeated rows stay,
+    and an empty table gives no rows. Other columns pass through; one named `into` is replaced.
     """
     return docs.withColumn(into, _score(docs, model, text))
 

@@ -3,10 +3,13 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from offerlake.llm import toxicity
 from offerlake.llm.queries import toxicity_scores
+from offerlake.llm.subword_bag import BUCKET_BITS, NEUTRAL_WORDS, NGRAM_LENGTHS, Bags, SubwordClassifier, Training
 from offerlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from offerlake.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, prose, write_corpus
@@ -34,6 +37,52 @@ def model(spark):
     return fit(spark, [*LABELS, *LABELS[:9], (None, 1), (3, None), (5, 7), (999, 1)])
 
 
+def ngram_buckets(text: str) -> list[int]:
+    buckets = []
+    for word in (f"<{word}>" for word in text.lower().split()):
+        for ngram in (word[at : at + size] for size in NGRAM_LENGTHS for at in range(len(word) - size + 1)):
+            code = 0
+            for character in ngram:
+                code = (code + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            buckets.append(code >> (64 - BUCKET_BITS))
+    return buckets
+
+
+def plain_softmax(model: SubwordClassifier, text: str) -> np.ndarray:
+    vectors = dict(zip(model.buckets.tolist(), model.vectors))
+    total = sum((vectors.get(bucket, 0) for bucket in ngram_buckets(text)), np.zeros(len(model.weights)))
+    odds = np.exp(total / (len(text.split()) + NEUTRAL_WORDS) @ model.weights + model.bias)
+    return odds / odds.sum()
+
+
+def test_scores_equal_a_softmax_of_the_mean_of_ngram_vectors(spark, model):
+    texts = [*TEXTS[:6], "", "Grublewort été 🚀"]
+    assert scores(spark, model, texts) == pytest.approx([plain_softmax(model, text)[1] for text in texts], rel=1e-4)
+
+
+def test_gradients_equal_differences_of_the_plain_loss():
+    texts, labels, dice = ["ab ab c", "c dé", ""], np.array([1, 0, 0]), np.random.default_rng(0)
+    bags, buckets = Bags(pa.array(texts)), np.unique(ngram_buckets(" ".join(texts)))
+    model = SubwordClassifier(buckets, *(dice.normal(size=shape) for shape in [(len(buckets), 3), (3, 2), 2]))
+    gradients = model.gradients(bags.matrix(buckets), labels)
+    for values, gradient in zip((model.vectors, model.weights, model.bias), gradients):
+        for place in np.ndindex(values.shape):
+            losses = []
+            for step in (1e-6, -1e-6):
+                values[place] += step
+                losses.append(-np.mean([np.log(plain_softmax(model, text)[y]) for text, y in zip(texts, labels)]))
+            assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 1e-6, abs=1e-5)
+    reviewed = bags.sums_by_bucket(model.errors(bags.matrix(buckets), labels))[buckets]
+    assert np.outer(reviewed, model.weights @ [-1, 1]) == pytest.approx(gradients[0], abs=1e-6)
+
+
+def test_without_the_lasso_every_ngram_learns_even_if_it_occurs_once():
+    texts = ["grubblewort", "kalomi sute", "vira"]
+    model = SubwordClassifier.fit(pa.array(texts), np.array([1, 0, 0]), Training(steps=5, sparsity=0))
+    assert sorted(model.buckets) == sorted(ngram_buckets(" ".join(texts)))
+    assert np.linalg.norm(model.vectors, axis=1).all()
+
+
 def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, model):
     clean = [prose(DICE, 30) for _ in range(20)]
     misspelt = [f"{clean[0]} GRUBBBLEWORT! snarfheadz", "you grublewort, snarf-head"]
