@@ -30,6 +30,7 @@ BLOCK_ROWS = 8_192
 # A lookup in a table takes about as long as verifying this many matches.
 _LOOKUP_COST = 4
 _MATCHES_AT_ONCE = 1 << 20
+_MAX_SEGMENTS = 16
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,13 @@ def hamming_links(
 ) -> DataFrame:
     """Pairs of `node`s that connect all rows whose distinct `fingerprint`s differ in at most `max_distance` bits.
 
-    The connections are the same for any `n_segments`. By default it is the number that needs the least work.
+    The connections are the same for any `n_segments`. By default it is the one that needs the least work among those
+    that leave a ball to search, which are no more than `max_distance`.
     """
     ship_package()
     n_rows = distinct.count()
     cell_bits = math.ceil(math.log2(max(1, 2 * n_rows / block_rows)))
-    choices = [_segments(count, max_distance, cell_bits) for count in ([n_segments] if n_segments else range(2, 17))]
-    segments = min(choices, key=lambda choice: _expected_work(choice, n_rows))
+    segments = choose_segments(n_rows, max_distance, cell_bits, n_segments)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +79,13 @@ def hamming_links(
     return pairs.mapInArrow(link, "node bigint, other bigint")
 
 
+def choose_segments(n_rows: int, max_distance: int, cell_bits: int, n_segments: int | None = None) -> list[Segment]:
+    """The segments with which `hamming_links` searches so many fingerprints."""
+    counts = [n_segments] if n_segments else range(2, min(max(max_distance, 2), _MAX_SEGMENTS) + 1)
+    choices = (_segments(count, max_distance, cell_bits) for count in counts)
+    return min(choices, key=lambda choice: _expected_work(choice, n_rows))
+
+
 def _segments(count: int, max_distance: int, cell_bits: int) -> list[Segment]:
     """Segments whose radii, each plus one, add up to over `max_distance`, so that no close pair escapes them all."""
     edges = [64 * number // count for number in range(count + 1)]

@@ -34,7 +34,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most `max_distance` bits differ, and links chain. A null text, or one without words, has
     the fingerprint 0, which links like any other. Repeated rows stay. Rows that share an id are one document, and so
-    join their groups. A row without an id has a null group and links nothing. Other columns are ignored.
+    join their groups. A row without an id has a null group and links nothing. Every shingle counts, however long the
+    text, and an empty table gives no rows. Other columns are ignored.
     """
     fingerprint = text_function(lambda texts: pa.array(fingerprints(texts, shingle_words)), "bigint", "text")
     printed = materialize(docs.select(F.col("doc_id").cast("bigint"), fingerprint.alias("fingerprint")))

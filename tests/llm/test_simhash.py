@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from offerlake.llm.hamming import hamming_links
+from offerlake.llm.hamming import choose_segments, hamming_links
 from offerlake.llm.queries import simhash_groups
 from offerlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from offerlake.sources.tables import small_table
@@ -55,6 +55,12 @@ def test_no_link_is_lost_for_any_segments_or_crowded_cells(spark, distance, n_se
     assert lowest_reached(prints, links.collect()) == lowest_reached(prints, close_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("n_rows", [0, 1_000, 10**6, 10**11])
+def test_a_hamming_ball_is_searched_at_every_size(n_rows):
+    radii = [segment.radius for segment in choose_segments(n_rows, max_distance=4, cell_bits=4)]
+    assert max(radii) >= 1 and sum(radii) + len(radii) > 4
+
+
 def test_a_crowd_of_near_copies_gives_few_links(spark):
     prints = [(1 << one | 1 << other, 64 * one + other) for one in range(63) for other in range(one)]
     links = hamming_links(small_table(spark, prints, "fingerprint bigint, node bigint"), 4).collect()
