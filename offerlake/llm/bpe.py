@@ -40,7 +40,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", i
     """Add each whole text's ids, as the `tokenizers` library gives them without added special tokens.
 
     A null or empty text has no ids, and a special token spelled out in a text gets its own id. Every row is encoded
-    by itself and without a shuffle, so repeated rows stay. Other columns pass through; one named `into` is replaced.
+    by itself and without a shuffle, so repeated rows stay and an empty table gives no rows. Other columns pass through;
+    one named `into` is replaced.
     """
     codec = Shared(docs.sparkSession, load_codec(tokenizer_path))
     return docs.withColumn(into, text_function(lambda texts: codec.value.encode(texts), "array<int>", text))

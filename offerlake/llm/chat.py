@@ -67,7 +67,8 @@ def format_chats(
     system turn gets a window whose `n_tokens` is over budget.
 
     Null roles and texts are empty. Turns are ordered by `turn` with null last, then by role and text, and repeated
-    rows are all kept. Rows without `conv_id` form one conversation. Other columns are ignored.
+    rows are all kept. Rows without `conv_id` form one conversation, and an empty table gives no windows. Other columns
+    are ignored.
     """
     counter, schema = Shared(turns.sparkSession, count_tokens), arrow_schema(WINDOWS)
 

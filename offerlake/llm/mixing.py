@@ -59,7 +59,8 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float, max_epochs: float
 
     Null is a source of its own. A source without words, or without a positive weight, gives nothing. If the caps
     cannot fill the budget, all sources stop at theirs. Rows with the same source and `doc_id`, null included, get
-    the same copies and count as one document. Other columns pass through; any with an added name is replaced.
+    the same copies and count as one document. A text is counted and taken whole, however long, and an empty table gives
+    no rows. Other columns pass through; any with an added name is replaced.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("The budget and the number of epochs must not be negative.")

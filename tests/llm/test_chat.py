@@ -44,6 +44,46 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     assert [len(window.loss_spans) for window in windows] == [1, 0, 1, 0, 1]
 
 
+def spans_turn_by_turn(roles: list[str], sizes: list[int], budget: Budget) -> list[tuple[list[int], list[int]]]:
+    """The repeated and the new turns of each window, found by adding one turn at a time."""
+
+    def fits(turns: list[int], limit: int) -> bool:
+        return sum(sizes[turn] for turn in set(turns)) <= limit
+
+    spans, first = [], 0
+    while first < len(roles):
+        system, history, new = [roles.index("system")] if "system" in roles[:first] else [], [], [first]
+        for earlier in reversed(range(max(first - budget.history_turns, 0), first)):
+            longer = [turn for turn in (earlier, *history) if turn not in system]
+            if not (fits(longer, budget.history_tokens) and fits(system + longer + new, budget.max_tokens)):
+                break
+            history = longer
+        while new[-1] + 1 < len(roles) and fits([*system, *history, *new, new[-1] + 1], budget.max_tokens):
+            new.append(new[-1] + 1)
+        spans.append((sorted(system + history), new))
+        first = new[-1] + 1
+    return spans
+
+
+def test_windows_equal_those_chosen_turn_by_turn(spark):
+    dice, budget, rows, expected = random.Random(8), Budget(max_tokens=60, history_turns=3, history_tokens=30), [], []
+    for conv_id in range(60):
+        roles = dice.choices(["user", "assistant"] * 4 + ["system"], k=dice.randint(1, 25))
+        sizes = [FRAME_TOKENS + dice.choice([*range(15), 40, 70]) for _ in roles]
+        rows += [(conv_id, at, role, f"{at}{'x' * (sizes[at] - FRAME_TOKENS)}") for at, role in enumerate(roles)]
+        for repeated, new in spans_turn_by_turn(roles, sizes, budget):
+            expected.append((conv_id, repeated + new, [turn for turn in new if roles[turn] == "assistant"]))
+    found = [
+        (
+            window.conv_id,
+            [int(text.rstrip("x")) for _, text in parse(window.text)],
+            [int(window.text[start:end].rstrip("x")) for start, end in window.loss_spans],
+        )
+        for window in sorted(windows_of(spark, rows, budget).collect())
+    ]
+    assert found == expected
+
+
 def test_a_long_conversation_is_formatted_alike_in_one_task_and_in_many(spark):
     dice, budget = random.Random(2), Budget(max_tokens=60, history_turns=3, history_tokens=25, segment_turns=16)
     roles = ["user", "assistant"] * 9 + ["system"]
