@@ -2,6 +2,9 @@
 
 Toxic documents go, one document of each group of near-duplicates stays, secrets are redacted, sources are mixed to
 their target weights, and the result is encoded. Each stage's output is stored as Parquet and read by the next.
+
+Every stage reads each text whole, however long, and gives no rows for an empty table. All but the last return the
+columns that they got, also any that are named like an operator's own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +22,29 @@ from offerlake.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labels in `sf_dir`, finds toxic."""
+    """Drop the documents that a classifier, fitted on the labels in `sf_dir`, finds toxic.
+
+    A null or empty text counts as one without telling words, and a long one is scored whole. Repeated rows stay or go
+    together. Without toxic labels, or without rows, nothing is dropped. Columns pass through, whatever their names.
+    """
     return drop_toxic(corpus.on_all_cores(docs), corpus.toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each SimHash group, once. All texts without words, null included, are one group."""
+    """Keep the lowest id of each SimHash group, once, so that repeated rows become one.
+
+    All texts without words, null included, are one group, and every shingle of a long text counts. An empty table stays
+    empty. Columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact plain and encoded secrets, and correct `n_chars` where the text changed. Every row stays."""
+    """Redact plain and encoded secrets, and correct `n_chars` where the text changed.
+
+    Every row stays, repeated or not, and so does a null, empty or clean text of any length. An empty table stays empty.
+    Other columns pass through, whatever their names.
+    """
     original = unused_name(docs, "original")
     redacted = redact_secrets(corpus.on_all_cores(docs).withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
@@ -37,13 +52,21 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the training mix takes it: not at all, once or twice, under its own id."""
+    """Give each document as often as the training mix takes it: not at all, once or twice, under its own id.
+
+    A null or empty text weighs nothing, and a long one is taken whole. Null is a source of its own, and repeated rows
+    get the same number of copies. An empty table stays empty. Columns pass through, whatever their names.
+    """
     planned = corpus.training_mix(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
     return repeat_documents(planned).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's BPE ids, and whether they decode to its text. A null text has none, and counts as empty."""
+    """Give each row's BPE ids, and whether they decode to its text.
+
+    A null text counts as empty and has no ids, and a long one is never cut. Repeated rows stay, and an empty table
+    gives no rows. Columns other than `doc_id` and `source` are left behind.
+    """
     return round_trip_documents(corpus.on_all_cores(docs), tokenizer_file(corpus.BYTE_TOKENIZER)).selectExpr(
         "doc_id",
         "source",
