@@ -1,19 +1,19 @@
 """Scoring documents with a neural language model that is trained on the corpus itself.
 
-Tokens are the words of a text, with A to Z in lower case, and then one end token. Every token keeps its exact count
-in a distributed table. The log-bilinear model predicts *units*: each token seen often enough to fit a vector is one,
-however many those are, and the others share one for each class of spelling. Within its unit a token is as likely as its
-count plus one, and each class keeps one such share for words that were never seen. The probabilities of all tokens thus
-sum to 1 in every context.
-
-Training passes once over all training text, in a few rounds. In each, every task improves its own copy of the model,
-and Spark averages the copies.
+Tokens are the words of a text, with A to Z in lower case, and then one end token. Every token keeps its exact count in
+a distributed table, which grows with the corpus. The log-bilinear network does not: hashes give every token, however
+rare, its vector and its leaf in a `WordTree` of fixed size. Within its leaf a token is as likely as its count plus one,
+and each first branch keeps one such share for words never seen. All probabilities thus sum to 1 in every context.
+
+Training passes once over all training text, in a few rounds. A round's documents are dealt by hash into shards of
+bounded size, each shard improves its own copy of the network, and Spark averages the copies. So the result depends
+neither on the cluster nor on how the input is partitioned.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import flat_bytes, flat_lists, owners
+from offerlake.llm.arrays import flat_lists, owners
 from offerlake.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer, Normaliser
 from offerlake.llm.tasks import Shared, text_batches, whole_text
-from offerlake.session import cores, ship_package
+from offerlake.llm.word_tree import WordTree
+from offerlake.session import ship_package
 from offerlake.workspace import materialize
 
 # No word is empty, so the empty string stands for the end of a text.
@@ -38,93 +39,74 @@ _ROUND_EDGES = (0, 8, 24, 64)
 # Only tokens up to this length are sent to every executor, which bounds their bytes.
 _MAX_LOCAL_TOKEN_BYTES = 64
 
-# The copies of the model are averaged in blocks of this many rows.
+# The copies of the network are added up in blocks of this many rows, so many copies at a time.
 _BLOCK_ROWS = 4_096
+COPIES_AT_ONCE = 256
 
 _PARTS = (
-    "doc_id bigint, text_hash bigint, token string, occurrences bigint,"
+    "doc_id bigint, text_hash bigint, token string, occurrences bigint, lift_if_seen float,"
     " sums struct<n_tokens: bigint, local_known: bigint, local_logs: double, lift: double>"
 )
 
-# The odd 32-bit multiplier of Fibonacci hashing.
-_MULTIPLIER = np.uint32(0x9E3779B1)
-
 
 @dataclass(frozen=True)
 class Shape:
-    """Every token seen `min_count` times has its own vector, and so do the `own_units` commonest, however rare.
+    """The network has `dimensions` numbers and a bias for each row of its `tree`: about 6 MB by default.
 
-    By default that is one sighting for each number to be learnt for the token. The counts of `local_counts` tokens at
-    most are looked up without a join.
+    A round of training has at least `min_shards`, of about `shard_tokens` at most. The counts of `local_counts` tokens
+    at most are looked up without a join, which changes no score.
     """
 
-    own_units: int = 1_024
-    spelling_classes: int = 1_024
+    tree: WordTree = WordTree()
     dimensions: int = 15
+    shard_tokens: int = 4_000_000
+    min_shards: int = 6
     local_counts: int = 2**18
     seed: int = 0
-    min_count: int = 16
-
-
-@dataclass(frozen=True)
-class Units:
-    """Numbers the `frequent` tokens, of which `END` is the first, and then the classes of all other spellings."""
-
-    frequent: pa.Array
-    n_classes: int
-
-    def __len__(self) -> int:
-        return len(self.frequent) + self.n_classes
-
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The unit of each token. A class of spelling is a hash of a word's first three bytes and its punctuation."""
-        units = pc.index_in(tokens, self.frequent).fill_null(-1).to_numpy().astype(np.int64)
-        rare = np.flatnonzero(units < 0)
-        data, offsets = flat_bytes(tokens)
-        first, last = offsets[rare], offsets[rare + 1] - 1
-        hashes = np.where(data[last] < ord("A"), data[last], 0).astype(np.uint32)
-        for step in range(3):
-            hashes = hashes << 8 | data[np.minimum(first + step, last)]
-        units[rare] = len(self.frequent) + ((hashes * _MULTIPLIER).astype(np.int64) * self.n_classes >> 32)
-        return units
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `counts` of all training tokens, the `local` part of those that tasks hold, and the `network` over units."""
+    """The `counts` of all training tokens, the `local` part that tasks hold, and the `network` with its prior."""
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     local: pa.RecordBatch
-    units: Units
     network: LogBilinear
+    masses: np.ndarray
 
 
 def train_language_model(docs: DataFrame, shape: Shape = Shape()) -> LanguageModel:
-    """Count and learn from every whole `text`. A null or empty one is just an end token; repeated rows all count."""
+    """Count and learn from every whole `text`. Its `doc_id` only helps to deal it to a shard.
+
+    A null or empty text is just an end token, and repeated rows all count. An empty table gives a model to which every
+    token is unseen.
+    """
     ship_package()
-    texts = docs.select(whole_text("text").alias("text"))
-    counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
+    texts = docs.select(whole_text("text").alias("text"), F.xxhash64("doc_id", "text", F.lit(shape.seed)).alias("draw"))
+    counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
-
     n_tokens, n_distinct, local = _summary(counts, shape.local_counts)
-    units, families = _units(counts, local, shape)
 
-    network = LogBilinear.untrained(_unit_prior(counts, units), shape.dimensions, shape.seed, families)
-    share = F.pmod(F.xxhash64("text"), F.lit(_ROUND_EDGES[-1]))
+    network = LogBilinear.untrained(shape.tree, shape.dimensions, shape.seed)
     for low, high in pairwise(_ROUND_EDGES):
-        network = _train_round(texts.where(share.between(low, high - 1)), units, network, (shape.seed, low))
-    return LanguageModel(counts, n_tokens, n_distinct, local, units, network)
+        n_shards = max(math.ceil(n_tokens * (high - low) / _ROUND_EDGES[-1] / shape.shard_tokens), shape.min_shards)
+        of_round = texts.where(F.pmod("draw", F.lit(_ROUND_EDGES[-1])).between(low, high - 1))
+        shards = of_round.repartition(n_shards, "draw").sortWithinPartitions("draw")
+        network = _train_round(shards, n_shards, network, (shape.seed, low))
+    return LanguageModel(counts, n_tokens, n_distinct, local, network, _leaf_masses(counts, shape.tree))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row its `doc_id`, `n_tokens`, `n_known` tokens, and two log10 probabilities of its whole `text`.
 
     `score` is the model's, and `base_score` that of unigram counts plus one. A null or empty text is one end token.
-    Rows are told apart by id and text, so ids may be null or repeat, and repeated rows stay. Other columns are ignored.
+    Rows are told apart by id and text, so ids may be null or repeat, and repeated rows stay. An empty table gives no
+    rows, and other columns are ignored.
     """
-    shared = Shared(docs.sparkSession, (model.local, model.units, Normaliser(model.network)))
+    tree = model.network.tree
+    shared = Shared(docs.sparkSession, (model.local, tree, Normaliser(model.network, model.masses)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -139,16 +121,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         *(F.max(f"sums.{name}").alias(name) for name in parts.schema["sums"].dataType.names),
         F.expr("sum(if(count IS NULL, 0, occurrences)) AS joined_known"),
         F.expr("sum(occurrences * log10(coalesce(count, 0) + 1)) AS joined_logs"),
+        F.expr("sum(if(count IS NULL, 0, lift_if_seen)) AS joined_lift"),
     )
     base_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    model_total = math.log10(model.n_tokens + max(model.n_distinct, 1) + model.units.n_classes)
+    model_total = math.log10(model.n_tokens + model.n_distinct + tree.fanouts[0])
     n_tokens, log_counts = F.col("n_tokens"), F.expr("local_logs + joined_logs / copies")
     return totals.withColumn("copy", F.expr("explode(array_repeat(0, copies))")).select(
         "doc_id",
         n_tokens,
         F.expr("local_known + joined_known div copies AS n_known"),
         (log_counts - n_tokens * base_total).alias("base_score"),
-        (log_counts - n_tokens * model_total + F.col("lift")).alias("score"),
+        (log_counts - n_tokens * model_total + F.expr("lift + joined_lift / copies")).alias("score"),
     )
 
 
@@ -158,10 +141,12 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat_lists(pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)))
 
 
-def _trigrams(units: np.ndarray) -> np.ndarray:
-    """Each unit with the two before it. Unit 0 ends a text, and stands for everything before the next one."""
-    near = np.roll(units, 1)
-    return np.stack([units, near, np.roll(units, 2) * (near != 0)], axis=1)
+def _trigrams(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct tokens, and each token's number among those with the two before it. `END` precedes every text."""
+    coded = pa.concat_arrays([pa.array([END]), tokens]).dictionary_encode()
+    numbers = coded.indices.to_numpy()[1:]
+    near = np.roll(numbers, 1)
+    return coded.dictionary, np.stack([numbers, near, np.roll(numbers, 2) * (near != 0)], axis=1)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,97 +166,77 @@ def _summary(counts: DataFrame, capacity: int) -> tuple[int, int, pa.RecordBatch
     return int(tokens.sum()), int(distinct.sum()), pa.record_batch(local)
 
 
-def _units(counts: DataFrame, local: pa.RecordBatch, shape: Shape) -> tuple[Units, np.ndarray]:
-    """The units and the family of each: the commonest tokens stand alone, and the others go by class of spelling."""
-    words = local["token"].filter(pc.not_equal(local["token"], END))
-    families = Units(pa.concat_arrays([pa.array([END]), words[: shape.own_units - 1]]), shape.spelling_classes)
-    recurring = counts.where(F.col("count") >= shape.min_count).toArrow()
-    recurring = recurring.sort_by([("count", "descending"), ("token", "ascending")])["token"].cast(pa.string())
-    further = recurring.filter(pc.invert(pc.is_in(recurring, families.frequent)))
-    units = Units(pa.concat_arrays([families.frequent, *further.chunks]), shape.spelling_classes)
-    return units, np.append(families.of(units.frequent), np.arange(len(families.frequent), len(families)))
-
-
-def _unit_prior(counts: DataFrame, units: Units) -> np.ndarray:
-    """Each unit's share of all counts plus one, with one more in each class of spelling for the unseen."""
+def _leaf_masses(counts: DataFrame, tree: WordTree) -> np.ndarray:
+    """For each leaf, the counts of its tokens, each plus one."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masses = np.zeros(len(units))
-        # Each lookup hashes all frequent tokens anew, so it serves many batches at once.
-        while some := list(islice(batches, 16)):
-            batch = pa.concat_batches(some)
-            masses += np.bincount(units.of(batch["token"]), batch["count"].to_numpy() + 1, len(units))
-        yield pa.record_batch({"cell": np.arange(len(units)), "value": masses})
+        masses = np.zeros(tree.n_leaves, np.int64)
+        for batch in batches:
+            np.add.at(masses, tree.place(batch["token"]).leaves, batch["count"].to_numpy() + 1)
+        yield pa.record_batch({"leaf": np.flatnonzero(masses), "mass": masses[masses > 0]})
 
-    masses = _summed(counts.mapInArrow(add_up, "cell bigint, value double"), len(units))
-    masses[len(units.frequent) :] += 1
-    masses[0] = max(masses[0], 1)
-    return masses / masses.sum()
+    sums = counts.mapInArrow(add_up, "leaf bigint, mass bigint").groupBy("leaf").sum("mass").toArrow()
+    return np.bincount(*(column.to_numpy() for column in sums.columns), tree.n_leaves)
 
 
-def _train_round(texts: DataFrame, units: Units, network: LogBilinear, seed: tuple[int, ...]) -> LogBilinear:
-    """Let every task learn from its texts, and average the results by their numbers of tokens."""
-    shared = Shared(texts.sparkSession, (units, network))
+def _train_round(shards: DataFrame, n_shards: int, network: LogBilinear, seed: tuple[int, ...]) -> LogBilinear:
+    """Let a copy learn from each partition, and average every row's changes by how much each copy learnt about it."""
+    shared = Shared(shards.sparkSession, network)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, start = shared.value
-        trainer, n_tokens = NoiseContrastiveTrainer(start, (*seed, TaskContext.get().partitionId())), 0
+        start, copy = shared.value, TaskContext.get().partitionId()
+        trainer = NoiseContrastiveTrainer(start, (*seed, copy))
         for batch in text_batches(batches):
-            tokens, _ = _tokens(batch["text"])
-            trainer.learn(_trigrams(known.of(tokens)))
-            n_tokens += len(tokens)
-        if n_tokens:
-            learnt = trainer.model.table
-            for first in range(0, len(learnt), _BLOCK_ROWS):
-                cells = learnt[first : first + _BLOCK_ROWS].tobytes()
-                yield pa.record_batch({"first": [first], "cells": [cells], "n_tokens": [n_tokens]})
-
-    # A copy grows with the vocabulary, so there is one for each core rather than for each piece of the input.
-    copies = texts.coalesce(cores(texts.sparkSession)).mapInArrow(learn, "first bigint, cells binary, n_tokens bigint")
-    blocks = copies.groupBy("first").applyInArrow(_averaged, "first bigint, cells binary").toArrow()
-    if not len(blocks):
-        return network
-    table = np.zeros(network.table.shape, np.float32)
-    for first, cells in zip(blocks["first"].to_pylist(), blocks["cells"]):
-        table[first : first + _BLOCK_ROWS] = np.frombuffer(cells.as_py(), np.float32).reshape(-1, table.shape[1])
-    return replace(network, table=table)
-
-
-def _averaged(copies: pa.Table) -> pa.Table:
-    weights = copies["n_tokens"].to_numpy() / pc.sum(copies["n_tokens"]).as_py()
-    mean = sum(weight * np.frombuffer(cells.as_py(), np.float32) for weight, cells in zip(weights, copies["cells"]))
-    return pa.table({"first": copies["first"][:1], "cells": [mean.astype(np.float32).tobytes()]})
-
-
-def _summed(cells: DataFrame, size: int) -> np.ndarray:
-    """The sum of the arrays of `size` numbers that the tasks made, added up by Spark."""
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), size).astype(float)
+            words, trigrams = _trigrams(_tokens(batch["text"])[0])
+            trainer.learn(start.tree.place(words), trigrams)
+        evidence = trainer.evidence[:, None]
+        weighted = np.hstack([evidence * (trainer.model.table - start.table), evidence])
+        for first in range(0, len(weighted), _BLOCK_ROWS):
+            block = weighted[first : first + _BLOCK_ROWS]
+            if block.any():
+                yield pa.record_batch({"first": [first], "copy": [copy], "cells": [block.tobytes()]})
+
+    copies = shards.select("text").mapInArrow(learn, "first bigint, copy bigint, cells binary")
+    while n_shards > 1:
+        groups = copies.withColumn("group", F.expr(f"copy DIV {COPIES_AT_ONCE}")).groupBy("first", "group")
+        copies, n_shards = groups.applyInArrow(_added_up, copies.schema), math.ceil(n_shards / COPIES_AT_ONCE)
+    sums = np.zeros((len(network.table), network.table.shape[1] + 1), np.float32)
+    for first, _, cells in copies.collect():
+        sums[first : first + _BLOCK_ROWS] += np.frombuffer(cells, np.float32).reshape(-1, sums.shape[1])
+    return replace(network, table=network.table + sums[:, :-1] / np.where(sums[:, -1:] > 0, sums[:, -1:], 1))
+
+
+def _added_up(copies: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(cells.as_buffer(), np.float32) for cells in copies.sort_by("copy")["cells"])
+    return pa.table({"first": copies["first"][:1], "copy": copies["group"][:1], "cells": [total.tobytes()]})
 
 
 def _score_parts(
-    batch: pa.RecordBatch, local: pa.RecordBatch, units: Units, normaliser: Normaliser
+    batch: pa.RecordBatch, local: pa.RecordBatch, tree: WordTree, normaliser: Normaliser
 ) -> Iterator[pa.RecordBatch]:
     """Rows of `_PARTS`: the `sums` of each document, and then its tokens whose counts are not `local`."""
     tokens, offsets = _tokens(batch["text"])
-    rows, n_rows = owners(offsets), len(batch)
-    places = pc.index_in(tokens, local["token"]).fill_null(-1).to_numpy()
-    log_counts = np.append(np.log10(local["count"].to_numpy() + 1), 0)
+    words, trigrams = _trigrams(tokens)
+    rows, n_rows, numbers = owners(offsets), len(batch), trigrams[:, 0]
+    counts = local["count"].take(pc.index_in(words, local["token"])).fill_null(0).to_numpy()
+    lifts, is_local = normaliser.log_lifts(tree.place(words), trigrams) / math.log(10), (counts > 0)[numbers]
+    deeper_lifts = lifts[:, 1:].sum(axis=1)
     sums = {
         "n_tokens": np.diff(offsets),
-        "local_known": np.bincount(rows[places >= 0], minlength=n_rows),
-        "local_logs": np.bincount(rows, log_counts[places]),
-        "lift": np.bincount(rows, normaliser.log_lifts(_trigrams(units.of(tokens)))) / math.log(10),
+        "local_known": np.bincount(rows[is_local], minlength=n_rows),
+        "local_logs": np.bincount(rows, np.log10(counts + 1)[numbers]),
+        "lift": np.bincount(rows, lifts[:, 0] + deeper_lifts * is_local),
     }
     sums = pa.record_batch(sums).to_struct_array()
     keys = batch.select(["doc_id", "text_hash"])
-    names = [*keys.column_names, "token", "occurrences", "sums"]
+    names = [*keys.column_names, "token", "occurrences", "lift_if_seen", "sums"]
     # These rows must match no token, yet spread over the join, and alike in every attempt of a task.
     no_tokens = pa.array([f"{key['doc_id']} {key['text_hash']}" for key in keys.to_pylist()])
-    yield pa.record_batch([*keys.columns, no_tokens, np.zeros(n_rows, np.int64), sums], names)
-
-    left = np.flatnonzero(places < 0)
-    grouped = pa.table({"row": rows[left], "token": tokens.take(left)}).group_by(["row", "token"], use_threads=False)
-    for rare in grouped.aggregate([([], "count_all")]).to_batches():
-        no_sums = pa.nulls(len(rare), sums.type)
-        yield pa.record_batch([*keys.take(rare["row"]).columns, rare["token"], rare["count_all"], no_sums], names)
+    nothing = np.zeros(n_rows, np.int64), np.zeros(n_rows, np.float32)
+    yield pa.record_batch([*keys.columns, no_tokens, *nothing, sums], names)
+
+    left = np.flatnonzero(~is_local)
+    pairs, places, occurrences = np.unique(rows[left] << 32 | numbers[left], return_inverse=True, return_counts=True)
+    if_seen = np.bincount(places, deeper_lifts[left]).astype(np.float32)
+    rare = [words.take(pairs & 2**32 - 1), occurrences, if_seen, pa.nulls(len(pairs), sums.type)]
+    yield pa.record_batch([*keys.take(pairs >> 32).columns, *rare], names)

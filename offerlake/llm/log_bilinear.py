@@ -1,206 +1,207 @@
-"""A log-bilinear model of the next unit of text given the two before it, trained by noise-contrastive estimation.
+"""A log-bilinear model of the next word given the two before it, trained by noise-contrastive estimation.
 
-See Mnih and Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models", 2012. With a vector
-r and a bias b for each unit, and a matrix C for each context position,
+See Mnih and Hinton, "A Scalable Hierarchical Distributed Language Model", 2008, and Mnih and Teh, "A Fast and Simple
+Algorithm for Training Neural Probabilistic Language Models", 2012. A word is predicted as its way through a `WordTree`.
+With a vector r for each word and node, a bias b for each node, and a matrix C for each context position,
 
-    P(w | u, v) = prior(w) * exp((r[u] C1 + r[v] C2) . r[w] + b[w]) / Z(u, v)
+    P(child | node, u, v) = prior(child | node) * exp((r[u] C1 + r[v] C2) . r[child] + b[child]) / Z(node, u, v)
 
-where u is the nearer unit and the prior is the unigram distribution. The prior is also the noise, so it cancels in
-training, which treats Z as 1. Scoring computes Z exactly.
-
-So that this stays affordable, n units are dealt into about sqrt(n) groups, which have vectors too. The formula then
-chooses twice: a group among all groups, and the unit within that group. Units of one family also learn a common part
-of their vectors, which helps the rare ones. For both, see Botha and Blunsom, "Compositional Morphology for Word
-Representations and Language Modelling", 2014.
+where u is the nearer word and the prior is the unigram distribution. The prior is also the noise, so it cancels in
+training, which treats Z as 1. Scoring computes every Z exactly, at a cost that does not depend on the vocabulary.
 """
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
+from offerlake.llm.word_tree import Words, WordTree
+
 _NOISE_SAMPLES = 16
 _NOISE_SHARED_BY = 128
 _STEPS_PER_PASS = 256
-_LEARNING_RATE = 0.15
+_LEARNING_RATE = 0.1
 _INITIAL_SQUARES = 4.0
 
-# Up to this many units are a single group.
-_UNGROUPED_UNITS = 256
+# Added to every leaf, so that the children of a node without words still have shares.
+_NEXT_TO_NOTHING = 1e-15
 
-# Contexts are normalised this many at a time, so that their scores stay in the processor's cache.
-_CONTEXTS_AT_ONCE = 256
+# These sizes keep memory access within the processor's caches: examples are shuffled in short runs, and contexts are
+# sorted, and then normalised, so many at a time.
+_RUN_LENGTH = 8
+_CONTEXTS_SORTED = 65_536
+_CONTEXTS_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """All parameters as one `table`, so that copies can be averaged: a row per unit and per group, then C1 and C2.
-
-    `groups` and `families` have each unit's number among those.
-    """
+    """All parameters as one `table`, so that copies can be averaged: the rows of the `tree`, then C1 and C2."""
 
+    tree: WordTree
     table: np.ndarray
-    prior: np.ndarray
-    groups: np.ndarray
-    families: np.ndarray
 
     @classmethod
-    def untrained(
-        cls, prior: np.ndarray, dimensions: int, seed: int, families: np.ndarray | None = None
-    ) -> "LogBilinear":
-        """A model close to its prior, in which a unit slightly predicts those that resemble it."""
-        groups = _groups(prior)
-        table = np.zeros((len(prior) + groups.max() + 1 + 2 * dimensions, dimensions + 1), np.float32)
-        model = cls(table, prior, groups, np.arange(len(prior)) if families is None else families)
+    def untrained(cls, tree: WordTree, dimensions: int, seed: int) -> "LogBilinear":
+        """A model close to its prior, in which a word slightly predicts those that resemble it."""
+        model = cls(tree, np.zeros((tree.n_rows + 2 * dimensions, dimensions + 1), np.float32))
         vectors, _, positions = model.parts()
-        vectors[:] = np.random.default_rng(seed).normal(0, 0.03, vectors.shape)
+        vectors[:] = np.random.default_rng(seed).normal(0, 0.02, vectors.shape)
         positions[:] = np.tile(np.eye(dimensions), (2, 1))
         return model
 
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the vectors, the biases, and C1 above C2."""
-        n_units, dimensions = len(self.prior), self.table.shape[1] - 1
-        return self.table[:n_units, :-1], self.table[:n_units, -1], self.table[-2 * dimensions :, :-1]
+        n_rows = self.tree.n_rows
+        return self.table[:n_rows, :-1], self.table[:n_rows, -1], self.table[n_rows:, :-1]
 
 
 class NoiseContrastiveTrainer:
-    """Improves its own copy of a `model` with Adagrad, by telling each real unit from some that the prior draws."""
+    """Improves its own copy of a `model` with Adagrad, by telling each real word from some drawn from all the text."""
 
     def __init__(self, model: LogBilinear, seed: tuple[int, ...]):
         # An unpickled array has its own copy of its type, with which `add.at` takes a path that is ten times slower.
-        table = model.table.view(np.float32)
-        # Below the model's rows come those of the families, which count towards each of their units.
-        self._table = np.zeros((len(table) + model.families.max() + 1, table.shape[1]), np.float32)
-        self._table[: len(table)] = table
-        self._start = model
-        self._family_rows, self._group_rows = len(table) + model.families, len(model.prior) + model.groups
-        self._position_rows = np.arange(len(table) - len(model.parts()[2]), len(table))
-        self._squares = np.full(len(self._table), _INITIAL_SQUARES, np.float32)
-        self._slots = np.zeros(len(self._table), np.int32)
+        self.model = replace(model, table=model.table.view(np.float32).copy())
+        self._position_rows = np.arange(model.tree.n_rows, len(model.table))
+        self._squares = np.full(len(model.table), _INITIAL_SQUARES, np.float32)
+        self._row_slots = np.zeros(len(model.table), np.int32)
         self._random = np.random.default_rng(seed)
 
     @property
-    def model(self) -> LogBilinear:
-        """The model as it has been learnt so far."""
-        table = self._table[: len(self._start.table)].copy()
-        table[: len(self._family_rows)] += self._table[self._family_rows]
-        return replace(self._start, table=table)
-
-    def learn(self, trigrams: np.ndarray) -> None:
-        """One pass, in random order, over rows of a unit, the one before it and the one before that."""
-        n_sets, prior = math.ceil(len(trigrams) / _NOISE_SHARED_BY), self._start.prior
+    def evidence(self) -> np.ndarray:
+        """How much each row of the table has learnt: the sum of its squared gradients."""
+        return self._squares - _INITIAL_SQUARES
+
+    def learn(self, words: Words, trigrams: np.ndarray) -> None:
+        """One pass, in random order, over rows of a word, the one before it and the one before that, among `words`."""
+        n_sets, slots = math.ceil(len(trigrams) / _NOISE_SHARED_BY), np.zeros(len(words.rows), np.int32)
         # The last set is filled up with examples from the first.
-        order = np.resize(self._random.permutation(len(trigrams)), (n_sets, _NOISE_SHARED_BY))
-        noise = self._random.choice(len(prior), (n_sets, _NOISE_SAMPLES), p=prior)
+        runs = np.resize(trigrams, (n_sets * _NOISE_SHARED_BY // _RUN_LENGTH, _RUN_LENGTH, 3))
+        sets = runs.take(self._random.permutation(len(runs)), axis=0).reshape(n_sets, -1, 3)
+        noise = self._random.choice(trigrams[:, 0], (n_sets, _NOISE_SAMPLES))
         step = math.ceil(n_sets / _STEPS_PER_PASS)
         for first in range(0, n_sets, step):
-            self._step(trigrams.take(order[first : first + step], axis=0), noise[first : first + step])
+            examples = sets[first : first + step]
+            used, places = _distinct(slots, examples[..., 0], examples[..., 1:], noise[first : first + step])
+            self._step(words.rows.take(used, axis=0).T, *places)
 
-    def _step(self, trigrams: np.ndarray, noise: np.ndarray) -> None:
+    def _step(self, word_rows: np.ndarray, targets: np.ndarray, contexts: np.ndarray, noise: np.ndarray) -> None:
         """Make the right answers likelier, for sets of examples that share their noise. Only their rows are touched."""
-        table, width = self._table, self._table.shape[1]
-        units, (at_target, at_context, at_noise) = self._distinct(trigrams[..., 0], trigrams[..., 1:], noise)
-        families, (at_family,) = self._distinct(self._family_rows[units])
-        groups, (at_group,) = self._distinct(self._group_rows[units])
-        vectors = table.take(units, axis=0) + table.take(families[at_family], axis=0)
-        context = vectors.take(at_context, axis=0).reshape(-1, 2 * width)
+        table, width = self.model.table, self.model.table.shape[1]
+        rows, (of_word,) = _distinct(self._row_slots, word_rows)
+        nodes = table.take(rows, axis=0)
+        context = nodes.take(of_word, axis=0).sum(axis=0).take(contexts, axis=0).reshape(-1, 2 * width)
         # Padded so that biases ride along: none counts as context, and each meets a constant 1 in the prediction.
         combine = np.zeros((2, width, width), np.float32)
         combine[:, :-1, :-1] = table[self._position_rows, :-1].reshape(2, width - 1, width - 1)
         combine = combine.reshape(-1, width)
-        predicted = (context @ combine).reshape(*at_target.shape, width)
+        predicted = (context @ combine).reshape(*targets.shape, width)
         predicted[..., -1] = 1
 
-        to_units, by_units = _contrast(predicted, vectors, at_target, at_noise)
-        to_groups, by_groups = _contrast(predicted, table[groups], at_group[at_target], at_group[at_noise])
-        to_predicted = (by_units + by_groups).reshape(-1, width)
-        _add_rows(to_units, at_context, to_predicted @ combine.T)
-        to_families = np.zeros((len(families), width), np.float32)
-        _add_rows(to_families, at_family, to_units)
+        to_nodes, to_words = np.zeros_like(nodes), np.zeros((of_word.shape[1], width), np.float32)
+        by_level = (_contrast(predicted, nodes, level[targets], level[noise], to_nodes) for level in of_word[:-1])
+        to_predicted = sum(by_level).reshape(-1, width)
+        _add_rows(to_words, contexts, to_predicted @ combine.T)
+        _add_rows(to_nodes, of_word, np.tile(to_words, (len(of_word), 1)))
         to_positions = (context.T @ to_predicted).reshape(2, width, width)[:, :-1].reshape(-1, width)
         to_positions[:, -1] = 0
 
-        rows = np.concatenate([units, groups, families, self._position_rows])
-        gradient = np.concatenate([to_units, to_groups, to_families, to_positions])
+        rows, gradient = np.append(rows, self._position_rows), np.concatenate([to_nodes, to_positions])
         self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / width
         table[rows] = table.take(rows, axis=0) + gradient * (_LEARNING_RATE / np.sqrt(self._squares[rows]))[:, None]
 
-    def _distinct(self, *lists: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The different rows that the lists name, and the place of every entry among those, found without sorting."""
-        named = np.concatenate(lists, axis=None)
-        self._slots[named] = numbers = np.arange(len(named), dtype=np.int32)
-        rows = named[self._slots[named] == numbers]
-        self._slots[rows] = numbers[: len(rows)]
-        return rows, [self._slots[entries] for entries in lists]
-
 
 class Normaliser:
-    """Exact log-probabilities under a model. Each takes a sum over all groups and one over the units of its group."""
-
-    def __init__(self, model: LogBilinear):
-        self._model, self._masses = model, np.bincount(model.groups, model.prior)
-        self._members = _members(model.groups)
-
-    def log_lifts(self, trigrams: np.ndarray) -> np.ndarray:
-        """The natural logarithm of P(w | u, v) / prior(w) for rows of w, u and v."""
-        table, prior, (vectors, _, positions) = self._model.table, self._model.prior, self._model.parts()
-        of_groups, masses = table[len(prior) : -len(positions)].T.copy(), self._masses.astype(np.float32)
-        lifts = np.zeros(len(trigrams))
-        for group, rows in enumerate(_members(self._model.groups[trigrams[:, 0]])):
-            members, asked = self._members[group], trigrams[rows]
-            shares = (prior[members] / self._masses[group]).astype(np.float32)
-            predicted = np.ones((len(rows), table.shape[1]), np.float32)
-            predicted[:, :-1] = vectors[asked[:, 1:]].reshape(-1, len(positions)) @ positions
-            scores = np.einsum("nd,nd->n", predicted, table[asked[:, 0]] + of_groups[:, group])
-            within = _log_totals(predicted, table[members].T.copy(), shares)
-            lifts[rows] = scores - _log_totals(predicted, of_groups, masses) - within
-        return lifts
-
-
-def _groups(prior: np.ndarray) -> np.ndarray:
-    """Each unit's group. Units of like frequency go together, and the commonest into the smallest groups."""
-    n_groups = math.isqrt(len(prior)) if len(prior) > _UNGROUPED_UNITS else 1
-    order = np.argsort(-prior, kind="stable")
-    roots, groups = np.sqrt(prior[order]), np.zeros(len(prior), np.int32)
-    groups[order] = np.unique_inverse((np.cumsum(roots) - roots) * n_groups // roots.sum()).inverse_indices
-    return groups
-
-
-def _members(groups: np.ndarray) -> list[np.ndarray]:
-    return np.split(np.argsort(groups), np.cumsum(np.bincount(groups))[:-1])
-
-
-def _log_totals(predicted: np.ndarray, choices: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The logarithm of Z for each prediction, over `choices` that have a column and one of the `shares` each."""
-    totals = np.zeros(len(predicted))
+    """Exact log-probabilities under a model whose prior gives each leaf of its tree one of the `masses`.
+
+    Each node of the first level has a further mass of 1 for all its words that were never seen. Their way ends there.
+    """
+
+    def __init__(self, model: LogBilinear, masses: np.ndarray):
+        self._model, self._shares, masses = model, [], masses + _NEXT_TO_NOTHING
+        for level, fanout in reversed(list(enumerate(model.tree.fanouts))):
+            children = masses.reshape(-1, fanout) + (level == 0)
+            masses = children.sum(axis=1)
+            self._shares.insert(0, (children / masses[:, None]).astype(np.float32))
+
+    def log_lifts(self, words: Words, trigrams: np.ndarray) -> np.ndarray:
+        """For rows of w, u and v among `words`, and each level: the natural logarithm of P / prior of w's choice."""
+        table, positions, lifts = self._model.table, self._model.parts()[2], []
+        of_word = sum(table.take(rows, axis=0) for rows in words.rows.T)[:, :-1].copy()
+        for some in _in_pieces(trigrams, _CONTEXTS_SORTED):
+            predicted = np.ones((len(some), table.shape[1]), np.float32)
+            predicted[:, :-1] = of_word.take(some[:, 1:], axis=0).reshape(-1, len(positions)) @ positions
+            lifts.append(self._leaf_lifts(predicted, words.leaves[some[:, 0]]))
+        return np.concatenate(lifts)
+
+    def _leaf_lifts(self, predicted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        tree, lifts = self._model.tree, np.zeros((len(self._shares), len(nodes)))
+        for level, fanout in reversed(list(enumerate(tree.fanouts))):
+            nodes, children = np.divmod(nodes, fanout)
+            # Contexts that choose within one block are brought together, so that one matrix product scores them all.
+            blocks = tree.blocks(level, nodes).astype(np.min_scalar_type(tree.max_blocks))
+            order, firsts = np.argsort(blocks, kind="stable"), tree.first_child_rows(level, nodes)
+            for some in _in_pieces(order, _CONTEXTS_AT_ONCE):
+                scores = self._scores(predicted.take(some, axis=0), firsts[some], fanout)
+                totals = _log_totals(scores, self._shares[level].take(nodes[some], axis=0))
+                lifts[level, some] = scores[np.arange(len(some)), children[some]] - totals
+        return lifts.T
+
+    def _scores(self, predicted: np.ndarray, firsts: np.ndarray, fanout: int) -> np.ndarray:
+        """Each prediction's scores for the block of rows that begins at one of the sorted `firsts`."""
+        scores, starts = np.empty((len(firsts), fanout), np.float32), np.flatnonzero(np.diff(firsts, prepend=-1))
+        for (start, end), first in zip(pairwise([*starts.tolist(), len(firsts)]), firsts[starts].tolist()):
+            np.dot(predicted[start:end], self._model.table[first : first + fanout].T, out=scores[start:end])
+        return scores
+
+
+def _in_pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
+def _log_totals(scores: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The logarithm of Z for each row of scores and of their priors."""
     with np.errstate(over="ignore", invalid="ignore"):
-        for first in range(0, len(predicted), _CONTEXTS_AT_ONCE):
-            scores = predicted[first : first + _CONTEXTS_AT_ONCE] @ choices
-            totals[first : first + _CONTEXTS_AT_ONCE] = np.exp(scores, out=scores) @ shares
+        totals = np.einsum("ij,ij->i", np.exp(scores), shares).astype(float)
     # Sums that single precision cannot hold are taken again, the slow way.
-    held = (totals > 1e-30) & np.isfinite(totals)
-    logs = np.log(np.where(held, totals, 1))
-    logs[~held] = np.logaddexp.reduce(predicted[~held] @ choices + np.log(shares), axis=1, dtype=float)
+    lost = np.flatnonzero(~((totals > 1e-30) & np.isfinite(totals)))
+    totals[lost] = 1
+    logs = np.log(totals)
+    logs[lost] = np.logaddexp.reduce(scores[lost] + np.log(shares[lost]), axis=1, dtype=float)
     return logs
 
 
+def _distinct(slots: np.ndarray, *lists: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different numbers that the lists hold, and the place of every entry among those, found without sorting."""
+    named = np.concatenate(lists, axis=None, dtype=np.intp)
+    slots[named] = numbers = np.arange(len(named), dtype=np.int32)
+    different = named.compress(slots.take(named) == numbers)
+    slots[different] = numbers[: len(different)]
+    return different, [slots.take(entries).astype(np.intp) for entries in lists]
+
+
 def _contrast(
-    predicted: np.ndarray, vectors: np.ndarray, real: np.ndarray, noise: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients for `vectors` and `predicted` of the log-likelihood of telling the `real` rows from the `noise`."""
+    predicted: np.ndarray, vectors: np.ndarray, real: np.ndarray, noise: np.ndarray, to_vectors: np.ndarray
+) -> np.ndarray:
+    """Of the log-likelihood of telling `real` rows from `noise`: add one gradient `to_vectors`, return the other."""
     target, samples = vectors.take(real, axis=0), vectors.take(noise, axis=0)
     missed = 1 - _chance_of_real(np.einsum("gnd,gnd->gn", predicted, target))[..., None]
     fooled = _chance_of_real(predicted @ samples.mT)
-    to_vectors = np.zeros(vectors.shape, np.float32)
     _add_rows(to_vectors, real, missed * predicted)
-    _add_rows(to_vectors, noise, -fooled.mT @ predicted)
-    return to_vectors, missed * target - fooled @ samples
+    _add_rows(to_vectors, noise, -(fooled.mT @ predicted))
+    return missed * target - fooled @ samples
 
 
 def _add_rows(sums: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    # Two neighbouring numbers are added as one complex number, which halves the work of scattering.
+    kind = np.float32 if sums.shape[1] % 2 else np.complex64
+    sums = sums.view(kind)
     cells = np.arange(sums.size).reshape(sums.shape)
-    np.add.at(sums.ravel(), cells.take(rows, axis=0).ravel(), changes.ravel())
+    np.add.at(sums.ravel(), cells.take(rows, axis=0).ravel(), changes.ravel().view(kind))
 
 
 def _chance_of_real(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * (scores - math.log(_NOISE_SAMPLES)))
+    """The logistic function of the scores less the logarithm of the noise's odds, computed in their place."""
+    with np.errstate(over="ignore"):
+        np.exp(np.subtract(math.log(_NOISE_SAMPLES), scores, out=scores), out=scores)
+    return np.reciprocal(np.add(scores, 1, out=scores), out=scores)

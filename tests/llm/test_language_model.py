@@ -5,11 +5,14 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from offerlake.llm import language_model
 from offerlake.llm.language_model import Shape, score_documents, train_language_model
 from offerlake.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer, Normaliser
 from offerlake.llm.queries import language_model_scores
+from offerlake.llm.word_tree import Words, WordTree
 from offerlake.sources.tables import small_table
 from tests.llm.support import prose, run_statement, words_of
 from tests.support import assert_same_rows, rows_of
@@ -28,68 +31,92 @@ def test_held_out_texts_are_likelier_than_by_counts_alone(spark, medium_dir):
     assert sum(row.score - row.base_score for row in held_out) > 0.1 * sum(row.n_tokens for row in held_out)
 
 
-def test_training_finds_a_rule_two_units_back_and_probabilities_sum_to_one():
-    dice, prior = np.random.default_rng(0), np.full(12, 1 / 12)
+def test_training_finds_a_rule_two_words_back_and_probabilities_sum_to_one():
+    dice, tree = np.random.default_rng(0), WordTree()
+    words = tree.place(pa.array(list("abcdefghijkl")))
     far, near = dice.integers(0, 12, (2, 100_000))
-    trainer = NoiseContrastiveTrainer(LogBilinear.untrained(prior, 15, seed=0), seed=(0,))
+    trainer = NoiseContrastiveTrainer(LogBilinear.untrained(tree, 15, seed=0), seed=(0,))
     for _ in range(3):
-        trainer.learn(np.stack([(far + 1) % 12, near, far], axis=1))
+        trainer.learn(words, np.stack([(far + 1) % 12, near, far], axis=1))
     every_trigram = np.indices((12, 12, 12)).reshape(3, -1).T
-    chances = np.exp(Normaliser(trainer.model).log_lifts(every_trigram)).reshape(12, 12, 12) / 12
+    normaliser = Normaliser(trainer.model, 1e12 * np.bincount(words.leaves, minlength=tree.n_leaves))
+    chances = np.exp(normaliser.log_lifts(words, every_trigram).sum(axis=1)).reshape(12, 12, 12) / 12
     assert chances.sum(axis=0) == pytest.approx(np.ones((12, 12)), rel=1e-4)
     assert chances[4, :, 3].min() > 0.9
 
 
-def test_scores_equal_a_softmax_word_by_word_for_joined_counts_and_odd_rows(spark, as_if_large):
-    dice = random.Random(5)
+def test_scores_equal_softmaxes_word_by_word_for_joined_counts_and_odd_rows(spark, as_if_large):
+    dice, tree = random.Random(5), WordTree(fanouts=(3, 4, 5), max_blocks=7, extra_rows=11)
     training = [prose(dice, 50) for _ in range(40)] + [None]
-    shape = Shape(own_units=5, spelling_classes=7, local_counts=12)
-    model = train_language_model(small_table(spark, list(enumerate(training)), COLUMNS), shape)
+    model = train_language_model(small_table(spark, list(enumerate(training)), COLUMNS), Shape(tree, local_counts=12))
     counts = dict(model.counts.collect())
     assert len(model.local) <= 12 < len(counts)
 
     vectors, biases, positions = model.network.parts()
-    total = sum(counts.values()) + len(counts) + shape.spelling_classes
-
-    def log_chance(text):
-        tokens, context, log = [*words_of(text), ""], [0, 0], 0.0
-        for token, unit in zip(tokens, model.units.of(pa.array(tokens))):
-            lifts = np.exp(vectors @ (vectors[context].ravel() @ positions) + biases)
-            log += math.log10((counts.get(token, 0) + 1) / total * lifts[unit] / (lifts @ model.network.prior))
-            context = [unit, context[0]]
-        return log
+    masses = np.zeros(tree.fanouts)
+    np.add.at(masses.ravel(), tree.place(pa.array(counts.keys())).leaves, [count + 1 for count in counts.values()])
+
+    def chance(token: str, context: list[str]) -> float:
+        (leaf, *_), (_, *context_rows) = tree.place(pa.array([token, *context]))
+        predicted = vectors[context_rows].sum(axis=1).ravel() @ positions
+        product, node, below = 1.0, 0, masses
+        for level, child in enumerate(np.unravel_index(leaf, tree.fanouts)):
+            prior = below.reshape(len(below), -1).sum(axis=1) + (level == 0)
+            rows = tree.first_child_rows(level, np.array([node])) + np.arange(len(prior))
+            odds = prior * np.exp(vectors[rows] @ predicted + biases[rows])
+            if token not in counts:
+                return odds[child] / odds.sum() / prior[child]
+            product *= odds[child] / odds.sum() * below[child].sum() / prior[child]
+            node, below = node * len(prior) + child, below[child]
+        return product * (counts[token] + 1) / below
+
+    def log_chance(text: str | None) -> float:
+        tokens = ["", "", *words_of(text), ""]
+        return sum(math.log10(chance(token, [near, far])) for far, near, token in zip(tokens, tokens[1:], tokens[2:]))
 
     rows = [(1, training[0]), (1, training[0]), (1, "Unseen KA ka"), (None, None), (None, ""), (2, training[1])]
     scored = score_documents(small_table(spark, rows, COLUMNS).selectExpr("*", "0 AS token", "0 AS count"), model)
     expected = sorted(log_chance(text) for _, text in rows)
     assert sorted(row.score for row in scored.collect()) == pytest.approx(expected, rel=1e-5)
-    assert model.network.prior @ np.ones(len(model.units)) == pytest.approx(1)
-    assert model.network.prior[0] == pytest.approx((len(training) + 1) / total)
+
+    unseen = [f"{number}x" for number in range(99)]
+    one_per_branch = dict(zip(tree.place(pa.array(unseen)).rows[:, 0], unseen)).values()
+    assert sum(chance(token, ["ka", "lo"]) for token in (*counts, *one_per_branch)) == pytest.approx(1)
 
 
-def test_every_recurring_word_has_its_own_vector(spark):
-    words = [f"word{number}" for number in range(3_000)]
-    model = train_language_model(small_table(spark, list(enumerate([" ".join(words)] * 16)), COLUMNS))
-    assert len(set(model.units.of(pa.array(words)))) == len(words)
+def test_every_word_has_its_own_vector_in_a_table_of_fixed_size():
+    tree = WordTree()
+    rows = tree.place(pc.binary_join_element_wise("word", pa.array(range(3_000_000)).cast("string"), "")).rows
+    codes = np.ravel_multi_index(rows.T, rows.max(axis=0) + 1)
+    assert len(np.unique(codes[:3_000])) == 3_000 and len(np.unique_counts(codes).values) > 0.97 * len(codes)
+    assert rows.max() < tree.n_rows < 100_000
 
 
 def test_context_tells_recurring_words_of_one_spelling_class_apart(spark):
     training = [f"{pair} n{number}" for number in range(4_000) for pair in ("red stable", "blue station")]
-    model = train_language_model(small_table(spark, list(enumerate(training)), COLUMNS), Shape(own_units=1))
+    model = train_language_model(small_table(spark, list(enumerate(training)), COLUMNS))
     texts = ["red stable", "red station", "blue station", "blue stable"]
     scored = sorted(score_documents(small_table(spark, list(enumerate(texts)), COLUMNS), model).collect())
     assert min(scored[0].score - scored[1].score, scored[2].score - scored[3].score) > math.log10(2)
 
 
+def test_the_network_does_not_depend_on_the_partitioning(spark, monkeypatch):
+    dice = random.Random(7)
+    docs = small_table(spark, [(number, prose(dice, 30)) for number in range(200)], COLUMNS)
+    first = train_language_model(docs.coalesce(1)).network.table
+    monkeypatch.setattr(language_model, "COPIES_AT_ONCE", 3)
+    np.testing.assert_allclose(train_language_model(docs.repartition(7)).network.table, first, atol=1e-4)
+
+
 @pytest.mark.parametrize("spread", [0.3, 3.0])
-def test_probabilities_sum_to_one_over_many_groups_however_large_the_scores(spread):
-    dice, prior = np.random.default_rng(1), 1 / np.arange(1, 5_001)
-    model = LogBilinear.untrained(dice.permutation(prior / prior.sum()), 15, seed=0)
+def test_probabilities_sum_to_one_over_many_leaves_however_large_the_scores(spread):
+    dice, tree = np.random.default_rng(1), WordTree(fanouts=(20, 25, 10), max_blocks=64)
+    model, masses = LogBilinear.untrained(tree, 15, seed=0), dice.permutation(1e12 / np.arange(1, 5_001))
     model.table[:] = dice.normal(0, spread, model.table.shape)
-    assert model.groups.max() > 10
-    for context in dice.integers(0, len(prior), (3, 2)):
-        trigrams = np.array([(unit, *context) for unit in range(len(prior))])
-        assert np.exp(Normaliser(model).log_lifts(trigrams)) @ model.prior == pytest.approx(1, rel=1e-3)
+    words = Words(np.arange(tree.n_leaves), dice.integers(0, tree.n_rows, (tree.n_leaves, 1)))
+    for context in dice.integers(0, tree.n_leaves, (3, 2)):
+        lifts = Normaliser(model, masses).log_lifts(words, np.array([(leaf, *context) for leaf in words.leaves]))
+        assert np.exp(lifts.sum(axis=1)) @ masses / masses.sum() == pytest.approx(1, rel=1e-3)
 
 
 def test_a_model_without_training_text_still_scores(spark):
