@@ -107,7 +107,7 @@ class _Blocks(NamedTuple):
 class ColumnBlocks:
     """Some rows of one list, which are scanned as rotated vectors in blocks of `BLOCK_DIMENSIONS` columns.
 
-    They are copied to every block of queries, so only the original vectors are held, in 32 bits if that loses nothing.
+    They are read by every block of queries, so only the original vectors are held, in 32 bits if that loses nothing.
     Rotating them on arrival costs as much as scanning them for one query per dimension.
     """
 

@@ -1,37 +1,45 @@
-"""The distributed frame of both vector searches: blocks of queries meet shards of an index, in two waves.
+"""The distributed frame of both vector searches: blocks of queries meet shards of an index, in waves.
 
-Rows are filed under groups, and each query names the groups that it probes. Small groups share a shelf, so that a query
-travels once for all of them, and a shelf is dealt to shards of bounded size. In the first wave a query scans one shard
-of its first group. The k-th score that it finds there is propagated to all its other shards, which prune with it and
-return only what can still enter the result.
+Rows are filed under groups, and each query names the groups that it probes. Small groups share a shelf, and a shelf is
+dealt to shards of bounded size. Neighbouring shelves form an aisle, whose shards are cut into stripes. Shards are
+stored once, and so is a query for each aisle that it probes. A task is told only which block and which stripe to read,
+so no vector is shuffled for a meeting, and it carries each query's k-th score from one shard to the next.
+
+In the first wave a query scans one stripe of its first group's aisle. Each later wave covers many times as many
+stripes, and starts from the k-th scores so far, so it returns only what can still enter the result.
 """
 
 import math
 import pickle
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import flat_lists, owners, ranges
 from offerlake.operators.versions import earliest_per_key, top_per_key
-from offerlake.session import fan_out_partitions, ship_package
+from offerlake.session import cores, ship_package
+from offerlake.sources.files import Folder
 from offerlake.sources.tables import small_table
-from offerlake.workspace import materialize
+from offerlake.workspace import materialize, new_folder
 
 # The number of shards of each shelf is sent to every executor, so groups are limited. Shards are not.
 MAX_GROUPS = 65_536
 
-# Every block gets its own copy of a shard, so a block should weigh about as much as a shard does.
+# A task scans one block of queries against one stripe of shards at a time.
 QUERIES_PER_BLOCK = 8_192
+SHARDS_PER_STRIPE = 16
 
+_MAX_TASKS = 1 << 17
 _PAIRS_AT_ONCE = 1 << 14
 
 
@@ -97,10 +105,15 @@ class Section(Protocol):
 
 @dataclass(frozen=True)
 class ShardedIndex:
-    """A stored table of `shards` by `shelf` and `part`, and the `layout`: each shelf's `n_parts`."""
+    """A table of `shards` by `shelf` and `part`, stored at `shards_uri`, and each aisle's `n_stripes`.
+
+    The `layout` gives each shelf's `n_parts`, its `aisle`, and the `parts_before` it there.
+    """
 
     shards: DataFrame
+    shards_uri: str
     layout: DataFrame
+    n_stripes: dict[int, int]
     dimensions: int
     groups_per_shelf: int
 
@@ -116,8 +129,13 @@ class ShardedIndex:
         groups_per_shelf, shelves = max(1, round(shard_rows * len(sizes) / max(sum(sizes.values()), 1))), Counter()
         for group, size in sizes.items():
             shelves[group // groups_per_shelf] += size
-        n_parts = [(shelf, max(1, round(size / shard_rows))) for shelf, size in shelves.items()]
-        layout = F.broadcast(small_table(rows.sparkSession, n_parts, "shelf int, n_parts int"))
+        places, aisles = [], Counter()
+        for shelf, size in sorted(shelves.items()):
+            aisle, n_parts = shelf // SHARDS_PER_STRIPE, max(1, round(size / shard_rows))
+            places.append((shelf, n_parts, aisle, aisles[aisle]))
+            aisles[aisle] += n_parts
+        layout = small_table(rows.sparkSession, places, "shelf int, n_parts int, aisle int, parts_before int")
+        n_stripes = {aisle: math.ceil(n_parts / SHARDS_PER_STRIPE) for aisle, n_parts in aisles.items()}
 
         def make_shard(members: pa.Table) -> pa.Table:
             members = members.sort_by("vec_id")
@@ -126,62 +144,80 @@ class ShardedIndex:
             sections = {group: make(ids[groups == group], vectors[groups == group]) for group in np.unique(groups)}
             return members.select(["shelf", "part"])[:1].append_column("shard", [[cloudpickle.dumps(sections)]])
 
-        shelved = rows.select("vec_id", "vector", "group", _shelf_of(F.col("group"), groups_per_shelf).alias("shelf"))
-        dealt = shelved.join(layout, "shelf").withColumn("part", _part_of("vec_id")).drop("n_parts")
+        shelved = rows.select("vec_id", "vector", "group", _run_of(F.col("group"), groups_per_shelf).alias("shelf"))
+        part = "int(pmod(xxhash64(vec_id), n_parts)) AS part"
+        dealt = shelved.join(F.broadcast(layout), "shelf").selectExpr(*shelved.columns, part)
         shards = dealt.groupBy("shelf", "part").applyInArrow(make_shard, "shelf int, part int, shard binary")
-        return cls(materialize(shards), layout, dimensions, groups_per_shelf)
+        return cls(*_store(shards, "shelf", "part"), layout, n_stripes, dimensions, groups_per_shelf)
 
     def search(self, queries: DataFrame, k: int, block_queries: int = QUERIES_PER_BLOCK) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the best `k` rows in the `groups` that each query names."""
         queries = materialize(queries.selectExpr("vec_id AS query_id", "vector", "groups"))
+        leading = partial(top_per_key, keys=["query_id"], order=[F.desc("score"), "vec_id"], limit=k, rank="rank")
         home = self._probes(queries.withColumn("floor", F.lit(None))).where("is_home")
-        first = materialize(self._scan(home, k, block_queries))
+        found = leading(self._scan(home.withColumn("first_stripe", F.lit(0)), range(1), k, block_queries))
 
-        floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-        others = self._probes(queries.join(floors, "query_id", "left")).where("NOT is_home")
-        found = first.unionByName(self._scan(others, k, block_queries))
-        ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        stripes = range(SHARDS_PER_STRIPE)
+        while sum(self.n_stripes.values()) > 1 and stripes.start < max(self.n_stripes.values()):
+            found = materialize(found.drop("rank"))
+            floors = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+            probes = self._probes(queries.join(floors, "query_id", "left")).selectExpr("*", "int(is_home) first_stripe")
+            found = leading(found.unionByName(self._scan(probes, stripes, k, block_queries)))
+            stripes = range(stripes.stop, stripes.stop * SHARDS_PER_STRIPE)
+        return found.select("query_id", "rank", "vec_id", "score")
 
     def _probes(self, queries: DataFrame) -> DataFrame:
-        """A row for each query and each shard that it probes, with `groups` that include all it wants there."""
-        shelf_of, place = partial(_shelf_of, groups_per_shelf=self.groups_per_shelf), F.col("place")
-        ordered = queries.withColumns({"home": shelf_of(F.get("groups", 0)), "groups": F.sort_array("groups")})
+        """A row for each query and each aisle that it probes, with `groups` that include all it wants there."""
+        groups_per_aisle, place = self.groups_per_shelf * SHARDS_PER_STRIPE, F.col("place")
+        aisle_of = partial(_run_of, length=groups_per_aisle)
+        ordered = queries.withColumns({"home": aisle_of(F.get("groups", 0)), "groups": F.sort_array("groups")})
         named = ordered.select("*", F.posexplode("groups").alias("place", "group"))
-        opens_shelf = (place == 0) | (shelf_of(F.get("groups", place - 1)) < shelf_of(F.col("group")))
-        shelves = named.where(opens_shelf).withColumns(
-            {"shelf": shelf_of(F.col("group")), "groups": F.slice("groups", place + 1, self.groups_per_shelf)}
-        )
-        parts = shelves.join(self.layout, "shelf").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-        return parts.withColumn("is_home", (F.col("shelf") == F.col("home")) & (F.col("part") == _part_of("query_id")))
-
-    def _scan(self, probes: DataFrame, k: int, block_queries: int) -> DataFrame:
-        """The leaders of each probe. A shard's queries are dealt to blocks, each of which gets a copy of the shard."""
-        dimensions, tile = self.dimensions, ["shelf", "part", "block"]
-        score_type = probes.schema["vector"].dataType.elementType.simpleString()
-
-        def scan_tile(queries: pa.Table, shards: pa.Table) -> pa.Table:
-            queries = queries.sort_by("query_id")
-            floors = queries["floor"].fill_null(-math.inf).to_numpy().copy()
-            leaders = Leaders(queries["query_id"].to_numpy(), matrix(queries["vector"], dimensions), floors, k)
-            if len(queries):
+        aisle = aisle_of(F.col("group"))
+        opening = named.where((place == 0) | (aisle_of(F.get("groups", place - 1)) < aisle))
+        groups = F.slice("groups", place + 1, groups_per_aisle)
+        return opening.withColumns({"aisle": aisle, "groups": groups, "is_home": aisle == F.col("home")})
+
+    def _scan(self, probes: DataFrame, stripes: range, k: int, block_queries: int) -> DataFrame:
+        """The leaders of each probe in some `stripes` of its aisle, from its `first_stripe` on."""
+        spark, dimensions, shards_uri = probes.sparkSession, self.dimensions, self.shards_uri
+        n_stripes = {aisle: len(range(stripes.start, min(stripes.stop, end))) for aisle, end in self.n_stripes.items()}
+        least_blocks = math.ceil(cores(spark) / max(sum(n_stripes.values()), 1))
+        # A row per aisle, so `MAX_GROUPS` bounds this too.
+        loads = ((aisle, load) for aisle, load in probes.groupBy("aisle").count().collect() if n_stripes.get(aisle))
+        n_blocks = [(aisle, max(math.ceil(load / block_queries), least_blocks)) for aisle, load in loads]
+        blocks = F.broadcast(small_table(spark, n_blocks, "aisle int, n_blocks int"))
+        columns = ("aisle", "query_id", "vector", "groups", "first_stripe", "double(floor) AS floor")
+        dealt = probes.join(blocks, "aisle").selectExpr(*columns, "pmod(hash(query_id), n_blocks) AS block")
+        _, blocks_uri = _store(dealt.repartition("aisle", "block"), "aisle", "block")
+
+        def scan_tile(aisle: int, block: int, stripe: int, shards: list[str]) -> Iterator[pa.RecordBatch]:
+            for stored in _read(f"{blocks_uri}/aisle={aisle}/block={block}"):
+                queries = stored.filter(stored["first_stripe"].to_numpy() <= stripe).sort_by("query_id")
+                floors = queries["floor"].fill_null(-math.inf).to_numpy().copy()
+                leaders = Leaders(queries["query_id"].to_numpy(), matrix(queries["vector"], dimensions), floors, k)
                 groups, offsets = flat_lists(queries["groups"].combine_chunks())
                 groups, askers = groups.to_numpy(), owners(offsets)
-                for group, section in pickle.loads(shards["shard"][0].as_py()).items():
-                    if group in groups:
-                        leaders.scan(section, askers[groups == group])
-            return leaders.table()
-
-        # A row per shelf, so `MAX_GROUPS` bounds this too.
-        n_blocks = F.ceil(F.count("*") / F.max("n_parts") / block_queries).cast("int")
-        loads = F.broadcast(probes.groupBy("shelf").agg(n_blocks.alias("n_blocks")))
-        asking = probes.join(loads, "shelf").withColumn("block", F.pmod(F.hash("query_id"), "n_blocks"))
-        copies = self.shards.join(loads, "shelf").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
-        left, right = (
-            side.repartition(fan_out_partitions(side.sparkSession), *tile).groupBy(*tile)
-            for side in (asking.select(*tile, "query_id", "vector", "groups", F.col("floor").cast("double")), copies)
-        )
-        return left.cogroup(right).applyInArrow(scan_tile, f"query_id bigint, vec_id bigint, score {score_type}")
+                for shard in (shard for name in sorted(shards) for shard in _read(f"{shards_uri}/{name}")):
+                    for group, section in pickle.loads(shard["shard"][0].as_buffer()).items():
+                        if group in groups:
+                            leaders.scan(section, askers[groups == group])
+                yield from leaders.table().to_batches()
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (found for batch in batches for tile in batch.to_pylist() for found in scan_tile(**tile))
+
+        tiles = self._stripes(stripes).join(blocks, "aisle")
+        tiles = tiles.selectExpr("aisle", "explode(sequence(0, n_blocks - 1)) AS block", "stripe", "shards")
+        n_tasks = min(max(sum(count * n_stripes[aisle] for aisle, count in n_blocks), 1), _MAX_TASKS)
+        score_type = probes.schema["vector"].dataType.elementType.simpleString()
+        return tiles.repartition(n_tasks).mapInArrow(scan, f"query_id bigint, vec_id bigint, score {score_type}")
+
+    def _stripes(self, numbers: range) -> DataFrame:
+        """For each `aisle`, those of its stripes that have the given numbers, with the folders of their `shards`."""
+        parts = self.layout.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+        placed = parts.withColumn("stripe", _run_of(F.col("parts_before") + F.col("part"), SHARDS_PER_STRIPE))
+        wanted = placed.where(F.col("stripe").between(numbers[0], numbers[-1])).groupBy("aisle", "stripe")
+        return wanted.agg(F.collect_list(F.format_string("shelf=%d/part=%d", "shelf", "part")).alias("shards"))
 
 
 def finite_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -215,9 +251,21 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(np.abs(rough) < 2.0**63, scores, np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max)
 
 
-def _shelf_of(group: Column, groups_per_shelf: int) -> Column:
-    return F.floor(group / groups_per_shelf).cast("int")
+def _run_of(number: Column, length: int) -> Column:
+    return F.floor(number / length).cast("int")
+
+
+def _store(rows: DataFrame, *levels: str) -> tuple[DataFrame, str]:
+    """Write rows to the shared folder, in a subfolder for each value of `levels`. Returns them and their address."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "vectors")
+    rows.write.parquet(path, partitionBy=list(levels))
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path).uri
 
 
-def _part_of(id_column: str) -> Column:
-    return F.pmod(F.xxhash64(id_column), "n_parts").cast("int")
+def _read(uri: str) -> Iterator[pa.Table]:
+    """The files in one subfolder of `_store`, from within a task."""
+    system, folder = FileSystem.from_uri(uri)
+    for file in system.get_file_info(FileSelector(folder, allow_not_found=True)):
+        if file.extension == "parquet":
+            with ParquetFile(file.path, filesystem=system) as opened:
+                yield opened.read(use_threads=False)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from offerlake.llm import top_k
 from offerlake.llm.ann import ColumnBlocks, NeighbourIndex, Tuning, recall
 from offerlake.llm.kd_search import KdTree, exact_top_k, quantize
 from offerlake.llm.queries import approximate_neighbours, exact_neighbours
@@ -58,7 +59,8 @@ def test_the_approximate_job_finds_nine_in_ten_with_exact_scores(spark, any_corp
     assert sum(truth[row.query_id, row.vec_id][0] <= 20 for row in found) >= 0.9 * len(found)
 
 
-def test_many_shards_blocks_and_ties_keep_the_search_exact(spark, as_if_large):
+def test_many_shards_blocks_and_ties_keep_the_search_exact(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARDS_PER_STRIPE", 2)
     rows = np.random.default_rng(0).integers(-3, 4, (900, 3))
     rows[::3] = rows[0]
     vectors = quantize(vectors_of(spark, rows), 1)
@@ -67,7 +69,8 @@ def test_many_shards_blocks_and_ties_keep_the_search_exact(spark, as_if_large):
     assert sorted(found.collect()) == brute_force(dict(enumerate(rows)), range(30), 7)
 
 
-def test_groups_that_share_a_shelf_are_searched_only_by_the_queries_that_name_them(spark):
+def test_groups_that_share_a_shelf_are_searched_only_by_the_queries_that_name_them(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARDS_PER_STRIPE", 2)
     rows = np.random.default_rng(4).integers(-9, 10, (400, 3))
     vectors = quantize(vectors_of(spark, rows), 1)
     index = ShardedIndex.build(vectors.selectExpr("*", "int(vec_id % 10) AS group"), 3, KdTree, shard_rows=160)
