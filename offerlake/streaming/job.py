@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,34 @@ from offerlake.session import apply_defaults
 from offerlake.sources.lake import Lake
 
 
+class RunningJob(Protocol):
+    """A started job: one streaming query, or a `StreamChain`."""
+
+    def awaitTermination(self) -> None:
+        """Wait until the job ends, and raise its error if it failed."""
+
+    def stop(self) -> None:
+        """End the job."""
+
+
+class StreamChain:
+    """Streaming queries of which one feeds the next. They run, fail and stop as one."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        try:
+            while not any(query.awaitTermination(timeout=1) for query in self.queries):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A stream that keeps tables of a lake up to date. Its progress and state are saved in the lake too."""
 
@@ -34,7 +63,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None) -> RunningJob:
         """Carry on from the saved state: a batch every `interval`, or without one, until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)

@@ -7,14 +7,15 @@ from offerlake.functions.dates import epoch_day
 from offerlake.functions.offers import office_towns
 from offerlake.functions.text import skill_set
 from offerlake.operators.filters import filter_keyword, filter_office_country
-from offerlake.operators.skew import salted_join, semi_join
+from offerlake.operators.skew import salted_join
 from offerlake.operators.versions import VERSION_ORDER, current_offers
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_KEYWORD
+from offerlake.sources.files import Folder
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, DayFiles
 from offerlake.sources.tables import SCHEMAS
 from offerlake.staging.validation import loadable_lines
-from offerlake.streaming.job import StreamJob, cached, first_sightings
+from offerlake.streaming.job import RunningJob, StreamChain, StreamJob, first_sightings
 from offerlake.workspace import materialize
 
 # Rows with more skills than this have too many pairs of them. They are met under single skills with these tags.
@@ -22,22 +23,54 @@ MAX_PAIRED_SKILLS = 12
 _WIDE_OFFER = "wide offer"
 _WIDE_SEEKER = "wide seeker"
 
+_OFFER = ("source", "offer_ref")
+_SIGHTING_SCHEMA = "source string, offer_ref string, first_dt date"
+
+
+class OfferSightings(StreamJob):
+    """Watches the raw zone, and writes down which offers each batch of days holds. A replayed batch may come twice."""
+
+    name = "offer_sightings"
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        lines = self.lake.raw.read([DayFiles(*day) for day in batch.collect()])
+        sightings = loadable_lines(lines).groupBy(*_OFFER).agg(F.min("dt").alias("first_dt"))
+        sightings.write.parquet(self.lake.path(self.name), mode="append")
+
+    def result(self) -> DataFrame:
+        """The sightings as a stream."""
+        Folder(self.lake.spark, self.lake.path(self.name)).create()
+        return self.lake.spark.readStream.schema(_SIGHTING_SCHEMA).parquet(self.lake.path(self.name))
+
 
 class NewOffers(StreamJob):
-    """Watches the raw zone, whose days arrive in order, and appends each offer to `new_offers` on first sight."""
+    """Watches the raw zone, whose days arrive in order, and appends each offer to `new_offers` on first sight.
+
+    One stream turns published days into sightings, and a second keeps every offer's first in keyed state. A batch thus
+    looks up only its own offers, and reads none of the earlier output.
+    """
 
     name = "new_offers"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.offers = lake.table("new_offers", "source string, offer_ref string, first_dt date")
+        self.offers = lake.table("new_offers", _SIGHTING_SCHEMA)
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> RunningJob:
+        sightings = OfferSightings(self.lake)
+        feeding = sightings.start(stream, interval)
+        if interval:
+            return StreamChain(feeding, super().start(sightings.result(), interval))
+        feeding.awaitTermination()
+        return super().start(sightings.result())
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # In a stream this is the time of the batch, which a replay repeats.
+        offers = stream.withColumn("batch", F.current_timestamp()).groupBy(*_OFFER)
+        return offers.agg(F.min("first_dt").alias("first_dt"), (F.min("batch") == F.max("batch")).alias("is_new"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["source", "offer_ref"]
-        lines = self.lake.raw.read([DayFiles(*day) for day in batch.collect()])
-        with cached(loadable_lines(lines).groupBy(key).agg(F.min("dt").alias("first_dt"))) as sightings:
-            known = semi_join(self.offers.read(), sightings, key)
-            self.offers.append_batch(sightings.join(known, key, "left_anti"), batch_id)
+        self.offers.append_batch(batch.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         """Every row that was passed downstream."""

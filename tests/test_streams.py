@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlake.sources.files import Folder
 from offerlake.sources.tables import load_table
+from offerlake.sql import statement
 from offerlake.streaming.offers import DailyCounts, NewOffers, SeekerDigests, UpsertOffers
 from offerlake.streaming.replay import replay_rows
 from offerlake.streaming.responses import ErrorAlerts, LandResponses, SearchCompletion
@@ -21,6 +22,7 @@ from tests.support import (
     most_rows_joined,
     offer,
     paged_call,
+    run_sql,
     scratch_tables,
     write_tables,
 )
@@ -106,6 +108,24 @@ def test_offers_are_passed_on_once_despite_a_crash_and_days_landed_again(spark,
     assert_matches_sql(job.result(), awkward_dir, "stream_new_offers")
 
 
+def test_a_running_watch_for_new_offers_reads_none_of_its_output(spark, awkward_dir, lake, monkeypatch):
+    job, lines = NewOffers(lake), load_table(spark, awkward_dir, "raw_lines")
+    with monkeypatch.context() as patched:
+        patched.setattr(job.offers, "read", lambda: pytest.fail("The output was read."))
+        chain = job.start(lake.raw.watch(), interval="200 milliseconds")
+        try:
+            for days in ("dt < '2024-01-10'", "dt >= '2024-01-10'"):
+                lake.raw.land_ndjson(lines.where(days), ["line_id"])
+                for query in chain.queries:
+                    query.processAllAvailable()
+        finally:
+            chain.queries[0].stop()
+            chain.awaitTermination()
+    assert not spark.streams.active
+    expected = run_sql(awkward_dir, statement("stream_new_offers"))
+    assert sorted(row[:2] for row in job.result().collect()) == sorted((*row.values(),)[:2] for row in expected)
+
+
 def test_late_successes_withdraw_an_alert(spark, tmp_path, lake):
     failures = [call(number, 1, 0, "range", None, status=503) for number in range(4)]
     successes = [call(number, 1, 0, "range", "{}", fetched_at=RUN_AT - timedelta(minutes=1)) for number in range(4, 9)]
