@@ -12,7 +12,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.session import cores
+from offerlake.session import apply_defaults, cores
 from offerlake.sources.tables import small_table
 
 # An index of up to this many files, some 200 MB, is broadcast. A larger one meets the lines in a shuffle.
@@ -95,6 +95,7 @@ def _whole_file_session(spark: SparkSession) -> SparkSession:
     of_file_systems = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
     for key, value in (of_file_systems | _ONE_PARTITION_PER_FILE).items():
         session.conf.set(key, value)
+    apply_defaults(session)
     return session
 
 
