@@ -7,13 +7,13 @@ they would be asked for, also where the profile is thin, and offers are ranked b
 The model is a distributed table with the chance that an offer asks for a skill, given each other skill or word of it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.offers import office_towns
 from offerlake.models.taste_search import best_by_taste
 from offerlake.models.training import ALWAYS, report_scores, skill_tokens, word_tokens
-from offerlake.operators.skew import salted_join
+from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.versions import top_per_key
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import spread
@@ -37,9 +37,10 @@ def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake,
         spread(seekers).select("seeker_id", "town_code", skills, wish),
     )
     model = lake.table(f"models/{NAME}/weights").publish(train_associations(posts))
+    tastes, appealing = infer_tastes(profiles, model), with_appeal(posts, model)
     ranked, _ = concurrently(
         lake.spark,
-        lambda: lake.table("learned_recommendations").publish(rank_offers(infer_tastes(profiles, model), posts, top)),
+        lambda: lake.table("learned_recommendations").publish(rank_offers(tastes, appealing, top)),
         lambda: _report_hidden_skills(profiles, model, lake),
     )
     return ranked
@@ -56,11 +57,26 @@ def train_associations(posts: DataFrame) -> DataFrame:
 
 
 def infer_tastes(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    """Each seeker's sorted `skills` with their `weights`: 1 for those they list, and its chance for any other."""
-    listed = profiles.select("seeker_id", "town_code", F.explode("skills").alias("skill"), F.lit(1.0).alias("weight"))
-    tastes = listed.unionByName(_unlisted_skills(profiles, model)).groupBy("seeker_id", "town_code")
-    tastes = tastes.agg(F.sort_array(F.collect_list(F.struct("skill", "weight"))).alias("taste"))
-    return materialize(tastes.selectExpr("seeker_id", "town_code", "taste.skill AS skills", "taste.weight AS weights"))
+    """What each seeker's weights add to their `share` of the general ones, as `skills` with their `weights`.
+
+    Both parts together are 1 for a skill that the seeker lists, and its chance for any other. The general part is alike
+    for all seekers, so it is held once, by `with_appeal`.
+    """
+    shares = profiles.select("seeker_id", "town_code", "skills", (1 / _n_clues()).alias("share"))
+    listed = lookup_join(shares.selectExpr("*", "explode(skills) AS skill"), _general(model), ["skill"], "left")
+    listed = listed.selectExpr("seeker_id", "town_code", "skill", "1 - share * coalesce(weight, 0) AS weight")
+    own = listed.unionByName(_unlisted_skills(profiles, model.where(F.col("clue") != ALWAYS))).groupBy("seeker_id")
+    own = own.agg(F.collect_list(F.struct("skill", "weight")).alias("taste"))
+    tastes = shares.join(own, "seeker_id", "left").withColumn("taste", F.coalesce("taste", F.array()))
+    return tastes.selectExpr("seeker_id", "town_code", "share", "taste.skill AS skills", "taste.weight AS weights")
+
+
+def with_appeal(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """The offers that have skills, with their `appeal`: their score under the general weights of those."""
+    asked = lookup_join(posts.selectExpr("offer_id", "explode(skills) AS skill"), _general(model), ["skill"])
+    # Decimals add up alike in any order, so offers with equal skills get equal numbers.
+    appeal = F.sum(F.col("weight").cast("decimal(25, 18)")).cast("double") / F.sqrt(F.count("*"))
+    return posts.join(asked.groupBy("offer_id").agg(F.round(appeal, 12).alias("appeal")), "offer_id")
 
 
 def rank_offers(tastes: DataFrame, posts: DataFrame, top: int) -> DataFrame:
@@ -85,6 +101,14 @@ def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, gue
     report_scores(lake, NAME, outcomes.fillna(0), hit_rate=F.avg("hit"), baseline_hit_rate=F.avg("baseline"))
 
 
+def _general(model: DataFrame) -> DataFrame:
+    return model.where(F.col("clue") == ALWAYS).drop("clue")
+
+
+def _n_clues() -> Column:
+    return F.size("skills") + F.size("words") + 1
+
+
 def _clues(rows: DataFrame, *kept: str) -> DataFrame:
     # Through the clue that every row has, the model learns what is asked for in general.
     return rows.select(*kept, F.explode(F.concat("skills", "words", F.array(F.lit(ALWAYS)))).alias("clue"))
@@ -92,7 +116,7 @@ def _clues(rows: DataFrame, *kept: str) -> DataFrame:
 
 def _unlisted_skills(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """The `weight` of each skill that a seeker does not list: its mean chance over the seeker's clues."""
-    counted = profiles.withColumn("n_clues", F.size("skills") + F.size("words") + 1)
+    counted = profiles.withColumn("n_clues", _n_clues())
     met = salted_join(_clues(counted, "seeker_id", "town_code", "skills", "n_clues"), model, ["clue"], ["seeker_id"])
     unlisted = met.where(~F.array_contains("skills", F.col("skill"))).groupBy("seeker_id", "town_code", "skill")
     # Rounded, so that the order of summing cannot break a tie.

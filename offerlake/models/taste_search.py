@@ -1,13 +1,16 @@
-"""Each seeker's exact best offers, where a seeker may give a weight to every skill there is.
+"""Each seeker's exact best offers, where a seeker may give a weight to any number of skills.
 
-A seeker walks their skills from the heaviest down, and scores the offers under each with all their weights. An offer
-of n skills that they have not met yet can at best ask for the next n. So the walk leaves offers of that size alone
-once those n weights could not take the seeker's last place, and ends when that holds for every size.
+Offers are listed under each of their skills, by town and by how many skills they ask for, and lists are dealt to shards
+by their skill. A seeker walks their skills from the heaviest down. An offer of n skills that they have not met yet can
+at best ask for the next n, which bounds the score of every list.
 
-Every block of seekers searches every shard of offers, so no task holds more than one of each.
+The walk takes a few waves. In each, a seeker goes only to the shards that hold a list whose bound reaches their last
+place so far, and scores the offers there with all their weights.
 """
 
 import math
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,52 +19,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.matching.overlaps import best_offers, newest_first
+from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.versions import top_per_key
 from offerlake.session import cores, fan_out_partitions, ship_package
-from offerlake.workspace import materialize
+from offerlake.workspace import materialize, materialize_all
 
 # A block of seekers or a shard of offers has about this many skills in all. Results do not depend on it.
 SKILLS_PER_PART = 500_000
 
+# The steps of a seeker's walk at which the waves begin and end.
+_WAVE_EDGES = (0, 2, 16, 2**30)
+
 # Scores are rounded, so that the order of summing cannot break a tie.
 _DIGITS = 9
 
+# Floors are lowered by more than rounding can add, since a newer offer takes the last place with an equal score.
+_MARGIN = 10.0 ** (1 - _DIGITS)
+
 # Every offer is also filed under this town, which every seeker looks in.
 _ANYWHERE = "*"
 
+_VISIT = ["seeker_id", "shard"]
+
 
 def best_by_taste(tastes: DataFrame, posts: DataFrame, home_boost: float, top: int) -> DataFrame:
     """The `best_offers` by the sum of the seeker's weights for their skills, over the root of how many they ask for.
 
     `tastes` has `seeker_id`, `town_code`, and the set `skills` with their positive `weights`. `posts` has `offer_id`,
-    `created_at` and the sets `towns` and `skills`. Scores in the seeker's town count `home_boost` times, at least once.
+    `created_at` and the sets `towns` and `skills`. If an offer's skills have a general `appeal`, a seeker's `share` of
+    that is added. Scores in the seeker's town count `home_boost` times, at least once.
     """
-    spark = tastes.sparkSession
     town = F.explode(F.array_append("towns", _ANYWHERE)).alias("town")
-    placed = posts.where(F.size("skills") > 0).select("offer_id", "created_at", "skills", town)
-    # A town's offers with equal skills tie for every seeker, and the newest win.
-    placed = materialize(top_per_key(placed, ["town", "skills"], newest_first(), top).drop("rank_no"))
-    n_shards = _parts(placed)
-    n_blocks = max(_parts(tastes), math.ceil(cores(spark) / n_shards))
-    blocks = tastes.selectExpr("*", f"pmod(xxhash64(seeker_id), {n_blocks}) AS block", f"{_each(n_shards)} AS shard")
-    shards = placed.selectExpr("*", f"{_each(n_blocks)} AS block", f"pmod(xxhash64(offer_id), {n_shards}) AS shard")
-    cell = ["block", "shard"]
-    blocks, shards = (rows.repartition(fan_out_partitions(spark), *cell).groupBy(cell) for rows in (blocks, shards))
-
-    def search(seekers: pa.Table, offers: pa.Table) -> pa.Table:
-        return _search(seekers, offers, home_boost, top)
+    tastes, posts = _or_zero(tastes, "share"), _or_zero(posts, "appeal")
+    placed = posts.where("size(skills) > 0").select("offer_id", "created_at", "skills", "appeal", town)
+    heaviest_first = tastes.withColumn("walk", F.sort_array(F.arrays_zip("weights", "skills"), False))
+    tastes, placed = materialize_all(
+        heaviest_first.select("seeker_id", "town_code", "share", "walk.skills", "walk.weights"),
+        # A town's offers with equal skills tie for every seeker, and the newest win.
+        top_per_key(placed, ["town", "skills"], newest_first(), top).drop("rank_no"),
+    )
+    filed = _filed(placed)
+    lists = filed.groupBy("town", "skill", "shard", F.size("skills").alias("size")).agg(F.max("appeal").alias("appeal"))
+    lists, best = materialize_all(lists, _by_appeal_alone(tastes, placed, home_boost, top))
+
+    visited = None
+    for edges in pairwise(_WAVE_EDGES):
+        floors = best.where(F.col("rank_no") == top).select("seeker_id", (F.col("score") - _MARGIN).alias("floor"))
+        seekers = tastes.join(floors, "seeker_id", "left").fillna({"floor": 0.0})
+        visits = _hopeful_visits(seekers, lists, range(*edges), home_boost)
+        visits = materialize(visits if visited is None else visits.join(visited, _VISIT, "left_anti"))
+        if not visits.isEmpty():
+            found = _visit(visits, seekers, filed, home_boost, top)
+            best = materialize(best_offers(found.unionByName(best.drop("rank_no")), top))
+            visited = visits if visited is None else visited.unionByName(visits)
+    return best
+
+
+def _or_zero(rows: DataFrame, column: str) -> DataFrame:
+    return rows if column in rows.columns else rows.withColumn(column, F.lit(0.0))
+
+
+def _in_both_towns(seekers: DataFrame, home_boost: float) -> DataFrame:
+    return seekers.selectExpr("*", f"stack(2, town_code, {home_boost}D, '{_ANYWHERE}', 1D) AS (town, boost)")
+
+
+def _filed(placed: DataFrame) -> DataFrame:
+    """Each offer under each `skill`, with its `shard`. Rare skills share a shard, and a common one has several."""
+    filed = placed.selectExpr("*", "explode(skills) AS skill")
+    parts = materialize(filed.groupBy("skill").agg((F.sum(F.size("skills")) / SKILLS_PER_PART).alias("n_parts")))
+    n_shards = max(math.ceil(parts.agg(F.sum("n_parts")).first()[0] or 0), cores(placed.sparkSession))
+    shard = F.expr(f"pmod(hash(skill) + pmod(xxhash64(offer_id), ceil(n_parts)), {n_shards})")
+    return materialize(lookup_join(filed, parts, ["skill"]).withColumn("shard", shard).drop("n_parts"))
+
+
+def _by_appeal_alone(tastes: DataFrame, placed: DataFrame, home_boost: float, top: int) -> DataFrame:
+    """Each seeker's best offers if none had a skill of theirs. One that has is met again, with its higher score."""
+    leaders = top_per_key(placed.where("appeal > 0"), ["town"], [F.desc("appeal"), *newest_first()], top)
+    seekers = _in_both_towns(tastes.where("share > 0").drop("skills", "weights"), home_boost)
+    met = lookup_join(seekers, leaders.select("town", "offer_id", "created_at", "appeal"), ["town"])
+    return best_offers(met.withColumn("score", F.round(F.expr("boost * (share * appeal)"), _DIGITS)), top)
+
+
+def _hopeful_visits(seekers: DataFrame, lists: DataFrame, steps: range, home_boost: float) -> DataFrame:
+    """The shards in which some steps of a seeker's walk may reach their `floor`, and the `load` of sending them."""
+    widest, most_appeal = (most or 0 for most in lists.agg(F.max("size"), F.max("appeal")).first())
+    walked = seekers.selectExpr("*", f"posexplode(slice(skills, {steps.start + 1}, {len(steps)})) AS (step, skill)")
+    at_best = f"{home_boost}D * (weights[{steps.start} + step] * sqrt({widest}) + share * {most_appeal}D)"
+    ahead = f"slice(weights, {steps.start + 1} + step, {widest}) AS ahead"
+    carried = ("seeker_id", "town_code", "share", "floor", "skill", "size(skills) AS load", ahead)
+    asking = _in_both_towns(walked.where(f"{at_best} >= floor").selectExpr(*carried), home_boost)
+    met = salted_join(asking, lists, ["town", "skill"], ["seeker_id"])
+    bound = "boost * (aggregate(slice(ahead, 1, size), 0D, (sum, next) -> sum + next) / sqrt(size) + share * appeal)"
+    return met.where(f"{bound} >= floor").select(*_VISIT, "load").distinct()
+
+
+def _visit(visits: DataFrame, seekers: DataFrame, filed: DataFrame, home_boost: float, top: int) -> DataFrame:
+    """What the seekers find in the shards that they visit. A shard's visitors come in blocks of bounded size."""
+    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("load") / SKILLS_PER_PART).alias("n_blocks"))
+    visitors = lookup_join(visits, blocks, ["shard"]).join(seekers, "seeker_id")
+    visitors = visitors.withColumn("block", F.pmod(F.xxhash64("seeker_id"), "n_blocks"))
+    copies = filed.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    # Both sides stem from the same tables, so one gets columns of its own.
+    copies = copies.toDF(*copies.columns)
+    cell, partitions = ["shard", "block"], fan_out_partitions(visits.sparkSession)
+    visitors, copies = (rows.repartition(partitions, *cell).groupBy(cell) for rows in (visitors, copies))
+
+    def search(block: pa.Table, offers: pa.Table) -> pa.Table:
+        return _search(block, offers, home_boost, top)
 
     ship_package()
-    found = placed.selectExpr("offer_id", "created_at", "bigint(NULL) AS seeker_id", "double(NULL) AS score").schema
-    return best_offers(blocks.cogroup(shards).applyInArrow(search, found), top)
-
-
-def _parts(rows: DataFrame) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("skills"))).first()[0] or 1) / SKILLS_PER_PART)
-
-
-def _each(n_parts: int) -> str:
-    return f"explode(sequence(0L, {n_parts - 1}L))"
+    found = filed.selectExpr("offer_id", "created_at", "bigint(NULL) AS seeker_id", "double(NULL) AS score").schema
+    return visitors.cogroup(copies).applyInArrow(search, found)
 
 
 def _search(seekers: pa.Table, offers: pa.Table, home_boost: float, top: int) -> pa.Table:
@@ -73,12 +141,12 @@ def _search(seekers: pa.Table, offers: pa.Table, home_boost: float, top: int) ->
         skills = pc.index_in(pc.list_flatten(seekers["skills"]), shard.skills).fill_null(-1).to_numpy()
         weights = pc.list_flatten(seekers["weights"]).to_numpy()
         ends = np.cumsum(pc.list_value_length(seekers["skills"]).to_numpy())
-        for seeker, start, end in zip(seekers.select(["seeker_id", "town_code"]).to_pylist(), [0, *ends], ends):
-            # The extra last weight takes the skills that no offer of this shard asks for.
-            taste = np.zeros(len(shard.skills) + 1)
-            taste[skills[start:end]] = weights[start:end]
+        for seeker, start, end in zip(seekers.drop_columns(["skills", "weights"]).to_pylist(), [0, *ends], ends):
+            asked_for = start + np.flatnonzero(skills[start:end] >= 0)
+            walk = skills[asked_for]
+            taste = _Taste(np.bincount(walk, weights[asked_for], len(shard.skills)), walk, seeker["share"])
             for town, boost in ((seeker["town_code"], home_boost), (_ANYWHERE, 1.0)):
-                best, best_scores = shard.best(taste[:-1], town, boost, top)
+                best, best_scores = shard.best(taste, town, boost, seeker["floor"], top)
                 seeker_ids += [seeker["seeker_id"]] * len(best)
                 rows += best.tolist()
                 scores += best_scores.tolist()
@@ -87,6 +155,14 @@ def _search(seekers: pa.Table, offers: pa.Table, home_boost: float, top: int) ->
     return found.append_column("score", pa.array(scores, pa.float64()))
 
 
+class _Taste(NamedTuple):
+    """A weight for each of a shard's skills. The `walk` takes equal ones in the same order in every shard."""
+
+    weights: np.ndarray
+    walk: np.ndarray
+    share: float
+
+
 class _Shard:
     """Offers filed by town, skill and number of skills. Of two rows with equal scores, the earlier one wins."""
 
@@ -98,44 +174,48 @@ class _Shard:
         self._n_skills = pc.list_value_length(offers["skills"]).to_numpy().astype(np.int64)
         self._starts = np.cumsum(self._n_skills) - self._n_skills
         self._sizes, size_numbers = np.unique(self._n_skills, return_inverse=True)
-        rows = np.repeat(np.arange(len(offers)), self._n_skills)
-        keys = self._key(towns.indices.to_numpy()[rows], self._asked, size_numbers[rows])
+        filed_under = pc.index_in(offers["skill"], self.skills).to_numpy()
+        self._has_list = np.bincount(filed_under, minlength=len(self.skills)) > 0
+        self._appeal = offers["appeal"].to_numpy()
+        keys = self._key(towns.indices.to_numpy(), filed_under, size_numbers)
+        # An offer that is filed here several times must take only one place, so its first row stands for all.
+        _, firsts, numbers = np.unique(offers["offer_id"].to_numpy(), return_index=True, return_inverse=True)
         order = np.argsort(keys)
-        self._keys, self._rows = keys[order], rows[order]
+        self._keys, self._rows = keys[order], firsts[numbers][order]
+        self._most_appeal = self._appeal.max()
 
-    def best(self, taste: np.ndarray, town: str | None, boost: float, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `top` rows of a town and their scores, for a `taste` with a weight for each of `skills`."""
+    def best(self, taste: _Taste, town: str | None, boost: float, floor: float, top: int) -> tuple[np.ndarray, ...]:
+        """A town's `top` rows that reach `floor`, and their scores."""
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         if town not in self._towns:
             return rows, scores
-        walk = np.argsort(-taste)[: np.count_nonzero(taste)]
-        sums = np.append(0, np.cumsum(taste[walk]))
+        weights, walk, share = taste
+        sums, here = np.append(0, np.cumsum(weights[walk])), np.flatnonzero(self._has_list[walk])
         # Strides double, so that a long walk takes few of them.
-        for stride in range(len(walk).bit_length()):
-            steps = np.arange(2**stride - 1, min(2 ** (stride + 1) - 1, len(walk)))[:, None]
-            bounds = boost * (sums.take(steps + self._sizes, mode="clip") - sums[steps]) / np.sqrt(self._sizes)
-            # The margin covers rounding, since a newer offer takes the last place with an equal score.
-            floor = scores.min(initial=np.inf) - 10.0 ** (1 - _DIGITS) if len(rows) == top else -np.inf
-            at, size_numbers = np.nonzero(bounds >= floor)
+        for stride in range(len(here).bit_length()):
+            steps = here[2**stride - 1 : 2 ** (stride + 1) - 1, None]
+            bounds = (sums.take(steps + self._sizes, mode="clip") - sums[steps]) / np.sqrt(self._sizes)
+            at, size_numbers = np.nonzero(boost * (bounds + share * self._most_appeal) >= floor)
             if not len(at):
                 break
             keys = self._key(self._towns[town], walk[steps[at, 0]], size_numbers)
             first, last = np.searchsorted(self._keys, [keys, keys + 1])
             rows = np.union1d(rows, self._rows[_runs(first, last - first)])
             scores = self._scores(rows, taste, boost)
-            leaders = np.argsort(-scores, kind="stable")[:top]
+            leaders = np.argsort(-scores, kind="stable")[: min(top, np.count_nonzero(scores >= floor))]
             rows, scores = rows[leaders], scores[leaders]
+            floor = max(floor, scores[-1] - _MARGIN) if len(rows) == top else floor
         return rows, scores
 
     def _key(self, towns: np.ndarray | int, skills: np.ndarray, size_numbers: np.ndarray) -> np.ndarray:
         shape = (len(self._towns), len(self.skills), len(self._sizes))
         return np.ravel_multi_index((towns, skills, size_numbers), shape)
 
-    def _scores(self, rows: np.ndarray, taste: np.ndarray, boost: float) -> np.ndarray:
+    def _scores(self, rows: np.ndarray, taste: _Taste, boost: float) -> np.ndarray:
         n_skills = self._n_skills[rows]
-        weights = taste[self._asked[_runs(self._starts[rows], n_skills)]]
+        weights = taste.weights[self._asked[_runs(self._starts[rows], n_skills)]]
         sums = np.bincount(np.repeat(np.arange(len(rows)), n_skills), weights)
-        return np.round(boost * sums / np.sqrt(n_skills), _DIGITS)
+        return np.round(boost * (sums / np.sqrt(n_skills) + taste.share * self._appeal[rows]), _DIGITS)
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

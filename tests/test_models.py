@@ -10,10 +10,10 @@ import pytest
 
 from offerlake.functions.offers import office_towns
 from offerlake.models import queries, recommender, taste_search
-from offerlake.models.training import load_model, scores_table, skill_tokens, text_tokens
-from offerlake.sources.tables import load_current_offers, small_table
+from offerlake.models.training import ALWAYS, load_model, scores_table, skill_tokens, text_tokens, word_tokens
+from offerlake.sources.tables import load_current_offers, load_table, small_table
 from offerlake.sql import statement
-from tests.support import assert_same_rows, offer, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, most_rows_joined, offer, read_rows, rows_of, run_sql, write_tables
 
 TRAIN_BEFORE = datetime(2024, 2, 12)
 
@@ -191,3 +191,28 @@ def test_tastes_for_every_skill_rank_exactly_across_blocks_and_shards(spark, as_
         10,
     )
     assert [(row.seeker_id, row.offer_id, row.score) for row in sorted(ranked.collect())] == expected
+
+
+def test_holding_the_general_weights_once_ranks_like_all_weights_for_everyone(spark, awkward_dir, lake):
+    ranked = sorted(queries.learn_seeker_recommender(spark, awkward_dir, lake.root).collect())
+    chances = {(row.clue, row.skill): row.weight for row in lake.table("models/recommender/weights").read().collect()}
+    posts = load_current_offers(spark, awkward_dir).select(office_towns(), skill_tokens()).collect()
+    profiles = ("seeker_id", "town_code", skill_tokens(), word_tokens("word", "wish"))
+    expected = []
+    for _, town, listed, words in sorted(load_table(spark, awkward_dir, "seekers").select(*profiles).collect()):
+        clues, scores = [*listed, *words, ALWAYS], []
+        for towns, asked in (post for post in posts if post[1]):
+            inferred = (statistics.fmean(chances.get((clue, skill), 0) for clue in clues) for skill in asked)
+            weight = sum(1 if skill in listed else chance for skill, chance in zip(asked, inferred))
+            scores.append((recommender.HOME_BOOST if town in towns else 1) * weight / math.sqrt(len(asked)))
+        expected += sorted(scores, reverse=True)[:10]
+    assert [row.score for row in ranked] == pytest.approx(expected)
+
+
+def test_seekers_visit_only_the_shards_that_can_change_their_offers(spark, monkeypatch):
+    monkeypatch.setattr(taste_search, "SKILLS_PER_PART", 100)
+    trade = "array('s' || id DIV 20, 's' || (id DIV 20 + 1)) AS skills"
+    tastes = spark.range(1_000).selectExpr("id seeker_id", "'t' town_code", trade, "array(1D, 0.5D) weights")
+    posts = spark.range(1_000).selectExpr("id offer_id", "TIMESTAMP_NTZ '2024' created_at", "array('t') towns", trade)
+    # There are 80 shards. Sending every seeker to each would take 80,000 rows.
+    assert most_rows_joined(spark, lambda: recommender.rank_offers(tastes, posts, 10).collect()) <= 10_000
