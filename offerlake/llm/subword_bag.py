@@ -24,7 +24,8 @@ NEUTRAL_WORDS = 20
 # The odd 64-bit multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET_MASK = 2**BUCKET_BITS - 1
-_WORDS_AT_ONCE = 32_768
+_BYTES_AT_ONCE = 256 * 1024
+_WORDS_AT_ONCE = 8_192
 _CONTRAST = np.array([-1.0, 1.0])
 
 
@@ -75,8 +76,8 @@ class SubwordClassifier:
         for step in range(training.steps if sizes.all() else 0):
             if step % training.review_every == 0:
                 errors = cls(buckets, vectors * scales[buckets, None], weights, bias).errors(matrix, labels)
-                pulls = np.abs(bags.sums_by_bucket(errors) * scales) * np.linalg.norm(weights @ _CONTRAST)
-                freed = np.setdiff1d(np.flatnonzero(pulls > training.sparsity), buckets)
+                hold = float(training.sparsity / np.linalg.norm(weights @ _CONTRAST))
+                freed = np.setdiff1d(np.flatnonzero(abs(bags.sums_by_bucket(errors)) * scales > hold), buckets)
                 matrix = Matrix(*map(np.append, matrix, bags.matrix(freed, first_column=len(buckets))))
                 buckets, vectors = np.append(buckets, freed), optimiser.add_vectors(len(freed))
             model = cls(buckets, vectors * scales[buckets, None], weights, bias)
@@ -119,8 +120,11 @@ class Bags:
     """All n-grams of some texts, held as the words of each text and the buckets of each distinct word."""
 
     def __init__(self, texts: pa.Array):
-        words, self._offsets = _words(texts)
-        coded = words.dictionary_encode()
+        parts = [_words(texts[part]) for part in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)]
+        self._offsets = offsets_of([length for _, offsets in parts for length in np.diff(offsets)])
+        coded = pa.chunked_array([words for words, _ in parts], pa.string()).dictionary_encode().combine_chunks()
+        del parts
+        pa.default_memory_pool().release_unused()
         self._words, self._per_word = coded.indices.to_numpy(), 1 / (np.diff(self._offsets) + NEUTRAL_WORDS)
         sizes, buckets = [np.zeros(0, int)], [np.zeros(0, np.int32)]
         for first in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
@@ -137,14 +141,13 @@ class Bags:
             np.add.at(present.ravel(), (labels[rows] << BUCKET_BITS) | buckets, np.float32(1))
         present /= np.maximum(np.bincount(labels, minlength=2), 1)[:, None]
         present += 1 / max(len(labels), 1)
-        return np.abs(np.log(present[1] / present[0]))
+        logs = np.subtract(*np.log(present, out=present))
+        return np.abs(logs, out=logs)
 
     def sums_by_bucket(self, by_text: np.ndarray) -> np.ndarray:
         """For every bucket, the texts' numbers added up, each as often per word as the text has the bucket."""
-        by_word = np.bincount(self._words, np.repeat(by_text * self._per_word, np.diff(self._offsets)))
-        sums = np.zeros(2**BUCKET_BITS, np.float32)
-        np.add.at(sums, self._buckets, np.repeat(by_word.astype(np.float32), self._sizes))
-        return sums
+        by_word = _handed_on(by_text * self._per_word, np.diff(self._offsets), self._words, len(self._sizes))
+        return _handed_on(by_word, self._sizes, self._buckets, 2**BUCKET_BITS)
 
     def matrix(self, buckets: np.ndarray, first_column: int = 0) -> Matrix:
         """The matrix whose columns, from `first_column` on, are some sorted buckets."""
@@ -191,6 +194,15 @@ class _Adam:
             values -= rate * (mean / seen) / (np.sqrt(square / seen) + 1e-12)
 
 
+def _handed_on(values: np.ndarray, sizes: np.ndarray, receivers: np.ndarray, n_receivers: int) -> np.ndarray:
+    """What each receiver gets if every value goes to the next `sizes` of the `receivers`. Needs little memory."""
+    sums, starts = np.zeros(n_receivers, np.float32), offsets_of(sizes)
+    for part in slices(sizes, _BYTES_AT_ONCE):
+        given = np.repeat(values[part].astype(np.float32), sizes[part])
+        np.add.at(sums, receivers[starts[part.start] : starts[part.stop]], given)
+    return sums
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
