@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
+    def next_id(self, level: str) -> str:
+        """An unused id for a subfolder `<level>=<id>`. It sorts after all earlier ones, whatever the clock says."""
+        numbers = (int(folder.partition("=")[2].partition("-")[0]) for folder in self.find(f"{level}=*"))
+        return f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}"
+
     def create(self) -> None:
         """Create the folder if it is missing."""
         self._system.mkdirs(self._root)

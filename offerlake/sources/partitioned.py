@@ -1,17 +1,33 @@
-"""Tables that are rewritten one partition at a time."""
+"""Tables that are rewritten a few partitions at a time, without touching a file of an earlier write.
+
+    <root>/version=<id>/<column>=<value>/part-*    the partitions that one write holds
+    <root>/version=<id>/_COMMITTED                 an empty file, made last, without which the write does not count
+
+Readers take each partition from the last committed write that has it. So all partitions of a write appear in one step,
+also on a store that cannot rename folders, and a job that is reading the table is not disturbed.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offerlake.session import apply_defaults
 from offerlake.sources.files import Folder
 from offerlake.sources.tables import small_table
 
+_COMMITTED = "_COMMITTED"
+
+# Keeps the folder of a partition without rows in being. Spark's readers skip such names.
+_EMPTIED = "_EMPTIED"
+
 
 class PartitionedTable:
-    """A folder of files with a declared schema, laid out as `column=value` subfolders."""
+    """A table with a declared schema and one writer at a time.
+
+    Partitions that another writer put straight into `<root>/<column>=<value>/` are read until they are replaced.
+    """
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
@@ -22,43 +38,48 @@ class PartitionedTable:
         self.root = root
         self.schema = StructType.fromDDL(schema)
         self.partition_by = tuple(partition_by)
+        self._files = Folder(spark, root)
+        self._any_partition = "/".join(f"{name}=*" for name in partition_by)
 
-    def exists(self) -> bool:
-        """Whether any partition has been written."""
-        return Folder(self.spark, self.root).has(f"{self.partition_by[0]}=*")
+    def live_folders(self) -> list[str]:
+        """The folder of each partition, below the root."""
+        committed = {marker.partition("/")[0] for marker in self._files.find(f"version=*/{_COMMITTED}")}
+        live = {partition: partition for partition in self._files.find(self._any_partition)}
+        for folder in self._files.find(f"version=*/{self._any_partition}"):
+            version, _, partition = folder.partition("/")
+            if version in committed:
+                live[partition] = folder
+        return sorted(live.values())
 
-    def partitions(self) -> list[str]:
-        """The partitions' relative paths, such as `source=range/dt=2024-01-15`."""
-        return Folder(self.spark, self.root).find("/".join(f"{name}=*" for name in self.partition_by))
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced partitions and interrupted writes. They can be expired once no job is using them."""
+        folders = {*self._files.find(self._any_partition), *self._files.find(f"version=*/{self._any_partition}")}
+        return sorted(folders.difference(self.live_folders()))
 
     def read(self) -> DataFrame:
-        """All rows as of now. A table that was never written is empty."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.format(self.file_format).options(**self.options).schema(self.schema).load(self.root)
+        """All rows as of now. Later writes do not affect them. A table that was never written is empty."""
+        # One scan takes only one layout of folders.
+        by_depth: dict[int, list[str]] = {}
+        for folder in self.live_folders():
+            by_depth.setdefault(folder.count("/"), []).append(f"{self.root}/{folder}")
+        reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.root)
+        scans = [reader.load(paths, schema=self.schema).select(self.schema.names) for paths in by_depth.values()]
+        return reduce(DataFrame.union, scans) if scans else small_table(self.spark, [], self.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions for which there are rows, and touch no other.
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Replace the partitions for which there are rows. Those of `emptied` that have none now hold nothing.
 
-        Spark stages the files out of sight and moves each partition into place once the whole write has succeeded.
+        Partitions are named by their relative paths, such as `source=range/dt=2024-01-15`.
         """
-        writer = self._writer(rows.select(self.schema.fieldNames())).partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
+        version = f"version={self._files.next_id('version')}"
+        writer = rows.select(self.schema.names).write.format(self.file_format).options(**self.options)
+        writer.partitionBy(*self.partition_by).save(f"{self.root}/{version}")
+        written = Folder(self.spark, f"{self.root}/{version}")
+        for partition in set(emptied).difference(written.find(self._any_partition)):
+            written.touch(f"{partition}/{_EMPTIED}")
+        written.touch(_COMMITTED)
 
     def reload_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
-        """Like `replace_partitions`, but empty those of the named partitions that have no rows any more.
-
-        Returns the table as it then is.
-        """
-        reloaded = set(self.partitions()).intersection(partitions)
-        self.replace_partitions(rows)
-        if reloaded:
-            written = rows.select(*self.partition_by).distinct().collect()
-            kept = {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in written}
-            nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
-            for partition in reloaded - kept:
-                self._writer(nothing).save(f"{self.root}/{partition}")
+        """Make `rows` all that the named partitions hold, and return the table as it then is."""
+        self.replace_partitions(rows, emptied=partitions)
         return self.read()
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
