@@ -1,4 +1,4 @@
-"""The command line: `python -m offerlake daily | backfill | load | warehouse | lines | expire | query`."""
+"""The command line: `python -m offerlake daily | backfill | load | warehouse | lines | verify | expire | query`."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from offerlake.functions.dates import previous_day, utc_day
 from offerlake.ingestion.backfill import DEFAULT_NAME, BackfillAttempt, finished_days
 from offerlake.ingestion.daily import daily_run, schedule_searches
 from offerlake.ingestion.landing import OnError
+from offerlake.ingestion.lineage import read_keyword
 from offerlake.ingestion.retention import RETENTION, expire_publications
 from offerlake.session import build_session
 from offerlake.sources.feeds import Feed, RecordedFeed
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(options.rows, truncate=80)
+        result.show(options.rows, truncate=100)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -77,7 +78,14 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return Lake(spark, options.lake).raw.read_page(options.name, options.first, options.rows).orderBy("line_no")
+    lake = Lake(spark, options.lake)
+    if options.keyword is not None:
+        return read_keyword(lake, options.name, options.keyword).orderBy("line_no")
+    return lake.raw.read_page(options.name, options.first, options.rows).orderBy("line_no")
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return Lake(spark, options.lake).raw.verify(options.since).orderBy("folder", "name")
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -144,11 +152,17 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = commands.add_parser("warehouse", parents=[on_lake], help="load every field, with an inferred schema")
     warehouse.set_defaults(command=_warehouse)
 
-    lines = commands.add_parser("lines", parents=[on_lake], help="read some lines of a raw day by their numbers")
+    lines = commands.add_parser("lines", parents=[on_lake], help="read some lines of a raw day by number or keyword")
     lines.add_argument("name", help="the day's name, such as range/offres_2024-01-15.json")
-    lines.add_argument("--first", type=int, default=1, help="number of the first line; --rows says how many")
+    stretch = lines.add_mutually_exclusive_group()
+    stretch.add_argument("--first", type=int, default=1, help="number of the first line; --rows says how many")
+    stretch.add_argument("--keyword", help="read the lines that this keyword's search gave")
     lines.set_defaults(command=_lines)
 
+    verify = commands.add_parser("verify", parents=[on_lake], help="list raw files that differ from their manifests")
+    verify.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to read; by default all")
+    verify.set_defaults(command=_verify)
+
     expire = commands.add_parser("expire", parents=[on_lake], help="list the copies of raw days that can be deleted")
     expire.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="ISO time, UTC by default")
     expire.add_argument("--retention-hours", type=float, default=RETENTION / timedelta(hours=1))

@@ -18,12 +18,13 @@ from offerlake.operators.skew import semi_join
 from offerlake.operators.versions import latest_per_key
 from offerlake.plans.paging import ALL_PAGES, PAGE_KEY, number_pages
 from offerlake.protocol import RANGE
+from offerlake.session import fan_out_partitions
 from offerlake.sources.feeds import Feed
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, DayFiles, order_by_arrival
 from offerlake.sources.stored import KeyedTable, StoredTable
 from offerlake.sources.tables import small_table
-from offerlake.workspace import materialize
+from offerlake.workspace import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -113,17 +114,34 @@ def stage(calls: DataFrame, chosen: DataFrame, lake: Lake, carried: DataFrame |
     held = chosen.select(_LANDED_COLUMNS)
     if carried is not None:
         pages, held = pages.union(_landed_pages(carried, lake)), held.union(carried.select(_LANDED_COLUMNS))
-    days = lake.raw.stage(lines_to_land(pages, PAGE_KEY))
-    if days:
-        _landings(lake).append(held.withColumn("publication", F.lit(days[0].publication)))
+    # A note counts only once its publication has been published, so it need not wait for the lines.
+    publication = lake.raw.new_publication()
+    days, _ = concurrently(
+        lake.spark,
+        lambda: lake.raw.stage(lines_to_land(pages, PAGE_KEY), publication),
+        lambda: _landings(lake).append(held.withColumn("publication", F.lit(publication))),
+    )
     return days
 
 
-def landed_searches(lake: Lake) -> DataFrame:
-    """The searches whose lines the raw zone now holds, with their `pages_kept` and `n_fetched`."""
-    current = [(day.source, date.fromisoformat(day.dt), day.publication) for day in lake.raw.days()]
-    days = small_table(lake.spark, current, "source string, dt date, publication string")
-    return _landings(lake).read().join(days, days.columns, "left_semi")
+def landed_searches(lake: Lake, days: Sequence[DayFiles] | None = None) -> DataFrame:
+    """The searches whose lines some days hold, by default all current ones, with their `pages_kept` and `n_fetched`."""
+    days = lake.raw.days() if days is None else days
+    keys = [(day.source, date.fromisoformat(day.dt), day.publication) for day in days]
+    published = small_table(lake.spark, keys, "source string, dt date, publication string")
+    return _landings(lake).read().join(published, published.columns, "left_semi")
+
+
+def with_lines_before(landed: DataFrame) -> DataFrame:
+    """Add to the `landed_searches` of whole days the number of `lines_before` each in its day."""
+    return OrderedGroups.of(landed, DAY, ["search_id"]).fold(earlier={"lines_before": total(F.col("n_fetched"))}).rows
+
+
+def line_numbers(placed: DataFrame) -> DataFrame:
+    """Repeat each search of `with_lines_before` for every `line_no` that it fills, as a page of one offer."""
+    pages = number_pages(placed, ALL_PAGES, "n_fetched - 1", fan_out_partitions(placed.sparkSession))
+    # The optimizer takes the lines to be as few as the searches, and might broadcast them.
+    return pages.selectExpr("*", "lines_before + page_no + 1 AS line_no").hint("merge")
 
 
 def ingest(searches: DataFrame, feed: Feed, lake: Lake, on_error: OnError = OnError.TRUNCATE) -> DataFrame:
@@ -166,10 +184,9 @@ def _skipped_but_landed(chosen: DataFrame, fetched: Fetched, lake: Lake) -> Data
     """The landed searches of the days to replace whose keyword now has no complete run, with their `lines_before`."""
     if not fetched.n_incomplete or not lake.raw.days():
         return None
-    replaced = semi_join(landed_searches(lake), chosen, DAY)
-    placed = OrderedGroups.of(replaced, DAY, ["search_id"]).fold(earlier={"lines_before": total(F.col("n_fetched"))})
+    placed = with_lines_before(semi_join(landed_searches(lake), chosen, DAY))
     keywords = fetched.audit.groupBy(*RERUN_KEY).agg(F.bool_and(F.col("verdict") != COMPLETE).alias("skipped"))
-    carried = materialize(placed.rows.join(keywords.where("skipped"), list(RERUN_KEY), "left_semi"))
+    carried = materialize(placed.join(keywords.where("skipped"), list(RERUN_KEY), "left_semi"))
     return None if carried.isEmpty() else carried
 
 
@@ -177,5 +194,4 @@ def _landed_pages(carried: DataFrame, lake: Lake) -> DataFrame:
     """The lines that the `carried` searches have in the zone, each as a page of one offer."""
     days = carried.selectExpr("source", "string(dt)").distinct().collect()
     lines = lake.raw.read_numbered([day for day in lake.raw.days() if (day.source, day.dt) in days])
-    pages = number_pages(carried, ALL_PAGES, "n_fetched - 1").selectExpr("*", "lines_before + page_no + 1 AS line_no")
-    return lines.join(pages.hint("merge"), [*DAY, "line_no"]).select(*DAY, *PAGE_KEY, F.array("payload"))
+    return lines.join(line_numbers(carried), [*DAY, "line_no"]).select(*DAY, *PAGE_KEY, F.array("payload"))

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.ingestion import audit, backfill, counts, daily, exports, landing, repair, retention, scan
+from offerlake.ingestion import audit, backfill, counts, daily, exports, landing, lineage, repair, retention, scan
 from offerlake.operators.days import with_landing_key
 from offerlake.operators.documents import with_offer_ref
 from offerlake.operators.pages import OK, final_answers
@@ -140,6 +140,13 @@ def retry_broken_searches(spark: SparkSession, data_dir: str, output_dir: str |
     return repair.repair(fetched, RecordedFeed(retries), lake)
 
 
+def trace_landed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land all searches, and tell from the lake alone which search and keyword gave each line, and in which place."""
+    lake = Lake(spark, output_dir)
+    landing.ingest(*replay_feeds(spark, data_dir), lake)
+    return lineage.trace_lines(lake)
+
+
 def fetch_live_feeds(spark: SparkSession, data_dir: str, feed: HttpFeed) -> DataFrame:
     """Fetch all searches over HTTP, and return every call made, as recorded in the feed's lake."""
     return feed.fetch(load_table(spark, data_dir, "searches"))

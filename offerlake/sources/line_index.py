@@ -1,6 +1,6 @@
 """An index of the lines in folders of text files, with which lines are numbered right where they are read.
 
-Both functions take scans with the columns `payload`, `folder` and `_metadata`. The index has one entry per file, so it
+The functions take scans with the columns `payload`, `folder` and `_metadata`. The index has one entry per file, so it
 is no larger than the list of files that Spark's driver holds for the same scan.
 """
 
@@ -20,7 +20,15 @@ MAX_BROADCAST_FILES = 1_000_000
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_INDEX_SCHEMA = "folder string, name string, first_line bigint, n_lines bigint, n_bytes bigint, marked boolean"
+_INDEX_SCHEMA = (
+    "folder string, name string, first_line bigint, n_lines bigint, n_bytes bigint, marked boolean, checksum bigint"
+)
+
+_FAULT = """CASE
+    WHEN found IS NULL THEN 'missing'
+    WHEN listed IS NULL THEN 'stray'
+    WHEN found.n_bytes != listed.n_bytes THEN 'resized'
+    WHEN found.n_lines != listed.n_lines OR found.checksum != listed.checksum THEN 'altered' END"""
 
 # With these options a scan neither splits a file nor puts two into one partition.
 _ONE_PARTITION_PER_FILE = {
@@ -35,13 +43,18 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class LineFile:
-    """A file whose lines are numbered from `first_line` in its folder. If `marked`, the first begins with U+FEFF."""
+    """A file whose lines are numbered from `first_line` in its folder. If `marked`, the first begins with U+FEFF.
+
+    The `checksum` is the sum of the lines' CRC-32s, so it does not depend on how a scan splits the file, nor on the
+    order of the lines. Older indexes have none.
+    """
 
     name: str
     first_line: int
     n_lines: int
     n_bytes: int
     marked: bool
+    checksum: int | None = None
 
     def overlaps(self, line_numbers: range) -> bool:
         """Whether the file holds any of these lines."""
@@ -50,34 +63,53 @@ class LineFile:
 
 def count_lines(lines: DataFrame) -> dict[str, list[LineFile]]:
     """For each folder, its files that have lines, in the order in which they were written."""
-    files = lines.groupBy("folder", "_metadata.file_name", "_metadata.file_size")
-    counts = files.agg(F.count("*"), F.sum(F.octet_length("payload") + 1)).collect()
     index: dict[str, list[LineFile]] = {}
-    for folder, name, n_bytes, n_lines, bytes_read in sorted(counts, key=lambda file: _writing_order(file[1])):
-        earlier = index.setdefault(folder, [])
+    for file in sorted(_measure_files(lines).collect(), key=lambda file: _writing_order(file.name)):
+        earlier = index.setdefault(file.folder, [])
         first_line = earlier[-1].first_line + earlier[-1].n_lines if earlier else 1
         # Spark's reader drops a byte order mark at the start of a file, which then has more bytes than its lines.
-        earlier.append(LineFile(name, first_line, n_lines, n_bytes, marked=bytes_read < n_bytes))
+        marked = file.bytes_read < file.n_bytes
+        earlier.append(LineFile(file.name, first_line, file.n_lines, file.n_bytes, marked, file.checksum))
     return index
 
 
+def find_damage(spark: SparkSession, lines: DataFrame | None, index: Mapping[str, Sequence[LineFile]]) -> DataFrame:
+    """The `folder` and `name` of each file that differs from the index, with its `lines_listed` and `lines_found`.
+
+    Its `fault` is `missing` (gone or empty), `stray` (not listed), `resized`, or `altered` (other lines of the same
+    size). `lines` is None if no folder is left to scan. One row per file is shuffled.
+    """
+    measures = F.struct("n_lines", "n_bytes", "checksum")
+    listed = _index_table(spark, index)
+    found = _index_table(spark, {}) if lines is None else _measure_files(lines)
+    files = listed.select("folder", "name", measures.alias("listed")).join(
+        found.select("folder", "name", measures.alias("found")), ["folder", "name"], "full"
+    )
+    counts = (f"coalesce({side}.n_lines, 0) AS lines_{side}" for side in ("listed", "found"))
+    return files.selectExpr("folder", "name", f"{_FAULT} AS fault", *counts).dropna(subset="fault")
+
+
 def number_lines(
     spark: SparkSession, scan: Callable[[SparkSession], DataFrame], index: Mapping[str, Sequence[LineFile]]
 ) -> DataFrame:
     """The lines that `scan` reads, with their `line_no` in their folder and with any dropped byte order mark restored.
 
     Reading fails, rather than numbering wrongly, at a file that is not in the index or has another size than it says.
+    Raises `FileNotFoundError` at once if the scan has fewer files than the index.
     """
-    entries = [(folder, *astuple(file)) for folder, files in index.items() for file in files]
+    lines, n_files = scan(_whole_file_session(spark)), sum(map(len, index.values()))
+    # Counted in the JVM, since each name would take a call of its own to get here.
+    if (n_lost := n_files - len(lines._jdf.inputFiles())) > 0:
+        raise FileNotFoundError(f"{n_lost} of {n_files} files have gone since their lines were counted")
     n_tasks = math.ceil(sum(file.n_bytes for files in index.values() for file in files) / _BYTES_PER_TASK)
-    lines = scan(_whole_file_session(spark)).selectExpr(
+    lines = lines.selectExpr(
         "* EXCEPT (_metadata)",
         "_metadata.file_name AS name",
         "_metadata.file_block_length AS bytes_read",
         f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS in_file",
     )
-    files = small_table(spark, entries, _INDEX_SCHEMA)
-    files = F.broadcast(files) if len(entries) <= MAX_BROADCAST_FILES else files.hint("merge")
+    files = _index_table(spark, index)
+    files = F.broadcast(files) if n_files <= MAX_BROADCAST_FILES else files.hint("merge")
     # A join belongs to the session of its left side, so the caller's options hold for all but the scan.
     joined = files.join(lines.coalesce(max(n_tasks, cores(spark))), ["folder", "name"], "right")
     changed = "raise_error(folder || '/' || name || ' has changed since its lines were counted')"
@@ -89,6 +121,20 @@ def number_lines(
     )
 
 
+def _measure_files(lines: DataFrame) -> DataFrame:
+    name, n_bytes = F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_size").alias("n_bytes")
+    return lines.groupBy("folder", name, n_bytes).agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("payload") + 1).alias("bytes_read"),
+        F.sum(F.crc32(F.col("payload").cast("binary"))).alias("checksum"),
+    )
+
+
+def _index_table(spark: SparkSession, index: Mapping[str, Sequence[LineFile]]) -> DataFrame:
+    entries = [(folder, *astuple(file)) for folder, files in index.items() for file in files]
+    return small_table(spark, entries, _INDEX_SCHEMA)
+
+
 def _whole_file_session(spark: SparkSession) -> SparkSession:
     """A session with the file system options of `spark`. A scan is split by the options of the session that made it."""
     session = spark.newSession()

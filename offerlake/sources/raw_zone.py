@@ -1,14 +1,13 @@
 """The raw zone: offers as UTF-8 JSON lines, published by source and day.
 
     <root>/publication=<id>/source=<source>/dt=<day>/part-*    the lines that one run wrote for a day
-    <root>/<source>/offres_<day>.json/<id>                     a small manifest: that folder, and its files' line counts
+    <root>/<source>/offres_<day>.json/<id>                     a small manifest: that folder, and an index of its files
 
 A run writes all its lines out of sight, and then one manifest for each day. Readers follow the last manifest under a
 day's name. No file is ever changed, so on any store they get the old day or the new one, never a mix.
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timezone
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from offerlake.operators.days import OBJECT_NAME, with_landing_key
 from offerlake.session import apply_defaults
 from offerlake.sources.files import Folder
-from offerlake.sources.line_index import LineFile, count_lines, number_lines
+from offerlake.sources.line_index import LineFile, count_lines, find_damage, number_lines
 from offerlake.sources.partitioned import PartitionedTable
 from offerlake.sources.tables import small_table
 from offerlake.workspace import concurrently
@@ -158,9 +157,13 @@ class RawZone:
         """The folders of replaced days and of interrupted runs. They can be expired once no job is using them."""
         return sorted(set(self._files.find(FOLDERS)) - {day.folder for day in self.days()})
 
-    def stage(self, lines: DataFrame) -> list[DayFiles]:
+    def new_publication(self) -> str:
+        """An id to stage lines under, which sorts after those of all lines staged so far."""
+        return self._files.next_id("publication")
+
+    def stage(self, lines: DataFrame, publication: str | None = None) -> list[DayFiles]:
         """Write lines, as `order_by_arrival` arranged them, where no reader looks until they are published."""
-        publication = self._new_publication()
+        publication = publication or self.new_publication()
         writer = lines.select("payload", *DAY).write.options(**JsonLines.options).partitionBy(*DAY)
         writer.text(f"{self.root}/publication={publication}")
         written = Folder(self.spark, f"{self.root}/publication={publication}").find("source=*/dt=*")
@@ -191,7 +194,7 @@ class RawZone:
         """Publish each day that has `lines` of valid JSON. Those of `emptied` that have none now hold nothing."""
         staged = self.stage(lines)
         bare = {day.partition for day in emptied} - {day.partition for day in staged}
-        publication = self._new_publication() if bare else ""
+        publication = self.new_publication() if bare else ""
         for partition in bare:
             staged.append(DayFiles.in_partition(partition, publication).with_files(()))
             self._files.touch(f"{staged[-1].folder}/part-00000.txt")
@@ -228,25 +231,32 @@ class RawZone:
         return self._union([lines.select("payload", *DAY, "line_no") for lines in parts], "line_no bigint")
 
     def read_page(self, object_name: str, first_line: int, n_lines: int) -> DataFrame:
-        """Like `read_numbered`, for a stretch of one day. Only the files that hold it are opened."""
-        wanted, parts = range(first_line, first_line + n_lines), []
-        for day in self._with_index(self.resolve(object_name)):
+        """Like `read_stretch`, for the day that a name leads to."""
+        return self.read_stretch(self.resolve(object_name), range(first_line, first_line + n_lines))
+
+    def read_stretch(self, days: Sequence[DayFiles], wanted: range) -> DataFrame:
+        """Like `read_numbered`, for the `wanted` line numbers. Only the files that hold them are opened."""
+        parts = []
+        for day in self._with_index(days):
             if files := [file for file in day.files if file.overlaps(wanted)]:
                 scan = partial(self._scan, days=[day], names=[file.name for file in files])
                 lines = number_lines(self.spark, scan, {day.folder: files}).select("payload", *DAY, "line_no")
                 parts.append(lines.where(F.col("line_no").between(wanted.start, wanted.stop - 1)))
         return self._union(parts, "line_no bigint")
 
+    def verify(self, since: date = date.min) -> DataFrame:
+        """Read the published days from `since` on, and list each file that differs from its manifest: `find_damage`."""
+        days = self._with_index([day for day in self.days(since) if day.publication])
+        folders = set(self._files.find(FOLDERS))
+        present = [day for day in days if day.folder in folders]
+        lines = self._scan(self.spark, present) if present else None
+        return find_damage(self.spark, lines, {day.folder: day.files for day in days})
+
     def watch(self) -> DataFrame:
         """A stream with a row of `DayFiles` for each day as it is published. A day that is replaced comes again."""
         self._files.create()
         return self.spark.readStream.schema(MANIFEST_SCHEMA).json(f"{self.root}/{MANIFESTS}")
 
-    def _new_publication(self) -> str:
-        """An id that sorts after all earlier ones, whatever the clock says."""
-        numbers = (int(folder.partition("=")[2].partition("-")[0]) for folder in self._files.find("publication=*"))
-        return f"{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}"
-
     def _with_index(self, days: Sequence[DayFiles]) -> list[DayFiles]:
         """The days with their `files`. Those that have no manifest, or an older one without an index, are counted."""
         unopened = [day for day in days if day.publication and day.files is None and day.folder not in self._indexed]

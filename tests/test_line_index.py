@@ -1,6 +1,7 @@
 """Numbering the raw zone's lines from the index in its manifests."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -63,3 +64,58 @@ def test_a_stretch_of_a_day_opens_only_its_own_files(zone, lake, capsys):
     assert zone.read_page(NAME, 61, 3).isEmpty()
     main(["lines", NAME, "--lake", lake.root, "--first", "58", "--rows", "1"])
     assert "|57|range|2024-01-15|58|" in capsys.readouterr().out.replace(" ", "")
+
+
+def files_in(zone: RawZone) -> list[Path]:
+    return sorted(Path(zone.root, zone.days()[0].folder).glob("part-*"))
+
+
+def rewrite(path: Path, content: bytes) -> None:
+    """Damage a file on purpose, as on a store that keeps no checksums of its own."""
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_file_that_has_gone_fails_the_read(zone):
+    files_in(zone)[1].unlink()
+    with pytest.raises(FileNotFoundError, match="1 of"):
+        zone.read_numbered()
+
+
+def test_verifying_names_every_damaged_file_and_no_other(zone, lake, as_if_large, capsys):
+    assert zone.verify().isEmpty()
+    gone, emptied, cut, altered = [path for path in files_in(zone) if path.read_text().count("\n") == 7][:4]
+    gone.unlink()
+    rewrite(emptied, b"")
+    rewrite(cut, b"".join(cut.read_bytes().splitlines(keepends=True)[:2]))
+    rewrite(altered, altered.read_bytes()[:-2] + b"x\n")
+    rewrite(stray := cut.with_name("part-99999.txt"), b"stray\n")
+    assert {row.name: row[2:] for row in zone.verify().collect()} == {
+        gone.name: ("missing", 7, 0),
+        emptied.name: ("missing", 7, 0),
+        cut.name: ("resized", 7, 2),
+        altered.name: ("altered", 7, 7),
+        stray.name: ("stray", 0, 1),
+    }
+    assert zone.verify(since=date(2024, 1, 16)).isEmpty()
+    main(["verify", "--lake", lake.root])
+    assert f"|{zone.days()[0].folder}|{altered.name}|altered|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_verifying_reports_all_lines_of_a_folder_that_has_gone(zone):
+    folder = files_in(zone)[0].parent
+    for path in folder.iterdir():
+        path.unlink()
+    folder.rmdir()
+    faults = zone.verify().collect()
+    assert {row.fault for row in faults} == {"missing"} and sum(row.lines_listed for row in faults) == len(LINES)
+
+
+def test_an_index_without_checksums_is_still_read_and_verified(zone):
+    (path,) = Path(zone.root, NAME).glob("[0-9]*")
+    manifest = json.loads(path.read_text())
+    for file in manifest["files"]:
+        del file["checksum"]
+    rewrite(path, json.dumps(manifest).encode())
+    assert zone.verify().isEmpty()
+    assert numbered(zone.read_numbered()) == list(enumerate(LINES, start=1))
