@@ -46,6 +46,6 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> SubwordClassifier:
     return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out_from_toxicity()))
 
 
-def training_mix(docs: DataFrame) -> DataFrame:
+def training_mix(docs: DataFrame, sized_by: str | None = None) -> DataFrame:
     """The plan of the mix with the standard weights, budget and cap."""
-    return plan_mix(docs, cyclic_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
+    return plan_mix(docs, cyclic_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS, sized_by=sized_by)

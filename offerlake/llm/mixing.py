@@ -50,13 +50,23 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
     return weigh
 
 
-def plan_mix(docs: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
+def word_count(text: str = "text") -> Column:
+    """The number of words in a whole text; 0 if it is null."""
+    return F.regexp_count(whole_text(text), F.lit(_WORD)).cast("bigint")
+
+
+def plan_mix(
+    docs: DataFrame, weights: Weights, budget: float, max_epochs: float, seed: int = 0, sized_by: str | None = None
+) -> DataFrame:
     """Decide how often a mix of `budget` times the corpus's words takes each document.
 
     Adds `size` (words of `text`; 0 if null), its source's `source_size` and `target`, `copies`, and `taken` words.
     A source's taken words miss its target by at most half a document, and no document has more copies than
     `max_epochs` rounded up. The result depends only on the rows and `seed`.
 
+    `sized_by` names a column of sizes that are known already, such as token counts; no text is read then. A null or
+    negative size counts as 0.
+
     Null is a source of its own. A source without words, or without a positive weight, gives nothing. If the caps
     cannot fill the budget, all sources stop at theirs. Rows with the same source and `doc_id`, null included, get
     the same copies and count as one document. A text is counted and taken whole, however long, and an empty table gives
@@ -64,7 +74,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float, max_epochs: float
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("The budget and the number of epochs must not be negative.")
-    size = F.regexp_count(whole_text("text"), F.lit(_WORD)).cast("bigint")
+    size = word_count() if sized_by is None else F.greatest(F.col(sized_by).cast("bigint"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 

@@ -10,6 +10,7 @@ from offerlake.llm.collocations import score_collocations, top_collocations
 from offerlake.llm.corpus import in_fold, on_all_cores, read_table
 from offerlake.llm.kd_search import exact_top_k, quantize
 from offerlake.llm.language_model import score_documents, train_language_model
+from offerlake.llm.mixing import word_count
 from offerlake.llm.phrases import mine_phrases
 from offerlake.llm.piece_cache import tokenizer_file
 from offerlake.llm.quality import assess_quality
@@ -18,7 +19,7 @@ from offerlake.llm.simhash import near_duplicate_groups
 from offerlake.llm.token_files import LibraryEncoder, read_token_files, write_token_files
 from offerlake.llm.top_k import finite_vectors
 from offerlake.llm.toxicity import THRESHOLD, score_toxicity
-from offerlake.workspace import new_folder
+from offerlake.workspace import materialize, new_folder
 
 END_ID = 1
 NEIGHBOURS = 20
@@ -39,7 +40,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of every document, beside its source's size and target."""
-    planned = corpus.training_mix(read_table(spark, data_dir, "documents"))
+    sized = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("n_words"))
+    planned = corpus.training_mix(materialize(sized), sized_by="n_words")
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -65,3 +65,13 @@ def test_a_budget_beyond_the_caps_odd_rows_and_clashing_columns(spark):
         (2, 0, 0.0, 0, 1, 2): 1,
     }
     assert Counter(repeat_documents(planned).select("doc_id", "copy_0").collect()) == {(1, 3): 6, (None, 3): 3}
+
+
+def test_known_sizes_give_the_plan_of_their_texts_without_any_text(spark):
+    sizes = [(number, "ab"[number % 2], number % 7) for number in range(200)] + [(200, "a", None), (201, "b", -3)]
+    texts = small_table(spark, [(*keys, "w " * (size or 0)) for *keys, size in sizes], COLUMNS)
+    known = small_table(spark, sizes, "doc_id bigint, source string, size int")
+    settings = (named_weights({"a": 3, "b": 1}), 1.2, 2)
+    from_texts = plan_mix(texts, *settings).drop("text")
+    from_sizes = plan_mix(known, *settings, sized_by="size").select(from_texts.columns)
+    assert sorted(from_sizes.collect()) == sorted(from_texts.collect())
