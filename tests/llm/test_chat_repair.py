@@ -1,6 +1,7 @@
 """Conversation repair against trying every edit. All conversations are made up for the tests."""
 
 import random
+from hashlib import sha256
 from itertools import product
 
 import numpy as np
@@ -11,6 +12,7 @@ from offerlake.llm.arrays import offsets_of
 from offerlake.llm.chat_repair import ROW_BYTES, Layout, repair_conversations
 from offerlake.llm.repair_report import report_repairs
 from offerlake.llm.repair_tables import BlockTables, Costs
+from offerlake.llm.repaired_turns import repaired_turns
 from offerlake.sources.tables import small_table
 from tests.llm.plain_repair import cheapest_repair, plain_report
 from tests.llm.support import ODD_TEXTS
@@ -73,6 +75,26 @@ def test_repaired_turns_say_where_they_came_from(spark):
     ]
 
 
+def test_turns_are_numbered_anew_across_segments(spark, as_if_large):
+    chats = random_chats()
+    turns = small_table(spark, [(conv_id, *row) for conv_id, rows in chats.items() for row in rows], TURNS)
+    repaired = repair_conversations(turns, layout=Layout(segment_bytes=5 * ROW_BYTES))
+    found = sorted(repaired_turns(repaired).collect(), key=lambda row: row.turn)
+    for conv_id, rows in chats.items():
+        expected = plain_report(conv_id, [(turn, role or "", text or "") for turn, role, text in rows])
+        said = [row for row in found if row.conv_id == conv_id]
+        assert [(row.turn, row.edit) for row in said] == list(enumerate(expected["audit"].replace("D", "")))
+        spelled = "\n".join(f"{row.role}:{row.text}" for row in said)
+        assert sha256(spelled.encode()).hexdigest() == expected["repaired_sha256"]
+
+
+def test_a_conversation_that_loses_all_rows_has_no_turns(spark):
+    turns = small_table(spark, [(1, 0, "user", None), (2, 7, "user", "Hi!")], TURNS)
+    found = sorted(map(tuple, repaired_turns(repair_conversations(turns)).collect()))
+    assert found == [(2, 0, "user", "Hi!", "K", 7), (2, 1, "assistant", "", "I", None)]
+    assert repaired_turns(repair_conversations(turns.limit(0))).count() == 0
+
+
 def test_a_flood_of_copies_is_cut_into_bounded_segments(spark, as_if_large):
     turns = small_table(spark, [(1, 0, "user", "Again.")] * 100, TURNS)
     segments = repair_conversations(turns, layout=Layout(segment_bytes=10 * ROW_BYTES)).collect()
