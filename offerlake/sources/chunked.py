@@ -2,7 +2,7 @@
 
 A *fetch* is one pass over a table of searches or pages. An empty file in the lake notes that it began, and another that
 it ended. Asking again for the same table goes on with an unfinished fetch, and requests only the pages for which no
-call is stored. After a finished one, it requests all pages anew.
+call is stored, or that an outage left unanswered. After a finished one, it requests all pages anew.
 """
 
 import math
@@ -13,11 +13,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.operators.ordered import OrderedGroups, total
-from offerlake.operators.pages import EMPTY, OK, final_answers
+from offerlake.operators.pages import EMPTY, OK, TOO_MANY_REQUESTS, final_answers
 from offerlake.plans.paging import (
     ALL_PAGES,
     FIRST_PAGE,
@@ -47,24 +47,35 @@ class Pacing:
 
     A wave is requested in chunks of at most `chunk_pages`. A run stops before the chunk that would take it beyond
     `page_quota` pages. An unfinished fetch is taken up for `resume_hours`; after that its answers count as too old.
+
+    A run also stops after a chunk in which one feed left `outage_pages` pages unanswered, rather than spend all other
+    pages on a feed that is down. A page that has met `outage_tries` outages keeps its failure, so every fetch can end.
     """
 
     wave_growth: int = 64
     chunk_pages: int = 2_000
     page_quota: float = math.inf
     resume_hours: float = 72.0
+    outage_pages: float = math.inf
+    outage_tries: int = 3
 
     def __post_init__(self):
         if self.wave_growth < 2:
             raise ValueError("wave_growth must be at least 2")
         if not 1 <= self.chunk_pages <= self.page_quota:
             raise ValueError("chunk_pages must be from 1 to page_quota")
+        if min(self.outage_pages, self.outage_tries) < 1:
+            raise ValueError("outage_pages and outage_tries must be at least 1")
 
 
 class QuotaReached(RuntimeError):
     """A run has requested all the pages that it may. What it got is stored, and the next run goes on from there."""
 
 
+class FeedDown(RuntimeError):
+    """A feed has stopped answering. The next run requests its unanswered pages again, and goes on from there."""
+
+
 @dataclass
 class _Fetch:
     fetch_id: str
@@ -132,14 +143,27 @@ class ChunkedFeed(ABC):
         journal.touch(last + _ENDED)
 
     def _request(self, fetch: _Fetch, pages: DataFrame) -> None:
-        pending = pages.join(self._stored(fetch), PAGE_KEY, "left_anti") if fetch.is_resumed else pages
+        pending = pages.join(self._settled(fetch), PAGE_KEY, "left_anti") if fetch.is_resumed else pages
         for chunk, n_pages in _in_chunks(pending, PAGE_KEY, self._pacing.chunk_pages):
             if n_pages > self._pages_left:
                 raise QuotaReached(f"The quota of {self._pacing.page_quota:,} pages is used up. Run again to go on.")
             self._pages_left -= n_pages
             place = {"fetch_id": F.lit(fetch.fetch_id), "chunk_no": F.lit(fetch.next_chunk)}
-            self.calls.append(self.call(chunk).withColumns(place))
+            calls = self.calls.append(self.call(chunk).withColumns(place))
             fetch.next_chunk += 1
+            if n_pages >= self._pacing.outage_pages:
+                self._stop_at_outage(calls)
+
+    def _stop_at_outage(self, calls: DataFrame) -> None:
+        unanswered = _tries(calls, self._pacing.outage_pages).where("met_outage").groupBy("source").count()
+        if down := [f"{n_pages:,} of the {source} feed" for source, n_pages in sorted(unanswered.collect())]:
+            raise FeedDown(f"Too many pages got no answer: {' and '.join(down)}. Run again later to go on.")
+
+    def _settled(self, fetch: _Fetch) -> DataFrame:
+        """The pages that a fetch does not request again."""
+        pages = _tries(self._stored(fetch), self._pacing.outage_pages).groupBy(*PAGE_KEY)
+        is_settled = ~F.bool_and("met_outage") | (F.count("*") >= self._pacing.outage_tries)
+        return pages.agg(is_settled.alias("is_settled")).where("is_settled")
 
     def _stored(self, fetch: _Fetch) -> DataFrame:
         # Ids begin with a time, so the files of earlier fetches are skipped by their statistics.
@@ -162,6 +186,17 @@ class ReplayedFeed(ChunkedFeed):
         return self._record.fetch_pages(pages).unionByName(asked, allowMissingColumns=True)
 
 
+def _tries(calls: DataFrame, outage_pages: float) -> DataFrame:
+    """Each page of each chunk. It `met_outage` if it is one of `outage_pages` or more that its feed left unanswered.
+
+    A page is unanswered if its last call timed out, was throttled or met a server error. No body is read.
+    """
+    is_unanswered = f"max_by(status IS NULL OR status = {TOO_MANY_REQUESTS} OR status >= 500, response_id) IS TRUE"
+    pages = calls.groupBy("chunk_no", "source", *PAGE_KEY).agg(F.expr(is_unanswered).alias("is_unanswered"))
+    n_unanswered = F.count_if("is_unanswered").over(Window.partitionBy("chunk_no", "source"))
+    return pages.withColumn("met_outage", F.col("is_unanswered") & (n_unanswered >= outage_pages))
+
+
 def _in_chunks(rows: DataFrame, order: Sequence[str], size: int) -> Iterator[tuple[DataFrame, int]]:
     """The rows in order, `size` at a time, as stored tables with their numbers of rows."""
     rows = materialize(rows)

@@ -10,18 +10,22 @@ import pytest
 from pyspark import cloudpickle
 
 from offerlake.ingestion.daily import schedule_searches
-from offerlake.sources.chunked import Pacing, QuotaReached
+from offerlake.operators.pages import final_answers
+from offerlake.sources.chunked import FeedDown, Pacing, QuotaReached
 from tests.test_http import DAY, KEYWORD, Feeds, live_feed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class LoggedFeed(Feeds):
-    """A search of `n_pages` good pages. Every request goes to a log, and that for `fatal_page` kills its task."""
+    """A search of `n_pages` pages. Every request goes to a log, and that for `fatal_page` kills its task.
 
-    def __init__(self, log: Path, n_pages: int, fatal_page: int | None = None):
+    A page is good unless `statuses` gives it another status.
+    """
+
+    def __init__(self, log: Path, n_pages: int, fatal_page: int | None = None, statuses=()):
         super().__init__()
-        self.log, self.n_pages, self.fatal_page = log, n_pages, fatal_page
+        self.log, self.n_pages, self.fatal_page, self.statuses = log, n_pages, fatal_page, dict(statuses)
 
     def numbered_page(self, request):
         page = int(dict(parse_qsl(json.loads(request.body)["requests"][0]["params"]))["page"])
@@ -29,7 +33,8 @@ class LoggedFeed(Feeds):
             log.write(f"{page}\n")
         if page == self.fatal_page:
             raise RuntimeError("The task is lost.")
-        return self.answer(200, {"results": [{"hits": [{"id": str(page)}], "nbPages": self.n_pages}]})
+        result = {"hits": [{"id": str(page)}], "nbPages": self.n_pages}
+        return self.answer(self.statuses.get(page, 200), {"results": [result]})
 
 
 def requested(log: Path) -> Counter:
@@ -73,6 +78,29 @@ def test_finished_and_stale_fetches_are_not_resumed(searches, lake, tmp_path):
     assert requested(log) == {0: 3}
 
 
+def test_an_outage_stops_the_run_and_only_its_pages_are_requested_again(searches, lake, tmp_path):
+    # The chunks are page 0, pages 1 to 4, and pages 5 and 6. Page 2 is not found, which is an answer.
+    log, pacing = tmp_path / "requests", {"chunk_pages": 4, "outage_pages": 2, "attempts": 1}
+    with pytest.raises(FeedDown, match="2 of the paged feed"):
+        live_feed(lake, LoggedFeed(log, 7, statuses={2: 404, 3: 503, 4: 429}), **pacing).fetch(searches)
+    assert set(requested(log)) == set(range(5))
+
+    calls = live_feed(lake, LoggedFeed(log, 7, statuses={6: 500}), **pacing).fetch(searches)
+    assert requested(log) == dict.fromkeys(range(7), 1) | {3: 2, 4: 2}
+    answers = {call.page_no: call.status for call in final_answers(calls).collect()}
+    assert answers == dict.fromkeys(range(7), 200) | {2: 404, 6: 500}
+
+
+def test_a_page_that_never_answers_does_not_hold_up_the_fetch_for_good(searches, lake, tmp_path):
+    log, pacing = tmp_path / "requests", {"outage_pages": 1, "outage_tries": 2, "attempts": 1}
+    feed = live_feed(lake, LoggedFeed(log, 1, statuses={0: 500}), **pacing)
+    for _ in range(2):
+        with pytest.raises(FeedDown):
+            feed.fetch(searches)
+    assert [call.status for call in feed.fetch(searches).collect()] == [500, 500]
+    assert requested(log) == {0: 2}
+
+
 def test_a_quota_must_allow_one_chunk():
     with pytest.raises(ValueError, match="page_quota"):
         Pacing(chunk_pages=10, page_quota=9)
