@@ -1,4 +1,4 @@
-"""The command line: `python -m offerlake daily | backfill | load | warehouse | lines | verify | expire | query`."""
+"""The command line. `python -m offerlake --help` lists the commands."""
 
 import argparse
 import inspect
@@ -13,12 +13,14 @@ from offerlake.config import FeedConfig
 from offerlake.functions.dates import previous_day, utc_day
 from offerlake.ingestion.backfill import DEFAULT_NAME, BackfillAttempt, finished_days
 from offerlake.ingestion.daily import daily_run, schedule_searches
-from offerlake.ingestion.landing import OnError
+from offerlake.ingestion.landing import OnError, republish
 from offerlake.ingestion.lineage import read_keyword
 from offerlake.ingestion.retention import RETENTION, expire_publications
+from offerlake.ingestion.revisions import MIN_PERCENT, compare_copies, restore_shrunken_days
 from offerlake.session import build_session
 from offerlake.sources.feeds import Feed, RecordedFeed
 from offerlake.sources.lake import Lake
+from offerlake.sources.raw_zone import count_landed
 from offerlake.sources.tables import load_tables
 from offerlake.staging.loading import PAGED_OFFERS, RANGE_OFFERS, load_offers
 from offerlake.warehouse.evolving import load_evolving_warehouse
@@ -88,6 +90,21 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Lake(spark, options.lake).raw.verify(options.since).orderBy("folder", "name")
 
 
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return compare_copies(Lake(spark, options.lake).raw, options.since).orderBy(F.desc("dt"), "source", "publication")
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake = Lake(spark, options.lake)
+    if options.publication is None:
+        return restore_shrunken_days(lake, options.since, options.min_percent).dropna(subset="restored")
+    copies = [copy for copy in lake.raw.copies(options.since) if copy.publication == options.publication]
+    if not copies:
+        raise ValueError(f"The publication {options.publication} has no day from {options.since} on.")
+    republish(lake, copies)
+    return count_landed(lake.raw.read(lake.raw.resolve(*(copy.object_name for copy in copies))))
+
+
 def _expire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     root, retention = Lake(spark, options.lake).raw.root, timedelta(hours=options.retention_hours)
     return expire_publications(spark, root, options.run_time, retention).orderBy("unused_since")
@@ -163,6 +180,17 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to read; by default all")
     verify.set_defaults(command=_verify)
 
+    changes = commands.add_parser("changes", parents=[on_lake], help="compare raw days with the copies they replaced")
+    changes.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to read; by default all")
+    changes.set_defaults(command=_changes)
+
+    restore = commands.add_parser("restore", parents=[on_lake], help="make earlier copies of raw days current again")
+    restore.add_argument("--since", type=date.fromisoformat, required=True, help="first day that may be changed")
+    which = restore.add_mutually_exclusive_group()
+    which.add_argument("--min-percent", type=int, default=MIN_PERCENT, help="restore days that shrank below this")
+    which.add_argument("--publication", help="restore the days of this publication instead, whatever their size")
+    restore.set_defaults(command=_restore)
+
     expire = commands.add_parser("expire", parents=[on_lake], help="list the copies of raw days that can be deleted")
     expire.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="ISO time, UTC by default")
     expire.add_argument("--retention-hours", type=float, default=RETENTION / timedelta(hours=1))

@@ -124,6 +124,19 @@ def stage(calls: DataFrame, chosen: DataFrame, lake: Lake, carried: DataFrame |
     return days
 
 
+def republish(lake: Lake, copies: Sequence[DayFiles]) -> None:
+    """Make earlier copies, one for each day, current again, with the same lines in the same order and their searches.
+
+    The lines are written anew, so the earlier copies can still expire, and streams see the days as published again.
+    """
+    if len({copy.object_name for copy in copies}) < len(copies):
+        raise ValueError("Only one copy of a day can be current.")
+    if copies:
+        publication = lake.raw.new_publication()
+        _landings(lake).append(landed_searches(lake, copies).withColumn("publication", F.lit(publication)))
+        lake.raw.replace_days(order_by_arrival(lake.raw.read_numbered(copies), ["line_no"]), copies, publication)
+
+
 def landed_searches(lake: Lake, days: Sequence[DayFiles] | None = None) -> DataFrame:
     """The searches whose lines some days hold, by default all current ones, with their `pages_kept` and `n_fetched`."""
     days = lake.raw.days() if days is None else days

@@ -9,7 +9,19 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.ingestion import audit, backfill, counts, daily, exports, landing, lineage, repair, retention, scan
+from offerlake.ingestion import (
+    audit,
+    backfill,
+    counts,
+    daily,
+    exports,
+    landing,
+    lineage,
+    repair,
+    retention,
+    revisions,
+    scan,
+)
 from offerlake.operators.days import with_landing_key
 from offerlake.operators.documents import with_offer_ref
 from offerlake.operators.pages import OK, final_answers
@@ -94,8 +106,7 @@ def expire_raw_publications(
 
     Returns the expired ones, each with its day's current publication and the lines that the day's name then leads to.
     """
-    zone = Lake(spark, output_dir).raw
-    retention.restore_publications(*load_tables(spark, data_dir, "publications", "publication_lines"), zone)
+    zone = _with_all_publications(spark, data_dir, output_dir).raw
     expired = retention.expire_publications(spark, zone.root, run_time)
     names = [row.object_name for row in with_landing_key(expired).select("object_name").distinct().collect()]
     current = counts.lines_per_day(zone.read(zone.resolve(*names)), "current_lines")
@@ -107,6 +118,28 @@ def expire_raw_publications(
     )
 
 
+def diff_raw_publications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore a zone with all its publications, and tell what each kept, added and removed of the one it replaced."""
+    return revisions.compare_copies(_with_all_publications(spark, data_dir, output_dir).raw).select(
+        retention.restored_id("publication").alias("publication_id"),
+        retention.restored_id("replaced").alias("replaced_id"),
+        *("source", "dt", "n_kept", "n_added", "n_removed", "first_change"),
+    )
+
+
+def restore_shrunken_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore a zone with all its publications, and bring back the fullest copy of each day that a rerun cut short.
+
+    Returns every published day with the lines and bytes that its name then leads to.
+    """
+    lake = _with_all_publications(spark, data_dir, output_dir)
+    reviewed = revisions.restore_shrunken_days(lake)
+    return reviewed.join(raw_zone.count_landed(lake.raw.read()), ["source", "dt"]).select(
+        *("source", "dt", retention.restored_id("publication").alias("publication_id"), "lines_before"),
+        *(retention.restored_id("restored").alias("restored_id"), "n_lines", "n_bytes"),
+    )
+
+
 def resume_page_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch all searches in two runs, of which the first uses up a quota of five pages for every four searches.
 
@@ -231,6 +264,12 @@ def restore_raw_zone(spark: SparkSession, data_dir: str, output_dir: str | None,
     return lake
 
 
+def _with_all_publications(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lake:
+    lake = Lake(spark, output_dir)
+    retention.restore_publications(*load_tables(spark, data_dir, "publications", "publication_lines"), lake.raw)
+    return lake
+
+
 def _ingest_source(spark: SparkSession, data_dir: str, lake: Lake, source: str) -> DataFrame:
     landing.ingest(*replay_feeds(spark, data_dir, source), lake)
     lines = with_offer_ref(lake.raw.read_numbered(lake.raw.days(source=source)))

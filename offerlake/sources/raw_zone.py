@@ -153,6 +153,11 @@ class RawZone:
         listings = concurrently(self.spark, *(partial(self._files.find, f"{name}/[0-9]*") for name in object_names))
         return [DayFiles.of_manifest(manifests[-1]) for manifests in listings if manifests]
 
+    def copies(self, since: date = date.min) -> list[DayFiles]:
+        """Every published copy of the days from `since` on, with its index. A day's current copy is its last."""
+        published = map(DayFiles.of_manifest, self._files.find(MANIFESTS))
+        return sorted(self._with_index([day for day in published if day.dt >= since.isoformat()]))
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced days and of interrupted runs. They can be expired once no job is using them."""
         return sorted(set(self._files.find(FOLDERS)) - {day.folder for day in self.days()})
@@ -190,9 +195,9 @@ class RawZone:
         self._files.note_made(day.manifest for day in days)
         self._indexed |= {day.folder: day for day in days if day.files is not None}
 
-    def replace_days(self, lines: DataFrame, emptied: Iterable[DayFiles] = ()) -> None:
+    def replace_days(self, lines: DataFrame, emptied: Iterable[DayFiles] = (), publication: str | None = None) -> None:
         """Publish each day that has `lines` of valid JSON. Those of `emptied` that have none now hold nothing."""
-        staged = self.stage(lines)
+        staged = self.stage(lines, publication)
         bare = {day.partition for day in emptied} - {day.partition for day in staged}
         publication = self.new_publication() if bare else ""
         for partition in bare:
@@ -224,11 +229,16 @@ class RawZone:
 
         The manifests say how many lines come before each file, so this is one scan, and no line is shuffled.
         """
+        return self.read_copies(self.days() if days is None else days).drop("folder")
+
+    def read_copies(self, copies: Sequence[DayFiles]) -> DataFrame:
+        """Like `read_numbered`, with the `folder` that tells several copies of one day apart."""
         parts = [
             number_lines(self.spark, partial(self._scan, days=alike), {day.folder: day.files for day in alike})
-            for alike in _by_layout(self._with_index(self.days() if days is None else days))
+            for alike in _by_layout(self._with_index(copies))
         ]
-        return self._union([lines.select("payload", *DAY, "line_no") for lines in parts], "line_no bigint")
+        parts = [lines.select("payload", *DAY, "line_no", "folder") for lines in parts]
+        return self._union(parts, "line_no bigint, folder string")
 
     def read_page(self, object_name: str, first_line: int, n_lines: int) -> DataFrame:
         """Like `read_stretch`, for the day that a name leads to."""
