@@ -134,7 +134,8 @@ def republish(lake: Lake, copies: Sequence[DayFiles]) -> None:
     if copies:
         publication = lake.raw.new_publication()
         _landings(lake).append(landed_searches(lake, copies).withColumn("publication", F.lit(publication)))
-        lake.raw.replace_days(order_by_arrival(lake.raw.read_numbered(copies), ["line_no"]), copies, publication)
+        staged = lake.raw.stage(order_by_arrival(lake.raw.read_numbered(copies), ["line_no"]), publication)
+        lake.raw.publish(lake.raw.with_emptied(staged, copies))
 
 
 def landed_searches(lake: Lake, days: Sequence[DayFiles] | None = None) -> DataFrame:

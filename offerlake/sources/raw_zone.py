@@ -195,15 +195,18 @@ class RawZone:
         self._files.note_made(day.manifest for day in days)
         self._indexed |= {day.folder: day for day in days if day.files is not None}
 
-    def replace_days(self, lines: DataFrame, emptied: Iterable[DayFiles] = (), publication: str | None = None) -> None:
+    def replace_days(self, lines: DataFrame, emptied: Iterable[DayFiles] = ()) -> None:
         """Publish each day that has `lines` of valid JSON. Those of `emptied` that have none now hold nothing."""
-        staged = self.stage(lines, publication)
+        self.publish(self.with_emptied(self.stage(lines), emptied))
+
+    def with_emptied(self, staged: Sequence[DayFiles], emptied: Iterable[DayFiles]) -> list[DayFiles]:
+        """The `staged` days, and a newly staged day without lines for each of `emptied` that is not among them."""
         bare = {day.partition for day in emptied} - {day.partition for day in staged}
         publication = self.new_publication() if bare else ""
-        for partition in bare:
-            staged.append(DayFiles.in_partition(partition, publication).with_files(()))
-            self._files.touch(f"{staged[-1].folder}/part-00000.txt")
-        self.publish(staged)
+        empty = [DayFiles.in_partition(partition, publication).with_files(()) for partition in bare]
+        for day in empty:
+            self._files.touch(f"{day.folder}/part-00000.txt")
+        return [*staged, *empty]
 
     def land_ndjson(self, lines: DataFrame, order: Sequence[str]) -> None:
         """Publish any lines in the given order. A day that has lines is replaced whole; every other stays as it is."""
