@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.offers import office_towns
 from offerlake.models.taste_search import best_by_taste
 from offerlake.models.training import ALWAYS, report_scores, skill_tokens, word_tokens
-from offerlake.operators.skew import lookup_join, salted_join
-from offerlake.operators.versions import top_per_key
+from offerlake.operators.clues import as_vectors, best_lacking_skills
 from offerlake.sources.lake import Lake
 from offerlake.sources.tables import spread
 from offerlake.workspace import concurrently, materialize, materialize_all
@@ -37,11 +36,11 @@ def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake,
         spread(seekers).select("seeker_id", "town_code", skills, wish),
     )
     model = lake.table(f"models/{NAME}/weights").publish(train_associations(posts))
-    tastes, appealing = infer_tastes(profiles, model), with_appeal(posts, model)
+    tastes, vectors = infer_tastes(profiles), as_vectors(model)
     ranked, _ = concurrently(
         lake.spark,
-        lambda: lake.table("learned_recommendations").publish(rank_offers(tastes, appealing, top)),
-        lambda: _report_hidden_skills(profiles, model, lake),
+        lambda: lake.table("learned_recommendations").publish(rank_offers(tastes, posts, top, vectors)),
+        lambda: _report_hidden_skills(profiles, vectors, lake),
     )
     return ranked
 
@@ -49,42 +48,29 @@ def learn_seeker_recommender(seekers: DataFrame, offers: DataFrame, lake: Lake,
 def train_associations(posts: DataFrame) -> DataFrame:
     """Learn the `weight` with which each `clue` speaks for each `skill` that it ever occurs with."""
     # The extra null skill of every offer makes the same pass count each clue's offers.
-    uses = _clues(posts, "skills").select("clue", F.explode(F.array_append("skills", None)).alias("skill"))
+    uses = posts.select("skills", F.explode(_clues()).alias("clue"))
+    uses = uses.select("clue", F.explode(F.array_append("skills", None)).alias("skill"))
     counts = materialize(uses.where("clue IS DISTINCT FROM skill").groupBy("clue", "skill").count())
     clues = counts.where("skill IS NULL").selectExpr("clue", "count AS n_offers")
     pairs = counts.dropna().join(clues, "clue")
     return pairs.selectExpr("clue", "skill", f"count / (n_offers + {SHRINKAGE}) AS weight")
 
 
-def infer_tastes(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    """What each seeker's weights add to their `share` of the general ones, as `skills` with their `weights`.
+def infer_tastes(profiles: DataFrame) -> DataFrame:
+    """Each seeker's taste: `weights` of 1 for the `skills` that they list, and the `clues` that speak for any other.
 
-    Both parts together are 1 for a skill that the seeker lists, and its chance for any other. The general part is alike
-    for all seekers, so it is held once, by `with_appeal`.
+    Another skill weighs its mean chance over the clues, so each of them counts with an equal `share`.
     """
-    shares = profiles.select("seeker_id", "town_code", "skills", (1 / _n_clues()).alias("share"))
-    listed = lookup_join(shares.selectExpr("*", "explode(skills) AS skill"), _general(model), ["skill"], "left")
-    listed = listed.selectExpr("seeker_id", "town_code", "skill", "1 - share * coalesce(weight, 0) AS weight")
-    own = listed.unionByName(_unlisted_skills(profiles, model.where(F.col("clue") != ALWAYS))).groupBy("seeker_id")
-    own = own.agg(F.collect_list(F.struct("skill", "weight")).alias("taste"))
-    tastes = shares.join(own, "seeker_id", "left").withColumn("taste", F.coalesce("taste", F.array()))
-    return tastes.selectExpr("seeker_id", "town_code", "share", "taste.skill AS skills", "taste.weight AS weights")
+    clued = profiles.select("seeker_id", "town_code", "skills", _clues().alias("clues"))
+    return clued.selectExpr("*", "array_repeat(1D, size(skills)) AS weights", "1 / size(clues) AS share")
 
 
-def with_appeal(posts: DataFrame, model: DataFrame) -> DataFrame:
-    """The offers that have skills, with their `appeal`: their score under the general weights of those."""
-    asked = lookup_join(posts.selectExpr("offer_id", "explode(skills) AS skill"), _general(model), ["skill"])
-    # Decimals add up alike in any order, so offers with equal skills get equal numbers.
-    appeal = F.sum(F.col("weight").cast("decimal(25, 18)")).cast("double") / F.sqrt(F.count("*"))
-    return posts.join(asked.groupBy("offer_id").agg(F.round(appeal, 12).alias("appeal")), "offer_id")
-
-
-def rank_offers(tastes: DataFrame, posts: DataFrame, top: int) -> DataFrame:
+def rank_offers(tastes: DataFrame, posts: DataFrame, top: int, vectors: DataFrame | None = None) -> DataFrame:
     """Each seeker's exact `top` offers by the weights of their skills, over the root of how many they ask for."""
-    return best_by_taste(tastes, posts, HOME_BOOST, top).select("seeker_id", "rank_no", "offer_id", "score")
+    return best_by_taste(tastes, posts, HOME_BOOST, top, vectors).select("seeker_id", "rank_no", "offer_id", "score")
 
 
-def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, guesses: int = 5) -> None:
+def _report_hidden_skills(profiles: DataFrame, vectors: DataFrame, lake: Lake, guesses: int = 5) -> None:
     """Hide one skill of each seeker, and score how often it is among the first skills inferred from the rest."""
     hidden = F.expr("array_min(transform(skills, skill -> struct(hash(seeker_id, skill), skill))).skill")
     tested = profiles.withColumn("hidden", hidden).dropna(subset="hidden")
@@ -93,31 +79,14 @@ def _report_hidden_skills(profiles: DataFrame, model: DataFrame, lake: Lake, gue
     tested = materialize(tested.withColumns(withheld))
 
     def hits(weights: DataFrame, name: str) -> DataFrame:
-        guessed = top_per_key(_unlisted_skills(tested, weights), ["seeker_id"], [F.desc("weight"), "skill"], guesses)
+        guessed = best_lacking_skills(infer_tastes(tested), "seeker_id", weights, guesses)
         return guessed.join(tested, "seeker_id").where("skill = hidden").select("seeker_id", F.lit(1).alias(name))
 
-    general = model.where(F.col("clue") == ALWAYS)
-    outcomes = tested.join(hits(model, "hit"), "seeker_id", "left").join(hits(general, "baseline"), "seeker_id", "left")
+    learned, general = hits(vectors, "hit"), hits(vectors.where(F.col("clue") == ALWAYS), "baseline")
+    outcomes = tested.join(learned, "seeker_id", "left").join(general, "seeker_id", "left")
     report_scores(lake, NAME, outcomes.fillna(0), hit_rate=F.avg("hit"), baseline_hit_rate=F.avg("baseline"))
 
 
-def _general(model: DataFrame) -> DataFrame:
-    return model.where(F.col("clue") == ALWAYS).drop("clue")
-
-
-def _n_clues() -> Column:
-    return F.size("skills") + F.size("words") + 1
-
-
-def _clues(rows: DataFrame, *kept: str) -> DataFrame:
+def _clues() -> Column:
     # Through the clue that every row has, the model learns what is asked for in general.
-    return rows.select(*kept, F.explode(F.concat("skills", "words", F.array(F.lit(ALWAYS)))).alias("clue"))
-
-
-def _unlisted_skills(profiles: DataFrame, model: DataFrame) -> DataFrame:
-    """The `weight` of each skill that a seeker does not list: its mean chance over the seeker's clues."""
-    counted = profiles.withColumn("n_clues", _n_clues())
-    met = salted_join(_clues(counted, "seeker_id", "town_code", "skills", "n_clues"), model, ["clue"], ["seeker_id"])
-    unlisted = met.where(~F.array_contains("skills", F.col("skill"))).groupBy("seeker_id", "town_code", "skill")
-    # Rounded, so that the order of summing cannot break a tie.
-    return unlisted.agg(F.round(F.sum(F.col("weight") / F.col("n_clues")), 12).alias("weight"))
+    return F.concat("skills", "words", F.array(F.lit(ALWAYS)))

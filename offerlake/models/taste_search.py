@@ -1,16 +1,16 @@
 """Each seeker's exact best offers, where a seeker may give a weight to any number of skills.
 
-Offers are listed under each of their skills, by town and by how many skills they ask for, and lists are dealt to shards
-by their skill. A seeker walks their skills from the heaviest down. An offer of n skills that they have not met yet can
-at best ask for the next n, which bounds the score of every list.
+Offers are dealt to shards by town, and once more regardless of it. A seeker visits the shards of their town first, and
+takes their last place from there to the others. They carry only their own skills and their clues: the weights for all
+other skills are added up inside the task.
 
-The walk takes a few waves. In each, a seeker goes only to the shards that hold a list whose bound reaches their last
-place so far, and scores the offers there with all their weights.
+In a shard, a seeker walks their skills from the heaviest down, and splits the offers by whether they ask for each. An
+offer with n skills still unmet can at best ask for the next n, so only the parts that can reach the last place are
+split further and scored.
 """
 
 import math
-from itertools import pairwise
-from typing import NamedTuple
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.matching.overlaps import best_offers, newest_first
-from offerlake.operators.skew import lookup_join, salted_join
+from offerlake.operators.cells import Bitmaps, deal_to_cells, deal_to_shards, side_by_side
+from offerlake.operators.clues import Vectors, needed_vectors, with_load
+from offerlake.operators.skew import lookup_join
 from offerlake.operators.versions import top_per_key
-from offerlake.session import cores, fan_out_partitions, ship_package
 from offerlake.workspace import materialize, materialize_all
 
-# A block of seekers or a shard of offers has about this many skills in all. Results do not depend on it.
-SKILLS_PER_PART = 500_000
+# A shard of offers has about this many skills in all. Results do not depend on it.
+SKILLS_PER_PART = 2_000_000
 
-# The steps of a seeker's walk at which the waves begin and end.
-_WAVE_EDGES = (0, 2, 16, 2**30)
+# Parts that are still hopeful after this many skills, or once there are this many of them, are scored offer by offer.
+_WALKED_SKILLS = 24
+_MOST_PARTS = 1_000
 
 # Scores are rounded, so that the order of summing cannot break a tie.
 _DIGITS = 9
@@ -39,185 +41,119 @@ _MARGIN = 10.0 ** (1 - _DIGITS)
 # Every offer is also filed under this town, which every seeker looks in.
 _ANYWHERE = "*"
 
-_VISIT = ["seeker_id", "shard"]
 
-
-def best_by_taste(tastes: DataFrame, posts: DataFrame, home_boost: float, top: int) -> DataFrame:
+def best_by_taste(
+    tastes: DataFrame, posts: DataFrame, home_boost: float, top: int, vectors: DataFrame | None = None
+) -> DataFrame:
     """The `best_offers` by the sum of the seeker's weights for their skills, over the root of how many they ask for.
 
     `tastes` has `seeker_id`, `town_code`, and the set `skills` with their positive `weights`. `posts` has `offer_id`,
-    `created_at` and the sets `towns` and `skills`. If an offer's skills have a general `appeal`, a seeker's `share` of
-    that is added. Scores in the seeker's town count `home_boost` times, at least once.
+    `created_at` and the sets `towns` and `skills`. With `vectors`, any other skill weighs a seeker's `share` of what
+    their `clues` give it. Scores in the seeker's town count `home_boost` times, at least once.
     """
-    town = F.explode(F.array_append("towns", _ANYWHERE)).alias("town")
-    tastes, posts = _or_zero(tastes, "share"), _or_zero(posts, "appeal")
-    placed = posts.where("size(skills) > 0").select("offer_id", "created_at", "skills", "appeal", town)
-    heaviest_first = tastes.withColumn("walk", F.sort_array(F.arrays_zip("weights", "skills"), False))
+    if vectors is None:
+        tastes = tastes.withColumns({"clues": F.array().cast("array<string>"), "share": F.lit(0.0)})
+    tastes = tastes.selectExpr("seeker_id", "town_code AS town", "skills", "weights", "clues", "share")
+    town = F.explode(F.array_union("towns", F.array(F.lit(_ANYWHERE)))).alias("town")
+    placed = posts.where("size(skills) > 0").select("offer_id", "created_at", "skills", town)
     tastes, placed = materialize_all(
-        heaviest_first.select("seeker_id", "town_code", "share", "walk.skills", "walk.weights"),
-        # A town's offers with equal skills tie for every seeker, and the newest win.
-        top_per_key(placed, ["town", "skills"], newest_first(), top).drop("rank_no"),
+        with_load(tastes, "seeker_id", vectors),
+        # A town's offers with equal skills tie for every seeker, and the newest win. The hash makes the sort cheap.
+        top_per_key(placed, [F.hash("town", "skills"), "town", "skills"], newest_first(), top).drop("rank_no"),
     )
-    filed = _filed(placed)
-    lists = filed.groupBy("town", "skill", "shard", F.size("skills").alias("size")).agg(F.max("appeal").alias("appeal"))
-    lists, best = materialize_all(lists, _by_appeal_alone(tastes, placed, home_boost, top))
-
-    visited = None
-    for edges in pairwise(_WAVE_EDGES):
-        floors = best.where(F.col("rank_no") == top).select("seeker_id", (F.col("score") - _MARGIN).alias("floor"))
-        seekers = tastes.join(floors, "seeker_id", "left").fillna({"floor": 0.0})
-        visits = _hopeful_visits(seekers, lists, range(*edges), home_boost)
-        visits = materialize(visits if visited is None else visits.join(visited, _VISIT, "left_anti"))
-        if not visits.isEmpty():
-            found = _visit(visits, seekers, filed, home_boost, top)
-            best = materialize(best_offers(found.unionByName(best.drop("rank_no")), top))
-            visited = visits if visited is None else visited.unionByName(visits)
-    return best
-
-
-def _or_zero(rows: DataFrame, column: str) -> DataFrame:
-    return rows if column in rows.columns else rows.withColumn(column, F.lit(0.0))
-
-
-def _in_both_towns(seekers: DataFrame, home_boost: float) -> DataFrame:
-    return seekers.selectExpr("*", f"stack(2, town_code, {home_boost}D, '{_ANYWHERE}', 1D) AS (town, boost)")
-
-
-def _filed(placed: DataFrame) -> DataFrame:
-    """Each offer under each `skill`, with its `shard`. Rare skills share a shard, and a common one has several."""
-    filed = placed.selectExpr("*", "explode(skills) AS skill")
-    parts = materialize(filed.groupBy("skill").agg((F.sum(F.size("skills")) / SKILLS_PER_PART).alias("n_parts")))
-    n_shards = max(math.ceil(parts.agg(F.sum("n_parts")).first()[0] or 0), cores(placed.sparkSession))
-    shard = F.expr(f"pmod(hash(skill) + pmod(xxhash64(offer_id), ceil(n_parts)), {n_shards})")
-    return materialize(lookup_join(filed, parts, ["skill"]).withColumn("shard", shard).drop("n_parts"))
-
-
-def _by_appeal_alone(tastes: DataFrame, placed: DataFrame, home_boost: float, top: int) -> DataFrame:
-    """Each seeker's best offers if none had a skill of theirs. One that has is met again, with its higher score."""
-    leaders = top_per_key(placed.where("appeal > 0"), ["town"], [F.desc("appeal"), *newest_first()], top)
-    seekers = _in_both_towns(tastes.where("share > 0").drop("skills", "weights"), home_boost)
-    met = lookup_join(seekers, leaders.select("town", "offer_id", "created_at", "appeal"), ["town"])
-    return best_offers(met.withColumn("score", F.round(F.expr("boost * (share * appeal)"), _DIGITS)), top)
-
-
-def _hopeful_visits(seekers: DataFrame, lists: DataFrame, steps: range, home_boost: float) -> DataFrame:
-    """The shards in which some steps of a seeker's walk may reach their `floor`, and the `load` of sending them."""
-    widest, most_appeal = (most or 0 for most in lists.agg(F.max("size"), F.max("appeal")).first())
-    walked = seekers.selectExpr("*", f"posexplode(slice(skills, {steps.start + 1}, {len(steps)})) AS (step, skill)")
-    at_best = f"{home_boost}D * (weights[{steps.start} + step] * sqrt({widest}) + share * {most_appeal}D)"
-    ahead = f"slice(weights, {steps.start + 1} + step, {widest}) AS ahead"
-    carried = ("seeker_id", "town_code", "share", "floor", "skill", "size(skills) AS load", ahead)
-    asking = _in_both_towns(walked.where(f"{at_best} >= floor").selectExpr(*carried), home_boost)
-    met = salted_join(asking, lists, ["town", "skill"], ["seeker_id"])
-    bound = "boost * (aggregate(slice(ahead, 1, size), 0D, (sum, next) -> sum + next) / sqrt(size) + share * appeal)"
-    return met.where(f"{bound} >= floor").select(*_VISIT, "load").distinct()
-
-
-def _visit(visits: DataFrame, seekers: DataFrame, filed: DataFrame, home_boost: float, top: int) -> DataFrame:
-    """What the seekers find in the shards that they visit. A shard's visitors come in blocks of bounded size."""
-    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("load") / SKILLS_PER_PART).alias("n_blocks"))
-    visitors = lookup_join(visits, blocks, ["shard"]).join(seekers, "seeker_id")
-    visitors = visitors.withColumn("block", F.pmod(F.xxhash64("seeker_id"), "n_blocks"))
-    copies = filed.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
-    # Both sides stem from the same tables, so one gets columns of its own.
-    copies = copies.toDF(*copies.columns)
-    cell, partitions = ["shard", "block"], fan_out_partitions(visits.sparkSession)
-    visitors, copies = (rows.repartition(partitions, *cell).groupBy(cell) for rows in (visitors, copies))
-
-    def search(block: pa.Table, offers: pa.Table) -> pa.Table:
-        return _search(block, offers, home_boost, top)
-
-    ship_package()
+    anywhere = F.col("town") == _ANYWHERE
+    at_home = _visit(tastes.withColumn("floor", F.lit(0.0)), placed.where(~anywhere), vectors, home_boost, top)
+    best = materialize(best_offers(at_home, top))
+
+    floors = best.where(F.col("rank_no") == top).select("seeker_id", (F.col("score") - _MARGIN).alias("floor"))
+    roaming = tastes.join(floors, "seeker_id", "left").fillna({"floor": 0.0}).withColumn("town", F.lit(_ANYWHERE))
+    elsewhere = _visit(materialize(roaming), placed.where(anywhere), vectors, 1.0, top)
+    return best_offers(elsewhere.unionByName(best.drop("rank_no")), top)
+
+
+def _visit(seekers: DataFrame, placed: DataFrame, vectors: DataFrame | None, boost: float, top: int) -> DataFrame:
+    """What the seekers find in the shards of their `town`."""
+    filed, shards = deal_to_shards(placed, "town", F.size("skills") / SKILLS_PER_PART, "skills")
+    if vectors is None:
+        # Without clues, only the shards that ask for a seeker's own skills can matter.
+        lists = filed.selectExpr("town", "shard", "explode(skills) AS skill").distinct()
+        met = seekers.selectExpr("seeker_id", "town", "explode(skills) AS skill").join(lists, ["town", "skill"])
+        visitors = materialize(seekers.join(met.select("seeker_id", "shard").distinct(), "seeker_id"))
+    else:
+        visitors = lookup_join(seekers, shards, ["town"]).withColumn("shard", F.explode("shards")).drop("shards")
+    cells = deal_to_cells(visitors.withColumn("clue", F.lit(None).cast("string")), filed, "seeker_id")
+    if vectors is not None:
+        needed = needed_vectors(cells.visitors, vectors)
+        cells = cells._replace(visitors=cells.visitors.unionByName(needed, allowMissingColumns=True))
     found = filed.selectExpr("offer_id", "created_at", "bigint(NULL) AS seeker_id", "double(NULL) AS score").schema
-    return visitors.cogroup(copies).applyInArrow(search, found)
+    return cells.search(lambda block, offers: _search(block, offers, boost, top), found)
 
 
-def _search(seekers: pa.Table, offers: pa.Table, home_boost: float, top: int) -> pa.Table:
-    """Each seeker's `top` offers of one shard in their own town, and their `top` anywhere."""
-    offers = offers.sort_by([("created_at", "descending"), ("offer_id", "ascending")])
+def _search(block: pa.Table, offers: pa.Table, boost: float, top: int) -> pa.Table:
+    """Each seeker's `top` offers of one shard in their `town`. The block's rows with a `clue` are its vectors."""
+    offers = offers.sort_by([("town", "ascending"), ("created_at", "descending"), ("offer_id", "ascending")])
+    vectors = Vectors(block.filter(block["clue"].is_valid()), pc.list_flatten(offers["skills"]).unique())
+    asked = pc.index_in(pc.list_flatten(offers["skills"]), vectors.skills).to_numpy()
+    sizes = pc.list_value_length(offers["skills"]).to_numpy()
+    starts = np.cumsum(sizes) - sizes
     seeker_ids, rows, scores = [], [], []
-    if len(seekers) and len(offers):
-        shard = _Shard(offers)
-        skills = pc.index_in(pc.list_flatten(seekers["skills"]), shard.skills).fill_null(-1).to_numpy()
-        weights = pc.list_flatten(seekers["weights"]).to_numpy()
-        ends = np.cumsum(pc.list_value_length(seekers["skills"]).to_numpy())
-        for seeker, start, end in zip(seekers.drop_columns(["skills", "weights"]).to_pylist(), [0, *ends], ends):
-            asked_for = start + np.flatnonzero(skills[start:end] >= 0)
-            walk = skills[asked_for]
-            taste = _Taste(np.bincount(walk, weights[asked_for], len(shard.skills)), walk, seeker["share"])
-            for town, boost in ((seeker["town_code"], home_boost), (_ANYWHERE, 1.0)):
-                best, best_scores = shard.best(taste, town, boost, seeker["floor"], top)
-                seeker_ids += [seeker["seeker_id"]] * len(best)
-                rows += best.tolist()
-                scores += best_scores.tolist()
+    for seekers, local, first in side_by_side(block.filter(block["clue"].is_null()), offers, "town"):
+        in_town, groups = sizes[first : first + len(local)], []
+        for size in np.unique(in_town):
+            alike = first + np.flatnonzero(in_town == size)
+            groups.append(_Group(alike, asked[starts[alike, None] + np.arange(size)], boost))
+        for seeker, weights in vectors.sums(seekers):
+            for score, row in _walk(groups, weights, seeker["floor"], top):
+                seeker_ids.append(seeker["seeker_id"])
+                rows.append(row)
+                scores.append(score)
     found = offers.select(["offer_id", "created_at"]).take(pa.array(rows, pa.int64()))
     found = found.append_column("seeker_id", pa.array(seeker_ids, pa.int64()))
     return found.append_column("score", pa.array(scores, pa.float64()))
 
 
-class _Taste(NamedTuple):
-    """A weight for each of a shard's skills. The `walk` takes equal ones in the same order in every shard."""
-
-    weights: np.ndarray
-    walk: np.ndarray
-    share: float
-
-
-class _Shard:
-    """Offers filed by town, skill and number of skills. Of two rows with equal scores, the earlier one wins."""
-
-    def __init__(self, offers: pa.Table):
-        asked = pc.list_flatten(offers["skills"]).combine_chunks().dictionary_encode()
-        towns = offers["town"].combine_chunks().dictionary_encode()
-        self.skills, self._asked = asked.dictionary, asked.indices.to_numpy()
-        self._towns = {town: number for number, town in enumerate(towns.dictionary.to_pylist())}
-        self._n_skills = pc.list_value_length(offers["skills"]).to_numpy().astype(np.int64)
-        self._starts = np.cumsum(self._n_skills) - self._n_skills
-        self._sizes, size_numbers = np.unique(self._n_skills, return_inverse=True)
-        filed_under = pc.index_in(offers["skill"], self.skills).to_numpy()
-        self._has_list = np.bincount(filed_under, minlength=len(self.skills)) > 0
-        self._appeal = offers["appeal"].to_numpy()
-        keys = self._key(towns.indices.to_numpy(), filed_under, size_numbers)
-        # An offer that is filed here several times must take only one place, so its first row stands for all.
-        _, firsts, numbers = np.unique(offers["offer_id"].to_numpy(), return_index=True, return_inverse=True)
-        order = np.argsort(keys)
-        self._keys, self._rows = keys[order], firsts[numbers][order]
-        self._most_appeal = self._appeal.max()
-
-    def best(self, taste: _Taste, town: str | None, boost: float, floor: float, top: int) -> tuple[np.ndarray, ...]:
-        """A town's `top` rows that reach `floor`, and their scores."""
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        if town not in self._towns:
-            return rows, scores
-        weights, walk, share = taste
-        sums, here = np.append(0, np.cumsum(weights[walk])), np.flatnonzero(self._has_list[walk])
-        # Strides double, so that a long walk takes few of them.
-        for stride in range(len(here).bit_length()):
-            steps = here[2**stride - 1 : 2 ** (stride + 1) - 1, None]
-            bounds = (sums.take(steps + self._sizes, mode="clip") - sums[steps]) / np.sqrt(self._sizes)
-            at, size_numbers = np.nonzero(boost * (bounds + share * self._most_appeal) >= floor)
-            if not len(at):
-                break
-            keys = self._key(self._towns[town], walk[steps[at, 0]], size_numbers)
-            first, last = np.searchsorted(self._keys, [keys, keys + 1])
-            rows = np.union1d(rows, self._rows[_runs(first, last - first)])
-            scores = self._scores(rows, taste, boost)
-            leaders = np.argsort(-scores, kind="stable")[: min(top, np.count_nonzero(scores >= floor))]
-            rows, scores = rows[leaders], scores[leaders]
-            floor = max(floor, scores[-1] - _MARGIN) if len(rows) == top else floor
-        return rows, scores
-
-    def _key(self, towns: np.ndarray | int, skills: np.ndarray, size_numbers: np.ndarray) -> np.ndarray:
-        shape = (len(self._towns), len(self.skills), len(self._sizes))
-        return np.ravel_multi_index((towns, skills, size_numbers), shape)
-
-    def _scores(self, rows: np.ndarray, taste: _Taste, boost: float) -> np.ndarray:
-        n_skills = self._n_skills[rows]
-        weights = taste.weights[self._asked[_runs(self._starts[rows], n_skills)]]
-        sums = np.bincount(np.repeat(np.arange(len(rows)), n_skills), weights)
-        return np.round(boost * (sums / np.sqrt(n_skills) + taste.share * self._appeal[rows]), _DIGITS)
-
-
-def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several runs, one run after the other."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+class _Group:
+    """The `rows` of a town's offers with equally many skills, and the numbers of the skills that each has `asked`."""
+
+    def __init__(self, rows: np.ndarray, asked: np.ndarray, boost: float):
+        self._rows, self._asked = rows, asked
+        self.size = asked.shape[1]
+        self.scale = boost / math.sqrt(self.size)
+        self.asking = Bitmaps(pa.array(asked.ravel()), np.arange(len(rows)).repeat(self.size), len(rows))
+
+    def leaders(self, part: int, weights: np.ndarray, floor: float, top: int) -> list[tuple[float, int]]:
+        """The negated score and the row of a part's `top` offers that reach `floor`. Of equals, the earlier wins."""
+        members = np.array(self.asking.rows(part))
+        scores = self.scale * weights[self._asked[members]].sum(axis=1)
+        reaching = scores >= floor
+        negated = -scores[reaching].round(_DIGITS)
+        best = negated.argsort(kind="stable")[:top]
+        return list(zip(negated[best].tolist(), self._rows[members[reaching][best]].tolist()))
+
+
+def _walk(groups: list[_Group], weights: np.ndarray, floor: float, top: int) -> list[tuple[float, int]]:
+    """The score and row of the `top` offers that weigh anything and reach `floor`. Hopeful parts are split first."""
+    n_steps = min(_WALKED_SKILLS, len(weights))
+    walk = np.argpartition(weights, -n_steps)[-n_steps:]
+    walk = walk[np.argsort(-weights[walk])]
+    # No skill beyond the walk is heavier than its last.
+    sums = [0.0, *weights[walk].take(np.arange(n_steps + groups[-1].size), mode="clip").cumsum().tolist()]
+    walk, floor, best, n_parts = walk.tolist(), max(floor, math.ulp(0)), [], len(groups)
+    parts = sorted(
+        (-group.scale * sums[group.size], number, group, group.asking.every_row, 0, group.size, 0.0)
+        for number, group in enumerate(groups)
+    )
+    while parts and -parts[0][0] >= floor:
+        _, _, group, part, step, n_unmet, weight = heappop(parts)
+        while part and n_unmet and step < n_steps and n_parts < _MOST_PARTS:
+            asking = part & group.asking[walk[step]]
+            step += 1
+            bound = group.scale * (weight + (sums[step + n_unmet] - sums[step]))
+            if bound >= floor and asking != part:
+                heappush(parts, (-bound, n_parts, group, part ^ asking if asking else part, step, n_unmet, weight))
+                n_parts += 1
+            part, n_unmet, weight = asking, n_unmet - 1, weight + (sums[step] - sums[step - 1])
+        if part:
+            best = sorted(best + group.leaders(part, weights, floor, top))[:top]
+            floor = max(floor, -best[-1][0] - _MARGIN) if len(best) == top else floor
+    return [(-negated, row) for negated, row in best]

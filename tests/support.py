@@ -101,6 +101,20 @@ def scratch_tables(spark) -> set[Path]:
 
 def most_rows_joined(spark, action: Callable[[], object]) -> int:
     """The largest number of rows that any one join made while `action` ran."""
+    return max(_counts(spark, action, "Join", "number of output rows"), default=0)
+
+
+def rows_shuffled(spark, action: Callable[[], object]) -> int:
+    """The number of rows that all shuffles wrote while `action` ran."""
+    return sum(_counts(spark, action, "Exchange", "shuffle records written"))
+
+
+def most_partitions(spark, action: Callable[[], object]) -> int:
+    """The largest number of partitions that any one shuffle had while `action` ran."""
+    return max(_counts(spark, action, "Exchange", "number of partitions"), default=0)
+
+
+def _counts(spark, action: Callable[[], object], operator: str, name: str) -> list[int]:
     store = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -110,13 +124,14 @@ def most_rows_joined(spark, action: Callable[[], object]) -> int:
 
     last_before = max((execution.executionId() for execution in executions()), default=-1)
     action()
-    most = 0
+    counts = []
     for number in (number for execution in executions() if (number := execution.executionId()) > last_before):
         values = dict(entry.split(" -> ") for entry in store.executionMetrics(number).mkString("|").split("|") if entry)
-        for node in (node for node in as_list(store.planGraph(number).allNodes()) if "Join" in node.name()):
-            for rows in (metric for metric in as_list(node.metrics()) if metric.name() == "number of output rows"):
-                most = max(most, int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
-    return most
+        nodes = as_list(store.planGraph(number).allNodes())
+        for node in (node for node in nodes if operator in node.name()):
+            for metric in (metric for metric in as_list(node.metrics()) if metric.name() == name):
+                counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
+    return counts
 
 
 def search(search_id: int, source: str = "paged", keyword: str = "data", run_at: datetime = RUN_AT) -> dict:
