@@ -10,8 +10,9 @@ from offerlake.operators.documents import with_computed
 from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.subsets import join_wide, with_subsets
 from offerlake.operators.versions import top_per_key
+from offerlake.session import fan_out_partitions
 from offerlake.sources.tables import spread
-from offerlake.workspace import materialize
+from offerlake.workspace import in_bounded_tasks, materialize
 
 # Offers with more skills than this are not filed under the subsets of their skills.
 MAX_SUBSET_SKILLS = 10
@@ -31,7 +32,14 @@ def similar_offers(offers: DataFrame, top: int = 5, min_jaccard: float = 0.6) ->
     """
     skills = skill_set(F.col("skills")).alias("skills")
     skilled = materialize(offers.select("offer_id", "employer_id", skills)).withColumn("n_skills", F.size("skills"))
-    candidates = _by_subset(spread(skilled), top, min_jaccard)
+    n_filed = with_subsets(skilled, "skills", MAX_SUBSET_SKILLS, min_jaccard).count()
+    n_wide_skills = skilled.where(_is_wide("n_skills")).agg(F.sum("n_skills")).first()[0] or 0
+    return in_bounded_tasks(n_filed + n_wide_skills, lambda rows: _most_similar(rows, top, min_jaccard), skilled)
+
+
+def _most_similar(skilled: DataFrame, top: int, min_jaccard: float) -> DataFrame:
+    dealt = skilled.repartition(fan_out_partitions(skilled.sparkSession), "offer_id")
+    candidates = _by_subset(dealt, top, min_jaccard)
     if not skilled.where(F.col("n_skills") > MAX_SUBSET_SKILLS).isEmpty():
         candidates = candidates.union(_by_whole_set(skilled, top, min_jaccard))
     eligible = candidates.where(

@@ -1,5 +1,6 @@
 """Spark session set-up shared by the command line, the tests and the jobs."""
 
+import math
 import sys
 from collections.abc import Mapping
 
@@ -27,6 +28,10 @@ JOB_DEFAULTS = {
 # Spark's defaults for these suit a cluster. On a single machine, one task per core is much faster.
 TASK_COUNT_OPTIONS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
+# Steps that multiply their input give a task about this many rows. The session option lets a cluster move that.
+ROWS_PER_TASK_OPTION = "spark.offerlake.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 400_000
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the options that the jobs rely on, leaving alone any that the cluster or the user has set."""
@@ -70,3 +75,17 @@ def cores(spark: SparkSession) -> int:
 def fan_out_partitions(spark: SparkSession) -> int:
     """Partitions for a step that multiplies its input, which adaptive execution would size by that input."""
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to sort or group a bounded share of `n_rows`, and at least one per core."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_OPTION, str(DEFAULT_ROWS_PER_TASK)))
+    return max(cores(spark), math.ceil(n_rows / rows_per_task))
+
+
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some options, so that other jobs on `spark` are not affected by them."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(options)).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.session import is_single_machine
+from offerlake.session import cores, fan_out_partitions, is_single_machine, session_with, tasks_for
 
 T = TypeVar("T")
 
@@ -51,8 +51,31 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+def in_bounded_tasks(n_rows: int, step: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+    """`materialize` what `step` makes of the tables, with shuffles that are cut for `n_rows` rows.
+
+    Spark never splits the partitions of a window or an aggregate, and it merges them by their compressed size. A step
+    that multiplies its input would thus give each task more rows the larger the input is.
+    """
+    spark = tables[0].sparkSession
+    n_tasks = tasks_for(spark, n_rows)
+    if n_tasks == cores(spark):
+        return materialize(step(*tables))
+    options = {
+        "spark.sql.shuffle.partitions": str(max(n_tasks, fan_out_partitions(spark))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    session = session_with(spark, options)
+    return _in_session(spark, materialize(step(*(_in_session(session, rows) for rows in tables))))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    # A union belongs to the session of its left side, which the optimizer then drops for being empty.
+    return session.range(0).limit(0).drop("id").unionByName(rows, allowMissingColumns=True)

@@ -7,7 +7,16 @@ from datetime import datetime, timedelta
 import pytest
 
 from offerlake.matching import queries
-from tests.support import assert_matches_sql, in_towns, most_rows_joined, offer, write_tables
+from offerlake.session import ROWS_PER_TASK_OPTION
+from tests.support import (
+    assert_matches_sql,
+    in_towns,
+    most_partitions,
+    most_rows_joined,
+    offer,
+    options,
+    write_tables,
+)
 
 TOWNS = [
     {"town_code": code, "town_name": code, "country_code": "FR", "latitude": latitude, "longitude": 0.0}
@@ -136,3 +145,15 @@ def test_one_job_in_many_different_sets_of_towns_is_not_joined_pair_by_pair(spar
     name, pairs_by_town = "match_cross_source_offers", (sum(widths) / 2) ** 2 / len(towns)
     joined = most_rows_joined(spark, lambda: assert_matches_sql(getattr(queries, name)(spark, folder), folder, name))
     assert joined < pairs_by_town / 20
+
+
+def test_more_subsets_of_skills_get_more_tasks_rather_than_larger_ones(spark, tmp_path):
+    dice, results = random.Random(4), []
+    offers = [offer(at, skills=dice.sample("abcdefghij", 5), employer_id=at % 7) for at in range(100)]
+    folder = write_tables(tmp_path, offers=offers)
+    with options(spark, {ROWS_PER_TASK_OPTION: "160"}):
+        partitions = most_partitions(spark, lambda: results.append(queries.similar_offers(spark, folder)))
+    # Five skills have 16 subsets of three or more.
+    assert partitions == 100 * 16 / 160
+    assert results[0]._jdf.sparkSession().equals(spark._jsparkSession)
+    assert_matches_sql(results[0], folder, "similar_offers")
