@@ -1,5 +1,12 @@
 """Recommending to each seeker the offers within reach that best fit their skills."""
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,26 +14,33 @@ from offerlake.functions.geo import KM_PER_DEGREE, distance_km
 from offerlake.functions.offers import office_towns
 from offerlake.functions.text import skill_set
 from offerlake.matching.overlaps import MAX_SUBSET_SKILLS, best_wide_overlaps, newest_first
-from offerlake.operators.skew import fits_broadcast, lookup_join, salted_join
-from offerlake.operators.subsets import with_subsets
+from offerlake.operators.cells import Bitmaps, deal_to_cells, deal_to_shards, side_by_side
+from offerlake.operators.skew import lookup_join, salted_join
 from offerlake.operators.versions import top_per_key
-from offerlake.sources.tables import spread
-from offerlake.workspace import materialize, materialize_all
+from offerlake.session import fan_out_partitions
+from offerlake.workspace import in_bounded_tasks, materialize, materialize_all
 
 DEFAULT_RADIUS_KM = 30
 
 # Towns are compared only with those in nearby bands of latitude, each this many degrees high.
 _BAND_DEGREES = 0.25
 
+# Offers are dealt to shards by squares of the map with sides of this many degrees.
+_SQUARE_DEGREES = 1.0
+
+# A shard has about this many offices, and a block of seekers this many skills and towns. Results depend on neither.
+OFFICES_PER_SHARD = 200_000
+ITEMS_PER_BLOCK = 1_000_000
+
 _AREA = ["town_code", "radius_km"]
-_CANDIDATE = ("seeker_id", "offer_id", "created_at", "distance_km", "shared / (n_own + n_skills - shared) AS score")
+_NEWEST_FIRST = [("created_at", "descending"), ("offer_id", "ascending")]
 
 
 def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, top: int = 10) -> DataFrame:
     """Each seeker's `top` offers within their radius, by the Jaccard index of the skills and then newest first.
 
-    The result is exact. Among a town's offers that share a given subset of skills with a seeker, those with the
-    fewest other skills fit best, so `top` leaders per town and subset stand for all of them.
+    The result is exact. A seeker visits the shards of offers around their town. Among the offers that share equally
+    many skills with them, those with the fewest other skills fit best, so `top` leaders stand for all of them.
     """
     radius = F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)).alias("radius_km")
     profiles = seekers.select("seeker_id", "town_code", radius, skill_set(F.col("skills")).alias("own"))
@@ -35,31 +49,21 @@ def recommend_offers(seekers: DataFrame, offers: DataFrame, towns: DataFrame, to
     reach = towns_in_reach(profiles.select(_AREA).distinct(), towns)
     profiles, posts, reach = materialize_all(profiles, posts, reach)
     profiles = profiles.withColumn("n_own", F.size("own"))
-    candidates = _by_subset(profiles, posts, reach, top)
+    candidates = _by_square(profiles, posts, reach, towns, top)
     widths = profiles.select(F.size("own").alias("width")).union(posts.select(F.size("skills")))
     if not widths.where(F.col("width") > MAX_SUBSET_SKILLS).isEmpty():
         candidates = candidates.union(_by_growing_subsets(profiles, posts, reach, top))
-    # A pair also meets under smaller subsets than its whole overlap. A seeker has `top` rows for each subset at most.
-    pairs = (
-        candidates.repartition("seeker_id")
-        .groupBy("seeker_id", "offer_id", "created_at")
-        .agg(F.max("score").alias("score"), F.min("distance_km").alias("distance_km"))
-    )
-    best = top_per_key(pairs, ["seeker_id"], [F.desc("score"), *newest_first()], top)
-    return best.select("seeker_id", "rank_no", "offer_id", "score", "distance_km")
+    candidates = materialize(candidates)
+    return in_bounded_tasks(candidates.count(), lambda met: _ranked(met, top), candidates)
 
 
-def subset_leaders(posts: DataFrame, wanted: DataFrame, top: int) -> DataFrame:
-    """Per `subset` of skills and `town`, the `top` offers that ask for it and for the fewest other skills.
-
-    `posts` has `offer_id`, `created_at` and the sets `towns` and `skills`. If the subsets in the stored table
-    `wanted` are few enough to broadcast, all others are dropped before the shuffle.
-    """
-    filed = with_subsets(spread(posts), "skills", MAX_SUBSET_SKILLS)
-    if fits_broadcast(wanted):
-        filed = filed.join(F.broadcast(wanted.select("subset").distinct()), "subset", "left_semi")
-    placed = filed.selectExpr("subset", "offer_id", "created_at", "size(skills) AS n_skills", "explode(towns) AS town")
-    return top_per_key(placed, ["subset", "town"], ["n_skills", *newest_first()], top).drop("rank_no")
+def _ranked(candidates: DataFrame, top: int) -> DataFrame:
+    candidates = candidates.repartition(fan_out_partitions(candidates.sparkSession), "seeker_id")
+    # An offer is met in each square that it has an office in.
+    pairs = candidates.groupBy("seeker_id", "offer_id", "created_at")
+    nearest = pairs.agg(F.max("score").alias("score"), F.min("distance_km").alias("distance_km"))
+    best = top_per_key(nearest, ["seeker_id"], [F.desc("score"), *newest_first()], top)
+    return best.select("seeker_id", "rank_no", "offer_id", "score", "distance_km")
 
 
 def towns_in_reach(areas: DataFrame, towns: DataFrame) -> DataFrame:
@@ -76,18 +80,76 @@ def towns_in_reach(areas: DataFrame, towns: DataFrame) -> DataFrame:
     return near.where("distance_km <= radius_km")
 
 
-def _by_subset(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:
-    """The leaders of each town are merged once per area and subset, however many seekers share those."""
-    filed = with_subsets(spread(profiles), "own", MAX_SUBSET_SKILLS)
-    asked = [*_AREA, "subset"]
-    wanted = materialize(filed.select(asked).distinct())
-    # The optimizer takes the leaders to be as small as the offers that they come from, and might broadcast them.
-    in_towns = subset_leaders(posts, wanted, top).hint("merge")
-    nearby = salted_join(wanted, reach, _AREA, ["subset"]).join(in_towns, ["subset", "town"])
-    offer = ["offer_id", "created_at", "n_skills"]
-    nearest = nearby.groupBy(*asked, *offer).agg(F.min("distance_km").alias("distance_km"))
-    leaders = materialize(top_per_key(nearest, ["subset", *_AREA], ["n_skills", *newest_first()], top))
-    return lookup_join(filed, leaders, asked).withColumnRenamed("subset_size", "shared").selectExpr(*_CANDIDATE)
+def _by_square(profiles: DataFrame, posts: DataFrame, reach: DataFrame, towns: DataFrame, top: int) -> DataFrame:
+    """Each seeker's `top` in every shard within their reach, among the pairs in which both sides have few skills."""
+    square = F.xxhash64(*(F.floor(F.col(name) / _SQUARE_DEGREES) for name in ("latitude", "longitude")))
+    squares = towns.select(F.col("town_code").alias("town"), square.alias("square"))
+    offices = posts.where(F.size("skills").between(1, MAX_SUBSET_SKILLS)).withColumn("town", F.explode("towns"))
+    offices = lookup_join(offices.drop("towns"), squares, ["town"])
+    filed, shards = deal_to_shards(offices, "square", F.lit(1 / OFFICES_PER_SHARD), "offer_id")
+
+    near = F.collect_list(F.struct("town", "distance_km")).alias("near")
+    areas = materialize(reach.join(squares, "town").groupBy(*_AREA, "square").agg(near).join(shards, "square"))
+    looking = lookup_join(profiles.where(F.col("n_own").between(1, MAX_SUBSET_SKILLS)), areas, _AREA)
+    carried = ("seeker_id", "own", "square", "near.town AS towns", "near.distance_km AS distances")
+    load = f"(n_own + size(near)) / {ITEMS_PER_BLOCK} AS load"
+    cells = deal_to_cells(looking.selectExpr(*carried, load, "explode(shards) AS shard"), filed, "seeker_id")
+    measures = ("double(NULL) AS distance_km", "double(NULL) AS score")
+    found = posts.selectExpr("bigint(NULL) AS seeker_id", "offer_id", "created_at", *measures).schema
+    return cells.search(lambda seekers, shard: _search(seekers, shard, top), found)
+
+
+def _search(seekers: pa.Table, offices: pa.Table, top: int) -> pa.Table:
+    offices = offices.append_column("n_skills", pc.list_value_length(offices["skills"]))
+    offices = offices.sort_by([("square", "ascending"), ("n_skills", "ascending"), *_NEWEST_FIRST])
+    seeker_ids, rows, distances, scores = [], [], [], []
+    for visitors, local, first in side_by_side(seekers, offices, "square"):
+        square = _Square(local)
+        for seeker in visitors.to_pylist():
+            near = dict(zip(seeker["towns"], seeker["distances"]))
+            for row, distance, score in square.best(seeker["own"], near, top):
+                seeker_ids.append(seeker["seeker_id"])
+                rows.append(first + row)
+                distances.append(distance)
+                scores.append(score)
+    found = offices.select(["offer_id", "created_at"]).take(pa.array(rows, "int64"))
+    columns = [pa.array(seeker_ids, "int64"), *found.columns, pa.array(distances, "double"), pa.array(scores, "double")]
+    return pa.table(columns, names=["seeker_id", *found.column_names, "distance_km", "score"])
+
+
+class _Square:
+    """The offers of some offices, which are sorted by their offer's number of skills and then newest first."""
+
+    def __init__(self, offices: pa.Table):
+        ids = offices["offer_id"].to_numpy()
+        is_first = np.append(True, ids[1:] != ids[:-1])
+        offers = offices.filter(is_first)
+        self._starts, self._towns = [*np.flatnonzero(is_first).tolist(), len(ids)], offices["town"].to_numpy().tolist()
+        self._n_skills = offers["n_skills"].to_numpy().tolist()
+        self._ages = np.argsort(pc.sort_indices(offers, _NEWEST_FIRST).to_numpy()).tolist()
+        self._in_town = Bitmaps(offices["town"], np.cumsum(is_first) - 1, len(offers))
+        askers = np.arange(len(offers)).repeat(self._n_skills)
+        self._asking = Bitmaps(pc.list_flatten(offers["skills"]), askers, len(offers))
+
+    def best(self, own: list[str], near: dict[str, float], top: int) -> Iterator[tuple[int, float, float]]:
+        """The row of an office, the distance and the score of the `top` offers in the towns that are `near`."""
+        # The offers within reach that share at least 0, 1, 2 and more of the skills.
+        sharing = [reduce(or_, (self._in_town[town] for town in near))]
+        for skill in own:
+            *grown, most = (offers & self._asking[skill] for offers in sharing)
+            sharing[1:] = map(or_, sharing[1:], grown)
+            if most:
+                sharing.append(most)
+        best, met = [], 0
+        for shared in range(len(sharing) - 1, 0, -1):
+            if len(best) == top and shared / len(own) < -best[-1][0]:
+                break
+            for offer in self._asking.rows(sharing[shared] ^ met, top):
+                best.append((-shared / (len(own) + self._n_skills[offer] - shared), self._ages[offer], offer))
+            best, met = sorted(best)[:top], sharing[shared]
+        for negated, _, offer in best:
+            start, end = self._starts[offer : offer + 2]
+            yield start, min(near[town] for town in self._towns[start:end] if town in near), -negated
 
 
 def _by_growing_subsets(profiles: DataFrame, posts: DataFrame, reach: DataFrame, top: int) -> DataFrame:

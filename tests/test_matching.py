@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from offerlake.matching import queries
+from offerlake.matching import queries, recommend
 from offerlake.session import ROWS_PER_TASK_OPTION
 from tests.support import (
     assert_matches_sql,
@@ -15,6 +15,7 @@ from tests.support import (
     most_rows_joined,
     offer,
     options,
+    rows_shuffled,
     write_tables,
 )
 
@@ -157,3 +158,20 @@ def test_more_subsets_of_skills_get_more_tasks_rather_than_larger_ones(spark, tm
     assert partitions == 100 * 16 / 160
     assert results[0]._jdf.sparkSession().equals(spark._jsparkSession)
     assert_matches_sql(results[0], folder, "similar_offers")
+
+
+def test_recommending_across_shards_shuffles_no_subsets_of_skills(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommend, "OFFICES_PER_SHARD", 500)
+    dice, skills = random.Random(5), [f"s{number}" for number in range(14)]
+    places, radii = ["here", "near", "far", "nowhere"], [0, None, 200]
+    offers = [
+        post(at, dice.randrange(9), towns=dice.sample(places, 2), skills=dice.sample(skills, dice.randint(5, 8)))
+        for at in range(1_000)
+    ]
+    seekers = [
+        {"seeker_id": at, "town_code": places[at % 4], "radius_km": radii[at % 3], "skills": dice.sample(skills, width)}
+        for at, width in enumerate([1, 3, 6, 8, 8] * 12)
+    ]
+    folder, name = write_tables(tmp_path, offers=offers, seekers=seekers, towns=TOWNS), "recommend_offers"
+    shuffled = rows_shuffled(spark, lambda: assert_matches_sql(queries.recommend_offers(spark, folder), folder, name))
+    assert shuffled < 20 * len(offers)
