@@ -5,15 +5,18 @@ offers are counted under those few sets, and each distinct profile looks up its
 except for the rare profiles that have too many subsets.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import skill_set
-from offerlake.operators.skew import lookup_join, salted_join
+from offerlake.operators.clues import as_vectors, best_lacking_skills
+from offerlake.operators.skew import lookup_join, salted_join, semi_join
 from offerlake.operators.subsets import with_subsets
 from offerlake.operators.versions import top_per_key
 from offerlake.session import fan_out_partitions
-from offerlake.workspace import materialize, materialize_all
+from offerlake.workspace import in_bounded_tasks, materialize, materialize_all
 
 # A profile with more skills is matched through each offer's two least widely held skills instead of its own subsets.
 MAX_SUBSET_SKILLS = 10
@@ -30,7 +33,9 @@ def suggest_skills_to_learn(seekers: DataFrame, offers: DataFrame, n_suggestions
         seekers.groupBy("has").agg(F.min("seeker_id").alias("profile")),
         offers.groupBy(skill_set(F.col("skills")).alias("needs")).agg(F.count("*").alias("n_offers")),
     )
-    reached = _reached_by_subsets(profiles, demands)
+    n_filed = demands.agg(F.sum(F.size("needs") + 1)).first()[0] or 0
+    n_rows = n_filed + with_subsets(profiles, "has", MAX_SUBSET_SKILLS).count()
+    reached = in_bounded_tasks(n_rows, partial(_reached_by_subsets, top=n_suggestions), profiles, demands)
     wide = profiles.where(F.size("has") > MAX_SUBSET_SKILLS)
     if not wide.isEmpty():
         reached = reached.unionByName(_reached_by_rare_skills(wide, demands))
@@ -48,25 +53,32 @@ def suggest_skills_to_learn(seekers: DataFrame, offers: DataFrame, n_suggestions
     )
 
 
-def _reached_by_subsets(profiles: DataFrame, demands: DataFrame) -> DataFrame:
-    """Rows of a narrow `profile`, a `skill` that it lacks or null, and some `n_offers` for which it lacks only that."""
-    nearly_all = with_subsets(demands, "needs", MAX_SUBSET_SKILLS + 1).where("subset_size >= size(needs) - 1")
+def _reached_by_subsets(profiles: DataFrame, demands: DataFrame, top: int) -> DataFrame:
+    """Rows of a narrow `profile`, a `skill` that it lacks or null, and some `n_offers` for which it lacks only that.
+
+    A common skill is held by very many profiles and is asked for together with almost any other. So the counts of a
+    profile's subsets are added up inside a task, and only its `top` skills become rows.
+    """
+    partitions = fan_out_partitions(profiles.sparkSession)
+    held = with_subsets(profiles.repartition(partitions, "profile"), "has", MAX_SUBSET_SKILLS)
+    holders, wanted = materialize_all(
+        held.groupBy("profile", F.col("has").alias("skills")).agg(F.collect_list("subset").alias("clues")),
+        held.select("subset").distinct(),
+    )
+    filed = with_subsets(demands.repartition(partitions, "needs"), "needs", MAX_SUBSET_SKILLS + 1)
     # The skill that is left out is that of the lowest bit which the mask lacks.
-    left_out = F.expr("get(needs, bit_count(mask & ~(mask + 1))) AS skill")
-    keys = ["subset", "subset_size"]
-    counted = materialize(nearly_all.groupBy(*keys, left_out).agg(F.sum("n_offers").alias("n_offers")))
+    left_out = "get(needs, bit_count(mask & ~(mask + 1))) AS skill"
+    nearly_all = filed.where("subset_size >= size(needs) - 1").selectExpr("subset", left_out, "n_offers AS weight")
+    counted = materialize(semi_join(nearly_all, wanted, ["subset"])).withColumnRenamed("subset", "clue")
 
-    spread = profiles.repartition(fan_out_partitions(profiles.sparkSession), "profile")
-    held = with_subsets(spread, "has", MAX_SUBSET_SKILLS)
-    # A common skill is held by very many profiles and is asked for together with almost any other.
-    single = F.col("subset_size") == 1
-    met = salted_join(held.where(single), counted.where(single), keys, ["profile"])
-    met = met.unionByName(held.where(~single).join(counted.where(~single), keys))
-    return met.where("skill IS NULL OR NOT array_contains(has, skill)").select("profile", "skill", "n_offers")
+    vectors = as_vectors(counted.where("skill IS NOT NULL"))
+    lacking = best_lacking_skills(holders.withColumn("share", F.lit(1.0)), "profile", vectors, top)
+    whole = held.selectExpr("profile", "subset AS clue").join(counted.where("skill IS NULL"), "clue").drop("clue")
+    return lacking.unionByName(whole).selectExpr("profile", "skill", "bigint(rint(weight)) AS n_offers")
 
 
 def _reached_by_rare_skills(profiles: DataFrame, demands: DataFrame) -> DataFrame:
-    """The same for any profiles. One that lacks at most one of an offer's skills has one of any two of them."""
+    """All such rows for any profiles. One that lacks at most one of an offer's skills has one of any two of them."""
     held = profiles.select("profile", "has", F.explode("has").alias("item"))
     needed = demands.select(F.sha2(F.to_json("needs"), 256).alias("demand"), "*")
     items = needed.select("demand", F.explode("needs").alias("item"))

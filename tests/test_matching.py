@@ -175,3 +175,13 @@ def test_recommending_across_shards_shuffles_no_subsets_of_skills(spark, tmp_pat
     folder, name = write_tables(tmp_path, offers=offers, seekers=seekers, towns=TOWNS), "recommend_offers"
     shuffled = rows_shuffled(spark, lambda: assert_matches_sql(queries.recommend_offers(spark, folder), folder, name))
     assert shuffled < 20 * len(offers)
+
+
+def test_a_common_skill_does_not_join_every_profile_to_every_other_skill(spark, tmp_path):
+    offers = [offer(at, skills=["common", f"s{at % 300}"]) for at in range(400)]
+    seekers = [{"seeker_id": at, "skills": ["common", f"s{at}"]} for at in range(300)]
+    folder, name = write_tables(tmp_path, offers=offers, seekers=seekers), "suggest_skills_to_learn"
+    query = getattr(queries, name)
+    with options(spark, {ROWS_PER_TASK_OPTION: "300"}):
+        joined = most_rows_joined(spark, lambda: assert_matches_sql(query(spark, folder), folder, name))
+    assert joined < 10 * len(seekers)
