@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.models.training import ALWAYS, UNTIL_CONVERGED, save_model, text_tokens, vectorizer
+from offerlake.operators.documents import with_computed
 from offerlake.operators.versions import top_per_key
 from offerlake.session import fan_out_partitions
 from offerlake.sources.lake import Lake
@@ -29,19 +30,22 @@ def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> Dat
 
     The model is spherical k-means on TF-IDF vectors. `occupation_code` is only passed through, for comparison.
     """
-    rows = materialize(offers.select("offer_id", "occupation_code", text_tokens().alias("tokens")))
+    hashing = vectorizer("present")
+    # Splitting and hashing the texts costs more than any later pass, so it is done once.
+    tokens = with_computed(offers, "tokens", F.array_distinct(text_tokens()))
+    rows = materialize(hashing.transform(tokens.select("offer_id", "occupation_code", "tokens")))
     if rows.isEmpty():
         return rows.selectExpr("offer_id", "occupation_code", "0 AS theme_no")
-    hashing = vectorizer("present")
-    rarity = IDF(inputCol="present").fit(hashing.transform(rows)).idf.toArray().clip(MIN_RARITY)
-    encoding = [hashing, ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="features")]
+    rarity = IDF(inputCol="present").fit(rows).idf.toArray().clip(MIN_RARITY)
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="present", outputCol="features")
     # The first centres are drawn by position, so a fixed order makes the themes independent of file sizes.
-    vectors = PipelineModel(encoding).transform(rows).select("offer_id", "features")
-    in_order = vectors.repartition(fan_out_partitions(lake.spark), "offer_id").sortWithinPartitions("offer_id")
+    vectors = rows.select("offer_id", "present").repartition(fan_out_partitions(lake.spark), "offer_id")
+    in_order = scaling.transform(vectors.sortWithinPartitions("offer_id")).select("features")
     means = KMeans(k=themes, distanceMeasure="cosine", initMode="random", seed=1, predictionCol="theme_no")
-    model = PipelineModel([*encoding, means.setTol(TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(in_order)])
+    centres = means.setTol(TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(in_order)
+    model = PipelineModel([hashing, scaling, centres])
 
-    themed = model.transform(rows)
+    themed = centres.transform(scaling.transform(rows))
     concurrently(
         lake.spark, lambda: save_model(lake, NAME, model), lambda: lake.table("themes").publish(_describe(themed))
     )
@@ -50,11 +54,13 @@ def cluster_offer_themes(offers: DataFrame, lake: Lake, themes: int = 20) -> Dat
 
 def _describe(themed: DataFrame) -> DataFrame:
     """Each theme's number, size, and `typical_words`: those that are frequent in it and mostly found there."""
-    tokens = themed.selectExpr("theme_no", "explode(array_distinct(tokens)) AS token")
-    counts = materialize(tokens.groupBy("theme_no", F.expr("substring(token, instr(token, ':') + 1) AS word")).count())
+    tokens = materialize(themed.selectExpr("theme_no", "explode(tokens) AS token").groupBy("theme_no", "token").count())
+    word = F.expr("substring(token, instr(token, ':') + 1) AS word")
+    counts = tokens.groupBy("theme_no", word).agg(F.sum("count").alias("count"))
     typical = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word"))
     words = counts.where(F.col("word") != ALWAYS).withColumn("typical", typical)
     best = top_per_key(words, ["theme_no"], [F.desc("typical"), "word"], TYPICAL_WORDS).groupBy("theme_no")
     listed = best.agg(F.expr("sort_array(collect_list(struct(rank_no, word))).word AS words"))
-    sized = themed.groupBy("theme_no").count().join(listed, "theme_no", "left")
+    # The token that every offer has once counts a theme's offers.
+    sized = tokens.where(F.col("token") == ALWAYS).join(listed, "theme_no", "left")
     return sized.selectExpr("theme_no", "count AS n_offers", "coalesce(words, array()) AS typical_words")

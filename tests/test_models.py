@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
 from offerlake.functions.offers import office_towns
 from offerlake.models import queries, recommender, taste_search
@@ -53,6 +55,20 @@ def test_themes_resemble_occupations_and_are_described(spark, medium_dir, lake):
     assert all(theme.typical_words for theme in themes)
 
 
+def test_each_offer_is_hashed_once_and_the_saved_model_repeats_its_theme(spark, tmp_path, lake, monkeypatch):
+    hashed, transform = spark.sparkContext.accumulator(0), HashingTF.transform
+    counted = F.udf(lambda tokens: hashed.add(1) or tokens, "array<string>")("tokens")
+    offers = [offer(at, title=f"job{at % 3}", description="team team", skills=[ALWAYS]) for at in range(30)]
+    folder = write_tables(tmp_path, offers=offers)
+    with monkeypatch.context() as patched:
+        patched.setattr(HashingTF, "transform", lambda self, rows: transform(self, rows.withColumn("tokens", counted)))
+        themes = dict(queries.cluster_offer_themes(spark, folder, lake.root).select("offer_id", "theme_no").collect())
+    assert hashed.value == len(offers)
+    assert dict(lake.table("themes").read().select("theme_no", "n_offers").collect()) == Counter(themes.values())
+    tokens = load_current_offers(spark, folder).select("offer_id", text_tokens().alias("tokens"))
+    assert dict(load_model(lake, "themes").transform(tokens).select("offer_id", "theme_no").collect()) == themes
+
+
 def test_a_weekly_pattern_is_forecast_despite_a_peak_day(spark, tmp_path, lake):
     days = [datetime(2024, 1, 1) + timedelta(days=number) for number in range(63)]
     times = [day for day in days for _ in range(20 if day.weekday() < 5 else 0)] + [datetime(2024, 2, 12)] * 500
