@@ -1,25 +1,36 @@
 """Ranking the catalogue against each seeker's free-text wish, with BM25."""
 
-from functools import reduce
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import words
+from offerlake.operators.cells import deal_to_cells
 from offerlake.operators.documents import with_computed
-from offerlake.operators.skew import lookup_join, salted_join, semi_join
+from offerlake.operators.skew import lookup_join, semi_join
 from offerlake.operators.versions import top_per_key
-from offerlake.workspace import materialize
+from offerlake.session import cores
+from offerlake.workspace import in_bounded_tasks, materialize
 
 # The usual BM25 parameters: how fast repeats of a word stop counting, and how much a text's length matters.
 K1 = 1.2
 B = 0.75
 
-# The tree of wishes is this many words deep. Longer wishes that agree that far are compared one by one.
-TREE_DEPTH = 4
+# A shard of offers, and a block of wishes, has about this many words. Results depend on neither.
+WORDS_PER_SHARD = 3_000_000
+WORDS_PER_BLOCK = 2_000_000
 
-# A word as one of 64 bits.
-_WORD_BIT = "shiftleft(1L, hash({}))"
+# A task looks up about this many words in its tree at a time.
+_LOOKUPS_AT_ONCE = 500_000
+
+# While it is indexed, an offer takes the memory of about this many narrow rows.
+_ROWS_PER_OFFER = 8
 
 
 def search_offers_ranked(seekers: DataFrame, offers: DataFrame, top: int = 10) -> DataFrame:
@@ -28,39 +39,44 @@ def search_offers_ranked(seekers: DataFrame, offers: DataFrame, top: int = 10) -
     Offers are not paired with wishes. The distinct wishes, each with its rarest word first, form a tree. An offer
     walks down that tree along its own words, looking up one node at a time and adding to its score, and each node
     keeps its `top` offers. So an offer's work is bounded by its own words, however many wishes share one of them.
+    The walk takes place inside the tasks, each of which has a shard of the offers and a block of the wishes.
     """
     wish = F.sort_array(F.array_distinct(words(F.col("wish")))).alias("wish")
     wishers = materialize(seekers.select("seeker_id", wish)).where("size(wish) > 0")
-    index = materialize(_index(offers, wishers))
-    n_offers, mean_length = index.agg(F.count("*"), F.avg("length")).first()
+    # Every offer is given the empty word, so that it keeps its row whatever it says.
+    vocabulary = materialize(wishers.select(F.explode(F.array_append("wish", "")).alias("word")).distinct())
+    index = in_bounded_tasks(_ROWS_PER_OFFER * offers.count(), _index, offers, vocabulary)
+    n_offers, mean_length, n_words = index.agg(F.count("*"), F.avg("length"), F.sum(F.size("words"))).first()
     searches = materialize(_searches(wishers, index, n_offers))
 
+    n_shards = max(math.ceil((n_words or 0) / WORDS_PER_SHARD), cores(offers.sparkSession))
     damping = K1 * (1 - B + B * F.try_divide("length", F.lit(mean_length).cast("double")))
-    walked = _walk(index.withColumn("damping", damping), materialize(_tree(searches)))
-    scored = reduce(DataFrame.union, (level.select("search_id", "offer_id", "score") for level in walked))
-    scored = scored.union(_beyond_the_tree(walked[-1], searches)).dropna()
+    shard = F.pmod(F.xxhash64("offer_id"), F.lit(n_shards))
+    filed = index.select("offer_id", "words", damping.alias("damping"), shard.alias("shard"))
+    visits = (f"size(terms) / {WORDS_PER_BLOCK} AS load", f"explode(sequence(0L, {n_shards - 1}L)) AS shard")
+    visitors = searches.selectExpr("search_id", "terms.word AS words", "terms.idf AS idfs", *visits)
+    scored = deal_to_cells(visitors, filed, "search_id").search(
+        lambda wishes, texts: _search(wishes, texts, top), "search_id bigint, offer_id bigint, score double"
+    )
     best = top_per_key(scored, ["search_id"], [F.rint(F.col("score") * 1e6).desc(), "offer_id"], top)
 
     results = materialize(best.join(searches.select("search_id", "wish"), "search_id"))
     return lookup_join(wishers, results, ["wish"]).select("seeker_id", "rank_no", "offer_id", "score")
 
 
-def _index(offers: DataFrame, wishers: DataFrame) -> DataFrame:
-    """One row per offer: its `length` in words, and the `counts` of those of its words that someone wishes for."""
-    # Every offer is given the empty word, so that it keeps its row whatever it says.
-    vocabulary = wishers.select(F.explode(F.array_append("wish", "")).alias("word")).distinct()
+def _index(offers: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per offer: its `length` in words, and those of its `words` that someone wishes for, with repeats."""
     texts = with_computed(offers, "words", words(F.concat_ws(" ", "title", "description")))
     tokens = texts.selectExpr("offer_id", "size(words) AS length", "words").selectExpr(
         "offer_id", "length", "explode(array_append(words, '')) AS word"
     )
-    counts = semi_join(tokens, vocabulary, ["word"]).groupBy("offer_id", "length", "word").count()
-    by_word = F.map_from_entries(F.collect_list(F.struct("word", "count")))
-    return counts.groupBy("offer_id", "length").agg(by_word.alias("counts"))
+    wished = semi_join(tokens, vocabulary, ["word"])
+    return wished.groupBy("offer_id", "length").agg(F.collect_list("word").alias("words"))
 
 
 def _searches(wishers: DataFrame, index: DataFrame, n_offers: int) -> DataFrame:
     """One row per distinct wish whose words all occur, with its `terms` and their weights, rarest first."""
-    frequencies = index.select(F.explode(F.map_keys("counts")).alias("word")).groupBy("word").count()
+    frequencies = index.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     idf = F.log(1 + (n_offers - F.col("count") + 0.5) / (F.col("count") + 0.5))
     wishes = wishers.groupBy("wish").agg(F.min("seeker_id").alias("search_id"))
     terms = wishes.withColumn("word", F.explode("wish")).join(frequencies, "word").groupBy("search_id", "wish")
@@ -68,38 +84,79 @@ def _searches(wishers: DataFrame, index: DataFrame, n_offers: int) -> DataFrame:
     return searches.where("size(terms) = size(wish)")
 
 
-def _tree(searches: DataFrame) -> DataFrame:
-    """Each `path` that wishes start with, its last word's `idf`, any wish that ends there, and the next words' bits."""
-    steps = searches.selectExpr("*", f"posexplode(slice(terms, 1, {TREE_DEPTH})) AS (at, term)")
-    ends = "size(terms) = at + 1"
-    return steps.groupBy(F.expr("slice(terms.word, 1, at + 1) AS path")).agg(
-        F.max("term.idf").alias("idf"),
-        F.expr(f"max(if({ends}, search_id, NULL)) AS search_id"),
-        F.expr(f"bit_or(if({ends}, 0L, {_WORD_BIT.format('get(terms, at + 1).word')})) AS next_bits"),
-    )
-
-
-def _walk(index: DataFrame, tree: DataFrame) -> list[DataFrame]:
-    """For each depth of the tree, the offers at each node whose words they all have, with their `score` so far."""
-    levels = [index.selectExpr("*", "array_repeat('', 0) AS path", "0D AS score", "-1L AS next_bits")]
-    may_follow = f"explode(filter(map_keys(counts), word -> next_bits & {_WORD_BIT.format('word')} != 0)) AS word"
-    for depth in range(1, TREE_DEPTH + 1):
-        steps = levels[-1].selectExpr("offer_id", "counts", "damping", "path", "score", may_follow)
-        steps = steps.withColumn("path", F.array_append("path", F.col("word")))
-        reached = steps.join(tree.where(F.size("path") == depth), "path")
-        levels.append(reached.withColumn("score", F.expr(f"score + {_term_score('idf', 'word')}")))
-    return levels[1:]
-
-
-def _beyond_the_tree(deepest: DataFrame, searches: DataFrame) -> DataFrame:
-    """The offers at the deepest nodes, scored for the wishes that go on from there; null if a word is missing."""
-    longer = searches.where(F.size("terms") > TREE_DEPTH).selectExpr(
-        "search_id", f"slice(terms.word, 1, {TREE_DEPTH}) AS path", f"slice(terms, {TREE_DEPTH + 1}, size(terms)) rest"
-    )
-    score = F.expr(f"aggregate(rest, score, (sum, term) -> sum + {_term_score('term.idf', 'term.word')})")
-    pairs = salted_join(deepest.drop("search_id"), longer, ["path"], ["offer_id"])
-    return with_computed(pairs, "total", score).select("search_id", "offer_id", "total")
-
-
-def _term_score(idf: str, word: str) -> str:
-    return f"{idf} * {K1 + 1}D / (1 + damping / counts[{word}])"
+def _search(wishes: pa.Table, offers: pa.Table, top: int) -> pa.Table:
+    """Each wish's `top` offers of one shard."""
+    offers = offers.sort_by("offer_id")
+    floors = np.zeros(len(wishes))
+    found, n_new = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    for matches in _Tree(wishes).walk(offers) if len(wishes) and len(offers) else ():
+        hopeful = np.rint(matches[2] * 1e6) >= floors[matches[0]]
+        found.append(tuple(column[hopeful] for column in matches))
+        n_new += np.count_nonzero(hopeful)
+        if n_new > len(found[0][0]):
+            found, n_new = [_leaders(found, floors, top)], 0
+    asked, rows, scores = _leaders(found, floors, top)
+    ids = {"search_id": wishes["search_id"].take(asked), "offer_id": offers["offer_id"].take(rows)}
+    return pa.table({name: column.cast("int64") for name, column in ids.items()} | {"score": scores})
+
+
+def _leaders(found: list[tuple[np.ndarray, ...]], floors: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
+    """The `top` matches of each wish. Its entry in `floors` is raised to the rounded score of its last place."""
+    wishes, rows, scores = map(np.concatenate, zip(*found))
+    rounded = np.rint(scores * 1e6)
+    order = np.lexsort((rows, -rounded, wishes))
+    places = np.arange(len(order)) - np.searchsorted(wishes[order], wishes[order])
+    last, kept = order[places == top - 1], order[places < top]
+    floors[wishes[last]] = rounded[last]
+    return wishes[kept], rows[kept], scores[kept]
+
+
+class _Tree:
+    """The beginnings of some wishes. Words are numbered rarest first, so their numbers rise along every path."""
+
+    def __init__(self, wishes: pa.Table):
+        terms = pa.table({"word": pc.list_flatten(wishes["words"]), "idf": pc.list_flatten(wishes["idfs"])})
+        known = terms.group_by(["word", "idf"]).aggregate([]).sort_by([("idf", "descending"), ("word", "descending")])
+        self._words, self._idfs = known["word"].combine_chunks(), known["idf"].to_numpy()
+        numbers = pc.index_in(terms["word"], self._words).to_numpy()
+        lengths = pc.list_value_length(wishes["words"]).to_numpy()
+        starts, going_on = np.cumsum(lengths) - lengths, np.arange(len(wishes))
+        nodes, edges, n_nodes = np.zeros(len(wishes), np.int64), [], 1
+        for depth in range(lengths.max()):
+            going_on = going_on[lengths[going_on] > depth]
+            reached, level = pd.factorize(nodes[going_on] * len(known) + numbers[starts[going_on] + depth])
+            nodes[going_on] = n_nodes + reached
+            n_nodes += len(level)
+            edges.append(level)
+        # An edge is a node and a word as one number. The root is node 0, and edge n leads to node n + 1.
+        self._edges = pd.Index(np.concatenate(edges))
+        self._branches = np.bincount(self._edges.to_numpy() // len(known), minlength=n_nodes) > 0
+        self._wish_at = np.full(n_nodes, -1)
+        self._wish_at[nodes] = np.arange(len(wishes))
+
+    def walk(self, offers: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """In slices of bounded size, the rows of each wish and each offer that has all its words, and their score."""
+        numbers = pc.index_in(pc.list_flatten(offers["words"]), self._words).fill_null(-1).to_numpy()
+        owners = np.arange(len(offers)).repeat(pc.list_value_length(offers["words"]).to_numpy())
+        uses, counts = np.unique((owners * len(self._words) + numbers)[numbers >= 0], return_counts=True)
+        owners, numbers = np.divmod(uses, len(self._words))
+        gains = self._idfs[numbers] * (K1 + 1) / (1 + offers["damping"].to_numpy()[owners] / counts)
+        bounds = np.searchsorted(owners, np.arange(len(offers) + 1))
+
+        # A walker is an offer at a node, with its score so far and the run of its words that may follow.
+        walkers = [(np.zeros(len(offers), np.int64), np.zeros(len(offers)), bounds[:-1], np.diff(bounds))]
+        while walkers:
+            nodes, scores, starts, lengths = columns = walkers.pop()
+            if len(nodes) > 1 and lengths.sum() > _LOOKUPS_AT_ONCE:
+                walkers += zip(*(np.array_split(column, 2) for column in columns))
+                continue
+            walker = np.arange(len(nodes)).repeat(lengths)
+            at = (starts - np.cumsum(lengths) + lengths)[walker] + np.arange(len(walker))
+            nodes = self._edges.get_indexer(nodes[walker] * len(self._words) + numbers[at]) + 1
+            moved = np.flatnonzero(nodes)
+            nodes, at = nodes[moved], at[moved]
+            scores = scores[walker[moved]] + gains[at]
+            ends, goes_on = self._wish_at[nodes] >= 0, self._branches[nodes]
+            yield self._wish_at[nodes[ends]], owners[at[ends]], scores[ends]
+            if len(at := at[goes_on]):
+                walkers.append((nodes[goes_on], scores[goes_on], at + 1, bounds[owners[at] + 1] - at - 1))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from offerlake.matching import queries, recommend
+from offerlake.matching import queries, recommend, search
 from offerlake.session import ROWS_PER_TASK_OPTION
 from tests.support import (
     assert_matches_sql,
@@ -185,3 +185,14 @@ def test_a_common_skill_does_not_join_every_profile_to_every_other_skill(spark,
     with options(spark, {ROWS_PER_TASK_OPTION: "300"}):
         joined = most_rows_joined(spark, lambda: assert_matches_sql(query(spark, folder), folder, name))
     assert joined < 10 * len(seekers)
+
+
+def test_only_the_best_matches_of_a_wish_become_rows(spark, tmp_path, monkeypatch):
+    for setting, size in {"WORDS_PER_SHARD": 1_000, "WORDS_PER_BLOCK": 400, "_LOOKUPS_AT_ONCE": 300}.items():
+        monkeypatch.setattr(search, setting, size)
+    dice, vocabulary = random.Random(6), [f"w{number}" for number in range(10)]
+    offers = [offer(at, title=" ".join(dice.choices(vocabulary, k=dice.randint(10, 20)))) for at in range(400)]
+    seekers = [{"seeker_id": at, "wish": " ".join(dice.sample(vocabulary, 1 + at % 7))} for at in range(400)]
+    folder, name = write_tables(tmp_path, offers=offers, seekers=seekers), "search_offers_ranked"
+    joined = most_rows_joined(spark, lambda: assert_matches_sql(getattr(queries, name)(spark, folder), folder, name))
+    assert joined <= sum(len(posted["title"].split()) + 1 for posted in offers)
