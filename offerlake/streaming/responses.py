@@ -17,6 +17,7 @@ from offerlake.operators.pages import (
 )
 from offerlake.operators.skew import semi_join, skip_unwanted
 from offerlake.plans.paging import plan_searches
+from offerlake.session import cores
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, LINE_SCHEMA, JsonLines
 from offerlake.sources.tables import SCHEMAS
@@ -26,6 +27,8 @@ from offerlake.workspace import concurrently
 # The stream's state has one entry for this many pages of a search.
 PAGES_PER_ENTRY = 32
 
+_LAST_PLANNED = "coalesce(pages[0].last_page, 0) AS last_planned"
+
 
 class LandResponses(StreamJob):
     """Appends the offers of every call to JSON-lines files per source and day, each call exactly once.
@@ -105,13 +108,16 @@ class SearchCompletion(StreamJob):
         return entries.select("search_id", "entry", F.array(*slots).alias("pages"), "is_deep")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark cannot cache a batch that still claims the sort order of its aggregation.
-        with cached(batch.repartition("search_id", "entry")) as entries:
-            assessed, deep = entries.where("NOT is_deep").drop("is_deep"), entries.where("is_deep")
+        # Spark cannot cache a batch that still claims the sort order of its aggregation. Every task that stems from
+        # the batch sends the driver the metrics of that whole plan, so such tasks are kept few.
+        with cached(batch.repartition(cores(self.lake.spark), "search_id", "entry")) as entries:
+            shallow, deep = entries.where("NOT is_deep"), entries.where("is_deep")
+            progress = _judged(_tallied(shallow.selectExpr("*", _LAST_PLANNED)))
             if deep.count():
                 self.deep_entries.append_batch(deep, batch_id)
-                assessed = assessed.unionByName(semi_join(self.deep_entries.read(), deep, ["search_id"]))
-            self.progress.append_batch(search_progress(assessed), batch_id)
+                changed = semi_join(self.deep_entries.read(), deep, ["search_id"])
+                progress = search_progress(changed).unionByName(progress)
+            self.progress.append_batch(progress, batch_id)
 
     def result(self) -> DataFrame:
         """The latest progress of every search seen."""
@@ -120,15 +126,26 @@ class SearchCompletion(StreamJob):
 
 def search_progress(entries: DataFrame) -> DataFrame:
     """Assess searches from the last answers to their pages. Pages that the first one does not call for are ignored."""
-    plans = entries.where("entry = 0").selectExpr("search_id", "coalesce(pages[0].last_page, 0) AS last_planned")
-    pages = entries.join(plans, "search_id").selectExpr(*plans.columns, "inline_outer(array_compact(pages))")
-    expected = F.col("page_no") <= F.col("last_planned")
-    good = F.col("outcome").isin(OK, EMPTY)
-    searches = pages.groupBy("search_id", "last_planned").agg(
-        F.count_if(expected & good).cast("int").alias("pages_good"),
-        F.sum(F.when(expected, F.col("n_offers")).otherwise(0)).alias("n_offers"),
-        F.bool_or(expected & ~good).alias("failed"),
+    plans = entries.where("entry = 0").selectExpr("search_id", _LAST_PLANNED)
+    searches = _tallied(entries.join(plans.hint("merge"), "search_id")).groupBy("search_id", "last_planned")
+    totals = ("int(sum(pages_good)) AS pages_good", "sum(n_offers) AS n_offers", "bool_or(failed) AS failed")
+    return _judged(searches.agg(*map(F.expr, totals)))
+
+
+def _tallied(entries: DataFrame) -> DataFrame:
+    """For each entry, what its pages up to `last_planned` add to their search."""
+    expected = "filter(pages, page -> page.page_no <= last_planned)"
+    good = f"answer.outcome IN ('{OK}', '{EMPTY}')"
+    return entries.selectExpr(
+        "search_id",
+        "last_planned",
+        f"size(filter({expected}, answer -> {good})) AS pages_good",
+        f"aggregate({expected}, 0L, (sum, answer) -> sum + answer.n_offers) AS n_offers",
+        f"exists({expected}, answer -> NOT {good}) AS failed",
     )
+
+
+def _judged(searches: DataFrame) -> DataFrame:
     progress = "if(pages_good > last_planned, 'complete', if(failed, 'failed', 'waiting')) AS progress"
     return searches.selectExpr("search_id", "last_planned + 1 AS pages_expected", "pages_good", "n_offers", progress)
 

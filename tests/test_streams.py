@@ -89,6 +89,14 @@ def test_a_search_is_assessed_again_when_it_turns_deep_and_shallow(spark, tmp_pa
         assert replay_rows(job, delivered, "fetched_at", deliveries=1).collect() == [(1, *progress)]
 
 
+def test_shallow_searches_are_assessed_without_a_join_or_its_broadcast(spark, tmp_path, lake):
+    calls = [paged_call(at, at, 0, "ab", n_pages=1 + at % 2) for at in range(20)]
+    job, rows = SearchCompletion(lake), load_table(spark, write_tables(tmp_path, responses=calls), "responses")
+    assert most_rows_joined(spark, lambda: replay_rows(job, rows, "fetched_at", deliveries=1)) == 0
+    expected = [(at, 1 + at % 2, 1, 2, ("complete", "waiting")[at % 2]) for at in range(20)]
+    assert sorted(job.result().collect()) == expected
+
+
 def test_a_wide_offer_meets_no_seeker_without_a_common_skill(spark, tmp_path, lake):
     offers = [offer(at, offices=in_towns("01"), skills=[f"o{at}-{skill}" for skill in range(13)]) for at in range(100)]
     seekers = [{"seeker_id": at, "town_code": "01", "skills": list(map(str, range(at % 20)))} for at in range(100)]
