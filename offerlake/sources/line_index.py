@@ -6,8 +6,10 @@ is no larger than the list of files that Spark's driver holds for the same scan.
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from offerlake.sources.tables import small_table
 # An index of up to this many files, some 200 MB, is broadcast. A larger one meets the lines in a shuffle.
 MAX_BROADCAST_FILES = 1_000_000
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _INDEX_SCHEMA = (
     "folder string, name string, first_line bigint, n_lines bigint, n_bytes bigint, marked boolean, checksum bigint"
@@ -101,7 +102,7 @@ def number_lines(
     # Counted in the JVM, since each name would take a call of its own to get here.
     if (n_lost := n_files - len(lines._jdf.inputFiles())) > 0:
         raise FileNotFoundError(f"{n_lost} of {n_files} files have gone since their lines were counted")
-    n_tasks = math.ceil(sum(file.n_bytes for files in index.values() for file in files) / _BYTES_PER_TASK)
+    n_tasks = _count_tasks(spark, [file.n_bytes for files in index.values() for file in files])
     lines = lines.selectExpr(
         "* EXCEPT (_metadata)",
         "_metadata.file_name AS name",
@@ -111,7 +112,7 @@ def number_lines(
     files = _index_table(spark, index)
     files = F.broadcast(files) if n_files <= MAX_BROADCAST_FILES else files.hint("merge")
     # A join belongs to the session of its left side, so the caller's options hold for all but the scan.
-    joined = files.join(lines.coalesce(max(n_tasks, cores(spark))), ["folder", "name"], "right")
+    joined = files.join(lines.coalesce(n_tasks), ["folder", "name"], "right")
     changed = "raise_error(folder || '/' || name || ' has changed since its lines were counted')"
     return joined.withColumns(
         {
@@ -121,6 +122,16 @@ def number_lines(
     )
 
 
+def _count_tasks(spark: SparkSession, sizes: Sequence[int]) -> int:
+    """Enough tasks for each to read one file, or several within `spark.sql.files.maxPartitionBytes`.
+
+    Tasks get equally many files, and a scan lists the largest first, so those must fit one task together.
+    """
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files_per_task = max(bisect_right(list(accumulate(sorted(sizes, reverse=True))), limit), 1)
+    return max(math.ceil(len(sizes) / files_per_task), cores(spark))
+
+
 def _measure_files(lines: DataFrame) -> DataFrame:
     name, n_bytes = F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_size").alias("n_bytes")
     return lines.groupBy("folder", name, n_bytes).agg(

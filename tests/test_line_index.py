@@ -9,6 +9,7 @@ import pytest
 from offerlake.cli import main
 from offerlake.sources import line_index
 from offerlake.sources.raw_zone import JsonLines, RawZone
+from tests.support import options
 
 NAME = "range/offres_2024-01-15.json"
 LINES = [f"\N{BYTE ORDER MARK}{number}" if number % 3 else str(number) for number in range(60)]
@@ -37,6 +38,17 @@ def test_lines_are_numbered_in_one_scan_without_a_shuffle(spark, zone, as_if_lar
     assert numbered(lines) == list(enumerate(LINES, start=1))
 
 
+def test_large_files_among_many_small_ones_do_not_share_a_task(spark, lake, monkeypatch):
+    monkeypatch.setitem(JsonLines.options, "maxRecordsPerFile", "1")
+    payload = "repeat('x', if(id < 4, 10000, 1)) AS payload"
+    lake.raw.land_ndjson(spark.range(40).selectExpr("id", "'range' AS source", "DATE '2024-01-15' dt", payload), ["id"])
+    with options(spark, {"spark.sql.files.maxPartitionBytes": "25000"}):
+        lines = lake.raw.read_numbered()
+    assert numbered(lines) == [(at + 1, "x" * (10_000 if at < 4 else 1)) for at in range(40)]
+    tasks = lines.selectExpr("spark_partition_id() AS task", "length(payload) AS n_bytes").groupBy("task")
+    assert max(n_bytes for _, n_bytes in tasks.sum("n_bytes").collect()) <= 25_000
+
+
 def test_an_index_too_large_to_broadcast_gives_the_same_numbers(zone, monkeypatch):
     monkeypatch.setattr(line_index, "MAX_BROADCAST_FILES", 1)
     assert numbered(zone.read_numbered()) == list(enumerate(LINES, start=1))
