@@ -34,9 +34,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:
     """A predicate that holds for the hot keys of `rows`, or None if it has none. Costs one pass over the keys."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = min_rows or int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
     key = F.xxhash64(*keys)
     sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") >= threshold)
     hot = [str(row.key) for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
@@ -64,17 +64,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str], salts: int | Column = SALTS
+) -> DataFrame:
     """Inner-join `rows`, which may be a stream, to a smaller table that may have many rows per key.
 
     The work of such a join lies in its output, which adaptive execution cannot see. When `other` is too large to
-    broadcast, the rows of every key are dealt to `SALTS` tasks by `salt_by`, each with a copy of the key's partners.
+    broadcast, the rows of every key are dealt to `salts` tasks by `salt_by`, each with a copy of the key's partners.
+    That number may be an expression over the keys.
     """
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys))
     salted_keys = [*keys, "_salt"]
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(salts)))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     partitions = fan_out_partitions(rows.sparkSession)
     return dealt.repartition(partitions, *salted_keys).join(copies.hint("merge"), salted_keys).drop("_salt")
 

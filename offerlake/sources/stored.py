@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake.operators.versions import latest_per_key
+from offerlake.session import tasks_for
 from offerlake.sources.files import Folder
 from offerlake.sources.tables import small_table
 
@@ -20,6 +21,9 @@ from offerlake.sources.tables import small_table
 # has few folders, and each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 16
 
+# This many rows of a few numbers take a task no more memory than one usual row.
+_NARROW_ROWS = 5
+
 
 class _Commit(NamedTuple):
     """A folder that stands for the changes numbered `first` to `last`, and supersedes earlier folders for them."""
@@ -132,3 +136,22 @@ class KeyedTable(StoredTable):
         schema = StructType([*self.schema]).add("_commit", "long")
         written = self.spark.read.schema(schema).parquet(*self._paths(commits))
         return latest_per_key(written, self.keys, [*self.order, "_commit"]).drop("_commit")
+
+
+class EarliestTable(StoredTable):
+    """A table with one row per key, which has the least value ever appended for it in the schema's last column.
+
+    The other columns are the key. Rows are dealt to tasks by the first of them, which should have many values.
+    """
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, with one row for each of its keys. It is read twice."""
+        super().append_batch(self._earliest(rows), batch_id)
+
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        return self._earliest(super()._combine(commits))
+
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        *keys, value = self.schema.fieldNames()
+        dealt = rows.repartition(tasks_for(self.spark, rows.count() // _NARROW_ROWS), keys[0])
+        return dealt.groupBy(keys).agg(F.min(value).alias(value))

@@ -7,15 +7,16 @@ from offerlake.functions.dates import epoch_day
 from offerlake.functions.offers import office_towns
 from offerlake.functions.text import skill_set
 from offerlake.operators.filters import filter_keyword, filter_office_country
-from offerlake.operators.skew import salted_join
+from offerlake.operators.skew import SALTS, find_hot_keys, salted_join
 from offerlake.operators.versions import VERSION_ORDER, current_offers
 from offerlake.protocol import DEFAULT_COUNTRY, DEFAULT_KEYWORD
 from offerlake.sources.files import Folder
 from offerlake.sources.lake import Lake
 from offerlake.sources.raw_zone import DAY, DayFiles
+from offerlake.sources.stored import EarliestTable
 from offerlake.sources.tables import SCHEMAS
 from offerlake.staging.validation import loadable_lines
-from offerlake.streaming.job import RunningJob, StreamChain, StreamJob, first_sightings
+from offerlake.streaming.job import RunningJob, StreamChain, StreamJob, cached, first_sightings
 from offerlake.workspace import materialize
 
 # Rows with more skills than this have too many pairs of them. They are met under single skills with these tags.
@@ -23,6 +24,11 @@ MAX_PAIRED_SKILLS = 12
 _WIDE_OFFER = "wide offer"
 _WIDE_SEEKER = "wide seeker"
 
+# The offers under a key with this many seekers are dealt to many tasks, and those under any other to a few.
+_CROWD = 32
+_FEW_SALTS = 2
+
+_MATCH = ["key_hash", "town_code", "key"]
 _OFFER = ("source", "offer_ref")
 _SIGHTING_SCHEMA = "source string, offer_ref string, first_dt date"
 
@@ -122,32 +128,39 @@ class DailyCounts(StreamJob):
 
 
 class SeekerDigests(StreamJob):
-    """Announces to each seeker, once, the offers in their town that ask for at least two of their skills."""
+    """Announces to each seeker, once, the offers in their town that ask for at least two of their skills.
+
+    The stream's state has the first day of each distinct version of an offer, so it does not grow with the seekers.
+    The table of announcements keeps the earliest day of every seeker and offer.
+    """
 
     name = "seeker_digests"
 
     def __init__(self, lake: Lake, seekers: DataFrame):
         super().__init__(lake)
         profiles = seekers.select("seeker_id", "town_code", skill_set(F.col("skills")).alias("own")).dropna()
-        keys = _match_keys("own", narrow=[_WIDE_OFFER], wide=[_WIDE_OFFER, _WIDE_SEEKER])
-        self.interests = materialize(profiles.withColumn("key", F.explode(keys)))
-        self.announcements = lake.keyed_table(
-            "announcements", "seeker_id bigint, offer_id bigint, dt date", ["seeker_id", "offer_id"]
+        self.interests = materialize(_keyed(profiles, "own", narrow=[_WIDE_OFFER], wide=[_WIDE_OFFER, _WIDE_SEEKER]))
+        self._offer_tags = [] if profiles.where(F.size("own") > MAX_PAIRED_SKILLS).isEmpty() else [_WIDE_SEEKER]
+        is_crowded = find_hot_keys(self.interests, _MATCH[:1], _CROWD)
+        self._salts = _FEW_SALTS if is_crowded is None else F.when(is_crowded, SALTS).otherwise(_FEW_SALTS)
+        self.announcements = EarliestTable(
+            lake.spark, lake.path("announcements"), "seeker_id bigint, offer_id bigint, dt date"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day = F.col("received_at").cast("date").alias("dt")
         asked = skill_set(F.col("skills")).alias("asked")
         versions = stream.select("offer_id", day, asked, office_towns().alias("towns"))
-        keyed = versions.withColumn("key", F.explode(_match_keys("asked", narrow=[_WIDE_SEEKER], wide=[_WIDE_OFFER])))
-        placed = keyed.withColumn("town_code", F.explode("towns")).drop("towns")
+        firsts = versions.groupBy("offer_id", "asked", "towns").agg(F.min("dt").alias("dt"))
+        placed = firsts.withColumn("town_code", F.explode("towns")).drop("towns")
+        keyed = _keyed(placed, "asked", narrow=self._offer_tags, wide=[_WIDE_OFFER])
         # Under a town and two skills every joined row is a match, however common one of the skills is.
-        met = salted_join(placed, self.interests, ["town_code", "key"], ["offer_id"])
-        suiting = met.where("size(key) = 2 OR size(array_intersect(own, asked)) >= 2")
-        return suiting.groupBy("seeker_id", "offer_id").agg(F.min("dt").alias("dt"))
+        met = salted_join(keyed, self.interests, _MATCH, ["offer_id"], self._salts)
+        return met.where("own IS NULL OR size(array_intersect(own, asked)) >= 2").select("seeker_id", "offer_id", "dt")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.announcements.append_batch(batch, batch_id)
+        with cached(batch) as matches:
+            self.announcements.append_batch(matches, batch_id)
 
     def result(self) -> DataFrame:
         """One digest per seeker and day: how many offers it announces, and the lowest of their ids."""
@@ -155,6 +168,14 @@ class SeekerDigests(StreamJob):
         return digests.agg(F.count("*").alias("n_offers"), F.min("offer_id").alias("first_offer_id"))
 
 
+def _keyed(rows: DataFrame, skills: str, narrow: list[str], wide: list[str]) -> DataFrame:
+    """Each row under each `key` of `_match_keys`. Only under a single skill does it still need its list of them."""
+    keyed = rows.withColumn("key", F.explode(_match_keys(skills, narrow, wide)))
+    # Sorting by a hash first spares the join most comparisons of texts.
+    key_hash = F.xxhash64("town_code", "key")
+    return keyed.withColumns({"key_hash": key_hash, skills: F.when(F.size("key") == 1, F.col(skills))})
+
+
 def _match_keys(skills: str, narrow: list[str], wide: list[str]) -> Column:
     """Every two of a row's sorted skills, and each with the tags `narrow`; if too many, each with the tags `wide`."""
     pairs = f"flatten(transform({skills}, (a, at) -> transform(slice({skills}, 1, at), b -> array(b, a))))"

@@ -105,6 +105,18 @@ def test_a_wide_offer_meets_no_seeker_without_a_common_skill(spark, tmp_path, la
     assert most_rows_joined(spark, job.transform(load_table(spark, folder, "offers")).collect) == 0
 
 
+def test_the_state_of_digests_does_not_grow_with_the_seekers(spark, tmp_path, lake, as_if_large):
+    offers = [offer(at, offices=in_towns("01"), skills=[*"abc"]) for at in range(5)]
+    seekers = [{"seeker_id": at, "town_code": "01", "skills": [*"abc"]} for at in range(40)]
+    folder = write_tables(tmp_path, offers=offers, seekers=seekers)
+    job = SeekerDigests(lake, load_table(spark, folder, "seekers"))
+    query = job.start(spark.readStream.schema(load_table(spark, folder, "offers").schema).parquet(f"{folder}/offers*"))
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [len(offers)]
+    assert spark.read.parquet(*job.announcements.live_folders()).count() == len(offers) * len(seekers)
+    assert sorted(job.result().collect()) == [(at, RUN_AT.date(), 5, 0) for at in range(40)]
+
+
 def test_offers_are_passed_on_once_despite_a_crash_and_days_landed_again(spark, awkward_dir, lake, monkeypatch):
     job, lines = NewOffers(lake), load_table(spark, awkward_dir, "raw_lines")
     lake.raw.land_ndjson(lines.where("dt < '2024-01-10'"), ["line_id"])
